@@ -1,0 +1,41 @@
+"""Sparse vectors in the form that MLlib's estimators take."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+
+from termloom.plans.shipping import ship_package
+
+
+def with_features(vectors: DataFrame, all_terms: np.ndarray) -> DataFrame:
+    """Replace ascending ``term_ids`` and their ``weights`` by an MLlib ``features`` column.
+
+    ``all_terms`` is the model's sorted term list. Whole Arrow batches are converted at once.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    others = vectors.drop("term_ids", "weights")
+    names, shared_terms = others.columns, spark.sparkContext.broadcast(all_terms)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = _sparse_vectors(batch["term_ids"], batch["weights"], shared_terms.value)
+            yield batch.select(names).append_column("features", features)
+
+    size = {"ml_attr": {"num_attrs": len(all_terms)}}
+    return vectors.mapInArrow(convert, others.schema.add("features", VectorUDT(), metadata=size))
+
+
+def _sparse_vectors(term_ids: pa.Array, weights: pa.Array, all_terms: np.ndarray) -> pa.Array:
+    places = np.searchsorted(all_terms, term_ids.values.to_numpy()).astype(np.int32)
+    sparse_tag = np.zeros(len(term_ids), np.int8)
+    size = np.full(len(term_ids), len(all_terms), np.int32)
+    indices = pa.ListArray.from_arrays(term_ids.offsets, places)
+    layout = to_arrow_type(VectorUDT.sqlType())
+    parts = [pa.array(sparse_tag), pa.array(size), indices, weights]
+    typed = [part.cast(field.type) for part, field in zip(parts, layout)]
+    return pa.StructArray.from_arrays(typed, fields=list(layout))

@@ -1,0 +1,157 @@
+"""Terms that keep each other's company, within lines and within documents."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from termloom.functions.text import tokens_of, word_of
+from termloom.operators.corpus import visible
+from termloom.operators.lexicon import Lexicon
+from termloom.operators.statistics import doc_term_counts, document_count, document_frequency
+from termloom.operators.words import explode_terms
+from termloom.plans.components import connected_components
+from termloom.plans.joins import LookupTable, lookup, measured_table
+from termloom.plans.ordering import top_per_group
+from termloom.plans.scratch import checkpoint
+
+# A document's terms are matched up in slices of about this many, so a row never fans out further.
+TERMS_PER_SLICE = 512
+
+_PAIR = ["term_id_a", "term_id_b"]
+
+
+def bigram_collocations(lines: DataFrame, lexicon: Lexicon, min_freq: int = 3) -> DataFrame:
+    """``(first_term_id, second_term_id, pair_freq, lift)`` of terms that stand side by side."""
+    tokens = visible(lines).select(tokens_of("text").alias("tokens"))
+    places = tokens.select("tokens", F.posexplode("tokens").alias("place", "token"))
+    for side, token in (("first", "token"), ("second", "get(tokens, place + 1)")):
+        terms = lexicon.vocabulary.renamed(term_id=f"{side}_term_id")
+        places = lookup(places.withColumn("word", word_of(F.expr(token))), terms, "word")
+    pairs = places.groupBy("first_term_id", "second_term_id").agg(F.count("*").alias("pair_freq"))
+    pairs = checkpoint(pairs)
+
+    frequent = pairs.where(F.col("pair_freq") >= min_freq)
+    for side in ("first", "second"):
+        margin = pairs.groupBy(f"{side}_term_id").agg(F.sum("pair_freq").alias(f"as_{side}"))
+        frequent = lookup(frequent, margin, f"{side}_term_id")
+    lift = F.expr("pair_freq / as_first / as_second") * pairs.agg(F.sum("pair_freq")).scalar()
+    return frequent.select(*pairs.columns, lift.alias("lift"))
+
+
+def term_neighbours(lines: DataFrame, lexicon: Lexicon, reach: int = 1) -> DataFrame:
+    """``(term_id, next_term_id, distance, copies)`` for each term and the ``reach`` terms after it.
+
+    Words that are no terms are skipped, and a line's end is never crossed. Equal lines are read
+    once and carry their number of ``copies``, so each window holds a single line.
+    """
+    texts = visible(lines).groupBy(F.unhex(F.md5("text")).alias("line"), "text")
+    terms = explode_terms(texts.agg(F.count("*").alias("copies")), lexicon)
+    in_line = Window.partitionBy("line").orderBy("pos")
+    following = F.array(*(F.lead("term_id", step + 1).over(in_line) for step in range(reach)))
+    return (
+        terms.withColumn("following", following)
+        .select("term_id", "copies", F.posexplode("following").alias("step", "next_term_id"))
+        .where("next_term_id IS NOT NULL")
+        .selectExpr("term_id", "next_term_id", "step + 1 AS distance", "copies")
+    )
+
+
+def term_cooccurrence(cells: DataFrame, min_docs: int = 3) -> DataFrame:
+    """``(term_id_a, term_id_b, n_docs, lift)`` of the terms sharing ``min_docs`` documents."""
+    lift = F.expr("n_docs / doc_freq_a / doc_freq_b") * document_count(cells).scalar()
+    return shared_documents(cells, min_docs).select(*_PAIR, "n_docs", lift.alias("lift"))
+
+
+def term_groups(cells: DataFrame, min_docs: int = 3, min_jaccard: float = 0.2) -> DataFrame:
+    """``(term_id, group_id, group_size)`` for terms joined by chains of close links.
+
+    Two terms are linked if they share ``min_docs`` documents, and ``min_jaccard`` of the documents
+    that have either. A group is named by its lowest term.
+    """
+    jaccard = F.expr("n_docs / (doc_freq_a + doc_freq_b - n_docs)")
+    links = shared_documents(cells, min_docs).where(jaccard >= min_jaccard)
+    members = connected_components(links, *_PAIR).toDF("term_id", "group_id")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, "group_id")
+
+
+def shared_documents(cells: DataFrame, min_docs: int) -> DataFrame:
+    """The pairs of terms with at least ``min_docs`` documents in common, exactly.
+
+    Columns are ``term_id_a`` below ``term_id_b``, ``n_docs``, ``doc_freq_a`` and ``doc_freq_b``.
+    This is the sparse product of the matrix with itself, taken slice by slice of each document and
+    summed on the map side. Terms in too few documents never enter it.
+    """
+    terms = measured_table(document_frequency(cells).where(F.col("doc_freq") >= min_docs))
+    postings = lookup(cells.select("term_id", "doc_id"), terms, "term_id", "left_semi")
+    long_documents = measured_table(doc_term_counts(cells).where(F.col("n_terms") > TERMS_PER_SLICE))
+    if long_documents.rows.isEmpty():
+        counts = _count_pairs(_within_slices(_slices(postings.withColumn("slice", F.lit(0)))))
+    else:
+        counts = _count_with_long_documents(postings, long_documents, min_docs)
+
+    shared = counts.where(F.col("n_docs") >= min_docs)
+    for side in "ab":
+        named = terms.renamed(term_id=f"term_id_{side}", doc_freq=f"doc_freq_{side}")
+        shared = lookup(shared, named, f"term_id_{side}")
+    return shared
+
+
+def _count_with_long_documents(
+    postings: DataFrame, long_documents: LookupTable, min_docs: int
+) -> DataFrame:
+    """Count without multiplying out the very longest documents.
+
+    Each term holds back its ``min_docs - 1`` longest documents. A pair that qualifies must also
+    share a document that neither term holds back, so it is found there, and the documents held
+    back are only probed for the pairs found.
+    """
+    short = lookup(postings, long_documents, "doc_id", "left_anti").withColumn("slice", F.lit(0))
+    long = checkpoint(lookup(postings, long_documents, "doc_id"))
+    longest = top_per_group(long, "term_id", [F.desc("n_terms"), "doc_id"], min_docs - 1)
+    held = measured_table(longest.select("term_id", "doc_id"))
+    active = lookup(long, held, ["term_id", "doc_id"], "left_anti")
+
+    slice_no = F.pmod(F.xxhash64("term_id"), F.ceil(F.col("n_terms") / TERMS_PER_SLICE))
+    long_slices = checkpoint(_slices(active.withColumn("slice", slice_no)))
+    pairs = _within_slices(_slices(short).unionByName(long_slices))
+    found = checkpoint(_count_pairs(pairs.unionByName(_across_slices(long_slices))))
+
+    def probe(holder: str, other: str, candidates: DataFrame) -> DataFrame:
+        probes = lookup(found.select(_PAIR), held.renamed(term_id=holder), holder)
+        members = candidates.selectExpr(f"term_id AS {other}", "doc_id")
+        hits = lookup(probes, members, [other, "doc_id"], "left_semi")
+        return hits.selectExpr(*_PAIR, "1L AS n_docs")
+
+    # A document that both terms hold back is counted by the first probe only.
+    probed = probe("term_id_a", "term_id_b", long).unionByName(probe("term_id_b", "term_id_a", active))
+    return found.unionByName(probed).groupBy(_PAIR).agg(F.sum("n_docs").alias("n_docs"))
+
+
+def _slices(postings: DataFrame) -> DataFrame:
+    # A fixed number of partitions: merging them by input size would overlook the fan-out to come.
+    spread = postings.repartition(_shuffle_partitions(postings), "doc_id", "slice")
+    return spread.groupBy("doc_id", "slice").agg(F.sort_array(F.collect_list("term_id")).alias("ids"))
+
+
+def _within_slices(slices: DataFrame) -> DataFrame:
+    firsts = slices.selectExpr("ids", "posexplode(ids) AS (place, term_id_a)")
+    return firsts.selectExpr("term_id_a", "explode(slice(ids, place + 2, size(ids))) AS term_id_b")
+
+
+def _across_slices(slices: DataFrame) -> DataFrame:
+    others = slices.selectExpr("doc_id", "slice AS other_slice", "ids AS other_ids")
+    tiles = slices.join(others, "doc_id").where("slice < other_slice")
+    return (
+        tiles.repartition(_shuffle_partitions(slices), "doc_id", "slice", "other_slice")
+        .selectExpr("explode(ids) AS one", "other_ids")
+        .selectExpr("one", "explode(other_ids) AS other")
+        .selectExpr("least(one, other) AS term_id_a", "greatest(one, other) AS term_id_b")
+    )
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(F.count("*").alias("n_docs"))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

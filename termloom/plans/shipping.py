@@ -1,0 +1,33 @@
+"""Makes this package importable in executors' Python workers, for the few jobs that use them."""
+
+import tempfile
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's modules to the executors, once per application."""
+    _ship(spark.sparkContext)
+
+
+@cache
+def _ship(context: SparkContext) -> None:
+    if not _PACKAGE.is_dir():
+        # Imported from an archive, which spark-submit --py-files has already handed out.
+        return
+    archive = Path(_archive_folder().name) / f"{_PACKAGE.name}.zip"
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            bundle.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+    context.addPyFile(str(archive))
+
+
+@cache
+def _archive_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="termloom-code-")
