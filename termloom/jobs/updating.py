@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.operators import changes as change_feed
 from termloom.operators.changes import CELL
 from termloom.operators.corpus import distinct_lines
-from termloom.operators.counting import sum_cells
+from termloom.operators.counting import sum_cells, term_document_matrix
 from termloom.operators.dictionaries import unlisted_documents
 from termloom.operators.lexicon import Lexicon
 from termloom.sources.layouts import COUNTS
@@ -63,6 +63,10 @@ class StoredMatrix:
         """Store ``matrix`` with repeated cells added up. Does nothing the second time."""
         self.table.append(sum_cells(matrix), _INITIAL_LOAD)
 
+    def count(self, lines: DataFrame, lexicon: Lexicon) -> None:
+        """Initialise with the matrix of a corpus instead."""
+        self.table.append(term_document_matrix(lines, lexicon), _INITIAL_LOAD)
+
     def merge(self, saved: DataFrame, batch: str, strict: bool = False) -> None:
         """Add the lines of a count matrix, unless a batch named ``batch`` was added before.
 

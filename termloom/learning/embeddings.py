@@ -55,7 +55,8 @@ def term_embeddings(
     rows = entries.groupBy("term_id").agg(F.collect_list(F.struct("context_id", information)).alias("row"))
     rows = rows.selectExpr("term_id", "row.context_id AS term_ids", "row.weight AS weights")
     with BlockMatrix(rows, svd_width(dimensions), id_column="term_id") as matrix:
-        values, directions = truncated_svd(matrix, dimensions, _SVD_TOLERANCE)
+        n_contexts = len(matrix.term_ids)
+        values, directions = truncated_svd(matrix.gram, n_contexts, dimensions, _SVD_TOLERANCE)
 
     located = row_coordinates(matrix, directions / np.sqrt(values)[:, np.newaxis])
     norm = F.sqrt(array_sum(F.expr("transform(coordinates, x -> x * x)")))

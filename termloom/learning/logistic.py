@@ -1,24 +1,24 @@
-"""Multinomial logistic regression on TF-IDF vectors, with a model that can score later runs."""
+"""Multinomial logistic regression on TF-IDF vectors, with a model that can score later runs.
+
+MLlib's estimator always optimises over standardised features. With rare terms and an unscaled
+penalty that problem is so badly conditioned that it needs over ten times as many passes.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.errors import NotConvergedError
 from termloom.functions.scores import array_sum
-from termloom.learning.blocks import fetch_for_model, list_column
-from termloom.learning.features import with_features
+from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model, list_column
+from termloom.learning.optimize import minimize
 from termloom.operators.weighting import unit_vectors
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import checkpoint
 from termloom.sources.tables import write_table
 
-_MAX_ITERATIONS = 2000
-
 # A category takes a coefficient per term. It is budgeted at this many before the terms are known.
 _MIN_NUMBERS_PER_CATEGORY = 1 << 14
 
@@ -77,42 +77,66 @@ class LogisticModel:
 
 
 def fit_logistic(
-    cells: DataFrame, categories: DataFrame, idf: DataFrame, penalty: float = 0.00005
+    cells: DataFrame,
+    categories: DataFrame,
+    idf: DataFrame,
+    penalty: float = 0.00005,
+    tolerance: float = 0.02,
 ) -> LogisticModel:
     """Minimise mean cross-entropy plus ``penalty`` times the sum of squared coefficients.
 
     The training documents are those of ``cells`` that ``categories`` lists. Their features are
-    counts times the given ``(term_id, idf)``, scaled to length 1 and not standardised.
+    counts times the given ``(term_id, idf)``, scaled to length 1. The penalty makes the loss
+    strongly convex, so a small gradient proves the coefficients within ``tolerance`` of the best.
     """
-    spark, weights = cells.sparkSession, measured_table(idf)
+    weights = measured_table(idf)
     entries = lookup(cells, weights, "term_id").withColumn("weight", F.expr("freq * idf"))
     training = checkpoint(lookup(unit_vectors(entries), categories, "doc_id"))
+    classes = fetch_for_model(training.groupBy("category").count(), _MIN_NUMBERS_PER_CATEGORY)
+    names, sizes = classes.sort_by("category").columns
 
-    found = fetch_for_model(training.select("category").distinct(), _MIN_NUMBERS_PER_CATEGORY)
-    names = sorted(found["category"].to_pylist())
-    terms = fetch_for_model(weights.rows, len(names) + 2).sort_by("term_id")
-    coefficients, intercepts = np.zeros((len(names), terms.num_rows)), np.zeros(len(names))
-    if len(names) > 1:
-        label = (F.array_position(F.lit(names), F.col("category")) - 1).cast("double")
-        labelled = training.select(label.alias("label"), "term_ids", "weights")
-        examples = checkpoint(with_features(labelled, terms["term_id"].to_numpy()))
-        coefficients, intercepts = _minimise(examples, penalty)
-
-    terms = terms.append_column("coefficients", list_column(coefficients.T))
-    classes = pa.table(
-        [np.arange(len(names)), pa.array(names, "string"), intercepts],
-        ["place", "category", "intercept"],
-    )
-    return LogisticModel(
-        spark.createDataFrame(terms, _TERMS), spark.createDataFrame(classes, _CATEGORIES)
-    )
-
+    label = F.array_position(F.lit(names.to_pylist()).cast("array<string>"), F.col("category")) - 1
+    with BlockMatrix(training.withColumn("label", label), len(names), "label") as matrix:
+        coefficients, intercepts = _fit(matrix, sizes.to_numpy(), penalty, tolerance)
 
-def _minimise(examples: DataFrame, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    # MLlib halves the penalty it is given.
-    fitted = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, maxIter=_MAX_ITERATIONS
-    ).fit(examples)
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        raise NotConvergedError(f"the loss still falls after {_MAX_ITERATIONS} iterations")
-    return fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    fitted = checkpoint(matrix.per_term(coefficients, "fitted"))
+    terms = lookup(weights.rows, fitted, "term_id", "left").selectExpr(
+        "term_id", "idf", f"coalesce(fitted, array_repeat(0D, {len(names)})) AS coefficients"
+    )
+    classes = pa.table({"place": np.arange(len(names)), "category": names, "intercept": intercepts})
+    return LogisticModel(terms, cells.sparkSession.createDataFrame(classes, _CATEGORIES))
+
+
+def _fit(
+    matrix: BlockMatrix, sizes: np.ndarray, penalty: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients and intercepts. In between, a category's intercept ends its row."""
+    start = np.zeros((len(sizes), len(matrix.term_ids) + 1))
+    if len(sizes) < 2:
+        return start[:, :-1], start[:, -1]
+    priors = sizes / sizes.sum()
+    start[:, -1] = np.log(priors)
+    decay = np.append(np.full(len(matrix.term_ids), 2 * penalty), 0)
+
+    def objective(model: np.ndarray) -> tuple[float, np.ndarray]:
+        mean = matrix.total(_gradient_and_loss, model, model.size + 1) / matrix.n_rows
+        loss = mean[-1] + np.sum(decay * model * model) / 2
+        return loss, mean[:-1].reshape(model.shape) + decay * model
+
+    mean_squares = matrix.total(_column_squares, None, len(matrix.term_ids)) / matrix.n_rows
+    curvature = np.outer(priors * (1 - priors), np.append(mean_squares, 1)) + decay
+    best = minimize(objective, start, curvature, max_gradient=2 * penalty * tolerance)
+    return best[:, :-1], best[:, -1]
+
+
+def _column_squares(block: Block, _: None) -> np.ndarray:
+    return np.bincount(block.columns, block.weights**2, block.n_columns)
+
+
+def _gradient_and_loss(block: Block, model: np.ndarray) -> np.ndarray:
+    logits = block.project(model[:, :-1]) + model[:, -1:]
+    logits -= np.logaddexp.reduce(logits, axis=0)
+    is_label = block.row_ids == np.arange(len(model))[:, np.newaxis]
+    errors = np.exp(logits) - is_label
+    gradient = np.hstack([block.combine(errors), errors.sum(axis=1, keepdims=True)])
+    return np.append(gradient, -logits[is_label].sum())

@@ -1,5 +1,6 @@
 """Truncated singular value decomposition, and latent semantic analysis with it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ class LatentSpace:
 def latent_semantic_analysis(vectors: DataFrame, k: int = 10) -> LatentSpace:
     """The ``k`` strongest dimensions of the uncentred document vectors; fewer if they span fewer."""
     with BlockMatrix(vectors, svd_width(k)) as matrix:
-        values, directions = truncated_svd(matrix, k)
+        values, directions = truncated_svd(matrix.gram, len(matrix.term_ids), k)
     loadings = matrix.per_term(directions, "loadings").select(
         "term_id", F.posexplode("loadings").alias("place", "loading")
     )
@@ -45,23 +46,23 @@ def svd_width(k: int) -> int:
 
 
 def truncated_svd(
-    matrix: BlockMatrix, k: int, tolerance: float = 0.005, seed: int = 0
+    gram: Callable[[np.ndarray], np.ndarray], n_terms: int, k: int, tolerance: float = 0.01
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest singular values, and their right singular vectors as rows.
 
-    Block Lanczos on the Gram matrix (Musco and Musco, 2015). It takes around ten passes over the
-    data where single-vector Lanczos takes over a hundred, and stops once every residual is within
-    ``tolerance`` of its squared singular value.
+    ``gram`` multiplies directions by the matrix and its transpose, in one pass over the data. Block
+    Lanczos (Musco and Musco, 2015) needs about ten such passes where the single-vector kind needs
+    a hundred. It stops once every residual is within ``tolerance`` of its squared singular value.
     """
-    n_terms, width = len(matrix.term_ids), svd_width(k)
+    width = svd_width(k)
     basis = images = np.empty((0, n_terms))
     if not n_terms:
         return np.empty(0), basis
 
-    fresh = np.random.default_rng(seed).standard_normal((width, n_terms))
+    fresh = np.random.default_rng(0).standard_normal((width, n_terms))
     for _ in range(_MAX_PASSES):
         fresh = _orthonormalize(_orthonormalize(fresh, basis), basis)
-        basis, images = np.vstack([basis, fresh]), np.vstack([images, matrix.gram(fresh)])
+        basis, images = np.vstack([basis, fresh]), np.vstack([images, gram(fresh)])
 
         squares, mixes = np.linalg.eigh(basis @ images.T)
         squares, mixes = squares[::-1], np.ascontiguousarray(mixes.T[::-1])

@@ -1,19 +1,24 @@
-"""Latent Dirichlet allocation over the count matrix."""
+"""Latent Dirichlet allocation over the count matrix.
 
-from dataclasses import dataclass
+Short documents say little about which terms belong together, so topics that start at random, as
+MLlib's do, stay close to noise for a long time. These start from the matrix's leading singular
+vectors, and are refined by collapsed variational updates (Asuncion et al., 2009).
+"""
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass, replace
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning.blocks import list_column, model_terms
-from termloom.learning.features import with_features
-from termloom.plans.scratch import checkpoint
+from termloom.learning.blocks import Block, BlockMatrix, list_column
+from termloom.learning.svd import svd_width, truncated_svd
+
+_UPDATES_PER_DOCUMENT = 8
+_START_TOLERANCE = 0.05
 
-_TERMS = "topic int, term_id long, probability double"
-_DOCUMENTS = "doc_id long, topic int, probability double"
+# Added to each term's document count, in units of the mean, so rare terms cannot steer the start.
+_RARE_TERM_DAMPING = 4
 
 
 @dataclass(frozen=True)
@@ -24,22 +29,100 @@ class Topics:
     documents: DataFrame
 
 
-def fit_topics(cells: DataFrame, k: int = 5, seed: int = 0) -> Topics:
-    """Learn ``k`` topics by online variational Bayes (Hoffman, Blei and Bach, 2010)."""
-    spark = cells.sparkSession
-    entries = F.sort_array(F.collect_list(F.struct("term_id", F.expr("double(freq) AS freq"))))
-    bags = cells.groupBy("doc_id").agg(entries.alias("entries"))
-    bags = checkpoint(bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights"))
-    term_ids = model_terms(bags, k)
-    if not len(term_ids):
-        return Topics(spark.createDataFrame([], _TERMS), spark.createDataFrame([], _DOCUMENTS))
-    documents = checkpoint(with_features(bags, term_ids))
-    model = LDA(k=k, seed=seed, maxIter=30, subsamplingRate=0.3, learningOffset=1.0).fit(documents)
-    weights = model.topicsMatrix().toArray()
-    table = pa.table({"term_id": term_ids, "shares": list_column(weights / weights.sum(axis=0))})
-    terms = spark.createDataFrame(table).selectExpr("term_id", "posexplode(shares)")
-    mixes = model.transform(documents).select("doc_id", F.posexplode(vector_to_array("topicDistribution")))
-    return Topics(
-        terms.selectExpr("pos + 1 AS topic", "term_id", "col AS probability"),
-        mixes.selectExpr("doc_id", "pos + 1 AS topic", "col AS probability"),
-    )
+def fit_topics(
+    cells: DataFrame,
+    k: int = 5,
+    topic_prior: float = 0.1,
+    term_prior: float = 0.1,
+    min_gain: float = 0.002,
+) -> Topics:
+    """Learn ``k`` topics, until a pass adds less than ``min_gain`` to a token's log-likelihood.
+
+    The priors are the pseudo-counts of each topic in a document and of each term in a topic.
+    """
+    entries = F.collect_list(F.struct("term_id", "freq")).alias("entries")
+    bags = cells.groupBy("doc_id").agg(entries)
+    bags = bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights")
+    with BlockMatrix(bags, svd_width(k)) as matrix:
+        counts, fit = _first_counts(matrix, k), -np.inf
+        while matrix.n_rows:
+            model = (_shares(counts + term_prior, axis=1), topic_prior)
+            total = matrix.total(_counts_and_likelihood, model, counts.size + 1)
+            counts = total[:-1].reshape(counts.shape)
+            last_fit, fit = fit, total[-1] / counts.sum()
+            if not fit - last_fit >= min_gain:
+                break
+
+    topics = _shares(counts + term_prior, axis=1)
+    mixes = matrix.map(_mixes, (topics, topic_prior), "doc_id long, shares array<double>")
+    terms = _by_topic(matrix.per_term(topics, "shares"))
+    return Topics(terms.select("topic", "term_id", "probability"), _by_topic(mixes))
+
+
+def _by_topic(rows: DataFrame) -> DataFrame:
+    spread = rows.select(rows.columns[0], F.posexplode("shares").alias("topic", "probability"))
+    return spread.withColumn("topic", F.expr("topic + 1"))
+
+
+def _shares(amounts: np.ndarray, axis: int) -> np.ndarray:
+    return amounts / amounts.sum(axis=axis, keepdims=True)
+
+
+def _first_counts(matrix: BlockMatrix, k: int) -> np.ndarray:
+    """Term counts per topic, from a spectral split of the documents into ``k`` groups."""
+    n_terms = len(matrix.term_ids)
+    if not n_terms:
+        return np.empty((k, 0))
+    doc_freq = matrix.total(_document_frequency, None, n_terms)
+    scale = (doc_freq + _RARE_TERM_DAMPING * doc_freq.mean()) ** -0.5
+
+    def gram(directions: np.ndarray) -> np.ndarray:
+        total = matrix.total(_presence_gram, directions * scale, directions.size)
+        return total.reshape(directions.shape) * scale
+
+    # The first direction is mere term frequency. The others span a simplex, a corner per topic.
+    values, directions = truncated_svd(gram, n_terms, k, _START_TOLERANCE)
+    whitened = (directions * scale * np.sqrt(matrix.n_rows) / values[:, np.newaxis])[1:]
+    corners = np.linalg.qr(np.eye(k) - 1 / k).Q[:, : len(whitened)]
+    return matrix.total(_split_counts, corners @ whitened, k * n_terms).reshape(k, n_terms)
+
+
+def _presence(block: Block) -> Block:
+    """The block with counts replaced by equal weights, each row of length 1."""
+    return replace(block, weights=(np.bincount(block.rows) ** -0.5)[block.rows])
+
+
+def _document_frequency(block: Block, _: None) -> np.ndarray:
+    return np.bincount(block.columns, minlength=block.n_columns)
+
+
+def _presence_gram(block: Block, directions: np.ndarray) -> np.ndarray:
+    present = _presence(block)
+    return present.combine(present.project(directions))
+
+
+def _split_counts(block: Block, corners: np.ndarray) -> np.ndarray:
+    pulls = _presence(block).project(corners)
+    return block.combine(_shares(np.exp(pulls - pulls.max(axis=0)), axis=0))
+
+
+def _infer(block: Block, topics: np.ndarray, topic_prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """How each entry's count divides among the topics, and each document's mix of them."""
+    likelihoods = topics[:, block.columns]
+    shares = _shares(likelihoods, axis=0)
+    for _ in range(_UPDATES_PER_DOCUMENT):
+        counts = np.stack([np.bincount(block.rows, share * block.weights) for share in shares])
+        # An occurrence is judged by the others in its document, so its own share is taken out.
+        shares = _shares(likelihoods * (counts[:, block.rows] - shares + topic_prior), axis=0)
+    return shares * block.weights, _shares(counts + topic_prior, axis=0)
+
+
+def _counts_and_likelihood(block: Block, model: tuple[np.ndarray, float]) -> np.ndarray:
+    amounts, mixes = _infer(block, *model)
+    counts = [np.bincount(block.columns, amount, block.n_columns) for amount in amounts]
+    chances = (model[0][:, block.columns] * mixes[:, block.rows]).sum(axis=0)
+    return np.append(counts, block.weights @ np.log(chances))
+
+
+def _mixes(block: Block, model: tuple[np.ndarray, float]) -> dict:
+    return {"doc_id": block.row_ids, "shares": list_column(_infer(block, *model)[1].T)}

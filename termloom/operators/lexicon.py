@@ -20,12 +20,12 @@ class Lexicon:
     """The word lists of a corpus. All entries match verbatim, and stop words beat terms.
 
     Each lookup table is built and size-checked on first use, and then shared by all operators
-    and stream batches that are given this object.
+    and stream batches that are given this object. A list that none of them needs may be left out.
     """
 
     stop_words: DataFrame
-    term_dictionary: DataFrame
-    doc_dictionary: DataFrame
+    term_dictionary: DataFrame | None = None
+    doc_dictionary: DataFrame | None = None
 
     @cached_property
     def stop_list(self) -> LookupTable:

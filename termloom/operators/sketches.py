@@ -68,7 +68,10 @@ def approx_frequent_words(
     parts = parts.agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch")
     )
-    merged = parts.selectExpr("sum(n) AS n", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    # Grouping by a constant yields no row for an empty corpus, where merging no sketches would fail.
+    merged = parts.groupBy(F.lit(True)).agg(
+        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     commonest = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     counted = merged.selectExpr("n", f"inline({commonest}) AS (word, total_freq)")
     return counted.where(F.col("total_freq") >= 0.75 * min_share * F.col("n")).drop("n")

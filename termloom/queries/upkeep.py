@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.jobs import exporting
 from termloom.jobs.updating import StoredCorpus, StoredDocDictionary, StoredMatrix
-from termloom.operators import audits, counting, dictionaries
+from termloom.operators import audits, dictionaries
 from termloom.operators.lexicon import entry_ids
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
@@ -177,7 +177,7 @@ def refresh_term_document_matrix(spark: SparkSession, data_dir: str) -> DataFram
     """Store the corpus's matrix, then follow the file changes by recounting only their documents."""
     data = Inputs(spark, data_dir)
     lines, stored = data.corpus(), StoredMatrix(spark, data.output("matrix"))
-    stored.initialize(counting.term_document_matrix(lines, data.lexicon))
+    stored.count(lines, data.lexicon)
     stored.refresh(lines, data.table("file_changes"), data.lexicon)
     return stored.read()
 

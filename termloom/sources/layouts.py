@@ -54,6 +54,8 @@ TOTALS = Layout((_TERM, Field("total_freq")), ("\t",))
 WEIGHTS = Layout((_TERM, _DOCUMENT, Field("weight", _DECIMAL, "float")), (" ", "\t"))
 TFIDF = Layout((_TERM, _DOCUMENT, Field("tfidf", _DECIMAL, "float")), ("\t", "\t"))
 
+BY_NAME = {"counts": COUNTS, "pruned": PRUNED, "totals": TOTALS, "weights": WEIGHTS, "tfidf": TFIDF}
+
 
 def format_line(layout: Layout) -> Column:
     """A row as a line of ``layout``. Weights get the digits needed to read back unchanged."""

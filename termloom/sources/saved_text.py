@@ -10,6 +10,7 @@ from termloom.errors import BadLinesError
 from termloom.plans.scratch import stage
 from termloom.sources import storage
 from termloom.sources.layouts import Layout, bad_lines, format_line, good_lines, parse_lines
+from termloom.sources.word_lists import read_numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS line")
 
 
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``(line)`` for the text files in ``folder``, present and future, as a stream."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).toDF("line")
+
+
+def read_total_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """``(file, line, run_name)`` for the totals of many runs, each named by its folder."""
+    folder = F.regexp_replace("file", "/[^/]*$", "")
+    return read_lines(spark, pattern).withColumn("run_name", folder)
+
+
+def read_weight_lines(spark: SparkSession, tf_path: str, idf_path: str) -> DataFrame:
+    """``(line_id, kind, line)`` for saved TF and IDF files, the ids rising in file order."""
+    tf, idf = (
+        read_numbered_lines(spark, path, "line").select("line_no", F.lit(kind), "line")
+        for kind, path in (("tf", tf_path), ("idf", idf_path))
+    )
+    return tf.union(idf).toDF("line_id", "kind", "line")
+
+
 def read_saved(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The typed rows of trusted text, such as a job's own output. A bad line fails the action."""
     parsed = parse_lines(read_lines(spark, storage.literal(path)), layout)

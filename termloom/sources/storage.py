@@ -34,6 +34,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a Parquet table, going by its own name or that of a file directly in it."""
+    file_system, parts = _open(spark, f"{literal(path)}/*.parquet")
+    return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(parts))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _open(spark, path)
