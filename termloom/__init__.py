@@ -1,3 +1,11 @@
 """Corpus term statistics on Spark: count matrices, TF-IDF and the analyses built on them."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors need no copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.errors import TermloomError
 from termloom.operators.lexicon import Lexicon
-from termloom.plans.scratch import stage
 from termloom.sources import saved_text, storage, word_lists
 from termloom.sources.corpus import read_corpus
-from termloom.sources.layouts import COUNTS
 from termloom.sources.tables import read_table, stream_table
 
 _TEXT_READERS = {
@@ -17,7 +15,7 @@ _TEXT_READERS = {
     "stop_words": word_lists.read_stop_words,
     "term_dictionary": word_lists.read_term_dictionary,
     "doc_dictionary": word_lists.read_doc_dictionary,
-    "matrix_cells": lambda spark, path: stage(saved_text.read_saved(spark, path, COUNTS)),
+    "matrix_cells": saved_text.read_matrix,
     "count_lines": saved_text.read_lines,
     "pruned_lines": saved_text.read_lines,
     "total_lines": saved_text.read_total_lines,

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 # cannot decide a ranking.
 SCORE_SCALE = 1e9
 
+_MAX_SCANNED_TERMS = 24
+
 
 def comparable(score: str) -> Column:
     """``score`` at the precision at which scores are ranked and compared with thresholds."""
     return F.rint(F.col(score) * SCORE_SCALE) / SCORE_SCALE
 
 
-def array_sum(values: Column | str) -> Column:
-    """The sum of an array of doubles; zero for an empty one."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
+def shared_products(left: Column, right: Column) -> Column:
+    """For two structs ``(term_ids, weights)``, the product of the weights of each shared term.
 
-def as_weight_map(term_ids: str = "term_ids", weights: str = "weights") -> Column:
-    """A sparse vector as a map from term id to weight."""
-    return F.map_from_arrays(term_ids, weights)
+    A few shared terms are quickest found by scanning. Many would make that quadratic, so then the
+    vectors are merged as maps.
+    """
 
+    def weight(vector: Column, term_id: Column) -> Column:
+        return F.element_at(vector.weights, F.array_position(vector.term_ids, term_id).cast("int"))
 
-def shared_products(left: Column | str, right: Column | str) -> Column:
-    """For two weight maps, the product of the weights of each term that both have."""
-    products = F.map_zip_with(left, right, lambda _, first, second: first * second)
-    return F.array_compact(F.map_values(products))
+    shared = F.array_intersect(left.term_ids, right.term_ids)
+    scanned = F.transform(shared, lambda term_id: weight(left, term_id) * weight(right, term_id))
+    maps = (F.map_from_arrays(vector.term_ids, vector.weights) for vector in (left, right))
+    merged = F.map_values(F.map_zip_with(*maps, lambda _, first, second: first * second))
+    return F.when(F.size(shared) <= _MAX_SCANNED_TERMS, scanned).otherwise(F.array_compact(merged))

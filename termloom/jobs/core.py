@@ -87,7 +87,7 @@ def weigh_corpus(
 def rank_corpus(
     lines: DataFrame, lexicon: Lexicon, output: str, k: int = TOP_TERMS, min_total: int = MIN_TOTAL
 ) -> DataFrame:
-    """Save a corpus's most frequent terms as ``term_id<TAB>total``, in order, with no matrix built."""
+    """Save a corpus's most frequent terms in order as ``term_id<TAB>total``, with no matrix."""
     folder = Output(lines.sparkSession, output)
     totals = counting.corpus_term_totals(lines, lexicon).where(F.col("total_freq") >= min_total)
     best = checkpoint(ranking.top_k(totals, k))

@@ -70,7 +70,7 @@ def export_matrix_market(matrix: DataFrame, output: str) -> DataFrame:
 def export_term_dictionary(
     lines: DataFrame, lexicon: Lexicon, output: str, min_total: int = MIN_TOTAL
 ) -> DataFrame:
-    """Derive a vocabulary from a corpus, and save it one term per line: line numbers are the ids."""
+    """Derive a vocabulary from a corpus and save it a term per line, line numbers being ids."""
     folder = Output(lines.sparkSession, output)
     terms = dictionaries.build_term_dictionary(lines, lexicon, min_total)
     terms.select("term").write.text(folder.path)
@@ -84,7 +84,7 @@ def export_vectors(matrix: DataFrame, output: str) -> DataFrame:
 
 
 def export_index(matrix: DataFrame, output: str) -> DataFrame:
-    """Save the inverted index of a matrix as a table, each file sorted by term for quick lookups."""
+    """Save the inverted index of a matrix as a table, each file sorted by term."""
     folder = Output(matrix.sparkSession, output)
     index = search.inverted_index(listed_cells(matrix))
     return folder.write_table(index.sortWithinPartitions("term_id", "block_no"))

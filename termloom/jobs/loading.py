@@ -30,14 +30,14 @@ def load_corpus(spark: SparkSession, root: str, output: str) -> DataFrame:
 def load_word_lists(
     spark: SparkSession, stop_words: str, terms: str, documents: str, output: str
 ) -> Lexicon:
-    """Save three word list files as tables, each dictionary entry once with its id as ``line_no``."""
+    """Save three word list files as tables, each entry once and with its id as ``line_no``."""
     archive = Archive(spark, Output(spark, output).path)
+    term_lines = word_lists.read_term_dictionary(spark, terms)
+    doc_lines = word_lists.read_doc_dictionary(spark, documents)
     lists = {
         "stop_words": word_lists.read_stop_words(spark, stop_words),
-        "term_dictionary": entry_ids(word_lists.read_term_dictionary(spark, terms), "term", "line_no"),
-        "doc_dictionary": entry_ids(
-            word_lists.read_doc_dictionary(spark, documents), "doc_key", "line_no"
-        ),
+        "term_dictionary": entry_ids(term_lines, "term", "line_no"),
+        "doc_dictionary": entry_ids(doc_lines, "doc_key", "line_no"),
     }
     return Lexicon(**{name: write_table(rows, archive.path(name)) for name, rows in lists.items()})
 

@@ -5,7 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning import centroids, clustering, embeddings, evaluation, naive_bayes, svd, topics
+from termloom.learning import (
+    centroids,
+    clustering,
+    embeddings,
+    evaluation,
+    naive_bayes,
+    svd,
+    topics,
+)
 from termloom.learning.logistic import LogisticModel, fit_logistic
 from termloom.operators.categories import document_categories
 from termloom.operators.counting import listed_cells
@@ -29,7 +37,7 @@ def cluster_matrix(matrix: DataFrame, output: str, k: int = 5) -> DataFrame:
 
 
 def reduce_matrix(matrix: DataFrame, output: str, k: int = 10) -> DataFrame:
-    """Find the strongest latent dimensions; save term ``loadings`` and ``documents`` coordinates."""
+    """Find the strongest latent dimensions; save ``loadings`` and ``documents`` coordinates."""
     require_absent(matrix.sparkSession, output)
     space = svd.latent_semantic_analysis(document_vectors(listed_cells(matrix)), k)
     space.documents.write.parquet(f"{output}/documents")
@@ -52,7 +60,8 @@ def suggest_categories(matrix: DataFrame, doc_dictionary: DataFrame, output: str
     """Give each document the category of the nearest centre; save ``centres``, ``predictions``."""
     require_absent(matrix.sparkSession, output)
     vectors = document_vectors(listed_cells(matrix))
-    labelled = checkpoint(lookup(vectors, document_categories(doc_dictionary), "doc_id", "left"))
+    categories = document_categories(doc_dictionary)
+    labelled = checkpoint(lookup(vectors, categories, "doc_id", "left", skewed=False))
     centres = write_table(centroids.category_centres(labelled), f"{output}/centres")
     return write_table(centroids.nearest_centres(labelled, centres), f"{output}/predictions")
 
@@ -72,7 +81,8 @@ def train_classifier(
     held_out = lookup(cells, training, "doc_id", "left_anti")
     probabilities = write_table(model.probabilities(held_out), f"{output}/probabilities")
     likeliest = top_per_group(probabilities, "doc_id", [F.desc("probability"), "category"], 1)
-    _report(lookup(likeliest.withColumnRenamed("category", "predicted"), categories, "doc_id"), output)
+    predictions = likeliest.withColumnRenamed("category", "predicted")
+    _report(lookup(predictions, categories, "doc_id", skewed=False), output)
     return probabilities
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources import storage
 from termloom.sources.layouts import Layout
-from termloom.sources.saved_text import Screened, read_saved, screen, write_text
+from termloom.sources.saved_text import Screened, read_back, screen, write_text
 from termloom.sources.tables import write_table
 
 
@@ -35,7 +35,7 @@ class Output:
 
     def read_text(self, layout: Layout) -> DataFrame:
         """The main result as saved."""
-        return read_saved(self.spark, self.path, layout)
+        return read_back(self.spark, self.path, layout)
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Save the main result as Parquet and return the saved table."""

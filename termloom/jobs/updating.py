@@ -51,21 +51,23 @@ class StoredCorpus:
 
 
 class StoredMatrix:
-    """A count matrix with one row per cell."""
+    """A count matrix with one row per cell, which also keeps its count before the last update."""
+
+    _SCHEMA = "term_id long, doc_id long, old_freq long, freq long"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, SCHEMAS["matrix_cells"], CELL)
+        self.table = KeyedTable(spark, path, self._SCHEMA, CELL)
         self.rejected = AppendTable(
             spark, f"{path}/rejected", "batch string, line string, reason string"
         )
 
     def initialize(self, matrix: DataFrame) -> None:
         """Store ``matrix`` with repeated cells added up. Does nothing the second time."""
-        self.table.append(sum_cells(matrix), _INITIAL_LOAD)
+        self._load(sum_cells(matrix))
 
     def count(self, lines: DataFrame, lexicon: Lexicon) -> None:
         """Initialise with the matrix of a corpus instead."""
-        self.table.append(term_document_matrix(lines, lexicon), _INITIAL_LOAD)
+        self._load(term_document_matrix(lines, lexicon))
 
     def merge(self, saved: DataFrame, batch: str, strict: bool = False) -> None:
         """Add the lines of a count matrix, unless a batch named ``batch`` was added before.
@@ -76,7 +78,7 @@ class StoredMatrix:
             return
         screened = screen(saved, COUNTS, strict)
         self.rejected.append(screened.rejected.withColumn("batch", F.lit(batch)), batch)
-        self.table.upsert(change_feed.add_counts(self.read(), sum_cells(screened.rows)), batch)
+        self.table.upsert(change_feed.add_counts(self.read(), screened.rows), batch)
 
     def refresh(self, lines: DataFrame, changes: DataFrame, lexicon: Lexicon) -> None:
         """Make the matrix of ``lines`` that of the corpus after ``changes``.
@@ -88,11 +90,14 @@ class StoredMatrix:
 
     def read(self) -> DataFrame:
         """``(term_id, doc_id, freq)``."""
+        return self.table.read().drop("old_freq")
+
+    def read_with_old_counts(self) -> DataFrame:
+        """``(term_id, doc_id, old_freq, freq)``; the two are equal in a cell never updated."""
         return self.table.read()
 
-    def since(self, batch: str) -> DataFrame:
-        """``(term_id, doc_id, old_freq, freq)``: every cell before ``batch`` was merged, and now."""
-        return change_feed.compare_cells(self.table.read(before=batch), self.read())
+    def _load(self, cells: DataFrame) -> None:
+        self.table.append(cells.withColumn("old_freq", F.col("freq")), _INITIAL_LOAD)
 
 
 class StoredDocDictionary:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from termloom.errors import ModelTooLargeError
 from termloom.plans.scratch import checkpoint_measured
-from termloom.plans.shipping import ship_package
 
 MODEL_SETTING = "spark.termloom.modelBytes"
 DEFAULT_MODEL_BYTES = 512 * 1024 * 1024
@@ -39,7 +38,7 @@ def max_model_numbers(spark: SparkSession) -> int:
 
 
 def fetch_for_model(rows: DataFrame, width: int) -> pa.Table:
-    """Fetch ``rows``, provided that a model of ``width`` numbers for each stays within the limit."""
+    """Fetch ``rows``, provided that a model of ``width`` numbers for each is within the limit."""
     limit = max_model_numbers(rows.sparkSession) // max(width, 1)
     fetched = rows.limit(min(limit + 1, 2**31 - 1)).toArrow()
     if fetched.num_rows > limit:
@@ -96,7 +95,6 @@ class BlockMatrix:
 
     def __init__(self, vectors: DataFrame, width: int, id_column: str = "doc_id"):
         self.spark = vectors.sparkSession
-        ship_package(self.spark)
         packed, size = checkpoint_measured(
             vectors.select(id_column, "term_ids", "weights").mapInArrow(_pack, _PACKED),
             rows=F.expr("coalesce(sum(length(row_ids) DIV 8), 0)"),

@@ -13,20 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import array_sum, comparable
+from termloom.functions.arrays import array_sum
+from termloom.functions.scores import comparable
 from termloom.learning.blocks import BlockMatrix, fetch_for_model
 from termloom.learning.svd import row_coordinates, svd_width, truncated_svd
-from termloom.operators.associations import term_neighbours
 from termloom.operators.lexicon import Lexicon
+from termloom.operators.neighbours import term_neighbours
 from termloom.operators.pruning import keep_terms
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
-from termloom.plans.shipping import ship_package
 
 # Context counts are raised to this power, which tempers the pull of rare neighbours.
 _CONTEXT_SMOOTHING = 0.75
 _SVD_TOLERANCE = 0.05
+_PROBES_AT_ONCE = 1024
 
 
 def term_embeddings(
@@ -52,7 +53,8 @@ def term_embeddings(
 
     # A row has one entry per context term, so the vocabulary bounds it.
     entries = lookup(lookup(counts, margins, "term_id"), contexts, "context_id")
-    rows = entries.groupBy("term_id").agg(F.collect_list(F.struct("context_id", information)).alias("row"))
+    row = F.collect_list(F.struct("context_id", information)).alias("row")
+    rows = entries.groupBy("term_id").agg(row)
     rows = rows.selectExpr("term_id", "row.context_id AS term_ids", "row.weight AS weights")
     with BlockMatrix(rows, svd_width(dimensions), id_column="term_id") as matrix:
         n_contexts = len(matrix.term_ids)
@@ -60,9 +62,8 @@ def term_embeddings(
 
     located = row_coordinates(matrix, directions / np.sqrt(values)[:, np.newaxis])
     norm = F.sqrt(array_sum(F.expr("transform(coordinates, x -> x * x)")))
-    return located.withColumn("norm", norm).selectExpr(
-        "row_id AS term_id", "transform(coordinates, x -> float(if(norm > 0, x / norm, 0))) AS vector"
-    )
+    vector = "transform(coordinates, x -> float(if(norm > 0, x / norm, 0))) AS vector"
+    return located.withColumn("norm", norm).selectExpr("row_id AS term_id", vector)
 
 
 def related_terms(embeddings: DataFrame, wanted: DataFrame, k: int = 5) -> DataFrame:
@@ -72,10 +73,10 @@ def related_terms(embeddings: DataFrame, wanted: DataFrame, k: int = 5) -> DataF
     the best of its share of the vocabulary.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
     width = embeddings.agg(F.max(F.size("vector"))).first()[0] or 1
     asked = fetch_for_model(keep_terms(embeddings.select("term_id", "vector"), wanted), width)
-    shared = spark.sparkContext.broadcast([_dense(batch, width) for batch in asked.to_batches(1024)])
+    chunks = [_dense(batch, width) for batch in asked.to_batches(_PROBES_AT_ONCE)]
+    shared = spark.sparkContext.broadcast(chunks)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

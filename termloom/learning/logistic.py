@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import array_sum
-from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model, list_column
+from termloom.functions.arrays import array_sum
+from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model
 from termloom.learning.optimize import minimize
 from termloom.operators.weighting import unit_vectors
 from termloom.plans.joins import lookup, measured_table
@@ -90,8 +90,8 @@ def fit_logistic(
     strongly convex, so a small gradient proves the coefficients within ``tolerance`` of the best.
     """
     weights = measured_table(idf)
-    entries = lookup(cells, weights, "term_id").withColumn("weight", F.expr("freq * idf"))
-    training = checkpoint(lookup(unit_vectors(entries), categories, "doc_id"))
+    vectors = unit_vectors(lookup(cells, weights, "term_id"))
+    training = checkpoint(lookup(vectors, categories, "doc_id", skewed=False))
     classes = fetch_for_model(training.groupBy("category").count(), _MIN_NUMBERS_PER_CATEGORY)
     names, sizes = classes.sort_by("category").columns
 
@@ -124,6 +124,8 @@ def _fit(
         return loss, mean[:-1].reshape(model.shape) + decay * model
 
     mean_squares = matrix.total(_column_squares, None, len(matrix.term_ids)) / matrix.n_rows
+    # Rare terms move together with the others of their document, so each counts as a whole one.
+    mean_squares = np.maximum(mean_squares, 1 / matrix.n_rows)
     curvature = np.outer(priors * (1 - priors), np.append(mean_squares, 1)) + decay
     best = minimize(objective, start, curvature, max_gradient=2 * penalty * tolerance)
     return best[:, :-1], best[:, -1]

@@ -50,7 +50,8 @@ def _classes(terms: DataFrame, training_documents: DataFrame) -> DataFrame:
     counts = terms.selectExpr("fold", "posexplode(counts) AS (place, category, n_tokens)")
     parts = counts.selectExpr("fold", "category", "n_tokens", "int(place = 0) AS n_terms")
     sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens", "n_terms")]
-    classes = parts.unionByName(training_documents, True).groupBy("fold", "category").agg(*sums)
+    parts = parts.unionByName(training_documents, allowMissingColumns=True)
+    classes = parts.groupBy("fold", "category").agg(*sums)
     return classes.selectExpr(
         "fold",
         "category AS predicted",

@@ -27,7 +27,7 @@ class LatentSpace:
 
 
 def latent_semantic_analysis(vectors: DataFrame, k: int = 10) -> LatentSpace:
-    """The ``k`` strongest dimensions of the uncentred document vectors; fewer if they span fewer."""
+    """The ``k`` strongest dimensions of the uncentred vectors, or as many as they span."""
     with BlockMatrix(vectors, svd_width(k)) as matrix:
         values, directions = truncated_svd(matrix.gram, len(matrix.term_ids), k)
     loadings = matrix.per_term(directions, "loadings").select(

@@ -41,7 +41,7 @@ def fit_topics(
     The priors are the pseudo-counts of each topic in a document and of each term in a topic.
     """
     entries = F.collect_list(F.struct("term_id", "freq")).alias("entries")
-    bags = cells.groupBy("doc_id").agg(entries)
+    bags = cells.repartition("doc_id").groupBy("doc_id").agg(entries)
     bags = bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights")
     with BlockMatrix(bags, svd_width(k)) as matrix:
         counts, fit = _first_counts(matrix, k), -np.inf

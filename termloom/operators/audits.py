@@ -51,7 +51,8 @@ def audit_term_dictionary(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     occurrences = explode_terms(visible(lines), lexicon).selectExpr("term_id AS line_no")
     totals = occurrences.groupBy("line_no").agg(F.count("*").alias("total_freq"))
     listed = lexicon.listed_words.renamed(word="term")
-    entries = lookup(lexicon.term_dictionary, listed, "term", "left").join(totals, "line_no", "left")
+    entries = lookup(lexicon.term_dictionary, listed, "term", "left")
+    entries = entries.join(totals, "line_no", "left")
     status = (
         F.when(F.col("term").isNull(), "unreadable")
         .when(F.col("line_no") < F.col("term_id"), "superseded")
@@ -67,7 +68,8 @@ def check_matrix_integrity(matrix: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The cells that have several rows, an ``unknown_term`` or an ``unknown_doc``."""
     terms = lexicon.term_dictionary.selectExpr("line_no AS term_id", "false AS unknown_term")
     documents = lexicon.doc_dictionary.selectExpr("line_no AS doc_id", "false AS unknown_doc")
-    cells = cell_repeats(matrix).drop("freq")
-    flagged = lookup(lookup(cells, terms, "term_id", "left"), documents, "doc_id", "left")
+    cells = lookup(cell_repeats(matrix).drop("freq"), terms, "term_id", "left")
+    # With repeats merged, no document has more rows than there are terms.
+    flagged = lookup(cells, documents, "doc_id", "left", skewed=False)
     flagged = flagged.fillna(True, ["unknown_term", "unknown_doc"])
     return flagged.where("n_rows > 1 OR unknown_term OR unknown_doc")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scores import comparable
 from termloom.operators.ranking import TOP_TERMS, by_frequency
-from termloom.operators.weighting import with_idf, with_spelling, with_tf
-from termloom.plans.joins import lookup
+from termloom.operators.statistics import doc_term_counts
+from termloom.operators.weighting import with_idf, with_spelling
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
 
@@ -22,10 +23,13 @@ def document_categories(doc_dictionary: DataFrame) -> DataFrame:
     return categories.where("category != ''")
 
 
-def category_sizes(matrix: DataFrame, categories: DataFrame) -> DataFrame:
-    """``(category, n_docs)``, counting the documents that have a row in ``matrix``."""
-    documents = lookup(matrix.select("doc_id").distinct(), categories, "doc_id")
-    return documents.groupBy("category").agg(F.count("*").alias("n_docs"))
+def labelled_documents(cells: DataFrame, categories: DataFrame) -> LookupTable:
+    """``(doc_id, n_terms, category)``, so that one join gives a cell both its TF and its label."""
+    return measured_table(lookup(doc_term_counts(cells), categories, "doc_id", skewed=False))
+
+
+def _category_sizes(documents: LookupTable) -> DataFrame:
+    return documents.rows.groupBy("category").agg(F.count("*").alias("n_docs"))
 
 
 def category_top_terms(
@@ -46,9 +50,10 @@ def category_mean_tfidf(cells: DataFrame, categories: DataFrame, k: int = TOP_TE
 
     IDF is the same in every document, so it is applied to the summed TF and not to each cell.
     """
-    labelled = lookup(with_tf(cells, cells), categories, "doc_id")
-    summed = labelled.groupBy("category", "term_id").agg(F.sum("tf").alias("tf"))
-    sized = lookup(with_idf(summed, cells), category_sizes(cells, categories), "category")
+    documents = labelled_documents(cells, categories)
+    labelled = lookup(cells, documents, "doc_id")
+    summed = labelled.groupBy("category", "term_id").agg(F.expr("sum(freq / n_terms) AS tf"))
+    sized = lookup(with_idf(summed, cells), _category_sizes(documents), "category")
     means = sized.selectExpr("category", "term_id", "tf * idf / n_docs AS mean_tfidf")
     best = top_per_group(means, "category", [comparable("mean_tfidf").desc(), "term_id"], k)
     return best.select("category", "rank", "term_id", "mean_tfidf")
@@ -61,11 +66,11 @@ def category_chi_square(
     min_chi_square: float = CHI_SQUARE_CRITICAL,
 ) -> DataFrame:
     """``(category, term_id, doc_freq, chi_square)`` for terms markedly common in a category."""
-    labelled = lookup(cells, categories, "doc_id").groupBy("category", "term_id")
+    documents = labelled_documents(cells, categories)
+    labelled = lookup(cells, documents, "doc_id").groupBy("category", "term_id")
     found = checkpoint(labelled.agg(F.count("*").alias("doc_freq")))
     overall = found.groupBy("term_id").agg(F.sum("doc_freq").alias("with_term"))
-    sizes = checkpoint(category_sizes(cells, categories))
-    sizes = sizes.withColumn("n", sizes.agg(F.sum("n_docs")).scalar())
+    sizes = _category_sizes(documents).withColumn("n", documents.rows.agg(F.count("*")).scalar())
 
     candidates = found.where(F.col("doc_freq") >= min_docs)
     margins = lookup(lookup(candidates, overall, "term_id"), sizes, "category")

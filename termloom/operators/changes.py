@@ -11,7 +11,7 @@ from termloom.operators.corpus import articles
 from termloom.operators.counting import count_terms, sum_cells
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.words import encode_documents, explode_terms
-from termloom.plans.joins import lookup, lookup_table
+from termloom.plans.joins import lookup, lookup_table, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
 
@@ -29,24 +29,19 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     version = F.struct("changed_at", "change_id")
     winners = latest_changes(changes)
     touched = lookup(applied, changes.select("path").distinct(), "path", "left_semi")
-    known = touched.where("change_id IS NOT NULL").groupBy("path").agg(F.max(version).alias("known"))
+    versions = touched.where("change_id IS NOT NULL").groupBy("path")
+    known = versions.agg(F.max(version).alias("known"))
     is_newer = F.col("known").isNull() | (version > F.col("known"))
     return winners.join(known, "path", "left").where(is_newer).drop("known")
 
 
 def changed_lines(winners: DataFrame) -> DataFrame:
-    """The numbered lines of each new file. A removed or empty one gives a row of null ``line_no``."""
+    """The numbered lines of each new file. A removed or empty one gives one null ``line_no``."""
     others = [name for name in winners.columns if name != "text"]
     lines = winners.select(*others, F.posexplode_outer(lines_of("text")).alias("place", "text"))
     return lines.withColumn("line_no", F.expr("place + 1L")).drop("place")
 
 
-def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The new values of the cells that ``batch`` adds to. Both have one row per cell."""
-    touched = lookup(stored, batch.select(CELL), CELL, "left_semi", match_nulls=True)
-    return sum_cells(touched.unionByName(batch))
-
-
 def compare_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(term_id, doc_id, old_freq, freq)`` for the cells of either matrix; zero where absent."""
     both = old.selectExpr(*CELL, "freq AS old_freq", "0L AS freq").unionByName(
@@ -55,10 +50,17 @@ def compare_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(CELL).agg(*(F.sum(name).alias(name) for name in ("old_freq", "freq")))
 
 
+def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """``(term_id, doc_id, old_freq, freq)`` for the cells that the rows of ``batch`` add to."""
+    added = measured_table(sum_cells(batch))
+    touched = lookup(stored, added, CELL, "left_semi", match_nulls=True, skewed=False)
+    return compare_cells(touched, added.rows).withColumn("freq", F.expr("old_freq + freq"))
+
+
 def recount_changed_documents(
     stored: DataFrame, lines: DataFrame, changes: DataFrame, lexicon: Lexicon
 ) -> DataFrame:
-    """The cells of ``stored`` that ``changes`` alter, with their new ``freq``: zero if gone.
+    """The cells that ``changes`` alter, with their ``old_freq`` and new ``freq``: zero if gone.
 
     Only documents with a changed file are tokenised. They are counted afresh from their other
     files in ``lines`` and the new texts, so the result is empty once it has been applied.
@@ -74,4 +76,4 @@ def recount_changed_documents(
     texts = kept.select("doc_id", "text").unionByName(winners.select("doc_id", "text"))
     recounted = count_terms(explode_terms(texts, lexicon))
     compared = compare_cells(of_touched_documents(stored), recounted)
-    return compared.where("freq != old_freq").drop("old_freq")
+    return compared.where("freq != old_freq")

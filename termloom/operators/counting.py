@@ -2,11 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import computed_once
 from termloom.functions.stemming import stem_of
-from termloom.functions.text import DEFAULT_STRIP_PATTERN, PUNCTUATION_PATTERN, is_plain_word
+from termloom.functions.text import (
+    DEFAULT_STRIP_PATTERN,
+    PUNCTUATION_PATTERN,
+    is_plain_word,
+    tokens_of,
+    word_of,
+    words_of,
+)
 from termloom.operators.corpus import articles, visible
 from termloom.operators.lexicon import Lexicon, entry_ids
 from termloom.operators.words import (
@@ -18,7 +26,6 @@ from termloom.operators.words import (
 )
 from termloom.plans.joins import lookup
 from termloom.plans.scratch import checkpoint, reusable
-from termloom.plans.shipping import ship_package
 
 HASH_BUCKETS = 262_144
 
@@ -52,7 +59,6 @@ def stemmed_term_document_matrix(lines: DataFrame, lexicon: Lexicon) -> DataFram
     Only the distinct words go through the stemmer. Those whose stem is listed form a vocabulary
     of inflected forms, against which the corpus is then counted inside the JVM.
     """
-    ship_package(lines.sparkSession)
     forms = explode_words(visible(lines), PUNCTUATION_PATTERN).select("word").distinct()
     stems = checkpoint(remove_stopwords(forms, lexicon).withColumn("term", stem_of("word")))
     inflected = lookup(stems, entry_ids(lexicon.term_dictionary, "term", "term_id"), "term")
@@ -62,8 +68,11 @@ def stemmed_term_document_matrix(lines: DataFrame, lexicon: Lexicon) -> DataFram
 
 def hashed_term_document_matrix(documents: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """``(doc_id, bucket, freq)``, a word's bucket being the CRC-32 of its UTF-8 bytes."""
-    bucket = (F.crc32(F.col("word").cast("binary")) % buckets).cast("int").alias("bucket")
-    return explode_words(documents).groupBy("doc_id", bucket).agg(F.count("*").alias("freq"))
+
+    def bucket_of(token: Column) -> Column:
+        return (F.crc32(word_of(token).cast("binary")) % buckets).cast("int")
+
+    return _count_within_rows(documents, F.transform(tokens_of("text"), bucket_of), "bucket")
 
 
 def open_vocabulary_matrix(
@@ -73,8 +82,23 @@ def open_vocabulary_matrix(
 
     Every plain word that is no stop word is a term, and serves as its own ``term_id``.
     """
-    is_term = ~F.col("word").isin(list(stop_words)) & is_plain_word("word")
-    return count_terms(explode_words(documents).where(is_term).withColumnRenamed("word", "term_id"))
+    counts = _count_within_rows(documents, words_of("text"), "term_id")
+    return counts.where(~F.col("term_id").isin(list(stop_words)) & is_plain_word("term_id"))
+
+
+def _count_within_rows(documents: DataFrame, items: Column, name: str) -> DataFrame:
+    """``(doc_id, <name>, freq)`` for the array ``items``, without a shuffle.
+
+    Each row is a whole document, so its counts are the lengths of the runs in its sorted array.
+    """
+    run_ends = "filter(sequence(1, size(items)), i -> NOT items[i - 1] <=> get(items, i))"
+    run = "struct(items[stop - 1], bigint(stop - coalesce(get(ends, n - 1), 0)))"
+    return (
+        documents.select("doc_id", computed_once(F.sort_array(items)).alias("items"))
+        .where("size(items) > 0")
+        .withColumn("ends", F.expr(run_ends))
+        .selectExpr("doc_id", f"inline(transform(ends, (stop, n) -> {run})) AS ({name}, freq)")
+    )
 
 
 def sum_cells(matrix: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def build_term_dictionary(
 
 
 def unlisted_documents(lines: DataFrame, doc_dictionary: DataFrame) -> DataFrame:
-    """``(line_no, doc_key)`` to append for the documents that the dictionary lacks, in key order."""
+    """``(line_no, doc_key)`` to append for the documents not in the dictionary, in key order."""
     keys = articles(lines).groupBy("doc_key").count()
     # An outer join, as an anti join would be pushed below the grouping and shuffle every line.
     missing = keys.join(doc_dictionary, "doc_key", "left").where("line_no IS NULL")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.statistics import document_count, document_frequency, term_totals
@@ -44,13 +44,14 @@ def threshold_sweep(matrix: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
     terms = lookup_table(
         matrix.groupBy("term_id").agg(F.sum("freq").alias("total"), F.count("*").alias("n_rows"))
     )
-    documents = lookup(matrix, terms, "term_id").groupBy("doc_id").agg(F.max("total").alias("total"))
+    with_totals = lookup(matrix, terms, "term_id")
+    documents = with_totals.groupBy("doc_id").agg(F.max("total").alias("total"))
     parts = terms.rows.selectExpr("total", "1 AS n_terms", "n_rows", "total AS n_tokens")
-    parts = parts.unionByName(documents.selectExpr("total", "1 AS n_docs"), True)
+    parts = parts.unionByName(documents.withColumn("n_docs", F.lit(1)), allowMissingColumns=True)
 
-    def left_at(threshold: int):
+    def left_at(threshold: int) -> Column:
         sums = (
-            F.coalesce(F.sum(F.when(F.col("total") >= threshold, F.col(name))), F.lit(0)).alias(name)
+            F.expr(f"coalesce(sum({name}) FILTER (WHERE total >= {threshold}), 0) AS {name}")
             for name in ("n_terms", "n_docs", "n_rows", "n_tokens")
         )
         return F.struct(F.lit(threshold).alias("min_total"), *sums)

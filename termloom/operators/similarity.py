@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import array_sum, as_weight_map, comparable, shared_products
+from termloom.functions.arrays import array_sum, computed_once
+from termloom.functions.scores import comparable, shared_products
 from termloom.operators.weighting import unit_vectors, vector_entries, with_idf
 from termloom.plans.joins import LookupTable, bucket_mates, lookup, measured_table
 from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import checkpoint
+from termloom.plans.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -39,26 +40,13 @@ def similar_document_pairs(cells: DataFrame, min_cosine: float = 0.9) -> DataFra
         raise ValueError("min_cosine must be above 0 and at most 1")
     needed = max(min_cosine**2 - _BOUND_SLACK, 0.0)
     vectors = measured_table(_rarest_first(cells))
-    leading = vectors.rows.selectExpr(
-        "*", f"size(filter(rests, rest -> rest >= {needed}D)) AS n_leading"
-    ).selectExpr("*", "explode(sequence(0, n_leading - 1)) AS p")
+    n_leading = F.size(F.filter("rests", lambda rest: rest >= needed))
+    sized = vectors.rows.withColumn("n_leading", computed_once(n_leading))
     is_wide = F.col("n_leading") > MAX_LEADING_TERMS
 
-    # q = p stands for sharing no second term.
-    reach = "weights[p] * weights[p] + if(q = p, 0, rests[q])"
-    seconds = f"filter(sequence(p, size(rests) - 1), q -> {reach} >= {needed}D)"
-    signatures = (
-        leading.where(~is_wide)
-        .selectExpr("*", f"explode({seconds}) AS q")
-        .selectExpr("term_ids[p] AS first", "term_ids[q] AS second", "doc_id", f"{reach} AS reach")
-    )
-    narrow_matches = bucket_mates(signatures, ["first", "second"], "doc_id")
-
-    def by_first_term(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr("term_ids[p] AS first", f"(doc_id, rests[p] AS reach) AS {side}")
-
-    wide = by_first_term(leading.where(is_wide), "b")
-    wide_matches = lookup(by_first_term(leading, "a"), wide, "first").drop("first")
+    narrow_matches = bucket_mates(_signatures(sized.where(~is_wide), needed), ["p", "q"], "doc_id")
+    wide_terms = _leading_terms(sized.where(is_wide), "b")
+    wide_matches = lookup(_leading_terms(sized, "a"), wide_terms, "p").drop("p")
     candidates = (
         narrow_matches.unionByName(wide_matches)
         .where(f"a.doc_id != b.doc_id AND a.reach * b.reach >= {needed}D")
@@ -80,8 +68,7 @@ def related_documents(cells: DataFrame, k: int = 5, min_quality: float = 0.9) ->
     ``min_quality`` of the best possible, the search is repeated with longer champion lists and
     with pairs of terms as further keys. Its limit is the exact search.
     """
-    weighted = with_idf(cells, cells).withColumn("weight", F.expr("freq * idf"))
-    vectors = measured_table(unit_vectors(weighted, order="weight"))
+    vectors = measured_table(unit_vectors(with_idf(cells, cells), by_weight=True))
     audited = checkpoint(vectors.rows.orderBy(F.xxhash64("doc_id")).limit(_AUDITED_DOCUMENTS))
     target = min(min_quality + _AUDIT_MARGIN, 1 - _BOUND_SLACK)
     best_possible = _best_cosine_sum(audited, vectors.rows, k)
@@ -112,17 +99,41 @@ def _rarest_first(cells: DataFrame) -> DataFrame:
     )
 
 
+def _signatures(vectors: DataFrame, needed: float) -> DataFrame:
+    """``(p, q, doc_id, reach)`` for the terms that could be a close pair's first two shared ones.
+
+    ``reach`` is the mass of p and of all terms from q on. q = p stands for sharing p alone.
+    """
+    reach = "weights[i] * weights[i] + if(j = i, 0, rests[j])"
+    seconds = f"filter(sequence(i, size(rests) - 1), j -> {reach} >= {needed}D)"
+    signature = f"(term_ids[i] AS p, term_ids[j] AS q, doc_id, {reach} AS reach)"
+    firsts = vectors.selectExpr("*", "explode(sequence(0, n_leading - 1)) AS i")
+    return firsts.selectExpr(f"inline(transform({seconds}, j -> {signature}))")
+
+
+def _leading_terms(vectors: DataFrame, side: str) -> DataFrame:
+    """``p`` and a struct ``(doc_id, reach)`` for the terms that could be the first shared one."""
+    leading = "slice(arrays_zip(term_ids, rests), 1, n_leading)"
+    terms = vectors.selectExpr("doc_id", f"inline({leading}) AS (p, reach)")
+    return terms.select("p", F.struct("doc_id", "reach").alias(side))
+
+
 def _with_cosine(pairs: DataFrame, vectors: LookupTable, left: str, right: str) -> DataFrame:
-    """Add the ``cosine`` and ``n_shared`` terms of the documents in ``left`` and ``right``."""
-    maps = LookupTable(
-        vectors.rows.select("doc_id", as_weight_map().alias("vector")), vectors.fits_broadcast
-    )
-    both = lookup(pairs, maps.renamed(doc_id=left, vector="left_vector"), left, "left")
-    both = lookup(both, maps.renamed(doc_id=right, vector="right_vector"), right, "left")
-    # Exploding a one-element array computes the products once for both results and any filter.
-    products = F.explode(F.array(shared_products("left_vector", "right_vector"))).alias("products")
-    return both.select(*pairs.columns, products).select(
-        *pairs.columns,
+    """Add the ``cosine`` and ``n_shared`` terms of the documents in ``left`` and ``right``.
+
+    One document may be the ``right`` of a large share of the pairs, but not their ``left``.
+    """
+    packed = vectors.rows.select("doc_id", F.struct("term_ids", "weights").alias("vector"))
+    table = LookupTable(packed, vectors.fits_broadcast)
+    both = pairs if table.fits_broadcast else stage(pairs)
+    for side in (right, left):
+        named = table.renamed(doc_id=side, vector=f"{side}_vector")
+        both = lookup(both, named, side, "left", skewed=side == right)
+
+    products = shared_products(F.col(f"{left}_vector"), F.col(f"{right}_vector"))
+    return both.select(left, right, computed_once(products).alias("products")).select(
+        left,
+        right,
         array_sum("products").alias("cosine"),
         F.size("products").cast("long").alias("n_shared"),
     )

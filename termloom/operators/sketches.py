@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.categories import labelled_documents
 from termloom.operators.corpus import articles, visible
 from termloom.operators.lexicon import Lexicon
-from termloom.operators.weighting import with_weight
+from termloom.operators.weighting import with_idf
 from termloom.operators.words import explode_terms, explode_words, remove_stopwords
 from termloom.plans.joins import lookup
 from termloom.plans.scratch import checkpoint
@@ -68,7 +69,7 @@ def approx_frequent_words(
     parts = parts.agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch")
     )
-    # Grouping by a constant yields no row for an empty corpus, where merging no sketches would fail.
+    # Grouping by a constant gives an empty corpus no row, where merging no sketches would fail.
     merged = parts.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
@@ -83,8 +84,9 @@ def approx_tfidf_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """``(category, pct, n_cells, tfidf)``, each within ``n_cells / accuracy`` places of the truth."""
-    weights = lookup(with_weight(cells, cells), categories, "doc_id")
+    """``(category, pct, n_cells, tfidf)``, each at most ``n_cells / accuracy`` places off."""
+    labelled = with_idf(lookup(cells, labelled_documents(cells, categories), "doc_id"), cells)
+    weights = labelled.withColumn("weight", F.expr("freq / n_terms * idf"))
     quantiles = F.percentile_approx("weight", [pct / 100 for pct in percentiles], accuracy)
     summary = weights.groupBy("category").agg(
         F.count("*").alias("n_cells"),

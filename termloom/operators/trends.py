@@ -24,8 +24,9 @@ def trending_terms(
     counts = counts.agg(F.count("*").alias("freq"))
 
     # A term has one row per week by now, so even the commonest makes a short window.
-    last_week = Window.partitionBy("term_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    compared = counts.withColumn("previous_freq", F.coalesce(F.sum("freq").over(last_week), F.lit(0)))
+    by_week = Window.partitionBy("term_id").orderBy(F.unix_date("week_start"))
+    last_week = F.sum("freq").over(by_week.rangeBetween(-7, -7))
+    compared = counts.withColumn("previous_freq", F.coalesce(last_week, F.lit(0)))
     grown = compared.where(F.col("freq") >= min_freq).withColumn(
         "growth", F.expr("(freq + 1) / (previous_freq + 1)")
     )
@@ -34,7 +35,7 @@ def trending_terms(
 
 
 def vocabulary_growth(lines: DataFrame) -> DataFrame:
-    """Per ``written_date`` its ``n_words``, its ``n_new`` words and the ``vocabulary_size`` so far."""
+    """Per ``written_date`` its ``n_words``, ``n_new`` words and the ``vocabulary_size`` so far."""
     words = explode_words(_dated(lines).select(utc_date("written_at").alias("day"), "text"))
     # One pass gives a row per day and a row per word; either lands on its earliest day.
     groups = words.groupingSets([["day"], ["word"]], "day", "word").agg(

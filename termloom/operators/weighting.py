@@ -72,7 +72,8 @@ def pruned_tfidf(counts: DataFrame, min_total: int = MIN_TOTAL) -> DataFrame:
     frequencies. The counts are staged because they are read again and cost a pass over the text.
     """
     matrix = stage(counts)
-    terms = matrix.groupBy("term_id").agg(F.sum("freq").alias("total"), F.count("*").alias("n_rows"))
+    sizes = [F.sum("freq").alias("total"), F.count("*").alias("n_rows")]
+    terms = matrix.groupBy("term_id").agg(*sizes)
     terms = lookup_table(terms.where(F.col("total") >= min_total).drop("total"))
     pruned = lookup(matrix, terms, "term_id")
     documents = lookup_table(doc_term_counts(pruned))
@@ -129,25 +130,30 @@ def document_keywords(cells: DataFrame, term_dictionary: DataFrame, k: int = 5)
     return spelled.selectExpr("doc_id", "rank", "term_id", "term", "weight AS tfidf")
 
 
-def unit_vectors(entries: DataFrame, order: str = "term_id") -> DataFrame:
-    """Gather ``(doc_id, term_id, weight)`` into unit vectors, sorted by ``order`` and then term.
+def unit_vectors(entries: DataFrame, by_weight: bool = False) -> DataFrame:
+    """Gather ``(doc_id, term_id, freq, idf)`` into vectors of count times IDF, of length 1.
 
-    A vector has one entry per distinct term, so the vocabulary bounds it however long the document
-    is. All-zero vectors are left out.
+    Terms ascend by id or ``by_weight``. All-zero vectors are left out. A vector has one entry per
+    distinct term, so the vocabulary bounds it however long the document is.
     """
-    entry = F.struct(*dict.fromkeys([order, "term_id", "weight"]))
-    gathered = entries.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-        F.sqrt(F.sum(F.expr("weight * weight"))).alias("norm"),
-    )
-    return gathered.where("norm > 0").selectExpr(
-        "doc_id", "entries.term_id AS term_ids", "transform(entries.weight, w -> w / norm) AS weights"
+    weighted = entries.selectExpr("doc_id", "term_id", "freq * idf AS weight")
+    entry = F.struct("weight", "term_id") if by_weight else F.struct("term_id", "weight")
+    # Gathering shrinks nothing on the map side, so shuffle first and sort only once.
+    gathered = (
+        weighted.repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+        )
     )
+    weights = "transform(entries.weight, weight -> weight / norm) AS weights"
+    return gathered.where("norm > 0").selectExpr("doc_id", "entries.term_id AS term_ids", weights)
 
 
 def document_vectors(cells: DataFrame) -> DataFrame:
     """``(doc_id, term_ids, weights)``: count times IDF per term, scaled to length 1."""
-    return unit_vectors(with_idf(cells, cells).withColumn("weight", F.expr("freq * idf")))
+    return unit_vectors(with_idf(cells, cells))
 
 
 def vector_entries(vectors: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import lookup
 from termloom.plans.scratch import stage
-from termloom.plans.shipping import ship_package
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -20,7 +19,6 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     share of them to stars, and then every link skips ahead to its parent's lowest parent. Links
     are partitioned by their higher end, so a giant component's root gathers nothing.
     """
-    ship_package(links.sparkSession)
     links = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )

@@ -3,12 +3,11 @@
 A common term is in most documents, and all unlisted documents share one id, so a plain shuffle
 on either key would leave one task with much of the matrix. :func:`lookup` broadcasts the table if
 it is small enough. Otherwise it finds the hot keys and spreads each over several tasks. Adaptive
-execution cannot be relied on for that: it does not split a join whose side is an aggregate on the
-join key, which is the usual shape here.
+execution cannot be relied on for that: it leaves a join alone if the next step uses its key too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from termloom.plans.scratch import checkpoint, checkpoint_measured
-from termloom.plans.sizes import broadcast_limit, is_small, row_bytes
+from termloom.plans.sizes import broadcast_limit, is_small, row_bytes, shuffle_partitions
 
 _SALT = "_salt"
 _SLOTS_PER_PARTITION = 32
@@ -52,30 +51,33 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to ``table`` on equally named columns.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``match_nulls`` a null key
     equals a null key. The result has the columns of ``facts``, then the others of ``table``.
+
+    Finding hot keys takes a pass over the keys of ``facts``. Where no key can be hot, as when each
+    comes once, ``skewed=False`` saves that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
         table = lookup_table(table)
     if table.fits_broadcast:
-        return _join(facts, F.broadcast(table.rows), keys, how, match_nulls)
-    if facts.isStreaming:
-        return _join(facts, table.rows, keys, how, match_nulls)
+        by_hash = match_nulls or len(keys) > 1 or not _is_integer(facts, keys[0])
+        return _join(facts, F.broadcast(table.rows), keys, how, match_nulls, by_hash)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = partitions * _SLOTS_PER_PARTITION
-    hot = _hot_slots(facts, _slot(facts, keys, slots), partitions)
+    slots = shuffle_partitions(facts.sparkSession) * _SLOTS_PER_PARTITION
+    hot = _hot_slots(facts, keys, slots) if skewed and not facts.isStreaming else {}
     if not hot:
         return _join(facts, table.rows, keys, how, match_nulls)
 
     tasks_by_slot = F.expr(f"map({', '.join(f'{slot}L, {n}' for slot, n in hot.items())})")
 
     def tasks(side: DataFrame) -> Column:
-        return F.coalesce(F.try_element_at(tasks_by_slot, _slot(side, keys, slots)), F.lit(1))
+        slot = F.pmod(_key_hash(side, keys), F.lit(slots))
+        return F.coalesce(F.try_element_at(tasks_by_slot, slot), F.lit(1))
 
     # The input partition parts even wholly equal rows, and is the same when a task is run again.
     salted = facts.withColumn(_SALT, F.spark_partition_id() % tasks(facts))
@@ -84,7 +86,7 @@ def lookup(
 
 
 def bucket_mates(rows: DataFrame, bucket: Sequence[str], member: str) -> DataFrame:
-    """Match the rows that share a selective ``bucket``, as structs ``a`` and ``b``, a's member lower.
+    """Match the rows sharing a selective ``bucket``, as structs ``a`` (lower member) and ``b``.
 
     Rows alone in their bucket are dropped before the join. A crowded bucket is cut into tiles, so
     that its matches come from many tasks.
@@ -101,27 +103,41 @@ def bucket_mates(rows: DataFrame, bucket: Sequence[str], member: str) -> DataFra
     return matches.where(f"a.{member} < b.{member}").select("a", "b")
 
 
-def _slot(rows: DataFrame, keys: list[str], slots: int) -> Column:
-    """A key's place in a histogram of fixed size; integers of any width agree on it."""
-    widened = [
-        F.col(key).cast("long") if isinstance(rows.schema[key].dataType, IntegralType) else key
-        for key in keys
-    ]
-    return F.pmod(F.xxhash64(*widened), F.lit(slots))
+def _is_integer(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
 
 
-def _hot_slots(facts: DataFrame, slot: Column, partitions: int) -> dict[int, int]:
-    """The slots with over half a task's fair share of rows, and how many tasks each needs."""
-    histogram = dict(facts.groupBy(slot).count().collect())
-    half_share = sum(histogram.values()) / partitions / 2
-    return {place: math.ceil(n / half_share) for place, n in histogram.items() if n > half_share}
+def _key_hash(rows: DataFrame, keys: Iterable[str]) -> Column:
+    """A 64-bit hash of ``keys`` on which integers of any width agree."""
+    return F.xxhash64(*(F.col(key).cast("long") if _is_integer(rows, key) else key for key in keys))
+
+
+def _hot_slots(facts: DataFrame, keys: list[str], slots: int) -> dict[int, int]:
+    """The hash slots with over half a task's fair share of rows, and how many tasks each needs.
+
+    The histogram has a fixed number of slots, so it is tiny however many keys there are.
+    """
+    histogram = dict(facts.groupBy(F.pmod(_key_hash(facts, keys), F.lit(slots))).count().collect())
+    half_share = sum(histogram.values()) / shuffle_partitions(facts.sparkSession) / 2
+    return {slot: math.ceil(n / half_share) for slot, n in histogram.items() if n > half_share}
 
 
 def _join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, match_nulls: bool
+    facts: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    match_nulls: bool,
+    by_hash: bool = False,
 ) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items())
-    joined = facts.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    table = table.withColumnsRenamed(aliases)
+    equals = "`{0}` <=> `{1}`" if match_nulls else "`{0}` = `{1}`"
+    if by_hash:
+        # A broadcast table is probed several times faster by one long than by any other key. Inside
+        # coalesce, the true comparison only confirms each hit and does not become part of that key.
+        equals = f"coalesce(`{{0}}` = `{{1}}`, {equals if match_nulls else 'false'})"
+    condition = F.expr(" AND ".join(equals.format(*names) for names in aliases.items()))
+    if by_hash:
+        condition &= _key_hash(facts, keys) == _key_hash(table, aliases.values())
+    return facts.join(table, condition, how).drop(*aliases.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.learning import centrality
-from termloom.operators import associations, categories
+from termloom.operators import categories, cooccurrence, neighbours
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
 
@@ -37,11 +37,12 @@ CATEGORY_MEAN_TFIDF_SQL = f"""
         SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY category) AS n_docs
         FROM weights JOIN categories USING (doc_id)
     ),
-    means AS (SELECT category, term_id, sum(weight) / max(n_docs) AS mean FROM labelled GROUP BY ALL)
-    SELECT category,
-        row_number() OVER (PARTITION BY category ORDER BY round(mean, 9) DESC, term_id)::INT AS rank,
-        term_id, mean AS mean_tfidf
-    FROM means QUALIFY rank <= 10"""
+    means AS (
+        SELECT category, term_id, sum(weight) / max(n_docs) AS mean_tfidf FROM labelled GROUP BY ALL
+    )
+    SELECT category, row_number() OVER ranked::INT AS rank, term_id, mean_tfidf FROM means
+    WINDOW ranked AS (PARTITION BY category ORDER BY round(mean_tfidf, 9) DESC, term_id)
+    QUALIFY rank <= 10"""
 
 
 def category_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ CATEGORY_CHI_SQUARE_SQL = f"""
 def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that stand side by side, as candidates for two-word vocabulary entries."""
     data = Inputs(spark, data_dir)
-    return associations.bigram_collocations(data.corpus(), data.lexicon)
+    return neighbours.bigram_collocations(data.corpus(), data.lexicon)
 
 
 BIGRAM_COLLOCATIONS_SQL = f"""
@@ -88,7 +89,7 @@ BIGRAM_COLLOCATIONS_SQL = f"""
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms share documents, and how much more often than by chance."""
-    return associations.term_cooccurrence(Inputs(spark, data_dir).cells())
+    return cooccurrence.term_cooccurrence(Inputs(spark, data_dir).cells())
 
 
 _SHARED_DOCUMENTS = """
@@ -106,7 +107,7 @@ TERM_COOCCURRENCE_SQL = f"""
 
 def term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that mostly appear together, directly or through chains, like the words of a name."""
-    return associations.term_groups(Inputs(spark, data_dir).cells())
+    return cooccurrence.term_groups(Inputs(spark, data_dir).cells())
 
 
 TERM_GROUPS_SQL = f"""
@@ -116,7 +117,8 @@ TERM_GROUPS_SQL = f"""
         FROM shared WHERE 5 * n_docs >= with_a + with_b - n_docs
     ),
     reached(term_id, member) AS (
-        SELECT one, one FROM links UNION SELECT term_id, other FROM reached JOIN links ON one = member
+        SELECT one, one FROM links
+        UNION SELECT term_id, other FROM reached JOIN links ON one = member
     )
     SELECT term_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY term_id"""
 
@@ -125,4 +127,4 @@ def term_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's PageRank among its neighbours, a measure of weight other than frequency."""
     data = Inputs(spark, data_dir)
     lines = data.table("article_lines")
-    return centrality.term_centrality(associations.term_neighbours(lines, data.lexicon))
+    return centrality.term_centrality(neighbours.term_neighbours(lines, data.lexicon))

@@ -187,7 +187,7 @@ def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOCUMENT_KEYWORDS_SQL = f"""
     WITH {sql.CELLS}
-    SELECT doc_id,
-        row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term_id)::INT AS rank,
-        term_id, term, weight AS tfidf
-    FROM weights LEFT JOIN spellings USING (term_id) QUALIFY rank <= 5"""
+    SELECT doc_id, row_number() OVER ranked::INT AS rank, term_id, term, weight AS tfidf
+    FROM weights LEFT JOIN spellings USING (term_id)
+    WINDOW ranked AS (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term_id)
+    QUALIFY rank <= 5"""

@@ -91,7 +91,7 @@ def logistic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn topics. Rows of ``kind`` term sum to 1 per topic, and those of document per document."""
+    """Each topic's distribution over terms, and each document's over topics, told by ``kind``."""
     data = Inputs(spark, data_dir)
     spellings = data.table("term_dictionary")
     topics = modelling.learn_topics(data.matrix(), spellings, data.output("topics"))

@@ -19,8 +19,8 @@ INVERTED_INDEX_SQL = f"""
     SELECT term_id, block_no, list(doc_id ORDER BY doc_id) AS doc_ids,
         list(freq ORDER BY doc_id) AS freqs, doc_freq
     FROM (
-        SELECT *, (row_number() OVER (PARTITION BY term_id ORDER BY doc_id) + 127) // 128 AS block_no
-        FROM sized
+        SELECT *, (row_number() OVER postings + 127) // 128 AS block_no FROM sized
+        WINDOW postings AS (PARTITION BY term_id ORDER BY doc_id)
     ) GROUP BY ALL"""
 
 
@@ -72,7 +72,8 @@ def similar_document_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_DOCUMENT_PAIRS_SQL = f"""
     WITH {sql.CELLS}
-    SELECT a.doc_id AS doc_id_a, b.doc_id AS doc_id_b, sum(a.w * b.w) AS cosine, count(*) AS n_shared
+    SELECT a.doc_id AS doc_id_a, b.doc_id AS doc_id_b, sum(a.w * b.w) AS cosine,
+        count(*) AS n_shared
     FROM unit a JOIN unit b ON a.term_id = b.term_id AND a.doc_id < b.doc_id
     GROUP BY ALL HAVING round(cosine, 9) >= 0.9"""
 

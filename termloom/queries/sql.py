@@ -4,7 +4,8 @@
 def words_of(text: str, strip_pattern: str = "/[^A-Z0-9£]/ig") -> str:
     """SQL for the list of words in column ``text``."""
     tokens = rf"regexp_extract_all({text}, '[^ \t\n\r\f]+')"
-    return f"list_transform({tokens}, lambda t: lower(regexp_replace(t, '{strip_pattern}', '', 'g')))"
+    word = f"lower(regexp_replace(token, '{strip_pattern}', '', 'g'))"
+    return f"list_transform({tokens}, lambda token: {word})"
 
 
 def corpus_tables(source: str = "article_lines", strip_pattern: str = "/[^A-Z0-9£]/ig") -> str:

@@ -116,7 +116,8 @@ TRENDING_TERMS_SQL = f"""
     compared AS (
         SELECT w.*, coalesce(p.freq, 0) AS previous_freq,
             (w.freq + 1) / (previous_freq + 1) AS growth
-        FROM weekly w LEFT JOIN weekly p ON p.term_id = w.term_id AND p.week_start = w.week_start - 7
+        FROM weekly w
+        LEFT JOIN weekly p ON p.term_id = w.term_id AND p.week_start = w.week_start - 7
         WHERE w.freq >= 3
     )
     SELECT week_start,

@@ -142,7 +142,7 @@ def merge_count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredMatrix(spark, data.output("matrix"))
     stored.initialize(data.matrix())
     stored.merge(data.table("count_lines"), batch="count_lines")
-    return stored.since("count_lines")
+    return stored.read_with_old_counts()
 
 
 MERGE_COUNT_MATRICES_SQL = f"""
@@ -174,7 +174,7 @@ APPLY_FILE_CHANGES_SQL = rf"""
 
 
 def refresh_term_document_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the corpus's matrix, then follow the file changes by recounting only their documents."""
+    """Store the corpus's matrix, then follow the file changes by recounting their documents."""
     data = Inputs(spark, data_dir)
     lines, stored = data.corpus(), StoredMatrix(spark, data.output("matrix"))
     stored.count(lines, data.lexicon)

@@ -7,12 +7,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Frees each checkpoint once no DataFrame needs it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("termloom").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

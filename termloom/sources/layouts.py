@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import computed_once
 from termloom.functions.text import split_on
 
 # The ASCII white space that parts fields, and the spelling of the unlisted document's id.
@@ -65,6 +67,18 @@ def format_line(layout: Layout) -> Column:
     return F.concat(*parts)
 
 
+def split_written(line: str, layout: Layout) -> list[Column]:
+    """The inverse of :func:`format_line`. Knowing the exact separators, it needs no grammar."""
+    rest, values = F.col(line), []
+    for field, separator in zip_longest(layout.fields, layout.separators):
+        text = rest
+        if separator:
+            text = F.substring_index(rest, separator, 1)
+            rest = F.substr(rest, F.instr(rest, separator) + 1)
+        values.append(F.when(text != NULL_TEXT, text.cast(field.data_type)).alias(field.name))
+    return values
+
+
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields of column ``line``, and the ``reason`` if it cannot be read.
 
@@ -89,8 +103,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         *(F.when(good, F.col(name)).alias(name) for name in layout.columns),
         F.when(good, None).otherwise(_reason(layout, line, texts)).alias("reason"),
     )
-    # A generator keeps later filters from being pushed down as further copies of the parsing.
-    return typed.select(*lines.columns, F.inline(F.array(result)))
+    parsed = typed.select(*lines.columns, computed_once(result).alias("_parsed"))
+    return parsed.select(*lines.columns, "_parsed.*")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from termloom.errors import BadLinesError
 from termloom.plans.scratch import stage
 from termloom.sources import storage
-from termloom.sources.layouts import Layout, bad_lines, format_line, good_lines, parse_lines
+from termloom.sources.layouts import (
+    COUNTS,
+    Layout,
+    bad_lines,
+    format_line,
+    good_lines,
+    parse_lines,
+    split_written,
+)
+from termloom.sources.tables import stream_reader
 from termloom.sources.word_lists import read_numbered_lines
 
 log = logging.getLogger(__name__)
@@ -31,10 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``(line)`` for the text files in ``folder``, present and future, as a stream."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).toDF("line")
+    return stream_reader(spark, files_per_batch).text(folder).toDF("line")
 
 
 def read_total_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -53,13 +59,18 @@ def read_weight_lines(spark: SparkSession, tf_path: str, idf_path: str) -> DataF
 
 
 def read_saved(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The typed rows of trusted text, such as a job's own output. A bad line fails the action."""
+    """The typed rows of text that should all be good. A bad line fails the action."""
     parsed = parse_lines(read_lines(spark, storage.literal(path)), layout)
     failure = F.raise_error(F.format_string("unreadable line (%s): %s", "reason", "line"))
     readable = F.when(F.col("reason").isNull(), True).otherwise(failure)
     return parsed.where(readable).select(layout.columns)
 
 
+def read_back(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The rows that :func:`write_text` has only just saved, without the cost of checking them."""
+    return spark.read.text(storage.literal(path)).select(split_written("value", layout))
+
+
 def screen(lines: DataFrame, layout: Layout, strict: bool = False) -> Screened:
     """Parse ``lines`` once, set the bad ones aside and count them.
 
@@ -78,6 +89,11 @@ def screen(lines: DataFrame, layout: Layout, strict: bool = False) -> Screened:
     return screened
 
 
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """``(term_id, doc_id, freq)`` from text in the count or the pruned layout, all of it good."""
+    return screen(read_lines(spark, path), COUNTS, strict=True).rows.select(COUNTS.columns)
+
+
 def write_text(rows: DataFrame, path: str, layout: Layout, mode: str = "errorifexists") -> None:
     """Save ``rows`` as UTF-8 part files. Sorted rows stay sorted across the files' name order."""
     rows.select(format_line(layout)).write.mode(mode).text(path)

@@ -2,13 +2,18 @@
 
 import re
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from termloom.errors import OutputExistsError, TermloomError
 
 
-def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,7 +40,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a Parquet table, going by its own name or that of a file directly in it."""
+    """Whether ``path`` is a Parquet table, going by its name or that of a file directly in it."""
     file_system, parts = _open(spark, f"{literal(path)}/*.parquet")
     return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(parts))
 
@@ -51,7 +56,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # Joined inside the JVM, as a call per entry would be slow for a long commit history.
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """How many row groups, and so how many parallel readers at most, a Parquet file has."""
+    file_system, location = _open(spark, path)
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
 
 
 def write_small_file(spark: SparkSession, path: str, content: bytes = b"") -> None:

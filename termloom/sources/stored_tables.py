@@ -7,6 +7,7 @@ changes are folded in when the table is read, and merged into a new base once th
 half the old one. Each table takes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from termloom.sources.tables import write_counted
 
 MIN_CHANGES_TO_COMPACT = 16
 
+_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
+
 
 class Commit(NamedTuple):
     """One committed folder. All of this is spelled out in the name of its empty marker file."""
@@ -83,10 +86,12 @@ class AppendTable:
         self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only older states need. They are never removed here: expire them at will."""
-        commits = self.commits()
-        n_superseded = len(commits) - len(_live(commits))
-        return [f"{self.path}/{commit.folder}" for commit in commits[:n_superseded]]
+        """The folders of older states and of stopped writes. Expiring them is left to the owner."""
+        live = _live(self.commits())
+        needed, newest = {commit.folder for commit in live}, live[-1].version if live else -1
+        written = filter(None, map(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, self.path)))
+        settled = (name[0] for name in written if int(name["version"]) <= newest)
+        return [f"{self.path}/{folder}" for folder in settled if folder not in needed]
 
     def _commit(self, rows: DataFrame, label: str | None, is_base: bool = False) -> None:
         commits = self.commits()
@@ -115,7 +120,7 @@ class AppendTable:
 
 
 class CountTable(AppendTable):
-    """One row per key. Appended rows are increments, and a key whose counts are all zero is gone."""
+    """One row per key. Appended rows are increments, and a key with all counts zero is gone."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)

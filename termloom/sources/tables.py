@@ -1,7 +1,10 @@
 """The Parquet tables of a corpus archive, each stored as ``<folder>/<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termloom.plans.sizes import estimated_bytes
 from termloom.sources import storage
@@ -25,10 +28,10 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string",
 }
 
-# Below the first size a shuffle costs more than it saves. Above the second, taken per core, a
-# table has enough row groups to keep the cluster busy as it is.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
+# Below this size, dealing a file out to all cores costs more than it saves.
 _SPREAD_FROM_BYTES = 2 * 1024 * 1024
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -36,13 +39,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A file stream reader that works off a backlog in batches of bounded size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def stream_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source takes a folder or a pattern. Braces let it take a lone file as well.
     parent, slash, last = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last}}}")
@@ -61,13 +70,14 @@ def write_counted(rows: DataFrame, path: str) -> int:
     return observation.get["rows"]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a modest table out to all cores before costly per-row work; leave a large one be."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SPREAD_FROM_BYTES < estimated_bytes(rows) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        if len(rows.inputFiles()) < cores:
-            return rows.repartition(cores, *keys)
-    return rows
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table out to all cores if it is one file whose row groups would leave most idle."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) == 1 and estimated_bytes(table) > _SPREAD_FROM_BYTES:
+        if 2 * storage.row_groups(spark, unquote(files[0])) < cores:
+            return table.repartition(cores, *keys)
+    return table
 
 
 class Archive:

@@ -6,12 +6,12 @@ or a folder of part files, which are then numbered through in name order.
 
 from fnmatch import fnmatchcase
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.errors import TermloomError
 from termloom.plans.joins import lookup
-from termloom.plans.ordering import number_rows
 from termloom.plans.scratch import checkpoint
 from termloom.sources import storage
 
@@ -39,9 +39,11 @@ def read_numbered_lines(spark: SparkSession, path: str, column: str) -> DataFram
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    splits = lines.groupBy(split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    splits = number_rows(splits, split, "_split_no", {"_last_line_no": "_lines"})
-    shifts = splits.select(*split, (F.col("_last_line_no") - F.col("_last_id")).alias("_shift"))
+    sizes = lines.groupBy(split).agg(F.count("*").alias("n_lines"), F.max("_id").alias("last_id"))
+    # One row per split: no more than Spark itself lists in order to plan the scan.
+    splits = sizes.toArrow().sort_by([(name, "ascending") for name in split])
+    shift = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last_id"])
+    shifts = spark.createDataFrame(splits.select(split).append_column("_shift", shift))
     line_no = F.col("_id") + F.col("_shift")
     return lookup(lines, shifts, split).select(line_no.alias("line_no"), column)
 

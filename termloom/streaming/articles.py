@@ -69,7 +69,8 @@ class DocumentFrequencyStream(TableStreamJob):
         """``(term_id, doc_freq, idf)``."""
         stored = self.frequencies.read()
         n_docs = stored.where("term_id IS NULL").agg(F.sum("doc_freq")).scalar()
-        return stored.where("term_id IS NOT NULL").withColumn("idf", F.log(n_docs / F.col("doc_freq")))
+        terms = stored.where("term_id IS NOT NULL")
+        return terms.withColumn("idf", F.log(n_docs / F.col("doc_freq")))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregate combines a long document's repeats before the shuffle.

@@ -47,4 +47,5 @@ class ChangedTotalsStream(TableStreamJob):
         )
         sums = [F.expr("sum(sign * freq) AS total_freq"), F.expr("sum(sign) AS n_files")]
         self.totals.append(signed.groupBy("term_id").agg(*sums), label)
-        self.files.upsert(counted.unionByName(winners.select(_VERSION), True), label)
+        versions = winners.select(_VERSION)
+        self.files.upsert(counted.unionByName(versions, allowMissingColumns=True), label)

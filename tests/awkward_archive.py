@@ -76,7 +76,7 @@ def write_awkward_archive(folder):
     for doc_id in [-7, *range(3, 61), 2**40]:
         terms = random.choices(range(2 + doc_id % 3, 45, 3), k=random.randrange(1, 7))
         cells += [(term_id, doc_id, random.randrange(1, 4)) for term_id in terms]
-    cells += [(term_id, doc_id, doc_id - 60) for term_id in (50, 51, 2**33) for doc_id in (61, 62, 63)]
+    cells += [(term_id, 60 + freq, freq) for term_id in (50, 51, 2**33) for freq in (1, 2, 3)]
     cells += [(60, 5, 1), (61, 6, 2), (62, None, 3)] + [(2, None, 1)] * 140
 
     changes = [change(change_id) for change_id in range(1, 30)]

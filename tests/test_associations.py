@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from termloom.operators import associations, pruning, similarity
+from termloom.operators import cooccurrence, neighbours, pruning, similarity
 from termloom.queries import matrix, retrieval, sql
 from tests.support import bag, dense_vectors, frame, lexicon_of, sql_rows
 
@@ -19,7 +19,8 @@ def retold_stories(seed=3):
         story = {term: random.choice([1, 1, 2, 9]) for term in random.sample(range(1, 150), length)}
         for n_edits in (0, 0, 1, 2, 4):
             documents.append(story | {random.randrange(1, 150): 1 for _ in range(n_edits)})
-    return [(t, doc, freq) for doc, terms in enumerate(documents) for t, freq in (terms | {0: 1}).items()]
+    cells = [(t, doc, freq) for doc, terms in enumerate(documents) for t, freq in terms.items()]
+    return cells + [(0, doc, 1) for doc in range(len(documents))]
 
 
 @pytest.mark.parametrize(("min_cosine", "max_leading"), [(0.9, 32), (0.9, 3), (0.4, 8), (1.0, 32)])
@@ -64,12 +65,12 @@ def test_the_search_deepens_where_single_terms_say_little(spark, caplog):
 
 @pytest.mark.parametrize("min_docs", [1, 3])
 def test_shared_documents_are_exact_with_many_long_documents(spark, monkeypatch, min_docs):
-    monkeypatch.setattr(associations, "TERMS_PER_SLICE", 10)
+    monkeypatch.setattr(cooccurrence, "TERMS_PER_SLICE", 10)
     cells, terms_of = retold_stories(), defaultdict(list)
     for term, doc, _ in sorted(cells):
         terms_of[doc].append(term)
     shared = Counter(pair for terms in terms_of.values() for pair in combinations(terms, 2))
-    found = associations.shared_documents(frame(spark, cells), min_docs)
+    found = cooccurrence.shared_documents(frame(spark, cells), min_docs)
     expected = [(*pair, n_docs) for pair, n_docs in shared.items() if n_docs >= min_docs]
     assert bag(found.select("term_id_a", "term_id_b", "n_docs")) == bag(expected)
 
@@ -77,8 +78,8 @@ def test_shared_documents_are_exact_with_many_long_documents(spark, monkeypatch,
 def test_neighbours_skip_other_words_but_never_cross_lines(spark):
     lines = [("a/1", 1, "x ? y z"), ("a/1", 1, "x ? y z"), ("a/1", 2, "x"), ("a/1", 3, None)]
     lexicon = lexicon_of(spark, terms=["x", "y", "z"])
-    neighbours = associations.term_neighbours(frame(spark, lines, "article_lines"), lexicon, reach=2)
-    assert bag(neighbours) == bag([(1, 2, 1, 2), (1, 3, 2, 2), (2, 3, 1, 2)])
+    found = neighbours.term_neighbours(frame(spark, lines, "article_lines"), lexicon, reach=2)
+    assert bag(found) == bag([(1, 2, 1, 2), (1, 3, 2, 2), (2, 3, 1, 2)])
 
 
 def peel(cells):
@@ -94,9 +95,7 @@ def peel(cells):
 
 def test_a_chain_of_dependent_documents_unravels_to_its_end(spark):
     core = [(term, doc, 1) for term in (-1, -2, -3) for doc in (-1, -2, -3)]
-    chain = [
-        cell for n in range(6) for cell in ((-1, n, 1), (n, n, 1), (n + 1, n, 2))
-    ]
+    chain = [cell for n in range(6) for cell in ((-1, n, 1), (n, n, 1), (n + 1, n, 2))]
     remaining = pruning.prune_to_fixed_point(frame(spark, core + chain))
     assert bag(remaining) == bag(peel(core + chain)) == bag(core)
 

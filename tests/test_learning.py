@@ -72,7 +72,8 @@ def test_latent_dimensions_and_saved_coordinates(spark, sample_dir, tmp_path):
     residuals = directions @ vectors.T @ vectors - values[:, np.newaxis] ** 2 * directions
     assert (np.linalg.norm(residuals, axis=1) <= 0.05 * values**2).all()
     saved = sorted(spark.read.parquet(f"{tmp_path}/out/documents").collect())
-    np.testing.assert_allclose([row.coordinates for row in saved], vectors @ directions.T, atol=1e-9)
+    coordinates = [row.coordinates for row in saved]
+    np.testing.assert_allclose(coordinates, vectors @ directions.T, atol=1e-9)
 
 
 def test_there_are_no_more_components_than_the_rank(spark):
@@ -115,8 +116,9 @@ def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, n_distinct):
 
 def test_centrality_solves_its_equation(spark, sample_dir):
     adjacent = f"""
-        WITH {sql.CORPUS} SELECT term_id AS a, lead(a) OVER (PARTITION BY path, line_no ORDER BY pos)
-        AS b FROM terms QUALIFY a <> b"""
+        WITH {sql.CORPUS}
+        SELECT term_id AS a, lead(a) OVER (PARTITION BY path, line_no ORDER BY pos) AS b
+        FROM terms QUALIFY a <> b"""
     term_ids, ends = np.unique(sql_rows(sample_dir, adjacent), return_inverse=True)
     linked = np.zeros((len(term_ids),) * 2)
     linked[ends[:, 0], ends[:, 1]] = linked[ends[:, 1], ends[:, 0]] = 1
@@ -141,7 +143,8 @@ def newton_probabilities(training, labels, scored):
     for _ in range(30):
         chances = predict(training)
         gradient = ((chances - labels).T @ training).ravel() / len(training) + decay * model
-        parts = (np.kron(np.diag(p) - np.outer(p, p), np.outer(x, x)) for p, x in zip(chances, training))
+        spreads = (np.diag(row) - np.outer(row, row) for row in chances)
+        parts = (np.kron(spread, np.outer(row, row)) for spread, row in zip(spreads, training))
         hessian = sum(parts) / len(training) + np.diag(decay + 1e-9)
         model -= np.linalg.solve(hessian, gradient)
     assert np.linalg.norm(gradient) < 1e-10
@@ -152,10 +155,12 @@ def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, awkward_
     doc_ids, _, vectors = dense_vectors(sql_rows(awkward_dir, "FROM matrix_cells"))
     category_of = dict(sql_rows(awkward_dir, f"WITH {sql.CELLS} FROM categories"))
     trains = np.array([doc_id in category_of and doc_id % 5 != 0 for doc_id in doc_ids])
-    names, labels = np.unique([category_of[doc_id] for doc_id in doc_ids[trains]], return_inverse=True)
+    names, labels = np.unique([category_of[doc] for doc in doc_ids[trains]], return_inverse=True)
     exact = newton_probabilities(vectors[trains], np.eye(len(names))[labels], vectors[~trains])
-    found = grid(models.logistic_categories(spark, awkward_dir), "doc_id", "category", "probability")
-    assert (found.index.tolist(), found.columns.tolist()) == (doc_ids[~trains].tolist(), list(names))
+    result = models.logistic_categories(spark, awkward_dir)
+    found = grid(result, "doc_id", "category", "probability")
+    assert found.index.tolist() == doc_ids[~trains].tolist()
+    assert found.columns.tolist() == names.tolist()
     np.testing.assert_allclose(found, exact, atol=0.02)
     np.testing.assert_allclose(found.sum(axis=1), 1)
 
@@ -173,7 +178,8 @@ def test_classifiers_learn_planted_themes_and_a_saved_model_scores_later(spark,
         diagonal = [(f"theme{n}", f"theme{n}", n_judged // 3) for n in range(3)]
         assert bag(spark.read.parquet(f"{tmp_path}/{command}/confusion")) == bag(diagonal)
 
-    assert main(["classify", new, f"{tmp_path}/out", f"--model={tmp_path}/train-classifier/model"]) == 0
+    model = f"{tmp_path}/train-classifier/model"
+    assert main(["classify", new, f"{tmp_path}/out", "--model", model]) == 0
     scored = spark.read.parquet(f"{tmp_path}/out/probabilities").where("probability > 0.3")
     assert bag(scored.select("doc_id", "category")) == bag([(900, "theme2")])
 
@@ -185,7 +191,8 @@ def test_classifiers_with_one_labelled_document_or_none(spark, tmp_path):
     assert bag(bayes) == bag([(1, 1, "a", None, None)])
     nearest = modelling.suggest_categories(matrix, none, f"{tmp_path}/nearest")
     assert bag(nearest) == bag([(1, None, None, None), (2, None, None, None)])
-    assert bag(modelling.train_classifier(matrix, one, f"{tmp_path}/logistic")) == bag([(2, "a", 1.0)])
+    logistic = modelling.train_classifier(matrix, one, f"{tmp_path}/logistic")
+    assert bag(logistic) == bag([(2, "a", 1.0)])
 
 
 def test_topics_recover_planted_themes(spark):
@@ -202,7 +209,8 @@ def test_topic_model_gives_distributions_for_odd_rows(spark, awkward_dir):
     rows = models.topic_model(spark, awkward_dir).toPandas()
     listed = sql_rows(awkward_dir, "SELECT DISTINCT doc_id FROM matrix_cells WHERE doc_id NOT NULL")
     assert (rows.probability > 0).all() and rows.doc_id.nunique() == len(listed)
-    np.testing.assert_allclose(rows[rows.kind == "term"].groupby("topic").probability.sum(), [1] * 5)
+    term_rows = rows[rows.kind == "term"]
+    np.testing.assert_allclose(term_rows.groupby("topic").probability.sum(), [1] * 5)
     np.testing.assert_allclose(rows.groupby("doc_id").probability.sum(), 1)
 
 
@@ -211,7 +219,8 @@ def test_terms_used_alike_get_the_closest_vectors(spark):
     lexicon = lexicon_of(spark, terms=[f"t{n}" for n in range(1, 61)])
     texts = [random.choices(range(1 + n % 3, 61, 3), k=8) for n in range(600)]
     lines = [("a/1", n, " ".join(f"t{term}" for term in terms)) for n, terms in enumerate(texts)]
-    learned = embeddings.term_embeddings(frame(spark, lines, "article_lines"), lexicon, dimensions=4)
+    corpus = frame(spark, lines, "article_lines")
+    learned = embeddings.term_embeddings(corpus, lexicon, dimensions=4)
     vectors = np.array([row.vector for row in sorted(learned.collect())])
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.ones(60), rtol=1e-6)
 

@@ -78,7 +78,8 @@ def test_saved_factors_multiply_to_the_saved_weights(spark, tmp_path):
     write_files(pruned, {"part-1": "77\t1 1"})
     assert run("join-weights", pruned, tmp_path / "lacking", *options) == 1
     assert run("join-weights", pruned, tmp_path / "lacking", *options[:2]) == 0
-    assert [r.term_id for r in spark.read.parquet(f"{tmp_path}/lacking/_unweighted").collect()] == [77]
+    unweighted = spark.read.parquet(f"{tmp_path}/lacking/_unweighted")
+    assert [row.term_id for row in unweighted.collect()] == [77]
 
 
 def test_tables_give_what_files_give(tree, tmp_path):
@@ -101,7 +102,7 @@ def test_unlisted_documents_merge_into_one(tree, tmp_path):
     assert {"9\tnull\t1.3862944", "6\t3\t2.3104906"} < set(saved_lines(tmp_path / "out/tfidf"))
 
 
-@pytest.mark.parametrize("command", ["count", "prune", "top", "tfidf", "corpus-tfidf", "corpus-top"])
+@pytest.mark.parametrize("command", "count prune top tfidf corpus-tfidf corpus-top".split())
 def test_an_existing_output_is_left_untouched(tree, tmp_path, command):
     taken = write_files(tmp_path / "taken", {"notes": "mine\n"})
     assert run(command, tree, taken) == 1

@@ -34,7 +34,7 @@ def largest_share(rows):
 def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, how, match_nulls):
     keys = [1] * 50 + [None] * 50 + [2] * 40 + list(range(3, 30))
     facts = frame(spark, [(key, n % 5) for n, key in enumerate(keys)], "key long, n int")
-    table = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (7, "d"), (99, "e")], "key int, v string")
+    table = frame(spark, zip([1, 1, None, 7, 99], "abcde"), "key int, value string")
     same = facts.key.eqNullSafe(table.key) if match_nulls else facts.key == table.key
     expected = facts.join(table, same, how).drop(table.key)
     found = lookup(facts, table, "key", how, match_nulls)
@@ -74,12 +74,13 @@ def test_numbering_splits_a_flood_of_equal_rows(spark, eight_partitions):
     rows = spark.range(0, 40_000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) AS value")
     numbered = number_rows(rows, ["value"], "place")
     assert largest_share(numbered) < 0.25
-    assert tuple(numbered.selectExpr("count(DISTINCT place)", "max(place)").first()) == (40_000,) * 2
+    assert sorted(row.place for row in numbered.collect()) == list(range(1, 40_001))
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, eight_partitions):
     chain = Random(2).sample(range(-100, 100), 200)
-    links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (2**40, 300), (300, 2**40)]
+    star = [(999, leaf) for leaf in range(500, 600)]
+    links = [*pairwise(chain), *star, (2**40, 300), (300, 2**40)]
     found = connected_components(frame(spark, links, "a long, b long"), "a", "b")
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([999, *range(500, 600)], 500)
     assert dict(found.collect()) == expected | {300: 300, 2**40: 300}
@@ -105,6 +106,12 @@ def test_counting_stays_in_the_jvm_and_shuffles_the_corpus_once(spark, sample_di
     assert "Python" not in plan and "SortMergeJoin" not in plan
 
 
+def test_later_filters_do_not_make_a_document_be_split_again(spark, sample_dir):
+    hashed = text.hashed_term_document_matrix(spark, sample_dir)
+    plan = plan_of(hashed.where("bucket > 5 AND freq > 1"))
+    assert plan.count("split(") == 1 and "Exchange" not in plan
+
+
 def test_top_terms_need_no_full_sort(spark, sample_dir):
     plan = plan_of(matrix.top_k(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -55,7 +55,8 @@ def test_sketches_hold_when_words_far_outnumber_their_slots(spark, monkeypatch):
     word = "concat('w', if(id % 2 = 0, id, -floor(sqrt(pmod(xxhash64(id), 640000)))))"
     lines = spark.range(0, 400_000, 1, 8).selectExpr("concat('a/', id) AS path", f"{word} AS text")
     exact = dict(lines.groupBy("text").count().collect())
-    assert_frequent_words(dict(sketches.approx_frequent_words(lines, lexicon_of(spark)).collect()), exact)
+    frequent = sketches.approx_frequent_words(lines, lexicon_of(spark))
+    assert_frequent_words(dict(frequent.collect()), exact)
     assert is_close(sketches.approx_vocabulary_size(lines).first().distinct_words, len(exact))
 
 

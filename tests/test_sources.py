@@ -6,7 +6,7 @@ from termloom.operators.lexicon import entry_ids
 from termloom.sources import word_lists
 from termloom.sources.corpus import read_corpus
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS, WEIGHTS, parse_lines
-from termloom.sources.saved_text import read_saved, screen, write_text
+from termloom.sources.saved_text import read_back, read_saved, screen, write_text
 from tests.support import bag, frame, saved_lines, settings, write_files
 
 
@@ -99,7 +99,8 @@ def test_each_layout_is_spelled_as_documented_and_reads_back(spark, tmp_path, la
     schema = ", ".join(f"{field.name} {field.data_type}" for field in layout.fields)
     write_text(frame(spark, [row], schema), f"{tmp_path}/out", layout)
     assert saved_lines(tmp_path / "out") == [line]
-    assert bag(read_saved(spark, f"{tmp_path}/out", layout)) == bag([row])
+    for read in (read_saved, read_back):
+        assert bag(read(spark, f"{tmp_path}/out", layout)) == bag([row])
 
 
 def test_any_finite_weight_reads_back_unchanged(spark, tmp_path):
@@ -107,4 +108,5 @@ def test_any_finite_weight_reads_back_unchanged(spark, tmp_path):
     rows = [(n, n, float(weight)) for n, weight in enumerate(weights[np.isfinite(weights)])]
     matrix = frame(spark, rows, "term_id long, doc_id long, tfidf float")
     write_text(matrix, f"{tmp_path}/out", TFIDF)
-    assert bag(read_saved(spark, f"{tmp_path}/out", TFIDF)) == bag(rows)
+    for read in (read_saved, read_back):
+        assert bag(read(spark, f"{tmp_path}/out", TFIDF)) == bag(rows)

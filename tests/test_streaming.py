@@ -92,7 +92,8 @@ def resumed(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_stop_loses_and_repeats_nothing(kind, resumed, awkward_dir):
-    assert_same_table(resumed[kind].result().current().toArrow(), run_sql(awkward_dir, JOBS[kind][2]))
+    result = resumed[kind].result().current()
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, JOBS[kind][2]))
 
 
 def test_late_and_undated_lines_are_set_aside_once(resumed, awkward_dir):
@@ -143,7 +144,8 @@ def test_an_alert_comes_once_in_the_batch_that_completes_it(spark, tmp_path):
     searches = frame(spark, [(7, "x Y"), (8, "unknown")], "saved_searches")
     batches = [[("a/1.txt", 1, "x")], [("b/a/1.more", 1, "y")], [("a/1.txt", 2, "x y")]]
     expected = [[], [(7, "a.1")], [(7, "a.1")]]
-    for stream, alerts in zip(arrivals(spark, f"{tmp_path}/in", "article_lines", batches), expected):
+    feed = arrivals(spark, f"{tmp_path}/in", "article_lines", batches)
+    for stream, alerts in zip(feed, expected):
         job = articles.SearchAlertStream(spark, f"{tmp_path}/job", lexicon, searches)
         assert bag(job.catch_up(stream)) == bag(alerts)
 

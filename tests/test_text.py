@@ -107,7 +107,8 @@ def test_stemmer_has_none_of_the_later_amendments_and_skips_other_words():
 
 def test_stop_words_are_dropped_before_stemming_and_not_after(spark):
     lexicon = lexicon_of(spark, ["will"], ["will", "compani"], ["a.1"])
-    lines = frame(spark, [("a/1.txt", 1, "will willing Wills, company's companies")], "article_lines")
+    line = "will willing Wills, company's companies"
+    lines = frame(spark, [("a/1.txt", 1, line)], "article_lines")
     counted = counting.stemmed_term_document_matrix(lines, lexicon)
     assert bag(counted) == bag([(1, 1, 2), (2, 1, 2)])
 
