@@ -29,6 +29,8 @@ SETTINGS = {
     "min_total": {"type": int, "help": "occurrences that a term needs overall"},
     "k": {"type": int, "help": "how many terms, clusters, topics or components"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
+    "sort": {"action": "store_true", "help": "save the lines in the text order of their keys"},
+    "text_ids": {"action": "store_true", "help": "ids may be names instead of numbers"},
     "stop_after": {"choices": list(full_run.STAGE_LAYOUTS), "help": "the last stage to run"},
 }
 _LIST_HELP = "text file or table; by default it is looked for in <input>/_ignored"
@@ -36,22 +38,28 @@ OPTIONS = SETTINGS | {
     "stop_words": {"help": _LIST_HELP},
     "term_dictionary": {"help": _LIST_HELP},
     "doc_dictionary": {"help": _LIST_HELP},
-    "words": {"choices": ["verbatim", "cleaned", "stemmed"], "default": "verbatim"},
+    "words": {"choices": ["cleaned", "stemmed"], "help": "strip punctuation, or stem as well"},
     "layout": {"choices": list(layouts.BY_NAME), "required": True},
     "weights": {"required": True, "help": "output folder of a tfidf run, or a table of its lines"},
     "model": {"required": True, "help": "the model folder that train-classifier saved"},
     "batch": {"required": True, "help": "a name; a batch of this name is only ever added once"},
     "changes": {"required": True, "help": "table of file changes"},
     "searches": {"required": True, "help": "table of saved searches"},
-    "name": {"choices": sorted(catalog.all_queries()), "required": True, "metavar": "NAME"},
+    "name": {
+        "choices": sorted(catalog.all_queries()),
+        "required": True,
+        "metavar": "NAME",
+        "help": "one of %(choices)s",
+    },
     "interval": {"help": "keep running, with a batch every e.g. '1 minute'; else drain and stop"},
-    "files_per_batch": {"type": int},
+    "files_per_batch": {"type": int, "help": "by default, batches are bounded by size"},
+    "export": {"help": "a new folder in which to save the resulting state as a plain table"},
     "text": {"action": "store_true", "help": "the arriving files are text, not Parquet"},
 }
 
 _TERM_LISTS = ("stop_words", "term_dictionary")
 _ALL_LISTS = (*_TERM_LISTS, "doc_dictionary")
-_STREAM = ("interval", "files_per_batch")
+_STREAM = ("interval", "files_per_batch", "export")
 
 
 def _command(*options: str) -> Callable:
@@ -62,18 +70,18 @@ def _command(*options: str) -> Callable:
     return register
 
 
-@_command(*_ALL_LISTS, "words")
-def count(request: Request) -> None:
+@_command(*_ALL_LISTS, "words", "sort")
+def count(request: Request, **settings) -> None:
     """Articles to a count matrix."""
     words, inputs = request.arguments.words, (request.corpus(), request.lexicon(), request.output)
     if words == "stemmed":
-        core.count_stems(*inputs)
+        core.count_stems(*inputs, **settings)
     else:
         pattern = PUNCTUATION_PATTERN if words == "cleaned" else DEFAULT_STRIP_PATTERN
-        core.count_corpus(*inputs, pattern)
+        core.count_corpus(*inputs, pattern, **settings)
 
 
-@_command("min_total", "strict")
+@_command("min_total", "strict", "sort", "text_ids")
 def prune(request: Request, **settings) -> None:
     """A count matrix to one without its rare terms."""
     core.prune_matrix(request.read("count_lines"), request.output, **settings)
@@ -85,7 +93,7 @@ def top(request: Request, **settings) -> None:
     core.rank_matrix(request.read("count_lines"), request.output, **settings)
 
 
-@_command("strict")
+@_command("strict", "sort", "text_ids")
 def tfidf(request: Request, **settings) -> None:
     """A pruned matrix to TF-IDF weights."""
     core.weigh_matrix(request.read("pruned_lines"), request.output, **settings)
@@ -97,7 +105,7 @@ def run(request: Request, **settings) -> None:
     full_run.run_stages(request.corpus(), request.lexicon(), request.output, **settings)
 
 
-@_command(*_ALL_LISTS, "min_total")
+@_command(*_ALL_LISTS, "min_total", "sort")
 def corpus_tfidf(request: Request, **settings) -> None:
     """Articles straight to pruned TF-IDF weights."""
     core.weigh_corpus(request.corpus(), request.lexicon(), request.output, **settings)
@@ -174,36 +182,40 @@ def build_dictionary(request: Request, **settings) -> None:
     exporting.export_term_dictionary(lines, lexicon, request.output, **settings)
 
 
-@_command("batch", "strict")
+@_command("batch", "strict", "export")
 def merge(request: Request, **settings) -> None:
     """Add a count matrix to the stored matrix at the output."""
     stored = updating.StoredMatrix(request.spark, request.output)
     stored.merge(request.read("count_lines"), request.arguments.batch, **settings)
+    request.export(stored.read)
 
 
-@_command("changes")
+@_command("changes", "export")
 def apply_changes(request: Request) -> None:
-    """Apply file changes to the stored corpus at the output, first made from the input table."""
+    """Apply file changes to the stored corpus at the output, first made from the input."""
     stored = updating.StoredCorpus(request.spark, request.output)
     stored.initialize(request.corpus())
     stored.apply(request.read("file_changes", request.arguments.changes))
+    request.export(stored.read)
 
 
-@_command(*_ALL_LISTS, "changes")
+@_command(*_ALL_LISTS, "changes", "export")
 def refresh(request: Request) -> None:
     """Apply file changes to the stored matrix at the output, first counted from the input."""
     lines, lexicon = request.corpus(), request.lexicon()
     stored = updating.StoredMatrix(request.spark, request.output)
     stored.count(lines, lexicon)
     stored.refresh(lines, request.read("file_changes", request.arguments.changes), lexicon)
+    request.export(stored.read)
 
 
-@_command("doc_dictionary")
+@_command("doc_dictionary", "export")
 def extend_dictionary(request: Request) -> None:
     """List the input's unlisted documents in the stored dictionary at the output."""
     stored = updating.StoredDocDictionary(request.spark, request.output)
     stored.initialize(request.word_list("doc_dictionary"))
     stored.extend(request.corpus())
+    request.export(stored.read)
 
 
 @_command("k")
@@ -255,6 +267,7 @@ def classify(request: Request) -> None:
 
 def _follow(request: Request, job: StreamJob, table: str) -> None:
     job.start(request.stream(table), request.arguments.interval).awaitTermination()
+    request.export(job.current)
 
 
 @_command(*_STREAM)

@@ -1,6 +1,7 @@
 """Turns the locations named on a command line into DataFrames."""
 
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,11 @@ class Request:
             return saved_text.stream_lines(self.spark, path, files_per_batch)
         return stream_table(self.spark, path, name, files_per_batch)
 
+    def export(self, read_state: Callable[[], DataFrame]) -> None:
+        """Save a stored table's state as plain Parquet, if that was asked for."""
+        if self.arguments.export:
+            read_state().write.parquet(self.arguments.export)
+
     def list_path(self, name: str) -> str:
         """Where word list ``name`` is: as given, or else among the side files of the input tree."""
         try:

@@ -1,4 +1,8 @@
-"""The main chain: count a corpus, prune rare terms, find the top terms, weigh by TF-IDF."""
+"""The main chain: count a corpus, prune rare terms, find the top terms, weigh by TF-IDF.
+
+A matrix is saved in no particular order, unless ``sort`` asks for the text order of its keys at the
+price of a shuffle. With ``text_ids``, the ids of a saved matrix may be names instead of numbers.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +19,41 @@ from termloom.sources.saved_text import write_text
 
 
 def count_corpus(
-    lines: DataFrame, lexicon: Lexicon, output: str, strip_pattern: str = DEFAULT_STRIP_PATTERN
+    lines: DataFrame,
+    lexicon: Lexicon,
+    output: str,
+    strip_pattern: str = DEFAULT_STRIP_PATTERN,
+    sort: bool = False,
 ) -> DataFrame:
     """Save a corpus's count matrix as lines ``term_id doc_id<TAB>freq``."""
     folder = Output(lines.sparkSession, output)
-    folder.write_text(counting.term_document_matrix(lines, lexicon, strip_pattern), COUNTS)
-    return folder.read_text(COUNTS)
+    matrix = counting.term_document_matrix(lines, lexicon, strip_pattern)
+    return folder.write_matrix(matrix, COUNTS, sort)
 
 
-def count_stems(lines: DataFrame, lexicon: Lexicon, output: str) -> DataFrame:
+def count_stems(lines: DataFrame, lexicon: Lexicon, output: str, sort: bool = False) -> DataFrame:
     """Save the count matrix of a corpus's word stems as lines ``term_id doc_id<TAB>freq``."""
     folder = Output(lines.sparkSession, output)
-    folder.write_text(counting.stemmed_term_document_matrix(lines, lexicon), COUNTS)
-    return folder.read_text(COUNTS)
+    return folder.write_matrix(counting.stemmed_term_document_matrix(lines, lexicon), COUNTS, sort)
 
 
 def prune_matrix(
-    saved: DataFrame, output: str, min_total: int = MIN_TOTAL, strict: bool = False
+    saved: DataFrame,
+    output: str,
+    min_total: int = MIN_TOTAL,
+    strict: bool = False,
+    sort: bool = False,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Save the lines of a count matrix whose term is not rare, as ``term_id<TAB>doc_id freq``.
 
     The surviving terms' totals go to ``_totals``.
     """
     folder = Output(saved.sparkSession, output)
-    matrix = folder.screen(saved, COUNTS, strict).rows
+    matrix = folder.screen(saved, COUNTS.with_text_ids() if text_ids else COUNTS, strict).rows
     survivors = checkpoint(pruning.frequent_terms(matrix, min_total))
     write_text(survivors, folder.side("totals"), TOTALS)
-    folder.write_text(pruning.keep_terms(matrix, survivors), PRUNED)
-    return folder.read_text(PRUNED)
+    return folder.write_matrix(pruning.keep_terms(matrix, survivors), PRUNED, sort)
 
 
 def rank_matrix(
@@ -60,28 +71,28 @@ def rank_matrix(
     return best
 
 
-def weigh_matrix(saved: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def weigh_matrix(
+    saved: DataFrame, output: str, strict: bool = False, sort: bool = False, text_ids: bool = False
+) -> DataFrame:
     """Save a weight for every line of a pruned matrix, as ``term_id<TAB>doc_id<TAB>tfidf``.
 
     The two factors go to ``_tf`` and ``_idf``, as ``term_id doc_id<TAB>weight``.
     """
     folder = Output(saved.sparkSession, output)
-    matrix = folder.screen(saved, PRUNED, strict).rows.select(PRUNED.columns)
-    weights = stage(weighting.tfidf_factors(matrix).drop("freq"))
+    matrix = folder.screen(saved, PRUNED.with_text_ids() if text_ids else PRUNED, strict).rows
+    weights = stage(weighting.tfidf_factors(matrix).select(*TFIDF.columns, "tf", "idf"))
     for factor in ("tf", "idf"):
         write_text(weights.withColumnRenamed(factor, "weight"), folder.side(factor), WEIGHTS)
-    folder.write_text(weights, TFIDF)
-    return folder.read_text(TFIDF)
+    return folder.write_matrix(weights, TFIDF, sort)
 
 
 def weigh_corpus(
-    lines: DataFrame, lexicon: Lexicon, output: str, min_total: int = MIN_TOTAL
+    lines: DataFrame, lexicon: Lexicon, output: str, min_total: int = MIN_TOTAL, sort: bool = False
 ) -> DataFrame:
     """Count, prune and weigh a corpus in one go, and save ``term_id<TAB>doc_id<TAB>tfidf``."""
     folder = Output(lines.sparkSession, output)
     counts = counting.term_document_matrix(lines, lexicon)
-    folder.write_text(weighting.pruned_tfidf(counts, min_total), TFIDF)
-    return folder.read_text(TFIDF)
+    return folder.write_matrix(weighting.pruned_tfidf(counts, min_total), TFIDF, sort)
 
 
 def rank_corpus(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.jobs.output import Output
-from termloom.operators import dictionaries, ranking, search, statistics, weighting
+from termloom.operators import dictionaries, ranking, search, statistics, vectors
 from termloom.operators.counting import listed_cells
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.pruning import MIN_TOTAL
@@ -80,7 +80,7 @@ def export_term_dictionary(
 def export_vectors(matrix: DataFrame, output: str) -> DataFrame:
     """Save every listed document's unit TF-IDF vector as a table."""
     folder = Output(matrix.sparkSession, output)
-    return folder.write_table(weighting.document_vectors(listed_cells(matrix)))
+    return folder.write_table(vectors.document_vectors(listed_cells(matrix)))
 
 
 def export_index(matrix: DataFrame, output: str) -> DataFrame:

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 
 def load_corpus(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Save the lines of a folder tree of articles as a table ``(path, text)``."""
-    return Output(spark, output).write_table(read_corpus(spark, root).hint("rebalance"))
+    """Save the lines of a folder tree of articles as a table ``(path, line_no, text)``."""
+    return Output(spark, output).write_table(read_corpus(spark, root))
 
 
 def load_word_lists(

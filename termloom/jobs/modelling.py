@@ -18,7 +18,8 @@ from termloom.learning.logistic import LogisticModel, fit_logistic
 from termloom.operators.categories import document_categories
 from termloom.operators.counting import listed_cells
 from termloom.operators.lexicon import Lexicon
-from termloom.operators.weighting import document_vectors, idf_per_term, with_spelling
+from termloom.operators.vectors import document_vectors
+from termloom.operators.weighting import idf_per_term, with_spelling
 from termloom.plans.joins import lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.operators.ranking import sort_by_key
 from termloom.sources import storage
 from termloom.sources.layouts import Layout
 from termloom.sources.saved_text import Screened, read_back, screen, write_text
@@ -33,8 +34,9 @@ class Output:
         """Save the main result as text."""
         write_text(rows, self.path, layout, mode="append")
 
-    def read_text(self, layout: Layout) -> DataFrame:
-        """The main result as saved."""
+    def write_matrix(self, matrix: DataFrame, layout: Layout, sort: bool) -> DataFrame:
+        """Save a matrix as text, in the text order of its keys if ``sort``; return it as saved."""
+        self.write_text(sort_by_key(matrix, ["term_id", "doc_id"]) if sort else matrix, layout)
         return read_back(self.spark, self.path, layout)
 
     def write_table(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import comparable
-from termloom.operators.weighting import vector_entries
+from termloom.operators.vectors import vector_entries
 from termloom.plans.joins import lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint

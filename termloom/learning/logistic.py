@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import array_sum
 from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model
 from termloom.learning.optimize import minimize
-from termloom.operators.weighting import unit_vectors
+from termloom.operators.vectors import unit_vectors
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import checkpoint
 from termloom.sources.tables import write_table

@@ -1,18 +1,14 @@
-"""Documents whose TF-IDF vectors are close, found without comparing all with all."""
-
-import logging
+"""Exactly the pairs of documents with very close vectors, found without comparing all with all."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import array_sum, computed_once
-from termloom.functions.scores import comparable, shared_products
-from termloom.operators.weighting import unit_vectors, vector_entries, with_idf
+from termloom.functions.arrays import computed_once
+from termloom.functions.scores import comparable
+from termloom.operators.vectors import with_cosine
+from termloom.operators.weighting import with_idf
 from termloom.plans.joins import LookupTable, bucket_mates, lookup, measured_table
-from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import checkpoint, stage
-
-log = logging.getLogger(__name__)
+from termloom.plans.sizes import shuffle_partitions
 
 # A document with more leading terms than this is filed under single terms, not pairs of them.
 MAX_LEADING_TERMS = 32
@@ -20,68 +16,73 @@ MAX_LEADING_TERMS = 32
 # Keeps the bounds below safe against floating-point error.
 _BOUND_SLACK = 1e-6
 
-# The quality check for suggestions: its documents, the lightest part of their vectors that it
-# ignores, and the margin it demands for having looked at some documents only.
-_AUDITED_DOCUMENTS = 256
-_NEGLIGIBLE_NORM = 0.02
-_AUDIT_MARGIN = 0.03
-
 
 def similar_document_pairs(cells: DataFrame, min_cosine: float = 0.9) -> DataFrame:
-    """``(doc_id_a, doc_id_b, cosine, n_shared)`` for exactly the pairs reaching ``min_cosine``.
+    """``(doc_id_a, doc_id_b, cosine, n_shared)`` for all pairs that reach ``min_cosine``.
 
-    This is prefix filtering (Bayardo et al., 2007) taken to two terms. Read a vector from its
-    rarest term on. If p and q are the first two terms it shares with another, only p and the terms
-    from q on add to their cosine, so these must hold ``min_cosine`` squared of its mass. Few pairs
-    (p, q) pass that test, both terms are rare, and only documents with such a pair in common are
-    compared.
+    Copies are spelled out as pairs only here, at the very end. Where a text has so many copies
+    that their pairs are of no use, take the result of :func:`similar_originals` as it is.
+    """
+    pairs, copies = similar_originals(cells, min_cosine)
+    for side in ("doc_id_a", "doc_id_b"):
+        members = copies.renamed(original=side, doc_id="copy")
+        # Spread out before each fan-out, or one pair of large groups would land in one task.
+        pairs = pairs.repartition(shuffle_partitions(cells.sparkSession), "doc_id_a", "doc_id_b")
+        pairs = lookup(pairs, members, side, "left").withColumn(side, F.coalesce("copy", side))
+        pairs = pairs.drop("copy", "n_terms")
+    across = pairs.selectExpr(*_in_order("doc_id_a", "doc_id_b"), "cosine", "n_shared")
+    within = bucket_mates(copies.rows, ["original"], "doc_id")
+    return across.union(within.selectExpr("a.doc_id", "b.doc_id", "1D", "a.n_terms"))
+
+
+def similar_originals(cells: DataFrame, min_cosine: float = 0.9) -> tuple[DataFrame, LookupTable]:
+    """The close pairs among distinct vectors, and ``(doc_id, n_terms, original)`` for copies.
+
+    Of documents with equal vectors only the lowest, their original, takes part in the search.
+
+    The search is prefix filtering (Bayardo et al., 2007) taken to two terms. Read a vector from
+    its rarest term on. If p and q are the first two terms it shares with another, only p and the
+    terms from q on add to their cosine, so these must hold ``min_cosine`` squared of its mass. Few
+    pairs (p, q) pass that test, both terms are rare, and only documents with such a pair in common
+    are compared.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     needed = max(min_cosine**2 - _BOUND_SLACK, 0.0)
     vectors = measured_table(_rarest_first(cells))
+    copies = measured_table(_copies(vectors.rows))
+    originals = lookup(vectors.rows, copies, "doc_id", "left", skewed=False)
+    originals = originals.where("original IS NULL OR original = doc_id")
+
     n_leading = F.size(F.filter("rests", lambda rest: rest >= needed))
-    sized = vectors.rows.withColumn("n_leading", computed_once(n_leading))
+    sized = originals.withColumn("n_leading", computed_once(n_leading))
     is_wide = F.col("n_leading") > MAX_LEADING_TERMS
-
     narrow_matches = bucket_mates(_signatures(sized.where(~is_wide), needed), ["p", "q"], "doc_id")
     wide_terms = _leading_terms(sized.where(is_wide), "b")
     wide_matches = lookup(_leading_terms(sized, "a"), wide_terms, "p").drop("p")
+
     candidates = (
         narrow_matches.unionByName(wide_matches)
         .where(f"a.doc_id != b.doc_id AND a.reach * b.reach >= {needed}D")
-        .selectExpr(
-            "least(a.doc_id, b.doc_id) AS doc_id_a", "greatest(a.doc_id, b.doc_id) AS doc_id_b"
-        )
+        .selectExpr(*_in_order("a.doc_id", "b.doc_id"))
         .distinct()
     )
-    compared = _with_cosine(candidates, vectors, "doc_id_a", "doc_id_b")
-    return compared.where(comparable("cosine") >= min_cosine)
+    compared = with_cosine(candidates, vectors, "doc_id_a", "doc_id_b")
+    return compared.where(comparable("cosine") >= min_cosine), copies
 
 
-def related_documents(cells: DataFrame, k: int = 5, min_quality: float = 0.9) -> DataFrame:
-    """``(doc_id, rank, related_doc_id, cosine)``: up to ``k`` close documents for each document.
+def _in_order(one: str, other: str) -> tuple[str, str]:
+    return f"least({one}, {other}) AS doc_id_a", f"greatest({one}, {other}) AS doc_id_b"
 
-    A document is compared with the champions of its terms, the few documents in which each term
-    weighs most, so the work is linear in the cells. The cosines are exact; the choice is audited
-    by searching the whole corpus for some documents. While their suggestions sum to less than
-    ``min_quality`` of the best possible, the search is repeated with longer champion lists and
-    with pairs of terms as further keys. Its limit is the exact search.
-    """
-    vectors = measured_table(unit_vectors(with_idf(cells, cells), by_weight=True))
-    audited = checkpoint(vectors.rows.orderBy(F.xxhash64("doc_id")).limit(_AUDITED_DOCUMENTS))
-    target = min(min_quality + _AUDIT_MARGIN, 1 - _BOUND_SLACK)
-    best_possible = _best_cosine_sum(audited, vectors.rows, k)
-
-    depth, paired_terms = k + 1, 0
-    while True:
-        related = checkpoint(_suggest(vectors, k, depth, paired_terms))
-        of_audited = related.join(F.broadcast(audited.select("doc_id")), "doc_id")
-        found = of_audited.agg(F.sum("cosine")).first()[0] or 0.0
-        log.info("champion depth %d reaches %.3f of %.3f", depth, found, best_possible)
-        if found >= target * best_possible or depth >= vectors.rows.count():
-            return related
-        depth, paired_terms = depth * 2, min(paired_terms + 8, MAX_LEADING_TERMS)
+
+def _copies(vectors: DataFrame) -> DataFrame:
+    """The documents that share their vector with another. Only 128-bit digests are shuffled."""
+    digest = F.struct(F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))
+    digests = vectors.select("doc_id", F.size("term_ids").alias("n_terms"), digest.alias("digest"))
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
+    return lookup(digests, groups.where("n > 1").drop("n"), "digest").drop("digest")
 
 
 def _rarest_first(cells: DataFrame) -> DataFrame:
@@ -116,76 +117,3 @@ def _leading_terms(vectors: DataFrame, side: str) -> DataFrame:
     leading = "slice(arrays_zip(term_ids, rests), 1, n_leading)"
     terms = vectors.selectExpr("doc_id", f"inline({leading}) AS (p, reach)")
     return terms.select("p", F.struct("doc_id", "reach").alias(side))
-
-
-def _with_cosine(pairs: DataFrame, vectors: LookupTable, left: str, right: str) -> DataFrame:
-    """Add the ``cosine`` and ``n_shared`` terms of the documents in ``left`` and ``right``.
-
-    One document may be the ``right`` of a large share of the pairs, but not their ``left``.
-    """
-    packed = vectors.rows.select("doc_id", F.struct("term_ids", "weights").alias("vector"))
-    table = LookupTable(packed, vectors.fits_broadcast)
-    both = pairs if table.fits_broadcast else stage(pairs)
-    for side in (right, left):
-        named = table.renamed(doc_id=side, vector=f"{side}_vector")
-        both = lookup(both, named, side, "left", skewed=side == right)
-
-    products = shared_products(F.col(f"{left}_vector"), F.col(f"{right}_vector"))
-    return both.select(left, right, computed_once(products).alias("products")).select(
-        left,
-        right,
-        array_sum("products").alias("cosine"),
-        F.size("products").cast("long").alias("n_shared"),
-    )
-
-
-def _partial_cosines(matches: DataFrame, k: int) -> DataFrame:
-    """Each document's ``k`` best partners by the ``score`` summed over their matched keys."""
-    others = matches.where("doc_id != related_doc_id").groupBy("doc_id", "related_doc_id")
-    scores = others.agg(F.expr("sum(weight * related_weight) AS score"))
-    return top_per_group(scores, "doc_id", [F.desc("score"), "related_doc_id"], k)
-
-
-def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> DataFrame:
-    keys = vector_entries(vectors.rows).selectExpr("doc_id", "term_id AS key", "weight")
-    if paired_terms:
-        keys = keys.unionByName(_pair_keys(vectors.rows, paired_terms))
-    keys = keys.where("weight > 0")
-    champions = top_per_group(keys, "key", [F.desc("weight"), "doc_id"], depth).selectExpr(
-        "key", "doc_id AS related_doc_id", "weight AS related_weight"
-    )
-    # With a broadcast of the champions, the matches are summed and ranked where they arise.
-    matches = lookup(keys.repartition("doc_id"), measured_table(champions), "key")
-    shortlist = _partial_cosines(matches, depth + 2).select("doc_id", "related_doc_id")
-    compared = _with_cosine(shortlist, vectors, "doc_id", "related_doc_id")
-    best = top_per_group(compared, "doc_id", [comparable("cosine").desc(), "related_doc_id"], k)
-    return best.select("doc_id", "rank", "related_doc_id", "cosine")
-
-
-def _pair_keys(vectors: DataFrame, n_terms: int) -> DataFrame:
-    """A key for each two of a vector's last, and so heaviest, ``n_terms`` terms."""
-    places = f"sequence(greatest(size(weights) - {n_terms}, 0), size(weights) - 1)"
-    return (
-        vectors.selectExpr("*", f"explode({places}) AS p")
-        .selectExpr("*", "explode(sequence(p, size(weights) - 1)) AS q")
-        .where("p < q")
-        .selectExpr(
-            "doc_id",
-            "xxhash64(term_ids[p]) ^ xxhash64(term_ids[q]) AS key",
-            "(weights[p] + weights[q]) / sqrt(2) AS weight",
-        )
-    )
-
-
-def _best_cosine_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:
-    """The summed cosines of the ``audited`` documents' ``k`` nearest among all ``vectors``.
-
-    Their lightest terms are left out: those are in most documents and hardly move a cosine.
-    """
-    lightest_first = Window.partitionBy("doc_id").orderBy("weight", "term_id")
-    mass = F.sum(F.expr("weight * weight")).over(lightest_first)
-    probes = vector_entries(audited).withColumn("mass", mass)
-    probes = probes.where(F.col("mass") > _NEGLIGIBLE_NORM**2).drop("mass")
-    postings = vector_entries(vectors).toDF("related_doc_id", "term_id", "related_weight")
-    nearest = _partial_cosines(lookup(postings, probes, "term_id"), k)
-    return nearest.agg(F.sum("score")).first()[0] or 0.0

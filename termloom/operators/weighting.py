@@ -17,7 +17,7 @@ from termloom.operators.lexicon import Lexicon
 from termloom.operators.pruning import MIN_TOTAL
 from termloom.operators.statistics import doc_term_counts, document_count, document_frequency
 from termloom.operators.words import explode_terms
-from termloom.plans.joins import lookup, lookup_table
+from termloom.plans.joins import LookupTable, lookup, lookup_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import stage
 
@@ -28,9 +28,9 @@ def idf_per_term(matrix: DataFrame) -> DataFrame:
     return document_frequency(matrix).select("term_id", idf.alias("idf"))
 
 
-def with_tf(rows: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add ``tf``, in double, to some or all ``rows`` of ``matrix``."""
-    sized = lookup(rows, doc_term_counts(matrix), "doc_id", match_nulls=True)
+def with_tf(rows: DataFrame, sizes: DataFrame | LookupTable) -> DataFrame:
+    """Add ``tf`` in double, given the ``sizes`` of the documents as ``(doc_id, n_terms)``."""
+    sized = lookup(rows, sizes, "doc_id", match_nulls=True)
     return sized.withColumn("tf", F.expr("freq / n_terms")).drop("n_terms")
 
 
@@ -39,6 +39,18 @@ def with_idf(rows: DataFrame, matrix: DataFrame) -> DataFrame:
     return lookup(rows, idf_per_term(matrix), "term_id", "left")
 
 
+def with_factors(rows: DataFrame, matrix: DataFrame, terms: LookupTable | None = None) -> DataFrame:
+    """Add ``tf`` and ``idf``, in double, to some or all ``rows`` of ``matrix``.
+
+    One aggregate gives both the documents' sizes and their number. ``terms`` is the matrix's
+    ``(term_id, doc_freq)``, for a caller that has it already.
+    """
+    sizes = lookup_table(doc_term_counts(matrix))
+    idf = F.log(sizes.rows.agg(F.count("*")).scalar() / F.col("doc_freq"))
+    counted = lookup(with_tf(rows, sizes), terms or document_frequency(matrix), "term_id")
+    return counted.withColumn("idf", idf).drop("doc_freq")
+
+
 def with_tfidf(weights: DataFrame) -> DataFrame:
     """Add ``tfidf``: ``tf`` and ``idf`` each narrowed to 32 bits, then multiplied in 32 bits."""
     return weights.withColumn("tfidf", F.expr("float(tf) * float(idf)"))
@@ -46,7 +58,8 @@ def with_tfidf(weights: DataFrame) -> DataFrame:
 
 def term_frequency(matrix: DataFrame) -> DataFrame:
     """``(term_id, doc_id, tf)`` for every row, as a 32-bit float."""
-    return with_tf(matrix, matrix).selectExpr("term_id", "doc_id", "float(tf) AS tf")
+    weights = with_tf(matrix, doc_term_counts(matrix))
+    return weights.selectExpr("term_id", "doc_id", "float(tf) AS tf")
 
 
 def inverse_document_frequency(matrix: DataFrame) -> DataFrame:
@@ -56,7 +69,7 @@ def inverse_document_frequency(matrix: DataFrame) -> DataFrame:
 
 def tfidf_factors(matrix: DataFrame) -> DataFrame:
     """Every row with its ``tf`` (float), ``idf`` (double) and ``tfidf`` (float)."""
-    weights = with_tfidf(with_idf(with_tf(matrix, matrix), matrix))
+    weights = with_tfidf(with_factors(matrix, matrix))
     return weights.withColumn("tf", F.expr("float(tf)"))
 
 
@@ -72,22 +85,20 @@ def pruned_tfidf(counts: DataFrame, min_total: int = MIN_TOTAL) -> DataFrame:
     frequencies. The counts are staged because they are read again and cost a pass over the text.
     """
     matrix = stage(counts)
-    sizes = [F.sum("freq").alias("total"), F.count("*").alias("n_rows")]
-    terms = matrix.groupBy("term_id").agg(*sizes)
-    terms = lookup_table(terms.where(F.col("total") >= min_total).drop("total"))
-    pruned = lookup(matrix, terms, "term_id")
-    documents = lookup_table(doc_term_counts(pruned))
-    n_docs = documents.rows.agg(F.count("*")).scalar()
-    factors = {"tf": F.expr("freq / n_terms"), "idf": F.log(n_docs / F.col("n_rows"))}
-    weights = lookup(pruned, documents, "doc_id", match_nulls=True).withColumns(factors)
-    return with_tfidf(weights).select("term_id", "doc_id", "freq", "tfidf")
+    terms = matrix.groupBy("term_id").agg(
+        F.sum("freq").alias("total"), F.count("*").alias("doc_freq")
+    )
+    survivors = lookup_table(terms.where(F.col("total") >= min_total).drop("total"))
+    pruned = lookup(matrix, survivors, "term_id", "left_semi")
+    weights = with_tfidf(with_factors(pruned, pruned, survivors))
+    return weights.select("term_id", "doc_id", "freq", "tfidf")
 
 
 def frozen_tfidf(lines: DataFrame, lexicon: Lexicon, archive: DataFrame) -> DataFrame:
     """``(doc_key, term_id, tf, tfidf)`` of new articles, with the IDF of the ``archive`` matrix."""
     occurrences = explode_terms(articles(lines), lexicon).withColumnRenamed("doc_key", "doc_id")
     counts = stage(occurrences.groupBy("term_id", "doc_id").agg(F.count("*").alias("freq")))
-    weights = with_tfidf(with_idf(with_tf(counts, counts), archive))
+    weights = with_tfidf(with_idf(with_tf(counts, doc_term_counts(counts)), archive))
     return weights.selectExpr("doc_id AS doc_key", "term_id", "float(tf) AS tf", "tfidf")
 
 
@@ -113,8 +124,7 @@ def join_weights(matrix: DataFrame, saved: DataFrame) -> DataFrame:
 
 def with_weight(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``weight``, TF-IDF in double, to some or all ``rows`` of ``cells``."""
-    factors = with_idf(with_tf(rows, cells), cells)
-    return factors.withColumn("weight", F.expr("tf * idf")).drop("tf", "idf")
+    return with_factors(rows, cells).withColumn("weight", F.expr("tf * idf")).drop("tf", "idf")
 
 
 def with_spelling(rows: DataFrame, term_dictionary: DataFrame) -> DataFrame:
@@ -128,36 +138,3 @@ def document_keywords(cells: DataFrame, term_dictionary: DataFrame, k: int = 5)
     best = top_per_group(with_weight(cells, cells), "doc_id", order, k)
     spelled = with_spelling(best, term_dictionary)
     return spelled.selectExpr("doc_id", "rank", "term_id", "term", "weight AS tfidf")
-
-
-def unit_vectors(entries: DataFrame, by_weight: bool = False) -> DataFrame:
-    """Gather ``(doc_id, term_id, freq, idf)`` into vectors of count times IDF, of length 1.
-
-    Terms ascend by id or ``by_weight``. All-zero vectors are left out. A vector has one entry per
-    distinct term, so the vocabulary bounds it however long the document is.
-    """
-    weighted = entries.selectExpr("doc_id", "term_id", "freq * idf AS weight")
-    entry = F.struct("weight", "term_id") if by_weight else F.struct("term_id", "weight")
-    # Gathering shrinks nothing on the map side, so shuffle first and sort only once.
-    gathered = (
-        weighted.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.expr("sqrt(sum(weight * weight)) AS norm"),
-        )
-    )
-    weights = "transform(entries.weight, weight -> weight / norm) AS weights"
-    return gathered.where("norm > 0").selectExpr("doc_id", "entries.term_id AS term_ids", weights)
-
-
-def document_vectors(cells: DataFrame) -> DataFrame:
-    """``(doc_id, term_ids, weights)``: count times IDF per term, scaled to length 1."""
-    return unit_vectors(with_idf(cells, cells))
-
-
-def vector_entries(vectors: DataFrame) -> DataFrame:
-    """One row per ``term_id`` and ``weight`` of each vector, with the vector's other columns."""
-    others = [name for name in vectors.columns if name not in ("term_ids", "weights")]
-    entries = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
-    return vectors.select(*others, entries)

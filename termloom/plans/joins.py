@@ -19,7 +19,7 @@ from termloom.plans.sizes import broadcast_limit, is_small, row_bytes, shuffle_p
 
 _SALT = "_salt"
 _SLOTS_PER_PARTITION = 32
-_MEMBERS_PER_TILE = 512
+_MEMBERS_PER_TILE = 256
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,9 @@ def bucket_mates(rows: DataFrame, bucket: Sequence[str], member: str) -> DataFra
     every_tile = F.explode(F.expr("sequence(0L, _tiles - 1)"))
     left = shared.select(*bucket, payload.alias("a"), own_tile.alias(_SALT))
     right = shared.select(*bucket, payload.alias("b"), every_tile.alias(_SALT))
-    matches = left.join(right.hint("merge"), [*bucket, _SALT])
+    # A fixed number of partitions: merging them by input size would overlook the matches to come.
+    tile, partitions = [*bucket, _SALT], shuffle_partitions(rows.sparkSession)
+    matches = left.repartition(partitions, *tile).join(right.hint("merge"), tile)
     return matches.where(f"a.{member} < b.{member}").select("a", "b")
 
 

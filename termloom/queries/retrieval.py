@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import exporting
-from termloom.operators import search, similarity
+from termloom.operators import related, search, similarity
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
 
@@ -80,4 +80,4 @@ SIMILAR_DOCUMENT_PAIRS_SQL = f"""
 
 def approx_related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five related documents for every document."""
-    return similarity.related_documents(Inputs(spark, data_dir).cells())
+    return related.related_documents(Inputs(spark, data_dir).cells())

@@ -1,6 +1,6 @@
 """A corpus kept as a folder tree, one file per article."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.paths import is_hidden
@@ -8,24 +8,34 @@ from termloom.sources import storage
 
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, text)`` for every line of every file under ``root``, at any depth.
+    """``(path, line_no, text)`` for every line of every file under ``root``, at any depth.
 
     Files and folders whose name starts with an underscore or a dot are skipped. ``path`` is
     relative to ``root``. A file's folder is its category, so a file lying directly in ``root``
     gets the name of ``root`` before its own.
 
+    ``line_no`` counts from 1, with a gap wherever a very large file was cut for several tasks. It
+    takes a shuffle, which Spark leaves out unless the column is used.
+
     Listing millions of small files is slow, so load a large tree once and keep it as a table.
     """
-    root_segments = storage.absolute(spark, root).rstrip("/").split("/")
-    lines = spark.read.text(storage.literal(root), recursiveFileLookup=True)
-
-    # File paths are URIs. Cut off the root by depth, which does not depend on how it is escaped.
-    up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{len(root_segments) - 1}}}/"
+    _, *root_segments = storage.absolute(spark, root).rstrip("/").split("/")
+    lines = spark.read.text(storage.literal(root), recursiveFileLookup=True).select(
+        _path_below(depth=len(root_segments)).alias("path"),
+        F.col("value").alias("text"),
+        F.col("_metadata.file_block_start").alias("start"),
+    )
+    shown = lines.where(~is_hidden("path")).withColumn("place", F.monotonically_increasing_id())
+
+    in_root = F.concat(F.lit("".join(root_segments[-1:]) + "/"), "path")
+    path = F.when(F.col("path").contains("/"), F.col("path")).otherwise(in_root)
+    in_split = F.row_number().over(Window.partitionBy("path", "start").orderBy("place"))
+    most_lines_before = F.expr("if(start = 0, 0, start + 1)")
+    return shown.select(path.alias("path"), (most_lines_before + in_split).alias("line_no"), "text")
+
+
+def _path_below(depth: int) -> Column:
+    """A file's URI as a plain path, less its first ``depth`` folders however they are escaped."""
+    up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
     escaped = F.regexp_replace("_metadata.file_path", up_to_root, "")
-    relative = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    lines = lines.select(relative.alias("path"), F.col("value").alias("text"))
-
-    path = F.col("path")
-    in_root = F.concat(F.lit(f"{root_segments[-1]}/"), path)
-    shown = lines.where(~is_hidden("path"))
-    return shown.withColumn("path", F.when(path.contains("/"), path).otherwise(in_root))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

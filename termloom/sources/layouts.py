@@ -1,6 +1,6 @@
 """The text layouts in which matrices, totals and weights are saved, and their line grammar."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import zip_longest
 from operator import and_
@@ -27,6 +27,11 @@ class Field:
     name: str
     pattern: str = _INTEGER
     data_type: str = "long"
+    nullable: bool = False
+
+    def holds_value(self, text: Column) -> Column:
+        """Whether ``text`` stands for a value, and not for null."""
+        return text != NULL_TEXT if self.nullable else F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,15 @@ class Layout:
         """The names of the fields, in order."""
         return [field.name for field in self.fields]
 
+    def with_text_ids(self) -> "Layout":
+        """The same layout for matrices whose ids are names and not numbers."""
+        as_text = {"pattern": f"[^{FIELD_SEPARATORS}]++", "data_type": "string"}
+        fields = (replace(f, **as_text) if f in (_TERM, _DOCUMENT) else f for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 _TERM = Field("term_id")
-_DOCUMENT = Field("doc_id", f"(?:{_INTEGER}|{NULL_TEXT})")
+_DOCUMENT = Field("doc_id", f"(?:{_INTEGER}|{NULL_TEXT})", nullable=True)
 
 COUNTS = Layout((_TERM, _DOCUMENT, Field("freq")), (" ", "\t"))
 PRUNED = Layout((_TERM, _DOCUMENT, Field("freq")), ("\t", " "), tab_keyed=True)
@@ -75,7 +86,7 @@ def split_written(line: str, layout: Layout) -> list[Column]:
         if separator:
             text = F.substring_index(rest, separator, 1)
             rest = F.substr(rest, F.instr(rest, separator) + 1)
-        values.append(F.when(text != NULL_TEXT, text.cast(field.data_type)).alias(field.name))
+        values.append(F.when(field.holds_value(text), text.cast(field.data_type)).alias(field.name))
     return values
 
 
@@ -93,9 +104,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     values, in_range = {}, [F.col("_well_formed")]
     for place, field in enumerate(layout.fields):
         text = F.get(texts, place)
-        is_number = F.col("_well_formed") & (text != NULL_TEXT)
-        values[field.name] = F.when(is_number, text.try_cast(field.data_type))
-        in_range.append(F.col(field.name).isNotNull() | ~is_number)
+        is_value = F.col("_well_formed") & field.holds_value(text)
+        values[field.name] = F.when(is_value, text.try_cast(field.data_type))
+        in_range.append(F.col(field.name).isNotNull() | ~is_value)
     typed = split.withColumns(values).withColumn("_good", reduce(and_, in_range))
 
     good = F.col("_good")

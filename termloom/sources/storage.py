@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = _open(spark, path)
+    return file_system.isFile(location)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output location that is taken, before any work is spent on it."""
     if exists(spark, path):

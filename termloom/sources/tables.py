@@ -41,10 +41,12 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A file stream reader that works off a backlog in batches of bounded size."""
+    # By default Spark passes over a file that arrives with a modification time over a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_table(
@@ -52,9 +54,10 @@ def stream_table(
 ) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream of table ``name``."""
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
-    # The file source takes a folder or a pattern. Braces let it take a lone file as well.
-    parent, slash, last = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{last}}}")
+    if storage.is_file(spark, path):
+        # The file source takes only folders and patterns, so spell a lone file as a pattern.
+        path = f"{storage.literal(path[:-1])}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from termloom.operators import cooccurrence, neighbours, pruning, similarity
+from termloom.operators.related import related_documents
 from termloom.queries import matrix, retrieval, sql
 from tests.support import bag, dense_vectors, frame, lexicon_of, sql_rows
 
@@ -57,8 +58,8 @@ def test_related_documents_come_close_to_the_best(spark, sample_dir):
 def test_the_search_deepens_where_single_terms_say_little(spark, caplog):
     random = Random(4)
     cells = [(term, doc, 1) for doc in range(600) for term in random.sample(range(40), 6)]
-    with caplog.at_level("INFO", similarity.log.name):
-        related = similarity.related_documents(frame(spark, cells)).collect()
+    with caplog.at_level("INFO", related_documents.__module__):
+        related = related_documents(frame(spark, cells)).collect()
     assert len(caplog.records) > 1
     assert_good_suggestions(cells, related)
 

@@ -82,6 +82,16 @@ def test_saved_factors_multiply_to_the_saved_weights(spark, tmp_path):
     assert [row.term_id for row in unweighted.collect()] == [77]
 
 
+def test_names_as_ids_and_output_in_key_order(spark, tmp_path):
+    lines = "null b.2\t3\nfig b.10\t3\nfig null\t1\nrare b.2\t1\n"
+    counts, options = write_files(tmp_path / "counts", {"part-0": lines}), ["--text-ids", "--sort"]
+    assert run("prune", counts, tmp_path / "pruned", *options) == 0
+    assert run("tfidf", tmp_path / "pruned", tmp_path / "tfidf", *options) == 0
+    assert saved_lines(tmp_path / "pruned") == ["fig\tb.10 3", "fig\tnull 1", "null\tb.2 3"]
+    weights = [float(line.split("\t")[2]) for line in saved_lines(tmp_path / "tfidf")]
+    assert weights == pytest.approx([3 * math.log(1.5), math.log(1.5), 3 * math.log(3)])
+
+
 def test_tables_give_what_files_give(tree, tmp_path):
     assert run("load-corpus", tree, tmp_path / "lines") == 0
     assert run("load-lists", tree, tmp_path / "lists") == 0

@@ -7,19 +7,29 @@ from termloom.sources import word_lists
 from termloom.sources.corpus import read_corpus
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS, WEIGHTS, parse_lines
 from termloom.sources.saved_text import read_back, read_saved, screen, write_text
-from tests.support import bag, frame, saved_lines, settings, write_files
+from tests.support import bag, frame, plan_of, saved_lines, settings, write_files
 
 
 def test_a_tree_is_read_at_any_depth_with_its_names_intact(spark, tmp_path):
     shown = {"a/b/c/1.txt": "x\n\nx\n", "a b/2 +%20é": "y", "k=v/3[1].TXT": "\tz \r\n"}
     hidden = dict.fromkeys(["_a/1", "a/_1", ".a/1", "a/.1", "a/_k=v/1", "a/_metadata"], "no\n")
     root = write_files(tmp_path / "_old [1] +%41" / "news", shown | hidden | {"top.txt": "t\n"})
-    expected = [("a/b/c/1.txt", line) for line in ("x", "", "x")]
-    expected += [("a b/2 +%20é", "y"), ("k=v/3[1].TXT", "\tz "), ("news/top.txt", "t")]
+    expected = [("a/b/c/1.txt", *line) for line in enumerate(["x", "", "x"], 1)]
+    expected += [("a b/2 +%20é", 1, "y"), ("k=v/3[1].TXT", 1, "\tz "), ("news/top.txt", 1, "t")]
     assert bag(read_corpus(spark, root)) == bag(expected)
     assert bag(read_corpus(spark, f"file://{root}/")) == bag(expected)
 
 
+def test_a_file_read_by_many_tasks_keeps_its_order(spark, tmp_path):
+    texts = [""] * 5000 + [f"line {number}" for number in range(2000)]
+    root = write_files(tmp_path, {"arena/live.txt": "\n".join(texts)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        corpus = read_corpus(spark, root)
+        numbered = dict(sorted(corpus.select("line_no", "text").collect()))
+    assert list(numbered.values()) == texts
+    assert "Exchange" not in plan_of(corpus.select("path", "text"))
+
+
 @pytest.mark.parametrize("content", ["a\n\nb \na", "a\n\nb \na\n", "a\r\n\r\nb \r\na\r\n"])
 def test_a_dictionary_entry_takes_the_number_of_its_last_line(spark, tmp_path, content):
     write_files(tmp_path, {"list": content})

@@ -1,5 +1,6 @@
 """Each streaming job, fed one file per batch and stopped in the middle of one."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -118,6 +119,9 @@ def arrivals(spark, folder, name, batches):
     Path(folder).mkdir()
     for number, rows in enumerate(batches):
         pq.write_table(arrow_table(rows, name), f"{folder}/{number}.parquet")
+        if number:
+            # Later files look years old, as they do when they are moved in from an archive.
+            os.utime(f"{folder}/{number}.parquet", (10**9, 10**9))
         yield stream_table(spark, folder, name)
 
 
