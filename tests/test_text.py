@@ -33,6 +33,16 @@ def test_the_pattern_is_deleted_before_lower_casing_and_punctuation_stays(spark)
     assert evaluate(spark, words_of, [line]) == [expected]
 
 
+def test_lower_casing_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert evaluate(spark, words_of, ["ÉLITE"]) == [["élite"]]
+    finally:
+        locale.setDefault(usual)
+
+
 PIECES = strategies.sampled_from([*" \t\n\r\f\x0b\xa0/aZ9£Ü🙂İ", "/ig", "/q/ig"])
 
 
