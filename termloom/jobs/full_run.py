@@ -2,12 +2,11 @@
 
 import logging
 import uuid
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.text import split_on
 from termloom.operators import counting, pruning, ranking, weighting
 from termloom.operators.lexicon import Lexicon
 from termloom.plans.scratch import stage
@@ -36,12 +35,11 @@ def run_stages(
     """
     if stop_after not in (None, *STAGE_LAYOUTS):
         raise ValueError(f"stop_after must be one of {', '.join(STAGE_LAYOUTS)}")
-    spark, parsed = lines.sparkSession, {}
+    spark = lines.sparkSession
 
+    @cache
     def saved(name: str) -> DataFrame:
-        if name not in parsed:
-            parsed[name] = stage(read_saved(spark, f"{output}/{name}", STAGE_LAYOUTS[name]))
-        return parsed[name]
+        return stage(read_saved(spark, f"{output}/{name}", STAGE_LAYOUTS[name]))
 
     recipes = {
         "counts": lambda: counting.term_document_matrix(lines, lexicon),
@@ -66,13 +64,16 @@ def run_stages(
 def describe_stages(spark: SparkSession, output: str) -> DataFrame:
     """``(stage, n_rows, n_terms, value_sum)``: lines, distinct terms and summed last fields."""
 
+    def outer_field(end: int) -> str:
+        return f"substring_index(substring_index(line, '\t', {end}), ' ', {end})"
+
     def describe(name: str) -> DataFrame:
         lines = read_lines(spark, storage.literal(f"{output}/{name}"))
-        return lines.select(split_on("line", "\t").alias("fields")).agg(
+        return lines.agg(
             F.lit(name).alias("stage"),
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT bigint(fields[0])) AS n_terms"),
-            F.expr("coalesce(sum(double(element_at(fields, -1))), 0D) AS value_sum"),
+            F.expr(f"count(DISTINCT bigint({outer_field(1)})) AS n_terms"),
+            F.expr(f"coalesce(sum(double({outer_field(-1)})), 0D) AS value_sum"),
         )
 
     return reduce(lambda done, more: done.union(more), map(describe, STAGE_LAYOUTS))

@@ -134,8 +134,9 @@ class BlockMatrix:
             partials = merging.applyInArrow(_merge_slices, _PARTIAL)
 
         total = np.zeros(size)
-        for _, start, numbers in partials.collect():
-            total[start : start + _NUMBERS_PER_SLICE] += np.frombuffer(numbers)
+        fetched = partials.toArrow()
+        for start, numbers in zip(fetched["start"].to_pylist(), fetched["numbers"]):
+            total[start : start + _NUMBERS_PER_SLICE] += np.frombuffer(numbers.as_buffer())
         shared.destroy()
         return total
 

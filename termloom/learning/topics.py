@@ -44,16 +44,15 @@ def fit_topics(
     bags = cells.repartition("doc_id").groupBy("doc_id").agg(entries)
     bags = bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights")
     with BlockMatrix(bags, svd_width(k)) as matrix:
-        counts, fit = _first_counts(matrix, k), -np.inf
-        while matrix.n_rows:
-            model = (_shares(counts + term_prior, axis=1), topic_prior)
-            total = matrix.total(_counts_and_likelihood, model, counts.size + 1)
-            counts = total[:-1].reshape(counts.shape)
-            last_fit, fit = fit, total[-1] / counts.sum()
-            if not fit - last_fit >= min_gain:
-                break
-
-    topics = _shares(counts + term_prior, axis=1)
+        topics = _shares(_first_counts(matrix, k) + term_prior, axis=1)
+        fit, gain = -np.inf, np.inf
+        while topics.size and gain >= min_gain:
+            total = matrix.total(_counts_and_likelihood, (topics, topic_prior), topics.size + 1)
+            counts, log_likelihood = total[:-1].reshape(topics.shape), total[-1]
+            topics = _shares(counts + term_prior, axis=1)
+            per_token = log_likelihood / counts.sum()
+            fit, gain = per_token, per_token - fit
+
     mixes = matrix.map(_mixes, (topics, topic_prior), "doc_id long, shares array<double>")
     terms = _by_topic(matrix.per_term(topics, "shares"))
     return Topics(terms.select("topic", "term_id", "probability"), _by_topic(mixes))

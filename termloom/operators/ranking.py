@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.statistics import term_totals
-from termloom.plans.ordering import number_rows, top_overall
+from termloom.plans.ordering import number_rows
 
 TOP_TERMS = 10
 
@@ -22,8 +22,10 @@ def sort_by_frequency(totals: DataFrame) -> DataFrame:
 
 
 def top_k(totals: DataFrame, k: int = TOP_TERMS) -> DataFrame:
-    """The ``k`` most frequent of ``totals`` with their ``rank``, without sorting the rest."""
-    return top_overall(totals, by_frequency(), k)
+    """The ``k`` most frequent of ``totals`` in order of ``rank``, without sorting the rest."""
+    entry = F.struct(F.bitwise_not("total_freq"), "term_id", F.struct(*totals.columns).alias("row"))
+    best = sort_by_frequency(totals).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.selectExpr("posexplode(best.row)").selectExpr("pos + 1 AS rank", "col.*")
 
 
 def top_terms(matrix: DataFrame, k: int = TOP_TERMS) -> DataFrame:

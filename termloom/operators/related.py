@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import comparable
@@ -25,6 +25,9 @@ _PERFECT_QUALITY = 1 - 1e-9
 _PAIRED_TERMS_STEP = 8
 _MAX_PAIRED_TERMS = 32
 
+# Partial cosines can misorder close candidates, so a few more than needed are compared in full.
+_SPARE_CANDIDATES = 2
+
 
 def related_documents(cells: DataFrame, k: int = 5, min_quality: float = 0.9) -> DataFrame:
     """``(doc_id, rank, related_doc_id, cosine)``: up to ``k`` close documents for each document.
@@ -61,7 +64,7 @@ def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> Dat
     )
     # With a broadcast of the champions, the matches are summed and ranked where they arise.
     matches = lookup(keys.repartition("doc_id"), measured_table(champions), "key")
-    shortlist = _partial_cosines(matches, depth + 2).select("doc_id", "related_doc_id")
+    shortlist = _partial_cosines(matches, depth + _SPARE_CANDIDATES).drop("score", "rank")
     compared = with_cosine(shortlist, vectors, "doc_id", "related_doc_id")
     best = top_per_group(compared, "doc_id", [comparable("cosine").desc(), "related_doc_id"], k)
     return best.select("doc_id", "rank", "related_doc_id", "cosine")
@@ -90,14 +93,15 @@ def _partial_cosines(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _best_cosine_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:
-    """The summed cosines of the ``audited`` documents' ``k`` nearest among all ``vectors``.
-
-    Their lightest terms are left out: those are in most documents and hardly move a cosine.
-    """
-    lightest_first = Window.partitionBy("doc_id").orderBy("weight", "term_id")
-    mass = F.sum(F.expr("weight * weight")).over(lightest_first)
-    probes = vector_entries(audited).withColumn("mass", mass)
-    probes = probes.where(F.col("mass") > _NEGLIGIBLE_NORM**2).drop("mass")
-    postings = vector_entries(vectors).toDF("related_doc_id", "term_id", "related_weight")
-    nearest = _partial_cosines(lookup(postings, probes, "term_id"), k)
+    """The summed cosines of the ``audited`` documents' ``k`` nearest among all ``vectors``."""
+    postings = _telling_entries(vectors).toDF("related_doc_id", "term_id", "related_weight")
+    nearest = _partial_cosines(lookup(postings, _telling_entries(audited), "term_id"), k)
     return nearest.agg(F.sum("score")).first()[0] or 0.0
+
+
+def _telling_entries(vectors: DataFrame) -> DataFrame:
+    """All entries but the lightest, which are in most documents and hardly move a cosine."""
+    entries = vectors.selectExpr("doc_id", "posexplode(arrays_zip(term_ids, weights))")
+    # Weights ascend, so this bounds the norm of an entry together with all before it.
+    telling = entries.where(F.expr("col.weights * sqrt(pos + 1)") > _NEGLIGIBLE_NORM)
+    return telling.selectExpr("doc_id", "col.term_ids AS term_id", "col.weights AS weight")

@@ -40,7 +40,7 @@ def with_idf(rows: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def with_factors(rows: DataFrame, matrix: DataFrame, terms: LookupTable | None = None) -> DataFrame:
-    """Add ``tf`` and ``idf``, in double, to some or all ``rows`` of ``matrix``.
+    """Add ``tf`` and ``idf``, in double, keeping the ``rows`` whose ids ``matrix`` has.
 
     One aggregate gives both the documents' sizes and their number. ``terms`` is the matrix's
     ``(term_id, doc_freq)``, for a caller that has it already.
@@ -90,7 +90,7 @@ def pruned_tfidf(counts: DataFrame, min_total: int = MIN_TOTAL) -> DataFrame:
     )
     survivors = lookup_table(terms.where(F.col("total") >= min_total).drop("total"))
     pruned = lookup(matrix, survivors, "term_id", "left_semi")
-    weights = with_tfidf(with_factors(pruned, pruned, survivors))
+    weights = with_tfidf(with_factors(matrix, pruned, survivors))
     return weights.select("term_id", "doc_id", "freq", "tfidf")
 
 

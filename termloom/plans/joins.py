@@ -7,6 +7,7 @@ execution cannot be relied on for that: it leaves a join alone if the next step
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -68,20 +69,17 @@ def lookup(
         by_hash = match_nulls or len(keys) > 1 or not _is_integer(facts, keys[0])
         return _join(facts, F.broadcast(table.rows), keys, how, match_nulls, by_hash)
 
-    slots = shuffle_partitions(facts.sparkSession) * _SLOTS_PER_PARTITION
-    hot = _hot_slots(facts, keys, slots) if skewed and not facts.isStreaming else {}
+    # Keys are counted by hash slot, so the histogram is tiny however many keys there are.
+    n_slots = F.lit(shuffle_partitions(facts.sparkSession) * _SLOTS_PER_PARTITION)
+    fact_slot, table_slot = (F.pmod(_key_hash(side, keys), n_slots) for side in (facts, table.rows))
+    hot = _hot_slots(facts, fact_slot) if skewed and not facts.isStreaming else {}
     if not hot:
         return _join(facts, table.rows, keys, how, match_nulls)
 
-    tasks_by_slot = F.expr(f"map({', '.join(f'{slot}L, {n}' for slot, n in hot.items())})")
-
-    def tasks(side: DataFrame) -> Column:
-        slot = F.pmod(_key_hash(side, keys), F.lit(slots))
-        return F.coalesce(F.try_element_at(tasks_by_slot, slot), F.lit(1))
-
-    # The input partition parts even wholly equal rows, and is the same when a task is run again.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % tasks(facts))
-    copies = table.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks(table.rows) - 1)))
+    # As a salt, the input partition separates even equal rows and is the same in a repeated task.
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % _salts(fact_slot, hot))
+    every_salt = F.sequence(F.lit(0), _salts(table_slot, hot) - 1)
+    copies = table.rows.withColumn(_SALT, F.explode(every_salt))
     return _join(salted, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
@@ -114,14 +112,17 @@ def _key_hash(rows: DataFrame, keys: Iterable[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("long") if _is_integer(rows, key) else key for key in keys))
 
 
-def _hot_slots(facts: DataFrame, keys: list[str], slots: int) -> dict[int, int]:
-    """The hash slots with over half a task's fair share of rows, and how many tasks each needs.
+def _hot_slots(facts: DataFrame, slot: Column) -> dict[int, int]:
+    """The slots with over half a task's fair share of rows, hottest first, and their salts."""
+    histogram = Counter(dict(facts.groupBy(slot).count().collect()))
+    half_share = histogram.total() / shuffle_partitions(facts.sparkSession) / 2
+    return {at: math.ceil(n / half_share) for at, n in histogram.most_common() if n > half_share}
 
-    The histogram has a fixed number of slots, so it is tiny however many keys there are.
-    """
-    histogram = dict(facts.groupBy(F.pmod(_key_hash(facts, keys), F.lit(slots))).count().collect())
-    half_share = sum(histogram.values()) / shuffle_partitions(facts.sparkSession) / 2
-    return {slot: math.ceil(n / half_share) for slot, n in histogram.items() if n > half_share}
+
+def _salts(slot: Column, hot: dict[int, int]) -> Column:
+    """Over how many tasks a row's slot is spread."""
+    by_slot = F.expr(f"map({', '.join(f'{at}L, {salts}' for at, salts in hot.items())})")
+    return F.when(slot.isin(list(hot)), by_slot[slot]).otherwise(1)
 
 
 def _join(
@@ -134,12 +135,11 @@ def _join(
 ) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     table = table.withColumnsRenamed(aliases)
-    equals = "`{0}` <=> `{1}`" if match_nulls else "`{0}` = `{1}`"
-    if by_hash:
-        # A broadcast table is probed several times faster by one long than by any other key. Inside
-        # coalesce, the true comparison only confirms each hit and does not become part of that key.
-        equals = f"coalesce(`{{0}}` = `{{1}}`, {equals if match_nulls else 'false'})"
-    condition = F.expr(" AND ".join(equals.format(*names) for names in aliases.items()))
+    equals = "<=>" if match_nulls else "="
+    same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{aliases[key]}`" for key in keys))
     if by_hash:
-        condition &= _key_hash(facts, keys) == _key_hash(table, aliases.values())
-    return facts.join(table, condition, how).drop(*aliases.values())
+        # A broadcast table is probed several times faster by one long than by any other key. As a
+        # number, the true comparison only confirms each hit and is not made part of that key.
+        same_hash = _key_hash(facts, keys) == _key_hash(table, aliases.values())
+        same_keys = same_hash & (F.bit_count(same_keys) > 0)
+    return facts.join(table, same_keys, how).drop(*aliases.values())

@@ -21,12 +21,6 @@ def top_per_group(rows: DataFrame, group: str | Sequence[str], order: Order, k:
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows in one partition, in order, with their ``rank`` from 1."""
-    best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
-
-
 def number_rows(
     rows: DataFrame, order: Order, name: str, running_sums: dict[str, str] | None = None
 ) -> DataFrame:

@@ -7,12 +7,17 @@ from termloom.session import build_session
 from tests.awkward_archive import write_awkward_archive
 from tests.support import settings
 
+# Many tiny jobs in one modest JVM: small memory pages, and no long history of finished queries.
+SMALL_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", SMALL_SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -42,6 +42,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, how, match_nu
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_broadcast_lookup_is_exact_even_if_all_hashes_collide(spark, monkeypatch, match_nulls):
+    monkeypatch.setattr(joins, "_key_hash", lambda _, keys: F.xxhash64(*keys) % 1)
+    facts = frame(spark, [("a",), ("b",), ("c",), (None,)], "word string")
+    table = frame(spark, [("a", 1), ("b", 2), (None, 3)], "word string, id long")
+    expected = [("a", 1), ("b", 2), ("c", None), (None, 3 if match_nulls else None)]
+    assert bag(lookup(facts, table, "word", "left", match_nulls)) == bag(expected)
+
+
 def test_a_lookup_spreads_a_key_with_half_the_rows(spark, no_broadcasts, eight_partitions):
     facts = spark.range(0, 80_000, 1, 16).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id")
     sizes = facts.groupBy("doc_id").count()
@@ -103,9 +112,15 @@ def test_counting_stays_in_the_jvm_and_shuffles_the_corpus_once(spark, sample_di
     assert "ReadSchema: struct<path:string,text:string>" in plan
     assert plan.count("Exchange hashpartitioning(term_id") == 1
     assert plan.count("lower(") == 1
+    assert plan.count("HashedRelationBroadcastMode(List(xxhash64(input[0, string, true], 42))") == 2
     assert "Python" not in plan and "SortMergeJoin" not in plan
 
 
+def test_salting_reads_no_more_columns(spark, awkward_dir, no_broadcasts):
+    plan = plan_of(text.term_doc_counts(spark, awkward_dir))
+    assert "_salt" in plan and "ReadSchema: struct<path:string,text:string>" in plan
+
+
 def test_later_filters_do_not_make_a_document_be_split_again(spark, sample_dir):
     hashed = text.hashed_term_document_matrix(spark, sample_dir)
     plan = plan_of(hashed.where("bucket > 5 AND freq > 1"))
