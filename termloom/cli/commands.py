@@ -201,7 +201,7 @@ def apply_changes(request: Request) -> None:
 
 @_command(*_ALL_LISTS, "changes", "export")
 def refresh(request: Request) -> None:
-    """Apply file changes to the stored matrix at the output, first counted from the input."""
+    """Apply file changes to the stored matrix at the output; the input is the corpus so far."""
     lines, lexicon = request.corpus(), request.lexicon()
     stored = updating.StoredMatrix(request.spark, request.output)
     stored.count(lines, lexicon)

@@ -80,7 +80,9 @@ class Block:
         """The rows summed with each set of factors: (k, rows) gives (k, columns)."""
         return self._multiply(factors, self.rows, self.columns, self.n_columns)
 
-    def _multiply(self, dense: np.ndarray, source: np.ndarray, target: np.ndarray, size: int):
+    def _multiply(
+        self, dense: np.ndarray, source: np.ndarray, target: np.ndarray, size: int
+    ) -> np.ndarray:
         product = np.empty((len(dense), size))
         for place, numbers in enumerate(dense):
             product[place] = np.bincount(target, numbers[source] * self.weights, size)

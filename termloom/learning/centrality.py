@@ -2,9 +2,12 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termloom.errors import NotConvergedError
+from termloom.errors import ModelTooLargeError, NotConvergedError
 from termloom.learning.blocks import Block, BlockMatrix
+from termloom.plans.joins import lookup
+from termloom.plans.scratch import checkpoint, stage
 
 _MAX_PASSES = 500
 
@@ -14,16 +17,23 @@ def term_centrality(
 ) -> DataFrame:
     """``(term_id, degree, score)`` from ``(term_id, next_term_id)``, as unweighted two-way links.
 
-    The scores sum to 1, and each is within ``tolerance`` of its exact value, relatively. As links
-    go both ways, score / degree solves a symmetric system. Conjugate gradients solve that in a
-    fraction of the passes that power iteration needs, and the links are never grouped by term.
+    The scores sum to 1, and each is within ``tolerance`` of its exact value, relatively. That holds
+    once no term's equation is off by more than that share of its teleport term, because the
+    system's inverse has no negative entry.
     """
     links = neighbours.where("term_id != next_term_id").selectExpr(
         "least(term_id, next_term_id) AS low", "greatest(term_id, next_term_id) AS high"
     )
-    incidence = links.distinct().selectExpr(
-        "low", "array(low, high) AS term_ids", "array(1D, 1D) AS weights"
-    )
+    links = checkpoint(links.distinct())
+    try:
+        return _by_conjugate_gradients(links, damping, tolerance)
+    except ModelTooLargeError:
+        return _by_joins(links, damping, tolerance)
+
+
+def _by_conjugate_gradients(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """For scores that fit a dense model: about a dozen passes, none of which shuffles."""
+    incidence = links.selectExpr("low", "array(low, high) AS term_ids", "array(1D, 1D) AS weights")
     with BlockMatrix(incidence, 2, id_column="low") as matrix:
         degrees = matrix.total(_column_sums, None, len(matrix.term_ids))
         scores = degrees * _solve(matrix, degrees, damping, tolerance) if matrix.n_rows else degrees
@@ -31,18 +41,40 @@ def term_centrality(
     return results.selectExpr("term_id", "bigint(result[0]) AS degree", "result[1] AS score")
 
 
+def _by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """For any number of terms: power iteration, with the scores kept in a table."""
+    arcs = links.selectExpr("stack(2, low, high, high, low) AS (source, term_id)")
+    scores = stage(arcs.groupBy("term_id").agg(F.count("*").alias("degree")))
+    n_terms = scores.count()
+    teleport = (1 - damping) / n_terms
+    scores = scores.withColumn("score", F.lit(1 / n_terms))
+    while True:
+        shares = scores.selectExpr("term_id AS source", "score / degree AS share")
+        received = lookup(arcs, shares, "source").groupBy("term_id")
+        score = teleport + damping * F.sum("share")
+        updated = stage(received.agg(F.count("*").alias("degree"), score.alias("score")))
+        both = updated.join(scores.selectExpr("term_id", "score AS last_score"), "term_id")
+        if both.where(F.expr("abs(score - last_score)") > tolerance * teleport).isEmpty():
+            return updated
+        scores = updated
+
+
 def _column_sums(block: Block, _: None) -> np.ndarray:
     return block.combine(np.ones((1, len(block.row_ids))))
 
 
-def _solve(matrix: BlockMatrix, degrees: np.ndarray, damping: float, tolerance: float):
-    """Solve (D - damping A) y = teleport. The incidence matrix's Gram matrix is D + A."""
+def _solve(
+    matrix: BlockMatrix, degrees: np.ndarray, damping: float, tolerance: float
+) -> np.ndarray:
+    """Score / degree, which solves the symmetric system (D - damping A) y = teleport.
+
+    D holds the degrees and A the links. The Gram matrix of the links' incidence matrix is D + A.
+    """
     teleport = (1 - damping) / len(degrees)
     shares = np.full(len(degrees), 1 / degrees.sum())
     residual = teleport - (1 - damping) * degrees * shares
     direction, energy = np.zeros(len(degrees)), 1.0
     for _ in range(_MAX_PASSES):
-        # The inverse has no negative entry, so this bounds every score's relative error.
         if np.abs(residual).max() <= tolerance * teleport:
             return shares
         scaled = residual / degrees

@@ -50,9 +50,9 @@ def assert_good_suggestions(cells, related, min_quality=0.9):
     assert sum(row.cosine for row in related) >= min_quality * np.sort(cosines)[:, -5:].sum()
 
 
-def test_related_documents_come_close_to_the_best(spark, sample_dir):
-    related = retrieval.approx_related_documents(spark, sample_dir).collect()
-    assert_good_suggestions(sql_rows(sample_dir, "FROM matrix_cells"), related)
+def test_related_documents_come_close_to_the_best(spark, data_dir):
+    related = retrieval.approx_related_documents(spark, data_dir).collect()
+    assert_good_suggestions(sql_rows(data_dir, "FROM matrix_cells"), related)
 
 
 def test_the_search_deepens_where_single_terms_say_little(spark, caplog):

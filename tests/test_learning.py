@@ -11,6 +11,7 @@ from termloom.errors import ModelTooLargeError
 from termloom.jobs import modelling
 from termloom.learning import blocks, embeddings
 from termloom.learning.blocks import MODEL_SETTING, BlockMatrix
+from termloom.learning.centrality import term_centrality
 from termloom.learning.clustering import cluster_documents
 from termloom.learning.svd import latent_semantic_analysis, truncated_svd
 from termloom.learning.topics import fit_topics
@@ -61,9 +62,9 @@ def test_singular_values_of_flat_and_low_rank_matrices(shape):
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(values)), atol=1e-9)
 
 
-def test_latent_dimensions_and_saved_coordinates(spark, sample_dir, tmp_path):
-    _, term_ids, vectors = dense_vectors(sql_rows(sample_dir, "FROM matrix_cells"))
-    result = modelling.reduce_matrix(Inputs(spark, sample_dir).matrix(), f"{tmp_path}/out")
+def test_latent_dimensions_and_saved_coordinates(spark, data_dir, tmp_path):
+    _, term_ids, vectors = dense_vectors(sql_rows(data_dir, "FROM matrix_cells"))
+    result = modelling.reduce_matrix(Inputs(spark, data_dir).matrix(), f"{tmp_path}/out")
     loadings = grid(result, ["component", "singular_value"], "term_id", "loading")
     values, directions = loadings.index.get_level_values(1).to_numpy(), loadings.to_numpy()
     assert loadings.columns.tolist() == term_ids.tolist()
@@ -83,14 +84,14 @@ def test_there_are_no_more_components_than_the_rank(spark):
     assert values == pytest.approx({1: 2**0.5, 2: 1.0})
 
 
-def test_clusters_are_settled_and_their_centres_saved(spark, sample_dir, tmp_path):
-    doc_ids, term_ids, vectors = dense_vectors(sql_rows(sample_dir, "FROM matrix_cells"))
+def test_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp_path):
+    doc_ids, term_ids, vectors = dense_vectors(sql_rows(data_dir, "FROM matrix_cells"))
 
     def centres_of(members):
         sums = np.stack([vectors[members == cluster].sum(axis=0) for cluster in range(5)])
         return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
-    result = modelling.cluster_matrix(Inputs(spark, sample_dir).matrix(), f"{tmp_path}/out")
+    result = modelling.cluster_matrix(Inputs(spark, data_dir).matrix(), f"{tmp_path}/out")
     found = result.toPandas().sort_values("doc_id")
     assert found.doc_id.tolist() == doc_ids.tolist()
     assert found.cluster_id.unique().tolist() == [1, 2, 3, 4, 5]
@@ -114,21 +115,31 @@ def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, n_distinct):
     assert bag(found) == bag((5 * n, n % n_distinct + 1, 1.0) for n in range(15))
 
 
-def test_centrality_solves_its_equation(spark, sample_dir):
+def test_centrality_solves_its_equation(spark, data_dir):
     adjacent = f"""
         WITH {sql.CORPUS}
         SELECT term_id AS a, lead(a) OVER (PARTITION BY path, line_no ORDER BY pos) AS b
         FROM terms QUALIFY a <> b"""
-    term_ids, ends = np.unique(sql_rows(sample_dir, adjacent), return_inverse=True)
+    term_ids, ends = np.unique(sql_rows(data_dir, adjacent), return_inverse=True)
     linked = np.zeros((len(term_ids),) * 2)
     linked[ends[:, 0], ends[:, 1]] = linked[ends[:, 1], ends[:, 0]] = 1
     degrees, teleport = linked.sum(axis=0), np.full(len(term_ids), 0.15 / len(term_ids))
     exact = np.linalg.solve(np.eye(len(term_ids)) - 0.85 * linked / degrees, teleport)
-    found = analysis.term_centrality(spark, sample_dir).toPandas().sort_values("term_id")
+    found = analysis.term_centrality(spark, data_dir).toPandas().sort_values("term_id")
     assert (found.term_id.tolist(), found.degree.tolist()) == (term_ids.tolist(), degrees.tolist())
     np.testing.assert_allclose(found.score, exact, rtol=0.001)
 
 
+@pytest.mark.parametrize("model_bytes", [8, 8000], ids=["joins", "dense"])
+def test_centrality_of_a_star_and_a_lone_pair(spark, model_bytes):
+    pairs = [(1, 2), (2, 1), (1, 3), (4, 1), (4, 4), (8, 2**40)]
+    with settings(spark, {MODEL_SETTING: model_bytes}):
+        found = term_centrality(frame(spark, pairs, "term_id long, next_term_id long"), damping=0.5)
+    term_ids, degrees, scores = zip(*sorted(found.collect()))
+    assert (term_ids, degrees) == ((1, 2, 3, 4, 8, 2**40), (3, 1, 1, 1, 1, 1))
+    assert scores == pytest.approx([15 / 54, 7 / 54, 7 / 54, 7 / 54, 1 / 6, 1 / 6], rel=0.001)
+
+
 def newton_probabilities(training, labels, scored):
     """The exact minimiser's predictions, by Newton's method on the dense problem."""
     training, scored = (np.hstack([rows, np.ones((len(rows), 1))]) for rows in (training, scored))

@@ -2,18 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
-
 from termloom.operators import sketches
 from termloom.queries import estimates, sql
 from tests.support import bag, frame, lexicon_of, sql_rows
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
