@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import computed_once
+from termloom.functions.arrays import array_sum, computed_once
 from termloom.functions.scores import comparable
 from termloom.operators.vectors import with_cosine
 from termloom.operators.weighting import with_idf
@@ -59,10 +59,14 @@ def similar_originals(cells: DataFrame, min_cosine: float = 0.9) -> tuple[DataFr
     is_wide = F.col("n_leading") > MAX_LEADING_TERMS
     narrow_matches = bucket_mates(_signatures(sized.where(~is_wide), needed), ["p", "q"], "doc_id")
     wide_terms = _leading_terms(sized.where(is_wide), "b")
-    wide_matches = lookup(_leading_terms(sized, "a"), wide_terms, "p").drop("p")
+    wide_matches = lookup(_leading_terms(sized, "a"), wide_terms, "p").where(
+        # No cosine exceeds one vector's largest weight times the sum of the other's weights. That
+        # rules out most matches of a long document with a short one.
+        F.expr("least(a.peak * b.total, b.peak * a.total)") >= min_cosine - _BOUND_SLACK
+    )
 
     candidates = (
-        narrow_matches.unionByName(wide_matches)
+        narrow_matches.unionByName(wide_matches, allowMissingColumns=True)
         .where(f"a.doc_id != b.doc_id AND a.reach * b.reach >= {needed}D")
         .selectExpr(*_in_order("a.doc_id", "b.doc_id"))
         .distinct()
@@ -113,7 +117,8 @@ def _signatures(vectors: DataFrame, needed: float) -> DataFrame:
 
 
 def _leading_terms(vectors: DataFrame, side: str) -> DataFrame:
-    """``p`` and a struct ``(doc_id, reach)`` for the terms that could be the first shared one."""
+    """``p``, and a struct ``side`` on its vector, for each term that could be shared first."""
     leading = "slice(arrays_zip(term_ids, rests), 1, n_leading)"
-    terms = vectors.selectExpr("doc_id", f"inline({leading}) AS (p, reach)")
-    return terms.select("p", F.struct("doc_id", "reach").alias(side))
+    bounded = vectors.withColumns({"peak": F.array_max("weights"), "total": array_sum("weights")})
+    terms = bounded.selectExpr("doc_id", "peak", "total", f"inline({leading}) AS (p, reach)")
+    return terms.select("p", F.struct("doc_id", "reach", "peak", "total").alias(side))
