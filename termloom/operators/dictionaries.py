@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import has_token, is_plain_word, words_of
 from termloom.operators.corpus import articles, visible
-from termloom.operators.lexicon import Lexicon
+from termloom.operators.lexicon import Lexicon, entry_ids
 from termloom.operators.pruning import MIN_TOTAL
 from termloom.operators.words import explode_words, remove_stopwords
 from termloom.plans.joins import lookup
@@ -29,9 +29,10 @@ def build_term_dictionary(
 
 def unlisted_documents(lines: DataFrame, doc_dictionary: DataFrame) -> DataFrame:
     """``(line_no, doc_key)`` to append for the documents not in the dictionary, in key order."""
-    keys = articles(lines).groupBy("doc_key").count()
+    keys = articles(lines).select("doc_key").distinct()
+    listed = entry_ids(doc_dictionary, "doc_key", "doc_id")
     # An outer join, as an anti join would be pushed below the grouping and shuffle every line.
-    missing = keys.join(doc_dictionary, "doc_key", "left").where("line_no IS NULL")
+    missing = keys.join(listed, "doc_key", "left").where("doc_id IS NULL")
     numbered = number_rows(missing.select("doc_key"), ["doc_key"], "place")
     last_line = doc_dictionary.agg(F.coalesce(F.max("line_no"), F.lit(0))).scalar()
     return numbered.select((F.col("place") + last_line).alias("line_no"), "doc_key")

@@ -30,8 +30,10 @@ SCHEMAS = {
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
-# Below this size, dealing a file out to all cores costs more than it saves.
+# Below this size, dealing a file out to all cores costs more than it saves. Rows are dealt by
+# position, which no hot key can skew, and in short runs, which keeps a document's lines together.
 _SPREAD_FROM_BYTES = 2 * 1024 * 1024
+_SPREAD_RUN = 32
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -73,13 +75,13 @@ def write_counted(rows: DataFrame, path: str) -> int:
     return observation.get["rows"]
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it is one file whose row groups would leave most idle."""
     spark, files = table.sparkSession, table._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) == 1 and estimated_bytes(table) > _SPREAD_FROM_BYTES:
         if 2 * storage.row_groups(spark, unquote(files[0])) < cores:
-            return table.repartition(cores, *keys)
+            return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_SPREAD_RUN}"))
     return table
 
 
@@ -104,8 +106,8 @@ class Archive:
 
     def corpus(self) -> DataFrame:
         """``article_lines``, partitioned for tokenising."""
-        return spread(self.table("article_lines"), "path", "line_no")
+        return spread(self.table("article_lines"))
 
     def documents(self) -> DataFrame:
         """``documents``, partitioned for tokenising."""
-        return spread(self.table("documents"), "doc_id")
+        return spread(self.table("documents"))

@@ -4,11 +4,14 @@ None of them uses a watermark: a line counts however late it comes, unless its o
 otherwise, so the results do not depend on arrival order or on where batches begin.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from termloom.operators.corpus import articles, distinct_lines, visible
+from termloom.operators.corpus import articles, distinct_lines, visible, with_doc_key
 from termloom.operators.counting import term_document_matrix
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.search import search_terms
@@ -25,18 +28,28 @@ from termloom.streaming.base import StreamJob, TableStreamJob, append_stateful
 class CorpusIngest(StreamJob):
     """Lands each line of each visible file in a table once, however often it is delivered."""
 
-    _SCHEMA = "path string, line_no long, category string, doc_key string, text string, "
-    _SCHEMA += "written_at timestamp"
+    _SCHEMA = (
+        "path string, line_no long, category string, doc_key string, text string, "
+        "written_at timestamp"
+    )
 
     def current(self) -> DataFrame:
         """``(path, line_no, category, doc_key, text, written_at)``."""
         return self.spark.read.schema(self._SCHEMA).parquet(storage.literal(f"{self.folder}/lines"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = distinct_lines(articles(stream.drop("loaded_at")))
+        arrived = visible(stream).drop("loaded_at")
+        thinned = arrived.mapInArrow(_drop_nearby_copies, arrived.schema)
+        lines = with_doc_key(distinct_lines(thinned))
         return lines.writeStream.format("parquet").option("path", f"{self.folder}/lines")
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's dropDuplicates has no map-side step, so a flood of copies would hit one task."""
+    for batch in batches:
+        yield batch.filter(~batch.select(["path", "line_no"]).to_pandas().duplicated().to_numpy())
+
+
 class MatrixStream(TableStreamJob):
     """Keeps the count matrix current. A batch stores only its own counts, which add to the rest."""
 

@@ -4,6 +4,7 @@ from itertools import accumulate, pairwise
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from termloom.plans.ordering import number_rows
 from termloom.plans.scratch import shared_folder, stage
 from termloom.plans.sizes import BROADCAST_SETTING
 from termloom.queries import matrix, retrieval, text
-from tests.support import bag, frame, plan_of, settings
+from termloom.sources import tables
+from tests.support import arrow_table, bag, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -57,6 +59,15 @@ def test_a_lookup_spreads_a_key_with_half_the_rows(spark, no_broadcasts, eight_p
     assert largest_share(lookup(facts, sizes, "doc_id", match_nulls=True)) < 0.3
 
 
+def test_a_lone_file_of_equal_rows_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SPREAD_FROM_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    lines = arrow_table([("a/1.txt", 1, "x")] * 20_000, "article_lines")
+    (tmp_path / "a b").mkdir()
+    pq.write_table(lines, tmp_path / "a b/article_lines.parquet")
+    assert largest_share(tables.Archive(spark, f"{tmp_path}/a b").corpus()) < 0.2
+
+
 def test_the_size_check_weighs_wide_values(spark):
     rows = spark.range(10).selectExpr("id", "map('k', array(repeat('x', 1000 + id))) AS wide")
     with settings(spark, {BROADCAST_SETTING: 5000}):
