@@ -13,8 +13,8 @@ def cross_validate(cells: DataFrame, categories: DataFrame, folds: int = 5) -> D
     """``(doc_id, fold, category, predicted, log_score)`` for every document with a category.
 
     A document's fold is its id modulo ``folds``, and it is judged by the model of the other folds.
-    Each such model is the overall counts less the fold's own, so the cells are counted once for
-    all of them. The models stay tables, which puts no limit on terms or categories.
+    One aggregate over the cells gives the counts of all these models. They stay tables, which puts
+    no limit on terms or categories.
     """
     fold = F.pmod("doc_id", F.lit(folds)).cast("int")
     labelled = checkpoint(lookup(cells, categories, "doc_id").withColumn("fold", fold))
@@ -48,6 +48,7 @@ def _training_sums(rows: DataFrame, keys: list[str], value: str, folds: int) ->
 def _classes(terms: DataFrame, training_documents: DataFrame) -> DataFrame:
     """``(fold, predicted, log_prior, smoothed_tokens)`` for each fold's training categories."""
     counts = terms.selectExpr("fold", "posexplode(counts) AS (place, category, n_tokens)")
+    # A term adds to the vocabulary size under its first category only.
     parts = counts.selectExpr("fold", "category", "n_tokens", "int(place = 0) AS n_terms")
     sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens", "n_terms")]
     parts = parts.unionByName(training_documents, allowMissingColumns=True)

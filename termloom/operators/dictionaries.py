@@ -20,9 +20,9 @@ def build_term_dictionary(
     Only the lexicon's stop list is used. The rows are laid out in id order.
     """
     totals = explode_words(visible(lines)).groupBy("word").agg(F.count("*").alias("total_freq"))
-    # One condition, so that the pattern is tried once per distinct word and not per occurrence.
-    is_term = F.when(F.col("total_freq") >= min_total, F.col("word")).alias("word")
-    recurring = totals.select(is_term, "total_freq").where(is_plain_word("word"))
+    # Tied to the total, the pattern cannot be pushed below the grouping to run on every occurrence.
+    word_if_recurring = F.when(F.col("total_freq") >= min_total, F.col("word"))
+    recurring = totals.withColumn("word", word_if_recurring).where(is_plain_word("word"))
     terms = remove_stopwords(recurring, lexicon).withColumnRenamed("word", "term")
     return number_rows(terms, ["term"], "term_id").select("term_id", "term", "total_freq")
 
@@ -30,10 +30,8 @@ def build_term_dictionary(
 def unlisted_documents(lines: DataFrame, doc_dictionary: DataFrame) -> DataFrame:
     """``(line_no, doc_key)`` to append for the documents not in the dictionary, in key order."""
     keys = articles(lines).select("doc_key").distinct()
-    listed = entry_ids(doc_dictionary, "doc_key", "doc_id")
-    # An outer join, as an anti join would be pushed below the grouping and shuffle every line.
-    missing = keys.join(listed, "doc_key", "left").where("doc_id IS NULL")
-    numbered = number_rows(missing.select("doc_key"), ["doc_key"], "place")
+    missing = keys.join(entry_ids(doc_dictionary, "doc_key", "doc_id"), "doc_key", "left_anti")
+    numbered = number_rows(missing, ["doc_key"], "place")
     last_line = doc_dictionary.agg(F.coalesce(F.max("line_no"), F.lit(0))).scalar()
     return numbered.select((F.col("place") + last_line).alias("line_no"), "doc_key")
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import comparable
@@ -59,17 +59,26 @@ def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> Dat
     if paired_terms:
         keys = keys.unionByName(_pair_keys(vectors.rows, paired_terms))
     keys = keys.where("weight > 0")
-    champions = top_per_group(keys, "key", [F.desc("weight"), "doc_id"], depth).selectExpr(
-        "key", "doc_id AS related_doc_id", "weight AS related_weight"
-    )
-    # With a broadcast of the champions, the matches are summed and ranked where they arise.
-    matches = lookup(keys.repartition("doc_id"), measured_table(champions), "key")
+    heaviest = top_per_group(keys, "key", [F.desc("weight"), "doc_id"], depth).drop("rank")
+    champions = measured_table(heaviest).renamed(doc_id="related_doc_id", weight="related_weight")
+    matches = lookup(_promising(keys, champions.rows, depth), champions, "key")
     shortlist = _partial_cosines(matches, depth + _SPARE_CANDIDATES).drop("score", "rank")
     compared = with_cosine(shortlist, vectors, "doc_id", "related_doc_id")
     best = top_per_group(compared, "doc_id", [comparable("cosine").desc(), "related_doc_id"], k)
     return best.select("doc_id", "rank", "related_doc_id", "cosine")
 
 
+def _promising(keys: DataFrame, champions: DataFrame, depth: int) -> DataFrame:
+    """Drop a document's keys whose best champion scores below the whole list of another key."""
+    ranges = champions.groupBy("key").agg(
+        F.expr("max(related_weight) AS best"),
+        F.expr(f"if(count(*) = {depth}, min(related_weight), 0) AS last"),
+    )
+    assured = F.max(F.expr("weight * last")).over(Window.partitionBy("doc_id"))
+    bounded = lookup(keys, ranges, "key").withColumn("assured", assured)
+    return bounded.where("weight * best >= assured").select(keys.columns)
+
+
 def _pair_keys(vectors: DataFrame, n_terms: int) -> DataFrame:
     """A key for each two of a vector's last, and so heaviest, ``n_terms`` terms."""
     places = f"sequence(greatest(size(weights) - {n_terms}, 0), size(weights) - 1)"

@@ -41,10 +41,13 @@ def similar_originals(cells: DataFrame, min_cosine: float = 0.9) -> tuple[DataFr
     Of documents with equal vectors only the lowest, their original, takes part in the search.
 
     The search is prefix filtering (Bayardo et al., 2007) taken to two terms. Read a vector from
-    its rarest term on. If p and q are the first two terms it shares with another, only p and the
-    terms from q on add to their cosine, so these must hold ``min_cosine`` squared of its mass. Few
-    pairs (p, q) pass that test, both terms are rare, and only documents with such a pair in common
-    are compared.
+    its rarest term on, and call squared weight mass. If p and q are the first two terms it shares
+    with another, only p and the terms from q on add to their cosine, so these must hold
+    ``min_cosine`` squared of its mass. Few pairs (p, q) pass that test, both terms are rare, and
+    only documents with such a pair in common are compared.
+
+    The terms that can be p are a vector's leading terms. A wide vector, one with many of them,
+    would have too many pairs, and is matched with all others by p alone.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
