@@ -16,3 +16,9 @@ def computed_once(value: Column) -> Column:
 def array_sum(values: Column | str) -> Column:
     """The sum of an array of doubles; zero for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def softmax(values: Column | str) -> Column:
+    """The exponentials of a short array of doubles, scaled to sum to 1."""
+    odds = F.transform(values, lambda value: F.exp(value - F.array_max(values)))
+    return F.zip_with(odds, F.array_repeat(array_sum(odds), F.size(values)), lambda a, b: a / b)

@@ -43,13 +43,12 @@ def fetch_for_model(rows: DataFrame, width: int) -> pa.Table:
     fetched = rows.limit(min(limit + 1, 2**31 - 1)).toArrow()
     if fetched.num_rows > limit:
         raise ModelTooLargeError(
-            f"more than {limit} values of {rows.columns[0]} for a model {width} wide: "
-            f"prune or hash the vocabulary first, or raise {MODEL_SETTING}"
+            f"{MODEL_SETTING} allows {limit} values of {rows.columns[0]} in a model {width} wide"
         )
     return fetched
 
 
-def model_terms(vectors: DataFrame, width: int) -> np.ndarray:
+def _model_terms(vectors: DataFrame, width: int) -> np.ndarray:
     """The sorted distinct ``term_ids``. A term's place among them is its column in the model."""
     terms = vectors.select(F.explode("term_ids").alias("term_id")).distinct()
     return np.sort(fetch_for_model(terms, width)["term_id"].to_numpy())
@@ -92,7 +91,8 @@ class Block:
 class BlockMatrix:
     """The rows ``(<id_column>, term_ids, weights)``, for models of ``width`` numbers per term.
 
-    Use it as a context manager: the blocks are cached for the passes inside the ``with``.
+    Use it as a context manager: the blocks are cached for the passes inside the ``with``. Raises
+    :class:`ModelTooLargeError` if there are too many terms for such a model.
     """
 
     def __init__(self, vectors: DataFrame, width: int, id_column: str = "doc_id"):
@@ -106,7 +106,7 @@ class BlockMatrix:
         self.n_rows = size["rows"]
         self._n_tasks = max(1, min(size["partitions"], size["entries"] // _MIN_ENTRIES_PER_TASK))
         self._packed = packed.coalesce(self._n_tasks)
-        self.term_ids = model_terms(packed, width)
+        self.term_ids = _model_terms(packed, width)
         self._shared_terms = self.spark.sparkContext.broadcast(self.term_ids)
 
     def __enter__(self) -> "BlockMatrix":
@@ -156,10 +156,10 @@ class BlockMatrix:
 
         return self._packed.mapInArrow(map_partition, schema)
 
-    def per_term(self, model: np.ndarray, name: str) -> DataFrame:
-        """A (k, terms) model as a table ``(term_id, <name>)`` with an array of k per term."""
-        table = pa.table({"term_id": self.term_ids, name: list_column(model.T)})
-        return self.spark.createDataFrame(table, f"term_id long, {name} array<double>")
+    def per_term(self, model: np.ndarray) -> DataFrame:
+        """A (k, terms) model as a table ``(term_id, numbers)`` with an array of k per term."""
+        table = pa.table({"term_id": self.term_ids, "numbers": list_column(model.T)})
+        return self.spark.createDataFrame(table, "term_id long, numbers array<double>")
 
 
 def _gram_step(block: Block, directions: np.ndarray) -> np.ndarray:

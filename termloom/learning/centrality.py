@@ -37,8 +37,8 @@ def _by_conjugate_gradients(links: DataFrame, damping: float, tolerance: float)
     with BlockMatrix(incidence, 2, id_column="low") as matrix:
         degrees = matrix.total(_column_sums, None, len(matrix.term_ids))
         scores = degrees * _solve(matrix, degrees, damping, tolerance) if matrix.n_rows else degrees
-    results = matrix.per_term(np.stack([degrees, scores]), "result")
-    return results.selectExpr("term_id", "bigint(result[0]) AS degree", "result[1] AS score")
+    results = matrix.per_term(np.stack([degrees, scores]))
+    return results.selectExpr("term_id", "bigint(numbers[0]) AS degree", "numbers[1] AS score")
 
 
 def _by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:

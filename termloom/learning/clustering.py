@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.errors import NotConvergedError
+from termloom.errors import ModelTooLargeError, NotConvergedError
 from termloom.learning.blocks import Block, BlockMatrix
-from termloom.plans.scratch import checkpoint
+from termloom.learning.tables import TableMatrix, each, scaled_by
+from termloom.plans.scratch import checkpoint, stage
 
 _MAX_PASSES = 500
 
@@ -35,18 +36,20 @@ def cluster_documents(vectors: DataFrame, k: int = 5, max_unsettled: float = 0.0
     Passes go on until no more than ``max_unsettled`` of the documents have a closer centre than
     their own. Only too few distinct vectors lead to fewer clusters.
     """
-    with BlockMatrix(vectors, 2 * k) as matrix:
-        assigning, centres = _fit(matrix, k, max_unsettled)
-        schema = "doc_id long, place long, cosine double"
-        members = checkpoint(matrix.map(_memberships, (assigning, centres), schema))
+    try:
+        with BlockMatrix(vectors, 2 * k) as matrix:
+            model = _fit(matrix, k, max_unsettled)
+            schema = "doc_id long, place long, cosine double"
+            members = checkpoint(matrix.map(_memberships, model, schema))
+        centres = matrix.per_term(model[1])
+    except ModelTooLargeError:
+        members, centres = _fit_by_joins(TableMatrix(vectors), k, max_unsettled)
 
     lowest = members.groupBy("place").agg(F.min("doc_id").alias("doc_id")).collect()
     places = [row.place for row in sorted(lowest, key=lambda row: row.doc_id)]
     cluster_id = F.array_position(F.lit(places).cast("array<long>"), F.col("place").cast("long"))
     cluster_id = cluster_id.cast("int").alias("cluster_id")
-    weights = matrix.per_term(centres, "weights").select(
-        "term_id", F.posexplode("weights").alias("place", "weight")
-    )
+    weights = centres.selectExpr("term_id", "posexplode(numbers) AS (place, weight)")
     return Clustering(
         members.select("doc_id", cluster_id, "cosine"),
         weights.where("weight != 0").select(cluster_id, "term_id", "weight"),
@@ -117,3 +120,29 @@ def _memberships(block: Block, model: tuple[np.ndarray, np.ndarray]) -> dict:
 
 def _pick(cosines: np.ndarray, places: np.ndarray) -> np.ndarray:
     return cosines[places, np.arange(len(places))]
+
+
+def _fit_by_joins(matrix: TableMatrix, k: int, max_unsettled: float) -> tuple[DataFrame, DataFrame]:
+    """The same passes with members and centres as tables."""
+    documents = matrix.entries.select("doc_id").distinct()
+    members = documents.withColumn("place", F.pmod("doc_id", F.lit(k)))
+    for _ in range(_MAX_PASSES):
+        sums = matrix.combine(members.select("doc_id", each("int(place = {i})", k)), k)
+        centres = scaled_by(sums, "sqrt(sum(numbers[{i}] * numbers[{i}]))", k)
+        cosines = matrix.project(centres, k).join(members, "doc_id")
+        judged = stage(cosines.withColumn("cosine", F.expr("numbers[place]")))
+
+        is_unsettled = F.expr("array_max(numbers) - cosine") > _MIN_GAIN
+        unsettled, taken, farthest = judged.agg(
+            F.avg(is_unsettled.cast("int")),
+            F.collect_set("place"),
+            F.min(F.struct("cosine", "doc_id")),
+        ).first()
+        if unsettled > max_unsettled:
+            move = F.when(is_unsettled, F.expr("array_position(numbers, array_max(numbers)) - 1"))
+        elif len(taken) < k and farthest.cosine < _SAME_DIRECTION:
+            move = F.when(F.col("doc_id") == farthest.doc_id, min(set(range(k)) - set(taken)))
+        else:
+            return judged, centres
+        members = judged.select("doc_id", move.otherwise(F.col("place")).alias("place"))
+    raise NotConvergedError(f"clusters still change after {_MAX_PASSES} passes")

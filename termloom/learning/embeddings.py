@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum
 from termloom.functions.scores import comparable
-from termloom.learning.blocks import BlockMatrix, fetch_for_model
-from termloom.learning.svd import row_coordinates, svd_width, truncated_svd
+from termloom.learning.blocks import fetch_for_model
+from termloom.learning.svd import latent_semantic_analysis
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.neighbours import term_neighbours
 from termloom.operators.pruning import keep_terms
@@ -51,19 +51,23 @@ def term_embeddings(
     by_chance = F.col("total") * F.pow("context_total", _CONTEXT_SMOOTHING) / all_contexts
     information = F.greatest(F.log(F.col("together") / by_chance), F.lit(0.0)).alias("weight")
 
-    # A row has one entry per context term, so the vocabulary bounds it.
+    # Each term is treated as a document of its contexts, which the vocabulary bounds.
     entries = lookup(lookup(counts, margins, "term_id"), contexts, "context_id")
     row = F.collect_list(F.struct("context_id", information)).alias("row")
-    rows = entries.groupBy("term_id").agg(row)
-    rows = rows.selectExpr("term_id", "row.context_id AS term_ids", "row.weight AS weights")
-    with BlockMatrix(rows, svd_width(dimensions), id_column="term_id") as matrix:
-        n_contexts = len(matrix.term_ids)
-        values, directions = truncated_svd(matrix.gram, n_contexts, dimensions, _SVD_TOLERANCE)
-
-    located = row_coordinates(matrix, directions / np.sqrt(values)[:, np.newaxis])
-    norm = F.sqrt(array_sum(F.expr("transform(coordinates, x -> x * x)")))
-    vector = "transform(coordinates, x -> float(if(norm > 0, x / norm, 0))) AS vector"
-    return located.withColumn("norm", norm).selectExpr("row_id AS term_id", vector)
+    rows = (
+        entries.groupBy("term_id")
+        .agg(row)
+        .selectExpr("term_id AS doc_id", "row.context_id AS term_ids", "row.weight AS weights")
+    )
+    space = latent_semantic_analysis(rows, dimensions, _SVD_TOLERANCE)
+
+    # Terms and contexts each take the square root of a singular value.
+    roots = F.lit(np.sqrt(space.singular_values).tolist()).cast("array<double>")
+    halved = F.zip_with("coordinates", roots, lambda coordinate, root: coordinate / root)
+    located = space.documents.withColumn("numbers", halved)
+    norm = F.sqrt(array_sum(F.expr("transform(numbers, x -> x * x)")))
+    vector = "transform(numbers, x -> float(if(norm > 0, x / norm, 0))) AS vector"
+    return located.withColumn("norm", norm).selectExpr("doc_id AS term_id", vector)
 
 
 def related_terms(embeddings: DataFrame, wanted: DataFrame, k: int = 5) -> DataFrame:

@@ -11,16 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import array_sum
+from termloom.errors import ModelTooLargeError
+from termloom.functions.arrays import array_sum, softmax
 from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model
 from termloom.learning.optimize import minimize
+from termloom.learning.tables import TableMatrix, each
 from termloom.operators.vectors import unit_vectors
 from termloom.plans.joins import lookup, measured_table
-from termloom.plans.scratch import checkpoint
+from termloom.plans.scratch import checkpoint, stage
 from termloom.sources.tables import write_table
 
-# A category takes a coefficient per term. It is budgeted at this many before the terms are known.
-_MIN_NUMBERS_PER_CATEGORY = 1 << 14
+# In the table form of a model, the intercepts are the coefficients of a term that no matrix has.
+_CONSTANT_TERM = -(2**63)
 
 _TERMS = "term_id long, idf double, coefficients array<double>"
 _CATEGORIES = "place int, category string, intercept double"
@@ -66,14 +68,9 @@ class LogisticModel:
         documents = weighted.groupBy("doc_id").agg(
             F.array(*logits).cast("array<double>").alias("logits"), F.expr(f"{norm} AS norm")
         )
-        odds = documents.where("norm > 0").selectExpr(
-            "doc_id", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds"
-        )
         names = F.lit([row.category for row in classes]).cast("array<string>")
-        spread = odds.withColumn("all_odds", array_sum("odds")).select(
-            "doc_id", "all_odds", F.inline(F.arrays_zip(names, "odds")).alias("category", "odds")
-        )
-        return spread.selectExpr("doc_id", "category", "odds / all_odds AS probability")
+        chances = F.inline(F.arrays_zip(names, softmax("logits"))).alias("category", "probability")
+        return documents.where("norm > 0").select("doc_id", chances)
 
 
 def fit_logistic(
@@ -92,16 +89,20 @@ def fit_logistic(
     weights = measured_table(idf)
     vectors = unit_vectors(lookup(cells, weights, "term_id"))
     training = checkpoint(lookup(vectors, categories, "doc_id", skewed=False))
-    classes = fetch_for_model(training.groupBy("category").count(), _MIN_NUMBERS_PER_CATEGORY)
+    classes = fetch_for_model(training.groupBy("category").count(), width=2)
     names, sizes = classes.sort_by("category").columns
 
     label = F.array_position(F.lit(names.to_pylist()).cast("array<string>"), F.col("category")) - 1
-    with BlockMatrix(training.withColumn("label", label), len(names), "label") as matrix:
-        coefficients, intercepts = _fit(matrix, sizes.to_numpy(), penalty, tolerance)
+    training = training.withColumn("label", label)
+    try:
+        with BlockMatrix(training, len(names), "label") as matrix:
+            coefficients, intercepts = _fit(matrix, sizes.to_numpy(), penalty, tolerance)
+        fitted = checkpoint(matrix.per_term(coefficients))
+    except ModelTooLargeError:
+        fitted, intercepts = _fit_by_joins(training, sizes.to_numpy(), penalty, tolerance)
 
-    fitted = checkpoint(matrix.per_term(coefficients, "fitted"))
     terms = lookup(weights.rows, fitted, "term_id", "left").selectExpr(
-        "term_id", "idf", f"coalesce(fitted, array_repeat(0D, {len(names)})) AS coefficients"
+        "term_id", "idf", f"coalesce(numbers, array_repeat(0D, {len(names)})) AS coefficients"
     )
     classes = pa.table({"place": np.arange(len(names)), "category": names, "intercept": intercepts})
     return LogisticModel(terms, cells.sparkSession.createDataFrame(classes, _CATEGORIES))
@@ -142,3 +143,48 @@ def _gradient_and_loss(block: Block, model: np.ndarray) -> np.ndarray:
     errors = np.exp(logits) - is_label
     gradient = np.hstack([block.combine(errors), errors.sum(axis=1, keepdims=True)])
     return np.append(gradient, -logits[is_label].sum())
+
+
+def _fit_by_joins(
+    training: DataFrame, sizes: np.ndarray, penalty: float, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Accelerated gradient descent with the coefficients as a table.
+
+    No weight is negative, so half the row sums of the Gram matrix bound the loss's curvature. That
+    gives every term a step size that is safe without a line search. The momentum starts afresh
+    whenever it has carried the model uphill (O'Donoghue and Candès, 2015).
+    """
+    k, n_docs, labels = len(sizes), sizes.sum(), training.select("doc_id", "label")
+    constant = {"term_ids": _CONSTANT_TERM, "weights": 1.0}
+    extended = training.withColumns({name: F.array_append(name, x) for name, x in constant.items()})
+    matrix, is_constant = TableMatrix(extended), F.col("term_id") == _CONSTANT_TERM
+
+    start = F.when(is_constant, F.lit(np.log(sizes / n_docs).tolist())).otherwise(each("0", k))
+    state = matrix.combine(extended.withColumn("numbers", F.array(array_sum("weights"))), 1).select(
+        "term_id",
+        F.when(is_constant, 0.0).otherwise(2 * penalty).alias("decay"),
+        F.expr(f"numbers[0] / {2 * n_docs} + {2 * penalty}D AS curvature"),
+        start.alias("numbers"),
+        start.alias("last"),
+    )
+    gradient = each(f"sums[{{i}}] / {n_docs} + decay * numbers[{{i}}]", k, "gradient")
+    stepped = each("numbers[{i}] - gradient[{i}] / curvature", k, "stepped")
+    steps_downhill = 0
+    while True:
+        chances = matrix.project(state, k).withColumn("numbers", softmax("numbers"))
+        error = each("numbers[{i}] - int(label = {i})", k)
+        sums = matrix.combine(chances.join(labels, "doc_id").select("doc_id", error), k)
+        state = state.join(sums.toDF("term_id", "sums"), "term_id")
+        state = stage(state.select("*", gradient).select("*", stepped))
+
+        length, climb = state.agg(
+            F.sqrt(F.sum(array_sum(each("gradient[{i}] * gradient[{i}]", k)))),
+            F.sum(array_sum(each("gradient[{i}] * (stepped[{i}] - last[{i}])", k))),
+        ).first()
+        if length <= 2 * penalty * tolerance:
+            intercepts = np.array(state.where(is_constant).first().numbers)
+            return state.select("term_id", "numbers"), intercepts
+        steps_downhill = 0 if climb > 0 else steps_downhill + 1
+        momentum = steps_downhill / (steps_downhill + 3)
+        ahead = each(f"stepped[{{i}}] + {momentum}D * (stepped[{{i}}] - last[{{i}}])", k)
+        state = state.select("term_id", "decay", "curvature", ahead, F.col("stepped").alias("last"))

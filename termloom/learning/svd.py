@@ -7,8 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.errors import NotConvergedError
+from termloom.errors import ModelTooLargeError, NotConvergedError
 from termloom.learning.blocks import Block, BlockMatrix, list_column
+from termloom.learning.tables import TableMatrix, each, mixed
+from termloom.plans.scratch import stage
 
 _EXTRA_DIRECTIONS = 10
 _BLOCKS_BEFORE_RESTART = 8
@@ -22,22 +24,30 @@ _RANK_CUTOFF = 1e-12
 class LatentSpace:
     """``(component, term_id, singular_value, loading)`` and ``(doc_id, coordinates)``."""
 
+    singular_values: np.ndarray
     loadings: DataFrame
     documents: DataFrame
 
 
-def latent_semantic_analysis(vectors: DataFrame, k: int = 10) -> LatentSpace:
+def latent_semantic_analysis(
+    vectors: DataFrame, k: int = 10, tolerance: float = 0.01
+) -> LatentSpace:
     """The ``k`` strongest dimensions of the uncentred vectors, or as many as they span."""
-    with BlockMatrix(vectors, svd_width(k)) as matrix:
-        values, directions = truncated_svd(matrix.gram, len(matrix.term_ids), k)
-    loadings = matrix.per_term(directions, "loadings").select(
-        "term_id", F.posexplode("loadings").alias("place", "loading")
-    )
-    value = F.lit(values.tolist()).cast("array<double>")[F.col("place")].alias("singular_value")
-    return LatentSpace(
-        loadings.select(F.expr("place + 1 AS component"), "term_id", value, "loading"),
-        row_coordinates(matrix, directions).toDF("doc_id", "coordinates"),
+    try:
+        with BlockMatrix(vectors, svd_width(k)) as blocks:
+            values, directions = truncated_svd(blocks.gram, len(blocks.term_ids), k, tolerance)
+        terms = blocks.per_term(directions)
+        documents = blocks.map(_coordinates, directions, "doc_id long, numbers array<double>")
+    except ModelTooLargeError:
+        matrix = TableMatrix(vectors)
+        values, terms = _svd_by_joins(matrix, k, tolerance)
+        documents = matrix.project(terms, len(values))
+
+    value = F.lit(values.tolist()).cast("array<double>")[F.col("pos")].alias("singular_value")
+    loadings = terms.selectExpr("term_id", "posexplode(numbers) AS (pos, loading)").select(
+        F.expr("pos + 1 AS component"), "term_id", value, "loading"
     )
+    return LatentSpace(values, loadings, documents.toDF("doc_id", "coordinates"))
 
 
 def svd_width(k: int) -> int:
@@ -46,7 +56,7 @@ def svd_width(k: int) -> int:
 
 
 def truncated_svd(
-    gram: Callable[[np.ndarray], np.ndarray], n_terms: int, k: int, tolerance: float = 0.01
+    gram: Callable[[np.ndarray], np.ndarray], n_terms: int, k: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest singular values, and their right singular vectors as rows.
 
@@ -78,21 +88,50 @@ def truncated_svd(
     raise NotConvergedError(f"singular vectors still move after {_MAX_PASSES} passes")
 
 
-def row_coordinates(matrix: BlockMatrix, directions: np.ndarray) -> DataFrame:
-    """``(row_id, coordinates)``: every row's dot product with each of ``directions``."""
-    return matrix.map(_coordinates, directions, "row_id long, coordinates array<double>")
+def _svd_by_joins(matrix: TableMatrix, k: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
+    """Subspace iteration. Only the directions' dot products with each other leave the executors."""
+    width = svd_width(k)
+    terms = matrix.entries.select("term_id").distinct()
+    directions = terms.select("term_id", each("hash(term_id, {i}) / 2e9", width))
+    for _ in range(_MAX_PASSES):
+        images = matrix.combine(matrix.project(directions, width), width)
+        both = stage(directions.join(images.toDF("term_id", "images"), "term_id"))
+        whitening = _whitening(_dot_products(both, "numbers", "numbers", width))
+        reduced = whitening @ _dot_products(both, "numbers", "images", width) @ whitening.T
+        squares, mixes = np.linalg.eigh(reduced)
+        kept = np.flatnonzero(squares > _RANK_CUTOFF * squares[-1])[::-1]
+        squares, mixes = squares[kept], mixes.T[kept] @ whitening
+
+        # An image's squared length exceeds its squared eigenvalue by the squared residual.
+        image_squares = np.diag(mixes @ _dot_products(both, "images", "images", width) @ mixes.T)
+        if (image_squares <= (1 + tolerance**2) * squares**2)[:k].all():
+            return np.sqrt(squares[:k]), both.select("term_id", mixed("numbers", mixes[:k]))
+        directions = both.select("term_id", mixed("images", mixes / squares[:, np.newaxis]))
+        width = len(mixes)
+    raise NotConvergedError(f"singular vectors still move after {_MAX_PASSES} passes")
+
+
+def _dot_products(table: DataFrame, left: str, right: str, width: int) -> np.ndarray:
+    spread = table.selectExpr(f"posexplode({left})", right).groupBy("pos")
+    rows = spread.agg(each(f"sum(col * {right}[{{i}}])", width)).collect()
+    return np.array([row.numbers for row in sorted(rows)])
 
 
 def _coordinates(block: Block, directions: np.ndarray) -> dict:
-    return {"row_id": block.row_ids, "coordinates": list_column(block.project(directions).T)}
+    return {"doc_id": block.row_ids, "numbers": list_column(block.project(directions).T)}
 
 
 def _orthonormalize(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows spanning what ``rows`` add to ``basis``. Apply twice for full accuracy."""
     rows = rows - (rows @ basis.T) @ basis
-    squares, mixes = np.linalg.eigh(rows @ rows.T)
+    return _whitening(rows @ rows.T) @ rows
+
+
+def _whitening(products: np.ndarray) -> np.ndarray:
+    """The mixes that make orthonormal rows of rows with these dot ``products``."""
+    squares, mixes = np.linalg.eigh(products)
     kept = squares > _RANK_CUTOFF * squares.max(initial=0.0)
-    return (mixes[:, kept] / np.sqrt(squares[kept])).T @ rows
+    return (mixes[:, kept] / np.sqrt(squares[kept])).T
 
 
 def _largest_entry_positive(vectors: np.ndarray) -> np.ndarray:

@@ -1,0 +1,56 @@
+"""A sparse matrix for models too large to be sent to every task.
+
+Here a model is a table with an array ``numbers`` per term or per row, and a product is a join and
+a sum. That has no size limit, but shuffles in every pass, so the algorithms turn to it only when
+:class:`~termloom.learning.blocks.BlockMatrix` refuses their vocabulary.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import array_sum
+from termloom.operators.vectors import vector_entries
+from termloom.plans.joins import lookup
+from termloom.plans.scratch import stage
+
+
+class TableMatrix:
+    """The rows ``(doc_id, term_ids, weights)`` as a stored table of entries."""
+
+    def __init__(self, vectors: DataFrame):
+        self.entries = stage(vector_entries(vectors.select("doc_id", "term_ids", "weights")))
+
+    def project(self, directions: DataFrame, width: int) -> DataFrame:
+        """Every row's dot products with ``(term_id, numbers)``, as ``(doc_id, numbers)``."""
+        return self._multiply(directions, "term_id", "doc_id", width)
+
+    def combine(self, factors: DataFrame, width: int) -> DataFrame:
+        """The rows summed with the factors ``(doc_id, numbers)``, as ``(term_id, numbers)``."""
+        return self._multiply(factors, "doc_id", "term_id", width)
+
+    def _multiply(self, dense: DataFrame, source: str, target: str, width: int) -> DataFrame:
+        joined = lookup(self.entries, dense.select(source, "numbers"), source)
+        return joined.groupBy(target).agg(each("sum(weight * numbers[{i}])", width))
+
+
+def each(template: str, width: int, name: str = "numbers") -> Column:
+    """The array of a SQL expression taken for ``{i}`` from 0 to ``width - 1``."""
+    elements = ", ".join(template.format(i=i) for i in range(width))
+    return F.expr(f"array({elements})").cast("array<double>").alias(name)
+
+
+def mixed(column: str, mixes: np.ndarray) -> Column:
+    """A small matrix times the array in ``column``, as ``numbers``."""
+    rows = F.from_json(F.lit(json.dumps(mixes.tolist())), "array<array<double>>")
+    products = F.transform(rows, lambda row: F.zip_with(row, column, lambda a, b: a * b))
+    return F.transform(products, lambda terms: array_sum(terms)).alias("numbers")
+
+
+def scaled_by(table: DataFrame, total: str, width: int) -> DataFrame:
+    """``numbers`` divided, place by place, by the aggregate ``total``, where that is not zero."""
+    table = stage(table)
+    totals = np.array(table.agg(each(total, width)).first().numbers)
+    return table.withColumn("numbers", mixed("numbers", np.diag(1 / np.where(totals, totals, 1))))

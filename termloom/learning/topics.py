@@ -11,8 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.errors import ModelTooLargeError
+from termloom.functions.arrays import array_sum, softmax
 from termloom.learning.blocks import Block, BlockMatrix, list_column
-from termloom.learning.svd import svd_width, truncated_svd
+from termloom.learning.svd import latent_semantic_analysis, svd_width, truncated_svd
+from termloom.learning.tables import each, mixed, scaled_by
+from termloom.operators.vectors import document_vectors
+from termloom.plans.joins import lookup
+from termloom.plans.scratch import stage
 
 _UPDATES_PER_DOCUMENT = 8
 _START_TOLERANCE = 0.05
@@ -43,6 +49,21 @@ def fit_topics(
     entries = F.collect_list(F.struct("term_id", "freq")).alias("entries")
     bags = cells.repartition("doc_id").groupBy("doc_id").agg(entries)
     bags = bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights")
+    try:
+        terms, mixes = _fit(bags, k, topic_prior, term_prior, min_gain)
+    except ModelTooLargeError:
+        terms, mixes = _fit_by_joins(cells, k, topic_prior, term_prior, min_gain)
+    return Topics(_by_topic(terms).select("topic", "term_id", "probability"), _by_topic(mixes))
+
+
+def _by_topic(rows: DataFrame) -> DataFrame:
+    spread = rows.select(rows.columns[0], F.posexplode("numbers").alias("topic", "probability"))
+    return spread.withColumn("topic", F.expr("topic + 1"))
+
+
+def _fit(
+    bags: DataFrame, k: int, topic_prior: float, term_prior: float, min_gain: float
+) -> tuple[DataFrame, DataFrame]:
     with BlockMatrix(bags, svd_width(k)) as matrix:
         topics = _shares(_first_counts(matrix, k) + term_prior, axis=1)
         fit, gain = -np.inf, np.inf
@@ -52,15 +73,8 @@ def fit_topics(
             topics = _shares(counts + term_prior, axis=1)
             per_token = log_likelihood / counts.sum()
             fit, gain = per_token, per_token - fit
-
-    mixes = matrix.map(_mixes, (topics, topic_prior), "doc_id long, shares array<double>")
-    terms = _by_topic(matrix.per_term(topics, "shares"))
-    return Topics(terms.select("topic", "term_id", "probability"), _by_topic(mixes))
-
-
-def _by_topic(rows: DataFrame) -> DataFrame:
-    spread = rows.select(rows.columns[0], F.posexplode("shares").alias("topic", "probability"))
-    return spread.withColumn("topic", F.expr("topic + 1"))
+    mixes = matrix.map(_mixes, (topics, topic_prior), "doc_id long, numbers array<double>")
+    return matrix.per_term(topics), mixes
 
 
 def _shares(amounts: np.ndarray, axis: int) -> np.ndarray:
@@ -79,11 +93,19 @@ def _first_counts(matrix: BlockMatrix, k: int) -> np.ndarray:
         total = matrix.total(_presence_gram, directions * scale, directions.size)
         return total.reshape(directions.shape) * scale
 
-    # The first direction is mere term frequency. The others span a simplex, a corner per topic.
     values, directions = truncated_svd(gram, n_terms, k, _START_TOLERANCE)
-    whitened = (directions * scale * np.sqrt(matrix.n_rows) / values[:, np.newaxis])[1:]
-    corners = np.linalg.qr(np.eye(k) - 1 / k).Q[:, : len(whitened)]
-    return matrix.total(_split_counts, corners @ whitened, k * n_terms).reshape(k, n_terms)
+    corners = _corners(values, k, matrix.n_rows) @ directions * scale
+    return matrix.total(_split_counts, corners, k * n_terms).reshape(k, n_terms)
+
+
+def _corners(singular_values: np.ndarray, k: int, n_docs: int) -> np.ndarray:
+    """Mixes of the singular vectors that point to the corners of a simplex, one for each topic.
+
+    The first vector is mere term frequency and is left out. The others get equal spread.
+    """
+    simplex = np.linalg.qr(np.eye(k) - 1 / k).Q[:, : k - 1]
+    padded = np.hstack([np.zeros((k, 1)), simplex])[:, : len(singular_values)]
+    return padded * np.sqrt(n_docs) / singular_values
 
 
 def _presence(block: Block) -> Block:
@@ -124,4 +146,31 @@ def _counts_and_likelihood(block: Block, model: tuple[np.ndarray, float]) -> np.
 
 
 def _mixes(block: Block, model: tuple[np.ndarray, float]) -> dict:
-    return {"doc_id": block.row_ids, "shares": list_column(_infer(block, *model)[1].T)}
+    return {"doc_id": block.row_ids, "numbers": list_column(_infer(block, *model)[1].T)}
+
+
+def _fit_by_joins(
+    cells: DataFrame, k: int, topic_prior: float, term_prior: float, min_gain: float
+) -> tuple[DataFrame, DataFrame]:
+    """Expectation maximisation with topics and mixes as tables, from the same kind of start."""
+    space = latent_semantic_analysis(document_vectors(cells), k, _START_TOLERANCE)
+    documents = cells.select("doc_id").distinct()
+    pulls = mixed("coordinates", _corners(space.singular_values, k, documents.count()))
+    located = documents.join(space.documents.select("doc_id", pulls), "doc_id", "left")
+    mixes = located.withColumn("numbers", softmax(F.coalesce("numbers", each("0", k))))
+    shares, fit = stage(lookup(cells, mixes, "doc_id")), -np.inf
+
+    while True:
+        counts = "sum(freq * numbers[{i}])"
+        smoothed = shares.groupBy("term_id").agg(each(f"{counts} + {term_prior}D", k))
+        topics = scaled_by(smoothed, "sum(numbers[{i}])", k)
+        mix = f"({counts} + {topic_prior}D) / (sum(freq) + {k * topic_prior}D)"
+        mixes = stage(shares.groupBy("doc_id").agg(each(mix, k)))
+
+        both = lookup(lookup(cells, mixes.toDF("doc_id", "mix"), "doc_id"), topics, "term_id")
+        both = both.withColumn("chance", array_sum(each("mix[{i}] * numbers[{i}]", k)))
+        share = each("mix[{i}] * numbers[{i}] / chance", k)
+        shares = stage(both.select("term_id", "doc_id", "freq", "chance", share))
+        last_fit, fit = fit, shares.selectExpr("sum(freq * ln(chance)) / sum(freq)").first()[0]
+        if fit - last_fit < min_gain:
+            return topics, mixes

@@ -13,8 +13,12 @@ from termloom.learning import blocks, embeddings
 from termloom.learning.blocks import MODEL_SETTING, BlockMatrix
 from termloom.learning.centrality import term_centrality
 from termloom.learning.clustering import cluster_documents
+from termloom.learning.logistic import fit_logistic
 from termloom.learning.svd import latent_semantic_analysis, truncated_svd
 from termloom.learning.topics import fit_topics
+from termloom.operators.vectors import document_vectors
+from termloom.operators.weighting import idf_per_term
+from termloom.plans.scratch import checkpoint
 from termloom.queries import analysis, models, sql
 from termloom.queries.inputs import Inputs
 from tests.support import bag, dense_vectors, frame, lexicon_of, settings, sql_rows, write_files
@@ -31,6 +35,17 @@ def planted_cells(n_docs=300, n_themes=3):
     return cells
 
 
+@pytest.fixture(params=["dense", "joins"])
+def either_way(request, monkeypatch):
+    """Runs a test as it is, and again as if its vocabulary were too large for a dense model."""
+
+    def refuse(*_):
+        raise ModelTooLargeError
+
+    if request.param == "joins":
+        monkeypatch.setattr(blocks, "_model_terms", refuse)
+
+
 def grid(rows, index, columns, values):
     return rows.toPandas().pivot(index=index, columns=columns, values=values)
 
@@ -77,7 +92,7 @@ def test_latent_dimensions_and_saved_coordinates(spark, data_dir, tmp_path):
     np.testing.assert_allclose(coordinates, vectors @ directions.T, atol=1e-9)
 
 
-def test_there_are_no_more_components_than_the_rank(spark):
+def test_there_are_no_more_components_than_the_rank(spark, either_way):
     rows = [(1, [7, 9], [0.6, 0.8]), (2, [7, 9], [0.6, 0.8]), (3, [8, 9], [1.0, 0.0])]
     loadings = latent_semantic_analysis(frame(spark, rows, VECTORS)).loadings
     values = dict(loadings.select("component", "singular_value").collect())
@@ -108,8 +123,20 @@ def test_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp_path)
     np.testing.assert_allclose(saved.reindex(columns=term_ids).fillna(0), centres_of(members))
 
 
+def test_both_ways_to_cluster_and_to_reduce_agree(spark):
+    vectors = checkpoint(document_vectors(frame(spark, planted_cells(n_docs=120))))
+
+    def fit():
+        members = cluster_documents(vectors, k=2).documents.select("doc_id", "cluster_id")
+        return bag(members), latent_semantic_analysis(vectors, k=3).singular_values
+
+    members, values = fit()
+    with settings(spark, {MODEL_SETTING: 8}):
+        assert fit() == (members, pytest.approx(values, rel=0.001))
+
+
 @pytest.mark.parametrize("n_distinct", [1, 3, 5])
-def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, n_distinct):
+def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, either_way, n_distinct):
     rows = [(5 * n, [n % n_distinct], [1.0]) for n in range(15)]
     found = cluster_documents(frame(spark, rows, VECTORS)).documents
     assert bag(found) == bag((5 * n, n % n_distinct + 1, 1.0) for n in range(15))
@@ -130,21 +157,19 @@ def test_centrality_solves_its_equation(spark, data_dir):
     np.testing.assert_allclose(found.score, exact, rtol=0.001)
 
 
-@pytest.mark.parametrize("model_bytes", [8, 8000], ids=["joins", "dense"])
-def test_centrality_of_a_star_and_a_lone_pair(spark, model_bytes):
+def test_centrality_of_a_star_and_a_lone_pair(spark, either_way):
     pairs = [(1, 2), (2, 1), (1, 3), (4, 1), (4, 4), (8, 2**40)]
-    with settings(spark, {MODEL_SETTING: model_bytes}):
-        found = term_centrality(frame(spark, pairs, "term_id long, next_term_id long"), damping=0.5)
+    found = term_centrality(frame(spark, pairs, "term_id long, next_term_id long"), damping=0.5)
     term_ids, degrees, scores = zip(*sorted(found.collect()))
     assert (term_ids, degrees) == ((1, 2, 3, 4, 8, 2**40), (3, 1, 1, 1, 1, 1))
     assert scores == pytest.approx([15 / 54, 7 / 54, 7 / 54, 7 / 54, 1 / 6, 1 / 6], rel=0.001)
 
 
-def newton_probabilities(training, labels, scored):
+def newton_probabilities(training, labels, scored, penalty=0.00005):
     """The exact minimiser's predictions, by Newton's method on the dense problem."""
     training, scored = (np.hstack([rows, np.ones((len(rows), 1))]) for rows in (training, scored))
     n_classes, width = labels.shape[1], training.shape[1]
-    decay = np.tile([0.0001] * (width - 1) + [0], n_classes)
+    decay = np.tile([2 * penalty] * (width - 1) + [0], n_classes)
     model = np.zeros(n_classes * width)
 
     def predict(rows):
@@ -176,6 +201,16 @@ def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, awkward_
     np.testing.assert_allclose(found.sum(axis=1), 1)
 
 
+def test_a_strongly_penalised_fit_of_uneven_categories(spark, either_way):
+    cells, labels = planted_cells(n_docs=12), [0, 1, 2, 0, 1, 0, 0, 1, 0, 0, 0, 0]
+    categories = frame(spark, enumerate(map(str, labels)), "doc_id long, category string")
+    matrix, vectors = frame(spark, cells), dense_vectors(cells)[2]
+    model = fit_logistic(matrix, categories, idf_per_term(matrix), penalty=0.05)
+    exact = newton_probabilities(vectors, np.eye(3)[labels], vectors, penalty=0.05)
+    found = grid(model.probabilities(matrix), "doc_id", "category", "probability")
+    np.testing.assert_allclose(found, exact, atol=0.01)
+
+
 def test_classifiers_learn_planted_themes_and_a_saved_model_scores_later(spark, tmp_path):
     inputs = {
         "counts": "".join(f"{term} {doc + 1}\t{freq}\n" for term, doc, freq in planted_cells()),
@@ -206,7 +241,7 @@ def test_classifiers_with_one_labelled_document_or_none(spark, tmp_path):
     assert bag(logistic) == bag([(2, "a", 1.0)])
 
 
-def test_topics_recover_planted_themes(spark):
+def test_topics_recover_planted_themes(spark, either_way):
     topics = fit_topics(frame(spark, planted_cells()), k=3)
     terms = grid(topics.terms, "term_id", "topic", "probability")
     main_topic = grid(topics.documents, "doc_id", "topic", "probability").idxmax(axis=1)
@@ -225,7 +260,7 @@ def test_topic_model_gives_distributions_for_odd_rows(spark, awkward_dir):
     np.testing.assert_allclose(rows.groupby("doc_id").probability.sum(), 1)
 
 
-def test_terms_used_alike_get_the_closest_vectors(spark):
+def test_terms_used_alike_get_the_closest_vectors(spark, either_way):
     random = Random(6)
     lexicon = lexicon_of(spark, terms=[f"t{n}" for n in range(1, 61)])
     texts = [random.choices(range(1 + n % 3, 61, 3), k=8) for n in range(600)]
