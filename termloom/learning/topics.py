@@ -18,7 +18,7 @@ from termloom.learning.svd import latent_semantic_analysis, svd_width, truncated
 from termloom.learning.tables import each, mixed, scaled_by
 from termloom.operators.vectors import document_vectors
 from termloom.plans.joins import lookup
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import checkpoint, stage
 
 _UPDATES_PER_DOCUMENT = 8
 _START_TOLERANCE = 0.05
@@ -158,7 +158,7 @@ def _fit_by_joins(
     pulls = mixed("coordinates", _corners(space.singular_values, k, documents.count()))
     located = documents.join(space.documents.select("doc_id", pulls), "doc_id", "left")
     mixes = located.withColumn("numbers", softmax(F.coalesce("numbers", each("0", k))))
-    shares, fit = stage(lookup(cells, mixes, "doc_id")), -np.inf
+    shares, fit = checkpoint(lookup(cells, mixes, "doc_id")), -np.inf
 
     while True:
         counts = "sum(freq * numbers[{i}])"
@@ -170,7 +170,7 @@ def _fit_by_joins(
         both = lookup(lookup(cells, mixes.toDF("doc_id", "mix"), "doc_id"), topics, "term_id")
         both = both.withColumn("chance", array_sum(each("mix[{i}] * numbers[{i}]", k)))
         share = each("mix[{i}] * numbers[{i}] / chance", k)
-        shares = stage(both.select("term_id", "doc_id", "freq", "chance", share))
+        shares = checkpoint(both.select("term_id", "doc_id", "freq", "chance", share))
         last_fit, fit = fit, shares.selectExpr("sum(freq * ln(chance)) / sum(freq)").first()[0]
         if fit - last_fit < min_gain:
             return topics, mixes

@@ -1,4 +1,4 @@
-"""Dropping terms and documents that carry too little signal."""
+"""Dropping terms that carry too little signal."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.statistics import document_count, document_frequency, term_totals
-from termloom.plans.joins import lookup, lookup_table, measured_table
+from termloom.plans.joins import lookup, lookup_table
 
 MIN_TOTAL = 3
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100, 1000)
@@ -57,24 +57,3 @@ def threshold_sweep(matrix: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
         return F.struct(F.lit(threshold).alias("min_total"), *sums)
 
     return parts.agg(F.array(*map(left_at, thresholds)).alias("sweep")).select(F.inline("sweep"))
-
-
-def prune_to_fixed_point(
-    cells: DataFrame, min_total: int = MIN_TOTAL, min_cells: int = 3
-) -> DataFrame:
-    """The largest set of cells whose terms total ``min_total`` and documents have ``min_cells``.
-
-    Dropping a term can thin out a document and the reverse, so the two limits are applied in turn
-    until nothing changes. Only the lists of terms and thin documents are stored between passes;
-    the cells are scanned but never rewritten.
-    """
-    remaining, n_thin = cells, 0
-    while True:
-        terms = measured_table(frequent_terms(remaining, min_total))
-        sizes = lookup(cells, terms, "term_id", "left").groupBy("doc_id")
-        sizes = sizes.agg(F.count("total_freq").alias("n_cells"))
-        thin = measured_table(sizes.where(F.col("n_cells") < min_cells).select("doc_id"))
-        n_before, n_thin = n_thin, thin.rows.count()
-        if n_thin == n_before:
-            return lookup(remaining, terms, "term_id", "left_semi")
-        remaining = lookup(cells, thin, "doc_id", "left_anti")

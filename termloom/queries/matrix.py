@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import exporting
-from termloom.operators import pruning, ranking, statistics, weighting
+from termloom.operators import fixed_point, pruning, ranking, statistics, weighting
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
 from termloom.sources.layouts import TOTALS
@@ -124,7 +124,7 @@ PRUNE_THRESHOLD_SWEEP_SQL = """
 
 def prune_to_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop rare terms and nearly empty documents in turn, until both limits hold at once."""
-    return pruning.prune_to_fixed_point(Inputs(spark, data_dir).cells())
+    return fixed_point.prune_to_fixed_point(Inputs(spark, data_dir).cells())
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from termloom.operators import cooccurrence, neighbours, pruning, similarity
+from termloom.operators import cooccurrence, fixed_point, neighbours, similarity
 from termloom.operators.related import related_documents
 from termloom.queries import matrix, retrieval, sql
 from tests.support import bag, dense_vectors, frame, lexicon_of, sql_rows
@@ -94,13 +94,27 @@ def peel(cells):
         cells = kept
 
 
-def test_a_chain_of_dependent_documents_unravels_to_its_end(spark):
+@pytest.mark.parametrize(("length", "cells_per_task"), [(6, 5), (400, 10_000)])
+def test_a_chain_of_dependent_documents_unravels_to_its_end(
+    spark, monkeypatch, length, cells_per_task
+):
+    monkeypatch.setattr(fixed_point, "_FRAGILE_CELLS_PER_TASK", cells_per_task)
     core = [(term, doc, 1) for term in (-1, -2, -3) for doc in (-1, -2, -3)]
-    chain = [cell for n in range(6) for cell in ((-1, n, 1), (n, n, 1), (n + 1, n, 2))]
-    remaining = pruning.prune_to_fixed_point(frame(spark, core + chain))
+    chain = [cell for n in range(length) for cell in ((-1, n, 1), (n, n, 1), (n + 1, n, 2))]
+    remaining = fixed_point.prune_to_fixed_point(frame(spark, core + chain))
     assert bag(remaining) == bag(peel(core + chain)) == bag(core)
 
 
+def test_cascades_that_die_out_spare_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "_PLAIN_PASSES", 0)
+    random = Random(8)
+    sizes = random.choices([3, 4, 5], k=500)
+    cells = [(term, doc, 1) for doc, n in enumerate(sizes) for term in random.sample(range(480), n)]
+    expected = peel(cells)
+    assert 0 < len(expected) < 0.9 * len(cells)
+    assert bag(fixed_point.prune_to_fixed_point(frame(spark, cells))) == bag(expected)
+
+
 def test_fixed_point_of_odd_rows_without_broadcasts(spark, awkward_dir, no_broadcasts):
     cells = sql_rows(awkward_dir, f"WITH {sql.CELLS} FROM cells")
     assert bag(matrix.prune_to_fixed_point(spark, awkward_dir)) == bag(peel(cells))
