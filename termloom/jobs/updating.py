@@ -13,6 +13,7 @@ from termloom.operators.corpus import distinct_lines
 from termloom.operators.counting import sum_cells, term_document_matrix
 from termloom.operators.dictionaries import unlisted_documents
 from termloom.operators.lexicon import Lexicon
+from termloom.plans.joins import measured_table
 from termloom.sources.layouts import COUNTS
 from termloom.sources.saved_text import screen
 from termloom.sources.stored_tables import AppendTable, KeyedTable
@@ -42,7 +43,8 @@ class StoredCorpus:
         A removed file keeps a row without a line, so that an older rewrite arriving in a later
         batch cannot bring it back.
         """
-        winners = change_feed.newer_changes(changes, self.table.read())
+        applied = self.table.read_matching(changes.select("path").distinct(), ["path"])
+        winners = change_feed.newer_changes(changes, applied)
         self.table.upsert(change_feed.changed_lines(winners))
 
     def read(self) -> DataFrame:
@@ -78,14 +80,18 @@ class StoredMatrix:
             return
         screened = screen(saved, COUNTS, strict)
         self.rejected.append(screened.rejected.withColumn("batch", F.lit(batch)), batch)
-        self.table.upsert(change_feed.add_counts(self.read(), screened.rows), batch)
+        added = measured_table(sum_cells(screened.rows))
+        old = self.table.read_matching(added, CELL)
+        self.table.upsert(change_feed.add_counts(old, added.rows), batch)
 
     def refresh(self, lines: DataFrame, changes: DataFrame, lexicon: Lexicon) -> None:
         """Make the matrix of ``lines`` that of the corpus after ``changes``.
 
         ``lines`` must include the effect of all earlier changes; it may include that of these.
         """
-        altered = change_feed.recount_changed_documents(self.read(), lines, changes, lexicon)
+        documents, recounted = change_feed.recount_changed_documents(lines, changes, lexicon)
+        old = self.table.read_matching(documents, ["doc_id"])
+        altered = change_feed.compare_cells(old, recounted).where("freq != old_freq")
         self.table.upsert(altered, delete_if="freq = 0")
 
     def read(self) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import lines_of
 from termloom.operators.corpus import articles
-from termloom.operators.counting import count_terms, sum_cells
+from termloom.operators.counting import count_terms
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.words import encode_documents, explode_terms
-from termloom.plans.joins import lookup, lookup_table, measured_table
+from termloom.plans.joins import LookupTable, lookup, lookup_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
 
@@ -28,8 +28,7 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The :func:`latest_changes` that beat what ``(path, changed_at, change_id)`` already has."""
     version = F.struct("changed_at", "change_id")
     winners = latest_changes(changes)
-    touched = lookup(applied, changes.select("path").distinct(), "path", "left_semi")
-    versions = touched.where("change_id IS NOT NULL").groupBy("path")
+    versions = applied.where("change_id IS NOT NULL").groupBy("path")
     known = versions.agg(F.max(version).alias("known"))
     is_newer = F.col("known").isNull() | (version > F.col("known"))
     return winners.join(known, "path", "left").where(is_newer).drop("known")
@@ -50,30 +49,23 @@ def compare_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(CELL).agg(*(F.sum(name).alias(name) for name in ("old_freq", "freq")))
 
 
-def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """``(term_id, doc_id, old_freq, freq)`` for the cells that the rows of ``batch`` add to."""
-    added = measured_table(sum_cells(batch))
-    touched = lookup(stored, added, CELL, "left_semi", match_nulls=True, skewed=False)
-    return compare_cells(touched, added.rows).withColumn("freq", F.expr("old_freq + freq"))
+def add_counts(old: DataFrame, added: DataFrame) -> DataFrame:
+    """``(term_id, doc_id, old_freq, freq)`` for the sum of two matrices."""
+    return compare_cells(old, added).withColumn("freq", F.expr("old_freq + freq"))
 
 
 def recount_changed_documents(
-    stored: DataFrame, lines: DataFrame, changes: DataFrame, lexicon: Lexicon
-) -> DataFrame:
-    """The cells that ``changes`` alter, with their ``old_freq`` and new ``freq``: zero if gone.
+    lines: DataFrame, changes: DataFrame, lexicon: Lexicon
+) -> tuple[LookupTable, DataFrame]:
+    """The ``doc_id`` of every document with a changed file, and all their cells after the changes.
 
-    Only documents with a changed file are tokenised. They are counted afresh from their other
-    files in ``lines`` and the new texts, so the result is empty once it has been applied.
+    Only these documents are tokenised. They are counted afresh from their other files in ``lines``
+    and the new texts, so it does not matter whether the changes have been applied before.
     """
     winners = checkpoint(encode_documents(articles(latest_changes(changes)), lexicon))
     documents = lookup_table(winners.select("doc_id").distinct())
-
-    def of_touched_documents(rows: DataFrame) -> DataFrame:
-        return lookup(rows, documents, "doc_id", "left_semi", match_nulls=True)
-
-    kept = of_touched_documents(encode_documents(articles(lines), lexicon))
-    kept = lookup(kept, winners.select("path"), "path", "left_anti")
+    unchanged = lookup(articles(lines), winners.select("path"), "path", "left_anti")
+    unchanged = encode_documents(unchanged, lexicon)
+    kept = lookup(unchanged, documents, "doc_id", "left_semi", match_nulls=True)
     texts = kept.select("doc_id", "text").unionByName(winners.select("doc_id", "text"))
-    recounted = count_terms(explode_terms(texts, lexicon))
-    compared = compare_cells(of_touched_documents(stored), recounted)
-    return compared.where("freq != old_freq")
+    return documents, count_terms(explode_terms(texts, lexicon))

@@ -2,7 +2,7 @@
 
 A change is written to a folder of its own and counts from the moment its marker file exists, so
 a job that stops half-way leaves the table as it was. The marker carries the caller's label, and a
-label that is already there is not applied again. A change costs its own size, not the table's:
+label that is already there is not applied again. A change writes only its own rows:
 changes are folded in when the table is read, and merged into a new base once they have grown to
 half the old one. Each table takes one writer at a time.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.plans.joins import lookup
+from termloom.plans.joins import LookupTable, lookup
+from termloom.plans.scratch import checkpoint
 from termloom.sources import storage
 from termloom.sources.tables import write_counted
 
@@ -67,11 +68,8 @@ class AppendTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now or, to repeat a step exactly, as it was ``before`` that label."""
-        commits = self.commits()
-        labels = [commit.label for commit in commits]
-        if before in labels:
-            commits = commits[: labels.index(before)]
-        return self._fold(_live(commits)).select(self.columns)
+        commits = self._state(before)
+        return self._fold(self._scan(commits), commits).select(self.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless ``label`` has been committed before."""
@@ -110,13 +108,18 @@ class AppendTable:
         if len(changes) >= MIN_CHANGES_TO_COMPACT and 2 * changed_rows >= base.n_rows:
             self.compact()
 
+    def _state(self, before: str | None) -> Sequence[Commit]:
+        commits = self.commits()
+        labels = [commit.label for commit in commits]
+        return _live(commits[: labels.index(before)] if before in labels else commits)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [storage.literal(f"{self.path}/{c.folder}") for c in commits if c.n_rows]
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
         return reader.parquet(*folders)
 
-    def _fold(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits)
+    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        return rows
 
 
 class CountTable(AppendTable):
@@ -126,9 +129,9 @@ class CountTable(AppendTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def _fold(self, commits: Sequence[Commit]) -> DataFrame:
+    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         counts = [name for name in self.columns if name not in self.key]
-        sums = self._scan(commits).groupBy(self.key).agg(*(F.sum(c).alias(c) for c in counts))
+        sums = rows.groupBy(self.key).agg(*(F.sum(c).alias(c) for c in counts))
         return sums.where(" OR ".join(f"{name} != 0" for name in counts))
 
 
@@ -143,13 +146,26 @@ class KeyedTable(AppendTable):
         """Replace or insert the keys of ``rows``; delete those whose row meets ``delete_if``."""
         self._commit(rows.select(*self.columns, F.expr(delete_if).alias("_deleted")), label)
 
-    def _fold(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits).where("NOT _deleted")
+    def read_matching(
+        self, wanted: DataFrame | LookupTable, on: Sequence[str], before: str | None = None
+    ) -> DataFrame:
+        """:meth:`read`, for the rows whose key columns ``on`` are among ``wanted``.
+
+        The table is scanned, but only the matching rows are folded.
+        """
+        commits = self._state(before)
+        rows = lookup(self._scan(commits), wanted, on, "left_semi", match_nulls=True)
+        rows = checkpoint(rows) if len(commits) > 1 else rows
+        return self._fold(rows, commits).select(self.columns)
+
+    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        present = rows.where("NOT _deleted")
         if not any(change.n_rows for change in commits[1:]):
-            return rows
-        newest = self._scan(commits[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        rows = lookup(rows, newest, self.key, "left", match_nulls=True)
-        return rows.where("_newest IS NULL OR _newest = _version")
+            return present
+        changed = rows.where(F.col("_version") > commits[0].version)
+        newest = changed.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        present = lookup(present, newest, self.key, "left", match_nulls=True)
+        return present.where("_newest IS NULL OR _newest = _version")
 
 
 def _live(commits: Sequence[Commit]) -> Sequence[Commit]:

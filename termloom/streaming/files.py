@@ -36,7 +36,7 @@ class ChangedTotalsStream(TableStreamJob):
         return self.totals.read()
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        stored = self.files.read(before=label)
+        stored = self.files.read_matching(batch.select("path").distinct(), ["path"], before=label)
         winners = checkpoint(newer_changes(visible(batch), stored))
         terms = explode_terms(winners, self.lexicon).groupBy(*_VERSION, "term_id")
         counted = checkpoint(terms.agg(F.count("*").alias("freq")))

@@ -38,6 +38,10 @@ def test_keys_are_replaced_inserted_and_deleted(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 9), (2, 7), (5, 5)])
     assert bag(table.read(before="a/b, c")) == bag(first)
 
+    wanted = frame(spark, [(1,), (None,), (4,), (5,)], "key long")
+    assert bag(table.read_matching(wanted, ["key"])) == bag([(1, 9), (5, 5)])
+    assert bag(table.read_matching(wanted, ["key"], before="a/b, c")) == bag(first) - bag([(2, 2)])
+
 
 def test_compaction_keeps_the_counts_and_remembers_the_labels(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "MIN_CHANGES_TO_COMPACT", 2)
