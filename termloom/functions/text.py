@@ -41,8 +41,12 @@ def word_of(token: Column, strip_pattern: str = DEFAULT_STRIP_PATTERN) -> Column
     if strip_pattern == DEFAULT_STRIP_PATTERN:
         # Hardly any token can match, and a byte search is far cheaper than the regex.
         stripped = F.when(token.contains("/ig"), stripped).otherwise(token)
-    # Under the default collation the result would depend on the JVM's locale.
-    return F.collate(F.lower(F.collate(stripped, "UNICODE")), "UTF8_BINARY")
+    return lower_case(stripped)
+
+
+def lower_case(text: Column) -> Column:
+    """``text`` in lower case. Under the default collation that would depend on the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def words_of(text: Column | str, strip_pattern: str = DEFAULT_STRIP_PATTERN) -> Column:

@@ -1,17 +1,23 @@
 """Connected components in a logarithmic number of passes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import lookup
+from termloom.plans.joins import LookupTable, lookup
 from termloom.plans.scratch import stage
 
+LINK_SCHEMA = "node long, parent long"
 
-def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+_LINKS_IN_MEMORY = 1 << 20
+
+
+def connected_components(
+    links: DataFrame, first: str, second: str, links_in_memory: int = _LINKS_IN_MEMORY
+) -> DataFrame:
     """``(node, component)`` for every end of a link, a component being named by its lowest node.
 
     This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
@@ -19,25 +25,47 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     share of them to stars, and then every link skips ahead to its parent's lowest parent. Links
     are partitioned by their higher end, so a giant component's root gathers nothing.
     """
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        return as_stars(ends, links_in_memory)
+
     links = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
     while True:
-        stars = stage(links.repartition("node").mapInArrow(_to_stars, "node long, parent long"))
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        stars = stage(by_node.mapInArrow(reduce_partition, LINK_SCHEMA))
         ends = stars.unionByName(stars.selectExpr("parent AS node", "parent")).groupBy("node")
         nodes = ends.agg(F.min("parent").alias("component"), F.max("parent").alias("highest"))
         if nodes.where("component != highest").isEmpty():
             return nodes.drop("highest")
-        skipped = lookup(stars, nodes.selectExpr("node AS parent", "component"), "parent")
-        links = skipped.selectExpr("node", "component AS parent")
+        lowest = LookupTable(nodes.selectExpr("node AS parent", "component"), fits_broadcast=False)
+        links = lookup(stars, lowest, "parent").selectExpr("node", "component AS parent")
+
+
+def as_stars(
+    links: Iterable[np.ndarray], links_in_memory: int = _LINKS_IN_MEMORY
+) -> Iterator[pa.RecordBatch]:
+    """Thin a stream of 2 x n arrays of links to fewer ``(node, parent)`` that connect the same.
+
+    Each run of links starts with the last link of the run before. So if the links come in order of
+    their first end, all parents of a node get connected among themselves, even across two runs.
+    """
+    run, held = [], 0
+    for ends in links:
+        if held >= links_in_memory:
+            yield _stars(np.hstack(run))
+            run, held = [run[-1][:, -1:]], 0
+        run.append(ends)
+        held += ends.shape[1]
+    if held:
+        yield _stars(np.hstack(run))
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of one partition straight to the lowest node it reaches in that partition."""
-    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Link each node straight to the lowest node that it reaches."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -45,4 +73,4 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = roots[roots]
         ends = roots[ends]
     leaves = nodes != nodes[roots]
-    yield pa.record_batch({"node": nodes[leaves], "parent": nodes[roots][leaves]})
+    return pa.record_batch({"node": nodes[leaves], "parent": nodes[roots][leaves]})
