@@ -1,6 +1,8 @@
-"""How operators refer to the rows of a table of documents."""
+"""How operators refer to the rows of a table of documents, and to the passages within one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +17,13 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("digest")
     )
     return docs.select(key.alias("key"), F.struct("*").alias("doc"))
+
+
+def sliding(items: str, width: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """The array of ``describe(start, width)`` for each run of ``width`` of ``items``, from 1.
+
+    Windows are described before they become rows, since a row might get its own copy of ``items``.
+    """
+    n_windows = F.size(items) - width + 1
+    starts = F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)).otherwise(F.array())
+    return F.transform(starts, lambda start: describe(start, width))

@@ -7,7 +7,7 @@ only if the list of cuts is too large to broadcast.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.documents import keyed
+from termloom.llm.documents import keyed, sliding
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import stage
 
@@ -36,9 +36,8 @@ def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     A document that loses all its non-blank lines goes. One that had none to begin with stays.
     """
     survives = (F.col("n_removed") == 0) | F.col("text").rlike(f"[^{_BLANKS}\n]")
-    return _cut(docs, window).where(survives).select(
-        F.col("doc").withField("text", F.col("text")).alias("doc")
-    ).select("doc.*")
+    shortened = F.col("doc").withField("text", F.col("text")).alias("doc")
+    return _cut(docs, window).where(survives).select(shortened).select("doc.*")
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
@@ -69,20 +68,20 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
 def _windows(rows: DataFrame, window: int) -> DataFrame:
     """``(key, first, last, high, low)``: the lines that each window spans, and its hash."""
 
-    def describe(line: Column, at: Column) -> Column:
+    def number(line: Column, at: Column) -> Column:
         return F.struct(at.alias("at"), F.btrim(line, F.lit(_BLANKS)).alias("content"))
 
-    numbered = F.transform(F.split("doc.text", "\n"), describe)
+    def describe(start: Column, width: Column) -> Column:
+        contents = F.slice("lines", start, width).content
+        return F.struct(
+            F.element_at("lines", start).at.alias("first"),
+            F.element_at("lines", start + width - 1).at.alias("last"),
+            *(F.xxhash64(F.lit(half), contents).alias(half) for half in _WINDOW_HASH),
+        )
+
+    numbered = F.transform(F.split("doc.text", "\n"), number)
     lines = rows.select("key", F.filter(numbered, lambda line: line.content != "").alias("lines"))
-    n_windows = F.size("lines") - window + 1
-    starts = F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)))
-    spans = lines.withColumn("start", starts).withColumn("span", F.slice("lines", "start", window))
-    return spans.select(
-        "key",
-        F.col("span")[0].at.alias("first"),
-        F.col("span")[window - 1].at.alias("last"),
-        *(F.xxhash64(F.lit(half), "span.content").alias(half) for half in _WINDOW_HASH),
-    )
+    return lines.select("key", F.inline(sliding("lines", F.lit(window), describe)))
 
 
 def _covered_ranges(windows: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ _FURNITURE_WORDS = set(
 )
 _DEEPEST = 256
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes like "tag-social" or "has-comments" say something about an element, and not what it is.
+_DESCRIPTION = re.compile(r"\b(?:tag|category|has|no|with|without)[-_]\S*")
 _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -56,7 +58,8 @@ class Element:
         self.dropped = tag in _FURNITURE or parent is not None and parent.dropped
         self.suspect = tag == "form"
         if attributes:
-            words = _WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+            words = _WORD.findall(_DESCRIPTION.sub("", names))
             self.suspect |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
             self.dropped |= _is_furniture(attributes) or self.suspect and tag not in _BLOCKS
         self.central = tag in ("main", "h1")
@@ -138,7 +141,7 @@ class PageOutline(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].dropped:
             self._pending.append(data)
-            self._pending_linked += len(data.strip()) if self._open[-1].in_link else 0
+            self._pending_linked += len("".join(data.split())) if self._open[-1].in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment, where some versions of the parser raise."""
@@ -148,16 +151,16 @@ class PageOutline(HTMLParser):
         if text := " ".join("".join(self._pending).split()):
             element = self._open[-1].block
             self._blocks.append((element, text))
-            linked = min(self._pending_linked, len(text))
-            element.characters += len(text)
-            element.linked_characters += linked
-            element.score += len(text) - linked
+            printed = len(text) - text.count(" ")
+            element.characters += printed
+            element.linked_characters += self._pending_linked
+            element.score += printed - self._pending_linked
         self._pending, self._pending_linked = [], 0
 
     def _score(self) -> None:
         """Pass sums up from the innermost elements, and settle which ones are furniture.
 
-        A form or a name like "with-sidebar" is forgiven if the element holds the headline and most
+        A form or a name like "sidebar-left" is forgiven if the element holds the headline and most
         of the page.
         """
         half_page = sum(element.characters for element in self._elements) / 2

@@ -83,7 +83,34 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
-    return remove_repeated_lines(tables.read(spark, data_dir, "documents"))
+    return remove_repeated_lines(tables.read(spark, data_dir, "documents")).drop("removed")
+
+
+DEDUPLICATED_LINES_SQL = """
+    WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents),
+    lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split),
+    filled AS (
+        SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+        FROM lines WHERE content <> ''
+    ),
+    windows AS (
+        SELECT doc_id, place AS opens, lead(place, 2) OVER onward AS closes,
+            [content, lead(content) OVER onward, lead(content, 2) OVER onward] AS contents
+        FROM filled WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    ),
+    covered AS (
+        SELECT DISTINCT doc_id, unnest(range(opens, closes + 1)) AS place, true AS goes
+        FROM (
+            FROM windows WHERE closes NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, opens) > 1
+        )
+    )
+    SELECT doc_id,
+        if(count(line) > 0,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), ''), NULL) AS text,
+        count(line)::INT AS n_lines, count(goes)::INT AS n_removed
+    FROM split LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, place)
+    GROUP BY doc_id"""
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

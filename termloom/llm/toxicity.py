@@ -54,15 +54,7 @@ def fit_toxicity(
     """
     labelled = examples.select(F.col("label").cast("int"), _closed_up("text").alias("text"))
     sample = labelled_sample(labelled.where("label IN (0, 1)"), sample_bytes)
-    toxic = sample["label"].to_numpy() == 1
-    sentences = _split_sentences(sample["text"].combine_chunks())
-
-    landmarks, strengths = _choose_landmarks(sentences, toxic, n_landmarks)
-    weights, bias, margins = strengths, -1.0, np.full(len(sentences.bounds) - 1, -1.0)
-    if landmarks:
-        weights, bias, margins = _train(SubsequenceKernel(landmarks), strengths, sentences, toxic, cost)
-    calibration = _fit_logistic(_evidence(margins, sentences.texts), toxic)
-    return ToxicityModel(landmarks, weights, bias, calibration)
+    return _fit(sample, n_landmarks, cost)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,6 +105,19 @@ def _split_sentences(texts: pa.Array) -> _Sentences:
     return _Sentences(words.distinct, words.codes, bounds, np.searchsorted(bounds, text_starts))
 
 
+def _fit(sample: pa.Table, n_landmarks: int, cost: float) -> ToxicityModel:
+    toxic = sample["label"].to_numpy() == 1
+    sentences = _split_sentences(sample["text"].combine_chunks())
+
+    landmarks, strengths = _choose_landmarks(sentences, toxic, n_landmarks)
+    weights, bias, margins = strengths, -1.0, np.full(len(sentences.bounds) - 1, -1.0)
+    if landmarks:
+        kernel = SubsequenceKernel(landmarks)
+        weights, bias, margins = _train(kernel, strengths, sentences, toxic, cost)
+    calibration = _fit_logistic(_evidence(margins, sentences.texts), toxic)
+    return ToxicityModel(landmarks, weights, bias, calibration)
+
+
 def _choose_landmarks(
     sentences: _Sentences, toxic: np.ndarray, n_landmarks: int
 ) -> tuple[list[str], np.ndarray]:

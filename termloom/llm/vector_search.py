@@ -69,7 +69,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, beam: int | None = 96, block_size: int = 8192
+    index: VectorIndex, queries: DataFrame, k: int, beam: int | None = 128, block_size: int = 8192
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best found for each ``(vec_id, embedding)``.
 
