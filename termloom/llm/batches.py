@@ -4,9 +4,10 @@ Most words of a corpus are repeats. The tokenizer and both classifiers therefore
 once, remember the answer, and put the result for a text together from those of its words.
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +18,43 @@ from pyspark.sql import functions as F
 
 from termloom.llm.ragged import bounded_runs, offsets_of, owners_of
 
-TextModel = Callable[[pa.Array], pa.Array]
+Model = TypeVar("Model")
 
 _SLICE_BYTES = 4 << 20
 _ROW_BYTES = 64
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 150
 _CHARACTERS_AT_ONCE = 1 << 14
 _LONGEST_LETTER_RUN = 48
 
 
-def text_function(
-    spark: SparkSession, load: Callable[[], TextModel], result_type: str
-) -> Callable[[Column | str], Column]:
-    """A column function that applies the model made by ``load`` to texts, nulls taken as empty.
+def per_worker(spark: SparkSession, load: Callable[[], Model]) -> Callable[[], Model]:
+    """A function that gives a task the model made by ``load``.
 
     ``load`` is broadcast with all that it refers to, so that must be of bounded size. A Python
     worker calls it once and keeps the model from task to task.
     """
     shared = spark.sparkContext.broadcast({"load": cloudpickle.dumps(load)})
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def model() -> Model:
         if "model" not in shared.value:
+            # Frees the model of an earlier job, which may be large and refer to itself.
+            gc.collect()
             shared.value["model"] = pickle.loads(shared.value["load"])()
+        return shared.value["model"]
+
+    return model
+
+
+def text_function(
+    spark: SparkSession, load: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A column function that applies a :func:`per_worker` model to texts, nulls taken as empty."""
+    model = per_worker(spark, load)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(shared.value["model"], text_slices(texts))
+            yield from map(model(), text_slices(texts))
 
     return F.arrow_udf(apply, result_type)
 
@@ -49,7 +62,9 @@ def text_function(
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts, a few megabytes at a time, with nulls made empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    return (texts[run].fill_null("") for run in bounded_runs(sizes, _SLICE_BYTES))
+    for run in bounded_runs(sizes, _SLICE_BYTES):
+        yield texts[run].fill_null("")
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -6,7 +6,7 @@ shuffled. Only the one window that a task cannot fill is, to be merged with thos
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import islice
 from operator import attrgetter
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.tokenizing import ID_TYPE, token_ids
+from termloom.llm.batches import text_slices
+from termloom.llm.tokenizing import ID_TYPE, shipped_encoder
 from termloom.plans.scratch import stage
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -67,9 +68,13 @@ def pack_documents(
 
     A null or empty text is just that id.
     """
-    end = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    ids = F.concat(token_ids(docs.sparkSession, "text", tokenizer_path), end)
-    return pack_ids(docs.select("doc_id", ids.alias("ids")), packing)
+    encoder = shipped_encoder(docs.sparkSession, tokenizer_path)
+    end = np.array(end_id, ID_TYPE).tobytes()
+
+    def encode(texts: pa.Array) -> Iterator[bytes]:
+        return (ids + end for some in text_slices(texts) for ids in encoder().ids(some))
+
+    return _pack(docs, "text", encode, packing)
 
 
 def pack_ids(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -81,23 +86,7 @@ def pack_ids(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
     but not consecutive. Rows with null or repeated ids are packed like all others, and rows
     without any ids give no piece. The result is a written table, so it is the same at every read.
     """
-    documents = encoded.select(F.col("doc_id").cast("long"), "ids")
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in _rows(batch))
-        pieces = (_Piece(doc_id, len(ids) // _ID_BYTES, 0, ids) for doc_id, ids in rows if ids)
-        return _batches(_packed(pieces, packing), TaskContext.get().partitionId(), level=0)
-
-    latest = stage(documents.mapInArrow(pack_partition, from_arrow_schema(_PIECES)))
-    finished = latest.limit(0)
-    for level in range(1, _MOST_LEVELS):
-        leftovers = latest.where("leftover")
-        n_leftovers = leftovers.where("offset = 0").count()
-        if n_leftovers <= 1:
-            break
-        finished = finished.unionByName(latest.where("NOT leftover"))
-        latest = stage(_merged(leftovers, n_leftovers, packing, level))
-    return finished.unionByName(latest).drop("leftover")
+    return _pack(encoded, "ids", lambda ids: ids.to_pylist(), packing)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -123,6 +112,28 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
+def _pack(
+    docs: DataFrame, column: str, ids_of: Callable[[pa.Array], Iterable[bytes]], packing: Packing
+) -> DataFrame:
+    documents = docs.select(F.col("doc_id").cast("long"), column)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), ids_of(batch[1])))
+        pieces = (_Piece(doc_id, len(ids) // _ID_BYTES, 0, ids) for doc_id, ids in rows if ids)
+        return _batches(_packed(pieces, packing), TaskContext.get().partitionId(), level=0)
+
+    latest = stage(documents.mapInArrow(pack_partition, from_arrow_schema(_PIECES)))
+    finished = latest.limit(0)
+    for level in range(1, _MOST_LEVELS):
+        leftovers = latest.where("leftover")
+        n_leftovers = leftovers.where("offset = 0").count()
+        if n_leftovers <= 1:
+            break
+        finished = finished.unionByName(latest.where("NOT leftover"))
+        latest = stage(_merged(leftovers, n_leftovers, packing, level))
+    return finished.unionByName(latest).drop("leftover")
+
+
 class _Piece(NamedTuple):
     doc_id: int | None
     doc_tokens: int

@@ -5,22 +5,34 @@ the job is submitted and travels to the executors with it.
 """
 
 import os
-from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from termloom.llm.batches import WordMemo, Words, as_list, lengths_of, split_words, text_function
-from termloom.llm.ragged import offsets_of, ranges, reduce_lists
+from termloom.llm.batches import (
+    WordMemo,
+    Words,
+    as_list,
+    lengths_of,
+    per_worker,
+    split_words,
+    text_function,
+)
+from termloom.llm.ragged import reduce_lists
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words whose ids would change with their surroundings, if a tokenizer took note of white space.
 _PROBE = " It's 12 o'clock ,\tdear\r\n\nŒuvre\x0b- ( naïve )\x0cΟΔΟΣ ́x  <b> "
+_DIVIDER = "`"
 
 
 def default_tokenizer() -> str:
@@ -28,19 +40,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
-    """How many ids ``text`` has; none if it is null."""
-    definition = Path(tokenizer_path).read_text("utf-8")
-    return text_function(spark, lambda: _Encoder(definition).counts, "long")(text)
+def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "Encoder"]:
+    """A function that gives any task the encoder for this tokenizer."""
+    return per_worker(spark, partial(Encoder, Path(tokenizer_path).read_text("utf-8")))
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
-    """The ids of ``text`` as binary, four little-endian bytes each; empty if it is null."""
+def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
+    """How many ids ``text`` has; none if it is null."""
     definition = Path(tokenizer_path).read_text("utf-8")
-    return text_function(spark, lambda: _Encoder(definition).ids, "binary")(text)
+    return text_function(spark, lambda: Encoder(definition).counts, "long")(text)
 
 
-class _Encoder:
+class Encoder:
     """Encodes each distinct word once if the tokenizer drops white space, and else each text."""
 
     def __init__(self, definition: str):
@@ -51,23 +62,20 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._memo = WordMemo(self._encode)
+        self._memo = WordMemo(self._encode_words if self._by_word else self._encode)
 
     def counts(self, texts: pa.Array) -> pa.Array:
+        """How many ids each text has."""
         units = self._units(texts)
         lengths = lengths_of(self._memo(units.distinct)) // ID_TYPE.itemsize
         return pa.array(reduce_lists(np.add, lengths[units.codes], units.offsets))
 
-    def ids(self, texts: pa.Array) -> pa.Array:
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, four little-endian bytes each."""
         units = self._units(texts)
-        encoded = self._memo(units.distinct)
-        lengths = lengths_of(encoded) // ID_TYPE.itemsize
-        used = lengths[units.codes]
-        pool = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE)
-        ids = pool[ranges(offsets_of(lengths)[units.codes], used)]
-        bounds = offsets_of(used)[units.offsets] * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+        encoded = pa.array(self._memo(units.distinct), pa.binary()).take(units.codes)
+        joined = pc.binary_join(pa.ListArray.from_arrays(units.offsets, encoded), b"")
+        return (ids.as_py() for ids in joined)
 
     def _units(self, texts: pa.Array) -> Words:
         if self._by_word:
@@ -76,4 +84,17 @@ class _Encoder:
 
     def _encode(self, units: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One text of all words is much quicker to encode than each word on its own.
+
+        Its ids are cut at a divider, unless some word has the divider's id too.
+        """
+        joined, divider = self._encode([f" {_DIVIDER} ".join(words), _DIVIDER])
+        size = ID_TYPE.itemsize
+        is_divider = np.isin(np.frombuffer(joined, ID_TYPE), np.frombuffer(divider, ID_TYPE))
+        cuts = (np.flatnonzero(is_divider) * size).tolist()
+        if len(divider) != size or len(cuts) != len(words) - 1:
+            return self._encode(words)
+        return [joined[after + size : end] for after, end in pairwise([-size, *cuts, len(joined)])]

@@ -4,9 +4,11 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,7 +20,7 @@ from termloom.llm.token_counts import (
     length_quantiles,
     truncation_losses,
 )
-from termloom.llm.tokenizing import default_tokenizer, token_ids
+from termloom.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.support import documents, prose, sample_table
 from tests.support import bag, frame
 
@@ -49,13 +51,12 @@ def id_table(spark, lengths):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_whole_text(spark, name):
+def test_ids_are_those_of_the_whole_text(name):
     path, random = os.path.join(os.environ["TOKENIZER_DIR"], name), Random(1)
     noise = ["".join(random.choices("aB'sİ1 .\n\t\x0b\x85 ̈é", k=40)) for _ in range(300)]
-    docs = documents(spark, enumerate(ODD_TEXTS + noise))
-    encode = encoder(path)
-    for text, ids in docs.select("text", token_ids(spark, "text", path)).collect():
-        assert ids == packed(encode(text))
+    by_words, encode = Encoder(Path(path).read_text("utf-8")), encoder(path)
+    for texts in (ODD_TEXTS[1:], noise, ["the divider ` as a word"], [""]):
+        assert list(by_words.ids(pa.array(texts))) == [packed(encode(text)) for text in texts]
 
 
 def test_suffix_sums_answer_totals_quantiles_and_truncation(spark):
