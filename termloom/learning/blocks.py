@@ -1,30 +1,39 @@
 """A distributed sparse matrix for algorithms that pass over the same rows many times.
 
-The rows are packed once into Arrow-friendly blocks and checkpointed. A pass then sends a dense
-per-term model to the tasks, which multiply their blocks with numpy, and sums what they return.
-The rows are never shuffled again, and only the model, whose size is checked, leaves the executors.
+The rows are packed once into blocks and checkpointed. A pass gives each block the part of a
+per-term model that it needs, multiplies with numpy, and sums what the blocks return. A model within
+``spark.termloom.modelBytes`` is broadcast for that, and a larger one is joined to the blocks.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.errors import ModelTooLargeError
-from termloom.plans.scratch import checkpoint_measured
+from termloom.learning.term_arrays import (
+    PER_TERM,
+    LocalTerms,
+    ShardedTerms,
+    TermArrays,
+    list_column,
+    term_columns,
+    term_rows,
+)
+from termloom.plans.scratch import checkpoint, checkpoint_measured
 
 MODEL_SETTING = "spark.termloom.modelBytes"
-DEFAULT_MODEL_BYTES = 512 * 1024 * 1024
+DEFAULT_MODEL_BYTES = 32 * 1024 * 1024
 
 _PACKED = "term_ids array<long>, row_ids binary, lengths binary, places binary, weights binary"
 _PARTIAL = "part int, start long, numbers binary"
 _ENTRIES_PER_BLOCK = 2_000_000
 _MIN_ENTRIES_PER_TASK = 200_000
+_MIN_TERMS_PER_SHARD = 2048
 
 # Partial sums travel in slices, and are merged on the executors until they are few enough to fetch.
 _NUMBERS_PER_SLICE = 1 << 18
@@ -33,51 +42,27 @@ _MAX_FETCHED_NUMBERS = 1 << 24
 
 
 def max_model_numbers(spark: SparkSession) -> int:
-    """How many doubles a dense model may hold."""
+    """How many doubles of a model may be in one place."""
     return int(spark.conf.get(MODEL_SETTING, str(DEFAULT_MODEL_BYTES))) // 8
 
 
-def fetch_for_model(rows: DataFrame, width: int) -> pa.Table:
-    """Fetch ``rows``, provided that a model of ``width`` numbers for each is within the limit."""
-    limit = max_model_numbers(rows.sparkSession) // max(width, 1)
-    fetched = rows.limit(min(limit + 1, 2**31 - 1)).toArrow()
-    if fetched.num_rows > limit:
-        raise ModelTooLargeError(
-            f"{MODEL_SETTING} allows {limit} values of {rows.columns[0]} in a model {width} wide"
-        )
-    return fetched
-
-
-def _model_terms(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sorted distinct ``term_ids``. A term's place among them is its column in the model."""
-    terms = vectors.select(F.explode("term_ids").alias("term_id")).distinct()
-    return np.sort(fetch_for_model(terms, width)["term_id"].to_numpy())
-
-
-def list_column(matrix: np.ndarray) -> pa.Array:
-    """The rows of a dense matrix as an Arrow column of lists."""
-    n_rows, width = matrix.shape
-    offsets = np.arange(n_rows + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
-
-
 @dataclass(frozen=True)
 class Block:
-    """Some rows of the matrix, as parallel arrays with one element per entry."""
+    """Some rows of the matrix. Its entries point into ``row_ids`` and ``term_ids``."""
 
     row_ids: np.ndarray
+    term_ids: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
-    n_columns: int
 
     def project(self, directions: np.ndarray) -> np.ndarray:
-        """Every row's dot product with each direction: (k, columns) gives (k, rows)."""
+        """Every row's dot product with each direction: (k, terms) gives (k, rows)."""
         return self._multiply(directions, self.columns, self.rows, len(self.row_ids))
 
     def combine(self, factors: np.ndarray) -> np.ndarray:
-        """The rows summed with each set of factors: (k, rows) gives (k, columns)."""
-        return self._multiply(factors, self.rows, self.columns, self.n_columns)
+        """The rows summed with each set of factors: (k, rows) gives (k, terms)."""
+        return self._multiply(factors, self.rows, self.columns, len(self.term_ids))
 
     def _multiply(
         self, dense: np.ndarray, source: np.ndarray, target: np.ndarray, size: int
@@ -88,26 +73,43 @@ class Block:
         return product
 
 
+def with_figure(sums: np.ndarray, figure: float) -> np.ndarray:
+    """Per-term ``sums`` with a further row that adds up to ``figure``, such as a block's loss."""
+    extended = np.pad(sums, [(0, 1), (0, 0)])
+    extended[-1, 0] = figure
+    return extended
+
+
 class BlockMatrix:
-    """The rows ``(<id_column>, term_ids, weights)``, for models of ``width`` numbers per term.
+    """The rows ``(<id_column>, term_ids, weights)``, and a model of ``width`` numbers per term.
 
-    Use it as a context manager: the blocks are cached for the passes inside the ``with``. Raises
-    :class:`ModelTooLargeError` if there are too many terms for such a model.
+    Use it as a context manager: the blocks are cached for the passes inside the ``with``. Steps get
+    a block and the array ``using`` of :attr:`terms`, cut down to the block's own terms.
     """
 
+    terms: TermArrays
+
     def __init__(self, vectors: DataFrame, width: int, id_column: str = "doc_id"):
         self.spark = vectors.sparkSession
+        blocks = vectors.select(id_column, "term_ids", "weights").mapInArrow(_pack, _PACKED)
         packed, size = checkpoint_measured(
-            vectors.select(id_column, "term_ids", "weights").mapInArrow(_pack, _PACKED),
+            blocks.withColumn("block", F.monotonically_increasing_id()),
             rows=F.expr("coalesce(sum(length(row_ids) DIV 8), 0)"),
             entries=F.expr("coalesce(sum(length(weights) DIV 8), 0)"),
             partitions=F.expr("count(*)"),
         )
-        self.n_rows = size["rows"]
+        self.n_rows, self.n_entries = size["rows"], size["entries"]
         self._n_tasks = max(1, min(size["partitions"], size["entries"] // _MIN_ENTRIES_PER_TASK))
         self._packed = packed.coalesce(self._n_tasks)
-        self.term_ids = _model_terms(packed, width)
-        self._shared_terms = self.spark.sparkContext.broadcast(self.term_ids)
+
+        self._needs = packed.selectExpr("block AS needed_by", "explode(term_ids) AS term_id")
+        ids, found = checkpoint_measured(self._needs.select("term_id").distinct(), n=F.count("*"))
+        self.n_terms, at_once = found["n"], max_model_numbers(self.spark) // max(width, 1)
+        if self.n_terms <= at_once:
+            self.terms = LocalTerms(self.spark, np.sort(ids.toArrow()["term_id"].to_numpy()))
+        else:
+            n_shards = math.ceil(self.n_terms / max(at_once // 4, _MIN_TERMS_PER_SHARD))
+            self.terms, self._needs = ShardedTerms(ids, n_shards), checkpoint(self._needs)
 
     def __enter__(self) -> "BlockMatrix":
         self._packed.persist()
@@ -116,16 +118,52 @@ class BlockMatrix:
     def __exit__(self, *_: object) -> None:
         self._packed.unpersist()
 
-    def total(self, step: Callable[[Block, Any], np.ndarray], model: Any, size: int) -> np.ndarray:
-        """The sum over all blocks of ``step(block, model)``, each an array of ``size`` numbers."""
-        terms, shared = self._shared_terms, self.spark.sparkContext.broadcast(model)
+    def total(self, step: Callable[..., np.ndarray], using: str | None, width: int) -> None:
+        """Add up the (width, terms) arrays that ``step`` gives for all blocks, as ``sums``."""
+        if isinstance(self.terms, LocalTerms):
+            self.terms.whole.sums = self._fetched_total(step, using, width)
+            return
+        parts = self.map(lambda block, model: term_rows(block.term_ids, step(block, model)), using)
+        sums = F.array(*(F.sum(F.col("numbers")[place]) for place in range(width)))
+        self.terms.store("sums", parts.groupBy("term_id").agg(sums.alias("numbers")))
+
+    def gram(self, using: str, width: int) -> None:
+        """Multiply the directions ``using`` by the matrix and then its transpose, as ``sums``."""
+        self.total(lambda block, directions: block.combine(block.project(directions)), using, width)
+
+    def map(self, step: Callable, using: str | None, schema: str = PER_TERM) -> DataFrame:
+        """The table of the columns that ``step`` gives for each block."""
+        if isinstance(self.terms, ShardedTerms) and using:
+            models = self._needs.join(self.terms.table(using).hint("merge"), "term_id")
+            both = self._packed.groupBy("block").cogroup(models.groupBy("needed_by"))
+            return both.applyInArrow(
+                lambda packed, rows: pa.table(step(*_unpack([packed]), term_columns(rows))), schema
+            )
+        shared = self._broadcast(using)
+
+        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, model = shared.value
+            for block in _unpack(batches):
+                own = model[:, np.searchsorted(ids, block.term_ids)] if using else None
+                yield from pa.table(step(block, own)).to_batches()
+
+        return self._packed.mapInArrow(map_partition, schema)
+
+    def _broadcast(self, using: str | None) -> Broadcast:
+        whole = vars(self.terms.whole) if isinstance(self.terms, LocalTerms) else {}
+        return self.spark.sparkContext.broadcast((whole.get("ids"), whole.get(using)))
+
+    def _fetched_total(self, step: Callable, using: str | None, width: int) -> np.ndarray:
+        shared, size = self._broadcast(using), width * self.n_terms
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = np.zeros(size)
-            for block in _unpack(batches, terms.value):
-                partial += step(block, shared.value).ravel()
+            ids, model = shared.value
+            partial = np.zeros((width, len(ids)))
+            for block in _unpack(batches):
+                own = np.searchsorted(ids, block.term_ids)
+                partial[:, own] += step(block, model.take(own, axis=1) if using else None)
             for start in range(0, size, _NUMBERS_PER_SLICE):
-                numbers = partial[start : start + _NUMBERS_PER_SLICE].tobytes()
+                numbers = partial.ravel()[start : start + _NUMBERS_PER_SLICE].tobytes()
                 yield pa.record_batch({"start": [start], "numbers": [numbers]})
 
         partials = self._packed.mapInArrow(sum_partition, "start long, numbers binary")
@@ -140,30 +178,7 @@ class BlockMatrix:
         for start, numbers in zip(fetched["start"].to_pylist(), fetched["numbers"]):
             total[start : start + _NUMBERS_PER_SLICE] += np.frombuffer(numbers.as_buffer())
         shared.destroy()
-        return total
-
-    def gram(self, directions: np.ndarray) -> np.ndarray:
-        """Each of ``directions`` multiplied by the matrix and then by its transpose."""
-        return self.total(_gram_step, directions, directions.size).reshape(directions.shape)
-
-    def map(self, step: Callable[[Block, Any], dict], model: Any, schema: str) -> DataFrame:
-        """The table of the columns that ``step(block, model)`` returns for each block."""
-        terms, shared = self._shared_terms, self.spark.sparkContext.broadcast(model)
-
-        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches, terms.value):
-                yield pa.record_batch(step(block, shared.value))
-
-        return self._packed.mapInArrow(map_partition, schema)
-
-    def per_term(self, model: np.ndarray) -> DataFrame:
-        """A (k, terms) model as a table ``(term_id, numbers)`` with an array of k per term."""
-        table = pa.table({"term_id": self.term_ids, "numbers": list_column(model.T)})
-        return self.spark.createDataFrame(table, "term_id long, numbers array<double>")
-
-
-def _gram_step(block: Block, directions: np.ndarray) -> np.ndarray:
-    return block.combine(block.project(directions))
+        return total.reshape(width, self.n_terms)
 
 
 def _merge_slices(slices: pa.Table) -> pa.Table:
@@ -197,15 +212,14 @@ def _packed_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], all_terms: np.ndarray) -> Iterator[Block]:
+def _unpack(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
     for batch in batches:
-        for term_ids, row_ids, lengths, places, weights in zip(*batch.columns):
+        for term_ids, row_ids, lengths, places, weights, _ in zip(*batch.columns):
             lengths = np.frombuffer(lengths.as_buffer(), np.int32)
-            columns = np.searchsorted(all_terms, term_ids.values.to_numpy())
             yield Block(
                 row_ids=np.frombuffer(row_ids.as_buffer(), np.int64),
+                term_ids=term_ids.values.to_numpy(),
                 rows=np.repeat(np.arange(len(lengths)), lengths),
-                columns=columns[np.frombuffer(places.as_buffer(), np.int32)],
+                columns=np.frombuffer(places.as_buffer(), np.int32).astype(np.intp),
                 weights=np.frombuffer(weights.as_buffer()),
-                n_columns=len(all_terms),
             )

@@ -1,13 +1,13 @@
 """PageRank of terms in the graph of their neighbours (TextRank; Mihalcea and Tarau, 2004)."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termloom.errors import ModelTooLargeError, NotConvergedError
+from termloom.errors import NotConvergedError
 from termloom.learning.blocks import Block, BlockMatrix
-from termloom.plans.joins import lookup
-from termloom.plans.scratch import checkpoint, stage
+from termloom.learning.term_arrays import Terms
 
 _MAX_PASSES = 500
 
@@ -24,64 +24,55 @@ def term_centrality(
     links = neighbours.where("term_id != next_term_id").selectExpr(
         "least(term_id, next_term_id) AS low", "greatest(term_id, next_term_id) AS high"
     )
-    links = checkpoint(links.distinct())
-    try:
-        return _by_conjugate_gradients(links, damping, tolerance)
-    except ModelTooLargeError:
-        return _by_joins(links, damping, tolerance)
-
-
-def _by_conjugate_gradients(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """For scores that fit a dense model: about a dozen passes, none of which shuffles."""
-    incidence = links.selectExpr("low", "array(low, high) AS term_ids", "array(1D, 1D) AS weights")
+    incidence = links.distinct().selectExpr(
+        "low", "array(low, high) AS term_ids", "array(1D, 1D) AS weights"
+    )
     with BlockMatrix(incidence, 2, id_column="low") as matrix:
-        degrees = matrix.total(_column_sums, None, len(matrix.term_ids))
-        scores = degrees * _solve(matrix, degrees, damping, tolerance) if matrix.n_rows else degrees
-    results = matrix.per_term(np.stack([degrees, scores]))
+        _solve(matrix, damping, tolerance)
+    results = matrix.terms.table("results")
     return results.selectExpr("term_id", "bigint(numbers[0]) AS degree", "numbers[1] AS score")
 
 
-def _by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """For any number of terms: power iteration, with the scores kept in a table."""
-    arcs = links.selectExpr("stack(2, low, high, high, low) AS (source, term_id)")
-    scores = stage(arcs.groupBy("term_id").agg(F.count("*").alias("degree")))
-    n_terms = scores.count()
-    teleport = (1 - damping) / n_terms
-    scores = scores.withColumn("score", F.lit(1 / n_terms))
-    while True:
-        shares = scores.selectExpr("term_id AS source", "score / degree AS share")
-        received = lookup(arcs, shares, "source").groupBy("term_id")
-        score = teleport + damping * F.sum("share")
-        updated = stage(received.agg(F.count("*").alias("degree"), score.alias("score")))
-        both = updated.join(scores.selectExpr("term_id", "score AS last_score"), "term_id")
-        if both.where(F.expr("abs(score - last_score)") > tolerance * teleport).isEmpty():
-            return updated
-        scores = updated
-
-
 def _column_sums(block: Block, _: None) -> np.ndarray:
     return block.combine(np.ones((1, len(block.row_ids))))
 
 
-def _solve(
-    matrix: BlockMatrix, degrees: np.ndarray, damping: float, tolerance: float
-) -> np.ndarray:
-    """Score / degree, which solves the symmetric system (D - damping A) y = teleport.
+def _solve(matrix: BlockMatrix, damping: float, tolerance: float) -> None:
+    """Conjugate gradients for score / degree, which solves (D - damping A) y = teleport.
 
     D holds the degrees and A the links. The Gram matrix of the links' incidence matrix is D + A.
     """
-    teleport = (1 - damping) / len(degrees)
-    shares = np.full(len(degrees), 1 / degrees.sum())
-    residual = teleport - (1 - damping) * degrees * shares
-    direction, energy = np.zeros(len(degrees)), 1.0
+    teleport, even_share = (1 - damping) / max(matrix.n_terms, 1), 1 / max(matrix.n_entries, 1)
+
+    def progress(terms: Terms) -> np.ndarray:
+        terms.results = np.vstack([terms.degrees, terms.degrees * terms.shares])
+        n_unsettled = np.sum(np.abs(terms.residual) > tolerance * teleport)
+        return np.array([np.sum(terms.residual**2 / terms.degrees), n_unsettled])
+
+    def start(terms: Terms) -> np.ndarray:
+        terms.degrees, terms.shares, terms.direction = terms.sums, even_share, 0.0
+        terms.residual = teleport - (1 - damping) * terms.degrees * even_share
+        return progress(terms)
+
+    def turn(carried: float, terms: Terms) -> None:
+        terms.direction = terms.residual / terms.degrees + carried * terms.direction
+
+    def curvature(terms: Terms) -> np.ndarray:
+        terms.image = (1 + damping) * terms.degrees * terms.direction - damping * terms.sums
+        return np.sum(terms.direction * terms.image)
+
+    def advance(stride: float, terms: Terms) -> np.ndarray:
+        terms.shares = terms.shares + stride * terms.direction
+        terms.residual = terms.residual - stride * terms.image
+        return progress(terms)
+
+    matrix.total(_column_sums, None, 1)
+    (energy, n_unsettled), last_energy = matrix.terms.measure(start), np.inf
     for _ in range(_MAX_PASSES):
-        if np.abs(residual).max() <= tolerance * teleport:
-            return shares
-        scaled = residual / degrees
-        energy, last_energy = residual @ scaled, energy
-        direction = scaled + energy / last_energy * direction
-        gram = matrix.gram(direction[np.newaxis])[0]
-        image = (1 + damping) * degrees * direction - damping * gram
-        step = energy / (direction @ image)
-        shares, residual = shares + step * direction, residual - step * image
+        if not n_unsettled:
+            return
+        matrix.terms.change(partial(turn, energy / last_energy))
+        matrix.gram("direction", 1)
+        stride, last_energy = energy / matrix.terms.measure(curvature), energy
+        energy, n_unsettled = matrix.terms.measure(partial(advance, stride))
     raise NotConvergedError(f"scores still move after {_MAX_PASSES} passes")

@@ -5,15 +5,16 @@ and it may leave clusters empty. This one starts from an even split and refills
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.errors import ModelTooLargeError, NotConvergedError
-from termloom.learning.blocks import Block, BlockMatrix
-from termloom.learning.tables import TableMatrix, each, scaled_by
-from termloom.plans.scratch import checkpoint, stage
+from termloom.errors import NotConvergedError
+from termloom.learning.blocks import Block, BlockMatrix, with_figure
+from termloom.learning.term_arrays import Terms
+from termloom.plans.scratch import checkpoint
 
 _MAX_PASSES = 500
 
@@ -36,14 +37,11 @@ def cluster_documents(vectors: DataFrame, k: int = 5, max_unsettled: float = 0.0
     Passes go on until no more than ``max_unsettled`` of the documents have a closer centre than
     their own. Only too few distinct vectors lead to fewer clusters.
     """
-    try:
-        with BlockMatrix(vectors, 2 * k) as matrix:
-            model = _fit(matrix, k, max_unsettled)
-            schema = "doc_id long, place long, cosine double"
-            members = checkpoint(matrix.map(_memberships, model, schema))
-        centres = matrix.per_term(model[1])
-    except ModelTooLargeError:
-        members, centres = _fit_by_joins(TableMatrix(vectors), k, max_unsettled)
+    with BlockMatrix(vectors, 2 * k) as matrix:
+        _fit(matrix, k, max_unsettled)
+        schema = "doc_id long, place long, cosine double"
+        members = checkpoint(matrix.map(_memberships, "last_two", schema))
+    centres = matrix.terms.table("centres")
 
     lowest = members.groupBy("place").agg(F.min("doc_id").alias("doc_id")).collect()
     places = [row.place for row in sorted(lowest, key=lambda row: row.doc_id)]
@@ -56,46 +54,55 @@ def cluster_documents(vectors: DataFrame, k: int = 5, max_unsettled: float = 0.0
     )
 
 
-def _fit(matrix: BlockMatrix, k: int, max_unsettled: float) -> tuple[np.ndarray, np.ndarray]:
-    """The centres that assign the documents, and the centres of the clusters so formed."""
-    n_terms = len(matrix.term_ids)
-    previous = centres = None
+def _fit(matrix: BlockMatrix, k: int, max_unsettled: float) -> None:
+    """Leave the ``centres``, and as ``last_two`` these and the ones that formed their clusters."""
+    using, comparable = None, False
     for _ in range(_MAX_PASSES):
-        total = matrix.total(_reassign, (k, previous, centres), k * n_terms + 1)
-        if previous is not None and total[-1] <= max_unsettled * matrix.n_rows:
-            return previous, centres
-        sums = total[:-1].reshape(k, n_terms)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        previous, centres = centres, sums / np.where(lengths > 0, lengths, 1)
-        for empty in np.flatnonzero(lengths == 0):
-            if not _reseed(matrix, centres, empty):
+        matrix.total(partial(_reassign, k), using, k + 1)
+        *squares, n_moved = matrix.terms.measure(_squares_and_moves)
+        if comparable and n_moved <= max_unsettled * matrix.n_rows:
+            return
+        matrix.terms.change(partial(_recentre, np.sqrt(squares)))
+        using, comparable = "last_two", using is not None
+        for empty in np.flatnonzero(np.equal(squares, 0)):
+            if not _reseed(matrix, empty):
                 break
-            previous = None
+            comparable = False
     raise NotConvergedError(f"clusters still change after {_MAX_PASSES} passes")
 
 
-def _reassign(block: Block, model: tuple) -> np.ndarray:
-    """The summed vectors of each new cluster, and last the number of documents that moved."""
-    k, previous, centres = model
-    moved = 0
-    if centres is None:
-        nearest = block.row_ids % k
-    else:
-        cosines = block.project(centres)
-        nearest = cosines.argmax(axis=0)
-        if previous is not None:
-            own = _pick(cosines, block.project(previous).argmax(axis=0))
-            moved = np.count_nonzero(cosines.max(axis=0) - own > _MIN_GAIN)
-    return np.append(block.combine(nearest == np.arange(k)[:, np.newaxis]), moved)
+def _reassign(k: int, block: Block, last_two: np.ndarray | None) -> np.ndarray:
+    """The summed vectors of each new cluster, and the number of documents that moved."""
+    nearest, n_moved = block.row_ids % k, 0
+    if last_two is not None:
+        cosines, earlier = np.split(block.project(last_two), 2)
+        nearest, own = cosines.argmax(axis=0), _pick(cosines, earlier.argmax(axis=0))
+        n_moved = np.count_nonzero(cosines.max(axis=0) - own > _MIN_GAIN)
+    return with_figure(block.combine(nearest == np.arange(k)[:, np.newaxis]), n_moved)
 
 
-def _reseed(matrix: BlockMatrix, centres: np.ndarray, empty: int) -> bool:
+def _squares_and_moves(terms: Terms) -> np.ndarray:
+    return np.append(np.sum(terms.sums[:-1] ** 2, axis=1), terms.sums[-1].sum())
+
+
+def _recentre(lengths: np.ndarray, terms: Terms) -> None:
+    centres = terms.sums[:-1] / np.where(lengths > 0, lengths, 1)[:, np.newaxis]
+    terms.last_two = np.vstack([centres, getattr(terms, "centres", centres)])
+    terms.centres = centres
+
+
+def _reseed(matrix: BlockMatrix, empty: int) -> bool:
     """Make the document farthest from all centres the centre ``empty``, if any is off them."""
-    schema = "cosine double, doc_id long, columns array<long>, weights array<double>"
-    outlier = matrix.map(_farthest, centres, schema).orderBy("cosine", "doc_id").first()
+    schema = "cosine double, doc_id long, term_ids array<long>, weights array<double>"
+    outlier = matrix.map(_farthest, "centres", schema).orderBy("cosine", "doc_id").first()
     if outlier is None or outlier.cosine >= _SAME_DIRECTION:
         return False
-    centres[empty, outlier.columns] = outlier.weights
+
+    def plant(terms: Terms) -> None:
+        _, own, given = np.intersect1d(terms.ids, outlier.term_ids, return_indices=True)
+        terms.centres[empty, own] = terms.last_two[empty, own] = np.take(outlier.weights, given)
+
+    matrix.terms.change(plant)
     return True
 
 
@@ -106,43 +113,16 @@ def _farthest(block: Block, centres: np.ndarray) -> dict:
     return {
         "cosine": best[[row]],
         "doc_id": block.row_ids[[row]],
-        "columns": [block.columns[entries]],
+        "term_ids": [block.term_ids[block.columns[entries]]],
         "weights": [block.weights[entries]],
     }
 
 
-def _memberships(block: Block, model: tuple[np.ndarray, np.ndarray]) -> dict:
-    assigning, centres = model
-    places = block.project(assigning).argmax(axis=0)
-    cosines = _pick(block.project(centres), places)
-    return {"doc_id": block.row_ids, "place": places, "cosine": cosines}
+def _memberships(block: Block, last_two: np.ndarray) -> dict:
+    cosines, assigning = np.split(block.project(last_two), 2)
+    places = assigning.argmax(axis=0)
+    return {"doc_id": block.row_ids, "place": places, "cosine": _pick(cosines, places)}
 
 
 def _pick(cosines: np.ndarray, places: np.ndarray) -> np.ndarray:
     return cosines[places, np.arange(len(places))]
-
-
-def _fit_by_joins(matrix: TableMatrix, k: int, max_unsettled: float) -> tuple[DataFrame, DataFrame]:
-    """The same passes with members and centres as tables."""
-    documents = matrix.entries.select("doc_id").distinct()
-    members = documents.withColumn("place", F.pmod("doc_id", F.lit(k)))
-    for _ in range(_MAX_PASSES):
-        sums = matrix.combine(members.select("doc_id", each("int(place = {i})", k)), k)
-        centres = scaled_by(sums, "sqrt(sum(numbers[{i}] * numbers[{i}]))", k)
-        cosines = matrix.project(centres, k).join(members, "doc_id")
-        judged = stage(cosines.withColumn("cosine", F.expr("numbers[place]")))
-
-        is_unsettled = F.expr("array_max(numbers) - cosine") > _MIN_GAIN
-        unsettled, taken, farthest = judged.agg(
-            F.avg(is_unsettled.cast("int")),
-            F.collect_set("place"),
-            F.min(F.struct("cosine", "doc_id")),
-        ).first()
-        if unsettled > max_unsettled:
-            move = F.when(is_unsettled, F.expr("array_position(numbers, array_max(numbers)) - 1"))
-        elif len(taken) < k and farthest.cosine < _SAME_DIRECTION:
-            move = F.when(F.col("doc_id") == farthest.doc_id, min(set(range(k)) - set(taken)))
-        else:
-            return judged, centres
-        members = judged.select("doc_id", move.otherwise(F.col("place")).alias("place"))
-    raise NotConvergedError(f"clusters still change after {_MAX_PASSES} passes")

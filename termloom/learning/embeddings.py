@@ -6,45 +6,47 @@ training, this reads the corpus once, gives the same result on any number of exe
 works on a table that the vocabulary bounds.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum
 from termloom.functions.scores import comparable
-from termloom.learning.blocks import fetch_for_model
 from termloom.learning.svd import latent_semantic_analysis
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.neighbours import term_neighbours
 from termloom.operators.pruning import keep_terms
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import checkpoint
+from termloom.plans.scratch import checkpoint, stage
+from termloom.plans.sizes import shuffle_partitions
 
 # Context counts are raised to this power, which tempers the pull of rare neighbours.
 _CONTEXT_SMOOTHING = 0.75
 _SVD_TOLERANCE = 0.05
 _PROBES_AT_ONCE = 1024
+_CANDIDATES_AT_ONCE = 8192
 
 
 def term_embeddings(
     lines: DataFrame, lexicon: Lexicon, dimensions: int = 32, reach: int = 4
 ) -> DataFrame:
-    """``(term_id, vector)``, of unit length, for every term that shares a line with a term.
+    """``(term_id, vector)``, of unit length, for every term that occurs in the corpus.
 
-    Neighbours up to ``reach`` terms away count, each with the inverse of its distance. A term whose
-    company is no different from chance has nothing to learn from, and gets the zero vector.
+    Neighbours up to ``reach`` terms away count, each with the inverse of its distance. A term that
+    is always alone in its line, or whose company is no different from chance, gets the zero vector.
     """
-    pairs = term_neighbours(lines, lexicon, reach).groupBy(
+    pairs = term_neighbours(lines, lexicon, reach, keep_last=True).groupBy(
         F.least("term_id", "next_term_id").alias("low"),
-        F.greatest("term_id", "next_term_id").alias("high"),
+        F.when(F.isnotnull("next_term_id"), F.greatest("term_id", "next_term_id")).alias("high"),
     )
-    counts = checkpoint(pairs.agg(F.expr("sum(copies / distance) AS together"))).selectExpr(
+    pairs = checkpoint(pairs.agg(F.expr("sum(copies / distance) AS together"))).selectExpr(
         "stack(2, low, high, high, low) AS (term_id, context_id)", "together"
     )
+    occurring, counts = pairs.select("term_id").dropna().distinct(), pairs.dropna()
     margins = measured_table(counts.groupBy("term_id").agg(F.sum("together").alias("total")))
     contexts = margins.renamed(term_id="context_id", total="context_total")
     all_contexts = margins.rows.agg(F.sum(F.pow("total", _CONTEXT_SMOOTHING))).scalar()
@@ -67,42 +69,50 @@ def term_embeddings(
     located = space.documents.withColumn("numbers", halved)
     norm = F.sqrt(array_sum(F.expr("transform(numbers, x -> x * x)")))
     vector = "transform(numbers, x -> float(if(norm > 0, x / norm, 0))) AS vector"
-    return located.withColumn("norm", norm).selectExpr("doc_id AS term_id", vector)
+    learned = located.withColumn("norm", norm).selectExpr("doc_id AS term_id", vector)
+    zeros = F.array_repeat(F.lit(0).cast("float"), len(space.singular_values))
+    every_term = occurring.join(learned, "term_id", "left")
+    return every_term.withColumn("vector", F.coalesce("vector", zeros))
 
 
 def related_terms(embeddings: DataFrame, wanted: DataFrame, k: int = 5) -> DataFrame:
     """``(term_id, rank, related_term_id, cosine)``: the ``k`` nearest others of each wanted term.
 
-    The wanted terms' vectors, whose size is checked, go to every task, and each task returns only
-    the best of its share of the vocabulary.
+    A task compares one block of the wanted terms with one tile of the vocabulary and returns only
+    the best, so there may be any number of either.
     """
-    spark = embeddings.sparkSession
-    width = embeddings.agg(F.max(F.size("vector"))).first()[0] or 1
-    asked = fetch_for_model(keep_terms(embeddings.select("term_id", "vector"), wanted), width)
-    chunks = [_dense(batch, width) for batch in asked.to_batches(_PROBES_AT_ONCE)]
-    shared = spark.sparkContext.broadcast(chunks)
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            candidates, vectors = _dense(batch, width)
-            for term_ids, probes in shared.value:
-                cosines = probes @ vectors.T
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
-                yield pa.record_batch(
-                    {
-                        "term_id": np.repeat(term_ids, best.shape[1]),
-                        "related_term_id": candidates[best].ravel(),
-                        "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-                    }
-                )
-
-    in_order = embeddings.select("term_id", "vector").sortWithinPartitions("term_id")
-    found = in_order.mapInArrow(nearest, "term_id long, related_term_id long, cosine double")
+    candidates = checkpoint(embeddings.select("term_id", "vector"))
+    probes = stage(keep_terms(candidates, wanted))
+    counts = {
+        "block": max(math.ceil(probes.count() / _PROBES_AT_ONCE), 1),
+        "tile": max(math.ceil(candidates.count() / _CANDIDATES_AT_ONCE), 1),
+    }
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("term_id"), F.lit(counts[own])))
+        rows = rows.withColumn(other, F.explode(F.expr(f"sequence(0L, {counts[other] - 1})")))
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *counts).groupBy(*counts)
+
+    def nearest(block: pa.Table, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("term_id")
+        both = len(block) and len(tile)
+        cosines = _dense(block) @ _dense(tile).T if both else np.empty((len(block), len(tile)))
+        best = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, : k + 1]
+        return pa.table(
+            {
+                "term_id": np.repeat(block["term_id"].to_numpy(), best.shape[1]),
+                "related_term_id": tile["term_id"].to_numpy()[best].ravel(),
+                "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+            }
+        )
+
+    pairings = dealt(probes, "block", "tile").cogroup(dealt(candidates, "tile", "block"))
+    found = pairings.applyInArrow(nearest, "term_id long, related_term_id long, cosine double")
     others = found.where("term_id != related_term_id AND cosine > 0")
     best = top_per_group(others, "term_id", [comparable("cosine").desc(), "related_term_id"], k)
     return best.select("term_id", "rank", "related_term_id", "cosine")
 
 
-def _dense(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = batch["vector"].flatten().to_numpy().astype(np.float64)
-    return batch["term_id"].to_numpy(), vectors.reshape(-1, width)
+def _dense(rows: pa.Table) -> np.ndarray:
+    numbers = rows["vector"].combine_chunks().flatten().to_numpy()
+    return numbers.astype(np.float64).reshape(len(rows), -1)

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.errors import ModelTooLargeError
-from termloom.functions.arrays import array_sum, softmax
-from termloom.learning.blocks import Block, BlockMatrix, fetch_for_model
+from termloom.functions.arrays import softmax
+from termloom.learning.blocks import Block, BlockMatrix, with_figure
 from termloom.learning.optimize import minimize
-from termloom.learning.tables import TableMatrix, each
+from termloom.learning.term_arrays import Terms
 from termloom.operators.vectors import unit_vectors
 from termloom.plans.joins import lookup, measured_table
-from termloom.plans.scratch import checkpoint, stage
+from termloom.plans.scratch import checkpoint
 from termloom.sources.tables import write_table
 
-# In the table form of a model, the intercepts are the coefficients of a term that no matrix has.
+MAX_CATEGORIES = 10_000
+
+# While a model is fitted, the intercepts are the coefficients of a term that no matrix has.
 _CONSTANT_TERM = -(2**63)
 
 _TERMS = "term_id long, idf double, coefficients array<double>"
@@ -89,18 +91,21 @@ def fit_logistic(
     weights = measured_table(idf)
     vectors = unit_vectors(lookup(cells, weights, "term_id"))
     training = checkpoint(lookup(vectors, categories, "doc_id", skewed=False))
-    classes = fetch_for_model(training.groupBy("category").count(), width=2)
+    classes = training.groupBy("category").count().limit(MAX_CATEGORIES + 1).toArrow()
+    if len(classes) > MAX_CATEGORIES:
+        raise ModelTooLargeError(f"there are more than {MAX_CATEGORIES} categories")
     names, sizes = classes.sort_by("category").columns
 
     label = F.array_position(F.lit(names.to_pylist()).cast("array<string>"), F.col("category")) - 1
-    training = training.withColumn("label", label)
-    try:
-        with BlockMatrix(training, len(names), "label") as matrix:
-            coefficients, intercepts = _fit(matrix, sizes.to_numpy(), penalty, tolerance)
-        fitted = checkpoint(matrix.per_term(coefficients))
-    except ModelTooLargeError:
-        fitted, intercepts = _fit_by_joins(training, sizes.to_numpy(), penalty, tolerance)
+    training = training.select(
+        label.alias("label"),
+        F.array_append("term_ids", _CONSTANT_TERM).alias("term_ids"),
+        F.array_append("weights", 1.0).alias("weights"),
+    )
+    with BlockMatrix(training, len(names), "label") as matrix:
+        intercepts = _fit(matrix, sizes.to_numpy(), penalty, tolerance)
 
+    fitted = matrix.terms.table("point")
     terms = lookup(weights.rows, fitted, "term_id", "left").selectExpr(
         "term_id", "idf", f"coalesce(numbers, array_repeat(0D, {len(names)})) AS coefficients"
     )
@@ -108,83 +113,40 @@ def fit_logistic(
     return LogisticModel(terms, cells.sparkSession.createDataFrame(classes, _CATEGORIES))
 
 
-def _fit(
-    matrix: BlockMatrix, sizes: np.ndarray, penalty: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The coefficients and intercepts. In between, a category's intercept ends its row."""
-    start = np.zeros((len(sizes), len(matrix.term_ids) + 1))
-    if len(sizes) < 2:
-        return start[:, :-1], start[:, -1]
-    priors = sizes / sizes.sum()
-    start[:, -1] = np.log(priors)
-    decay = np.append(np.full(len(matrix.term_ids), 2 * penalty), 0)
+def _fit(matrix: BlockMatrix, sizes: np.ndarray, penalty: float, tolerance: float) -> np.ndarray:
+    """Leave the best coefficients in the array ``point``, and return the intercepts."""
+    n_docs, priors = matrix.n_rows, sizes / sizes.sum()
 
-    def objective(model: np.ndarray) -> tuple[float, np.ndarray]:
-        mean = matrix.total(_gradient_and_loss, model, model.size + 1) / matrix.n_rows
-        loss = mean[-1] + np.sum(decay * model * model) / 2
-        return loss, mean[:-1].reshape(model.shape) + decay * model
+    def start(terms: Terms) -> None:
+        is_constant = terms.ids == _CONSTANT_TERM
+        terms.point = np.outer(np.log(priors), is_constant)
+        terms.decay = 2 * penalty * ~is_constant
+        # Rare terms move together with the others of their document, so each counts as a whole one.
+        mean_squares = np.maximum(terms.sums, 1) / n_docs
+        terms.curvature = np.outer(priors * (1 - priors), mean_squares) + terms.decay
 
-    mean_squares = matrix.total(_column_squares, None, len(matrix.term_ids)) / matrix.n_rows
-    # Rare terms move together with the others of their document, so each counts as a whole one.
-    mean_squares = np.maximum(mean_squares, 1 / matrix.n_rows)
-    curvature = np.outer(priors * (1 - priors), np.append(mean_squares, 1)) + decay
-    best = minimize(objective, start, curvature, max_gradient=2 * penalty * tolerance)
-    return best[:, :-1], best[:, -1]
+    def penalise(terms: Terms) -> np.ndarray:
+        terms.gradient = terms.sums[:-1] / n_docs + terms.decay * terms.point
+        loss = terms.sums[-1].sum() / n_docs + np.sum(terms.decay * terms.point**2) / 2
+        return np.array([loss, np.sum(terms.gradient**2)])
 
+    def evaluate() -> tuple[float, float]:
+        matrix.total(_gradient_and_loss, "point", len(sizes) + 1)
+        return tuple(matrix.terms.measure(penalise))
 
-def _column_squares(block: Block, _: None) -> np.ndarray:
-    return np.bincount(block.columns, block.weights**2, block.n_columns)
+    matrix.total(_column_squares, None, 1)
+    matrix.terms.change(start)
+    if len(sizes) > 1:
+        minimize(matrix.terms, evaluate, max_gradient=2 * penalty * tolerance)
+    return matrix.terms.measure(lambda terms: terms.point @ (terms.ids == _CONSTANT_TERM))
 
 
-def _gradient_and_loss(block: Block, model: np.ndarray) -> np.ndarray:
-    logits = block.project(model[:, :-1]) + model[:, -1:]
-    logits -= np.logaddexp.reduce(logits, axis=0)
-    is_label = block.row_ids == np.arange(len(model))[:, np.newaxis]
-    errors = np.exp(logits) - is_label
-    gradient = np.hstack([block.combine(errors), errors.sum(axis=1, keepdims=True)])
-    return np.append(gradient, -logits[is_label].sum())
-
+def _column_squares(block: Block, _: None) -> np.ndarray:
+    return np.bincount(block.columns, block.weights**2)[np.newaxis]
 
-def _fit_by_joins(
-    training: DataFrame, sizes: np.ndarray, penalty: float, tolerance: float
-) -> tuple[DataFrame, np.ndarray]:
-    """Accelerated gradient descent with the coefficients as a table.
 
-    No weight is negative, so half the row sums of the Gram matrix bound the loss's curvature. That
-    gives every term a step size that is safe without a line search. The momentum starts afresh
-    whenever it has carried the model uphill (O'Donoghue and Candès, 2015).
-    """
-    k, n_docs, labels = len(sizes), sizes.sum(), training.select("doc_id", "label")
-    constant = {"term_ids": _CONSTANT_TERM, "weights": 1.0}
-    extended = training.withColumns({name: F.array_append(name, x) for name, x in constant.items()})
-    matrix, is_constant = TableMatrix(extended), F.col("term_id") == _CONSTANT_TERM
-
-    start = F.when(is_constant, F.lit(np.log(sizes / n_docs).tolist())).otherwise(each("0", k))
-    state = matrix.combine(extended.withColumn("numbers", F.array(array_sum("weights"))), 1).select(
-        "term_id",
-        F.when(is_constant, 0.0).otherwise(2 * penalty).alias("decay"),
-        F.expr(f"numbers[0] / {2 * n_docs} + {2 * penalty}D AS curvature"),
-        start.alias("numbers"),
-        start.alias("last"),
-    )
-    gradient = each(f"sums[{{i}}] / {n_docs} + decay * numbers[{{i}}]", k, "gradient")
-    stepped = each("numbers[{i}] - gradient[{i}] / curvature", k, "stepped")
-    steps_downhill = 0
-    while True:
-        chances = matrix.project(state, k).withColumn("numbers", softmax("numbers"))
-        error = each("numbers[{i}] - int(label = {i})", k)
-        sums = matrix.combine(chances.join(labels, "doc_id").select("doc_id", error), k)
-        state = state.join(sums.toDF("term_id", "sums"), "term_id")
-        state = stage(state.select("*", gradient).select("*", stepped))
-
-        length, climb = state.agg(
-            F.sqrt(F.sum(array_sum(each("gradient[{i}] * gradient[{i}]", k)))),
-            F.sum(array_sum(each("gradient[{i}] * (stepped[{i}] - last[{i}])", k))),
-        ).first()
-        if length <= 2 * penalty * tolerance:
-            intercepts = np.array(state.where(is_constant).first().numbers)
-            return state.select("term_id", "numbers"), intercepts
-        steps_downhill = 0 if climb > 0 else steps_downhill + 1
-        momentum = steps_downhill / (steps_downhill + 3)
-        ahead = each(f"stepped[{{i}}] + {momentum}D * (stepped[{{i}}] - last[{{i}}])", k)
-        state = state.select("term_id", "decay", "curvature", ahead, F.col("stepped").alias("last"))
+def _gradient_and_loss(block: Block, coefficients: np.ndarray) -> np.ndarray:
+    logits = block.project(coefficients)
+    logits -= np.logaddexp.reduce(logits, axis=0)
+    is_label = block.row_ids == np.arange(len(coefficients))[:, np.newaxis]
+    return with_figure(block.combine(np.exp(logits) - is_label), -logits[is_label].sum())

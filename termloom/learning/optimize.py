@@ -1,11 +1,17 @@
-"""L-BFGS (Liu and Nocedal, 1989) for smooth convex losses whose every evaluation is a Spark job."""
+"""L-BFGS (Liu and Nocedal, 1989) for smooth convex losses whose every evaluation is a Spark job.
+
+The next move is a mix of the last moves, their changes of the gradient and the gradient itself. It
+is worked out from the dot products of those alone (Chen, Wang and Zhou, 2014), so the arrays
+themselves never have to be in one place.
+"""
 
-from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
 from termloom.errors import NotConvergedError
+from termloom.learning.term_arrays import TermArrays, Terms
 
 _MEMORY = 8
 _MAX_EVALUATIONS = 1000
@@ -13,40 +19,57 @@ _SUFFICIENT_DECREASE = 1e-4
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    start: np.ndarray,
-    curvature: np.ndarray,
-    max_gradient: float,
-) -> np.ndarray:
-    """A point at which the gradient is no longer than ``max_gradient``.
-
-    ``objective`` returns the loss and its gradient. ``curvature`` is a guess at the Hessian's
-    diagonal, which evens out parameters of very different scales.
+    terms: TermArrays, evaluate: Callable[[], tuple[float, float]], max_gradient: float
+) -> None:
+    """Move the array ``point`` until the gradient there is no longer than ``max_gradient``.
+
+    ``evaluate`` stores the ``gradient`` at ``point``, and returns the loss and that gradient's
+    squared length. The array ``curvature`` is a guess at the Hessian's diagonal, which evens out
+    parameters of very different scales.
     """
-    point, history, stride = start, deque(maxlen=_MEMORY), 1.0
-    loss, gradient = objective(point)
+    loss, slope, stride = np.inf, 0.0, 1.0
+    terms.change(_start)
     for _ in range(_MAX_EVALUATIONS):
-        if np.linalg.norm(gradient) <= max_gradient:
-            return point
-        move = -stride * _inverse_hessian_times(gradient, history, curvature)
-        new_loss, new_gradient = objective(point + move)
-        if not new_loss <= loss + _SUFFICIENT_DECREASE * np.vdot(gradient, move):
+        new_loss, squared_gradient = evaluate()
+        if squared_gradient <= max_gradient**2:
+            return
+        if new_loss <= loss + _SUFFICIENT_DECREASE * stride * slope:
+            products = terms.measure(_accept)
+            mix = -_inverse_hessian_times_gradient(products)
+            loss, slope, stride = new_loss, products[-1] @ mix, 1.0
+        else:
             stride /= 3
-            continue
-        history.append((move, new_gradient - gradient))
-        point, loss, gradient, stride = point + move, new_loss, new_gradient, 1.0
+        terms.change(partial(_try_move, stride * mix))
     raise NotConvergedError(f"the loss still falls after {_MAX_EVALUATIONS} passes")
 
 
-def _inverse_hessian_times(vector: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
-    factors = []
-    for move, change in reversed(history):
-        factors.append(np.vdot(move, vector) / np.vdot(move, change))
-        vector = vector - factors[-1] * change
-    vector = vector / curvature
-    if history:
-        move, change = history[-1]
-        vector *= np.vdot(move, change) / np.vdot(change, change / curvature)
-    for move, change in history:
-        vector += (factors.pop() - np.vdot(change, vector) / np.vdot(move, change)) * move
-    return vector
+def _start(terms: Terms) -> None:
+    """``history`` will hold moves and changes in turn, then the gradient, all in even scale."""
+    terms.scale, terms.history = np.sqrt(terms.curvature), []
+
+
+def _accept(terms: Terms) -> np.ndarray:
+    gradient = terms.gradient / terms.scale
+    if terms.history:
+        change = gradient - terms.history.pop()
+        terms.history += [(terms.point - terms.accepted) * terms.scale, change]
+    terms.accepted, terms.history = terms.point, [*terms.history[-2 * _MEMORY :], gradient]
+    flat = np.stack([array.ravel() for array in terms.history])
+    return flat @ flat.T
+
+
+def _try_move(mix: np.ndarray, terms: Terms) -> None:
+    terms.point = terms.accepted + np.tensordot(mix, terms.history, 1) / terms.scale
+
+
+def _inverse_hessian_times_gradient(products: np.ndarray) -> np.ndarray:
+    mix, factors = np.eye(len(products))[-1], []
+    pairs = [(move, move + 1) for move in range(0, len(products) - 1, 2)]
+    for move, change in reversed(pairs):
+        factors.append(products[move] @ mix / products[move, change])
+        mix[change] -= factors[-1]
+    for move, change in pairs[-1:]:
+        mix *= products[move, change] / products[change, change]
+    for move, change in pairs:
+        mix[move] += factors.pop() - products[change] @ mix / products[move, change]
+    return mix

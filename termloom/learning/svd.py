@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.errors import ModelTooLargeError, NotConvergedError
-from termloom.learning.blocks import Block, BlockMatrix, list_column
-from termloom.learning.tables import TableMatrix, each, mixed
-from termloom.plans.scratch import stage
+from termloom.errors import NotConvergedError
+from termloom.learning.blocks import Block, BlockMatrix
+from termloom.learning.term_arrays import TermArrays, Terms, list_column
 
 _EXTRA_DIRECTIONS = 10
 _BLOCKS_BEFORE_RESTART = 8
@@ -33,21 +33,16 @@ def latent_semantic_analysis(
     vectors: DataFrame, k: int = 10, tolerance: float = 0.01
 ) -> LatentSpace:
     """The ``k`` strongest dimensions of the uncentred vectors, or as many as they span."""
-    try:
-        with BlockMatrix(vectors, svd_width(k)) as blocks:
-            values, directions = truncated_svd(blocks.gram, len(blocks.term_ids), k, tolerance)
-        terms = blocks.per_term(directions)
-        documents = blocks.map(_coordinates, directions, "doc_id long, numbers array<double>")
-    except ModelTooLargeError:
-        matrix = TableMatrix(vectors)
-        values, terms = _svd_by_joins(matrix, k, tolerance)
-        documents = matrix.project(terms, len(values))
+    with BlockMatrix(vectors, svd_width(k)) as matrix:
+        values = truncated_svd(matrix.terms, matrix.gram, k, tolerance)
+    documents = matrix.map(_coordinates, "directions", "doc_id long, coordinates array<double>")
 
     value = F.lit(values.tolist()).cast("array<double>")[F.col("pos")].alias("singular_value")
+    terms = matrix.terms.table("directions")
     loadings = terms.selectExpr("term_id", "posexplode(numbers) AS (pos, loading)").select(
         F.expr("pos + 1 AS component"), "term_id", value, "loading"
     )
-    return LatentSpace(values, loadings, documents.toDF("doc_id", "coordinates"))
+    return LatentSpace(values, loadings, documents)
 
 
 def svd_width(k: int) -> int:
@@ -56,84 +51,92 @@ def svd_width(k: int) -> int:
 
 
 def truncated_svd(
-    gram: Callable[[np.ndarray], np.ndarray], n_terms: int, k: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest singular values, and their right singular vectors as rows.
-
-    ``gram`` multiplies directions by the matrix and its transpose, in one pass over the data. Block
-    Lanczos (Musco and Musco, 2015) needs about ten such passes where the single-vector kind needs
-    a hundred. It stops once every residual is within ``tolerance`` of its squared singular value.
+    terms: TermArrays, gram: Callable[[str, int], None], k: int, tolerance: float
+) -> np.ndarray:
+    """The ``k`` largest singular values. Their right vectors become the array ``directions``.
+
+    ``gram`` is like :meth:`BlockMatrix.gram`, one pass over the data. Block Lanczos (Musco and
+    Musco, 2015) needs about ten such passes where the single-vector kind needs a hundred. It stops
+    once every residual is within ``tolerance`` of its squared singular value. The largest entry of
+    each vector is positive.
     """
     width = svd_width(k)
-    basis = images = np.empty((0, n_terms))
-    if not n_terms:
-        return np.empty(0), basis
+    overlaps = terms.measure(partial(_start, width))
+    if not overlaps.any():
+        return np.empty(0)
 
-    fresh = np.random.default_rng(0).standard_normal((width, n_terms))
     for _ in range(_MAX_PASSES):
-        fresh = _orthonormalize(_orthonormalize(fresh, basis), basis)
-        basis, images = np.vstack([basis, fresh]), np.vstack([images, gram(fresh)])
+        # Orthonormalising twice gives full accuracy.
+        overlaps = terms.measure(partial(_mix_fresh, _orthonormalizing(overlaps)))
+        mixes = _orthonormalizing(overlaps)
+        terms.change(partial(_mix_fresh, mixes))
+        gram("fresh", len(mixes))
 
-        squares, mixes = np.linalg.eigh(basis @ images.T)
+        squares, mixes = np.linalg.eigh(terms.measure(_extend_basis))
         squares, mixes = squares[::-1], np.ascontiguousarray(mixes.T[::-1])
-        vectors = mixes[:width] @ basis
-        fresh = mixes[:width] @ images - squares[:width, np.newaxis] * vectors
-
+        overlaps = terms.measure(partial(_take_residuals, squares, mixes, width))
         noise = _RANK_CUTOFF * squares[0]
-        if (np.linalg.norm(fresh[:k], axis=1) <= tolerance * squares[:k] + noise).all():
+        if (np.sqrt(overlaps.diagonal()[:k]) <= tolerance * squares[:k] + noise).all():
             rank = int((squares[:k] > noise).sum())
-            return np.sqrt(squares[:rank]), _largest_entry_positive(vectors[:rank])
-        if len(basis) >= _BLOCKS_BEFORE_RESTART * width:
-            basis, images = mixes[: 2 * width] @ basis, mixes[: 2 * width] @ images
+            highest, lowest = terms.measure(_extremes, np.maximum)[:, :rank]
+            terms.change(partial(_finish, np.where(highest < lowest, -1, 1)))
+            return np.sqrt(squares[:rank])
     raise NotConvergedError(f"singular vectors still move after {_MAX_PASSES} passes")
 
 
-def _svd_by_joins(matrix: TableMatrix, k: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
-    """Subspace iteration. Only the directions' dot products with each other leave the executors."""
-    width = svd_width(k)
-    terms = matrix.entries.select("term_id").distinct()
-    directions = terms.select("term_id", each("hash(term_id, {i}) / 2e9", width))
-    for _ in range(_MAX_PASSES):
-        images = matrix.combine(matrix.project(directions, width), width)
-        both = stage(directions.join(images.toDF("term_id", "images"), "term_id"))
-        whitening = _whitening(_dot_products(both, "numbers", "numbers", width))
-        reduced = whitening @ _dot_products(both, "numbers", "images", width) @ whitening.T
-        squares, mixes = np.linalg.eigh(reduced)
-        kept = np.flatnonzero(squares > _RANK_CUTOFF * squares[-1])[::-1]
-        squares, mixes = squares[kept], mixes.T[kept] @ whitening
-
-        # An image's squared length exceeds its squared eigenvalue by the squared residual.
-        image_squares = np.diag(mixes @ _dot_products(both, "images", "images", width) @ mixes.T)
-        if (image_squares <= (1 + tolerance**2) * squares**2)[:k].all():
-            return np.sqrt(squares[:k]), both.select("term_id", mixed("numbers", mixes[:k]))
-        directions = both.select("term_id", mixed("images", mixes / squares[:, np.newaxis]))
-        width = len(mixes)
-    raise NotConvergedError(f"singular vectors still move after {_MAX_PASSES} passes")
+def _start(width: int, terms: Terms) -> np.ndarray:
+    """Random directions that depend on a term's id alone, by the SplitMix64 mixing function."""
+    bits = terms.ids.view(np.uint64) * np.uint64(width) + np.arange(width, dtype=np.uint64)[:, None]
+    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        bits = (bits ^ bits >> np.uint64(30)) * np.uint64(factor) + np.uint64(1)
+    terms.fresh = bits.view(np.int64) / 2.0**63
+    terms.basis = terms.images = terms.directions = np.empty((0, len(terms.ids)))
+    return _overlaps(terms)
 
 
-def _dot_products(table: DataFrame, left: str, right: str, width: int) -> np.ndarray:
-    spread = table.selectExpr(f"posexplode({left})", right).groupBy("pos")
-    rows = spread.agg(each(f"sum(col * {right}[{{i}}])", width)).collect()
-    return np.array([row.numbers for row in sorted(rows)])
+def _overlaps(terms: Terms) -> np.ndarray:
+    """The dot products of the fresh directions with themselves, and then with the basis."""
+    return np.hstack([terms.fresh @ terms.fresh.T, terms.fresh @ terms.basis.T])
 
 
-def _coordinates(block: Block, directions: np.ndarray) -> dict:
-    return {"doc_id": block.row_ids, "numbers": list_column(block.project(directions).T)}
+def _orthonormalizing(overlaps: np.ndarray) -> np.ndarray:
+    """The mixes of fresh directions and basis that are orthonormal and span what the fresh add."""
+    own, along_basis = np.hsplit(overlaps, [len(overlaps)])
+    squares, mixes = np.linalg.eigh(own - along_basis @ along_basis.T)
+    kept = squares > _RANK_CUTOFF * squares.max(initial=0.0)
+    whitening = (mixes[:, kept] / np.sqrt(squares[kept])).T
+    return np.hstack([whitening, -whitening @ along_basis])
 
 
-def _orthonormalize(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal rows spanning what ``rows`` add to ``basis``. Apply twice for full accuracy."""
-    rows = rows - (rows @ basis.T) @ basis
-    return _whitening(rows @ rows.T) @ rows
+def _mix_fresh(mixes: np.ndarray, terms: Terms) -> np.ndarray:
+    of_fresh, of_basis = np.hsplit(mixes, [len(terms.fresh)])
+    terms.fresh = of_fresh @ terms.fresh + of_basis @ terms.basis
+    return _overlaps(terms)
 
 
-def _whitening(products: np.ndarray) -> np.ndarray:
-    """The mixes that make orthonormal rows of rows with these dot ``products``."""
-    squares, mixes = np.linalg.eigh(products)
-    kept = squares > _RANK_CUTOFF * squares.max(initial=0.0)
-    return (mixes[:, kept] / np.sqrt(squares[kept])).T
+def _extend_basis(terms: Terms) -> np.ndarray:
+    terms.basis = np.vstack([terms.basis, terms.fresh])
+    terms.images = np.vstack([terms.images, terms.sums])
+    return terms.basis @ terms.images.T
 
 
-def _largest_entry_positive(vectors: np.ndarray) -> np.ndarray:
-    peaks = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
-    return vectors * np.sign(peaks)
+def _take_residuals(squares: np.ndarray, mixes: np.ndarray, width: int, terms: Terms) -> np.ndarray:
+    terms.directions = mixes[:width] @ terms.basis
+    terms.fresh = mixes[:width] @ terms.images - squares[:width, np.newaxis] * terms.directions
+    if len(terms.basis) >= _BLOCKS_BEFORE_RESTART * width:
+        best = mixes[: 2 * width]
+        terms.basis, terms.images = best @ terms.basis, best @ terms.images
+    return _overlaps(terms)
+
+
+def _extremes(terms: Terms) -> np.ndarray:
+    return np.stack([terms.directions.max(axis=1), -terms.directions.min(axis=1)])
+
+
+def _finish(signs: np.ndarray, terms: Terms) -> None:
+    terms.directions = terms.directions[: len(signs)] * signs[:, np.newaxis]
+    del terms.basis, terms.images, terms.fresh, terms.sums
+
+
+def _coordinates(block: Block, directions: np.ndarray) -> dict:
+    return {"doc_id": block.row_ids, "coordinates": list_column(block.project(directions).T)}

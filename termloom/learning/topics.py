@@ -6,19 +6,15 @@ vectors, and are refined by collapsed variational updates (Asuncion et al., 2009
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.errors import ModelTooLargeError
-from termloom.functions.arrays import array_sum, softmax
-from termloom.learning.blocks import Block, BlockMatrix, list_column
-from termloom.learning.svd import latent_semantic_analysis, svd_width, truncated_svd
-from termloom.learning.tables import each, mixed, scaled_by
-from termloom.operators.vectors import document_vectors
-from termloom.plans.joins import lookup
-from termloom.plans.scratch import checkpoint, stage
+from termloom.learning.blocks import Block, BlockMatrix, with_figure
+from termloom.learning.svd import svd_width, truncated_svd
+from termloom.learning.term_arrays import Terms, list_column
 
 _UPDATES_PER_DOCUMENT = 8
 _START_TOLERANCE = 0.05
@@ -49,10 +45,16 @@ def fit_topics(
     entries = F.collect_list(F.struct("term_id", "freq")).alias("entries")
     bags = cells.repartition("doc_id").groupBy("doc_id").agg(entries)
     bags = bags.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.freq AS weights")
-    try:
-        terms, mixes = _fit(bags, k, topic_prior, term_prior, min_gain)
-    except ModelTooLargeError:
-        terms, mixes = _fit_by_joins(cells, k, topic_prior, term_prior, min_gain)
+    with BlockMatrix(bags, svd_width(k)) as matrix:
+        _first_counts(matrix, k)
+        _update_topics(matrix, term_prior)
+        fit, gain = -np.inf, np.inf
+        while matrix.n_terms and gain >= min_gain:
+            matrix.total(partial(_counts_and_likelihood, topic_prior), "topics", k + 1)
+            per_token = _update_topics(matrix, term_prior)
+            fit, gain = per_token, per_token - fit
+    terms = matrix.terms.table("topics")
+    mixes = matrix.map(partial(_mixes, topic_prior), "topics", "doc_id long, numbers array<double>")
     return Topics(_by_topic(terms).select("topic", "term_id", "probability"), _by_topic(mixes))
 
 
@@ -61,41 +63,42 @@ def _by_topic(rows: DataFrame) -> DataFrame:
     return spread.withColumn("topic", F.expr("topic + 1"))
 
 
-def _fit(
-    bags: DataFrame, k: int, topic_prior: float, term_prior: float, min_gain: float
-) -> tuple[DataFrame, DataFrame]:
-    with BlockMatrix(bags, svd_width(k)) as matrix:
-        topics = _shares(_first_counts(matrix, k) + term_prior, axis=1)
-        fit, gain = -np.inf, np.inf
-        while topics.size and gain >= min_gain:
-            total = matrix.total(_counts_and_likelihood, (topics, topic_prior), topics.size + 1)
-            counts, log_likelihood = total[:-1].reshape(topics.shape), total[-1]
-            topics = _shares(counts + term_prior, axis=1)
-            per_token = log_likelihood / counts.sum()
-            fit, gain = per_token, per_token - fit
-    mixes = matrix.map(_mixes, (topics, topic_prior), "doc_id long, numbers array<double>")
-    return matrix.per_term(topics), mixes
+def _update_topics(matrix: BlockMatrix, term_prior: float) -> float:
+    """Make ``topics`` of the counts just summed, and return the log-likelihood of a token."""
+    *tokens, log_likelihood = matrix.terms.measure(lambda terms: terms.sums.sum(axis=1))
+    totals = np.vstack(tokens) + term_prior * matrix.n_terms
+
+    def update(terms: Terms) -> None:
+        terms.topics = (terms.sums[:-1] + term_prior) / totals
+
+    matrix.terms.change(update)
+    return log_likelihood / max(sum(tokens), 1)
 
 
 def _shares(amounts: np.ndarray, axis: int) -> np.ndarray:
     return amounts / amounts.sum(axis=axis, keepdims=True)
 
 
-def _first_counts(matrix: BlockMatrix, k: int) -> np.ndarray:
-    """Term counts per topic, from a spectral split of the documents into ``k`` groups."""
-    n_terms = len(matrix.term_ids)
-    if not n_terms:
-        return np.empty((k, 0))
-    doc_freq = matrix.total(_document_frequency, None, n_terms)
-    scale = (doc_freq + _RARE_TERM_DAMPING * doc_freq.mean()) ** -0.5
+def _first_counts(matrix: BlockMatrix, k: int) -> None:
+    """Sum term counts per topic, from a spectral split of the documents into ``k`` groups."""
+    damping = _RARE_TERM_DAMPING * matrix.n_entries / max(matrix.n_terms, 1)
+
+    def set_scale(terms: Terms) -> None:
+        terms.scale = (terms.sums + damping) ** -0.5
 
-    def gram(directions: np.ndarray) -> np.ndarray:
-        total = matrix.total(_presence_gram, directions * scale, directions.size)
-        return total.reshape(directions.shape) * scale
+    def scale(source: str, target: str, terms: Terms) -> None:
+        setattr(terms, target, getattr(terms, source) * terms.scale)
 
-    values, directions = truncated_svd(gram, n_terms, k, _START_TOLERANCE)
-    corners = _corners(values, k, matrix.n_rows) @ directions * scale
-    return matrix.total(_split_counts, corners, k * n_terms).reshape(k, n_terms)
+    def gram(using: str, width: int) -> None:
+        matrix.terms.change(partial(scale, using, "scaled"))
+        matrix.total(_presence_gram, "scaled", width)
+        matrix.terms.change(partial(scale, "sums", "sums"))
+
+    matrix.total(_document_frequency, None, 1)
+    matrix.terms.change(set_scale)
+    corners = _corners(truncated_svd(matrix.terms, gram, k, _START_TOLERANCE), k, matrix.n_rows)
+    matrix.terms.change(partial(scale, "directions", "scaled"))
+    matrix.total(partial(_split_counts, corners), "scaled", k + 1)
 
 
 def _corners(singular_values: np.ndarray, k: int, n_docs: int) -> np.ndarray:
@@ -114,7 +117,7 @@ def _presence(block: Block) -> Block:
 
 
 def _document_frequency(block: Block, _: None) -> np.ndarray:
-    return np.bincount(block.columns, minlength=block.n_columns)
+    return np.bincount(block.columns)[np.newaxis]
 
 
 def _presence_gram(block: Block, directions: np.ndarray) -> np.ndarray:
@@ -122,9 +125,9 @@ def _presence_gram(block: Block, directions: np.ndarray) -> np.ndarray:
     return present.combine(present.project(directions))
 
 
-def _split_counts(block: Block, corners: np.ndarray) -> np.ndarray:
-    pulls = _presence(block).project(corners)
-    return block.combine(_shares(np.exp(pulls - pulls.max(axis=0)), axis=0))
+def _split_counts(corners: np.ndarray, block: Block, directions: np.ndarray) -> np.ndarray:
+    pulls = corners @ _presence(block).project(directions)
+    return with_figure(block.combine(_shares(np.exp(pulls - pulls.max(axis=0)), axis=0)), 0)
 
 
 def _infer(block: Block, topics: np.ndarray, topic_prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -138,39 +141,13 @@ def _infer(block: Block, topics: np.ndarray, topic_prior: float) -> tuple[np.nda
     return shares * block.weights, _shares(counts + topic_prior, axis=0)
 
 
-def _counts_and_likelihood(block: Block, model: tuple[np.ndarray, float]) -> np.ndarray:
-    amounts, mixes = _infer(block, *model)
-    counts = [np.bincount(block.columns, amount, block.n_columns) for amount in amounts]
-    chances = (model[0][:, block.columns] * mixes[:, block.rows]).sum(axis=0)
-    return np.append(counts, block.weights @ np.log(chances))
-
-
-def _mixes(block: Block, model: tuple[np.ndarray, float]) -> dict:
-    return {"doc_id": block.row_ids, "numbers": list_column(_infer(block, *model)[1].T)}
-
-
-def _fit_by_joins(
-    cells: DataFrame, k: int, topic_prior: float, term_prior: float, min_gain: float
-) -> tuple[DataFrame, DataFrame]:
-    """Expectation maximisation with topics and mixes as tables, from the same kind of start."""
-    space = latent_semantic_analysis(document_vectors(cells), k, _START_TOLERANCE)
-    documents = cells.select("doc_id").distinct()
-    pulls = mixed("coordinates", _corners(space.singular_values, k, documents.count()))
-    located = documents.join(space.documents.select("doc_id", pulls), "doc_id", "left")
-    mixes = located.withColumn("numbers", softmax(F.coalesce("numbers", each("0", k))))
-    shares, fit = checkpoint(lookup(cells, mixes, "doc_id")), -np.inf
-
-    while True:
-        counts = "sum(freq * numbers[{i}])"
-        smoothed = shares.groupBy("term_id").agg(each(f"{counts} + {term_prior}D", k))
-        topics = scaled_by(smoothed, "sum(numbers[{i}])", k)
-        mix = f"({counts} + {topic_prior}D) / (sum(freq) + {k * topic_prior}D)"
-        mixes = stage(shares.groupBy("doc_id").agg(each(mix, k)))
-
-        both = lookup(lookup(cells, mixes.toDF("doc_id", "mix"), "doc_id"), topics, "term_id")
-        both = both.withColumn("chance", array_sum(each("mix[{i}] * numbers[{i}]", k)))
-        share = each("mix[{i}] * numbers[{i}] / chance", k)
-        shares = checkpoint(both.select("term_id", "doc_id", "freq", "chance", share))
-        last_fit, fit = fit, shares.selectExpr("sum(freq * ln(chance)) / sum(freq)").first()[0]
-        if fit - last_fit < min_gain:
-            return topics, mixes
+def _counts_and_likelihood(topic_prior: float, block: Block, topics: np.ndarray) -> np.ndarray:
+    amounts, mixes = _infer(block, topics, topic_prior)
+    counts = np.stack([np.bincount(block.columns, amount) for amount in amounts])
+    chances = (topics[:, block.columns] * mixes[:, block.rows]).sum(axis=0)
+    return with_figure(counts, block.weights @ np.log(chances))
+
+
+def _mixes(topic_prior: float, block: Block, topics: np.ndarray) -> dict:
+    mixes = _infer(block, topics, topic_prior)[1]
+    return {"doc_id": block.row_ids, "numbers": list_column(mixes.T)}

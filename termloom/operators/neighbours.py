@@ -31,19 +31,23 @@ def bigram_collocations(lines: DataFrame, lexicon: Lexicon, min_freq: int = 3) -
     return frequent.select(*pairs.columns, lift.alias("lift"))
 
 
-def term_neighbours(lines: DataFrame, lexicon: Lexicon, reach: int = 1) -> DataFrame:
+def term_neighbours(
+    lines: DataFrame, lexicon: Lexicon, reach: int = 1, keep_last: bool = False
+) -> DataFrame:
     """``(term_id, next_term_id, distance, copies)`` for each term and the ``reach`` terms after it.
 
-    Words that are no terms are skipped, and a line's end is never crossed. Equal lines are read
-    once and carry their number of ``copies``, so each window holds a single line.
+    Words that are no terms are skipped, and a line's end is never crossed. With ``keep_last``, the
+    last term of a line has one row with a null ``next_term_id``. Equal lines are read once and
+    carry their number of ``copies``. The windows use the partitioning that found those.
     """
-    texts = visible(lines).groupBy(F.unhex(F.md5("text")).alias("line"), "text")
-    terms = explode_terms(texts.agg(F.count("*").alias("copies")), lexicon)
+    texts = visible(lines).groupBy(F.unhex(F.sha2("text", 256)).alias("line"))
+    texts = texts.agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
     in_line = Window.partitionBy("line").orderBy("pos")
     following = F.array(*(F.lead("term_id", step + 1).over(in_line) for step in range(reach)))
     return (
-        terms.withColumn("following", following)
+        explode_terms(texts, lexicon)
+        .withColumn("following", following)
         .select("term_id", "copies", F.posexplode("following").alias("step", "next_term_id"))
-        .where("next_term_id IS NOT NULL")
+        .where(F.isnotnull("next_term_id") | (F.col("step") == 0) & keep_last)
         .selectExpr("term_id", "next_term_id", "step + 1 AS distance", "copies")
     )

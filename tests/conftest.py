@@ -7,9 +7,11 @@ from termloom.session import build_session
 from tests.awkward_archive import write_awkward_archive
 from tests.support import settings
 
-# Many tiny jobs in one modest JVM: small memory pages, and no long history of finished queries.
+# Many tiny jobs in one modest JVM: quick compilation, small memory pages, and a short history.
 SMALL_SESSION = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.driver.memory": "2g",
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.retainedExecutions": "20",
 }
@@ -24,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -1,20 +1,21 @@
 """The learned models against dense linear algebra, and on data with a planted answer."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import numpy as np
 import pytest
 
 from termloom.cli.main import main
-from termloom.errors import ModelTooLargeError
 from termloom.jobs import modelling
-from termloom.learning import blocks, embeddings
+from termloom.learning import blocks, embeddings, term_arrays
 from termloom.learning.blocks import MODEL_SETTING, BlockMatrix
 from termloom.learning.centrality import term_centrality
 from termloom.learning.clustering import cluster_documents
 from termloom.learning.logistic import fit_logistic
 from termloom.learning.svd import latent_semantic_analysis, truncated_svd
+from termloom.learning.term_arrays import LocalTerms, ShardedTerms
 from termloom.learning.topics import fit_topics
 from termloom.operators.vectors import document_vectors
 from termloom.operators.weighting import idf_per_term
@@ -35,17 +36,6 @@ def planted_cells(n_docs=300, n_themes=3):
     return cells
 
 
-@pytest.fixture(params=["dense", "joins"])
-def either_way(request, monkeypatch):
-    """Runs a test as it is, and again as if its vocabulary were too large for a dense model."""
-
-    def refuse(*_):
-        raise ModelTooLargeError
-
-    if request.param == "joins":
-        monkeypatch.setattr(blocks, "_model_terms", refuse)
-
-
 def grid(rows, index, columns, values):
     return rows.toPandas().pivot(index=index, columns=columns, values=values)
 
@@ -59,20 +49,69 @@ def test_block_products_equal_dense_ones_through_a_merge_tree(spark, monkeypatch
     rows = [(n, np.flatnonzero(row) * 2**33, row[row > 0]) for n, row in enumerate(dense)]
     directions = random.random((25_000, 12))
     with BlockMatrix(frame(spark, rows, VECTORS).repartition(5), len(directions)) as matrix:
-        assert matrix.term_ids.tolist() == [place * 2**33 for place in range(12)]
-        np.testing.assert_allclose(matrix.gram(directions), directions @ dense.T @ dense)
+        assert matrix.terms.whole.ids.tolist() == [place * 2**33 for place in range(12)]
+        matrix.terms.whole.directions = directions
+        matrix.gram("directions", len(directions))
+        np.testing.assert_allclose(matrix.terms.whole.sums, directions @ dense.T @ dense)
 
 
-def test_a_model_beyond_its_memory_limit_is_refused(spark):
+def test_a_model_beyond_its_memory_limit_is_kept_in_shards(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MIN_TERMS_PER_SHARD", 1)
+    monkeypatch.setattr(term_arrays, "_MERGE_FAN_IN", 2)
     vectors = frame(spark, [(1, list(range(100)), [0.1] * 100)], VECTORS)
-    with settings(spark, {MODEL_SETTING: 8 * 499}), pytest.raises(ModelTooLargeError):
-        BlockMatrix(vectors, width=5)
+    with settings(spark, {MODEL_SETTING: 8 * 499}):
+        terms = BlockMatrix(vectors, width=5).terms
+    assert isinstance(terms, ShardedTerms)
+    assert terms.measure(lambda shard: [1, shard.ids.sum()]).tolist() == [5, 4950]
+    assert terms.measure(lambda shard: len(shard.ids), np.maximum) < 35
+
+
+MODEL_QUERIES = [
+    models.topic_model,
+    models.latent_semantic_analysis,
+    models.cluster_documents,
+    models.logistic_categories,
+    models.term_embeddings,
+    models.related_search_terms,
+    analysis.term_centrality,
+]
+
+
+@pytest.fixture(scope="module")
+def whole_and_sharded(spark, sample_dir):
+    def run(query):
+        rows = query(spark, sample_dir).toPandas()
+        exact = [name for name in rows if rows[name].dtype.kind == "i" or name.endswith("_id")]
+        return rows.sort_values([*exact, *{"category"} & set(rows)], ignore_index=True)
+
+    def run_all(limit):
+        few_jobs = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": False}
+        with settings(spark, few_jobs | {MODEL_SETTING: limit}), ThreadPoolExecutor(7) as pool:
+            return [pool.submit(run, query) for query in MODEL_QUERIES]
+
+    return dict(zip(MODEL_QUERIES, zip(run_all(blocks.DEFAULT_MODEL_BYTES), run_all(8))))
+
+
+@pytest.mark.parametrize("query", MODEL_QUERIES)
+def test_a_result_does_not_depend_on_where_its_model_lives(query, whole_and_sharded):
+    whole, sharded = (run.result() for run in whole_and_sharded[query])
+    assert len(whole) == len(sharded) > 0
+    for name in whole:
+        if whole[name].dtype.kind == "f" or name == "vector":
+            np.testing.assert_allclose(np.stack(sharded[name]), np.stack(whole[name]), atol=1e-6)
+        else:
+            assert sharded[name].tolist() == whole[name].tolist()
 
 
 @pytest.mark.parametrize("shape", [(400, 600), (4, 50), (50, 4), (1, 1)])
 def test_singular_values_of_flat_and_low_rank_matrices(shape):
     dense = np.random.default_rng(1).standard_normal(shape)
-    values, vectors = truncated_svd(lambda rows: rows @ dense.T @ dense, shape[1], 10, 1e-6)
+    terms = LocalTerms(None, np.arange(shape[1]))
+
+    def gram(using, _):
+        terms.whole.sums = getattr(terms.whole, using) @ dense.T @ dense
+
+    values, vectors = truncated_svd(terms, gram, 10, 1e-6), terms.whole.directions
     np.testing.assert_allclose(values, np.linalg.svd(dense, compute_uv=False)[:10])
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(values)), atol=1e-9)
 
@@ -92,7 +131,7 @@ def test_latent_dimensions_and_saved_coordinates(spark, data_dir, tmp_path):
     np.testing.assert_allclose(coordinates, vectors @ directions.T, atol=1e-9)
 
 
-def test_there_are_no_more_components_than_the_rank(spark, either_way):
+def test_there_are_no_more_components_than_the_rank(spark):
     rows = [(1, [7, 9], [0.6, 0.8]), (2, [7, 9], [0.6, 0.8]), (3, [8, 9], [1.0, 0.0])]
     loadings = latent_semantic_analysis(frame(spark, rows, VECTORS)).loadings
     values = dict(loadings.select("component", "singular_value").collect())
@@ -123,22 +162,11 @@ def test_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp_path)
     np.testing.assert_allclose(saved.reindex(columns=term_ids).fillna(0), centres_of(members))
 
 
-def test_both_ways_to_cluster_and_to_reduce_agree(spark):
-    vectors = checkpoint(document_vectors(frame(spark, planted_cells(n_docs=120))))
-
-    def fit():
-        members = cluster_documents(vectors, k=2).documents.select("doc_id", "cluster_id")
-        return bag(members), latent_semantic_analysis(vectors, k=3).singular_values
-
-    members, values = fit()
-    with settings(spark, {MODEL_SETTING: 8}):
-        assert fit() == (members, pytest.approx(values, rel=0.001))
-
-
-@pytest.mark.parametrize("n_distinct", [1, 3, 5])
-def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, either_way, n_distinct):
+@pytest.mark.parametrize(("n_distinct", "model_bytes"), [(1, 9999), (3, 9999), (5, 9999), (3, 8)])
+def test_clusters_are_fewer_only_with_fewer_distinct_vectors(spark, n_distinct, model_bytes):
     rows = [(5 * n, [n % n_distinct], [1.0]) for n in range(15)]
-    found = cluster_documents(frame(spark, rows, VECTORS)).documents
+    with settings(spark, {MODEL_SETTING: model_bytes}):
+        found = cluster_documents(frame(spark, rows, VECTORS)).documents
     assert bag(found) == bag((5 * n, n % n_distinct + 1, 1.0) for n in range(15))
 
 
@@ -157,7 +185,7 @@ def test_centrality_solves_its_equation(spark, data_dir):
     np.testing.assert_allclose(found.score, exact, rtol=0.001)
 
 
-def test_centrality_of_a_star_and_a_lone_pair(spark, either_way):
+def test_centrality_of_a_star_and_a_lone_pair(spark):
     pairs = [(1, 2), (2, 1), (1, 3), (4, 1), (4, 4), (8, 2**40)]
     found = term_centrality(frame(spark, pairs, "term_id long, next_term_id long"), damping=0.5)
     term_ids, degrees, scores = zip(*sorted(found.collect()))
@@ -201,7 +229,7 @@ def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, awkward_
     np.testing.assert_allclose(found.sum(axis=1), 1)
 
 
-def test_a_strongly_penalised_fit_of_uneven_categories(spark, either_way):
+def test_a_strongly_penalised_fit_of_uneven_categories(spark):
     cells, labels = planted_cells(n_docs=12), [0, 1, 2, 0, 1, 0, 0, 1, 0, 0, 0, 0]
     categories = frame(spark, enumerate(map(str, labels)), "doc_id long, category string")
     matrix, vectors = frame(spark, cells), dense_vectors(cells)[2]
@@ -241,7 +269,7 @@ def test_classifiers_with_one_labelled_document_or_none(spark, tmp_path):
     assert bag(logistic) == bag([(2, "a", 1.0)])
 
 
-def test_topics_recover_planted_themes(spark, either_way):
+def test_topics_recover_planted_themes(spark):
     topics = fit_topics(frame(spark, planted_cells()), k=3)
     terms = grid(topics.terms, "term_id", "topic", "probability")
     main_topic = grid(topics.documents, "doc_id", "topic", "probability").idxmax(axis=1)
@@ -260,18 +288,20 @@ def test_topic_model_gives_distributions_for_odd_rows(spark, awkward_dir):
     np.testing.assert_allclose(rows.groupby("doc_id").probability.sum(), 1)
 
 
-def test_terms_used_alike_get_the_closest_vectors(spark, either_way):
-    random = Random(6)
-    lexicon = lexicon_of(spark, terms=[f"t{n}" for n in range(1, 61)])
-    texts = [random.choices(range(1 + n % 3, 61, 3), k=8) for n in range(600)]
+def test_terms_used_alike_get_the_closest_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_PROBES_AT_ONCE", 1)
+    monkeypatch.setattr(embeddings, "_CANDIDATES_AT_ONCE", 20)
+    random, always_alone = Random(6), [61]
+    lexicon = lexicon_of(spark, terms=[f"t{n}" for n in range(1, 63)])
+    texts = [*(random.choices(range(1 + n % 3, 61, 3), k=8) for n in range(600)), always_alone]
     lines = [("a/1", n, " ".join(f"t{term}" for term in terms)) for n, terms in enumerate(texts)]
     corpus = frame(spark, lines, "article_lines")
     learned = embeddings.term_embeddings(corpus, lexicon, dimensions=4)
     vectors = np.array([row.vector for row in sorted(learned.collect())])
-    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.ones(60), rtol=1e-6)
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), [1] * 60 + [0], rtol=1e-6)
 
     related = embeddings.related_terms(learned, frame(spark, [(1,), (2,), (99,)], "term_id long"))
-    cosines = vectors @ vectors.T - np.eye(60)
+    cosines = vectors @ vectors.T - np.eye(61)
     assert related.count() == 10
     for term_id, rank, other, cosine in related.collect():
         assert other % 3 == term_id % 3
