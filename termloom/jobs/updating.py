@@ -14,6 +14,7 @@ from termloom.operators.counting import sum_cells, term_document_matrix
 from termloom.operators.dictionaries import unlisted_documents
 from termloom.operators.lexicon import Lexicon
 from termloom.plans.joins import measured_table
+from termloom.plans.scratch import checkpoint
 from termloom.sources.layouts import COUNTS
 from termloom.sources.saved_text import screen
 from termloom.sources.stored_tables import AppendTable, KeyedTable
@@ -59,6 +60,9 @@ class StoredMatrix:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, self._SCHEMA, CELL)
+        self.versions = KeyedTable(
+            spark, f"{path}/versions", "path string, change_id long, changed_at timestamp", ["path"]
+        )
         self.rejected = AppendTable(
             spark, f"{path}/rejected", "batch string, line string, reason string"
         )
@@ -88,8 +92,13 @@ class StoredMatrix:
         """Make the matrix of ``lines`` that of the corpus after ``changes``.
 
         ``lines`` must include the effect of all earlier changes; it may include that of these.
+        The latest change to each file is remembered, so an older one that arrives later is ignored.
+        That is recorded first, and may be applied again: a stopped refresh can simply be repeated.
         """
-        documents, recounted = change_feed.recount_changed_documents(lines, changes, lexicon)
+        applied = self.versions.read_matching(changes.select("path").distinct(), ["path"])
+        winners = checkpoint(change_feed.newer_changes(changes, applied, or_equal=True))
+        self.versions.upsert(winners.select(self.versions.columns).subtract(applied))
+        documents, recounted = change_feed.recount_changed_documents(lines, winners, lexicon)
         old = self.table.read_matching(documents, ["doc_id"])
         altered = change_feed.compare_cells(old, recounted).where("freq != old_freq")
         self.table.upsert(altered, delete_if="freq = 0")

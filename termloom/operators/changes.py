@@ -11,7 +11,7 @@ from termloom.operators.corpus import articles
 from termloom.operators.counting import count_terms
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.words import encode_documents, explode_terms
-from termloom.plans.joins import LookupTable, lookup, lookup_table
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
 
@@ -24,13 +24,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return winners.selectExpr("path", "change_id", "changed_at", "if(deleted, NULL, text) AS text")
 
 
-def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+def newer_changes(changes: DataFrame, applied: DataFrame, or_equal: bool = False) -> DataFrame:
     """The :func:`latest_changes` that beat what ``(path, changed_at, change_id)`` already has."""
     version = F.struct("changed_at", "change_id")
     winners = latest_changes(changes)
     versions = applied.where("change_id IS NOT NULL").groupBy("path")
     known = versions.agg(F.max(version).alias("known"))
-    is_newer = F.col("known").isNull() | (version > F.col("known"))
+    beats = version >= F.col("known") if or_equal else version > F.col("known")
+    is_newer = F.col("known").isNull() | beats
     return winners.join(known, "path", "left").where(is_newer).drop("known")
 
 
@@ -55,15 +56,15 @@ def add_counts(old: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def recount_changed_documents(
-    lines: DataFrame, changes: DataFrame, lexicon: Lexicon
+    lines: DataFrame, winners: DataFrame, lexicon: Lexicon
 ) -> tuple[LookupTable, DataFrame]:
-    """The ``doc_id`` of every document with a changed file, and all their cells after the changes.
+    """The ``doc_id`` of every document with a file among ``winners``, and all their new cells.
 
     Only these documents are tokenised. They are counted afresh from their other files in ``lines``
     and the new texts, so it does not matter whether the changes have been applied before.
     """
-    winners = checkpoint(encode_documents(articles(latest_changes(changes)), lexicon))
-    documents = lookup_table(winners.select("doc_id").distinct())
+    winners = checkpoint(encode_documents(articles(winners), lexicon))
+    documents = measured_table(winners.select("doc_id").distinct())
     unchanged = lookup(articles(lines), winners.select("path"), "path", "left_anti")
     unchanged = encode_documents(unchanged, lexicon)
     kept = lookup(unchanged, documents, "doc_id", "left_semi", match_nulls=True)

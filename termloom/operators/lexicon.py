@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import LookupTable, lookup_table
+from termloom.plans.joins import LookupTable, measured_table
 
 
 def entry_ids(dictionary: DataFrame, entry: str, id_name: str) -> DataFrame:
@@ -30,14 +30,14 @@ class Lexicon:
     @cached_property
     def stop_list(self) -> LookupTable:
         """``(word)`` for every stop word."""
-        return lookup_table(self.stop_words.selectExpr("term AS word").dropna().distinct())
+        return measured_table(self.stop_words.selectExpr("term AS word").dropna().distinct())
 
     @cached_property
     def listed_words(self) -> LookupTable:
         """``(word, term_id, is_stop)`` for every word in the stop list or the term dictionary."""
         terms = self.term_dictionary.selectExpr("term AS word", "line_no", "false AS is_stop")
         stops = self.stop_words.selectExpr("term AS word", "NULL AS line_no", "true AS is_stop")
-        return lookup_table(
+        return measured_table(
             terms.unionByName(stops)
             .where("word IS NOT NULL")
             .groupBy("word")
@@ -53,4 +53,4 @@ class Lexicon:
     @cached_property
     def documents(self) -> LookupTable:
         """``(doc_key, doc_id)`` for every listed document."""
-        return lookup_table(entry_ids(self.doc_dictionary, "doc_key", "doc_id"))
+        return measured_table(entry_ids(self.doc_dictionary, "doc_key", "doc_id"))

@@ -9,7 +9,7 @@ from termloom.operators.pruning import keep_terms
 from termloom.operators.statistics import document_frequency
 from termloom.operators.weighting import with_weight
 from termloom.operators.words import explode_terms
-from termloom.plans.joins import lookup, lookup_table
+from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import number_rows, top_per_group
 from termloom.plans.scratch import checkpoint
 
@@ -49,7 +49,7 @@ def bm25_search(
     cells: DataFrame, wanted: DataFrame, k: int = HITS_PER_SEARCH, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
     """Each search's ``k`` best documents by BM25; ``wanted`` is :func:`search_terms`."""
-    lengths = lookup_table(cells.groupBy("doc_id").agg(F.sum("freq").alias("length")))
+    lengths = measured_table(cells.groupBy("doc_id").agg(F.sum("freq").alias("length")))
     n_docs = lengths.rows.agg(F.count("length")).scalar()
     mean_length = lengths.rows.agg(F.avg("length")).scalar()
 

@@ -17,7 +17,7 @@ from termloom.operators.lexicon import Lexicon
 from termloom.operators.pruning import MIN_TOTAL
 from termloom.operators.statistics import doc_term_counts, document_count, document_frequency
 from termloom.operators.words import explode_terms
-from termloom.plans.joins import LookupTable, lookup, lookup_table
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import stage
 
@@ -45,12 +45,25 @@ def with_factors(rows: DataFrame, matrix: DataFrame, terms: LookupTable | None =
     One aggregate gives both the documents' sizes and their number. ``terms`` is the matrix's
     ``(term_id, doc_freq)``, for a caller that has it already.
     """
-    sizes = lookup_table(doc_term_counts(matrix))
+    sizes = _document_sizes(matrix)
+    terms = terms or measured_table(document_frequency(matrix), fact_counts="doc_freq")
     idf = F.log(sizes.rows.agg(F.count("*")).scalar() / F.col("doc_freq"))
-    counted = lookup(with_tf(rows, sizes), terms or document_frequency(matrix), "term_id")
+    counted = lookup(with_tf(rows, sizes), terms, "term_id")
     return counted.withColumn("idf", idf).drop("doc_freq")
 
 
+def _document_sizes(matrix: DataFrame) -> LookupTable:
+    return measured_table(doc_term_counts(matrix), fact_counts="n_terms")
+
+
+def surviving_terms(matrix: DataFrame, min_total: int) -> LookupTable:
+    """``(term_id, total_freq, doc_freq)`` for the terms that pruning keeps."""
+    terms = matrix.groupBy("term_id").agg(
+        F.sum("freq").alias("total_freq"), F.count("*").alias("doc_freq")
+    )
+    return measured_table(terms.where(F.col("total_freq") >= min_total), fact_counts="doc_freq")
+
+
 def with_tfidf(weights: DataFrame) -> DataFrame:
     """Add ``tfidf``: ``tf`` and ``idf`` each narrowed to 32 bits, then multiplied in 32 bits."""
     return weights.withColumn("tfidf", F.expr("float(tf) * float(idf)"))
@@ -58,7 +71,7 @@ def with_tfidf(weights: DataFrame) -> DataFrame:
 
 def term_frequency(matrix: DataFrame) -> DataFrame:
     """``(term_id, doc_id, tf)`` for every row, as a 32-bit float."""
-    weights = with_tf(matrix, doc_term_counts(matrix))
+    weights = with_tf(matrix, _document_sizes(matrix))
     return weights.selectExpr("term_id", "doc_id", "float(tf) AS tf")
 
 
@@ -85,10 +98,7 @@ def pruned_tfidf(counts: DataFrame, min_total: int = MIN_TOTAL) -> DataFrame:
     frequencies. The counts are staged because they are read again and cost a pass over the text.
     """
     matrix = stage(counts)
-    terms = matrix.groupBy("term_id").agg(
-        F.sum("freq").alias("total"), F.count("*").alias("doc_freq")
-    )
-    survivors = lookup_table(terms.where(F.col("total") >= min_total).drop("total"))
+    survivors = surviving_terms(matrix, min_total)
     pruned = lookup(matrix, survivors, "term_id", "left_semi")
     weights = with_tfidf(with_factors(matrix, pruned, survivors))
     return weights.select("term_id", "doc_id", "freq", "tfidf")
@@ -98,7 +108,7 @@ def frozen_tfidf(lines: DataFrame, lexicon: Lexicon, archive: DataFrame) -> Data
     """``(doc_key, term_id, tf, tfidf)`` of new articles, with the IDF of the ``archive`` matrix."""
     occurrences = explode_terms(articles(lines), lexicon).withColumnRenamed("doc_key", "doc_id")
     counts = stage(occurrences.groupBy("term_id", "doc_id").agg(F.count("*").alias("freq")))
-    weights = with_tfidf(with_idf(with_tf(counts, doc_term_counts(counts)), archive))
+    weights = with_tfidf(with_idf(with_tf(counts, _document_sizes(counts)), archive))
     return weights.selectExpr("doc_id AS doc_key", "term_id", "float(tf) AS tf", "tfidf")
 
 

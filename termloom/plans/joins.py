@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from termloom.plans.scratch import checkpoint, checkpoint_measured
-from termloom.plans.sizes import broadcast_limit, is_small, row_bytes, shuffle_partitions
+from termloom.plans.sizes import broadcast_limit, looks_tiny, row_bytes, shuffle_partitions
 
 _SALT = "_salt"
 _SLOTS_PER_PARTITION = 32
@@ -25,25 +25,28 @@ _MEMBERS_PER_TILE = 256
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Rows whose size has been checked once, ready for any number of lookups."""
+    """Rows whose size has been checked once, ready for any number of lookups.
+
+    ``fact_counts`` may name a column that says how many facts have each row's key.
+    """
 
     rows: DataFrame
     fits_broadcast: bool
+    fact_counts: str | None = None
 
     def renamed(self, **new_names: str) -> "LookupTable":
         """The same table with columns renamed, given as ``old="new"``."""
         return LookupTable(self.rows.withColumnsRenamed(new_names), self.fits_broadcast)
 
 
-def measured_table(rows: DataFrame) -> LookupTable:
-    """Compute ``rows`` once into a checkpoint, and measure their size on the way."""
-    stored, measured = checkpoint_measured(rows, size=F.sum(row_bytes(rows.schema)))
-    return LookupTable(stored, (measured["size"] or 0) <= broadcast_limit(rows.sparkSession))
-
+def measured_table(rows: DataFrame, fact_counts: str | None = None) -> LookupTable:
+    """Compute ``rows`` once into a checkpoint, and measure their size on the way.
 
-def lookup_table(rows: DataFrame) -> LookupTable:
-    """Check the size of ``rows``: by their source if that is small, and else by measuring them."""
-    return LookupTable(rows, fits_broadcast=True) if is_small(rows) else measured_table(rows)
+    The size of their files would prove nothing: sequential ids compress a thousandfold.
+    """
+    stored, measured = checkpoint_measured(rows, size=F.sum(row_bytes(rows.schema)))
+    fits = (measured["size"] or 0) <= broadcast_limit(rows.sparkSession)
+    return LookupTable(stored, fits, fact_counts)
 
 
 def lookup(
@@ -59,12 +62,12 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``match_nulls`` a null key
     equals a null key. The result has the columns of ``facts``, then the others of ``table``.
 
-    Finding hot keys takes a pass over the keys of ``facts``. Where no key can be hot, as when each
-    comes once, ``skewed=False`` saves that pass.
+    Unless ``table`` has the counts, finding hot keys takes a pass over the keys of ``facts``. Where
+    no key can be hot, as when each comes once, ``skewed=False`` saves that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
-        table = lookup_table(table)
+        table = measured_table(table)
     if table.fits_broadcast:
         by_hash = match_nulls or len(keys) > 1 or not _is_integer(facts, keys[0])
         return _join(facts, F.broadcast(table.rows), keys, how, match_nulls, by_hash)
@@ -72,14 +75,20 @@ def lookup(
     # Keys are counted by hash slot, so the histogram is tiny however many keys there are.
     n_slots = F.lit(shuffle_partitions(facts.sparkSession) * _SLOTS_PER_PARTITION)
     fact_slot, table_slot = (F.pmod(_key_hash(side, keys), n_slots) for side in (facts, table.rows))
-    hot = _hot_slots(facts, fact_slot) if skewed and not facts.isStreaming else {}
+    hot = {}
+    if table.fact_counts:
+        hot = _hot_slots(table.rows.groupBy(table_slot).agg(F.sum(table.fact_counts)))
+    elif skewed and not facts.isStreaming:
+        hot = _hot_slots(facts.groupBy(fact_slot).count())
+    # Spark goes by the size of the files behind a table, and would broadcast this one after all.
+    rows = table.rows.hint("merge") if looks_tiny(table.rows) else table.rows
     if not hot:
-        return _join(facts, table.rows, keys, how, match_nulls)
+        return _join(facts, rows, keys, how, match_nulls)
 
     # As a salt, the input partition separates even equal rows and is the same in a repeated task.
     salted = facts.withColumn(_SALT, F.spark_partition_id() % _salts(fact_slot, hot))
     every_salt = F.sequence(F.lit(0), _salts(table_slot, hot) - 1)
-    copies = table.rows.withColumn(_SALT, F.explode(every_salt))
+    copies = rows.withColumn(_SALT, F.explode(every_salt))
     return _join(salted, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
@@ -112,10 +121,10 @@ def _key_hash(rows: DataFrame, keys: Iterable[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("long") if _is_integer(rows, key) else key for key in keys))
 
 
-def _hot_slots(facts: DataFrame, slot: Column) -> dict[int, int]:
+def _hot_slots(counts: DataFrame) -> dict[int, int]:
     """The slots with over half a task's fair share of rows, hottest first, and their salts."""
-    histogram = Counter(dict(facts.groupBy(slot).count().collect()))
-    half_share = histogram.total() / shuffle_partitions(facts.sparkSession) / 2
+    histogram = Counter(dict(counts.collect()))
+    half_share = histogram.total() / shuffle_partitions(counts.sparkSession) / 2
     return {at: math.ceil(n / half_share) for at, n in histogram.most_common() if n > half_share}
 
 

@@ -1,5 +1,8 @@
 """Size checks that stand before every broadcast."""
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -7,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+_HEAP_PER_BROADCAST = 16
+
 # The optimiser estimates in compressed file bytes; rows in a hash table take this many times more.
 _IN_MEMORY_FACTOR = 16
 _ROW_OVERHEAD_BYTES = 24
@@ -15,8 +20,16 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes of rows may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """How many bytes of rows may be sent to every executor; by default less if heaps are small."""
+    if (limit := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(limit)
+    return min(DEFAULT_BROADCAST_BYTES, _smallest_heap(spark.sparkContext) // _HEAP_PER_BROADCAST)
+
+
+@cache
+def _smallest_heap(context: SparkContext) -> int:
+    own, cluster = context._jvm.Runtime.getRuntime().maxMemory(), context._jsc.sc()
+    return own if cluster.isLocal() else min(own, cluster.executorMemory() << 20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,10 +43,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` would fit a broadcast even unfiltered and decoded."""
+    """Whether the files behind ``rows`` suggest that they are few. This is a guess, not a bound."""
     return estimated_bytes(rows) * _IN_MEMORY_FACTOR < broadcast_limit(rows.sparkSession)
 
 
+def looks_tiny(rows: DataFrame) -> bool:
+    """Whether the optimiser would broadcast ``rows`` of its own accord."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def row_bytes(schema: StructType) -> Column:
     """The memory that one row takes in a hash table."""
     fields = (_value_bytes(F.col(field.name), field.dataType) for field in schema)

@@ -4,6 +4,7 @@ from itertools import accumulate, pairwise
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -53,9 +54,10 @@ def test_a_broadcast_lookup_is_exact_even_if_all_hashes_collide(spark, monkeypat
     assert bag(lookup(facts, table, "word", "left", match_nulls)) == bag(expected)
 
 
-def test_a_lookup_spreads_a_key_with_half_the_rows(spark, no_broadcasts, eight_partitions):
+@pytest.mark.parametrize("counts", [None, "count"])
+def test_a_lookup_spreads_a_key_with_half_the_rows(spark, no_broadcasts, eight_partitions, counts):
     facts = spark.range(0, 80_000, 1, 16).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id")
-    sizes = facts.groupBy("doc_id").count()
+    sizes = measured_table(facts.groupBy("doc_id").count(), counts)
     assert largest_share(lookup(facts, sizes, "doc_id", match_nulls=True)) < 0.3
 
 
@@ -75,6 +77,17 @@ def test_the_size_check_weighs_wide_values(spark):
         assert not measured_table(rows).fits_broadcast
 
 
+def test_a_tiny_file_that_decodes_beyond_the_limit_is_not_broadcast(spark, tmp_path):
+    ids = pa.table({"key": pa.array(range(500_000), pa.int64())})
+    encoding = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(ids, tmp_path / "ids.parquet", **encoding)
+    assert (tmp_path / "ids.parquet").stat().st_size < 20_000
+    facts = spark.range(10**9).toDF("key")
+    with settings(spark, {BROADCAST_SETTING: 10**7}):
+        joined = lookup(facts, spark.read.parquet(f"{tmp_path}/ids.parquet"), "key", skewed=False)
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_tiles_give_each_match_of_a_crowded_bucket_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MEMBERS_PER_TILE", 4)
     rows = frame(spark, [(1, n) for n in range(20)] + [(2, 50)], "bucket int, doc_id long")
@@ -101,7 +114,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, eight_partitions):
     chain = Random(2).sample(range(-100, 100), 200)
     star = [(999, leaf) for leaf in range(500, 600)]
     links = [*pairwise(chain), *star, (2**40, 300), (300, 2**40)]
-    found = connected_components(frame(spark, links, "a long, b long"), "a", "b")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        found = connected_components(frame(spark, links, "a long, b long"), "a", "b", 20)
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([999, *range(500, 600)], 500)
     assert dict(found.collect()) == expected | {300: 300, 2**40: 300}
 
