@@ -31,6 +31,7 @@ SETTINGS = {
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "sort": {"action": "store_true", "help": "save the lines in the text order of their keys"},
     "text_ids": {"action": "store_true", "help": "ids may be names instead of numbers"},
+    "decompress": {"action": "store_true", "help": "unpack the files named like *.gz"},
     "stop_after": {"choices": list(full_run.STAGE_LAYOUTS), "help": "the last stage to run"},
 }
 _LIST_HELP = "text file or table; by default it is looked for in <input>/_ignored"
@@ -87,7 +88,7 @@ def prune(request: Request, **settings) -> None:
     core.prune_matrix(request.read("count_lines"), request.output, **settings)
 
 
-@_command("k", "strict")
+@_command("k", "strict", "text_ids")
 def top(request: Request, **settings) -> None:
     """A count or pruned matrix to its most frequent terms."""
     core.rank_matrix(request.read("count_lines"), request.output, **settings)
@@ -99,7 +100,7 @@ def tfidf(request: Request, **settings) -> None:
     core.weigh_matrix(request.read("pruned_lines"), request.output, **settings)
 
 
-@_command(*_ALL_LISTS, "min_total", "k", "stop_after")
+@_command(*_ALL_LISTS, "min_total", "k", "stop_after", "sort")
 def run(request: Request, **settings) -> None:
     """Articles through count, prune, top and tfidf; repeat the command to resume."""
     full_run.run_stages(request.corpus(), request.lexicon(), request.output, **settings)
@@ -123,10 +124,10 @@ def table_tfidf(request: Request, **settings) -> None:
     core.weigh_documents(request.read("documents"), request.output, **settings)
 
 
-@_command()
-def load_corpus(request: Request) -> None:
+@_command("decompress")
+def load_corpus(request: Request, **settings) -> None:
     """A folder tree of articles to a table of lines."""
-    loading.load_corpus(request.spark, request.arguments.input, request.output)
+    loading.load_corpus(request.spark, request.arguments.input, request.output, **settings)
 
 
 @_command(*_ALL_LISTS)

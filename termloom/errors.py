@@ -9,6 +9,14 @@ class OutputExistsError(TermloomError):
     """A job was asked to write to a location that is already taken."""
 
 
+class UnfinishedInputError(TermloomError):
+    """A job was asked to read a folder that another has not finished writing."""
+
+
+class ConcurrentWriteError(TermloomError):
+    """Two jobs changed a stored table at the same time. The change of this one was not made."""
+
+
 class BadLinesError(TermloomError):
     """A strict job met saved lines that it cannot read."""
 
@@ -18,7 +26,7 @@ class MissingWeightsError(TermloomError):
 
 
 class ModelTooLargeError(TermloomError):
-    """A dense per-term model would not fit the memory allowed for it."""
+    """A classifier was given more distinct labels than it is made for."""
 
 
 class NotConvergedError(TermloomError):

@@ -15,6 +15,6 @@ def doc_key_of(path: str) -> Column:
     return F.concat(category_of(path), F.lit("."), F.substring_index(file_name, ".", 1))
 
 
-def is_hidden(path: str) -> Column:
+def is_hidden(path: Column | str) -> Column:
     """Whether any segment of the path starts with an underscore or a dot."""
-    return F.col(path).rlike("(?:^|/)[_.]")
+    return F.rlike(path, F.lit("(?:^|/)[_.]"))

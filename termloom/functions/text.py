@@ -59,8 +59,8 @@ def is_plain_word(word: str) -> Column:
     return F.col(word).rlike(r"\A[a-z0-9£]+\z")
 
 
-def lines_of(text: str) -> Column:
+def lines_of(text: Column | str) -> Column:
     """The lines of a whole file; null if it is null or empty. A final break starts no line."""
     line_break = r"(?:\r\n|\r|\n)"
     body = F.regexp_replace(text, line_break + r"\z", "")
-    return F.when(F.col(text) != "", F.split(body, line_break))
+    return F.when(F.octet_length(text) > 0, F.split(body, line_break))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import DEFAULT_STRIP_PATTERN
 from termloom.jobs.output import Output
-from termloom.operators import counting, pruning, ranking, statistics, weighting
+from termloom.operators import counting, pruning, ranking, weighting
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.pruning import MIN_TOTAL
 from termloom.operators.ranking import TOP_TERMS
+from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import checkpoint, stage
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS, WEIGHTS
-from termloom.sources.saved_text import write_text
+from termloom.sources.saved_text import screen_totals, write_text
 
 
 def count_corpus(
@@ -51,20 +52,22 @@ def prune_matrix(
     """
     folder = Output(saved.sparkSession, output)
     matrix = folder.screen(saved, COUNTS.with_text_ids() if text_ids else COUNTS, strict).rows
-    survivors = checkpoint(pruning.frequent_terms(matrix, min_total))
-    write_text(survivors, folder.side("totals"), TOTALS)
-    return folder.write_matrix(pruning.keep_terms(matrix, survivors), PRUNED, sort)
+    survivors = measured_table(pruning.frequent_terms(matrix, min_total))
+    write_text(survivors.rows, folder.side("totals"), TOTALS)
+    return folder.write_matrix(lookup(matrix, survivors, "term_id", "left_semi"), PRUNED, sort)
 
 
 def rank_matrix(
-    saved: DataFrame, output: str, k: int = TOP_TERMS, strict: bool = False
+    saved: DataFrame, output: str, k: int = TOP_TERMS, strict: bool = False, text_ids: bool = False
 ) -> DataFrame:
     """Save the most frequent terms of a count or pruned matrix as ``term_id<TAB>total``, in order.
 
-    All terms' totals go to ``_totals``.
+    All terms' totals go to ``_totals``. With ``text_ids`` the documents may have names. Terms stay
+    numbers, by which ties are broken.
     """
     folder = Output(saved.sparkSession, output)
-    totals = checkpoint(statistics.term_totals(folder.screen(saved, COUNTS, strict).rows))
+    layout = COUNTS.with_text_ids("doc_id") if text_ids else COUNTS
+    totals = folder.keep_rejected(screen_totals(saved, layout, strict)).rows
     write_text(totals, folder.side("totals"), TOTALS)
     best = ranking.top_k(totals, k)
     folder.write_text(best, TOTALS)

@@ -14,6 +14,7 @@ from termloom.sources import storage
 from termloom.sources.layouts import COUNTS, PRUNED, TOTALS
 from termloom.sources.saved_text import write_text
 from termloom.sources.tables import write_table
+from termloom.sources.word_lists import write_word_list
 
 # The first line of a Matrix Market file of whole numbers in coordinate form.
 MATRIX_MARKET_BANNER = "%%MatrixMarket matrix coordinate integer general"
@@ -22,10 +23,11 @@ MATRIX_MARKET_BANNER = "%%MatrixMarket matrix coordinate integer general"
 def export_layouts(matrix: DataFrame, output: str) -> dict[str, str]:
     """Save a matrix as text in the folders ``counts``, ``pruned`` and ``totals``; return them."""
     folder = Output(matrix.sparkSession, output)
-    paths = {name: f"{folder.path}/{name}" for name in ("counts", "pruned", "totals")}
+    paths = {name: folder.part(name) for name in ("counts", "pruned", "totals")}
     write_text(matrix, paths["counts"], COUNTS)
     write_text(matrix, paths["pruned"], PRUNED)
     write_text(statistics.term_totals(matrix), paths["totals"], TOTALS)
+    folder.finish()
     return paths
 
 
@@ -52,8 +54,8 @@ def export_matrix_market(matrix: DataFrame, output: str) -> DataFrame:
     and ``columns`` lead from the new numbers back to term and document ids.
     """
     folder, cells = Output(matrix.sparkSession, output), listed_cells(matrix)
-    rows = write_table(ranking.dense_numbers(cells, "term_id", "row_no"), f"{output}/rows")
-    columns = write_table(ranking.dense_numbers(cells, "doc_id", "col_no"), f"{output}/columns")
+    rows = write_table(ranking.dense_numbers(cells, "term_id", "row_no"), folder.part("rows"))
+    columns = write_table(ranking.dense_numbers(cells, "doc_id", "col_no"), folder.part("columns"))
     numbered, size = checkpoint_measured(
         lookup(lookup(cells, rows, "term_id"), columns, "doc_id"),
         rows=F.max("row_no"),
@@ -64,16 +66,18 @@ def export_matrix_market(matrix: DataFrame, output: str) -> DataFrame:
     storage.write_small_file(folder.spark, f"{output}/matrix/header.txt", header.encode())
     lines = numbered.select(F.concat_ws(" ", "row_no", "col_no", "freq"))
     lines.write.mode("append").text(f"{output}/matrix")
+    folder.finish()
     return numbered.select("term_id", "doc_id", "row_no", "col_no", "freq")
 
 
 def export_term_dictionary(
     lines: DataFrame, lexicon: Lexicon, output: str, min_total: int = MIN_TOTAL
 ) -> DataFrame:
-    """Derive a vocabulary from a corpus and save it a term per line, line numbers being ids."""
+    """Derive a vocabulary from a corpus and save it as one file, line numbers being ids."""
     folder = Output(lines.sparkSession, output)
     terms = dictionaries.build_term_dictionary(lines, lexicon, min_total)
-    terms.select("term").write.text(folder.path)
+    write_word_list(terms.select("term"), folder.part("dictionary.terms"))
+    folder.finish()
     return terms
 
 

@@ -1,18 +1,19 @@
 """The four stages of the main chain as one run that can be stopped and started again."""
 
 import logging
-import uuid
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.jobs.output import set_aside
 from termloom.operators import counting, pruning, ranking, weighting
 from termloom.operators.lexicon import Lexicon
+from termloom.plans.joins import LookupTable, lookup
 from termloom.plans.scratch import stage
 from termloom.sources import storage
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS
-from termloom.sources.saved_text import read_lines, read_saved, write_text
+from termloom.sources.saved_text import read_back, read_lines, read_saved, write_text
 
 log = logging.getLogger(__name__)
 
@@ -27,34 +28,49 @@ def run_stages(
     min_total: int = pruning.MIN_TOTAL,
     k: int = ranking.TOP_TERMS,
     stop_after: str | None = None,
+    sort: bool = False,
 ) -> list[str]:
     """Run counting, pruning, top terms and TF-IDF, keeping the stages that are already saved.
 
     Each stage reads the folder of the one before, and is finished once its own folder is
     committed. Start a stopped run again with the same arguments. Returns the stages that it ran.
+    With ``sort``, the matrices are saved in the text order of their keys.
     """
     if stop_after not in (None, *STAGE_LAYOUTS):
         raise ValueError(f"stop_after must be one of {', '.join(STAGE_LAYOUTS)}")
-    spark = lines.sparkSession
+    spark, ran = lines.sparkSession, []
 
     @cache
     def saved(name: str) -> DataFrame:
-        return stage(read_saved(spark, f"{output}/{name}", STAGE_LAYOUTS[name]))
+        where = spark, f"{output}/{name}", STAGE_LAYOUTS[name]
+        return read_back(*where) if name in ran else stage(read_saved(*where))
+
+    @cache
+    def survivors() -> LookupTable:
+        """Pruning drops whole terms, so this one aggregate serves all stages after counting."""
+        source = "pruned" if storage.is_complete(spark, f"{output}/pruned") else "counts"
+        return weighting.surviving_terms(saved(source), min_total)
+
+    def weigh(pruned: DataFrame) -> DataFrame:
+        return weighting.with_tfidf(weighting.with_factors(pruned, pruned, survivors()))
 
     recipes = {
         "counts": lambda: counting.term_document_matrix(lines, lexicon),
-        "pruned": lambda: pruning.prune_rare_terms(saved("counts"), min_total),
-        "top_terms": lambda: ranking.top_terms(saved("pruned"), k),
-        "tfidf": lambda: weighting.tfidf(saved("pruned")),
+        "pruned": lambda: lookup(saved("counts"), survivors(), "term_id", "left_semi"),
+        "top_terms": lambda: ranking.top_k(survivors().rows.drop("doc_freq"), k),
+        "tfidf": lambda: weigh(saved("pruned")),
     }
-    ran = []
     for name, layout in STAGE_LAYOUTS.items():
         folder = f"{output}/{name}"
         if storage.is_complete(spark, folder):
             log.info("keeping finished stage %s", name)
         else:
-            _set_aside_if_present(spark, output, name)
-            write_text(recipes[name](), folder, layout)
+            if storage.exists(spark, folder):
+                set_aside(spark, folder)
+            rows = recipes[name]()
+            if sort and "doc_id" in layout.columns:
+                rows = ranking.sort_by_key(rows, ["term_id", "doc_id"])
+            write_text(rows, folder, layout)
             ran.append(name)
         if name == stop_after:
             break
@@ -68,7 +84,7 @@ def describe_stages(spark: SparkSession, output: str) -> DataFrame:
         return f"substring_index(substring_index(line, '\t', {end}), ' ', {end})"
 
     def describe(name: str) -> DataFrame:
-        lines = read_lines(spark, storage.literal(f"{output}/{name}"))
+        lines = read_lines(spark, f"{output}/{name}")
         return lines.agg(
             F.lit(name).alias("stage"),
             F.expr("count(*) AS n_rows"),
@@ -77,11 +93,3 @@ def describe_stages(spark: SparkSession, output: str) -> DataFrame:
         )
 
     return reduce(lambda done, more: done.union(more), map(describe, STAGE_LAYOUTS))
-
-
-def _set_aside_if_present(spark: SparkSession, output: str, name: str) -> None:
-    """Keep what a stopped run left of a stage for inspection, under a name that readers skip."""
-    if storage.exists(spark, f"{output}/{name}"):
-        aside = f"{output}/_unfinished-{name}-{uuid.uuid4().hex[:8]}"
-        log.warning("stage %s was left half-written; keeping that as %s", name, aside)
-        storage.rename(spark, f"{output}/{name}", aside)

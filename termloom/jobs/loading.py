@@ -17,21 +17,21 @@ from termloom.sources import word_lists
 from termloom.sources.corpus import read_corpus
 from termloom.sources.layouts import COUNTS, PRUNED, TOTALS, WEIGHTS, Layout, bad_lines, parse_lines
 from termloom.sources.saved_text import Screened
-from termloom.sources.tables import Archive, write_counted, write_table
+from termloom.sources.tables import write_counted, write_table
 
 log = logging.getLogger(__name__)
 
 
-def load_corpus(spark: SparkSession, root: str, output: str) -> DataFrame:
+def load_corpus(spark: SparkSession, root: str, output: str, decompress: bool = False) -> DataFrame:
     """Save the lines of a folder tree of articles as a table ``(path, line_no, text)``."""
-    return Output(spark, output).write_table(read_corpus(spark, root))
+    return Output(spark, output).write_table(read_corpus(spark, root, decompress))
 
 
 def load_word_lists(
     spark: SparkSession, stop_words: str, terms: str, documents: str, output: str
 ) -> Lexicon:
     """Save three word list files as tables, each entry once and with its id as ``line_no``."""
-    archive = Archive(spark, Output(spark, output).path)
+    folder = Output(spark, output)
     term_lines = word_lists.read_term_dictionary(spark, terms)
     doc_lines = word_lists.read_doc_dictionary(spark, documents)
     lists = {
@@ -39,7 +39,9 @@ def load_word_lists(
         "term_dictionary": entry_ids(term_lines, "term", "line_no"),
         "doc_dictionary": entry_ids(doc_lines, "doc_key", "line_no"),
     }
-    return Lexicon(**{name: write_table(rows, archive.path(name)) for name, rows in lists.items()})
+    saved = {name: write_table(lists[name], folder.part(f"{name}.parquet")) for name in lists}
+    folder.finish()
+    return Lexicon(**saved)
 
 
 def load_matrix(saved: DataFrame, output: str, strict: bool = False) -> Screened:
@@ -73,15 +75,18 @@ def apply_saved_weights(
     folder = Output(pruned.sparkSession, output)
     cells = folder.screen(pruned, PRUNED, strict, "rejected_cells").rows
     saved = folder.screen(weights, WEIGHTS, strict, "rejected_weights").rows
-    joined = stage(weighting.join_weights(cells, saved))
-
-    lacking = joined.where("tf IS NULL OR idf IS NULL")
-    n_lacking = lacking.count() if strict else write_counted(lacking, folder.side("unweighted"))
-    if n_lacking and strict:
-        raise MissingWeightsError(f"{n_lacking} cells lack a weight, such as {lacking.first()}")
-    if n_lacking:
+    joined, lacks_weight = weighting.join_weights(cells, saved), "tf IS NULL OR idf IS NULL"
+    if strict:
+        joined = stage(joined)
+        if n_lacking := (lacking := joined.where(lacks_weight)).count():
+            raise MissingWeightsError(f"{n_lacking} cells lack a weight, such as {lacking.first()}")
+        return folder.write_table(joined)
+
+    joined = write_table(joined, folder.part(""), mode="append")
+    if n_lacking := write_counted(joined.where(lacks_weight), folder.side("unweighted")):
         log.warning("%d cells lack a weight, see %s", n_lacking, folder.side("unweighted"))
-    return folder.write_table(joined)
+    folder.finish()
+    return joined
 
 
 def quarantine_bad_lines(saved: Mapping[str, tuple[DataFrame, Layout]], output: str) -> DataFrame:

@@ -1,38 +1,67 @@
 """The folder that one run of a job fills."""
 
+import logging
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.ranking import sort_by_key
 from termloom.sources import storage
 from termloom.sources.layouts import Layout
 from termloom.sources.saved_text import Screened, read_back, screen, write_text
+from termloom.sources.storage import UNFINISHED
 from termloom.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 class Output:
-    """A location that was free when the job began. Nothing is created until a result is written."""
+    """A location that was free when the job began. Nothing is created until a result is written.
+
+    From its first write to its last the folder is marked as unfinished, and readers refuse it. What
+    a stopped job left is set aside under a hidden name when the job is run again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{UNFINISHED}"):
+            set_aside(spark, path)
         storage.require_absent(spark, path)
         self.spark = spark
         self.path = path
+        self._begun = False
+
+    def part(self, name: str) -> str:
+        """Where the result ``name`` goes. Call :meth:`finish`, or save a main result, after it."""
+        if not self._begun:
+            storage.write_small_file(self.spark, f"{self.path}/{UNFINISHED}")
+            self._begun = True
+        return f"{self.path}/{name}"
 
     def side(self, name: str) -> str:
-        """Where the side result ``name`` goes."""
-        return f"{self.path}/_{name}"
+        """The same for a side result, which readers of the folder skip."""
+        return self.part(f"_{name}")
+
+    def finish(self) -> None:
+        """Let readers in."""
+        storage.rename(self.spark, self.part(UNFINISHED), self.part("_FINISHED"))
 
     def screen(
         self, lines: DataFrame, layout: Layout, strict: bool, name: str = "rejected"
     ) -> Screened:
         """Parse ``lines``. Bad ones, if any, become a side result or fail a ``strict`` job."""
-        screened = screen(lines, layout, strict)
+        return self.keep_rejected(screen(lines, layout, strict), name)
+
+    def keep_rejected(self, screened: Screened, name: str = "rejected") -> Screened:
+        """Save the bad lines, if any, as a side result."""
         if screened.n_rejected:
             screened.rejected.write.parquet(self.side(name))
         return screened
 
     def write_text(self, rows: DataFrame, layout: Layout) -> None:
         """Save the main result as text."""
-        write_text(rows, self.path, layout, mode="append")
+        write_text(rows, self.part(""), layout, mode="append")
+        self.finish()
 
     def write_matrix(self, matrix: DataFrame, layout: Layout, sort: bool) -> DataFrame:
         """Save a matrix as text, in the text order of its keys if ``sort``; return it as saved."""
@@ -41,4 +70,14 @@ class Output:
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Save the main result as Parquet and return the saved table."""
-        return write_table(rows, self.path, mode="append")
+        saved = write_table(rows, self.part(""), mode="append")
+        self.finish()
+        return saved
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep a half-written folder for inspection, beside itself under a name that readers skip."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    aside = posixpath.join(parent, f"_unfinished-{name}-{uuid.uuid4().hex[:8]}")
+    log.warning("%s was left half-written; keeping that as %s", path, aside)
+    storage.rename(spark, path, aside)

@@ -1,41 +1,125 @@
 """A corpus kept as a folder tree, one file per article."""
 
+import codecs
+import io
+import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain, islice
+from posixpath import basename
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.paths import is_hidden
+from termloom.functions.text import lines_of
 from termloom.sources import storage
 
+_LARGEST_WHOLE_FILE = 4 * 1024 * 1024
+_LINES_PER_BATCH = 10_000
+_LISTING_THREADS = 8
+
+# Spark's text reader decompresses files with the first kind of name. None of its readers lists
+# those of the second, and Hadoop cannot open a file with a colon in its name.
+_COMPRESSED = r"\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_UNLISTED = "._COPYING_"
+_UNOPENABLE = r":[^/]*$"
+
 
-def read_corpus(spark: SparkSession, root: str) -> DataFrame:
+def read_corpus(spark: SparkSession, root: str, decompress: bool = False) -> DataFrame:
     """``(path, line_no, text)`` for every line of every file under ``root``, at any depth.
 
-    Files and folders whose name starts with an underscore or a dot are skipped. ``path`` is
-    relative to ``root``. A file's folder is its category, so a file lying directly in ``root``
-    gets the name of ``root`` before its own.
+    Files and folders whose name starts with an underscore or a dot are skipped. All others are read
+    as they are, whatever their name, unless ``decompress`` unpacks those named like ``*.gz``.
+    A file that cannot be read fails the job. ``path`` is relative to ``root``. A file's folder is
+    its category, so a file lying directly in ``root`` gets the name of ``root`` before its own.
 
-    ``line_no`` counts from 1, with a gap wherever a very large file was cut for several tasks. It
-    takes a shuffle, which Spark leaves out unless the column is used.
+    ``line_no`` counts from 1, with a gap wherever a large file was cut for several tasks. For such
+    files it takes a shuffle, which Spark leaves out unless the column is used.
 
     Listing millions of small files is slow, so load a large tree once and keep it as a table.
     """
     _, *root_segments = storage.absolute(spark, root).rstrip("/").split("/")
-    lines = spark.read.text(storage.literal(root), recursiveFileLookup=True).select(
-        _path_below(depth=len(root_segments)).alias("path"),
-        F.col("value").alias("text"),
-        F.col("_metadata.file_block_start").alias("start"),
+    below_root = _path_below(depth=len(root_segments))
+    files = spark.read.load(storage.literal(root), "binaryFile", recursiveFileLookup=True)
+    unlisted = _unlisted_files(spark, root, storage.input_files(files))
+    files = files.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "content")
+    files = files.where(~is_hidden(below_root))
+
+    packed, unopenable = F.col("uri").rlike(_COMPRESSED), F.col("uri").rlike(_UNOPENABLE)
+    is_special = (F.col("size") > _LARGEST_WHOLE_FILE) | unopenable | packed & decompress
+    needs_stream = unopenable | packed & (not decompress)
+    # One row per such file: no more than Spark itself lists in order to plan the scan.
+    special = files.where(is_special).select("uri", needs_stream).collect()
+    lines = files.where(~is_special).select(
+        "uri", F.posexplode(lines_of(F.col("content").cast("string"))).alias("place", "text")
     )
-    shown = lines.where(~is_hidden("path")).withColumn("place", F.monotonically_increasing_id())
+    lines = lines.selectExpr("uri", "place + 1L AS line_no", "text")
+    if splittable := [unquote(uri) for uri, is_awkward in special if not is_awkward]:
+        lines = lines.union(_read_in_splits(spark, splittable))
+    if awkward := [unquote(uri) for uri, is_awkward in special if is_awkward] + unlisted:
+        lines = lines.union(_read_as_streams(spark, awkward))
 
     in_root = F.concat(F.lit("".join(root_segments[-1:]) + "/"), "path")
     path = F.when(F.col("path").contains("/"), F.col("path")).otherwise(in_root)
-    in_split = F.row_number().over(Window.partitionBy("path", "start").orderBy("place"))
+    return lines.withColumn("path", below_root).select(path.alias("path"), "line_no", "text")
+
+
+def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(uri, line_no, text)`` by the text reader, with the byte order marks that it drops."""
+    marked = [path for path in paths if storage.first_bytes(spark, path, 3) == codecs.BOM_UTF8]
+    lines = spark.read.text(list(map(storage.literal, paths))).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    in_split = F.row_number().over(Window.partitionBy("uri", "start").orderBy("place"))
     most_lines_before = F.expr("if(start = 0, 0, start + 1)")
-    return shown.select(path.alias("path"), (most_lines_before + in_split).alias("line_no"), "text")
+    lines = lines.select("uri", (most_lines_before + in_split).alias("line_no"), "text")
+    if not marked:
+        return lines
+    mark = F.when((F.col("line_no") == 1) & _unescaped(F.col("uri")).isin(marked), "\ufeff")
+    return lines.withColumn("text", F.concat_ws("", mark, "text"))
+
+
+def _read_as_streams(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(uri, line_no, text)`` through Arrow's file systems, which take no note of a name."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            file_system, path = fs.FileSystem.from_uri(uri)
+            stream = file_system.open_input_stream(path, compression=None)
+            with io.TextIOWrapper(stream, "utf-8", "replace") as file:
+                rows = ((uri, number, line.rstrip("\n")) for number, line in enumerate(file, 1))
+                while some := list(islice(rows, _LINES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), ["uri", "line_no", "text"])
+
+    uris = spark.createDataFrame(pa.table({"uri": [quote(path, safe="/:@") for path in paths]}))
+    return uris.mapInArrow(read, "uri string, line_no long, text string")
+
+
+def _unlisted_files(spark: SparkSession, root: str, listed: set[str]) -> list[str]:
+    """The visible files that Spark leaves out, in the belief that they are still being copied."""
+    found, folders = [], [root]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while folders:
+            entries = chain.from_iterable(pool.map(partial(storage.paths_in, spark), folders))
+            new = [path for path in entries if path not in listed and basename(path)[0] not in "_."]
+            files = {path for path in new if storage.is_file(spark, path)}
+            found += [path for path in files if _UNLISTED in path]
+            folders = [path for path in new if path not in files]
+    return found
 
 
 def _path_below(depth: int) -> Column:
     """A file's URI as a plain path, less its first ``depth`` folders however they are escaped."""
-    up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-    escaped = F.regexp_replace("_metadata.file_path", up_to_root, "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return _unescaped(F.regexp_replace("uri", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+
+
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

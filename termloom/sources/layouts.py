@@ -51,10 +51,11 @@ class Layout:
         """The names of the fields, in order."""
         return [field.name for field in self.fields]
 
-    def with_text_ids(self) -> "Layout":
-        """The same layout for matrices whose ids are names and not numbers."""
+    def with_text_ids(self, *names: str) -> "Layout":
+        """The same layout for matrices whose ids, or just ``names``, are not numbers."""
         as_text = {"pattern": f"[^{FIELD_SEPARATORS}]++", "data_type": "string"}
-        fields = (replace(f, **as_text) if f in (_TERM, _DOCUMENT) else f for f in self.fields)
+        names = names or ("term_id", "doc_id")
+        fields = (replace(f, **as_text) if f.name in names else f for f in self.fields)
         return replace(self, fields=tuple(fields))
 
 

@@ -1,7 +1,7 @@
 """Reading and writing folders of text in the saved layouts."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +33,21 @@ class Screened:
     n_rejected: int
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, line)`` for every line of a text file or a folder of them."""
-    return spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS line")
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(file, line)`` for every line of some text files or folders of them."""
+    lines = spark.read.text([storage.finished(spark, path) for path in paths])
+    return lines.selectExpr("_metadata.file_path AS file", "value AS line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``(line)`` for the text files in ``folder``, present and future, as a stream."""
-    return stream_reader(spark, files_per_batch).text(folder).toDF("line")
+    return stream_reader(spark, files_per_batch).text(storage.literal(folder)).toDF("line")
 
 
 def read_total_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``(file, line, run_name)`` for the totals of many runs, each named by its folder."""
     folder = F.regexp_replace("file", "/[^/]*$", "")
-    return read_lines(spark, pattern).withColumn("run_name", folder)
+    return read_lines(spark, *storage.matching(spark, pattern)).withColumn("run_name", folder)
 
 
 def read_weight_lines(spark: SparkSession, tf_path: str, idf_path: str) -> DataFrame:
@@ -60,7 +61,7 @@ def read_weight_lines(spark: SparkSession, tf_path: str, idf_path: str) -> DataF
 
 def read_saved(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The typed rows of text that should all be good. A bad line fails the action."""
-    parsed = parse_lines(read_lines(spark, storage.literal(path)), layout)
+    parsed = parse_lines(read_lines(spark, path), layout)
     failure = F.raise_error(F.format_string("unreadable line (%s): %s", "reason", "line"))
     readable = F.when(F.col("reason").isNull(), True).otherwise(failure)
     return parsed.where(readable).select(layout.columns)
@@ -77,8 +78,22 @@ def screen(lines: DataFrame, layout: Layout, strict: bool = False) -> Screened:
     With ``strict``, any bad line raises :class:`BadLinesError` instead.
     """
     only_if_bad = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return _screened(parse_lines(lines, layout).withColumn("line", only_if_bad), layout, strict)
+
+
+def screen_totals(lines: DataFrame, layout: Layout, strict: bool = False) -> Screened:
+    """:func:`screen` a matrix and sum it to ``(term_id, total_freq)``, storing no cells."""
+    bad = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason")).alias("bad")
+    sums = parse_lines(lines, layout).groupBy("term_id", bad)
+    sums = sums.agg(F.sum("freq").alias("freq"), F.count("reason").alias("n_bad"))
+    each_bad_line = F.explode(F.expr("sequence(1L, greatest(n_bad, 1))"))
+    parsed = sums.withColumn("copy", each_bad_line).select("bad.*", "term_id", "freq")
+    screened = _screened(parsed, layout, strict)
+    return replace(screened, rows=screened.rows.selectExpr("term_id", "freq AS total_freq"))
+
+
+def _screened(parsed: DataFrame, layout: Layout, strict: bool) -> Screened:
     tally = Observation()
-    parsed = parse_lines(lines, layout).withColumn("line", only_if_bad)
     parsed = stage(parsed.observe(tally, F.count("reason").alias("bad")))
     screened = Screened(good_lines(parsed), bad_lines(parsed, layout), tally.get["bad"])
     if screened.n_rejected and strict:

@@ -1,11 +1,18 @@
 """Small operations on whichever Hadoop file system a path names: local, HDFS or object store."""
 
 import re
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from termloom.errors import OutputExistsError, TermloomError
+from termloom.errors import OutputExistsError, TermloomError, UnfinishedInputError
+
+# A job that fills its folder in several writes keeps this file there until the last is done.
+UNFINISHED = "_UNFINISHED"
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -45,6 +52,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that a job has begun to write, and has not finished."""
+    if is_file(spark, path):
+        return False
+    under_way = exists(spark, f"{path}/_temporary") and not is_complete(spark, path)
+    return under_way or exists(spark, f"{path}/{UNFINISHED}")
+
+
+def finished(spark: SparkSession, path: str) -> str:
+    """``path`` for a reader: taken literally, and refused if it is only half-written."""
+    if is_unfinished(spark, path):
+        raise UnfinishedInputError(f"the job that writes {path} has not finished")
+    return literal(path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that ``pattern`` stands for. There must be some."""
+    file_system, location = _open(spark, pattern)
+    if not (entries := file_system.globStatus(location)):
+        raise TermloomError(f"nothing matches {pattern}")
+    return _strings(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet table, going by its name or that of a file directly in it."""
     file_system, parts = _open(spark, f"{literal(path)}/*.parquet")
@@ -57,16 +87,30 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it is missing."""
+def paths_in(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of what lies directly inside ``folder``; none if it is missing."""
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    # Joined inside the JVM, as a call per entry would be slow for a long commit history.
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return _strings(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it is missing."""
+    return sorted(path.rpartition("/")[2] for path in paths_in(spark, folder))
+
+
+def input_files(rows: DataFrame) -> set[str]:
+    """The files behind ``rows``, spelled as :func:`paths_in` spells them."""
+    uris = _strings(rows.sparkSession, rows._jdf.inputFiles())
+    return {unquote(uri).replace(":///", ":/", 1) for uri in uris}
+
+
+def _strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Joined inside the JVM, as a call per element would be slow."""
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def row_groups(spark: SparkSession, path: str) -> int:
@@ -79,11 +123,46 @@ def row_groups(spark: SparkSession, path: str) -> int:
 def write_small_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create one new file, such as a header or a commit marker. Fails if it exists."""
     file_system, location = _open(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The whole text of a file."""
+    return first_bytes(spark, path, 2**31 - 1).decode()
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. False if another got there first."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
+        write_small_file(spark, draft, text.encode())
+        if not file_system.exists(location):
+            file_system.rename(_open(spark, draft)[1], location)
+    return read_small_file(spark, path) == text
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Stream the files ``parts``, in order and in constant memory, into one new file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        for source_system, part in (_open(spark, part) for part in parts):
+            with closing(source_system.open(part)) as source:
+                source.transferTo(target)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run under a name of its own choosing."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

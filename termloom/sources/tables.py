@@ -38,7 +38,7 @@ _SPREAD_RUN = 32
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, with the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.finished(spark, path))
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -58,8 +58,8 @@ def stream_table(
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     if storage.is_file(spark, path):
         # The file source takes only folders and patterns, so spell a lone file as a pattern.
-        path = f"{storage.literal(path[:-1])}[{path[-1]}]"
-    return reader.parquet(path)
+        return reader.parquet(f"{storage.literal(path[:-1])}[{path[-1]}]")
+    return reader.parquet(storage.literal(path))
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -68,10 +68,11 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Save ``rows`` as Parquet in a new folder and return their number."""
+def write_counted(rows: DataFrame, path: str, *subfolders: str) -> int:
+    """Save ``rows`` as Parquet in a new folder, divided by ``subfolders``, and count them."""
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    counted = rows.observe(observation, F.count("*").alias("rows"))
+    counted.write.partitionBy(*subfolders).parquet(path)
     return observation.get["rows"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termloom.errors import TermloomError
 from termloom.plans.joins import lookup
-from termloom.plans.scratch import checkpoint
+from termloom.plans.scratch import checkpoint, scratch_path
 from termloom.sources import storage
 
 # Where a corpus tree keeps its own lists, and what they are called there.
@@ -32,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str, column: str) -> DataFram
     """
     split = ["_file", "_start"]
     lines = checkpoint(
-        spark.read.text(path).select(
+        spark.read.text(storage.finished(spark, path)).select(
             F.col("value").alias(column),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
@@ -50,7 +50,7 @@ def read_numbered_lines(spark: SparkSession, path: str, column: str) -> DataFram
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """``(term)``: the distinct lines of a stop list."""
-    return spark.read.text(path).toDF("term").distinct()
+    return spark.read.text(storage.finished(spark, path)).toDF("term").distinct()
 
 
 def read_term_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -63,10 +63,22 @@ def read_doc_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path, "doc_key")
 
 
+def write_word_list(entries: DataFrame, path: str) -> None:
+    """Save the sorted, single-column ``entries`` as one file, whose line numbers are their places.
+
+    They are sorted and written by many tasks, and only the finished parts are put end to end.
+    """
+    spark = entries.sparkSession
+    folder = scratch_path(spark, "parts")
+    entries.write.text(folder, compression="none")
+    parts = [name for name in storage.names_in(spark, folder) if name.startswith("part-")]
+    storage.concatenate(spark, (f"{folder}/{name}" for name in parts), path)
+
+
 def find_side_file(spark: SparkSession, root: str, list_name: str) -> str:
     """The file in which the corpus tree at ``root`` keeps the list ``list_name``."""
     folder, pattern = f"{root}/{SIDE_FOLDER}", SIDE_FILE_PATTERNS[list_name]
     names = [name for name in storage.names_in(spark, folder) if fnmatchcase(name, pattern)]
     if len(names) != 1:
         raise TermloomError(f"expected one file {pattern} in {folder}, found {len(names)}")
-    return storage.literal(f"{folder}/{names[0]}")
+    return f"{folder}/{names[0]}"
