@@ -1,75 +1,79 @@
 """Parquet tables that jobs update: every change lands whole or not at all, and only once.
 
-A change is written to a folder of its own and counts from the moment its marker file exists, so
-a job that stops half-way leaves the table as it was. The marker carries the caller's label, and a
-label that is already there is not applied again. A change writes only its own rows:
-changes are folded in when the table is read, and merged into a new base once they have grown to
-half the old one. Each table takes one writer at a time.
+A change is written to a folder of its own and counts once it is in the commit log, so a job that
+stops half-way leaves the table as it was. A label that is already there is not applied again, and
+of two writers at the same time the second is refused.
+
+A change writes only its own rows, which are folded in when the table is read. Folders of like size
+are merged, so their number grows only with the logarithm of the table's size.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.plans.joins import LookupTable, lookup
+from termloom.errors import TermloomError
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.scratch import checkpoint
 from termloom.sources import storage
+from termloom.sources.commit_log import Commit, CommitLog, Folder
 from termloom.sources.tables import write_counted
 
-MIN_CHANGES_TO_COMPACT = 16
-
-_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
-
+FOLDERS_PER_MERGE = 8
+ROWS_PER_BUCKET = 500_000
 
-class Commit(NamedTuple):
-    """One committed folder. All of this is spelled out in the name of its empty marker file."""
+# A merged-away folder stays for this many more versions, for readers that began before the merge.
+VERSIONS_OF_GRACE = 16
 
-    version: int
-    is_base: bool
-    n_rows: int
-    folder: str
-    label: str
-
-    def marker(self) -> str:
-        """The marker's name. Names sort by version."""
-        kind, label = "base" if self.is_base else "change", quote(self.label, safe="")
-        return f"{self.version:012d},{kind},{self.n_rows},{self.folder},{label}"
-
-    @classmethod
-    def from_marker(cls, name: str) -> "Commit":
-        """The inverse of :meth:`marker`."""
-        version, kind, n_rows, folder, label = name.split(",")
-        return cls(int(version), kind == "base", int(n_rows), folder, unquote(label))
+_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
 
 
 class AppendTable:
-    """A table that holds all rows ever appended."""
+    """A table that holds all rows ever appended.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``bucket_by``, large folders are divided by the hash of that column, and
+    :meth:`read_matching` on it opens only the buckets that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str | None = None):
+        if storage.exists(spark, f"{path}/_commits"):
+            raise TermloomError(f"{path} was stored by termloom 0.1; export it there and load that")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-
-    def commits(self) -> list[Commit]:
-        """The table's history, oldest first."""
-        markers = storage.names_in(self.spark, f"{self.path}/_commits")
-        return [Commit.from_marker(name) for name in markers if not name.startswith(".")]
+        self.bucket_by = bucket_by
+        self.log = CommitLog(spark, path)
+        self._own_folders: dict[str, int] = {}
 
     def has(self, label: str) -> bool:
         """Whether a change was committed under ``label``."""
-        return any(commit.label == label for commit in self.commits())
+        return self.log.version_of(label) is not None
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The table now or, to repeat a step exactly, as it was ``before`` that label."""
-        commits = self._state(before)
-        return self._fold(self._scan(commits), commits).select(self.columns)
+        """The table now or, to repeat a recent step exactly, as it was ``before`` that label."""
+        return self._folded(self._state(before)).select(self.columns)
+
+    def read_matching(
+        self, wanted: DataFrame | LookupTable, on: Sequence[str], before: str | None = None
+    ) -> DataFrame:
+        """:meth:`read`, for the rows whose columns ``on`` are among ``wanted``, nulls included."""
+        folders, buckets = self._state(before), None
+        wanted = measured_table(wanted) if isinstance(wanted, DataFrame) else wanted
+        finest = max((folder.n_buckets for folder in folders), default=1)
+        if finest > 1 and self.bucket_by in on:
+            needed = wanted.rows.select(self._bucket(finest)).distinct()
+            buckets = {bucket for (bucket,) in needed.collect()}
+        rows = lookup(self._scan(folders, buckets), wanted, on, "left_semi", match_nulls=True)
+        if len(folders) > 1:
+            rows = self._fold(checkpoint(rows), folders)
+        return rows.where("NOT _deleted").select(self.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless ``label`` has been committed before."""
@@ -79,46 +83,92 @@ class AppendTable:
         """Make ``rows`` the whole table, unless ``label`` has been committed before."""
         self._commit(rows.select(*self.columns, F.lit(False).alias("_deleted")), label, True)
 
-    def compact(self) -> None:
-        """Rewrite the table as one base, so that reading it folds nothing."""
-        self.replace(self.read())
-
     def superseded_folders(self) -> list[str]:
-        """The folders of older states and of stopped writes. Expiring them is left to the owner."""
-        live = _live(self.commits())
-        needed, newest = {commit.folder for commit in live}, live[-1].version if live else -1
-        written = filter(None, map(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, self.path)))
-        settled = (name[0] for name in written if int(name["version"]) <= newest)
-        return [f"{self.path}/{folder}" for folder in settled if folder not in needed]
-
-    def _commit(self, rows: DataFrame, label: str | None, is_base: bool = False) -> None:
-        commits = self.commits()
-        if label and any(commit.label == label for commit in commits):
-            return
-        version = commits[-1].version + 1 if commits else 0
-        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        n_rows = write_counted(rows.withColumn("_version", F.lit(version)), f"{self.path}/{folder}")
-        if commits and not (n_rows or label or is_base):
-            return
-        commit = Commit(version, is_base or not commits, n_rows, folder, label or "")
-        storage.write_small_file(self.spark, f"{self.path}/_commits/{commit.marker()}")
+        """The folders of older states and of stopped writes.
 
-        base, *changes = _live([*commits, commit])
-        changed_rows = sum(change.n_rows for change in changes)
-        if len(changes) >= MIN_CHANGES_TO_COMPACT and 2 * changed_rows >= base.n_rows:
-            self.compact()
+        A table removes only those that it wrote itself. The rest are for the owner to expire.
+        """
+        latest = self.log.latest()
+        needed = {folder.name for folder in latest.folders}
+        written = filter(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, self.path))
+        settled = (name for name in written if _version_of(name) <= latest.version)
+        return [f"{self.path}/{name}" for name in settled if name not in needed]
+
+    def _commit(self, rows: DataFrame, label: str | None, replaces: bool = False) -> None:
+        parent = self.log.latest()
+        if label and self.has(label):
+            return
+        folder = self._write(self._tidy(rows), parent)
+        if folder.n_rows > ROWS_PER_BUCKET and self.bucket_by:
+            folder = self._write(self._scan([folder]), parent, folder.n_rows)
+        if folder.n_rows or label or replaces:
+            kept = () if replaces else parent.folders
+            self._merge_newest(self._add(parent, label, kept, folder))
+
+    def _merge_newest(self, commit: Commit) -> None:
+        """Merge a folder with all later ones, once those are many and together as large as it."""
+        folders = commit.folders
+        rows_from = list(accumulate(folder.n_rows for folder in reversed(folders)))[::-1]
+        for first in range(len(folders) - FOLDERS_PER_MERGE + 1):
+            if 2 * folders[first].n_rows <= rows_from[first]:
+                merged = self._fold(self._scan(folders[first:]), folders[first:])
+                merged = merged if first else merged.where("NOT _deleted")
+                folder = self._write(merged, commit, rows_from[first])
+                self._add(commit, None, folders[:first], folder)
+                return
+
+    def _write(self, rows: DataFrame, parent: Commit, n_rows: int | None = None) -> Folder:
+        """A new folder. If ``n_rows`` is known, it gets files of a fitting size, or buckets."""
+        version, n_buckets = parent.version + 1, 1
+        if n_rows and self.bucket_by:
+            n_buckets = 1 << (math.ceil(n_rows / ROWS_PER_BUCKET) - 1).bit_length()
+        subfolders = {"bucket": self._bucket(n_buckets)} if n_buckets > 1 else {}
+        rows = rows.withColumns({"_version": F.lit(version)} | subfolders)
+        rows = rows.hint("rebalance", *subfolders) if n_rows else rows
+        name = f"v{version}-{uuid.uuid4().hex[:12]}"
+        folder = Folder(name, write_counted(rows, f"{self.path}/{name}", *subfolders), n_buckets)
+        self._own_folders[name] = version
+        return folder
+
+    def _add(self, parent: Commit, label: str | None, kept: tuple, new: Folder) -> Commit:
+        commit = self.log.add(parent, label, (*kept, new) if new.n_rows else kept)
+        needed = {folder.name for folder in commit.folders}
+        for name, last_needed in list(self._own_folders.items()):
+            if name in needed:
+                self._own_folders[name] = commit.version
+            elif commit.version - last_needed > VERSIONS_OF_GRACE:
+                storage.remove_own_folder(self.spark, f"{self.path}/{name}")
+                del self._own_folders[name]
+        return commit
+
+    def _state(self, before: str | None) -> Sequence[Folder]:
+        version = self.log.version_of(before) if before else None
+        return (self.log.latest() if version is None else self.log.at(version - 1)).folders
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets))
+
+    def _scan(self, folders: Sequence[Folder], buckets: set[int] | None = None) -> DataFrame:
+        paths = []
+        for name, _, n_buckets in folders:
+            if buckets is None or n_buckets == 1:
+                paths.append(f"{self.path}/{name}")
+            else:
+                wanted = {f"{self.path}/{name}/bucket={bucket % n_buckets}" for bucket in buckets}
+                paths += [path for path in wanted if storage.exists(self.spark, path)]
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
+        return reader.parquet(*map(storage.literal, paths), recursiveFileLookup=True)
 
-    def _state(self, before: str | None) -> Sequence[Commit]:
-        commits = self.commits()
-        labels = [commit.label for commit in commits]
-        return _live(commits[: labels.index(before)] if before in labels else commits)
+    def _folded(self, folders: Sequence[Folder]) -> DataFrame:
+        rows = self._scan(folders)
+        return (self._fold(rows, folders) if len(folders) > 1 else rows).where("NOT _deleted")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = [storage.literal(f"{self.path}/{c.folder}") for c in commits if c.n_rows]
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
-        return reader.parquet(*folders)
+    def _tidy(self, rows: DataFrame) -> DataFrame:
+        """A change in the form in which a folder on its own needs no folding."""
+        return rows
 
-    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+    def _fold(self, rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        """The one change that has the effect of all ``rows`` of these ``folders``."""
         return rows
 
 
@@ -129,46 +179,53 @@ class CountTable(AppendTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+    def _tidy(self, rows: DataFrame) -> DataFrame:
         counts = [name for name in self.columns if name not in self.key]
-        sums = rows.groupBy(self.key).agg(*(F.sum(c).alias(c) for c in counts))
-        return sums.where(" OR ".join(f"{name} != 0" for name in counts))
+        sums = rows.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in counts))
+        present = sums.where(" OR ".join(f"{name} != 0" for name in counts))
+        return present.withColumn("_deleted", F.lit(False))
+
+    def _fold(self, rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        return self._tidy(rows)
+
+    def _folded(self, folders: Sequence[Folder]) -> DataFrame:
+        """If few keys have changed since the oldest folder, its other rows are not shuffled."""
+        if len(folders) > 1:
+            base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+            keys = measured_table(changes.select(self.key).distinct())
+            if keys.fits_broadcast:
+                touched, untouched = (
+                    lookup(base, keys, self.key, how, match_nulls=True)
+                    for how in ("left_semi", "left_anti")
+                )
+                return untouched.drop("_version").unionByName(self._tidy(touched.union(changes)))
+        return super()._folded(folders)
 
 
 class KeyedTable(AppendTable):
     """For each key, the rows of the latest change that names it. Null is a key like any other."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, bucket_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete_if: str = "false") -> None:
         """Replace or insert the keys of ``rows``; delete those whose row meets ``delete_if``."""
         self._commit(rows.select(*self.columns, F.expr(delete_if).alias("_deleted")), label)
 
-    def read_matching(
-        self, wanted: DataFrame | LookupTable, on: Sequence[str], before: str | None = None
-    ) -> DataFrame:
-        """:meth:`read`, for the rows whose key columns ``on`` are among ``wanted``.
-
-        The table is scanned, but only the matching rows are folded.
-        """
-        commits = self._state(before)
-        rows = lookup(self._scan(commits), wanted, on, "left_semi", match_nulls=True)
-        rows = checkpoint(rows) if len(commits) > 1 else rows
-        return self._fold(rows, commits).select(self.columns)
-
-    def _fold(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        present = rows.where("NOT _deleted")
-        if not any(change.n_rows for change in commits[1:]):
-            return present
-        changed = rows.where(F.col("_version") > commits[0].version)
+    def _fold(self, rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        changed = rows.where(F.col("_version") > _version_of(folders[0].name))
         newest = changed.groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        present = lookup(present, newest, self.key, "left", match_nulls=True)
-        return present.where("_newest IS NULL OR _newest = _version")
+        dated = lookup(rows, newest, self.key, "left", match_nulls=True)
+        return dated.where("_newest IS NULL OR _newest = _version").drop("_newest")
 
 
-def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
-    """The latest base and the changes after it."""
-    start = max((place for place, commit in enumerate(commits) if commit.is_base), default=0)
-    return commits[start:]
+def _version_of(folder_name: str) -> int:
+    return int(_FOLDER_NAME.fullmatch(folder_name)["version"])

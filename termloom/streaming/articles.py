@@ -4,9 +4,6 @@ None of them uses a watermark: a line counts however late it comes, unless its o
 otherwise, so the results do not depend on arrival order or on where batches begin.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,18 +35,14 @@ class CorpusIngest(StreamJob):
         return self.spark.read.schema(self._SCHEMA).parquet(storage.literal(f"{self.folder}/lines"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        arrived = visible(stream).drop("loaded_at")
-        thinned = arrived.mapInArrow(_drop_nearby_copies, arrived.schema)
+        # A stream's dropDuplicates has no map-side step, so a flood of copies would hit one task.
+        # Salted first, at most one copy for each salt gets there. The state holds keys, not texts.
+        salted = visible(stream).drop("loaded_at").withColumn("salt", F.spark_partition_id() % 1024)
+        thinned = salted.dropDuplicates(["path", "line_no", "salt"]).drop("salt")
         lines = with_doc_key(distinct_lines(thinned))
         return lines.writeStream.format("parquet").option("path", f"{self.folder}/lines")
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's dropDuplicates has no map-side step, so a flood of copies would hit one task."""
-    for batch in batches:
-        yield batch.filter(~batch.select(["path", "line_no"]).to_pandas().duplicated().to_numpy())
-
-
 class MatrixStream(TableStreamJob):
     """Keeps the count matrix current. A batch stores only its own counts, which add to the rest."""
 
@@ -147,7 +140,9 @@ class SearchAlertStream(TableStreamJob):
         terms = search_terms(searches, lexicon)
         sizes = terms.groupBy("search_id").agg(F.count("*").alias("n_needed"))
         self.wanted = measured_table(lookup(terms, sizes, "search_id"))
-        self.alerts = AppendTable(spark, f"{folder}/alerts", "search_id long, doc_key string")
+        self.alerts = AppendTable(
+            spark, f"{folder}/alerts", "search_id long, doc_key string", bucket_by="doc_key"
+        )
 
     def current(self) -> DataFrame:
         """``(search_id, doc_key)``."""
@@ -163,5 +158,5 @@ class SearchAlertStream(TableStreamJob):
         seen = documents.select("doc_key", F.explode("term_ids").alias("term_id"))
         progress = lookup(seen, self.wanted, "term_id").groupBy("search_id", "doc_key", "n_needed")
         complete = progress.count().where("count = n_needed").select(self.alerts.columns)
-        raised = lookup(self.alerts.read(), documents.select("doc_key"), "doc_key", "left_semi")
+        raised = self.alerts.read_matching(documents.select("doc_key"), ["doc_key"])
         self.alerts.append(complete.join(raised, self.alerts.columns, "left_anti"), label)

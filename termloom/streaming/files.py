@@ -28,7 +28,7 @@ class ChangedTotalsStream(TableStreamJob):
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
         self.lexicon = lexicon
-        self.files = KeyedTable(spark, f"{folder}/files", self._FILES, ["path"])
+        self.files = KeyedTable(spark, f"{folder}/files", self._FILES, ["path"], bucket_by="path")
         self.totals = CountTable(spark, f"{folder}/totals", self._TOTALS, ["term_id"])
 
     def current(self) -> DataFrame:

@@ -1,13 +1,15 @@
+import os
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.errors import BadLinesError
+from termloom.errors import BadLinesError, ConcurrentWriteError
 from termloom.jobs.updating import StoredCorpus, StoredDocDictionary, StoredMatrix
+from termloom.operators.counting import term_document_matrix
 from termloom.sources import storage, stored_tables
-from termloom.sources.stored_tables import CountTable, KeyedTable
-from tests.support import bag, frame, lexicon_of
+from termloom.sources.stored_tables import AppendTable, CountTable, KeyedTable
+from tests.support import bag, frame, lexicon_of, plan_of
 
 PAIRS = "key long, n long"
 
@@ -44,7 +46,7 @@ def test_keys_are_replaced_inserted_and_deleted(spark, tmp_path):
 
 
 def test_compaction_keeps_the_counts_and_remembers_the_labels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MIN_CHANGES_TO_COMPACT", 2)
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_MERGE", 3)
     table = CountTable(spark, str(tmp_path), PAIRS, ["key"])
     for label, rows in {"a": [(1, 1), (2, 2)], "b": [(2, -2)], "c": [(1, 4)]}.items():
         table.append(frame(spark, rows, PAIRS), label)
@@ -56,6 +58,58 @@ def test_compaction_keeps_the_counts_and_remembers_the_labels(spark, tmp_path, m
     assert not any(folder in file for folder in old for file in table.read().inputFiles())
 
 
+def test_many_small_changes_leave_few_folders_and_the_base_alone(spark, tmp_path, monkeypatch):
+    def counted(rows, path):
+        os.mkdir(path)
+        return sizes.pop() if sizes else sum(scanned.pop())
+
+    # Only the bookkeeping runs, so that there can be this many changes.
+    sizes, scanned, rows = [], [], frame(spark, [], f"{PAIRS}, _deleted boolean")
+    monkeypatch.setattr(stored_tables, "write_counted", counted)
+    monkeypatch.setattr(storage, "paths_in", lambda *_: pytest.fail("a folder was listed"))
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    table._scan = lambda folders: scanned.append([folder.n_rows for folder in folders]) or rows
+    for number, size in enumerate([10**9, *[10] * 100]):
+        sizes.append(size)
+        table.append(rows, f"batch-{number}")
+        live = [folder.n_rows for folder in table.log.latest().folders]
+        assert live[0] == 10**9 and sum(live[1:]) == 10 * number and len(live) < 12
+        assert len(list(tmp_path.glob("v*"))) < 36
+    reopened = AppendTable(spark, str(tmp_path), PAIRS)
+    assert [reopened.has(f"batch-{number}") for number in (0, 57, 100, 101)] == [1, 1, 1, 0]
+
+
+def test_counts_that_did_not_change_are_read_without_a_shuffle(spark, tmp_path):
+    table = CountTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.append(frame(spark, [(1, 1), (1, 1), (2, 2), (None, 3), (4, 0)], PAIRS))
+    assert "Exchange" not in plan_of(table.read())
+    table.append(frame(spark, [(2, -2), (None, 1), (5, 5)], PAIRS))
+    assert bag(table.read()) == bag([(1, 2), (None, 4), (5, 5)])
+    assert "LeftAnti" in plan_of(table.read()).partition("Exchange hashpartitioning")[0]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_MERGE", 2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket_by="key")
+    table.append(spark.range(1500).selectExpr("id AS key", "id AS n"))
+    wanted = frame(spark, [(7,), (8,)], "key long")
+    assert len(table.read_matching(wanted, ["key"]).inputFiles()) <= 2
+    assert len(table.read().inputFiles()) == 16
+    for change in [(7, 0), (8, 1)]:
+        table.upsert(frame(spark, [change], PAIRS), delete_if="n = 0")
+    assert len(table.log.latest().folders) == 2
+    assert bag(table.read_matching(wanted, ["key"])) == bag([(8, 1)])
+
+
+def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+    slow, quick = (AppendTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    slow._tidy = lambda rows: quick.append(frame(spark, [(1, 1)], PAIRS)) or rows
+    with pytest.raises(ConcurrentWriteError):
+        slow.append(frame(spark, [(2, 2)], PAIRS))
+    assert bag(slow.read()) == bag([(1, 1)])
+
+
 def test_a_batch_is_merged_once_whatever_happens_in_between(spark, tmp_path, monkeypatch):
     stored = StoredMatrix(spark, str(tmp_path))
     stored.initialize(frame(spark, [(1, 1, 1), (1, 1, 2), (2, None, 1), (3, 3, 3)]))
@@ -82,7 +136,21 @@ def test_outdated_and_repeated_file_changes_alter_nothing(spark, tmp_path):
     for changes in (newer, older, newer):
         stored.apply(frame(spark, changes, "file_changes"))
         assert bag(stored.read()) == bag([("a/1", 1, "new", 1), ("a/3", 5, None, None)])
-    assert len(stored.table.commits()) == 2
+    assert stored.table.log.latest().version == 1
+
+
+def test_a_matrix_equals_a_recount_after_outdated_changes(spark, tmp_path):
+    lexicon = lexicon_of(spark, terms=["x", "new", "old"], documents=["a.1", "a.2"])
+    corpus, matrix = StoredCorpus(spark, f"{tmp_path}/c"), StoredMatrix(spark, f"{tmp_path}/m")
+    corpus.initialize(frame(spark, [(f"a/{n}", 1, "x") for n in range(1, 5)], "article_lines"))
+    matrix.count(corpus.read(), lexicon)
+    newer = [(n, f"a/{n}", n == 2, "new", day(9)) for n in (1, 2, 3)]
+    older = [(n + 3, f"a/{n}", n == 1, "old", day(1)) for n in (1, 2, 3)]
+    for rows in (newer, older, newer):
+        corpus.apply(changes := frame(spark, rows, "file_changes"))
+        matrix.refresh(corpus.read(), changes, lexicon)
+        assert bag(matrix.read()) == bag([(2, 1, 1), (2, None, 1), (1, None, 1)])
+    assert bag(matrix.read()) == bag(term_document_matrix(corpus.read(), lexicon))
 
 
 def test_a_refresh_is_whole_or_absent_and_reads_no_untouched_text(spark, tmp_path, monkeypatch):
@@ -102,7 +170,7 @@ def test_a_refresh_is_whole_or_absent_and_reads_no_untouched_text(spark, tmp_pat
     for _ in range(2):
         stored.refresh(lines, changes, lexicon)
         assert bag(stored.read()) == bag([(1, 1, 2), (3, 1, 2), (3, 2, 1), (2, None, 1)])
-    assert [commit.n_rows for commit in stored.table.commits()] == [4, 3]
+    assert [folder.n_rows for folder in stored.table.log.latest().folders] == [4, 3]
 
 
 def test_extending_a_dictionary_twice_adds_nothing(spark, tmp_path):

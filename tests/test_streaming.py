@@ -111,7 +111,7 @@ def test_bad_lines_are_kept_and_every_batch_publishes_its_top_terms(resumed, awk
         SELECT line, reason FROM judged WHERE table_name = 'count_lines' AND reason IS NOT NULL"""
     job = resumed[matrices.TopTermsStream].result()
     assert bag(job.rejected.read()) == bag(sql_rows(awkward_dir, bad))
-    assert [commit.n_rows for commit in job.top.commits()] == [10, 10, 10]
+    assert [job.top.log.at(version).folders[0].n_rows for version in range(3)] == [10, 10, 10]
 
 
 def arrivals(spark, folder, name, batches):
