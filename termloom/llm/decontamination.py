@@ -6,11 +6,13 @@ it is DataFrame functions. The pass over the whole corpus handles nothing but wi
 values are looked at only in the documents where that pass found something.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import lower_case, split_on
-from termloom.llm.documents import keyed
+from termloom.llm.documents import keyed, sliding
 from termloom.plans.joins import LookupTable, lookup, measured_table
 
 # Words that are a unit when they follow a number or "per". Each may also end in "s" or "es".
@@ -27,6 +29,7 @@ UNITS = """
 _UNIT_SIGN = r"[\p{Sc}%°]"
 _NUMBER = r"\d++(?:[.,]\d++)*+"
 _FEWEST_PLAIN_WORDS = 4
+_SEED_STRIDE = 3
 
 
 def find_contamination(
@@ -105,67 +108,73 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """A row for each run of ``width`` tokens of ``template``, with its ``start`` and ``hash``."""
-    n_windows = F.size("template") - F.col("width") + 1
-    rows = rows.withColumn("start", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
-    return rows.withColumn("hash", F.xxhash64(_in_window("template")))
+def _hashed(start: Column, width: Column) -> Column:
+    return F.xxhash64(F.slice("template", start, width))
 
 
-def _in_window(tokens: str) -> Column:
-    return F.slice(tokens, "start", "width")
+def _described(start: Column, width: Column) -> Column:
+    return F.struct(
+        _hashed(start, width).alias("hash"),
+        start.alias("start"),
+        F.slice("template", start, width).alias("template"),
+        F.slice("values", start, width).alias("values"),
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item in two readings, as names do not show in a text of one case."""
     text = F.col("text")
     readings = F.array_distinct(F.array(template_of(text), template_of(text, names=False)))
-    items = benchmark.select("item_id", "text").where(text.isNotNull()).distinct().select(
+    items = benchmark.select("item_id", "text").where(text.isNotNull()).distinct()
+    items = items.select(
         F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"),
         values_of(text).alias("values"),
         F.explode(readings).alias("template"),
     )
-    windows = _windows(items.withColumn("width", F.least(F.size("template"), F.lit(window))))
-    plain_words = F.size(F.filter(_in_window("template"), lambda token: ~_is_slot(token)))
-    return windows.where(plain_words >= _FEWEST_PLAIN_WORDS).select(
-        "hash",
+    width = F.least(F.size("template"), F.lit(window))
+    windows = F.inline(sliding("template", width, _described))
+    windows = items.select(
         "item",
         F.size("template").alias("item_tokens"),
-        F.col("start").alias("item_start"),
-        _in_window("template").alias("pattern"),
-        _in_window("values").alias("asked"),
-    ).distinct()
-
-
-def _document_windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    text = F.col("doc.text")
-    tokens = rows.select("key", template_of(text).alias("template"), values_of(text).alias("values"))
-    return _windows(tokens.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+        windows.alias("hash", "item_start", "pattern", "asked"),
+    )
+    plain_words = F.size(F.filter("pattern", lambda token: ~_is_slot(token)))
+    return windows.where(plain_words >= _FEWEST_PLAIN_WORDS).distinct()
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Every window of a document beside each item window with the same template."""
     items = measured_table(_item_windows(benchmark, window))
-    widths = [width for (width,) in items.rows.select(F.size("pattern")).distinct().collect()]
-    hashes = measured_table(items.rows.select("hash").distinct())
-
-    rows = keyed(docs)
-    hits = lookup(_document_windows(rows, widths).select("key", "hash"), hashes, "hash", "left_semi")
-    suspect_keys = measured_table(hits.select("key").distinct())
-    suspects = lookup(rows, suspect_keys, "key", "left_semi", skewed=False)
-    windows = _document_windows(suspects, widths).select(
-        "key",
-        "hash",
-        "start",
-        _in_window("template").alias("template"),
-        _in_window("values").alias("given"),
+    used = items.rows.select(F.size("pattern")).distinct().collect()
+    widths = sorted({window, *(width for (width,) in used)})
+    text = F.col("doc.text")
+    tokens = _suspects(keyed(docs), items.rows, widths[0]).select(
+        "key", template_of(text).alias("template"), values_of(text).alias("values")
     )
-    return lookup(windows, items, "hash").where("template = pattern")
+    windows = F.concat(*(sliding("template", F.lit(width), _described) for width in widths))
+    matches = lookup(tokens.select("key", F.inline(windows)), items, "hash")
+    return matches.where("template = pattern")
+
+
+def _suspects(rows: DataFrame, item_windows: DataFrame, shortest: int) -> DataFrame:
+    """The ``rows`` that may hold an item window, which has ``shortest`` tokens or more.
+
+    Wherever such a window lies, it covers one of the slightly shorter runs that start at every
+    third token. So only those are hashed, and no match is lost.
+    """
+    width = F.lit(shortest - _SEED_STRIDE + 1)
+    seeds = item_windows.select(F.col("pattern").alias("template"))
+    seeds = seeds.select(F.explode(sliding("template", width, _hashed)).alias("hash"))
+    runs = F.explode(sliding("template", width, _hashed, _SEED_STRIDE)).alias("hash")
+    probes = rows.withColumn("template", template_of(F.col("doc.text"))).select("key", runs)
+    hits = lookup(probes, measured_table(seeds.distinct()), "hash", "left_semi")
+    keys = measured_table(hits.select("key").distinct())
+    return lookup(rows, keys, "key", "left_semi", skewed=False)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The item tokens that each alignment ``covers``, its ``consistency`` and if it is ``changed``."""
-    paired = F.zip_with("asked", "given", lambda asked, given: F.concat_ws(" ", asked, given))
+    """The item tokens that each alignment ``covers``, its ``consistency``, and ``changed``."""
+    paired = F.zip_with("asked", "values", lambda asked, given: F.concat_ws(" ", asked, given))
     bindings = F.filter(paired, lambda _, at: _is_slot(F.col("pattern")[at]))
     places = F.sequence("item_start", F.col("item_start") + F.size("pattern") - 1)
     shift = (F.col("start") - F.col("item_start")).alias("shift")

@@ -19,11 +19,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("doc"))
 
 
-def sliding(items: str, width: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    """The array of ``describe(start, width)`` for each run of ``width`` of ``items``, from 1.
+def sliding(
+    items: str, width: Column, describe: Callable[[Column, Column], Column], stride: int = 1
+) -> Column:
+    """The array of ``describe(start, width)`` for the runs of ``width`` of ``items``, from 1.
 
     Windows are described before they become rows, since a row might get its own copy of ``items``.
     """
-    n_windows = F.size(items) - width + 1
-    starts = F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)).otherwise(F.array())
+    last = F.size(items) - width + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array())
     return F.transform(starts, lambda start: describe(start, width))
