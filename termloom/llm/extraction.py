@@ -15,17 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import lower_case
-from termloom.llm.page_outline import PageOutline, generalised
+from termloom.llm.page_outline import Element, PageOutline, generalised
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
 
-_VOTE = pa.schema({"host": pa.string(), "path": pa.string(), "exact": pa.string(), "digest": pa.binary()})
+_HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]+)"
 
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of ``url`` without ``www.``; null if it has none."""
-    host = F.regexp_extract(url, r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]+)", 1)
-    return F.nullif(lower_case(host), F.lit(""))
+    return F.nullif(lower_case(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def winning_paths(pages: DataFrame, per_host: int = 4, min_share: float = 0.2) -> DataFrame:
@@ -78,7 +77,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest = xxhash.xxh64_digest(page.text_of([best]).encode())
                 votes.append((host.as_py(), generalised(best.path()), best.path(), digest))
         if votes:
-            yield pa.record_batch(list(zip(*votes)), schema=_VOTE)
+            yield pa.record_batch(list(zip(*votes)), ["host", "path", "exact", "digest"])
 
 
 def _extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
@@ -88,14 +87,15 @@ def _extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
 
 def _article(html: str, winners: list[dict]) -> dict:
     page = PageOutline(html)
-    exact = {container: container.path() for container in page.containers}
-    agreed = []
-    for winner in winners:
-        agreed = [each for each, path in exact.items() if path == winner["exact"]]
-        agreed = agreed or [each for each, path in exact.items() if generalised(path) == winner["path"]]
-        if agreed:
-            break
+    paths = {container: container.path() for container in page.containers}
+    agreed = next(filter(None, (_containers_at(winner, paths) for winner in winners)), [])
     main = max(agreed, key=attrgetter("score")) if agreed else page.best_container()
     # An article that is interrupted, say by an advert, goes on in a container just like its first.
-    parts = [container for container, path in exact.items() if path == exact[main]]
-    return {"text": page.text_of(parts), "path": generalised(exact[main]), "by_consensus": bool(agreed)}
+    text = page.text_of([container for container, path in paths.items() if path == paths[main]])
+    return {"text": text, "path": generalised(paths[main]), "by_consensus": bool(agreed)}
+
+
+def _containers_at(winner: dict, paths: dict[Element, str]) -> list[Element]:
+    """Those with the winner's exact spelling or, if there are none, with its generalised path."""
+    exact = [container for container, path in paths.items() if path == winner["exact"]]
+    return exact or [each for each, path in paths.items() if generalised(path) == winner["path"]]

@@ -90,10 +90,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     two languages. A tie goes to the language that sorts first. A text that is null or has no
     letter is ``und`` with score 0, and so is any text if the model knows no language.
     """
-    return docs.select("doc_id", _prediction(docs, model, min_lead).alias("it")).select("doc_id", "it.*")
+    prediction = _prediction(docs, model, min_lead)
+    return docs.select("doc_id", prediction.alias("it")).select("doc_id", "it.*")
 
 
-def without_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
+def without_unidentified(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.05
+) -> DataFrame:
     """The rows of ``docs``, all columns, that are neither ``und`` nor ambiguous."""
     prediction = _prediction(docs, model, min_lead)
     judged = docs.select(F.struct("*").alias("doc"), prediction.alias("it"))
@@ -120,7 +123,8 @@ def codewords(n_languages: int) -> np.ndarray:
 def decoding_losses(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
     """Texts x languages: the exponential loss against each codeword, its bits weighted by trust."""
     margins = margins.clip(-_LARGEST_MARGIN, _LARGEST_MARGIN)
-    return sum(np.exp(-sign * margins) @ (model.trust * (model.codes == sign)).T for sign in (1, -1))
+    positive, negative = (model.trust * (model.codes == sign) for sign in (1, -1))
+    return np.exp(-margins) @ positive.T + np.exp(margins) @ negative.T
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, min_lead: float) -> Column:
@@ -214,8 +218,8 @@ class _Decoder:
         """Texts x bits: the mean weight of a text's n-grams, shrunk towards 0 if they are few."""
         words = split_words(texts)
         by_word = np.frombuffer(b"".join(self._memo(words.distinct)), np.float32)
-        columns = by_word.reshape(-1, len(self._model.weights) + 1).T
-        sums = [reduce_lists(np.add, each.astype(float)[words.codes], words.offsets) for each in columns]
+        columns = by_word.reshape(-1, len(self._model.weights) + 1).T.astype(float, order="C")
+        sums = [reduce_lists(np.add, each[words.codes], words.offsets) for each in columns]
         sums = np.stack(sums, axis=1)
         return sums[:, 1:] / (sums[:, :1] + _PRIOR_GRAMS)
 

@@ -170,7 +170,9 @@ def _packed(pieces: Iterable[_Piece], packing: Packing) -> Iterator[_Window]:
         yield window
 
 
-def _place(piece: _Piece, windows: list[_Window], limit: int, packing: Packing) -> Iterator[_Window]:
+def _place(
+    piece: _Piece, windows: list[_Window], limit: int, packing: Packing
+) -> Iterator[_Window]:
     """Put ``piece`` into ``windows``, which are kept fullest first, and yield those that close."""
     room, placed = attrgetter("room"), 0
     while remaining := piece.length - placed:

@@ -25,11 +25,12 @@ _CLOSES = {
 }
 # Elements and ARIA roles that are never part of an article.
 _FURNITURE = set(
-    """aside audio button canvas datalist dialog footer header iframe menu nav noscript object script
-    select style svg template textarea title video""".split()
+    """aside audio button canvas datalist dialog footer header iframe menu nav noscript object
+    script select style svg template textarea title video""".split()
 )
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 # Words in a class or id that suggest the same.
 _FURNITURE_WORDS = set(
@@ -68,7 +69,8 @@ class Element:
 
     def path(self) -> str:
         """The tags and classes from the body down to here, like ``/div.col-8/article.post``."""
-        return f"{self.parent.block.path()}/{'.'.join([self.tag, *self.names])}" if self.parent else ""
+        step = ".".join([self.tag, *self.names])
+        return f"{self.parent.block.path()}/{step}" if self.parent else ""
 
 
 def generalised(path: str) -> str:
@@ -99,7 +101,8 @@ class PageOutline(HTMLParser):
         self.close()
         self._end_block()
         self._score()
-        self.containers = [body, *(e for e in self._elements if e.tag in _CONTAINERS and not e.dropped)]
+        kept = (element for element in self._elements if not element.dropped)
+        self.containers = [body, *(element for element in kept if element.tag in _CONTAINERS)]
 
     def best_container(self) -> Element:
         """The container with the highest score, or the article element around it."""

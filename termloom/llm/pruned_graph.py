@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from termloom.llm.ragged import ranges
+from termloom.llm.ragged import owners_of, ranges
 
 _ENTRIES = 32
 _AT_ONCE = 256
@@ -146,7 +146,7 @@ def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, shape: Gr
     nodes, gained = np.unique(ends, return_counts=True)
     held, width = (edges[nodes] >= 0).sum(axis=1), edges.shape[1]
     wider = np.pad(edges[nodes], [(0, 0), (0, gained.max(initial=0))], constant_values=-1)
-    wider[np.repeat(np.arange(len(nodes)), gained), ranges(held, gained)] = new[rows[ends.argsort()]]
+    wider[owners_of(gained), ranges(held, gained)] = new[rows[ends.argsort()]]
 
     totals = held + gained
     crowded = np.flatnonzero(totals > width)

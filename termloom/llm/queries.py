@@ -1,4 +1,4 @@
-"""Each operator applied, with its usual parameters, to a whole table of :mod:`termloom.llm.tables`."""
+"""Each operator, with its usual parameters, on a whole table of :mod:`termloom.llm.tables`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +107,8 @@ DEDUPLICATED_LINES_SQL = """
     )
     SELECT doc_id,
         if(count(line) > 0,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), ''), NULL) AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), ''),
+           NULL) AS text,
         count(line)::INT AS n_lines, count(goes)::INT AS n_removed
     FROM split LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, place)
     GROUP BY doc_id"""

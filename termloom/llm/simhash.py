@@ -61,8 +61,8 @@ def without_near_duplicates(
     prints = stage(fingerprints(docs, shingle_words))
     leaders = _groups(prints, radius, tree_size).groupBy("group").agg(F.min("first").alias("key"))
     fates = prints.groupBy("key").count().join(leaders, "key", "left")
-    listed = fates.where("group IS NULL OR count > 1").select("key", F.isnotnull("group").alias("stays"))
-    listed = measured_table(listed)
+    exceptions = fates.where("group IS NULL OR count > 1")
+    listed = measured_table(exceptions.selectExpr("key", "group IS NOT NULL AS stays"))
 
     # Most documents are unique, and pass without a shuffle if the others are few enough.
     rows = keyed(docs)
@@ -128,8 +128,8 @@ def _groups(prints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """``(fingerprint, first, group)``: each distinct fingerprint's smallest key and its group."""
     distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
     components = connected_components(near_links(distinct, radius, tree_size), "node", "parent")
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return linked.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    linked = distinct.join(components, F.expr("fingerprint = node"), "left")
+    return linked.selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS group")
 
 
 def _shard_trees(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:

@@ -57,7 +57,7 @@ def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
     """``(share, length)``: the least length that this share of the documents does not exceed."""
     exact_shares = F.array(*(F.lit(Decimal(str(share))) for share in shares))
     asked = profile.withColumn("share", F.explode(exact_shares))
-    enough = asked.where("total_documents - documents_at_least + documents >= share * total_documents")
+    enough = asked.where("documents_at_least - documents <= (1 - share) * total_documents")
     return enough.groupBy(F.col("share").cast("double")).agg(F.min("length").alias("length"))
 
 

@@ -6,6 +6,8 @@ sentence's margin is thus a sum over its words, and each distinct word is compar
 """
 
 from dataclasses import dataclass
+from random import Random
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +25,12 @@ _LONGEST_SENTENCE = 32
 _ROUNDS = 5
 _WITNESSES_PER_TEXT = 3
 _DISGUISES_PER_INSULT = 8
+_NEWTON_STEPS = 30
+
+# A word's association is the root of its toxic texts, less the root of thrice those due to chance.
 _LEAST_ASSOCIATION = 1.4
 _COVERED_WEIGHT = 0.7
-_NEWTON_STEPS = 30
+_LEAST_GAIN = 0.2
 
 
 @dataclass(frozen=True)
@@ -135,7 +140,8 @@ def _choose_landmarks(
     pairs = np.sort(text_of * n_spellings + spelling_of[sentences.codes])
     texts, used = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_spellings)
 
-    in_toxic, in_clean = (np.bincount(used[toxic[texts] == side], minlength=n_spellings) for side in (1, 0))
+    in_toxic = np.bincount(used[toxic[texts]], minlength=n_spellings)
+    in_clean = np.bincount(used, minlength=n_spellings) - in_toxic
     expected = in_clean * in_toxic.sum() / max(in_clean.sum(), 1)
     association = np.sqrt(in_toxic) - np.sqrt(3 * expected)
     telling = toxic[texts] & (association[used] >= _LEAST_ASSOCIATION) & (used > 0)
@@ -146,6 +152,8 @@ def _choose_landmarks(
     for _ in range(min(n_landmarks, len(candidates))):
         gains = per_text * np.bincount(used, text_weights[texts])
         best = gains.argmax()
+        if gains[best] < _LEAST_GAIN:
+            break
         landmarks.append(spellings.dictionary[candidates[best]].as_py())
         strengths.append(gains[best])
         text_weights[texts[used == best]] *= _COVERED_WEIGHT
@@ -204,12 +212,12 @@ def _sentence_values(
 
 def _disguises(insults: list[str]) -> list[str]:
     """Spellings with one letter put in, which teach the machine how far an insult reaches."""
-    random = np.random.default_rng(0)
+    random = Random(0)
     return [
-        word[:at] + random.choice([word[at], chr(random.integers(ord("a"), ord("z") + 1))]) + word[at:]
+        word[:at] + random.choice([word[at], random.choice(ascii_lowercase)]) + word[at:]
         for word in insults
         if len(word) > 3
-        for at in random.integers(1, len(word), _DISGUISES_PER_INSULT)
+        for at in random.choices(range(1, len(word)), k=_DISGUISES_PER_INSULT)
     ]
 
 
@@ -225,7 +233,8 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.n
     for _ in range(_NEWTON_STEPS):
         inside = signs * (features @ point) < 1
         support = features[inside]
-        step = np.linalg.solve(support.T @ support + np.diag(penalty), signs[inside] @ support) - point
+        curvature = support.T @ support + np.diag(penalty)
+        step = np.linalg.solve(curvature, signs[inside] @ support) - point
         if np.abs(step).max() < 1e-6:
             break
         point = min((point + step / 2**halvings for halvings in range(6)), key=objective)

@@ -23,7 +23,8 @@ def with_clashes(rows, *more):
 
 def prose(seed, n_words, letters="abcdefghilmnoprstu"):
     random = Random(seed)
-    return " ".join("".join(random.choices(letters, k=random.randint(2, 7))) for _ in range(n_words))
+    words = (random.choices(letters, k=random.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def sample_table(folder, name):

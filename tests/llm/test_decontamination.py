@@ -19,10 +19,11 @@ QUESTION = (
     "road past the house of {d}. How far does {e} drive in all?"
 )
 ORIGINAL = QUESTION.format(a="Ada", b="Bo", c="Ada", d="Bo", e="Ada", n="12 km", pay="$3.50")
-REWORDED = QUESTION.format(a="Émile", b="Li", c="Émile", d="Li", e="Émile", n="1,200 miles", pay="€7")
+REWORDED = QUESTION.format(a="Zoë", b="Li", c="Zoë", d="Li", e="Zoë", n="1,200 miles", pay="€7")
 MIXED_UP = QUESTION.format(a="Cy", b="Di", c="Ed", d="Flo", e="Gus", n="5 km", pay="$1")
 SHORT = "which river is the longest one"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "why not"), (4, None), (None, ""), (5, SHORT)]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "why not"), (4, None)]
+ITEMS += [(None, ""), (5, SHORT)]
 
 
 def benchmark(spark, rows=ITEMS):
@@ -37,7 +38,9 @@ def test_values_become_typed_placeholders(spark):
         "<name> s <number> <unit> bag <unit> <number> <number> <unit> in <number> <unit> <number> "
         "<unit> per <unit> a m nasa"
     )
-    assert " ".join(sentence[1]) == "zoë s 3.5 kg bag $ 1,000 20 % in 2 hours 9 km per hour a m nasa"
+    assert " ".join(sentence[1]) == (
+        "zoë s 3.5 kg bag $ 1,000 20 % in 2 hours 9 km per hour a m nasa"
+    )
     assert digits[0] == ["<number>"]
 
 

@@ -29,20 +29,20 @@ def test_everything_but_the_article_is_left_out():
         <form><div class="page with-sidebar"><header>Name</header><nav><a href=/>Home</a></nav>
         <div id="cookieBanner">We use cookies</div>
         <article class="post tag-social"><h1>Fish &amp; chips</h1><script>let p = "</p>";</script>
-        <p>One  <b>bold\n<a href="/x">linked</a> wo<i>rd</i><!-- not this --><p>caf&eacute; &#x1F600;
+        <p>One  <b>bold\n<a href="/x">linked</a> wo<i>rd</i><!-- no --><p>caf&eacute; &#x1F600;
         <div class="ad-slot">Buy</div><span hidden>no</span><form><label>Mail</label></form>
         <ul><li>first<li>second<br>third</ul><table><tr><td>a<td>1 &lt; 2</table>
         <div><a href=1>x</a> <a href=2>y</a> <a href=3>z</a></div>
         <section class="comments"><article>Nice</article></section></article>
         <aside>More</aside><footer>&copy;</footer>"""
-    blocks = ["Fish & chips", "One bold linked word", "café 😀", "first", "second", "third", "a", "1 < 2"]
-    assert main_text(markup) == "\n".join(blocks)
+    expected = "Fish & chips\nOne bold linked word\ncafé 😀\nfirst\nsecond\nthird\na\n1 < 2"
+    assert main_text(markup) == expected
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <a href> <!-- <![x ]]> &# &#x110000; < a \0".split(" ")
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <a href> <!-- <![x ]]> &# &#x110000; < a \0"
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS)))
+@given(st.lists(st.sampled_from(FRAGMENTS.split(" "))))
 def test_no_markup_is_too_broken(fragments):
     main_text("".join(fragments))
 
@@ -92,6 +92,7 @@ def test_the_query_gives_each_sample_page_its_article(spark, sample_dir):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inner))
         return "\n".join(filter(None, blocks))
 
-    texts = [(*list(page.values())[:2], article(page["html"])) for page in sample_table(sample_dir, "pages")]
+    given = sample_table(sample_dir, "pages")
+    texts = [(page["page_id"], page["url"], article(page["html"])) for page in given]
     found = queries.page_articles(spark, sample_dir).select("page_id", "url", "text", "n_chars")
     assert bag(found) == bag((*row, len(row[2])) for row in texts)

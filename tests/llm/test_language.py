@@ -24,7 +24,7 @@ ALPHABETS = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "αβγδεζηθ", "dd":
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, letters), name) for name, letters in ALPHABETS.items() for n in range(9)]
+    rows = [(n, prose(n, 80, ALPHABETS[name]), name) for name in ALPHABETS for n in range(9)]
     odd = [(None, None, "aa"), (1, "abc", None), (2, "123", "digits"), (3, "", "bb")]
     return fit_languages(documents(spark, rows + rows + odd))
 

@@ -21,9 +21,11 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     passage, long = "\n".join(prose(n, 8) for n in (1, 2, 3)), prose(4, 9000)
     clean = [(n, prose(n, 60), "aa") for n in range(10, 20)]
     clean += [(n, prose(n, 60, "αβγδεζ"), "bb") for n in range(20, 30)]
-    clean += [(1, passage, "aa"), (2, f"{passage}\nthe rest", None), (3, long), (None, prose(5, 40))]
+    clean += [(1, passage, "aa"), (2, f"{passage}\nthe rest", None)]
+    clean += [(3, long), (None, prose(5, 40))]
     unidentified = [(40, None, "aa"), (41, "", "aa"), (42, "12 34")]
-    dropped = [unidentified, [(43, passage)], [(44, f"{long} more"), (3, long)], [(45, f"so {QUESTION}")]]
+    copies = [(44, f"{long} more"), (3, long)]
+    dropped = [unidentified, [(43, passage)], copies, [(45, f"so {QUESTION}")]]
 
     docs = given = documents(spark, clean + sum(dropped, []))
     for number, (_, apply) in enumerate(corpus_pipeline.STAGES[:-1], 1):
@@ -41,5 +43,6 @@ def test_an_empty_corpus(spark, folder):
 
 def test_most_sample_documents_are_packed(spark, sample_dir):
     docs = {doc["doc_id"]: doc["text"] for doc in sample_table(sample_dir, "documents")}
-    packed = [row.doc_id for row in corpus_pipeline.run(spark, sample_dir).collect() if not row.start]
+    pieces = corpus_pipeline.run(spark, sample_dir).collect()
+    packed = [piece.doc_id for piece in pieces if not piece.start]
     assert 0.75 * len(docs) < len(packed) == len({docs[doc_id] for doc_id in packed}) < len(docs)

@@ -110,7 +110,8 @@ def test_leftovers_of_many_tasks_are_merged_and_every_id_comes_back(spark):
     restored = defaultdict(bytes)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         assert 4 * piece.start == len(restored[piece.doc_id])
-        restored[piece.doc_id] += sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        from_offset = sequences[piece.sequence_id][4 * piece.offset :]
+        restored[piece.doc_id] += from_offset[: 4 * piece.length]
     assert restored == {doc_id: ids for doc_id, ids in encoded.collect() if ids}
 
 
@@ -129,8 +130,8 @@ def test_odd_documents_are_each_packed(spark):
 
 
 def test_the_queries_on_the_sample_documents(spark, sample_dir):
-    encode = encoder()
-    ids = {doc["doc_id"]: [*encode(doc["text"]), 2] for doc in sample_table(sample_dir, "documents")}
+    encode, docs = encoder(), sample_table(sample_dir, "documents")
+    ids = {doc["doc_id"]: [*encode(doc["text"]), 2] for doc in docs}
     pieces, placed = queries.packed_sequences(spark, sample_dir).collect(), Counter()
     for doc_id, start, length, digest, doc_tokens, *_ in sorted(pieces):
         assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))

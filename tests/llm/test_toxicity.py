@@ -57,10 +57,12 @@ def test_nystrom_features_give_back_the_kernel_at_the_landmarks():
 
 
 def test_disguised_insults_are_found_and_clean_texts_left_alone(spark, model):
-    disguised = ["NITWIT!", "b.l.o.c.k.h.e.a.d", "n i t w i t", "buffooon", "blocxkhead", "dimw*tted"]
+    disguised = ["NITWIT!", "b.l.o.c.k.h.e.a.d", "n i t w i t"]
+    disguised += ["buffooon", "blocxkhead", "dimw*tted"]
     toxic = [f"{prose(n, 5)} {word} {prose(n + 9, 5)}" for n, word in enumerate(disguised, 2000)]
     toxic.append(f"{prose(3000, 30_000)}. What a buffoon")
-    clean = [None, "", "?!", "block the head", "x" * 100_000, *(prose(n, 12) for n in range(4000, 4200))]
+    clean = [None, "", "?!", "block the head", "x" * 100_000]
+    clean += [prose(n, 12) for n in range(4000, 4200)]
     rows = [(1, text) for text in toxic] + [(None, text) for text in clean]
     scores = score_toxicity(documents(spark, rows), model).collect()
     assert Counter((row.doc_id, row.score >= 0.5) for row in scores) == {

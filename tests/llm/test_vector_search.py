@@ -47,8 +47,10 @@ def test_every_shard_is_searched_for_every_block(spark):
     table = vector_table(spark, enumerate(vectors.tolist()))
     index, asked = build_index(table, shard_size=500), table.where("vec_id % 20 = 0")
     assert index.nodes.count() == 1500
-    found, exact = (nearest_neighbours(index, asked, 10, beam, block_size=30) for beam in (32, None))
-    assert set(bag(exact.select("query_id", "vec_id"))) == brute_force(vectors, range(0, 1500, 20), 10)
+    found = nearest_neighbours(index, asked, 10, beam=32, block_size=30)
+    exact = nearest_neighbours(index, asked, 10, beam=None, block_size=30)
+    expected = brute_force(vectors, range(0, 1500, 20), 10)
+    assert bag(exact.select("query_id", "vec_id")) == bag(expected)
     assert recall(found, exact) > 0.95
 
 
@@ -57,7 +59,8 @@ def test_odd_vectors_ties_and_copies(spark):
     rows = [*enumerate(unusable, 900), (None, [9, 9]), *((n, [1, 0]) for n in range(100))]
     rows += [(200, [-1, 1]), (200, [-1, 1]), (201, [2, 0]), (201, [0, 3]), (300, [1, 2, 3])]
     table = vector_table(spark, rows)
-    found = nearest_neighbours(build_index(table), table.where("vec_id % 100 = 0 OR vec_id > 900"), 3)
+    asked = table.where("vec_id % 100 = 0 OR vec_id > 900")
+    found = nearest_neighbours(build_index(table), asked, 3)
     first, second = [(201, 2.0), (1, 1.0), (2, 1.0)], [(201, 3.0), (0, -1.0), (1, -1.0)]
     assert bag(found) == bag(
         (query, rank, *hit)
