@@ -1,23 +1,20 @@
 """Pruning rare terms and thin documents until neither is left."""
 
 import itertools
-import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.pruning import MIN_TOTAL, frequent_terms
-from termloom.plans.joins import lookup, measured_table
-from termloom.plans.scratch import checkpoint
+from termloom.operators.pruning import MIN_TOTAL
+from termloom.plans.components import connected_components
+from termloom.plans.joins import lookup
+from termloom.plans.scratch import checkpoint, stage
 
-# Most matrices settle within this many passes. One that does not has chains of dependent documents.
-_PLAIN_PASSES = 3
+# Most matrices settle in fewer passes. One that does not has chains of dependent documents.
+_PASSES_BETWEEN_CHAINS = 4
 
-# Such chains run through terms that can spare no more than this many occurrences.
-_FRAGILE_SURPLUS = 8
-_FRAGILE_CELLS_PER_TASK = 1_000_000
+# This many fallen ids are named in the filter of a scan, which can then skip row groups.
+_MAX_LISTED_IDS = 1000
 
 
 def prune_to_fixed_point(
@@ -25,47 +22,61 @@ def prune_to_fixed_point(
 ) -> DataFrame:
     """The largest set of cells whose terms total ``min_total`` and documents have ``min_cells``.
 
-    Dropping a term can thin out a document and the reverse, so the two limits are applied in turn
-    until nothing changes. Only the lists of terms and thin documents are stored between passes;
-    the cells are scanned but never rewritten.
+    Dropping a term can thin out a document and the reverse. Each has a ``surplus`` over its limit,
+    counted once, and falls when that turns negative. A pass takes only the cells of what has just
+    fallen, and charges them to the other side. Long chains are brought down whole.
     """
-    remaining, n_thin = cells, 0
-    for n_passes in itertools.count():
-        terms = measured_table(frequent_terms(remaining, min_total))
-        documents = lookup(cells, terms, "term_id", "left").groupBy("doc_id")
-        documents = documents.agg((F.count("total_freq") - min_cells).alias("doc_surplus"))
-        too_thin = documents.where("doc_surplus < 0").select("doc_id")
-        if n_passes >= _PLAIN_PASSES:
-            surplus = terms.rows.withColumn("term_surplus", F.col("total_freq") - min_total)
-            too_thin = too_thin.union(_bound_to_fall(remaining, surplus, documents)).distinct()
-
-        thin = measured_table(too_thin)
-        n_before, n_thin = n_thin, thin.rows.count()
-        if n_thin == n_before:
-            return lookup(remaining, terms, "term_id", "left_semi")
-        remaining = lookup(cells, thin, "doc_id", "left_anti")
-
-
-def _bound_to_fall(cells: DataFrame, terms: DataFrame, documents: DataFrame) -> DataFrame:
-    """Documents that later passes would drop, found now by following chains within tasks.
-
-    A task sees only some cells of the fragile terms. It may miss a loss, which a later pass then
-    finds, but every loss that it sees is real.
+    terms = stage(cells.groupBy("term_id").agg((F.sum("freq") - min_total).alias("surplus")))
+    documents = cells.groupBy("doc_id").agg((F.count("*") - min_cells).alias("surplus"))
+    lost = _cells_of_fallen(cells, terms) or cells.limit(0)
+    for n_passes in itertools.count(1):
+        documents = _charged(documents, lost, F.count("*"))
+        if n_passes % _PASSES_BETWEEN_CHAINS == 0:
+            documents = _with_chains_fallen(cells, terms, documents)
+        if not (lost := _cells_of_fallen(cells, documents)):
+            break
+        terms, documents = _charged(_standing(terms), lost, F.sum("freq")), _standing(documents)
+        if not (lost := _cells_of_fallen(cells, terms)):
+            break
+    remaining = lookup(cells, _standing(terms), "term_id", "left_semi")
+    return lookup(remaining, _standing(documents), "doc_id", "left_semi")
+
+
+def _standing(side: DataFrame) -> DataFrame:
+    return side.where("surplus >= 0")
+
+
+def _cells_of_fallen(cells: DataFrame, side: DataFrame) -> DataFrame | None:
+    """The cells of the terms or documents with a negative surplus; ``None`` if there are none."""
+    key = side.columns[0]
+    fallen = side.where("surplus < 0").select(key)
+    listed = [row[0] for row in fallen.take(_MAX_LISTED_IDS + 1)]
+    if len(listed) > _MAX_LISTED_IDS:
+        return lookup(cells, fallen, key, "left_semi")
+    return cells.where(f"{key} IN ({', '.join(f'{each}L' for each in listed)})") if listed else None
+
+
+def _charged(side: DataFrame, lost: DataFrame, loss: Column) -> DataFrame:
+    key = side.columns[0]
+    charged = side.join(lost.groupBy(key).agg(loss.alias("loss")), key, "left")
+    return stage(charged.selectExpr(key, "surplus - coalesce(loss, 0) AS surplus"))
+
+
+def _with_chains_fallen(cells: DataFrame, terms: DataFrame, documents: DataFrame) -> DataFrame:
+    """Let all documents fall now that are tied to a fallen one by cells that neither end can spare.
+
+    If such a cell's document falls so does its term, and the reverse. A connected component of
+    these cells therefore falls as one, however long it is.
     """
-    fragile = lookup(cells, terms.where(F.col("term_surplus") <= _FRAGILE_SURPLUS), "term_id")
-    fragile = checkpoint(lookup(fragile, documents, "doc_id"))
-    n_tasks = max(math.ceil(fragile.count() / _FRAGILE_CELLS_PER_TASK), 1)
-    shares = fragile.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(n_tasks)))
-    return shares.applyInPandas(_follow_losses, "doc_id long")
-
-
-def _follow_losses(cells: pd.DataFrame) -> pd.DataFrame:
-    (terms, term_ids), (docs, doc_ids) = cells.term_id.factorize(), cells.doc_id.factorize()
-    term_surplus, doc_surplus = np.zeros(len(term_ids)), np.zeros(len(doc_ids))
-    term_surplus[terms], doc_surplus[docs] = cells.term_surplus, cells.doc_surplus
-    freqs, alive = cells.freq.to_numpy(), np.ones(len(cells), bool)
-    while (lost := alive & ((term_surplus[terms] < 0) | (doc_surplus[docs] < 0))).any():
-        alive &= ~lost
-        np.subtract.at(term_surplus, terms[lost], freqs[lost])
-        np.subtract.at(doc_surplus, docs[lost], 1)
-    return pd.DataFrame({"doc_id": doc_ids[doc_surplus < 0]})
+    vital = lookup(cells, _standing(terms), "term_id").where("surplus < freq")
+    vital = checkpoint(lookup(vital, documents.where("surplus <= 0"), "doc_id", "left_semi"))
+    anchors = vital.groupBy("term_id").agg(F.min("doc_id").alias("anchor"))
+    links = lookup(vital, anchors, "term_id").where("doc_id != anchor")
+    chains = connected_components(links, "doc_id", "anchor").withColumnRenamed("node", "doc_id")
+    chained = stage(documents.join(chains, "doc_id", "left"))
+    doomed = chained.where("surplus < 0").groupBy("component").agg(F.min("surplus").alias("least"))
+    return stage(
+        lookup(chained, doomed, "component", "left").select(
+            "doc_id", F.coalesce("least", "surplus").alias("surplus")
+        )
+    )

@@ -1,6 +1,7 @@
 """A few related documents for every document, with work linear in the cells."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,48 +11,57 @@ from termloom.operators.vectors import unit_vectors, vector_entries, with_cosine
 from termloom.operators.weighting import with_idf
 from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import checkpoint
+from termloom.plans.scratch import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
-# The quality check: its documents, the lightest part of their vectors that it ignores, and the
-# margin it demands for having looked at some documents only.
-_AUDITED_DOCUMENTS = 256
-_NEGLIGIBLE_NORM = 0.02
-_AUDIT_MARGIN = 0.03
-_PERFECT_QUALITY = 1 - 1e-9
+# The audit's bound lies this many standard errors above the shortfall that it has seen.
+_STANDARD_ERRORS = 4
+_ROUNDING = 1e-9
 
-# Each further attempt makes pair keys of this many more of a document's terms, up to the maximum.
+# Each further attempt makes pair keys of this many more of a document's terms.
 _PAIRED_TERMS_STEP = 8
-_MAX_PAIRED_TERMS = 32
 
 # Partial cosines can misorder close candidates, so a few more than needed are compared in full.
 _SPARE_CANDIDATES = 2
 
 
-def related_documents(cells: DataFrame, k: int = 5, min_quality: float = 0.9) -> DataFrame:
+def related_documents(
+    cells: DataFrame,
+    k: int = 5,
+    min_quality: float = 0.9,
+    first_audit: int = 256,
+    max_paired_terms: int = 32,
+) -> DataFrame:
     """``(doc_id, rank, related_doc_id, cosine)``: up to ``k`` close documents for each document.
 
     A document is compared with the champions of its terms, the few documents in which each term
-    weighs most, so the work is linear in the cells. The cosines are exact; the choice is audited
-    by searching the whole corpus for some documents. While their suggestions sum to less than
-    ``min_quality`` of the best possible, the search is repeated with longer champion lists and
-    with pairs of terms as further keys. Its limit is the exact search.
+    weighs most, so the work is linear in the cells. The cosines are exact. The search is repeated,
+    with longer champion lists and with pairs of up to ``max_paired_terms`` terms as further keys,
+    until all documents' cosines sum to ``min_quality`` of the best. Its limit is the exact search.
+
+    How far all documents together fall short is bounded, at four standard errors, by an exact
+    search for ``first_audit`` random ones. Whenever that bound cannot tell, the audit is made four
+    times as large, up to all documents.
     """
     vectors = measured_table(unit_vectors(with_idf(cells, cells), by_weight=True))
-    audited = checkpoint(vectors.rows.orderBy(F.xxhash64("doc_id")).limit(_AUDITED_DOCUMENTS))
-    target = min(min_quality + _AUDIT_MARGIN, _PERFECT_QUALITY)
-    best_possible = _best_cosine_sum(audited, vectors.rows, k)
-
+    n_docs, n_audited = vectors.rows.count(), first_audit
     depth, paired_terms = k + 1, 0
     while True:
-        related = checkpoint(_suggest(vectors, k, depth, paired_terms))
-        of_audited = related.join(F.broadcast(audited.select("doc_id")), "doc_id")
-        found = of_audited.agg(F.sum("cosine")).first()[0] or 0.0
-        log.info("champion depth %d reaches %.3f of %.3f", depth, found, best_possible)
-        if found >= target * best_possible or depth >= vectors.rows.count():
+        suggestions = _suggest(vectors, k, depth, paired_terms)
+        related, found = checkpoint_measured(suggestions, total=F.expr("coalesce(sum(cosine), 0)"))
+        if depth >= n_docs:
             return related
-        depth, paired_terms = depth * 2, min(paired_terms + _PAIRED_TERMS_STEP, _MAX_PAIRED_TERMS)
+        allowed = found["total"] / n_docs * (1 / min_quality - 1) + _ROUNDING
+        while True:
+            shortfall, doubt = _mean_shortfall(related, vectors, k, n_audited, n_docs)
+            if abs(shortfall - allowed) >= doubt:
+                break
+            n_audited *= 4
+        log.info("champion depth %d falls short by %.4f +- %.4f", depth, shortfall, doubt)
+        if shortfall <= allowed:
+            return related
+        depth, paired_terms = depth * 2, min(paired_terms + _PAIRED_TERMS_STEP, max_paired_terms)
 
 
 def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> DataFrame:
@@ -101,16 +111,43 @@ def _partial_cosines(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(scores, "doc_id", [F.desc("score"), "related_doc_id"], k)
 
 
-def _best_cosine_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:
-    """The summed cosines of the ``audited`` documents' ``k`` nearest among all ``vectors``."""
-    postings = _telling_entries(vectors).toDF("related_doc_id", "term_id", "related_weight")
-    nearest = _partial_cosines(lookup(postings, _telling_entries(audited), "term_id"), k)
-    return nearest.agg(F.sum("score")).first()[0] or 0.0
-
-
-def _telling_entries(vectors: DataFrame) -> DataFrame:
-    """All entries but the lightest, which are in most documents and hardly move a cosine."""
-    entries = vectors.selectExpr("doc_id", "posexplode(arrays_zip(term_ids, weights))")
-    # Weights ascend, so this bounds the norm of an entry together with all before it.
-    telling = entries.where(F.expr("col.weights * sqrt(pos + 1)") > _NEGLIGIBLE_NORM)
-    return telling.selectExpr("doc_id", "col.term_ids AS term_id", "col.weights AS weight")
+def _mean_shortfall(
+    related: DataFrame, vectors: LookupTable, k: int, n_audited: int, n_docs: int
+) -> tuple[float, float]:
+    """By how much a document's ``k`` best cosines exceed those suggested, and the doubt in that."""
+    is_audited = F.pmod(F.xxhash64("doc_id"), F.lit(n_docs)) < n_audited
+    suggested = related.where(is_audited)
+    sums = suggested.groupBy("doc_id").agg(
+        F.sum("cosine").alias("found"), F.expr(f"max(if(rank = {k}, cosine, 0)) AS last")
+    )
+    audited = checkpoint(vectors.rows.where(is_audited).join(sums, "doc_id", "left").fillna(0))
+    rivals = _rivals(audited, vectors.rows).union(suggested.select("doc_id", "related_doc_id"))
+    compared = with_cosine(rivals.distinct(), vectors, "doc_id", "related_doc_id")
+    best = top_per_group(compared, "doc_id", [F.desc("cosine")], k).groupBy("doc_id")
+    both = audited.join(best.agg(F.sum("cosine").alias("best")), "doc_id", "left")
+    shortfall = F.coalesce("best", F.lit(0.0)) - F.col("found")
+    n, mean, spread = both.agg(F.count("*"), F.avg(shortfall), F.stddev(shortfall)).first()
+    if n == n_docs:
+        return mean, 0.0
+    # One more document that falls short entirely stands in for rare ones that the audit missed.
+    return (mean, _STANDARD_ERRORS * spread / math.sqrt(n) + k / n) if n > 1 else (0.0, math.inf)
+
+
+def _rivals(audited: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(doc_id, related_doc_id)`` for all that could beat an audited document's ``last`` cosine.
+
+    A term adds at most its weight times its largest weight anywhere. The terms that even together
+    cannot add ``last`` need not be searched, as long as that slack is allowed for (Turtle and
+    Flood, 1995). So this loses no rival, and spares the longest lists of documents.
+    """
+    postings = vector_entries(vectors).toDF("related_doc_id", "term_id", "related_weight")
+    peaks = postings.groupBy("term_id").agg(F.max("related_weight").alias("peak"))
+    entries = vector_entries(audited).where("weight > 0").join(peaks, "term_id")
+    impact, per_document = F.expr("weight * peak"), Window.partitionBy("doc_id")
+    entries = entries.withColumn("reach", F.sum(impact).over(per_document.orderBy(impact)))
+    slack = F.max(F.expr("if(reach < last, reach, 0)")).over(per_document)
+    searched = entries.withColumn("slack", slack).where("reach >= last")
+    matches = lookup(postings, searched, "term_id").where("doc_id != related_doc_id")
+    pairs = matches.groupBy("doc_id", "related_doc_id")
+    pairs = pairs.agg(F.expr("sum(weight * related_weight) + max(slack - last) AS lead"))
+    return pairs.where("lead >= 0").drop("lead")

@@ -10,7 +10,7 @@ import pytest
 from termloom.operators import cooccurrence, fixed_point, neighbours, similarity
 from termloom.operators.related import related_documents
 from termloom.queries import matrix, retrieval, sql
-from tests.support import bag, dense_vectors, frame, lexicon_of, sql_rows
+from tests.support import bag, dense_vectors, frame, lexicon_of, settings, sql_rows
 
 
 def retold_stories(seed=3):
@@ -94,19 +94,19 @@ def peel(cells):
         cells = kept
 
 
-@pytest.mark.parametrize(("length", "cells_per_task"), [(6, 5), (400, 10_000)])
-def test_a_chain_of_dependent_documents_unravels_to_its_end(
-    spark, monkeypatch, length, cells_per_task
-):
-    monkeypatch.setattr(fixed_point, "_FRAGILE_CELLS_PER_TASK", cells_per_task)
+def test_a_long_chain_over_many_partitions_falls_in_a_few_passes(spark, monkeypatch):
+    length, charges, charged = 2000, [], fixed_point._charged
+    monkeypatch.setattr(fixed_point, "_charged", lambda *args: charges.append(1) or charged(*args))
     core = [(term, doc, 1) for term in (-1, -2, -3) for doc in (-1, -2, -3)]
     chain = [cell for n in range(length) for cell in ((-1, n, 1), (n, n, 1), (n + 1, n, 2))]
-    remaining = fixed_point.prune_to_fixed_point(frame(spark, core + chain))
-    assert bag(remaining) == bag(peel(core + chain)) == bag(core)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        remaining = fixed_point.prune_to_fixed_point(frame(spark, core + chain))
+    assert bag(remaining) == bag(core) and len(charges) < 12
 
 
 def test_cascades_that_die_out_spare_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(fixed_point, "_PLAIN_PASSES", 0)
+    monkeypatch.setattr(fixed_point, "_PASSES_BETWEEN_CHAINS", 2)
+    monkeypatch.setattr(fixed_point, "_MAX_LISTED_IDS", 20)
     random = Random(8)
     sizes = random.choices([3, 4, 5], k=500)
     cells = [(term, doc, 1) for doc, n in enumerate(sizes) for term in random.sample(range(480), n)]
