@@ -12,7 +12,7 @@ from termloom.llm import tables
 from termloom.llm.decontamination import without_contamination
 from termloom.llm.language import fit_languages, without_unidentified
 from termloom.llm.line_dedup import without_repeated_lines
-from termloom.llm.packing import pack_documents, piece_digests
+from termloom.llm.packing import pack_documents
 from termloom.llm.simhash import without_near_duplicates
 from termloom.llm.tokenizing import default_tokenizer
 from termloom.plans.scratch import stage
@@ -46,8 +46,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of all rows in sequences of at most 4096. A null text counts as empty."""
-    return piece_digests(pack_documents(docs, default_tokenizer()))
+    """The token ids of all rows, as pieces of sequences of at most 4096. A null text is empty."""
+    return pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -62,6 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
     docs = tables.read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    *earlier, last = (apply for _, apply in STAGES)
+    for apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
