@@ -18,4 +18,4 @@ from termloom.sources.tables import spread
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` with whatever columns it has, partitioned so as to keep all cores busy."""
-    return spread(spark.read.parquet(storage.literal(f"{folder}/{name}.parquet")))
+    return spread(spark.read.parquet(storage.finished(spark, f"{folder}/{name}.parquet")))
