@@ -7,6 +7,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Frees each checkpoint once no DataFrame needs it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stages, passes and stream batches repeat the same plans. These let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
