@@ -39,6 +39,8 @@ _FURNITURE_WORDS = set(
     nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
     reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A heading "related-work" or a row "header" is no furniture, and nor is a "comment" in code.
+_NAMED_FREELY = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "thead", "tr"}
 _DEEPEST = 256
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes like "tag-social" or "has-comments" say something about an element, and not what it is.
@@ -58,10 +60,12 @@ class Element:
         self.names = sorted(attributes.get("class", "").split() or attributes.get("id", "").split())
         self.dropped = tag in _FURNITURE or parent is not None and parent.dropped
         self.suspect = tag == "form"
-        if attributes:
+        self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
+        if attributes and not self.in_code and tag not in _NAMED_FREELY:
             names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
             words = _WORD.findall(_DESCRIPTION.sub("", names))
             self.suspect |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+        if attributes:
             self.dropped |= _is_furniture(attributes) or self.suspect and tag not in _BLOCKS
         self.central = tag in ("main", "h1")
         self.links = int(tag == "a")

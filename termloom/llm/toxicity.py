@@ -6,8 +6,6 @@ sentence's margin is thus a sum over its words, and each distinct word is compar
 """
 
 from dataclasses import dataclass
-from random import Random
-from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +20,9 @@ from termloom.llm.sampling import labelled_sample
 from termloom.llm.string_kernel import Similarities, SubsequenceKernel
 
 _LONGEST_SENTENCE = 32
-_ROUNDS = 5
+_REFITS = 5
 _WITNESSES_PER_TEXT = 3
-_DISGUISES_PER_INSULT = 8
+_FOREIGN_LETTER = "*"
 _NEWTON_STEPS = 30
 
 # A word's association is the root of its toxic texts, less the root of thrice those due to chance.
@@ -179,7 +177,7 @@ def _train(
 
     hard = np.zeros(len(text_of), bool)
     disguised = np.empty((0, len(weights)))
-    for _ in range(_ROUNDS):
+    for _ in range(_REFITS):
         margins = margins_now()
         rank = np.empty(len(margins), int)
         rank[np.lexsort((-margins, text_of))] = np.arange(len(margins)) - sentences.texts[text_of]
@@ -211,13 +209,12 @@ def _sentence_values(
 
 
 def _disguises(insults: list[str]) -> list[str]:
-    """Spellings with one letter put in, which teach the machine how far an insult reaches."""
-    random = Random(0)
+    """All spellings with one letter put in, which teach the machine how far an insult reaches."""
     return [
-        word[:at] + random.choice([word[at], random.choice(ascii_lowercase)]) + word[at:]
+        word[:at] + _FOREIGN_LETTER + word[at:]
         for word in insults
         if len(word) > 3
-        for at in random.choices(range(1, len(word)), k=_DISGUISES_PER_INSULT)
+        for at in range(1, len(word))
     ]
 
 

@@ -39,6 +39,11 @@ def test_everything_but_the_article_is_left_out():
     assert main_text(markup) == expected
 
 
+def test_headings_and_code_are_not_judged_by_their_names():
+    markup = '<h2 id="related-work">Related work</h2><pre>x <span class="comment"># one</span>'
+    assert main_text(markup) == "Related work\nx # one"
+
+
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <a href> <!-- <![x ]]> &# &#x110000; < a \0"
 
 
