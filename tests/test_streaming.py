@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from termloom.cli.main import main
 from termloom.queries import sql, streams
 from termloom.queries.inputs import Inputs
+from termloom.sources import stored_tables
 from termloom.sources.tables import stream_table
 from termloom.streaming import articles, files, matrices
 from tests.support import (
@@ -83,7 +84,9 @@ def few_state_partitions(spark):
 
 @pytest.fixture(scope="module")
 def resumed(spark, awkward_dir, tmp_path_factory):
-    with ThreadPoolExecutor(len(JOBS)) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
+        patch.setattr(stored_tables, "FOLDERS_PER_MERGE", 2)
+        patch.setattr(stored_tables, "ROWS_PER_BUCKET", 20)
         folders = {kind: str(tmp_path_factory.mktemp(kind.__name__)) for kind in JOBS}
         return {
             kind: pool.submit(stop_and_resume, kind, Inputs(spark, awkward_dir), folder)
@@ -129,8 +132,11 @@ def test_a_line_delivered_again_after_a_restart_is_stored_once(spark, tmp_path):
     first, second = ("a/1.txt", 1, "x"), ("a/1.txt", 2, None)
     batches = [[first, first], [second, first, ("_a/2.txt", 1, "y")]]
     for stream in arrivals(spark, f"{tmp_path}/in", "article_lines", batches):
-        stored = articles.CorpusIngest(spark, f"{tmp_path}/job").catch_up(stream)
-    assert bag(stored.select("path", "line_no", "text")) == bag([first, second])
+        job = articles.CorpusIngest(spark, f"{tmp_path}/job")
+        (query := job.start(stream)).awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+    assert bag(job.current().select("path", "line_no", "text")) == bag([first, second])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
