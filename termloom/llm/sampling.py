@@ -1,33 +1,32 @@
 """The bounded samples of labelled texts that classifiers are fitted on."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.plans.ordering import top_per_group
-
 _SMALLEST_TEXT_BYTES = 256
 
+# Hashes are counted in steps of about one percent, which makes 4,033 steps for any number of rows.
+_STEPS_PER_DOUBLING = 64
+
 
 def labelled_sample(examples: DataFrame, bytes_per_label: int) -> pa.Table:
     """Distinct whole ``(label, text)`` rows, at most ``bytes_per_label`` of text for each label.
 
-    Texts are taken in the order of their hashes, so the sample does not depend on partitioning and
-    a flood of copies counts once. Only hashes and sizes are shuffled to choose them. The caller
-    must have bounded the number of labels.
+    The texts with the lowest hashes are taken, so the sample does not depend on partitioning and a
+    flood of copies counts once. A histogram of the hashes tells where each label's bytes run out.
+    The caller must have bounded the number of labels.
     """
     size = F.greatest(F.octet_length("text"), F.lit(_SMALLEST_TEXT_BYTES))
-    drawn = examples.dropna(subset=["label", "text"]).select(
-        "label", "text", F.xxhash64("label", "text").alias("draw"), size.alias("size")
-    )
+    draw = F.shiftrightunsigned(F.xxhash64("label", "text"), 1)
+    step = F.floor(F.log2(F.col("draw") + 1.0) * _STEPS_PER_DOUBLING)
+    drawn = examples.select("label", "text", draw.alias("draw"), size.alias("size")).dropna()
     drawn = drawn.where(F.col("size") <= bytes_per_label)
-    candidates = drawn.select("label", "draw", "size").distinct()
-    most_rows = bytes_per_label // _SMALLEST_TEXT_BYTES
 
-    # A label can own most rows, so the earliest draws are first found within parts of it.
-    parts = candidates.withColumn("part", F.spark_partition_id())
-    early = top_per_group(parts, ["label", "part"], ["draw"], most_rows)
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    chosen = early.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
-    sample = drawn.join(F.broadcast(chosen.select("draw")), "draw", "left_semi").distinct()
-    return sample.toArrow().sort_by("draw").select(["label", "text"])
+    steps = drawn.drop("text").distinct().groupBy("label", step.alias("step"))
+    histogram = steps.agg(F.sum("size").alias("total")).toArrow().to_pandas().sort_values("step")
+    affordable = histogram[histogram.groupby("label").total.cumsum() <= bytes_per_label]
+    chosen = F.when(F.lit(False), False)
+    for label, last_step in affordable.groupby("label").step.max().items():
+        chosen = chosen.when(F.col("label") == label, step <= last_step)
+    return drawn.where(chosen).distinct().toArrow().sort_by("draw").select(["label", "text"])
