@@ -17,9 +17,7 @@ from termloom.learning.logistic import fit_logistic
 from termloom.learning.svd import latent_semantic_analysis, truncated_svd
 from termloom.learning.term_arrays import LocalTerms, ShardedTerms
 from termloom.learning.topics import fit_topics
-from termloom.operators.vectors import document_vectors
 from termloom.operators.weighting import idf_per_term
-from termloom.plans.scratch import checkpoint
 from termloom.queries import analysis, models, sql
 from termloom.queries.inputs import Inputs
 from tests.support import bag, dense_vectors, frame, lexicon_of, settings, sql_rows, write_files
