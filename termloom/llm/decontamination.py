@@ -6,8 +6,6 @@ it is DataFrame functions. The pass over the whole corpus handles nothing but wi
 values are looked at only in the documents where that pass found something.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ UNITS = """
 _UNIT_SIGN = r"[\p{Sc}%°]"
 _NUMBER = r"\d++(?:[.,]\d++)*+"
 _FEWEST_PLAIN_WORDS = 4
+_NEARLY_WHOLE = 0.8
 _SEED_STRIDE = 3
 
 
@@ -44,13 +43,13 @@ def find_contamination(
     Windows of ``window`` template tokens that match at the same shift form an alignment. It is
     consistent if its slots pair the item's values with the document's one to one: the distinct
     values on either side must be at least ``min_consistency`` of the distinct pairs. An item is
-    found if consistent alignments cover ``min_tokens`` of its tokens, or all of a shorter item.
+    found if consistent alignments cover ``min_tokens`` of its tokens, or four fifths of them.
 
     The columns are ``doc_id``, ``contaminated``, ``n_items`` found, and for the best covered of
     those (the smallest on a tie) its ``item_id``, the ``coverage`` from 0 to 1, and whether it was
     ``reparameterised``. Punctuation, spacing and copies wholly in upper or lower case make no
-    difference. Null and empty texts match nothing, nor does a window with fewer than four plain
-    words, which could not be told from chance. Repeated rows each get a result.
+    difference. Null and empty texts match nothing, nor do items of fewer than four tokens. A window
+    with fewer than four plain words matches only with its values. Repeated rows each get a result.
     """
     found = _found_items(docs, benchmark, window, min_tokens, min_consistency)
     return lookup(keyed(docs).select("key"), found, "key", "left", skewed=False).select(
@@ -113,11 +112,14 @@ def _hashed(start: Column, width: Column) -> Column:
 
 
 def _described(start: Column, width: Column) -> Column:
+    """A window that is mostly slots would match by chance, so it is known by its values instead."""
+    template, values = (F.slice(tokens, start, width) for tokens in ("template", "values"))
+    is_telling = width - F.size(F.filter(template, _is_slot)) >= _FEWEST_PLAIN_WORDS
     return F.struct(
-        _hashed(start, width).alias("hash"),
+        F.xxhash64(F.when(is_telling, template).otherwise(values)).alias("hash"),
         start.alias("start"),
-        F.slice("template", start, width).alias("template"),
-        F.slice("values", start, width).alias("values"),
+        template.alias("template"),
+        values.alias("values"),
     )
 
 
@@ -138,8 +140,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.size("template").alias("item_tokens"),
         windows.alias("hash", "item_start", "pattern", "asked"),
     )
-    plain_words = F.size(F.filter("pattern", lambda token: ~_is_slot(token)))
-    return windows.where(plain_words >= _FEWEST_PLAIN_WORDS).distinct()
+    return windows.where(F.col("item_tokens") >= _FEWEST_PLAIN_WORDS).distinct()
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -204,8 +205,8 @@ def _found_items(
     items = consistent.groupBy("key", "item", "item_tokens").agg(
         F.size(_union("covers")).alias("covered"), F.max("changed").alias("reparameterised")
     )
-    found = items.where(F.col("covered") >= F.least("item_tokens", F.lit(min_tokens)))
     coverage = F.col("covered") / F.col("item_tokens")
+    found = items.where((F.col("covered") >= min_tokens) | (coverage >= _NEARLY_WHOLE))
     ranked = F.struct(-coverage, "item.item_id", coverage.alias("coverage"), "reparameterised")
     summary = found.groupBy("key").agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
     return measured_table(

@@ -1,7 +1,7 @@
 """Packs tokenised documents into training sequences, online and in bounded space.
 
 Each task streams its documents through a fixed number of open windows, so the corpus is never
-shuffled. Only the one window that a task cannot fill is, to be merged with those of other tasks.
+shuffled. Only the last window of a task travels, to be merged with those of other tasks.
 """
 
 import math

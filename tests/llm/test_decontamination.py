@@ -65,6 +65,13 @@ def test_what_counts_as_a_leak(spark, request, plan):
     assert found[len(leaks)][1:] == (False, 0, None, 0.0, False)
 
 
+def test_an_item_that_is_mostly_slots_is_found_only_with_its_own_values(spark):
+    sum_of = "Add 4, 27, 3.5, 18, {} and 91, Ada. Go. Now."
+    docs = documents(spark, [(n, f"Well. {sum_of.format(n)}") for n in (1, 250)])
+    found = find_contamination(docs, benchmark(spark, [(1, sum_of.format(250))]))
+    assert dict(found.select("doc_id", "contaminated").collect()) == {1: False, 250: True}
+
+
 def test_filtering_keeps_clean_rows_whatever_their_ids(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, REWORDED), (3, ORIGINAL), (3, ORIGINAL)])
