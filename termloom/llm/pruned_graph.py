@@ -16,6 +16,8 @@ from termloom.llm.ragged import owners_of, ranges
 
 _ENTRIES = 32
 _AT_ONCE = 256
+_IN_CACHE = 16
+_STRIDE = 4
 
 # A beam entry is one integer that sorts by cost: the cost, the point, and whether it was expanded.
 _NOTHING = np.iinfo(np.int64).max
@@ -105,28 +107,43 @@ def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, targets: np.ndarray, width: int
 ) -> np.ndarray:
-    """Expand each target's best open point until its ``width`` best are all expanded."""
+    """Expand each target's few best open points until its ``width`` best are all expanded."""
     seen = np.zeros((len(targets), len(points) + 1), bool)
     seen[:, entries] = seen[:, -1] = True
     start = np.sort(_beam_entries(targets @ points[entries].T, entries), axis=1)[:, :width]
     beam = np.full((len(targets), width), _NOTHING)
     beam[:, : start.shape[1]] = start
 
-    found, rows = np.empty_like(beam), np.arange(len(targets))
-    while len(rows):
-        best = (beam & 1).argmin(axis=1)
-        chosen = beam[np.arange(len(rows)), best]
-        if (over := chosen & 1 == 1).any():
-            found[rows[over]] = beam[over]
-            rows, beam, best, chosen = rows[~over], beam[~over], best[~over], chosen[~over]
-        beam[np.arange(len(rows)), best] |= 1
-        neighbours = edges[_point_of(chosen)]
-        products = (points.take(neighbours, axis=0) @ targets[rows, :, np.newaxis])[:, :, 0]
-        met = rows[:, np.newaxis], neighbours
-        offers = np.where(seen[met], _NOTHING, _beam_entries(products, neighbours))
-        seen[met] = True
-        beam = np.sort(np.hstack([beam, offers]), axis=1)[:, :width]
-    return np.where(found == _NOTHING, -1, _point_of(found))
+    while len(rows := np.flatnonzero(~(beam & 1).all(axis=1))):
+        active, seen_from = beam[rows], rows * seen.shape[1]
+        met = [_expand_best(active, edges, seen.ravel(), seen_from) for _ in range(_STRIDE)]
+        # Sorting puts the points not seen before at the end, and only those columns are scored.
+        met = np.sort(np.hstack(met), axis=1)
+        met = met[:, np.count_nonzero(met.max(axis=0) < 0) :]
+        offers = _beam_entries(_products(points, met, targets[rows]), met)
+        offers[met < 0] = _NOTHING
+        beam[rows] = np.sort(np.hstack([active, offers]), axis=1)[:, :width]
+    return np.where(beam == _NOTHING, -1, _point_of(beam))
+
+
+def _expand_best(
+    beam: np.ndarray, edges: np.ndarray, seen: np.ndarray, seen_from: np.ndarray
+) -> np.ndarray:
+    """The neighbours of each row's best open point, and -1 for those that it has ``seen``."""
+    best = np.arange(len(beam)), (beam & 1).argmin(axis=1)
+    beam[best] |= 1
+    neighbours = edges.take(_point_of(beam[best]), axis=0)
+    places = neighbours + seen_from[:, np.newaxis]
+    known = seen.take(places)
+    seen[places] = True
+    return neighbours | -known.view(np.int8)
+
+
+def _products(points: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Each target times its ``chosen`` points, a few targets at a time to stay in the cache."""
+    parts = (slice(at, at + _IN_CACHE) for at in range(0, len(targets), _IN_CACHE))
+    products = [points.take(chosen[part], axis=0) @ targets[part, :, np.newaxis] for part in parts]
+    return np.vstack(products)[:, :, 0]
 
 
 def _beam_entries(products: np.ndarray, points: np.ndarray) -> np.ndarray:
