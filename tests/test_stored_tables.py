@@ -1,5 +1,6 @@
 import os
 from datetime import datetime, timezone
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,25 +59,25 @@ def test_compaction_keeps_the_counts_and_remembers_the_labels(spark, tmp_path, m
     assert not any(folder in file for folder in old for file in table.read().inputFiles())
 
 
-def test_many_small_changes_leave_few_folders_and_the_base_alone(spark, tmp_path, monkeypatch):
-    def counted(rows, path):
-        os.mkdir(path)
-        return sizes.pop() if sizes else sum(scanned.pop())
+def test_a_hundred_small_batches_on_a_large_base_stay_cheap(spark, tmp_path, monkeypatch):
+    def bytes_of(rows):
+        return sum(os.path.getsize(urlparse(file).path) for file in rows.inputFiles())
 
-    # Only the bookkeeping runs, so that there can be this many changes.
-    sizes, scanned, rows = [], [], frame(spark, [], f"{PAIRS}, _deleted boolean")
-    monkeypatch.setattr(stored_tables, "write_counted", counted)
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 10_000)
     monkeypatch.setattr(storage, "paths_in", lambda *_: pytest.fail("a folder was listed"))
-    table = AppendTable(spark, str(tmp_path), PAIRS)
-    table._scan = lambda folders: scanned.append([folder.n_rows for folder in folders]) or rows
-    for number, size in enumerate([10**9, *[10] * 100]):
-        sizes.append(size)
-        table.append(rows, f"batch-{number}")
-        live = [folder.n_rows for folder in table.log.latest().folders]
-        assert live[0] == 10**9 and sum(live[1:]) == 10 * number and len(live) < 12
-        assert len(list(tmp_path.glob("v*"))) < 36
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket_by="key")
+    table.append(spark.range(200_000).selectExpr("id AS key", "id AS n"))
+    base_bytes, scans, scan = bytes_of(table.read()), [], table._scan
+    table._scan = lambda *folders: scans.append(scan(*folders)) or scans[-1]
+    for number in range(100):
+        table.upsert(spark.sql(f"SELECT {number}L AS key, -1L AS n"), f"batch-{number}")
+        assert len(table.log.latest().folders) < 12 and len(list(tmp_path.glob("v*"))) < 36
+        if number % 33 == 0:
+            wanted = frame(spark, [(number // 2,), (500,)], "key long")
+            assert bag(table.read_matching(wanted, ["key"])) == bag([(number // 2, -1), (500, 500)])
+            assert bytes_of(scans[-1]) < base_bytes / 12
     reopened = AppendTable(spark, str(tmp_path), PAIRS)
-    assert [reopened.has(f"batch-{number}") for number in (0, 57, 100, 101)] == [1, 1, 1, 0]
+    assert [reopened.has(f"batch-{number}") for number in (0, 57, 99, 100)] == [1, 1, 1, 0]
 
 
 def test_counts_that_did_not_change_are_read_without_a_shuffle(spark, tmp_path):
