@@ -91,7 +91,9 @@ def _article(html: str, winners: list[dict]) -> dict:
     agreed = next(filter(None, (_containers_at(winner, paths) for winner in winners)), [])
     main = max(agreed, key=attrgetter("score")) if agreed else page.best_container()
     # An article that is interrupted, say by an advert, goes on in a container just like its first.
-    text = page.text_of([container for container, path in paths.items() if path == paths[main]])
+    # Containers without a class are all alike, so for them that says nothing.
+    alike = [container for container, path in paths.items() if path == paths[main]]
+    text = page.text_of(alike if main.names or main.tag == "section" else [main])
     return {"text": text, "path": generalised(paths[main]), "by_consensus": bool(agreed)}
 
 

@@ -109,8 +109,9 @@ class PageOutline(HTMLParser):
         self.containers = [body, *(element for element in kept if element.tag in _CONTAINERS)]
 
     def best_container(self) -> Element:
-        """The container with the highest score, or the article element around it."""
-        best = element = max(self.containers, key=lambda container: container.score)
+        """The container with the highest score, or the article around it. Articles count double."""
+        best = max(self.containers, key=lambda each: each.score * (1 + (each.tag == "article")))
+        element = best
         while element and element.tag != "article":
             element = element.parent
         return element or best

@@ -82,6 +82,13 @@ def test_the_host_outvotes_a_misleading_page(spark, request, plan):
     assert [n for n, row in found.items() if not row.by_consensus] == [15]
 
 
+def test_layouts_without_telling_names(spark):
+    cells = "<table><tr><td>left<td>the story itself<td>right</table>"
+    chatter = "<div><article>the story itself</article></div><div>somebody's longer reply</div>"
+    found = extract_articles(pages(spark, [(1, None, cells), (2, None, chatter)]))
+    assert [row.text for row in found.collect()] == ["the story itself"] * 2
+
+
 def test_odd_rows(spark):
     split = '<div class="t">one</div><div class="ad">Buy</div><div class="t">two</div>'
     rows = [(1, None, None), (2, "::", ""), (None, "", "plain"), (3, "//h", "<nav>menu</nav>")]
