@@ -150,15 +150,20 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     widths = sorted({window, *(width for (width,) in used)})
     text = F.col("doc.text")
     tokens = _suspects(keyed(docs), items.rows, widths[0]).select(
-        "key", template_of(text).alias("template"), values_of(text).alias("values")
+        "key", "starts", template_of(text).alias("template"), values_of(text).alias("values")
     )
-    windows = F.concat(*(sliding("template", F.lit(width), _described) for width in widths))
+
+    def windows_of(width: int) -> Column:
+        fitting = F.filter("starts", lambda start: start + width - 1 <= F.size("template"))
+        return F.transform(fitting, lambda start: _described(start, F.lit(width)))
+
+    windows = F.concat(*map(windows_of, widths))
     matches = lookup(tokens.select("key", F.inline(windows)), items, "hash")
     return matches.where("template = pattern")
 
 
 def _suspects(rows: DataFrame, item_windows: DataFrame, shortest: int) -> DataFrame:
-    """The ``rows`` that may hold an item window, which has ``shortest`` tokens or more.
+    """The ``rows`` that may hold an item window of ``shortest`` tokens or more, and its ``starts``.
 
     Wherever such a window lies, it covers one of the slightly shorter runs that start at every
     third token. So only those are hashed, and no match is lost.
@@ -166,11 +171,13 @@ def _suspects(rows: DataFrame, item_windows: DataFrame, shortest: int) -> DataFr
     width = F.lit(shortest - _SEED_STRIDE + 1)
     seeds = item_windows.select(F.col("pattern").alias("template"))
     seeds = seeds.select(F.explode(sliding("template", width, _hashed)).alias("hash"))
-    runs = F.explode(sliding("template", width, _hashed, _SEED_STRIDE)).alias("hash")
+    runs = F.posexplode(sliding("template", width, _hashed, _SEED_STRIDE)).alias("run", "hash")
     probes = rows.withColumn("template", template_of(F.col("doc.text"))).select("key", runs)
     hits = lookup(probes, measured_table(seeds.distinct()), "hash", "left_semi")
-    keys = measured_table(hits.select("key").distinct())
-    return lookup(rows, keys, "key", "left_semi", skewed=False)
+    places = hits.groupBy("key").agg(F.collect_set(F.col("run") * _SEED_STRIDE + 1).alias("places"))
+    starts = F.transform("places", lambda place: F.sequence(place - _SEED_STRIDE + 1, place))
+    suspects = lookup(rows, measured_table(places), "key", skewed=False)
+    return suspects.withColumn("starts", F.filter(F.flatten(starts), lambda start: start > 0))
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def test_what_counts_as_a_leak(spark, request, plan):
     assert found[len(leaks)][1:] == (False, 0, None, 0.0, False)
 
 
+def test_a_leak_is_covered_whole_wherever_it_begins_and_ends(spark):
+    texts = [f"{'a ' * n}{item}{' z' * (n // 3)}" for n in range(9) for item in (ORIGINAL, SHORT)]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark))
+    assert [row.coverage for row in found.collect()] == [1.0] * 18
+
+
 def test_an_item_that_is_mostly_slots_is_found_only_with_its_own_values(spark):
     sum_of = "Add 4, 27, 3.5, 18, {} and 91, Ada. Go. Now."
     docs = documents(spark, [(n, f"Well. {sum_of.format(n)}") for n in (1, 250)])
