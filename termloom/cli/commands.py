@@ -6,9 +6,19 @@ from typing import NamedTuple
 from termloom.cli.request import Request
 from termloom.errors import BadLinesError
 from termloom.functions.text import DEFAULT_STRIP_PATTERN, PUNCTUATION_PATTERN
-from termloom.jobs import core, exporting, full_run, loading, modelling, updating
+from termloom.jobs import (
+    core,
+    exporting,
+    full_run,
+    loading,
+    migrating,
+    modelling,
+    named_run,
+    updating,
+)
 from termloom.jobs.output import Output
 from termloom.learning.logistic import LogisticModel
+from termloom.operators import concordance, summaries
 from termloom.queries import catalog
 from termloom.sources import layouts
 from termloom.streaming import articles, files, matrices
@@ -27,7 +37,8 @@ COMMANDS: dict[str, Command] = {}
 # Options that a command hands to its job as keywords. Left out, the job's own default applies.
 SETTINGS = {
     "min_total": {"type": int, "help": "occurrences that a term needs overall"},
-    "k": {"type": int, "help": "how many terms, clusters, topics or components"},
+    "k": {"type": int, "help": "how many terms, lines, clusters, topics or components"},
+    "context": {"type": int, "help": "words to show on either side of a match"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "sort": {"action": "store_true", "help": "save the lines in the text order of their keys"},
     "text_ids": {"action": "store_true", "help": "ids may be names instead of numbers"},
@@ -44,6 +55,7 @@ OPTIONS = SETTINGS | {
     "weights": {"required": True, "help": "output folder of a tfidf run, or a table of its lines"},
     "model": {"required": True, "help": "the model folder that train-classifier saved"},
     "batch": {"required": True, "help": "a name; a batch of this name is only ever added once"},
+    "matrix": {"required": True, "help": "count matrix with the ids of the term dictionary"},
     "changes": {"required": True, "help": "table of file changes"},
     "searches": {"required": True, "help": "table of saved searches"},
     "name": {
@@ -106,6 +118,12 @@ def run(request: Request, **settings) -> None:
     full_run.run_stages(request.corpus(), request.lexicon(), request.output, **settings)
 
 
+@_command("min_total", "k", "strict")
+def run_named(request: Request, **settings) -> None:
+    """A count matrix whose documents have names through prune, top and tfidf, saved in order."""
+    named_run.run_named_matrix(request.read("count_lines"), request.output, **settings)
+
+
 @_command(*_ALL_LISTS, "min_total", "sort")
 def corpus_tfidf(request: Request, **settings) -> None:
     """Articles straight to pruned TF-IDF weights."""
@@ -183,6 +201,28 @@ def build_dictionary(request: Request, **settings) -> None:
     exporting.export_term_dictionary(lines, lexicon, request.output, **settings)
 
 
+@_command(*_TERM_LISTS, "matrix", "min_total")
+def migrate(request: Request, **settings) -> None:
+    """Articles to a new term dictionary, and a matrix carried over to its ids."""
+    matrix, lines = request.read("matrix_cells", request.arguments.matrix), request.corpus()
+    migrating.migrate_vocabulary(matrix, lines, request.lexicon(), request.output, **settings)
+
+
+@_command(*_TERM_LISTS, "k")
+def summarise(request: Request, **settings) -> None:
+    """Articles to a table of the lines that stand best for each."""
+    folder = Output(request.spark, request.output)
+    folder.write_table(summaries.summarise(request.corpus(), request.lexicon(), **settings))
+
+
+@_command("searches", "context")
+def find_phrases(request: Request, **settings) -> None:
+    """Articles to a table of the places where saved searches stand as exact phrases."""
+    folder = Output(request.spark, request.output)
+    searches = request.read("saved_searches", request.arguments.searches)
+    folder.write_table(concordance.concordance(request.corpus(), searches, **settings))
+
+
 @_command("batch", "strict", "export")
 def merge(request: Request, **settings) -> None:
     """Add a count matrix to the stored matrix at the output."""

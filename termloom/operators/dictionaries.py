@@ -27,6 +27,15 @@ def build_term_dictionary(
     return number_rows(terms, ["term"], "term_id").select("term_id", "term", "total_freq")
 
 
+def renumbering(term_dictionary: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(term_id, term, new_id)`` for the dictionary's lines that ``(term_id, term)`` rows list.
+
+    Every line of a repeated entry leads to the new id, not just the last.
+    """
+    entries = term_dictionary.selectExpr("line_no AS term_id", "term")
+    return lookup(entries, vocabulary.selectExpr("term", "term_id AS new_id"), "term")
+
+
 def unlisted_documents(lines: DataFrame, doc_dictionary: DataFrame) -> DataFrame:
     """``(line_no, doc_key)`` to append for the documents not in the dictionary, in key order."""
     keys = articles(lines).select("doc_key").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.text import PUNCTUATION_PATTERN
-from termloom.jobs import core, full_run
+from termloom.jobs import core, full_run, named_run
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
 
@@ -119,6 +119,32 @@ FULL_RUN_WITH_RESTART_SQL = f"""
     LEFT JOIN written USING (stage) GROUP BY stage"""
 
 
+def named_matrix_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prune, rank and weigh the saved count matrix in order, taking its documents for names."""
+    data = Inputs(spark, data_dir)
+    return named_run.run_named_matrix(data.table("count_lines"), data.output("run"))
+
+
+NAMED_MATRIX_RUN_SQL = f"""
+    WITH {sql.SAVED_LINES},
+    kept AS (
+        SELECT n[1] AS term_id, f[2] AS doc_id, n[3] AS freq FROM numbers
+        WHERE table_name = 'count_lines' AND starts_with(line, f[1])
+            AND n[1] IS NOT NULL AND n[3] IS NOT NULL
+        QUALIFY sum(freq) OVER (PARTITION BY term_id) >= 3
+    ), {sql.float_weights("kept")},
+    cells AS (
+        SELECT row_number() OVER (ORDER BY term_id::VARCHAR, doc_id, freq) AS pos, term_id,
+            doc_id AS doc_name, freq, tfidf
+        FROM products
+    )
+    SELECT 'tfidf' AS stage, * FROM cells
+    UNION ALL SELECT 'pruned', * REPLACE (NULL AS tfidf) FROM cells
+    UNION ALL SELECT 'top_terms', row_number() OVER (ORDER BY sum(freq) DESC, term_id) AS pos,
+        term_id, NULL, sum(freq)::BIGINT, NULL
+    FROM kept GROUP BY term_id QUALIFY pos <= 10"""
+
+
 def table_corpus_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, prune and weigh the multilingual documents table, which has no dictionaries."""
     data = Inputs(spark, data_dir)

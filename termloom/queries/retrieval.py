@@ -1,9 +1,9 @@
-"""Finding documents: by term, by saved search, and by their likeness to others."""
+"""Finding documents and passages: by term, by saved search, and by their likeness to others."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import exporting
-from termloom.operators import related, search, similarity
+from termloom.operators import concordance, related, search, similarity, summaries
 from termloom.queries import sql
 from termloom.queries.inputs import Inputs
 
@@ -65,6 +65,62 @@ BM25_SEARCH_SQL = f"""
     ), {_BEST_DOCUMENTS}"""
 
 
+def phrase_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a saved search stands as an exact phrase, with the words around it."""
+    data = Inputs(spark, data_dir)
+    return concordance.concordance(data.corpus(), data.table("saved_searches"))
+
+
+_DISTINCT_CORPUS = sql.corpus_tables("(SELECT DISTINCT path, line_no, text FROM article_lines)")
+
+PHRASE_CONCORDANCE_SQL = rf"""
+    WITH {_DISTINCT_CORPUS},
+    phrases AS (SELECT search_id, {sql.words_of("text")} AS phrase FROM saved_searches),
+    parts AS (
+        SELECT search_id, len(phrase) AS n, unnest(phrase) AS word,
+            generate_subscripts(phrase, 1) AS place
+        FROM phrases
+    ),
+    matches AS (
+        SELECT search_id, path, line_no, (pos - place + 1)::INT AS start, n
+        FROM words JOIN parts USING (word) GROUP BY ALL HAVING count(*) = n
+    )
+    SELECT search_id, path, line_no, start AS pos, array_to_string(
+        regexp_extract_all(text, '[^ \t\n\r\f]+')[greatest(start - 5, 1):start + n + 4], ' '
+    ) AS snippet
+    FROM matches JOIN lines USING (path, line_no)"""
+
+
+def article_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lines of every article that come closest to the whole of it in TF-IDF weights."""
+    data = Inputs(spark, data_dir)
+    return summaries.summarise(data.corpus(), data.lexicon)
+
+
+ARTICLE_SUMMARIES_SQL = f"""
+    WITH {_DISTINCT_CORPUS},
+    rarity AS (
+        SELECT term_id,
+            ln((SELECT count(DISTINCT doc_key) FROM terms) / count(DISTINCT doc_key)) AS idf
+        FROM terms GROUP BY term_id
+    ),
+    in_lines AS (
+        SELECT doc_key, path, line_no, term_id, count(*) * any_value(idf) AS part
+        FROM terms JOIN rarity USING (term_id) WHERE idf > 0 GROUP BY ALL
+    ),
+    in_documents AS (SELECT doc_key, term_id, sum(part) AS whole FROM in_lines GROUP BY ALL),
+    norms AS (SELECT doc_key, sqrt(sum(whole * whole)) AS norm FROM in_documents GROUP BY ALL),
+    scores AS (
+        SELECT doc_key, path, line_no, sum(part * whole / norm) / sqrt(sum(part * part)) AS score
+        FROM in_lines JOIN in_documents USING (doc_key, term_id) JOIN norms USING (doc_key)
+        GROUP BY ALL
+    )
+    SELECT doc_key, row_number() OVER ranked::INT AS rank, path, line_no, text, score
+    FROM scores JOIN lines USING (doc_key, path, line_no)
+    WINDOW ranked AS (PARTITION BY doc_key ORDER BY round(score, 9) DESC, path, line_no)
+    QUALIFY rank <= 3"""
+
+
 def similar_document_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of documents with a cosine of 0.9 or more, which tell the same story."""
     return similarity.similar_document_pairs(Inputs(spark, data_dir).cells())

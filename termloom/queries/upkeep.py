@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.jobs import exporting
+from termloom.jobs import exporting, migrating
 from termloom.jobs.updating import StoredCorpus, StoredDocDictionary, StoredMatrix
 from termloom.operators import audits, dictionaries
 from termloom.operators.lexicon import entry_ids
@@ -116,6 +116,19 @@ BUILD_TERM_DICTIONARY_SQL = f"""
     GROUP BY word HAVING total_freq >= 3"""
 
 
+def migrate_matrix_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the typed matrix over to the ids of a vocabulary newly built from the corpus."""
+    data = Inputs(spark, data_dir)
+    output = data.output("migrated")
+    return migrating.migrate_vocabulary(data.matrix(), data.corpus(), data.lexicon, output)
+
+
+MIGRATE_MATRIX_VOCABULARY_SQL = f"""
+    SELECT built.term_id, doc_id, term, sum(freq)::BIGINT AS freq
+    FROM matrix_cells JOIN term_dictionary ON line_no = matrix_cells.term_id
+    JOIN ({BUILD_TERM_DICTIONARY_SQL}) AS built USING (term) GROUP BY ALL"""
+
+
 def extend_doc_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unlisted documents ids of their own in a stored copy of the dictionary."""
     data = Inputs(spark, data_dir)

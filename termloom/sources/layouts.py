@@ -58,6 +58,11 @@ class Layout:
         fields = (replace(f, **as_text) if f.name in names else f for f in self.fields)
         return replace(self, fields=tuple(fields))
 
+    def with_named_documents(self) -> "Layout":
+        """The same layout where every document has a name, and ``null`` is one like any other."""
+        fields = (replace(field, nullable=False) for field in self.with_text_ids("doc_id").fields)
+        return replace(self, fields=tuple(fields))
+
 
 _TERM = Field("term_id")
 _DOCUMENT = Field("doc_id", f"(?:{_INTEGER}|{NULL_TEXT})", nullable=True)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from termloom.cli.main import main
-from termloom.queries import core, matrix, models, sql, streams, upkeep
+from termloom.queries import core, matrix, models, retrieval, sql, streams, upkeep
 from termloom.sources.tables import SCHEMAS
 from tests.support import assert_same_table, run_sql, saved_lines, settings, sql_rows
 
@@ -45,6 +45,17 @@ RUNS = {
         f"""FROM doc_dictionary
         UNION SELECT doc_id, doc_key FROM ({upkeep.EXTEND_DOC_DICTIONARY_SQL})""",
     ),
+    "migrate": (
+        f"{{article_lines}} {{out}} {TERMS} --matrix {{matrix_cells}}",
+        "",
+        upkeep.MIGRATE_MATRIX_VOCABULARY_SQL,
+    ),
+    "summarise": (f"{{article_lines}} {{out}} {TERMS}", "", retrieval.ARTICLE_SUMMARIES_SQL),
+    "find-phrases": (
+        "{article_lines} {out} --searches {saved_searches} --context 5",
+        "",
+        retrieval.PHRASE_CONCORDANCE_SQL,
+    ),
     "cluster": ("{matrix_cells} {out} --k 3", "documents", DOCUMENTS_WITH_VECTORS),
     "reduce": ("{matrix_cells} {out} --k 2", "documents", DOCUMENTS_WITH_VECTORS),
     "topics": (
