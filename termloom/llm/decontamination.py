@@ -26,6 +26,13 @@ UNITS = """
 
 _UNIT_SIGN = r"[\p{Sc}%°]"
 _NUMBER = r"\d++(?:[.,]\d++)*+"
+_CAPITALISED = r"\p{Lu}\p{Ll}[^ ]*+"
+# The space before one to three capitalised words in a row. A longer run is a title, and no name.
+_BEFORE_NAME = (
+    r" (?=\p{Lu}\p{Ll})(?<! \p{Lu}\p{Ll}[^ ]{0,30} )"
+    rf"(?!{_CAPITALISED}(?: {_CAPITALISED}){{3}})"
+)
+_NAME = rf"{_BEFORE_NAME}({_CAPITALISED})(?: ({_CAPITALISED}))?+(?: ({_CAPITALISED}))?+"
 _FEWEST_PLAIN_WORDS = 4
 _NEARLY_WHOLE = 0.8
 _SEED_STRIDE = 3
@@ -47,9 +54,10 @@ def find_contamination(
 
     The columns are ``doc_id``, ``contaminated``, ``n_items`` found, and for the best covered of
     those (the smallest on a tie) its ``item_id``, the ``coverage`` from 0 to 1, and whether it was
-    ``reparameterised``. Punctuation, spacing and copies wholly in upper or lower case make no
-    difference. Null and empty texts match nothing, nor do items of fewer than four tokens. A window
-    with fewer than four plain words matches only with its values. Repeated rows each get a result.
+    ``reparameterised``. Copies wholly in upper or lower case are found, and punctuation and spacing
+    matter only in that they end a name. Null and empty texts match nothing, nor do items of fewer
+    than four tokens, a name being one. A window with fewer than four plain words matches only with
+    its values. Repeated rows each get a result.
     """
     found = _found_items(docs, benchmark, window, min_tokens, min_consistency)
     return lookup(keyed(docs).select("key"), found, "key", "left", skewed=False).select(
@@ -74,15 +82,14 @@ def without_contamination(
     return lookup(keyed(docs), found, "key", "left_anti", skewed=False).select("doc.*")
 
 
-def template_of(text: Column, names: bool = True) -> Column:
+def template_of(text: Column) -> Column:
     """The lower-cased tokens of ``text``, with ``<number>``, ``<unit>`` and ``<name>`` put in.
 
-    Any capitalised word is taken for a name. The first word of a sentence is therefore a slot too,
-    which a true copy fills with the same value.
+    One to three capitalised words in a row are taken for one name. The first word of a sentence is
+    therefore a slot too, which a true copy fills with the same value. In a longer run, as in a text
+    in Title Case, the words stay as they are.
     """
-    text = _spaced(text)
-    if names:
-        text = F.regexp_replace(text, r" \p{Lu}\p{Ll}[^ ]*+", " <name>")
+    text = F.regexp_replace(_spaced(text), _NAME, " <name>")
     text = F.regexp_replace(_folded(text), r" \d[^ ]*+", " <number>")
     word = rf"(?<=<number> | per )(?:{'|'.join(UNITS)})(?:e?s)?(?![^ ])"
     return split_on(F.regexp_replace(text, f" (?:{_UNIT_SIGN}|{word})", " <unit>"), " ")
@@ -90,7 +97,7 @@ def template_of(text: Column, names: bool = True) -> Column:
 
 def values_of(text: Column) -> Column:
     """The lower-cased tokens of ``text``, one for each token of its template."""
-    return split_on(_folded(_spaced(text)), " ")
+    return split_on(_folded(F.regexp_replace(_spaced(text), _NAME, " $1$2$3")), " ")
 
 
 def _spaced(text: Column) -> Column:
@@ -125,14 +132,12 @@ def _described(start: Column, width: Column) -> Column:
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item in two readings, as names do not show in a text of one case."""
-    text = F.col("text")
-    readings = F.array_distinct(F.array(template_of(text), template_of(text, names=False)))
+    text, reading = F.col("text"), F.col("reading")
     items = benchmark.select("item_id", "text").where(text.isNotNull()).distinct()
     items = items.select(
         F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"),
-        values_of(text).alias("values"),
-        F.explode(readings).alias("template"),
-    )
+        F.explode(F.array_distinct(F.array(text, lower_case(text)))).alias("reading"),
+    ).select("item", values_of(reading).alias("values"), template_of(reading).alias("template"))
     width = F.least(F.size("template"), F.lit(window))
     windows = F.inline(sliding("template", width, _described))
     windows = items.select(

@@ -78,6 +78,26 @@ def test_an_item_that_is_mostly_slots_is_found_only_with_its_own_values(spark):
     assert dict(found.select("doc_id", "contaminated").collect()) == {1: False, 250: True}
 
 
+def test_a_name_of_several_words_is_one_slot_and_a_title_is_none(spark):
+    texts = ["Mary Ann Lee met Bo, Li Wei and The Man Who Knew More", "Word " * 50_000]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    sentence, title = rows.select(template_of(F.col("text")), values_of(F.col("text"))).collect()
+    assert " ".join(sentence[0]) == "<name> met <name> <name> and the man who knew more"
+    assert " ".join(sentence[1]) == "maryannlee met bo liwei and the man who knew more"
+    assert title[0] == title[1] == ["word"] * 50_000
+
+
+def test_leaks_with_longer_names_or_in_title_case(spark):
+    lent = "{a} lends {b} a red kite and {b} gives {a} a blue ball so {a} owes {b} nothing at all"
+    titled = "Which Painter Made The Oldest Known Portrait"
+    items = [(1, lent.format(a="Ada", b="Bo")), (2, ORIGINAL), (3, titled)]
+    texts = [lent.format(a="Mary Ann Lee", b="Li Wei"), ORIGINAL.title(), titled, titled.lower()]
+    docs = documents(spark, enumerate([*texts, prose(1, 300).title()]))
+    found = by_id(find_contamination(docs, benchmark(spark, items)))
+    assert [found[n].item_id for n in range(5)] == [1, 2, 3, 3, None]
+    assert (found[0].coverage, found[0].reparameterised) == (1.0, True)
+
+
 def test_filtering_keeps_clean_rows_whatever_their_ids(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, REWORDED), (3, ORIGINAL), (3, ORIGINAL)])
