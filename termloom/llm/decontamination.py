@@ -24,6 +24,14 @@ UNITS = """
     joule calorie watt kw kwh volt ampere newton hz byte kb mb gb tb
 """.split()
 
+# English numbers in words. One of the tens and one of the ones together make a single number.
+_ONES = "one|two|three|four|five|six|seven|eight|nine"
+_TEENS = "ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen"
+_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
+
+_COMPOUND = rf"({_TENS}) ++({_ONES})(?![^ ])"
+# Its first two letters rule out most words before the whole list is tried.
+_SPELLED = rf"(?=[zotfsen][enwhoil])(?:{_COMPOUND}|zero|{_ONES}|{_TEENS}|{_TENS})(?![^ ])"
 _UNIT_SIGN = r"[\p{Sc}%°]"
 _NUMBER = r"\d++(?:[.,]\d++)*+"
 _CAPITALISED = r"\p{Lu}\p{Ll}[^ ]*+"
@@ -87,17 +95,19 @@ def template_of(text: Column) -> Column:
 
     One to three capitalised words in a row are taken for one name. The first word of a sentence is
     therefore a slot too, which a true copy fills with the same value. In a longer run, as in a text
-    in Title Case, the words stay as they are.
+    in Title Case, the words stay as they are. A number is in digits or, up to 99, in English words.
     """
     text = F.regexp_replace(_spaced(text), _NAME, " <name>")
-    text = F.regexp_replace(_folded(text), r" \d[^ ]*+", " <number>")
+    text = F.regexp_replace(_folded(text), rf" (?:\d[^ ]*+|{_SPELLED})", " <number>")
     word = rf"(?<=<number> | per )(?:{'|'.join(UNITS)})(?:e?s)?(?![^ ])"
     return split_on(F.regexp_replace(text, f" (?:{_UNIT_SIGN}|{word})", " <unit>"), " ")
 
 
 def values_of(text: Column) -> Column:
     """The lower-cased tokens of ``text``, one for each token of its template."""
-    return split_on(_folded(F.regexp_replace(_spaced(text), _NAME, " $1$2$3")), " ")
+    # Names are marked for a moment, so that one like "Forty" does not join the number after it.
+    text = _folded(F.regexp_replace(_spaced(text), _NAME, " <$1$2$3"))
+    return split_on(F.regexp_replace(text, f" {_COMPOUND}", " $1$2"), " <")
 
 
 def _spaced(text: Column) -> Column:

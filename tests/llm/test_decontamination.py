@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,28 @@ def test_leaks_with_longer_names_or_in_title_case(spark):
     assert (found[0].coverage, found[0].reparameterised) == (1.0, True)
 
 
+def test_numbers_in_words_are_slots_like_those_in_digits(spark):
+    rows = frame(spark, [("a tenant ran twenty-six miles, sixty sixteen times",)], "text string")
+    template, values = rows.select(template_of(F.col("text")), values_of(F.col("text"))).first()
+    assert " ".join(template) == "a tenant ran <number> <unit> <number> <number> times"
+    assert " ".join(values) == "a tenant ran twentysix miles sixty sixteen times"
+
+    baked = "a baker puts {} rolls on each of {} trays and sells {} of them so how many are left"
+    docs = documents(spark, [(1, baked.format("twelve", "three", "twenty-one"))])
+    found = find_contamination(docs, benchmark(spark, [(7, baked.format(8, 5, 30))]))
+    assert found.first() == (1, True, 1, 7, 1.0, True)
+
+
+def test_every_template_token_has_its_own_value(spark):
+    words = "twenty Twenty TWENTY five Five sixteen ten Ada Bo km per 7 3.5 $ % < - , . ß a".split()
+    texts = [(" ".join(Random(seed).choices(words, k=30)),) for seed in range(500)]
+    rows = frame(spark, texts, "text string")
+    both = rows.select(template_of(F.col("text")), values_of(F.col("text")))
+    for template, values in both.collect():
+        pairs = zip(template, values, strict=True)
+        assert all(token == value or token.startswith("<") for token, value in pairs)
+
+
 def test_filtering_keeps_clean_rows_whatever_their_ids(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, REWORDED), (3, ORIGINAL), (3, ORIGINAL)])
