@@ -1,6 +1,6 @@
 """Exactly the pairs of documents with very close vectors, found without comparing all with all."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum, computed_once
@@ -8,6 +8,7 @@ from termloom.functions.scores import comparable
 from termloom.operators.vectors import with_cosine
 from termloom.operators.weighting import with_idf
 from termloom.plans.joins import LookupTable, bucket_mates, lookup, measured_table
+from termloom.plans.scratch import checkpoint
 from termloom.plans.sizes import shuffle_partitions
 
 # A document with more leading terms than this is filed under single terms, not pairs of them.
@@ -83,13 +84,24 @@ def _in_order(one: str, other: str) -> tuple[str, str]:
 
 
 def _copies(vectors: DataFrame) -> DataFrame:
-    """The documents that share their vector with another. Only 128-bit digests are shuffled."""
-    digest = F.struct(F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))
-    digests = vectors.select("doc_id", F.size("term_ids").alias("n_terms"), digest.alias("digest"))
+    """The documents that share their vector with another.
+
+    Repeated digests point them out, and each is then compared with its original in full. A vector
+    whose digest merely collides is no copy, and is searched like any other.
+    """
+    vector = F.struct("term_ids", "weights")
+    digests = vectors.select("doc_id", vector.alias("vector"), _digest(vector).alias("digest"))
     groups = digests.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("n")
     )
-    return lookup(digests, groups.where("n > 1").drop("n"), "digest").drop("digest")
+    suspects = checkpoint(lookup(digests, groups.where("n > 1").drop("n"), "digest"))
+    originals = suspects.where("doc_id = original").selectExpr("original", "vector AS copied")
+    confirmed = lookup(suspects, originals, "original").where("vector = copied")
+    return confirmed.selectExpr("doc_id", "size(vector.term_ids) AS n_terms", "original")
+
+
+def _digest(vector: Column) -> Column:
+    return F.xxhash64(vector)
 
 
 def _rarest_first(cells: DataFrame) -> DataFrame:

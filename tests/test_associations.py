@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.operators import cooccurrence, fixed_point, neighbours, similarity
 from termloom.operators.related import related_documents
@@ -24,9 +25,7 @@ def retold_stories(seed=3):
     return cells + [(0, doc, 1) for doc in range(len(documents))]
 
 
-@pytest.mark.parametrize(("min_cosine", "max_leading"), [(0.9, 32), (0.9, 3), (0.4, 8), (1.0, 32)])
-def test_no_similar_pair_is_missed(spark, monkeypatch, min_cosine, max_leading):
-    monkeypatch.setattr(similarity, "MAX_LEADING_TERMS", max_leading)
+def assert_exact_pairs(spark, min_cosine):
     cells = retold_stories()
     doc_ids, _, vectors = dense_vectors(cells)
     cosines = np.triu(vectors @ vectors.T, 1)
@@ -37,6 +36,19 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, min_cosine, max_leading):
     assert {(row.doc_id_a, row.doc_id_b): row.cosine for row in found} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("min_cosine", "max_leading"), [(0.9, 32), (0.9, 3), (0.4, 8), (1.0, 32)])
+def test_no_similar_pair_is_missed(spark, monkeypatch, min_cosine, max_leading):
+    monkeypatch.setattr(similarity, "MAX_LEADING_TERMS", max_leading)
+    assert_exact_pairs(spark, min_cosine)
+
+
+@pytest.mark.parametrize("plan", ["spark", "no_broadcasts"])
+def test_vectors_with_colliding_digests_are_not_taken_for_copies(spark, monkeypatch, request, plan):
+    request.getfixturevalue(plan)
+    monkeypatch.setattr(similarity, "_digest", lambda vector: F.xxhash64(vector) % 3)
+    assert_exact_pairs(spark, 0.9)
+
+
 def assert_good_suggestions(cells, related, min_quality=0.9):
     doc_ids, _, vectors = dense_vectors(cells)
     cosines, row_of = vectors @ vectors.T, {doc_id: row for row, doc_id in enumerate(doc_ids)}
