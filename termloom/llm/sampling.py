@@ -1,7 +1,9 @@
 """The bounded samples of labelled texts that classifiers are fitted on."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALLEST_TEXT_BYTES = 256
@@ -10,12 +12,15 @@ _SMALLEST_TEXT_BYTES = 256
 _STEPS_PER_DOUBLING = 64
 
 
-def labelled_sample(examples: DataFrame, bytes_per_label: int) -> pa.Table:
+def labelled_sample(
+    examples: DataFrame, bytes_per_label: int, prepare: Callable[[str], Column] = F.col
+) -> pa.Table:
     """Distinct whole ``(label, text)`` rows, at most ``bytes_per_label`` of text for each label.
 
     The texts with the lowest hashes are taken, so the sample does not depend on partitioning and a
     flood of copies counts once. A histogram of the hashes tells where each label's bytes run out.
-    The caller must have bounded the number of labels.
+    The caller must have bounded the number of labels. ``prepare`` rewrites only the chosen texts,
+    and must not make them longer.
     """
     size = F.greatest(F.octet_length("text"), F.lit(_SMALLEST_TEXT_BYTES))
     draw = F.shiftrightunsigned(F.xxhash64("label", "text"), 1)
@@ -29,4 +34,5 @@ def labelled_sample(examples: DataFrame, bytes_per_label: int) -> pa.Table:
     chosen = F.when(F.lit(False), False)
     for label, last_step in affordable.groupby("label").step.max().items():
         chosen = chosen.when(F.col("label") == label, step <= last_step)
-    return drawn.where(chosen).distinct().toArrow().sort_by("draw").select(["label", "text"])
+    sample = drawn.where(chosen).distinct().withColumn("text", prepare("text"))
+    return sample.toArrow().sort_by("draw").select(["label", "text"])

@@ -55,9 +55,8 @@ def fit_toxicity(
     Hofmann, 2002). Rows with any other label or a null text are ignored. If no word marks the
     toxic texts, as when there are none, the model has no landmarks and ignores what texts say.
     """
-    labelled = examples.select(F.col("label").cast("int"), _closed_up("text").alias("text"))
-    sample = labelled_sample(labelled.where("label IN (0, 1)"), sample_bytes)
-    return _fit(sample, n_landmarks, cost)
+    labelled = examples.select(F.col("label").cast("int"), "text").where("label IN (0, 1)")
+    return _fit(labelled_sample(labelled, sample_bytes, _closed_up), n_landmarks, cost)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

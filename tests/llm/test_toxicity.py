@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.llm import queries, string_kernel
 from termloom.llm.sampling import labelled_sample
@@ -89,6 +90,14 @@ def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
         assert 18_000 < sum(len(row["text"]) for row in one if row["label"] == label) <= 20_000
 
 
+def test_only_the_sampled_texts_are_prepared(spark):
+    def prepare(text):
+        return F.when(F.length(text) < 9, F.upper(text)).otherwise(F.raise_error("not sampled"))
+
+    examples = frame(spark, [("fine", 0), ("z" * 2000, 0), ("without a label", None)], EXAMPLES)
+    assert labelled_sample(examples, 1000, prepare).to_pylist() == [{"label": 0, "text": "FINE"}]
+
+
 def test_held_out_accuracy_of_the_query(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.01"))
     truth = {row["doc_id"]: row["toxic"] for row in sample_table(folder, "labels")}
