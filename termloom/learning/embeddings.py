@@ -51,13 +51,16 @@ def term_embeddings(
     contexts = margins.renamed(term_id="context_id", total="context_total")
     all_contexts = margins.rows.agg(F.sum(F.pow("total", _CONTEXT_SMOOTHING))).scalar()
     by_chance = F.col("total") * F.pow("context_total", _CONTEXT_SMOOTHING) / all_contexts
-    information = F.greatest(F.log(F.col("together") / by_chance), F.lit(0.0)).alias("weight")
+    information = F.log(F.col("together") / by_chance)
 
-    # Each term is treated as a document of its contexts, which the vocabulary bounds.
+    # Each term is treated as a document of its contexts, which the vocabulary bounds. A common term
+    # meets nearly all others, but few more often than by chance, and only those are gathered.
     entries = lookup(lookup(counts, margins, "term_id"), contexts, "context_id")
-    row = F.collect_list(F.struct("context_id", information)).alias("row")
+    row = F.collect_list(F.struct("context_id", "weight")).alias("row")
     rows = (
-        entries.groupBy("term_id")
+        entries.withColumn("weight", information)
+        .where("weight > 0")
+        .groupBy("term_id")
         .agg(row)
         .selectExpr("term_id AS doc_id", "row.context_id AS term_ids", "row.weight AS weights")
     )
