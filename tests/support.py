@@ -70,9 +70,9 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=SCHEMAS):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
