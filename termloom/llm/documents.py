@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.plans.joins import LookupTable, lookup, measured_table
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """``(key, doc)``, where ``doc`` is the whole row and ``key`` holds its id and a text digest.
@@ -19,6 +21,21 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("doc"))
 
 
+def only_leaders(docs: DataFrame, members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` of ``leaders``. ``members`` has the key of every row."""
+    chosen = leaders.select("key", F.lit(True).alias("stays")).distinct()
+    fates = members.groupBy("key").count().join(chosen, "key", "left")
+    listed = measured_table(fates.where("stays IS NULL OR count > 1").drop("count"))
+
+    # Most documents are unique, and pass without a shuffle if the others are few enough.
+    rows = keyed(docs)
+    kept = lookup(rows, listed, "key", "left_anti", skewed=False)
+    repeated = LookupTable(listed.rows.where("stays"), listed.fits_broadcast)
+    if not repeated.rows.isEmpty():
+        kept = kept.unionByName(lookup(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("doc.*")
+
+
 def sliding(
     items: str, width: Column, describe: Callable[[Column, Column], Column], stride: int = 1
 ) -> Column:

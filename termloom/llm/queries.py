@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from termloom.llm import tables
 from termloom.llm.chat import rotate_perspectives
+from termloom.llm.circulant import Resemblance
 from termloom.llm.decontamination import find_contamination
 from termloom.llm.extraction import extract_articles
+from termloom.llm.kmeans import cluster_vectors, with_cluster_figures
 from termloom.llm.language import fit_languages, identify_languages
 from termloom.llm.line_dedup import remove_repeated_lines
+from termloom.llm.minhash import minhash_classes
 from termloom.llm.packing import pack_documents, piece_digests
 from termloom.llm.simhash import near_duplicate_groups
 from termloom.llm.token_counts import length_histogram, length_profile
@@ -118,3 +121,49 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(tables.read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, linked by 85% of their five-word shingles."""
+    docs = tables.read(spark, data_dir, "documents")
+    return minhash_classes(docs, Resemblance(shingle_words=5, percent=85))
+
+
+MINHASH_GROUPS_SQL = r"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest([
+            array_to_string(words[place:place + 4], ' ')
+            FOR place IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM split WHERE len(words) > 0
+    ),
+    sizes AS (
+        SELECT doc_id, count(DISTINCT shingle) AS n
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ),
+    shares AS (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    ),
+    links AS (
+        SELECT one, other
+        FROM shares JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        WHERE 100 * shared >= 85 * (a.n + b.n - shared)
+    ),
+    reach AS (
+        SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+    )
+    SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+    FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 8 clusters, with the clusters' inertias."""
+    vectors = tables.read(spark, data_dir, "embeddings")
+    return with_cluster_figures(cluster_vectors(vectors, dimension=64, k=8, iterations=10, seed=3))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import as_list, text_function
 from termloom.llm.bk_trees import build_tree, search_tree
-from termloom.llm.documents import keyed
+from termloom.llm.documents import keyed, only_leaders
 from termloom.llm.ragged import offsets_of, owners_of, ranges
 from termloom.plans.components import LINK_SCHEMA, as_stars, connected_components
 from termloom.plans.joins import LookupTable, lookup, measured_table
@@ -60,17 +60,7 @@ def without_near_duplicates(
     """
     prints = stage(fingerprints(docs, shingle_words))
     leaders = _groups(prints, radius, tree_size).groupBy("group").agg(F.min("first").alias("key"))
-    fates = prints.groupBy("key").count().join(leaders, "key", "left")
-    exceptions = fates.where("group IS NULL OR count > 1")
-    listed = measured_table(exceptions.selectExpr("key", "group IS NOT NULL AS stays"))
-
-    # Most documents are unique, and pass without a shuffle if the others are few enough.
-    rows = keyed(docs)
-    kept = lookup(rows, listed, "key", "left_anti", skewed=False)
-    repeated = LookupTable(listed.rows.where("stays"), listed.fits_broadcast)
-    if not repeated.rows.isEmpty():
-        kept = kept.unionByName(lookup(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
-    return kept.select("doc.*")
+    return only_leaders(docs, prints, leaders)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
