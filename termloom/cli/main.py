@@ -12,9 +12,13 @@ from termloom.cli.commands import COMMANDS, OPTIONS, SETTINGS
 from termloom.cli.request import Request
 from termloom.errors import TermloomError
 from termloom.session import build_session
+from termloom.sources import storage
+from termloom.sources.claims import set_aside
 
 log = logging.getLogger("termloom")
 
+_REDO_HELP = "first set aside a half-written output; only if the job that left it has stopped"
+
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
@@ -25,6 +29,7 @@ def build_parser() -> ArgumentParser:
         arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.add_argument("input", help="file, folder or Parquet table to read")
         arguments.add_argument("output", help="folder to write")
+        arguments.add_argument("--redo-unfinished", action="store_true", help=_REDO_HELP)
         for option in command.options:
             arguments.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     return parser
@@ -39,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = {name: given[name] for name in SETTINGS.keys() & given.keys()}
     try:
         spark = SparkSession.getActiveSession() or build_session()
+        if arguments.redo_unfinished and storage.is_unfinished(spark, arguments.output):
+            set_aside(spark, arguments.output)
         COMMANDS[arguments.command].run(Request(spark, arguments), **settings)
     except (TermloomError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", arguments.command, error)

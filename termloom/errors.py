@@ -14,7 +14,7 @@ class UnfinishedInputError(TermloomError):
 
 
 class ConcurrentWriteError(TermloomError):
-    """Two jobs changed a stored table at the same time. The change of this one was not made."""
+    """Two jobs wrote to one table or folder at the same time. This one's result does not count."""
 
 
 class BadLinesError(TermloomError):

@@ -2,6 +2,6 @@
 
 A job takes DataFrames and an output folder, and returns its main result. It refuses a folder that
 exists. The main result lies directly in the folder, so the folder can be the next job's input.
-Side results lie in subfolders starting with an underscore, which readers skip. They are written
-first, so ``_SUCCESS`` in the folder means that all is there.
+Side results lie in subfolders starting with an underscore, which readers skip. The file
+``_FINISHED`` in the folder means that all is there.
 """

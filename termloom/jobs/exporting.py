@@ -35,7 +35,7 @@ def export_sorted(matrix: DataFrame, output: str) -> DataFrame:
     """Save a count matrix in the text order of its keys, to compare it with older outputs."""
     folder = Output(matrix.sparkSession, output)
     numbered = ranking.number_by_key(matrix)
-    numbered.select(F.concat_ws("\t", "sort_key", "freq")).write.text(folder.path)
+    folder.write_lines(numbered.select(F.concat_ws("\t", "sort_key", "freq")))
     return numbered
 
 

@@ -6,12 +6,12 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.jobs.output import set_aside
 from termloom.operators import counting, pruning, ranking, weighting
 from termloom.operators.lexicon import Lexicon
 from termloom.plans.joins import LookupTable, lookup
 from termloom.plans.scratch import stage
 from termloom.sources import storage
+from termloom.sources.claims import set_aside
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS
 from termloom.sources.saved_text import read_back, read_lines, read_saved, write_text
 
@@ -33,8 +33,9 @@ def run_stages(
     """Run counting, pruning, top terms and TF-IDF, keeping the stages that are already saved.
 
     Each stage reads the folder of the one before, and is finished once its own folder is
-    committed. Start a stopped run again with the same arguments. Returns the stages that it ran.
-    With ``sort``, the matrices are saved in the text order of their keys.
+    committed. Start a stopped run again with the same arguments: a half-written stage is set aside
+    and redone, and a run that was still writing it fails. Returns the stages that it ran. With
+    ``sort``, the matrices are saved in the text order of their keys.
     """
     if stop_after not in (None, *STAGE_LAYOUTS):
         raise ValueError(f"stop_after must be one of {', '.join(STAGE_LAYOUTS)}")

@@ -82,7 +82,7 @@ def apply_saved_weights(
             raise MissingWeightsError(f"{n_lacking} cells lack a weight, such as {lacking.first()}")
         return folder.write_table(joined)
 
-    joined = write_table(joined, folder.part(""), mode="append")
+    joined = folder.write_table(joined, finish=False)
     if n_lacking := write_counted(joined.where(lacks_weight), folder.side("unweighted")):
         log.warning("%d cells lack a weight, see %s", n_lacking, folder.side("unweighted"))
     folder.finish()

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.jobs.output import Output
 from termloom.learning import (
     centroids,
     clustering,
@@ -23,7 +24,6 @@ from termloom.operators.weighting import idf_per_term, with_spelling
 from termloom.plans.joins import lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
-from termloom.sources.storage import require_absent
 from termloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -31,40 +31,40 @@ log = logging.getLogger(__name__)
 
 def cluster_matrix(matrix: DataFrame, output: str, k: int = 5) -> DataFrame:
     """Cluster the documents by their TF-IDF vectors; save ``centres`` and ``documents``."""
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     clusters = clustering.cluster_documents(document_vectors(listed_cells(matrix)), k)
-    clusters.centres.write.parquet(f"{output}/centres")
-    return write_table(clusters.documents, f"{output}/documents")
+    clusters.centres.write.parquet(folder.part("centres"))
+    return folder.write_last_part(clusters.documents, "documents")
 
 
 def reduce_matrix(matrix: DataFrame, output: str, k: int = 10) -> DataFrame:
     """Find the strongest latent dimensions; save ``loadings`` and ``documents`` coordinates."""
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     space = svd.latent_semantic_analysis(document_vectors(listed_cells(matrix)), k)
-    space.documents.write.parquet(f"{output}/documents")
-    return write_table(space.loadings, f"{output}/loadings")
+    space.documents.write.parquet(folder.part("documents"))
+    return folder.write_last_part(space.loadings, "loadings")
 
 
 def evaluate_naive_bayes(
     matrix: DataFrame, doc_dictionary: DataFrame, output: str, folds: int = 5
 ) -> DataFrame:
     """Cross-validate naive Bayes; save ``predictions``, ``confusion`` and ``accuracy``."""
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     categories = document_categories(doc_dictionary)
     predictions = naive_bayes.cross_validate(listed_cells(matrix), categories, folds)
-    predictions = write_table(predictions, f"{output}/predictions")
-    _report(predictions, output)
+    predictions = write_table(predictions, folder.part("predictions"))
+    _finish_with_report(predictions, folder)
     return predictions
 
 
 def suggest_categories(matrix: DataFrame, doc_dictionary: DataFrame, output: str) -> DataFrame:
     """Give each document the category of the nearest centre; save ``centres``, ``predictions``."""
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     vectors = document_vectors(listed_cells(matrix))
     categories = document_categories(doc_dictionary)
     labelled = checkpoint(lookup(vectors, categories, "doc_id", "left", skewed=False))
-    centres = write_table(centroids.category_centres(labelled), f"{output}/centres")
-    return write_table(centroids.nearest_centres(labelled, centres), f"{output}/predictions")
+    centres = write_table(centroids.category_centres(labelled), folder.part("centres"))
+    return folder.write_last_part(centroids.nearest_centres(labelled, centres), "predictions")
 
 
 def train_classifier(
@@ -74,34 +74,34 @@ def train_classifier(
 
     Documents without a category, and those whose id ``folds`` divides, are held out.
     """
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     cells, categories = listed_cells(matrix), document_categories(doc_dictionary)
     training = categories.where(F.col("doc_id") % folds != 0)
-    model = fit_logistic(cells, training, idf_per_term(cells)).save(f"{output}/model")
+    model = fit_logistic(cells, training, idf_per_term(cells)).save(folder.part("model"))
 
     held_out = lookup(cells, training, "doc_id", "left_anti")
-    probabilities = write_table(model.probabilities(held_out), f"{output}/probabilities")
+    probabilities = write_table(model.probabilities(held_out), folder.part("probabilities"))
     likeliest = top_per_group(probabilities, "doc_id", [F.desc("probability"), "category"], 1)
     predictions = likeliest.withColumnRenamed("category", "predicted")
-    _report(lookup(predictions, categories, "doc_id", skewed=False), output)
+    _finish_with_report(lookup(predictions, categories, "doc_id", skewed=False), folder)
     return probabilities
 
 
 def classify(matrix: DataFrame, model: LogisticModel, output: str) -> DataFrame:
     """Score a matrix with a saved logistic model; save ``probabilities``."""
-    require_absent(matrix.sparkSession, output)
-    return write_table(model.probabilities(listed_cells(matrix)), f"{output}/probabilities")
+    folder = Output(matrix.sparkSession, output)
+    return folder.write_last_part(model.probabilities(listed_cells(matrix)), "probabilities")
 
 
 def learn_topics(
     matrix: DataFrame, term_dictionary: DataFrame, output: str, k: int = 5
 ) -> topics.Topics:
     """Fit a topic model; save each topic's ``terms`` and the topic mix of all ``documents``."""
-    require_absent(matrix.sparkSession, output)
+    folder = Output(matrix.sparkSession, output)
     fitted = topics.fit_topics(listed_cells(matrix), k)
     return topics.Topics(
-        write_table(with_spelling(fitted.terms, term_dictionary), f"{output}/terms"),
-        write_table(fitted.documents, f"{output}/documents"),
+        write_table(with_spelling(fitted.terms, term_dictionary), folder.part("terms")),
+        folder.write_last_part(fitted.documents, "documents"),
     )
 
 
@@ -109,13 +109,13 @@ def learn_embeddings(
     lines: DataFrame, lexicon: Lexicon, output: str, dimensions: int = 32
 ) -> DataFrame:
     """Learn a dense vector for every term from its neighbours; save ``vectors``."""
-    require_absent(lines.sparkSession, output)
+    folder = Output(lines.sparkSession, output)
     vectors = embeddings.term_embeddings(lines, lexicon, dimensions)
     spelled = with_spelling(vectors, lexicon.term_dictionary).select("term_id", "term", "vector")
-    return write_table(spelled, f"{output}/vectors")
+    return folder.write_last_part(spelled, "vectors")
 
 
-def _report(predictions: DataFrame, output: str) -> None:
-    confusion = write_table(evaluation.confusion_matrix(predictions), f"{output}/confusion")
-    n_docs, accuracy = write_table(evaluation.accuracy(confusion), f"{output}/accuracy").first()
+def _finish_with_report(predictions: DataFrame, folder: Output) -> None:
+    confusion = write_table(evaluation.confusion_matrix(predictions), folder.part("confusion"))
+    n_docs, accuracy = folder.write_last_part(evaluation.accuracy(confusion), "accuracy").first()
     log.info("accuracy on %d documents: %s", n_docs, accuracy)

@@ -8,7 +8,6 @@ from termloom.operators import ranking, weighting
 from termloom.operators.pruning import MIN_TOTAL
 from termloom.plans.joins import lookup
 from termloom.plans.ordering import number_rows
-from termloom.sources import storage
 from termloom.sources.layouts import COUNTS, PRUNED, TFIDF, TOTALS
 from termloom.sources.saved_text import write_text
 
@@ -23,13 +22,11 @@ def run_named_matrix(
     """Save the folders ``pruned``, ``top_terms`` and ``tfidf`` of lines ``term_id name freq``.
 
     Names are taken verbatim, so ``07``, ``7`` and ``null`` are three documents. Both matrices are
-    saved in the text order of term and name, and then by count; one sort serves the two. Any
-    existing ``output`` is refused, even a half-written one.
+    saved in the text order of term and name, and then by count; one sort serves the two.
 
     Returns ``(stage, pos, term_id, doc_name, freq, tfidf)`` for every saved line, ``pos`` being its
     place in its stage. For a top term, ``freq`` is the total.
     """
-    storage.require_absent(saved.sparkSession, output)
     folder = Output(saved.sparkSession, output)
     matrix = folder.screen(saved, COUNTS.with_named_documents(), strict).rows
     survivors = weighting.surviving_terms(matrix, min_total)

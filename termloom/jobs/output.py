@@ -1,41 +1,37 @@
 """The folder that one run of a job fills."""
 
-import logging
-import posixpath
-import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.ranking import sort_by_key
 from termloom.sources import storage
-from termloom.sources.layouts import Layout
-from termloom.sources.saved_text import Screened, read_back, screen, write_text
-from termloom.sources.storage import UNFINISHED
+from termloom.sources.claims import Claim
+from termloom.sources.layouts import Layout, format_line
+from termloom.sources.saved_text import Screened, read_back, screen, write_lines
 from termloom.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 
 class Output:
     """A location that was free when the job began. Nothing is created until a result is written.
 
-    From its first write to its last the folder is marked as unfinished, and readers refuse it. What
-    a stopped job left is set aside under a hidden name when the job is run again.
+    Whatever exists there is refused and left as it is, be it finished, half-written or empty. The
+    first write claims the folder, so that of several jobs that overlap exactly one writes and the
+    others fail. Readers refuse the folder until the last write is done.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{UNFINISHED}"):
-            set_aside(spark, path)
         storage.require_absent(spark, path)
         self.spark = spark
         self.path = path
-        self._begun = False
+
+    @cached_property
+    def _claim(self) -> Claim:
+        return Claim(self.spark, self.path)
 
     def part(self, name: str) -> str:
         """Where the result ``name`` goes. Call :meth:`finish`, or save a main result, after it."""
-        if not self._begun:
-            storage.write_small_file(self.spark, f"{self.path}/{UNFINISHED}")
-            self._begun = True
+        self._claim.confirm()
         return f"{self.path}/{name}"
 
     def side(self, name: str) -> str:
@@ -44,7 +40,7 @@ class Output:
 
     def finish(self) -> None:
         """Let readers in."""
-        storage.rename(self.spark, self.part(UNFINISHED), self.part("_FINISHED"))
+        self._claim.finish()
 
     def screen(
         self, lines: DataFrame, layout: Layout, strict: bool, name: str = "rejected"
@@ -58,26 +54,29 @@ class Output:
             screened.rejected.write.parquet(self.side(name))
         return screened
 
+    def write_lines(self, lines: DataFrame) -> None:
+        """Save a single column of text as the main result."""
+        write_lines(lines, self._claim)
+
     def write_text(self, rows: DataFrame, layout: Layout) -> None:
         """Save the main result as text."""
-        write_text(rows, self.part(""), layout, mode="append")
-        self.finish()
+        self.write_lines(rows.select(format_line(layout)))
 
     def write_matrix(self, matrix: DataFrame, layout: Layout, sort: bool) -> DataFrame:
         """Save a matrix as text, in the text order of its keys if ``sort``; return it as saved."""
         self.write_text(sort_by_key(matrix, ["term_id", "doc_id"]) if sort else matrix, layout)
         return read_back(self.spark, self.path, layout)
 
-    def write_table(self, rows: DataFrame) -> DataFrame:
+    def write_table(self, rows: DataFrame, finish: bool = True) -> DataFrame:
         """Save the main result as Parquet and return the saved table."""
-        saved = write_table(rows, self.part(""), mode="append")
-        self.finish()
+        with self._claim.writing():
+            saved = write_table(rows, self.path, mode="append")
+        if finish:
+            self.finish()
         return saved
 
-
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Keep a half-written folder for inspection, beside itself under a name that readers skip."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    aside = posixpath.join(parent, f"_unfinished-{name}-{uuid.uuid4().hex[:8]}")
-    log.warning("%s was left half-written; keeping that as %s", path, aside)
-    storage.rename(spark, path, aside)
+    def write_last_part(self, rows: DataFrame, name: str) -> DataFrame:
+        """Save the result ``name`` as Parquet, finish the folder and return the saved table."""
+        saved = write_table(rows, self.part(name))
+        self.finish()
+        return saved

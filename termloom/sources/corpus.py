@@ -1,13 +1,15 @@
-"""A corpus kept as a folder tree, one file per article."""
+"""A corpus kept as a folder tree, one file per article.
 
-import codecs
-import io
+Spark's file readers gather every path in the submitting process, and skip or unpack files by their
+names. So the tree is listed into a table instead, and tasks fetch the bytes of its files.
+"""
+
+import logging
+import math
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain, islice
-from posixpath import basename
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,109 +18,137 @@ from pyspark.sql import functions as F
 
 from termloom.functions.paths import is_hidden
 from termloom.functions.text import lines_of
+from termloom.plans.scratch import checkpoint
+from termloom.plans.sizes import bytes_per_task
 from termloom.sources import storage
+from termloom.sources.listing import THREADS_PER_TASK, can_list, list_files
+
+log = logging.getLogger(__name__)
 
-_LARGEST_WHOLE_FILE = 4 * 1024 * 1024
-_LINES_PER_BATCH = 10_000
-_LISTING_THREADS = 8
+_LARGEST_PIECE = 4 * 1024 * 1024
+_OPENING_COST_BYTES = 16 * 1024
+_LOOKAHEAD_BYTES = 64 * 1024
+_LINE_BREAK = re.compile(rb"\r\n?|\n")
 
-# Spark's text reader decompresses files with the first kind of name. None of its readers lists
-# those of the second, and Hadoop cannot open a file with a colon in its name.
+# The names of the files that Spark's text reader decompresses.
 _COMPRESSED = r"\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
-_UNLISTED = "._COPYING_"
-_UNOPENABLE = r":[^/]*$"
 
 
 def read_corpus(spark: SparkSession, root: str, decompress: bool = False) -> DataFrame:
     """``(path, line_no, text)`` for every line of every file under ``root``, at any depth.
 
     Files and folders whose name starts with an underscore or a dot are skipped. All others are read
-    as they are, whatever their name, unless ``decompress`` unpacks those named like ``*.gz``.
-    A file that cannot be read fails the job. ``path`` is relative to ``root``. A file's folder is
-    its category, so a file lying directly in ``root`` gets the name of ``root`` before its own.
+    as they are, whatever their name, unless ``decompress`` has Spark list and unpack those named
+    like ``*.gz``. A file that cannot be read fails the job. ``path`` is relative to ``root``. A
+    file's folder is its category, so a file lying directly in ``root`` gets the name of ``root``
+    before its own. ``line_no`` counts from 1, with a gap wherever a large file was cut into pieces.
 
-    ``line_no`` counts from 1, with a gap wherever a large file was cut for several tasks. For such
-    files it takes a shuffle, which Spark leaves out unless the column is used.
+    A file system that Arrow cannot open is left to Spark's readers. They skip names that end in
+    ``._COPYING_``, and drop the byte order mark of a large file.
 
-    Listing millions of small files is slow, so load a large tree once and keep it as a table.
+    Opening millions of small files is slow, so load a large tree once and keep it as a table.
     """
-    _, *root_segments = storage.absolute(spark, root).rstrip("/").split("/")
-    below_root = _path_below(depth=len(root_segments))
-    files = spark.read.load(storage.literal(root), "binaryFile", recursiveFileLookup=True)
-    unlisted = _unlisted_files(spark, root, storage.input_files(files))
-    files = files.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "content")
-    files = files.where(~is_hidden(below_root))
-
-    packed, unopenable = F.col("uri").rlike(_COMPRESSED), F.col("uri").rlike(_UNOPENABLE)
-    is_special = (F.col("size") > _LARGEST_WHOLE_FILE) | unopenable | packed & decompress
-    needs_stream = unopenable | packed & (not decompress)
-    # One row per such file: no more than Spark itself lists in order to plan the scan.
-    special = files.where(is_special).select("uri", needs_stream).collect()
-    lines = files.where(~is_special).select(
-        "uri", F.posexplode(lines_of(F.col("content").cast("string"))).alias("place", "text")
-    )
-    lines = lines.selectExpr("uri", "place + 1L AS line_no", "text")
-    if splittable := [unquote(uri) for uri, is_awkward in special if not is_awkward]:
-        lines = lines.union(_read_in_splits(spark, splittable))
-    if awkward := [unquote(uri) for uri, is_awkward in special if is_awkward] + unlisted:
-        lines = lines.union(_read_as_streams(spark, awkward))
-
-    in_root = F.concat(F.lit("".join(root_segments[-1:]) + "/"), "path")
-    path = F.when(F.col("path").contains("/"), F.col("path")).otherwise(in_root)
-    return lines.withColumn("path", below_root).select(path.alias("path"), "line_no", "text")
-
-
-def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(uri, line_no, text)`` by the text reader, with the byte order marks that it drops."""
-    marked = [path for path in paths if storage.first_bytes(spark, path, 3) == codecs.BOM_UTF8]
-    lines = spark.read.text(list(map(storage.literal, paths))).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-    )
-    in_split = F.row_number().over(Window.partitionBy("uri", "start").orderBy("place"))
+    uri, packed = storage.uri_of(spark, root), F.col("path").rlike(_COMPRESSED)
+    if can_list(spark, uri):
+        unpacked = packed & decompress & ~F.col("path").contains("._COPYING_/")
+        lines = _lines_of_pieces(_fetched(list_files(spark, uri).where(~unpacked), uri))
+        if decompress:
+            lines = lines.union(_read_in_splits(spark, root, unpacked))
+    else:
+        log.warning("the executors cannot list %s, so it is left to Spark's readers", root)
+        is_split = F.when(packed, decompress).otherwise(F.col("size") > _piece_bytes(spark))
+        lines = _lines_of_pieces(_scan(spark, root, "binaryFile").where(~is_split))
+        lines = lines.union(_read_in_splits(spark, root, is_split))
+
+    root_name = storage.absolute(spark, root).rpartition("/")[2]
+    folder = F.when(F.col("path").contains("/"), "").otherwise(f"{root_name}/")
+    return lines.withColumn("path", F.concat(folder, "path"))
+
+
+def _piece_bytes(spark: SparkSession) -> int:
+    return min(_LARGEST_PIECE, bytes_per_task(spark))
+
+
+def _fetched(files: DataFrame, uri: str) -> DataFrame:
+    """``(path, start, content)`` for pieces of whole lines, dealt evenly to enough tasks."""
+    spark, step = files.sparkSession, _piece_bytes(files.sparkSession)
+    work = files.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(math.ceil(work / bytes_per_task(spark)), spark.sparkContext.defaultParallelism)
+    starts = F.expr(f"explode(sequence(0L, size - 1, {step}))")
+    pieces = files.where("size > 0").withColumn("start", starts)
+    pieces = checkpoint(pieces.repartition(n_tasks, "path", "start"))
+    return pieces.mapInArrow(partial(_fetch, uri, step), "path string, start long, content binary")
+
+
+def _fetch(uri: str, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = fs.FileSystem.from_uri(uri)
+
+    def content_of(piece: dict) -> bytes:
+        with file_system.open_input_file(f"{root}/{piece['path']}") as file:
+            return lines_starting_in(file, piece["start"], piece["start"] + step, piece["size"])
+
+    with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
+        for pieces in (some for batch in batches for some in _portions(batch)):
+            contents = pa.array(pool.map(content_of, pieces.to_pylist()), pa.binary())
+            yield pieces.drop_columns("size").append_column("content", contents)
+
+
+def _portions(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of pieces with a few megabytes of content."""
+    first = held = 0
+    for end, size in enumerate(pieces["size"].to_pylist(), 1):
+        held += size
+        if held >= _LARGEST_PIECE or end == len(pieces):
+            yield pieces[first:end]
+            first, held = end, 0
+
+
+def lines_starting_in(file: pa.NativeFile, start: int, end: int, size: int) -> bytes:
+    """The whole lines, of a file of ``size`` bytes, that begin from ``start`` to before ``end``."""
+    first = _next_line_start(file, start, min(end, size))
+    if first == min(end, size):
+        return b""
+    return file.read_at(_next_line_start(file, end, size) - first, first)
+
+
+def _next_line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+    if not 0 < offset < limit:
+        return min(offset, limit)
+    for at in range(offset - 1, limit, _LOOKAHEAD_BYTES):
+        # One byte more tells whether a carriage return at the end goes on as CRLF.
+        found = _LINE_BREAK.search(file.read_at(_LOOKAHEAD_BYTES + 1, at))
+        if found and found.start() < _LOOKAHEAD_BYTES:
+            return min(at + found.end(), limit)
+    return limit
+
+
+def _lines_of_pieces(pieces: DataFrame) -> DataFrame:
+    lines = F.posexplode(lines_of(F.col("content").cast("string"))).alias("place", "text")
+    return _numbered(pieces.select("path", "start", lines), F.col("place") + 1)
+
+
+def _numbered(lines: DataFrame, within_piece: Column) -> DataFrame:
     most_lines_before = F.expr("if(start = 0, 0, start + 1)")
-    lines = lines.select("uri", (most_lines_before + in_split).alias("line_no"), "text")
-    if not marked:
-        return lines
-    mark = F.when((F.col("line_no") == 1) & _unescaped(F.col("uri")).isin(marked), "\ufeff")
-    return lines.withColumn("text", F.concat_ws("", mark, "text"))
-
-
-def _read_as_streams(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(uri, line_no, text)`` through Arrow's file systems, which take no note of a name."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            file_system, path = fs.FileSystem.from_uri(uri)
-            stream = file_system.open_input_stream(path, compression=None)
-            with io.TextIOWrapper(stream, "utf-8", "replace") as file:
-                rows = ((uri, number, line.rstrip("\n")) for number, line in enumerate(file, 1))
-                while some := list(islice(rows, _LINES_PER_BATCH)):
-                    yield pa.record_batch(list(zip(*some)), ["uri", "line_no", "text"])
-
-    uris = spark.createDataFrame(pa.table({"uri": [quote(path, safe="/:@") for path in paths]}))
-    return uris.mapInArrow(read, "uri string, line_no long, text string")
-
-
-def _unlisted_files(spark: SparkSession, root: str, listed: set[str]) -> list[str]:
-    """The visible files that Spark leaves out, in the belief that they are still being copied."""
-    found, folders = [], [root]
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        while folders:
-            entries = chain.from_iterable(pool.map(partial(storage.paths_in, spark), folders))
-            new = [path for path in entries if path not in listed and basename(path)[0] not in "_."]
-            files = {path for path in new if storage.is_file(spark, path)}
-            found += [path for path in files if _UNLISTED in path]
-            folders = [path for path in new if path not in files]
-    return found
-
-
-def _path_below(depth: int) -> Column:
-    """A file's URI as a plain path, less its first ``depth`` folders however they are escaped."""
-    return _unescaped(F.regexp_replace("uri", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
-
-
-def _unescaped(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return lines.select("path", (most_lines_before + within_piece).alias("line_no"), "text")
+
+
+def _scan(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The visible files by one of Spark's readers, with ``path``, ``size`` and ``start``."""
+    depth = storage.absolute(spark, root).rstrip("/").count("/")
+    up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    below = F.regexp_replace("_metadata.file_path", up_to_root, "")
+    columns = {
+        "path": F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))),
+        "size": F.col("_metadata.file_size"),
+        "start": F.col("_metadata.file_block_start"),
+    }
+    files = spark.read.load(storage.literal(root), source, recursiveFileLookup=True)
+    return files.withColumns(columns).where(~is_hidden("path"))
+
+
+def _read_in_splits(spark: SparkSession, root: str, is_wanted: Column) -> DataFrame:
+    """By Spark's text reader. Numbering takes a shuffle, which is left out if it is not used."""
+    lines = _scan(spark, root, "text").where(is_wanted).withColumnRenamed("value", "text")
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("path", "start").orderBy("place")
+    return _numbered(lines, F.row_number().over(in_split))

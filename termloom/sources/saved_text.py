@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termloom.errors import BadLinesError
 from termloom.plans.scratch import stage
 from termloom.sources import storage
+from termloom.sources.claims import Claim
 from termloom.sources.layouts import (
     COUNTS,
     Layout,
@@ -109,6 +110,16 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     return screen(read_lines(spark, path), COUNTS, strict=True).rows.select(COUNTS.columns)
 
 
-def write_text(rows: DataFrame, path: str, layout: Layout, mode: str = "errorifexists") -> None:
-    """Save ``rows`` as UTF-8 part files. Sorted rows stay sorted across the files' name order."""
-    rows.select(format_line(layout)).write.mode(mode).text(path)
+def write_text(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Save ``rows`` as UTF-8 part files. Sorted rows stay sorted across the files' name order.
+
+    The folder must be new. Of several writers that start at once, exactly one gets it.
+    """
+    write_lines(rows.select(format_line(layout)), Claim(rows.sparkSession, path))
+
+
+def write_lines(lines: DataFrame, claim: Claim) -> None:
+    """Save a single column of text directly in a claimed folder, and finish that."""
+    with claim.writing():
+        lines.write.mode("append").text(claim.path)
+    claim.finish()

@@ -4,14 +4,17 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
-from urllib.parse import unquote
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 from termloom.errors import OutputExistsError, TermloomError, UnfinishedInputError
 
-# A job that fills its folder in several writes keeps this file there until the last is done.
+# Marker files: a job has taken this folder, has filled it, or has left it unfit to be read.
+CLAIMED = "_CLAIMED"
+FINISHED = "_FINISHED"
 UNFINISHED = "_UNFINISHED"
 
 
@@ -49,15 +52,19 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` committed it."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return exists(spark, f"{folder}/_SUCCESS") and not is_unfinished(spark, folder)
 
 
 def is_unfinished(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder that a job has begun to write, and has not finished."""
+
+    def has(name: str) -> bool:
+        return exists(spark, f"{path}/{name}")
+
     if is_file(spark, path):
         return False
-    under_way = exists(spark, f"{path}/_temporary") and not is_complete(spark, path)
-    return under_way or exists(spark, f"{path}/{UNFINISHED}")
+    begun = has(CLAIMED) and not has(FINISHED) or has("_temporary") and not has("_SUCCESS")
+    return begun or has(UNFINISHED)
 
 
 def finished(spark: SparkSession, path: str) -> str:
@@ -87,6 +94,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with its special characters escaped."""
+    file_system, location = _open(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
 def paths_in(spark: SparkSession, folder: str) -> list[str]:
     """The full paths of what lies directly inside ``folder``; none if it is missing."""
     file_system, location = _open(spark, folder)
@@ -101,12 +115,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in paths_in(spark, folder))
 
 
-def input_files(rows: DataFrame) -> set[str]:
-    """The files behind ``rows``, spelled as :func:`paths_in` spells them."""
-    uris = _strings(rows.sparkSession, rows._jdf.inputFiles())
-    return {unquote(uri).replace(":///", ":/", 1) for uri in uris}
-
-
 def _strings(spark: SparkSession, array: JavaObject) -> list[str]:
     """Joined inside the JVM, as a call per element would be slow."""
     joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")
@@ -127,16 +135,36 @@ def write_small_file(spark: SparkSession, path: str, content: bytes = b"") -> No
         stream.write(content)
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The first ``count`` bytes of a file, or all of a shorter one."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> bool:
+    """:func:`write_small_file`, but false if the file exists."""
+    try:
+        write_small_file(spark, path, content)
+    except Py4JJavaError:
+        if not exists(spark, path):
+            raise
+        return False
+    return True
+
+
+def create_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder; false if ``path`` is taken. Only on a local disk is that a single step."""
     file_system, location = _open(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(count))
+    if file_system.exists(location):
+        return False
+    if file_system.getUri().getScheme() != "file":
+        return file_system.mkdirs(location)
+    folder = _java_class(spark, "java.io.File")(absolute(spark, path))
+    folder.getParentFile().mkdirs()
+    if not (created := folder.mkdir()) and not folder.exists():
+        raise TermloomError(f"could not create {path}")
+    return created
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The whole text of a file."""
-    return first_bytes(spark, path, 2**31 - 1).decode()
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def publish(spark: SparkSession, path: str, text: str) -> bool:

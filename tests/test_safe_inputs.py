@@ -14,16 +14,18 @@ BOM = "\ufeff"
 ODD_NAMES = ["2.bz2", "2._COPYING_", "2.gz", "2.GZ", "2.deflate", "2.zst", "12:30.txt", "3 %41+"]
 
 
-@pytest.mark.parametrize("largest_whole_file", [0, 1000])
-def test_every_visible_file_is_read_unchanged(spark, tmp_path, monkeypatch, largest_whole_file):
-    monkeypatch.setattr(corpus, "_LARGEST_WHOLE_FILE", largest_whole_file)
+def test_every_visible_file_is_read_unchanged(spark, tmp_path, monkeypatch):
     paths = [*(f"a/{name}" for name in ODD_NAMES), "b._COPYING_/1"]
     hidden = ["_a/1._COPYING_", "a/_1._COPYING_", "_k=v/1:2"]
     files = dict.fromkeys(paths + hidden, f"{BOM}é\r\n{BOM}x\r\rlast")
     files |= {"a/plain": "y\n", "a/0": ""}
     lines = list(enumerate([f"{BOM}é", f"{BOM}x", "", "last"], 1))
     expected = [("a/plain", 1, "y"), *((path, *line) for path in paths for line in lines)]
-    assert bag(read_corpus(spark, write_files(tmp_path / "[1] %20", files))) == bag(expected)
+    root = write_files(tmp_path / "[1] %20", files)
+    assert bag(read_corpus(spark, root)) == bag(expected)
+    monkeypatch.setattr(corpus, "_LARGEST_PIECE", 3)
+    in_pieces = sorted(read_corpus(spark, root).collect())
+    assert [row[::2] for row in in_pieces] == [row[::2] for row in sorted(expected)]
 
 
 def test_files_are_unpacked_only_on_request(spark, tmp_path):
@@ -40,7 +42,7 @@ def test_brackets_in_an_input_are_no_pattern(spark, tmp_path):
     assert saved_lines(tmp_path / "out") == ["1\t1 5"]
 
 
-def test_a_half_written_folder_is_refused_and_does_not_block_a_rerun(spark, tmp_path, monkeypatch):
+def test_a_half_written_folder_is_refused_and_set_aside_on_request(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -50,7 +52,9 @@ def test_a_half_written_folder_is_refused_and_does_not_block_a_rerun(spark, tmp_
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(output.Output, "write_matrix", stop)
         main(prune)
-    assert (main(weigh), main(prune), main(weigh), main(prune)) == (1, 0, 0, 1)
+    redo = [*prune, "--redo-unfinished"]
+    assert list(map(main, [weigh, prune, redo, weigh, prune, redo])) == [1, 1, 0, 0, 1, 1]
+    assert saved_lines(*tmp_path.glob("_unfinished-pruned-*/_totals")) == ["1\t5"]
     assert saved_lines(tmp_path / "weights") == ["1\t1\t0.0"]
 
 
