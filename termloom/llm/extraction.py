@@ -1,9 +1,10 @@
 """The main text of web pages, found where the pages of a host agree that it is.
 
-On its own a page can mislead, as when a short article has long comments. So each page first votes
-for the tag-and-class path of its best container, Spark counts the votes of each host, and a second
-pass extracts the text at the winning paths. Votes are combined before they are shuffled, and the
-pages are shuffled only if there are too many hosts to broadcast their paths.
+On its own a page can mislead, as when a short article has long comments or a standing notice has a
+harmless name. So each page first votes for the tag-and-class path of its best container, and tells
+what it has at the other paths within its article. Spark counts both for each host, and a second
+pass extracts the text at the winning paths, without what the host repeats. Votes are combined
+before they are shuffled, and pages are shuffled only if the hosts' paths are too many to broadcast.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,21 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from termloom.functions.text import lower_case
-from termloom.llm.page_outline import Element, PageOutline, generalised
+from termloom.llm.page_article import Article
+from termloom.llm.page_outline import Element, PageOutline, generalised, key_of
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
+from termloom.plans.scratch import stage
 
 _HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]+)"
+_VOTE = pa.schema(
+    dict.fromkeys(["host", "path", "exact"], pa.string())
+    | {"digest": pa.int64(), "sketch": pa.int64(), "marks": pa.list_(pa.int64())}
+)
+_FEWEST_REPEATS = 3
 
 
 def host_of(url: Column | str) -> Column:
@@ -28,76 +37,97 @@ def host_of(url: Column | str) -> Column:
 
 
 def winning_paths(pages: DataFrame, per_host: int = 4, min_share: float = 0.2) -> DataFrame:
-    """``(host, winners)``: where the hosts of the ``(url, html)`` rows put their articles.
+    """``(host, winners, furniture)``: where the hosts of ``(url, html)`` rows put their articles.
 
     ``winners`` are ``(path, exact, votes)``, most votes first and ties in the order of the paths.
     ``path`` is generalised, and ``exact`` its commonest spelling. A host with several layouts has
     up to ``per_host`` winners, each with two votes and ``min_share`` of the leader's at least. A
     text votes once however many pages bear it, which keeps a standing notice from winning.
+
+    ``furniture`` has a hash for each path and text that come with three or more of the host's
+    articles, and with ``min_share`` of them. Versions of one article mostly count as one for that.
     """
     known = pages.select(host_of("url").alias("host"), "html").dropna()
-    votes = known.mapInArrow(_votes, "host string, path string, exact string, digest binary")
-    spellings = votes.distinct().groupBy("host", "path", "exact").count()
-    paths = spellings.groupBy("host", "path").agg(
-        F.max(F.struct("count", "exact")).exact.alias("exact"), F.sum("count").alias("votes")
-    )
-    leaders = top_per_group(paths.where("votes > 1"), "host", [F.desc("votes"), "path"], per_host)
-    ranked = F.collect_list(F.struct("rank", F.struct("path", "exact", "votes").alias("winner")))
-    hosts = leaders.groupBy("host").agg(F.sort_array(ranked).winner.alias("winners"))
-    enough = min_share * F.col("winners")[0].votes
-    return hosts.withColumn("winners", F.filter("winners", lambda winner: winner.votes >= enough))
+    votes = stage(known.mapInArrow(_votes, from_arrow_schema(_VOTE)))
+    hosts = _winners(votes, per_host, min_share)
+    return hosts.join(_furniture(votes, min_share), "host", "full")
 
 
 def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """``(page_id, url, text, path, by_consensus)`` for every ``(page_id, url, html)`` row.
 
     ``text`` is what lies at the first of the host's ``paths`` that the page has, by default the
-    :func:`winning_paths` of these pages. If it has none of them, or no host, its own best container
-    is taken. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements
-    and reader comments are left out. Character references are decoded, white space within a block
-    becomes one space, and the blocks are joined by line breaks.
-
-    A null or empty page, or one without an article, has an empty text. Unclosed and stray tags are
-    read much as a browser would. Repeated rows each get a result.
+    :func:`winning_paths` of these pages, with the headline and the containers between the two. If
+    it has none of them, or no host, its own best container is taken. Menus, page headers, footers,
+    sidebars, notices, adverts, forms, scripts, hidden elements and reader comments are left out.
+    Character references are decoded, white space within a block becomes one space, and the blocks
+    are joined by line breaks. Of containers with equal scores the first wins.
+
+    A null or empty page, or one without an article, has an empty text. Pages of any length and
+    depth are read whole, and unclosed and stray tags much as a browser would. Repeated rows each
+    get a result, other columns are ignored, and an empty table gives an empty result.
     """
     paths = measured_table(winning_paths(pages) if paths is None else paths)
     located = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     extract = F.arrow_udf(_extract, "text string, path string, by_consensus boolean")
-    articles = lookup(located, paths, "host", "left").withColumn("it", extract("html", "winners"))
+    article = extract("html", "winners", "furniture").alias("it")
+    articles = lookup(located, paths, "host", "left").select("page_id", "url", article)
     return articles.select("page_id", "url", "it.*")
 
 
+def _winners(votes: DataFrame, per_host: int, min_share: float) -> DataFrame:
+    ballots = votes.groupBy("host", "path", "digest").agg(F.max("exact").alias("exact"))
+    spellings = ballots.groupBy("host", "path", "exact").count()
+    paths = spellings.groupBy("host", "path").agg(
+        F.max(F.struct("count", "exact")).exact.alias("exact"), F.sum("count").alias("votes")
+    )
+    leaders = top_per_group(paths.where("votes > 1"), "host", [F.desc("votes"), "path"], per_host)
+    ranked = F.collect_list(F.struct("rank", F.struct("path", "exact", "votes").alias("winner")))
+    hosts = leaders.groupBy("host").agg(F.sort_array(ranked).winner.alias("winners"))
+    enough = min_share * F.col("winners")[0].votes
+    return hosts.withColumn("winners", F.filter("winners", lambda winner: winner.votes >= enough))
+
+
+def _furniture(votes: DataFrame, min_share: float) -> DataFrame:
+    seen = votes.select("host", "sketch", F.explode("marks").alias("mark")).distinct()
+    repeated = seen.groupBy("host", "mark").count().where(F.col("count") >= _FEWEST_REPEATS)
+    articles = votes.groupBy("host").agg(F.count_distinct("sketch").alias("articles"))
+    standing = lookup(repeated, articles, "host").where(f"count >= {min_share} * articles")
+    return standing.groupBy("host").agg(F.collect_list("mark").alias("furniture"))
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = []
-        for host, html in zip(*batch.columns):
-            page = PageOutline(html.as_py())
-            best = page.best_container()
-            if best.score:
-                digest = xxhash.xxh64_digest(page.text_of([best]).encode())
-                votes.append((host.as_py(), generalised(best.path()), best.path(), digest))
-        if votes:
-            yield pa.record_batch(list(zip(*votes)), ["host", "path", "exact", "digest"])
+        votes = (_vote(host.as_py(), html.as_py()) for host, html in zip(*batch.columns))
+        yield pa.RecordBatch.from_pylist(list(filter(None, votes)), _VOTE)
+
+
+def _vote(host: str, html: str) -> dict | None:
+    page = PageOutline(html)
+    if not (best := page.best_container()).score:
+        return None
+    article, path = Article(page, best), best.path()
+    own_text = "\n".join(text for _, text in page.blocks[best.start : best.end])
+    digest, marks = xxhash.xxh3_64_intdigest(own_text.encode()) >> 1, article.marks()
+    fields = host, generalised(path), path, digest, article.sketch() if marks else digest, marks
+    return dict(zip(_VOTE.names, fields))
 
 
-def _extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-    pages = zip(htmls, winners)
-    return pa.array([_article(html.as_py() or "", paths.as_py() or []) for html, paths in pages])
+def _extract(htmls: pa.Array, winners: pa.Array, furniture: pa.Array) -> pa.Array:
+    rows = ([field.as_py() for field in page] for page in zip(htmls, winners, furniture))
+    return pa.array([_article(html or "", paths or [], marks or []) for html, paths, marks in rows])
 
 
-def _article(html: str, winners: list[dict]) -> dict:
+def _article(html: str, winners: list[dict], furniture: list[int]) -> dict:
     page = PageOutline(html)
-    paths = {container: container.path() for container in page.containers}
-    agreed = next(filter(None, (_containers_at(winner, paths) for winner in winners)), [])
-    main = max(agreed, key=attrgetter("score")) if agreed else page.best_container()
-    # An article that is interrupted, say by an advert, goes on in a container just like its first.
-    # Containers without a class are all alike, so for them that says nothing.
-    alike = [container for container, path in paths.items() if path == paths[main]]
-    text = page.text_of(alike if main.names or main.tag == "section" else [main])
-    return {"text": text, "path": generalised(paths[main]), "by_consensus": bool(agreed)}
+    agreed = next(filter(None, (_containers_at(winner, page) for winner in winners)), [])
+    core = max(agreed, key=attrgetter("score")) if agreed else page.best_container()
+    text = Article(page, core, set(furniture)).text
+    return {"text": text, "path": generalised(core.path()), "by_consensus": bool(agreed)}
 
 
-def _containers_at(winner: dict, paths: dict[Element, str]) -> list[Element]:
+def _containers_at(winner: dict, page: PageOutline) -> list[Element]:
     """Those with the winner's exact spelling or, if there are none, with its generalised path."""
-    exact = [container for container, path in paths.items() if path == winner["exact"]]
-    return exact or [each for each, path in paths.items() if generalised(path) == winner["path"]]
+    exact, general = key_of(winner["exact"]), key_of(winner["path"])
+    spelled_so = [each for each in page.containers if each.exact_key == exact]
+    return spelled_so or [each for each in page.containers if each.general_key == general]

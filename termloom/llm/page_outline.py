@@ -1,16 +1,29 @@
-"""Reads one web page, however broken, into blocks of text and the scored containers around them."""
+"""Reads one web page, however broken, into blocks of text and the scored containers around them.
+
+Time and memory grow in proportion to the page, however deeply its elements are nested.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import xxhash
+
+from termloom.llm.furniture import Standing, mentions_article, standing_of
+
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+LISTS = {"dl", "ol", "ul"}
+
 # Elements that may hold a page's article, and the further ones that start a new block of text.
-_CONTAINERS = {"article", "center", "div", "form", "main", "section", "td"}
-_BLOCKS = _CONTAINERS | set(
-    """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1
-    h2 h3 h4 h5 h6 header hgroup legend li menu nav ol p pre summary table tbody tfoot th thead tr
-    ul""".split()
+CONTAINERS = {"article", "center", "div", "form", "main", "section", "td"}
+_BLOCKS = CONTAINERS | HEADINGS | LISTS
+_BLOCKS |= set(
+    """address aside blockquote caption dd details dialog dt fieldset figcaption figure footer
+    header hgroup legend li menu nav p pre summary table tbody tfoot th thead tr""".split()
 )
+_PARAGRAPHS = {"blockquote", "dd", "dt", "li", "p", "pre"}
+_CONTROLS = {"button", "input", "select", "textarea"}
 # Elements without content, and those that frame the whole page whether they are written or not.
 _WITHOUT_CONTENT = set("area base br col embed hr img input link meta source track wbr".split())
 _FRAME = {"html", "head", "body"}
@@ -23,58 +36,63 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements and ARIA roles that are never part of an article.
-_FURNITURE = set(
-    """aside audio button canvas datalist dialog footer header iframe menu nav noscript object
-    script select style svg template textarea title video""".split()
-)
-_FURNITURE_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
-    search""".split()
-)
-# Words in a class or id that suggest the same.
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-# A heading "related-work" or a row "header" is no furniture, and nor is a "comment" in code.
-_NAMED_FREELY = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "thead", "tr"}
-_DEEPEST = 256
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes like "tag-social" or "has-comments" say something about an element, and not what it is.
-_DESCRIPTION = re.compile(r"\b(?:tag|category|has|no|with|without)[-_]\S*")
+_WEIGHTS = {Standing.CONTENT: 1, Standing.DOUBTFUL: 0.5, Standing.REGION: 0.05}
+_SENTENCE_CHARACTERS = 60
 _DIGITS = re.compile(r"\d+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
-    """An element. ``score`` is the unlinked text in it, halved for each container in between."""
+    """An element, whose text is that of the page's blocks from ``start`` to before ``end``.
+
+    ``score`` is the unlinked text in it, halved for each container in between. ``weight`` is what
+    its own names and those around it leave of that. ``dropped`` marks what is surely furniture.
+    """
+
+    score = characters = linked = loosely_linked = paragraphs = controls = own_prose = 0
+    exact_key = general_key = end = 0
+    weight = 1
+    article = None
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None", start: int):
+        self.tag, self.parent, self.start = tag, parent, start
+        self.names = f"{attributes.get('class', '')} {attributes.get('id', '')}".strip()
+        self._spelling = attributes.get("class", "").split() or attributes.get("id", "").split()
         self.block = self if parent is None or tag in _BLOCKS else parent.block
-        self.in_link = "href" in attributes or parent is not None and parent.in_link
-        self.names = sorted(attributes.get("class", "").split() or attributes.get("id", "").split())
-        self.dropped = tag in _FURNITURE or parent is not None and parent.dropped
-        self.suspect = tag == "form"
-        self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
-        if attributes and not self.in_code and tag not in _NAMED_FREELY:
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            words = _WORD.findall(_DESCRIPTION.sub("", names))
-            self.suspect |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-        if attributes:
-            self.dropped |= _is_furniture(attributes) or self.suspect and tag not in _BLOCKS
-        self.central = tag in ("main", "h1")
+        self.in_link, self.in_code = "href" in attributes, tag in ("pre", "code")
+        self.in_article = tag in ("article", "main", "section") or mentions_article(self.names)
+        self.central, self.dropped = tag in ("main", "h1"), False
         self.links = int(tag == "a")
-        self.score = self.characters = self.linked_characters = 0
+        self.outward_links = int("//" in attributes.get("href", ""))
+        if parent:
+            self.in_link |= parent.in_link
+            self.in_code |= parent.in_code
+            self.in_article |= parent.in_article
+            self.dropped = parent.dropped
+            self.article = self if tag == "article" else parent.article
+        # A "comment" in highlighted code is no furniture.
+        names = "" if self.in_code else self.names
+        self.standing = standing_of(tag, attributes, names, self.in_article)
+        self.dropped |= self.standing >= (Standing.FURNITURE if tag in _BLOCKS else Standing.REGION)
+
+    def step(self) -> str:
+        """The tag and classes, like ``div.col-8``."""
+        return ".".join([self.tag, *sorted(self._spelling)]).replace("/", "-")
+
+    def lineage(self) -> Iterator["Element"]:
+        """This block element and those around it, out to the body."""
+        element = self
+        while element:
+            yield element
+            element = element.parent and element.parent.block
 
     def path(self) -> str:
-        """The tags and classes from the body down to here, like ``/div.col-8/article.post``."""
-        step = ".".join([self.tag, *self.names])
-        return f"{self.parent.block.path()}/{step}" if self.parent else ""
+        """The steps from the body down to here, like ``/div.col-8/article.post``."""
+        return "".join(f"/{each.step()}" for each in list(self.lineage())[-2::-1])
+
+    def holds(self, other: "Element") -> bool:
+        """Whether the text of ``other`` lies within this element's."""
+        return self.start <= other.start and other.end <= self.end
 
 
 def generalised(path: str) -> str:
@@ -82,60 +100,52 @@ def generalised(path: str) -> str:
     return _DIGITS.sub("#", path)
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
-    )
+def key_of(path: str, key: int = 0) -> int:
+    """A hash of ``path`` that can be carried on, step by step, from the ``key`` of its start."""
+    for step in path.split("/")[1:]:
+        key = xxhash.xxh3_64_intdigest(step.encode(), key)
+    return key
 
 
 class PageOutline(HTMLParser):
-    """The ``containers`` of a page that are not furniture, the body being the first."""
+    """A page's ``blocks`` of text, and the ``elements`` and ``containers`` not surely furniture.
+
+    All are in page order, and the body is the first element and container.
+    """
 
     def __init__(self, html: str):
         super().__init__()
-        body = Element("body", {}, None)
-        self._elements, self._open, self._open_tags = [body], [body], Counter()
-        self._blocks: list[tuple[Element, str]] = []
+        body = Element("body", {}, None, 0)
+        self.blocks: list[tuple[Element, str]] = []
+        self._all, self._open, self._open_tags = [body], [body], Counter()
         self._pending: list[str] = []
         self._pending_linked = 0
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
         self.close()
         self._end_block()
-        self._score()
-        kept = (element for element in self._elements if not element.dropped)
-        self.containers = [body, *(element for element in kept if element.tag in _CONTAINERS)]
+        for element in self._open:
+            element.end = len(self.blocks)
+        self._sum_up()
+        self.elements = [body, *self._hand_down()]
+        self.containers = [body, *(each for each in self.elements if each.tag in CONTAINERS)]
 
     def best_container(self) -> Element:
         """The container with the highest score, or the article around it. Articles count double."""
-        best = max(self.containers, key=lambda each: each.score * (1 + (each.tag == "article")))
-        element = best
-        while element and element.tag != "article":
-            element = element.parent
-        return element or best
-
-    def text_of(self, containers: list[Element]) -> str:
-        """The blocks within ``containers``, a line each, without any furniture among them."""
-        inside = set(containers)
-        for element in self._elements:
-            if element.parent in inside and not element.dropped:
-                inside.add(element)
-        return "\n".join(text for element, text in self._blocks if element in inside)
+        best = max(self.containers, key=lambda it: it.score * it.weight * (1 + (it is it.article)))
+        return best.article or best
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
+        self._open[-1].controls += tag in _CONTROLS
         if tag in _WITHOUT_CONTENT or tag in _FRAME:
             return
         if tag in _BLOCKS:
             while (inner := self._open[-1].block.tag) == "p" or inner in _CLOSES.get(tag, ()):
                 self.handle_endtag(inner)
-        if len(self._open) > _DEEPEST:
-            self.handle_endtag(self._open[-1].tag)
-        element = Element(tag, {name: value or "" for name, value in attrs}, self._open[-1])
-        self._elements.append(element)
+        attributes = {name: value or "" for name, value in attrs}
+        element = Element(tag, attributes, self._open[-1], len(self.blocks))
+        self._all.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -144,7 +154,9 @@ class PageOutline(HTMLParser):
             self._end_block()
         wanted = self._open_tags[tag] - 1
         while self._open_tags[tag] > wanted >= 0:
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            closed.end = len(self.blocks)
+            self._open_tags[closed.tag] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].dropped:
@@ -158,30 +170,59 @@ class PageOutline(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             element = self._open[-1].block
-            self._blocks.append((element, text))
-            printed = len(text) - text.count(" ")
+            self.blocks.append((element, text))
+            printed, is_paragraph = len(text) - text.count(" "), element.tag in _PARAGRAPHS
             element.characters += printed
-            element.linked_characters += self._pending_linked
+            element.linked += self._pending_linked
+            element.loosely_linked += 0 if is_paragraph else self._pending_linked
+            element.paragraphs += is_paragraph and printed > self._pending_linked
             element.score += printed - self._pending_linked
+            if element.article and element.tag not in HEADINGS:
+                element.article.own_prose += printed
         self._pending, self._pending_linked = [], 0
 
-    def _score(self) -> None:
-        """Pass sums up from the innermost elements, and settle which ones are furniture.
-
-        A form or a name like "sidebar-left" is forgiven if the element holds the headline and most
-        of the page.
-        """
-        half_page = sum(element.characters for element in self._elements) / 2
-        for element in self._elements[:0:-1]:
+    def _sum_up(self) -> None:
+        """Pass sums up from the innermost elements, and settle which ones are furniture."""
+        half_page = sum(element.characters for element in self._all) / 2
+        for element in self._all[:0:-1]:
             parent = element.parent
-            wraps_page = element.central and element.characters > half_page
-            is_menu = element.links > 2 and element.linked_characters > 0.8 * element.characters
-            element.dropped |= element.suspect and not wraps_page or is_menu and element.tag != "p"
+            if element.central and element.characters > half_page and element.tag != "header":
+                element.standing = Standing.CONTENT
+            element.dropped |= _is_furniture_by_content(element)
             parent.central |= element.central
             parent.characters += element.characters
+            parent.controls += element.controls
             if not element.dropped:
+                parent.paragraphs += element.paragraphs
+            if not element.dropped and element.standing < Standing.REGION:
                 parent.links += element.links
-                parent.linked_characters += element.linked_characters
-                parent.score += element.score / (2 if element.tag in _CONTAINERS else 1)
-        for element in self._elements[1:]:
+                parent.outward_links += element.outward_links
+                parent.linked += element.linked
+                parent.loosely_linked += element.loosely_linked
+                passed = _WEIGHTS[element.standing] / (2 if element.tag in CONTAINERS else 1)
+                parent.score += element.score * passed
+
+    def _hand_down(self) -> Iterator[Element]:
+        for element in self._all[1:]:
             element.dropped |= element.parent.dropped
+            if element is element.block and not element.dropped:
+                outer, step = element.parent.block, f"/{element.step()}"
+                element.weight = min(outer.weight, _WEIGHTS[element.standing])
+                element.exact_key = key_of(step, outer.exact_key)
+                element.general_key = key_of(generalised(step), outer.general_key)
+                yield element
+
+
+def _is_furniture_by_content(element: Element) -> bool:
+    if element.links > 2 and element.loosely_linked > 0.8 * element.characters:
+        return True
+    # An article within one that has text of its own is a comment on it.
+    if element.tag == "article" and (outer := element.parent.article) and outer.own_prose:
+        return not (element.central and element.characters > outer.own_prose)
+    if element.standing is Standing.DOUBTFUL:
+        has_prose = element.paragraphs or element.score >= _SENTENCE_CHARACTERS
+        is_widget = element.controls or element.linked > element.characters / 2
+        return not (has_prose or element.tag == "section") or is_widget and element.paragraphs < 2
+    if element.standing is Standing.REGION:
+        return element.paragraphs < 2
+    return element.standing is Standing.EXTRA

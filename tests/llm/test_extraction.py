@@ -2,6 +2,8 @@
 
 import html
 import re
+from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 
 from termloom.llm import queries
 from termloom.llm.extraction import extract_articles, winning_paths
+from termloom.llm.page_article import Article
 from termloom.llm.page_outline import PageOutline
 from tests.llm.support import by_id, prose, sample_table, with_clashes
 from tests.support import bag, frame
@@ -19,9 +22,13 @@ def pages(spark, rows):
     return with_clashes(table.repartition(2), "host", "text", "path", "winners")
 
 
+def texts_of(spark, rows):
+    return dict(extract_articles(pages(spark, rows)).select("page_id", "text").collect())
+
+
 def main_text(markup):
     page = PageOutline(markup)
-    return page.text_of([page.best_container()])
+    return Article(page, page.best_container()).text
 
 
 def test_everything_but_the_article_is_left_out():
@@ -52,6 +59,12 @@ def test_no_markup_is_too_broken(fragments):
     main_text("".join(fragments))
 
 
+@pytest.mark.parametrize("depth", [3, 250, 300, 30_000])
+def test_furniture_goes_at_any_depth(depth):
+    inner = "<nav><ul><li>Home</li></ul>menu</nav><p>text</p>"
+    assert main_text(f"<article>{'<div>' * depth}{inner}{'</div>' * depth}<p>end") == "text\nend"
+
+
 def test_very_deep_and_very_long_pages():
     assert main_text("<article>" + "<div><b>x" * 3000).count("x") == 3000
     assert main_text(f"<p>&#{'9' * 9000};") == "�"
@@ -82,6 +95,82 @@ def test_the_host_outvotes_a_misleading_page(spark, request, plan):
     assert [n for n, row in found.items() if not row.by_consensus] == [15]
 
 
+# In each layout the numbered fields are the article's blocks, and all other text is furniture.
+LAYOUTS = [
+    "<article><header><h1>{0}</h1><p>{1}</p></header><p>{2}</p><footer>Tags</footer></article>",
+    '<main><h1>{0}</h1><div class="lead">{1}</div><div class="body"><p>{2}</div></main>',
+    '<div><h1>{0}</h1><div class="a"><div class="b"><p>{1}</div><div class="c">{2}</div></div>'
+    "</div>",
+    '<div class="x"><h2>{0}</h2><div class="lead">{1}</div><div class="body"><p>{2}</div></div>',
+    '<h1>Site</h1><div class="content-sidebar-wrap"><p>{0}<p>{1}<p>{2}<aside>More</aside></div>',
+    '<h1>Site</h1><div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article>'
+    '<div class="sidebar"><p>About us<p>Our {other}</div></div>',
+    '<h1>{0}</h1><article class="comment-piece"><p>{1}<p>{2}</article>',
+    '<article><h1>{0}</h1><section id="social-policy"><p>{1}</section><p>{2}</p>'
+    '<div class="social-links">Follow</div><div class="share-via-mail"><a href=m>Mail</a>'
+    "</article>",
+    '<article><h1>{0}</h1><p><span class="share-price">{1}</span><i class="ad">Buy</i>'
+    "<p>{2}</article>",
+    '<article><p>{2}<ul><li><a href="/a">{3}</a><li><a href="/b">{4}</a><li><a href="/c">{5}</a>'
+    "</ul></article>",
+    "<article><h1>{0}</h1><p>{1}</p><article><p>{other}</article></article>",
+    "<article><h1>{0}</h1><article><p>{1}</article><article><p>{2}</article></article>",
+    '<div class="post"><header class="entry-header"><h2>{0}</h2></header>'
+    '<div class="entry-content"><p>{1}<p>{2}</div><div id="comments"><p>{other}</div></div>',
+    '<div class="widget Blog"><h3>{0}</h3><p>{1}<p>{2}</div>',
+    '<div id="page"><h1 class="site-title">Site</h1><div class="text"><p>{1}<p>{2}</div></div>',
+]
+AROUND = """<header><h1>Gazette</h1></header><ul><li><a href=/1>One</a><li><a href=/2>Two</a>
+    <li><a href=/3>Three</a></ul><div class="cookie-notice"><p>We use cookies</div>{}
+    <div class="sidebar"><p>Popular</div><footer>Imprint</footer>"""
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 6])
+def test_common_layouts_give_the_whole_article(spark, pages_per_host):
+    rows, expected = [], {}
+    for host, layout in enumerate(LAYOUTS):
+        for page_id in range(host * 100, host * 100 + pages_per_host):
+            blocks = [prose(f"{page_id} {n}", size) for n, size in enumerate([4, 9, 60, 2, 2, 2])]
+            markup = AROUND.format(layout.format(*blocks, other=prose(page_id, 200)))
+            rows.append((page_id, f"//h{host}/{page_id}", markup))
+            expected[page_id] = "\n".join(blocks[int(n)] for n in re.findall(r"{(\d)}", layout))
+    assert texts_of(spark, rows) == expected
+
+
+def test_what_a_host_repeats_within_its_articles_is_furniture(spark):
+    layout = (
+        '<div><h1>Gazette</h1><div class="text"><h2 class="part">Method</h2><p>{}</p>'
+        '<div class="box">{}</div><div class="box">Support our work</div></div></div>'
+    )
+    rows = [(n, "//busy/", layout.format(prose(n, 90), f"fact {n}")) for n in range(5)]
+    rows += [(n, "//revised/", layout.format(f"{prose(9, 400)} {n}", "fact")) for n in range(5, 10)]
+    found = by_id(extract_articles(pages(spark, rows)))
+    assert all(found[n].text == f"Method\n{prose(n, 90)}\nfact {n}" for n in range(5))
+    assert all("\nfact\n" in found[n].text for n in range(5, 10))
+
+
+def test_the_vote_against_a_plain_count(spark):
+    random, boxes = Random(5), {}
+    for page_id in range(300):
+        names = random.sample("abcdef", random.randint(1, 4))
+        texts = (prose(random.randrange(9), 10 * 4**rank) for rank in range(len(names)))
+        boxes[page_id, f"h{random.randrange(30) ** 2 // 30}"] = dict(sorted(zip(names, texts)))
+
+    def longest(page):
+        return max(page.items(), key=lambda box: len(box[1]))
+
+    ballots = {(host, *longest(page)) for (_, host), page in boxes.items()}
+    rows, expected = [], {}
+    for (page_id, host), page in boxes.items():
+        votes = Counter(name for voter, name, _ in ballots if voter == host)
+        leaders = sorted(votes, key=lambda name: (-votes[name], name))[:4]
+        winners = (name for name in leaders if votes[name] >= max(2, votes[leaders[0]] / 5))
+        expected[page_id] = next((page[name] for name in winners if name in page), longest(page)[1])
+        markup = "".join(f"<div class={name}{page_id}>{text}</div>" for name, text in page.items())
+        rows.append((page_id, f"//{host}/", markup))
+    assert texts_of(spark, rows) == expected
+
+
 def test_layouts_without_telling_names(spark):
     cells = "<table><tr><td>left<td>the story itself<td>right</table>"
     chatter = "<div><article>the story itself</article></div><div>somebody's longer reply</div>"
