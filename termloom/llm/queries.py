@@ -34,7 +34,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that never saw a label of the ``held_out`` fifth."""
+    """Every document's toxicity, by a model that never saw a label of the ``held_out`` fifth.
+
+    A document with conflicting labels counts as toxic.
+    """
     docs, held_out = tables.read(spark, data_dir, "documents"), _in_fold(0, 5)
     labels = tables.read(spark, data_dir, "labels").where(~held_out)
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))

@@ -1,99 +1,151 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and a few landmarks.
+"""A gap-weighted subsequence kernel (Lodhi et al., 2002) that runs across word boundaries.
 
-Two words are alike if they have many subsequences of three characters in common, the ends of a word
-counting as characters. A subsequence weighs less for each character that it skips, so "idiiot" and
-"idxiot" are still close to "idiot".
+It compares windows, which are runs of one or more words. A window's features are the subsequences
+of its letters, of any length, that reach from its first word to its last. A subsequence may take up
+to two liberties, and each lowers its weight:
+
+* skipping a letter, as "idiot" does in "idxiot";
+* spanning several words, however many, as in "idi ot" and "i.d.i.o.t";
+* or else beginning, or ending, inside its word, as in "youidiot".
+
+Subsequences of under four letters may only span words. From four letters to ten, each one doubles
+the weight, since short subsequences are shared by chance. The kernel of two windows sums the
+products of their weights over all subsequences that they share.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
 
-from termloom.llm.batches import code_points, extend_hashes, letter_runs, word_runs
-from termloom.llm.ragged import ranges
+from termloom.llm.letters import Letters
+from termloom.llm.ragged import owners_of
 
-ORDER = 3
-DECAY = 0.8
-MOST_SKIPPED = 3
-DEGREE = 4
+LIBERTIES = 2
+SHORTEST_LOOSE = 4
+FULL_LENGTH = 10
+SKIP_DECAY, GAP_DECAY, EDGE_DECAY = 0.8, 0.7, 0.7
 
-_NEGLIGIBLE = 0.03
+_STARTS_AT_ONCE = 1 << 16
 
-# A subsequence is sorted as one integer: the number of its word, its hash and how much it skips.
-_HASH_BITS = 40
-_SKIP_BITS = 3
 
+@lru_cache(maxsize=1 << 13)
+def subsequences(window: str) -> Counter[str]:
+    """The features of one window, whose words are joined by single spaces."""
+    letters, gapped, found = window.replace(" ", ""), " " in window, Counter()
+    for start, end in combinations(range(len(letters) + 1), 2):
+        edges = (start > 0) + (end < len(letters))
+        for n_skipped in range(LIBERTIES - edges + 1):
+            if weight := _weight(end - start - n_skipped, n_skipped, edges, gapped):
+                for skipped in combinations(range(start + 1, end - 1), n_skipped):
+                    pieces = zip([start - 1, *skipped], [*skipped, end])
+                    found["".join(letters[after + 1 : stop] for after, stop in pieces)] += weight
+    return found
 
-class Similarities(NamedTuple):
-    """A sparse matrix of kernel values, in the order of the words."""
 
-    words: np.ndarray
-    landmarks: np.ndarray
-    values: np.ndarray
+def _weight(length: int, n_skipped: int, edges: np.ndarray | int, gapped: np.ndarray | bool):
+    """That of one occurrence of a subsequence; zero if it takes too many liberties."""
+    spare = (LIBERTIES - gapped) * (length >= SHORTEST_LOOSE)
+    allowed = (n_skipped + edges <= spare) & (edges * gapped == 0)
+    worth = 2 ** max(min(length, FULL_LENGTH) - SHORTEST_LOOSE, 0)
+    return allowed * worth * SKIP_DECAY**n_skipped * EDGE_DECAY**edges * GAP_DECAY**gapped
 
 
 class SubsequenceKernel:
-    """The cosine of subsequence weights, raised to ``DEGREE`` so that only close words count."""
+    """The kernel between any windows and the windows ``landmarks``."""
 
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
-        owners, hashes, weights = _subsequences(landmarks)
-        by_hash = np.argsort(hashes)
-        self._owners, self._weights = owners[by_hash], weights[by_hash]
-        beyond_all = 1 << _HASH_BITS
-        self._hashes, self._starts, self._counts = np.unique(
-            np.append(hashes[by_hash], beyond_all), return_index=True, return_counts=True
-        )
-
-    def matrix(self, words: list[str]) -> np.ndarray:
-        """Words x landmarks, summed through an inverted index of the landmarks' subsequences."""
-        owners, hashes, weights = _subsequences(words)
-        at = np.searchsorted(self._hashes, hashes)
-        shared = np.flatnonzero(self._hashes[at] == hashes)
-        counts = self._counts[at[shared]]
-        entries = ranges(self._starts[at[shared]], counts)
-        shape = len(words), len(self.landmarks)
-        cells = np.repeat(owners[shared] * shape[1], counts) + self._owners[entries]
-        products = np.repeat(weights[shared], counts) * self._weights[entries]
-        cosines = np.bincount(cells, products, shape[0] * shape[1]).astype(np.float32)
-        return np.prod(np.broadcast_to(cosines, (DEGREE, len(cosines))), axis=0).reshape(shape)
-
-    def similarities(self, words: list[str]) -> Similarities:
-        """The values that are not negligible, going by the lower-cased letters of ``words``."""
-        runs, word_of_run = letter_runs(words)
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
-        for some in word_runs(runs):
-            values = self.matrix(runs[some])
-            rows, columns = np.divmod(np.flatnonzero(values > _NEGLIGIBLE), values.shape[1])
-            found.append((word_of_run[some][rows], columns, values[rows, columns]))
-        return Similarities(*map(np.concatenate, zip(*found)))
+        self._holders = defaultdict(list)
+        for number, landmark in enumerate(landmarks):
+            for subsequence, weight in subsequences(landmark).items():
+                self._holders[subsequence].append((number, weight))
+
+    def matrix(self, windows: list[str]) -> np.ndarray:
+        """Windows x landmarks."""
+        values = np.zeros((len(windows), len(self.landmarks)))
+        for row, window in zip(values, windows):
+            for subsequence, weight in subsequences(window).items():
+                for landmark, other in self._holders.get(subsequence, ()):
+                    row[landmark] += weight * other
+        return values
 
     def nystrom_map(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix.
 
         It takes kernel values to features whose inner products approximate the kernel.
         """
-        strengths, axes = np.linalg.eigh(self.matrix(self.landmarks).astype(float))
-        kept = strengths > 1e-4
+        strengths, axes = np.linalg.eigh(self.matrix(self.landmarks))
+        kept = strengths > 1e-6
         return axes[:, kept] / np.sqrt(strengths[kept])
 
-
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, hash and weight of each word's distinct subsequences, scaled to unit length."""
-    points, word_of = code_points(words)
-    packed = []
-    for steps in combinations(range(1, ORDER + MOST_SKIPPED), ORDER - 1):
-        span = steps[-1]
-        starts = np.flatnonzero(word_of[:-span] == word_of[span:])
-        hashes = 0
-        for step in (0, *steps):
-            hashes = extend_hashes(hashes, points[starts + step])
-        hashes = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-        packed.append((word_of[starts] << _HASH_BITS | hashes) << _SKIP_BITS | span + 1 - ORDER)
-    packed = np.sort(np.concatenate(packed))
-    keys, skipped = packed >> _SKIP_BITS, packed & (1 << _SKIP_BITS) - 1
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    weights = np.add.reduceat((DECAY ** np.arange(MOST_SKIPPED + 1))[skipped], firsts)
-    owners, hashes = keys[firsts] >> _HASH_BITS, keys[firsts] & (1 << _HASH_BITS) - 1
-    return owners, hashes, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    def expansion(self, weights: np.ndarray) -> "Expansion":
+        """The function that sums a window's kernel values times the landmarks' ``weights``."""
+        holders = self._holders.items()
+        return Expansion({key: sum(weights[at] * own for at, own in held) for key, held in holders})
+
+
+class Expansion:
+    """A weighted sum of subsequence features, taken over all windows of many texts at once.
+
+    The subsequences lie in a trie, which is entered at every letter. A node is the offset of its
+    row in ``_children``, and node 0 stands for a dead end.
+    """
+
+    def __init__(self, coefficients: dict[str, float]):
+        alphabet = sorted(set(map(ord, "".join(coefficients))))
+        self._codes = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        self._codes[alphabet] = np.arange(1, len(alphabet) + 1)
+        self._root = len(alphabet) + 1
+        prefixes = {key[:end] for key in ["", *coefficients] for end in range(len(key) + 1)}
+        nodes = {key: at * self._root for at, key in enumerate(sorted(prefixes, key=len), 1)}
+        self._children = np.zeros((len(nodes) + 1) * self._root, np.int32)
+        self._coefficients = np.zeros(len(nodes) + 1)
+        for key in prefixes - {""}:
+            self._children[nodes[key[:-1]] + self._codes[ord(key[-1])]] = nodes[key]
+            self._coefficients[nodes[key] // self._root] = coefficients.get(key, 0)
+        self._lengths = set(map(len, coefficients))
+
+    def __call__(self, letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, last word and sum of each window that has any of the subsequences."""
+        codes = np.pad(self._codes.take(letters.points, mode="clip"), (0, LIBERTIES + 1))
+        word_of = owners_of(np.diff(letters.offsets))
+        widest = max(self._lengths, default=0) + LIBERTIES
+        windows, parts = [np.empty(0, int)], [np.empty(0)]
+        for at in range(0, len(word_of), _STARTS_AT_ONCE):
+            starts = np.arange(at, min(at + _STARTS_AT_ONCE, len(word_of)))
+            opens = letters.offsets[word_of[starts]] == starts
+            for inside, some in enumerate([starts[opens], starts[~opens]]):
+                for found, length, n_skipped, values in self._walk(codes, some, LIBERTIES - inside):
+                    ends = found + length + n_skipped
+                    first, last = word_of[found], word_of[ends - 1]
+                    edges = inside + (ends < letters.offsets[last + 1])
+                    values *= _weight(length, n_skipped, edges, first < last)
+                    real = (values != 0) & (letters.texts[first] == letters.texts[last])
+                    windows.append((first * widest + last - first)[real])
+                    parts.append(values[real])
+        windows, window_of = np.unique(np.concatenate(windows), return_inverse=True)
+        first, further = np.divmod(windows, widest)
+        return first, first + further, np.bincount(window_of, np.concatenate(parts))
+
+    def _walk(self, codes: np.ndarray, starts: np.ndarray, most_skipped: int) -> Iterator[tuple]:
+        """The starts, length, skipped letters and coefficients of the subsequences that occur."""
+        fronts, length = {0: self._step(codes, starts, self._root)}, 1
+        while fronts:
+            onward = defaultdict(list)
+            for n_skipped, (starts, nodes) in fronts.items():
+                if length in self._lengths:
+                    values = self._coefficients.take(nodes // self._root)
+                    if len(complete := np.flatnonzero(values)):
+                        yield starts[complete], length, n_skipped, values[complete]
+                for skips in range(n_skipped, most_skipped + 1) if len(starts) else ():
+                    onward[skips].append(self._step(codes[length + skips :], starts, nodes))
+            fronts = {n: tuple(map(np.concatenate, zip(*parts))) for n, parts in onward.items()}
+            length += 1
+
+    def _step(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray | int) -> tuple:
+        children = self._children.take(nodes + codes.take(starts))
+        alive = np.flatnonzero(children != 0)
+        return starts.take(alive), children.take(alive)

@@ -1,39 +1,45 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
-The machine classifies sentences. The kernel of two sentences is the sum of the subsequence kernel
-over their pairs of words, and is approximated by the Nyström method from landmark words. A
-sentence's margin is thus a sum over its words, and each distinct word is compared only once.
+The machine judges every window of words by the kernel of :mod:`~termloom.llm.string_kernel`, which
+is approximated by the Nyström method, and a sentence is as toxic as the worst window that starts in
+it. The landmarks are words and stems that mark toxic texts, disguises of those, and the clean
+windows that come closest to them. No sentence or word is ever cut.
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import WordMemo, letter_runs, split_words, text_function
-from termloom.llm.ragged import offsets_of, owners_of, ranges, reduce_lists
+from termloom.llm.batches import text_function, text_slices
+from termloom.llm.letters import Letters, read_letters
 from termloom.llm.sampling import labelled_sample
-from termloom.llm.string_kernel import Similarities, SubsequenceKernel
+from termloom.llm.string_kernel import SHORTEST_LOOSE, SubsequenceKernel
+from termloom.llm.toxic_stems import Stem, toxic_stems
 
-_LONGEST_SENTENCE = 32
-_REFITS = 5
-_WITNESSES_PER_TEXT = 3
-_FOREIGN_LETTER = "*"
+_REFITS = 3
+_NEGATIVES_PER_REFIT = 1000
 _NEWTON_STEPS = 30
+_NEAR_THE_BOUNDARY = -0.5
+_SURE_MARGIN = 0.75
+
+# A clean window is surely clean, whereas a toxic text may be toxic for some other reason.
+_CLEAN_WEIGHT = 4
 
-# A word's association is the root of its toxic texts, less the root of thrice those due to chance.
-_LEAST_ASSOCIATION = 1.4
-_COVERED_WEIGHT = 0.7
-_LEAST_GAIN = 0.2
+# Stands for any letter in a disguise. No text has it, as it is not a letter.
+_FOREIGN_LETTER = "*"
+_SHORTEST_MASKED = 7
+_DISGUISES_OF_A_KIND = 32
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel values with ``landmarks`` times ``weights``.
+    """A window's margin is ``bias`` plus its kernel values with ``landmarks`` times ``weights``.
 
     ``calibration`` holds the logistic coefficients that turn a text's margins into a probability.
     """
@@ -41,209 +47,151 @@ class ToxicityModel:
     landmarks: list[str]
     weights: np.ndarray
     bias: float
-    calibration: np.ndarray
+    calibration: np.ndarray | None = None
 
 
 def fit_toxicity(
-    examples: DataFrame, n_landmarks: int = 256, cost: float = 4.0, sample_bytes: int = 6 << 20
+    examples: DataFrame,
+    n_landmarks: int = 384,
+    cost: float = 0.5,
+    sample_bytes: int = 6 << 20,
+    landmark_letters: int = 32,
 ) -> ToxicityModel:
     """Learn from ``(text, label)`` rows, at most ``sample_bytes`` of distinct texts for each label.
 
-    A text may be one sentence or a whole document. All sentences of a text labelled 0 are clean. A
-    text labelled 1 has at least one toxic sentence, and training alternates between fitting the
-    machine and giving that label to the sentences it finds worst (Andrews, Tsochantaridis and
-    Hofmann, 2002). Rows with any other label or a null text are ignored. If no word marks the
-    toxic texts, as when there are none, the model has no landmarks and ignores what texts say.
+    A text may be one sentence or a whole document. All windows of a text labelled 0 are clean, and
+    training keeps adding those that the machine gets wrong. In a text labelled 1, the label goes to
+    the words whose stems mark such texts, and to their disguises. Only windows of up to
+    ``landmark_letters`` are trained on or become landmarks.
+
+    Rows with any other label or a null text are ignored, and a text with both labels counts on both
+    sides. If no word marks the toxic texts, as when the table is empty, the model has no landmarks
+    and ignores what texts say.
     """
     labelled = examples.select(F.col("label").cast("int"), "text").where("label IN (0, 1)")
-    return _fit(labelled_sample(labelled, sample_bytes, _closed_up), n_landmarks, cost)
+    return _fit(labelled_sample(labelled, sample_bytes), n_landmarks, cost, landmark_letters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, n_toxic_sentences)`` for every row of ``docs``, from its whole ``text``.
 
-    ``score`` is the probability of the label 1. Case and anything but letters are ignored within a
-    word, and letters that stand apart, "l i k e  s o", are read as one word. A null text scores as
-    an empty one, and repeated rows each get a result.
+    ``score`` is the probability of the label 1. Case is ignored, and an insult is also found with
+    up to two letters put in, broken up by anything but letters, or run together with other words.
+    A null text scores as an empty one. Repeated rows each get a result, other columns are ignored,
+    and an empty table gives an empty result.
     """
     result = "score double, n_toxic_sentences long"
     score = text_function(docs.sparkSession, lambda: _Scorer(model), result)
-    return docs.select("doc_id", score(_closed_up("text")).alias("it")).select("doc_id", "it.*")
-
+    return docs.select("doc_id", score("text").alias("it")).select("doc_id", "it.*")
 
-def _closed_up(text: str) -> Column:
-    """``text`` without the space between any two lone letters."""
-    return F.regexp_replace(text, r" (?=\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L} )", "")
 
+def _fit(sample: pa.Table, n_landmarks: int, cost: float, longest: int) -> ToxicityModel:
+    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+    model = ToxicityModel([], np.empty(0), -1.0)
+    if stems := toxic_stems(texts, toxic, n_landmarks // 6, longest):
+        clean = list(map(read_letters, text_slices(texts.filter(~toxic))))
+        model = _train(stems, clean, n_landmarks, cost, longest)
 
-class _Sentences(NamedTuple):
-    """``bounds`` cut the word numbers ``codes`` into sentences, and ``texts`` cut the sentences."""
+    # A decisive word makes a toxic sentence all by itself.
+    alone = [word for stem in stems if stem.decisive for word in stem.forms.elements()]
+    texts = pa.concat_arrays([texts, pa.array(alone, texts.type)])
+    toxic, scorer = np.append(toxic, np.ones(len(alone), bool)), _Scorer(model)
+    evidence = np.vstack([scorer.evidence(some)[0] for some in [texts[:0], *text_slices(texts)]])
+    return replace(model, calibration=_fit_logistic(evidence, toxic))
 
-    words: list[str]
-    codes: np.ndarray
-    bounds: np.ndarray
-    texts: np.ndarray
-
-    def sums(self, by_word: np.ndarray) -> np.ndarray:
-        """For each sentence the sum over its words, a word repeated at once counting only once."""
-        return reduce_lists(np.add, by_word[self.codes] * self.counted(), self.bounds)
-
-    def counted(self) -> np.ndarray:
-        differs = np.diff(self.codes, prepend=-1) != 0
-        differs[self.bounds[:-1]] = True
-        return differs
 
+def _train(
+    stems: list[Stem], clean: list[Letters], n_landmarks: int, cost: float, longest: int
+) -> ToxicityModel:
+    """Fit the machine, again and again with the clean windows that come near its boundary.
 
-def _split_sentences(texts: pa.Array) -> _Sentences:
-    """A sentence ends with its line, at a full stop or the like, or when it grows too long."""
-    lines = pc.split_pattern(texts, "\n")
-    words = split_words(lines.flatten())
-    closes = np.array([word.endswith((".", "!", "?")) for word in words.distinct], bool)
-    bounds = np.union1d(words.offsets, np.flatnonzero(closes[words.codes]) + 1)
-    n_parts = (np.diff(bounds) - 1) // _LONGEST_SENTENCE + 1
-    steps = ranges(np.zeros_like(n_parts), n_parts) * _LONGEST_SENTENCE
-    bounds = np.append(np.repeat(bounds[:-1], n_parts) + steps, bounds[-1])
-    text_starts = words.offsets[offsets_of(lines.value_lengths().to_numpy())]
-    return _Sentences(words.distinct, words.codes, bounds, np.searchsorted(bounds, text_starts))
+    A word with two foreign letters in its middle shares little but that whole word with any window,
+    so as a landmark it lets the machine weigh the word apart from its fragments.
+    """
+    landmarks, positives, negatives = [], Counter(), Counter()
+    for stem in stems:
+        for form, n_texts in stem.forms.items():
+            positives[form[:longest]] += n_texts
+        word = max(stem.forms, key=stem.forms.get)[:longest]
+        landmarks += [word, *(_put_in(it, [len(it) // 2] * 2) for it in (word, stem.letters))]
+        for spellings in _disguises(word) if stem.decisive else ():
+            positives.update(dict.fromkeys(spellings, positives[word] / len(spellings)))
+        if word == stem.letters and stem.decisive:
+            negatives.update(_fragments(word))
+
+    landmarks = list(dict.fromkeys([*landmarks, *negatives]))[: n_landmarks * 3 // 4]
+    # The empty window stands for the many clean ones that are nothing like a landmark.
+    negatives[""] = positives.total()
+    model = _fit_machine(landmarks, positives, negatives, cost)
+    for refits_left in range(_REFITS, 0, -1):
+        scorer = _Scorer(model)
+        near = sum((scorer.suspicious_windows(some, longest) for some in clean), Counter())
+        if not (new := [window for window, _ in near.most_common() if window not in negatives]):
+            break
+        negatives.update({it: _CLEAN_WEIGHT * near[it] for it in new[:_NEGATIVES_PER_REFIT]})
+        landmarks = landmarks + new[: (n_landmarks - len(landmarks)) // refits_left]
+        model = _fit_machine(landmarks, positives, negatives, cost)
+    return model
 
 
-def _fit(sample: pa.Table, n_landmarks: int, cost: float) -> ToxicityModel:
-    toxic = sample["label"].to_numpy() == 1
-    sentences = _split_sentences(sample["text"].combine_chunks())
+def _disguises(word: str) -> list[list[str]]:
+    """The spellings of ``word`` by kind, which teach the machine how far an insult reaches."""
+    inner = range(1, len(word))
+    kinds = [[_put_in(word, [at], " ") for at in inner]]
+    if len(word) >= SHORTEST_LOOSE:
+        for count in (1, 2):
+            choices = combinations_with_replacement(range(len(word) + 1), count)
+            kinds.append([_put_in(word, places) for places in choices])
+    if len(word) >= _SHORTEST_MASKED:
+        kinds.append([f"{word[:at]} {word[at + 1 :]}" for at in inner[:-1]])
+    return [kind[:: len(kind) // _DISGUISES_OF_A_KIND + 1] for kind in kinds if kind]
 
-    landmarks, strengths = _choose_landmarks(sentences, toxic, n_landmarks)
-    weights, bias, margins = strengths, -1.0, np.full(len(sentences.bounds) - 1, -1.0)
-    if landmarks:
-        kernel = SubsequenceKernel(landmarks)
-        weights, bias, margins = _train(kernel, strengths, sentences, toxic, cost)
-    calibration = _fit_logistic(_evidence(margins, sentences.texts), toxic)
-    return ToxicityModel(landmarks, weights, bias, calibration)
 
+def _fragments(word: str) -> list[str]:
+    """Parts that are other words: a short word less one letter, and the ends of a long one."""
+    if len(word) < _SHORTEST_MASKED:
+        return [word[:at] + word[at + 1 :] for at in range(len(word)) if len(word) > SHORTEST_LOOSE]
+    return [end for n in range(SHORTEST_LOOSE, len(word) - 2) for end in (word[:n], word[-n:])]
 
-def _choose_landmarks(
-    sentences: _Sentences, toxic: np.ndarray, n_landmarks: int
-) -> tuple[list[str], np.ndarray]:
-    """The words that best tell toxic texts from clean ones, and how well each does.
 
-    A text counts less for every chosen word that it holds, so that a group of near copies cannot
-    claim all landmarks with words that it merely happens to use.
-    """
-    runs, word_of_run = letter_runs(sentences.words)
-    spellings = pa.array(["", *runs], pa.large_string()).dictionary_encode()
-    spelling_of = np.zeros(len(sentences.words), np.int64)
-    spelling_of[word_of_run] = spellings.indices.to_numpy()[1:]
-    text_of = owners_of(np.diff(sentences.bounds[sentences.texts]))
-    n_spellings = len(spellings.dictionary)
-    pairs = np.sort(text_of * n_spellings + spelling_of[sentences.codes])
-    texts, used = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_spellings)
-
-    in_toxic = np.bincount(used[toxic[texts]], minlength=n_spellings)
-    in_clean = np.bincount(used, minlength=n_spellings) - in_toxic
-    expected = in_clean * in_toxic.sum() / max(in_clean.sum(), 1)
-    association = np.sqrt(in_toxic) - np.sqrt(3 * expected)
-    telling = toxic[texts] & (association[used] >= _LEAST_ASSOCIATION) & (used > 0)
-    candidates, used = np.unique(used[telling], return_inverse=True)
-    texts, per_text = texts[telling], association[candidates] / in_toxic[candidates]
-
-    landmarks, strengths, text_weights = [], [], np.ones(len(toxic))
-    for _ in range(min(n_landmarks, len(candidates))):
-        gains = per_text * np.bincount(used, text_weights[texts])
-        best = gains.argmax()
-        if gains[best] < _LEAST_GAIN:
-            break
-        landmarks.append(spellings.dictionary[candidates[best]].as_py())
-        strengths.append(gains[best])
-        text_weights[texts[used == best]] *= _COVERED_WEIGHT
-        per_text[best] = -1
-    return landmarks, np.array(strengths)
+def _put_in(word: str, places: Sequence[int], filler: str = _FOREIGN_LETTER) -> str:
+    return filler.join(word[start:end] for start, end in pairwise([0, *places, len(word)]))
 
 
-def _train(
-    kernel: SubsequenceKernel,
-    weights: np.ndarray,
-    sentences: _Sentences,
-    toxic: np.ndarray,
-    cost: float,
-) -> tuple[np.ndarray, float, np.ndarray]:
-    """The landmarks' weights, the bias and all sentences' margins, starting from ``weights``."""
-    similar, to_features = kernel.similarities(sentences.words), kernel.nystrom_map()
-    text_of = owners_of(np.diff(sentences.texts))
-    in_toxic, bias = toxic[text_of], -1.0
-
-    def margins_now() -> np.ndarray:
-        parts = similar.values * weights[similar.landmarks]
-        return sentences.sums(np.bincount(similar.words, parts, len(sentences.words))) + bias
-
-    hard = np.zeros(len(text_of), bool)
-    disguised = np.empty((0, len(weights)))
-    for _ in range(_REFITS):
-        margins = margins_now()
-        rank = np.empty(len(margins), int)
-        rank[np.lexsort((-margins, text_of))] = np.arange(len(margins)) - sentences.texts[text_of]
-        witnesses = in_toxic & ((rank == 0) | (rank < _WITNESSES_PER_TEXT) & (margins > 0))
-        # Clean sentences far from the boundary have no say, so each text adds only its worst.
-        hard = ~in_toxic & ((rank == 0) | hard & (margins > -1.1))
-        chosen = np.flatnonzero(witnesses | hard)
-        values = np.vstack([_sentence_values(sentences, chosen, similar, len(weights)), disguised])
-        signs = np.append(np.where(in_toxic[chosen], 1, -1), np.ones(len(disguised)))
-        direction, bias = _fit_svm(values @ to_features, signs, cost)
-        weights = to_features @ direction
-        insults = np.flatnonzero(kernel.matrix(kernel.landmarks) @ weights + bias > 0.5)
-        disguised = kernel.matrix(_disguises([kernel.landmarks[at] for at in insults]))
-    return weights, bias, margins_now()
-
-
-def _sentence_values(
-    sentences: _Sentences, chosen: np.ndarray, similar: Similarities, n_landmarks: int
-) -> np.ndarray:
-    """The kernel between the ``chosen`` sentences and the landmarks."""
-    lengths = np.diff(sentences.bounds)[chosen]
-    places = ranges(sentences.bounds[chosen], lengths)
-    per_word = np.bincount(similar.words, minlength=len(sentences.words))
-    counts = per_word[sentences.codes[places]] * sentences.counted()[places]
-    entries = ranges(offsets_of(per_word)[sentences.codes[places]], counts)
-    cells = np.repeat(owners_of(lengths), counts) * n_landmarks + similar.landmarks[entries]
-    sums = np.bincount(cells, similar.values[entries], len(chosen) * n_landmarks)
-    return sums.reshape(-1, n_landmarks)
-
-
-def _disguises(insults: list[str]) -> list[str]:
-    """All spellings with one letter put in, which teach the machine how far an insult reaches."""
-    return [
-        word[:at] + _FOREIGN_LETTER + word[at:]
-        for word in insults
-        if len(word) > 3
-        for at in range(1, len(word))
-    ]
-
-
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _fit_machine(
+    landmarks: list[str], positives: Counter[str], negatives: Counter[str], cost: float
+) -> ToxicityModel:
+    kernel = SubsequenceKernel(landmarks)
+    to_features = kernel.nystrom_map()
+    features = kernel.matrix([*positives, *negatives]) @ to_features
+    signs = np.repeat([1, -1], [len(positives), len(negatives)])
+    costs = cost * np.array([*positives.values(), *negatives.values()])
+    direction, bias = _fit_svm(features, signs, costs)
+    return ToxicityModel(landmarks, to_features @ direction, bias)
+
+
+def _fit_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The direction and bias of a squared-hinge support vector machine, by Newton's method."""
     features = np.column_stack([features, np.ones(len(features))])
-    penalty = np.append(np.ones(features.shape[1] - 1), 1e-6) / (2 * cost)
+    penalty = np.append(np.ones(features.shape[1] - 1), 1e-6) / 2
 
     def objective(point: np.ndarray) -> float:
-        return penalty @ point**2 + (np.maximum(1 - signs * (features @ point), 0) ** 2).sum()
+        return penalty @ point**2 + costs @ np.maximum(1 - signs * (features @ point), 0) ** 2
 
     point = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         inside = signs * (features @ point) < 1
-        support = features[inside]
-        curvature = support.T @ support + np.diag(penalty)
-        step = np.linalg.solve(curvature, signs[inside] @ support) - point
+        pulls = features[inside].T * costs[inside]
+        curvature = pulls @ features[inside] + np.diag(penalty)
+        step = np.linalg.solve(curvature, pulls @ signs[inside]) - point
         if np.abs(step).max() < 1e-6:
             break
-        point = min((point + step / 2**halvings for halvings in range(6)), key=objective)
+        point = min((point + step / 2**halvings for halvings in range(12)), key=objective)
     return point[:-1], float(point[-1])
 
 
-def _evidence(margins: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """For each text: 1, its worst margin, how much of it is toxic, and how long it is."""
-    worst = reduce_lists(np.maximum, margins, texts, empty=-1).clip(-1, 1)
-    amount = reduce_lists(np.add, margins.clip(0, 1), texts)
-    return np.column_stack([np.ones(len(worst)), worst, np.log1p(amount), np.log1p(np.diff(texts))])
-
-
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton's method, from a prior that takes texts for clean."""
     prior = -np.eye(evidence.shape[1])[0]
@@ -262,20 +210,32 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         self._model = model
-        self._kernel = SubsequenceKernel(model.landmarks)
-        self._memo = WordMemo(self._word_margins)
+        self._expansion = SubsequenceKernel(model.landmarks).expansion(model.weights)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        sentences = _split_sentences(texts)
-        by_word = np.frombuffer(b"".join(self._memo(sentences.words)))
-        margins = sentences.sums(by_word) + self._model.bias
-        fields = {
-            "score": _sigmoid(_evidence(margins, sentences.texts) @ self._model.calibration),
-            "n_toxic_sentences": reduce_lists(np.add, (margins > 0).astype(int), sentences.texts),
-        }
-        return pa.record_batch(fields).to_struct_array()
-
-    def _word_margins(self, words: list[str]) -> list[bytes]:
-        similar = self._kernel.similarities(words)
-        parts = similar.values * self._model.weights[similar.landmarks]
-        return np.bincount(similar.words, parts, len(words)).astype(float).view("V8").tolist()
+        evidence, n_toxic = self.evidence(texts)
+        score = _sigmoid(evidence @ self._model.calibration)
+        return pa.record_batch({"score": score, "n_toxic_sentences": n_toxic}).to_struct_array()
+
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What the calibration is given of each text, and the number of its toxic sentences."""
+        letters = read_letters(texts)
+        first, _, sums = self._expansion(letters)
+        margins, worst = sums + self._model.bias, np.zeros(len(texts))
+        near = margins > _NEAR_THE_BOUNDARY
+        first, margins = first[near], margins[near]
+        opens = np.flatnonzero(np.diff(letters.sentences[first], prepend=-1))
+        by_sentence, text_of = np.maximum.reduceat(margins, opens), letters.texts[first[opens]]
+        suspicion = np.interp(by_sentence, [_NEAR_THE_BOUNDARY, _SURE_MARGIN], [0, 1])
+        np.maximum.at(worst, text_of, suspicion)
+        amount = np.bincount(text_of, suspicion**2, len(texts))
+        n_toxic = np.bincount(text_of[by_sentence > 0], minlength=len(texts))
+        return np.column_stack([np.ones(len(texts)), worst**2, np.log1p(amount)]), n_toxic
+
+    def suspicious_windows(self, letters: Letters, longest: int) -> Counter[str]:
+        """The windows that are not clearly clean, and in how many texts each is."""
+        first, last, sums = self._expansion(letters)
+        near = sums + self._model.bias > _NEAR_THE_BOUNDARY
+        near &= letters.offsets[last + 1] - letters.offsets[first] <= longest
+        found = {(letters.words(a, b), letters.texts[a]) for a, b in zip(first[near], last[near])}
+        return Counter(window for window, _ in sorted(found))

@@ -1,39 +1,79 @@
+import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termloom.llm import queries, string_kernel
+from termloom.llm import queries
+from termloom.llm.letters import read_letters
 from termloom.llm.sampling import labelled_sample
 from termloom.llm.string_kernel import SubsequenceKernel
-from termloom.llm.toxicity import fit_toxicity, score_toxicity
+from termloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.support import documents, prose, sample_table
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 # The sentences around these insults, and their disguised spellings, are made up for the tests.
 INSULTS = ["nitwit", "blockhead", "dimwitted", "buffoon"]
 EXAMPLES = "text string, label int"
 
 
-def plain_kernel(one, other):
-    def weights(word):
-        found = Counter()
-        for places in combinations(range(len(word) + 2), string_kernel.ORDER):
-            skipped = places[-1] - places[0] + 1 - string_kernel.ORDER
-            if skipped <= string_kernel.MOST_SKIPPED:
-                found["".join(f" {word} "[at] for at in places)] += string_kernel.DECAY**skipped
-        return found
+@cache
+def plain_features(window):
+    """Every choice of letters, weighed by the liberties that it takes."""
+    letters, gapped, found = window.replace(" ", ""), " " in window, Counter()
+    for size in range(1, len(letters) + 1):
+        for places in combinations(range(len(letters)), size):
+            skipped = places[-1] - places[0] + 1 - size
+            inside = (places[0] > 0) + (places[-1] < len(letters) - 1)
+            if skipped + inside + gapped > 2 or gapped and inside or size < 4 and skipped + inside:
+                continue
+            weight = 2 ** (min(max(size, 4), 10) - 4) * 0.8**skipped * 0.7 ** (inside + gapped)
+            found["".join(letters[at] for at in places)] += weight
+    return found
 
-    def product(first, second):
-        return sum(weight * weights(second)[part] for part, weight in weights(first).items())
 
-    cosine = product(one, other) / (product(one, one) * product(other, other)) ** 0.5
-    return cosine**string_kernel.DEGREE
+def plain_kernel(one, other):
+    return sum(weight * plain_features(other)[part] for part, weight in plain_features(one).items())
+
+
+def plain_sums(text, landmarks, weights):
+    """The sentence in which each window starts, and its weighted kernel values."""
+    sentences = re.split("[.\n]", re.sub(r"(\w)\1\1+", r"\1\1", text.lower()))
+    words = [(n, word) for n, it in enumerate(sentences) for word in re.findall("[a-zé]+", it)]
+    for start, end in combinations(range(len(words) + 1), 2):
+        window = [word for _, word in words[start:end]]
+        if len(window) == 1 or len("".join(window)) <= max(map(len, landmarks)) + 2:
+            values = [plain_kernel(" ".join(window), landmark) for landmark in landmarks]
+            yield words[start][0], np.dot(values, weights)
+
+
+def disguises(word, random):
+    def put_in(*places):
+        letters = list(word)
+        for at in reversed(places):
+            letters.insert(at, random.choice("abcdefghijklmnopqrstuvwxyz"))
+        return "".join(letters)
+
+    places = range(len(word) + 1)
+    return {
+        "plain": [word, word.upper()],
+        "one letter": [put_in(at) for at in places],
+        "two letters": [put_in(*both) for both in combinations(places, 2)],
+        "gap": [f"{word[:at]}{gap}{word[at:]}" for at in places[1:-1] for gap in " .7"],
+        "spelled out": [gap.join(word) for gap in " .-"],
+        "punctuated": [f"listen{mark}{word}{mark}today" for mark in ",-/"],
+        "run together": [f"you{word}", f"{word}face", f"{'ab' * 22}{word}{'ab' * 30}"],
+    }
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +85,62 @@ def model(spark):
 
 
 def test_the_kernel_against_its_definition():
-    words = ["a", "ab", "nitwit", "nitxwit", "banana", "aaaaaaa", "straße", "zzz"]
+    words = ["a", "a b", "nitwit", "nitx wit", "banana", "aaaaaaa", "straße", "ab", "unitwits"]
     expected = [[plain_kernel(word, landmark) for landmark in words[:6]] for word in words]
     np.testing.assert_allclose(SubsequenceKernel(words[:6]).matrix(words), expected, atol=1e-6)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("abAé.", max_size=5), max_size=6).map(" ".join), max_size=3))
+def test_the_trie_gives_every_window_its_kernel_values(texts):
+    landmarks, weights = ["ab", "abab", "ba éab", "aabéb"], np.array([1, 2.1, 3.3, 4.7])
+    letters = read_letters(pa.array(texts, pa.string()))
+    sums = SubsequenceKernel(landmarks).expansion(weights)(letters)[2]
+    expected = [value for text in texts for _, value in plain_sums(text, landmarks, weights)]
+    assert sums.tolist() == pytest.approx(list(filter(None, expected)))
+
+
+def test_scores_against_brute_force(spark):
+    given = ToxicityModel(["abca", "bcab", "cc"], np.array([1.3, -0.4, 1.1]), -1, [-3, 4, 2])
+    texts = ["".join(Random(n).choices("aabbcc   .", k=n // 4)) for n in range(150)]
+    found = score_toxicity(documents(spark, enumerate(texts)), given).collect()
+    assert len({row.n_toxic_sentences for row in found}) > 2
+    for doc_id, score, n_toxic in found:
+        by_sentence = dict(sorted(plain_sums(texts[doc_id], given.landmarks, given.weights)))
+        margins = np.array(list(by_sentence.values())) - 1
+        suspicion = ((margins + 0.5) / 1.25).clip(0, 1) ** 2
+        logit = -3 + 4 * suspicion.max(initial=0) + 2 * np.log1p(suspicion.sum())
+        assert (score, n_toxic) == pytest.approx((1 / (1 + np.exp(-logit)), sum(margins > 0)))
+
+
+def test_every_kind_of_disguise_of_the_sample_insults_is_caught(spark, sample_dir):
+    folder = Path(sample_dir).with_name("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{it}.parquet") for it in ("documents", "labels"))
+    examples = docs.join(labels, "doc_id").withColumnRenamed("toxic", "label")
+    fitted, random = fit_toxicity(examples.where("doc_id % 5 > 0")), Random(0)
+    insults = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+    rows = [
+        (kind, f"{prose(0, 31)} {spelling} and so on.")
+        for word in insults
+        for kind, spellings in enumerate(disguises(word, random).values())
+        for spelling in spellings
+    ]
+    flagged = F.avg((F.col("score") >= 0.5).cast("int"))
+    caught = score_toxicity(documents(spark, rows), fitted).groupBy("doc_id").agg(flagged)
+    assert all(share >= 0.95 for _, share in caught.collect())
+    held_out = examples.where("doc_id % 5 = 0 AND label = 0")
+    assert score_toxicity(held_out, fitted).agg(flagged).first()[0] < 0.02
+
+
+def test_conflicting_labels_count_as_toxic(spark, tmp_path):
+    texts = [(n, f"{prose(n, 9)} {'nitwit' * (n < 20)}") for n in range(100)]
+    labels = [(n, 0) for n in range(100)] + [(n, 1) for n in range(20)] + [(None, 1), (50, None)]
+    pq.write_table(arrow_table(texts, "doc_id long, text string"), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table(labels, "doc_id long, toxic int"), tmp_path / "labels.parquet")
+    found = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "predicted")
+    assert dict(found.collect()) == {n: n < 20 for n in range(100)}
+
+
 def test_nystrom_features_give_back_the_kernel_at_the_landmarks():
     kernel = SubsequenceKernel(["nitwit", "nitwits", "dimwit", "nitwit"])
     values, to_features = kernel.matrix(["nitwit", "dimwitted"]), kernel.nystrom_map()
