@@ -54,7 +54,7 @@ def bm25_search(
     mean_length = lengths.rows.agg(F.avg("length")).scalar()
 
     postings = keep_terms(cells, wanted)
-    postings = lookup(lookup(postings, lengths, "doc_id"), document_frequency(cells), "term_id")
+    postings = lookup(lookup(postings, lengths, "doc_id"), document_frequency(postings), "term_id")
     freq, doc_freq = F.col("freq"), F.col("doc_freq")
     idf = F.log(1 + (n_docs - doc_freq + 0.5) / (doc_freq + 0.5))
     damping = k1 * (1 - b + b * F.col("length") / mean_length)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -12,6 +14,8 @@ from termloom.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. A local session without one uses its warehouse."""
@@ -35,7 +39,8 @@ def _run_folder(parent: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in a folder that is removed when the application ends."""
-    return f"{_run_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _step_folder.get() or _run_folder(shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,6 +68,26 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``steps`` one after the other, each to the :func:`stage` of the one before.
+
+    A step's result, and all that it staged on the way, is removed once the next result is written.
+    So however many steps there are, at most two versions of the rows are stored at a time.
+    """
+    spark, superseded = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_path(spark, "step")
+        outer = _step_folder.set(folder)
+        try:
+            rows = stage(step(rows))
+        finally:
+            _step_folder.reset(outer)
+        if superseded:
+            storage.remove_own_folder(spark, superseded)
+        superseded = folder
+    return rows
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """:func:`stage`, unless ``rows`` are so few that computing them again is cheaper."""
     return rows if is_small(rows) else stage(rows)

@@ -1,8 +1,10 @@
 """The building blocks that keep jobs balanced, and the shape of the main plans."""
 
 from itertools import accumulate, pairwise
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from termloom.plans import joins
 from termloom.plans.components import connected_components
 from termloom.plans.joins import bucket_mates, lookup, measured_table
 from termloom.plans.ordering import number_rows
-from termloom.plans.scratch import shared_folder, stage
+from termloom.plans.scratch import shared_folder, stage, stage, stage_in_turn
 from termloom.plans.sizes import BROADCAST_SETTING
 from termloom.queries import matrix, retrieval, text
 from termloom.sources import tables
@@ -164,3 +166,17 @@ def test_weights_use_neither_windows_nor_nested_loops(spark, sample_dir, no_broa
 
 def test_search_hits_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(retrieval.bm25_search(spark, sample_dir))
+
+
+def test_staging_in_turn_keeps_only_the_latest_result(spark):
+    files, stored = [], []
+
+    def step(rows):
+        working = stage(rows.selectExpr("id + 1 AS id"))
+        files.extend(Path(urlparse(it.inputFiles()[0]).path) for it in (rows, working))
+        stored.append([file.exists() for file in files])
+        return working
+
+    assert bag(stage_in_turn(stage(spark.range(2)), [step] * 3)) == bag([(3,), (4,)])
+    assert stored[-1] == [True, False, False, True, True, True]
+    assert [file.exists() for file in files] == [True, False, False, False, False, True]
