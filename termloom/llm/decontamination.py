@@ -1,74 +1,46 @@
 """Finds benchmark questions in documents, even after their numbers, names and units were changed.
 
 Texts become templates, in which those values are typed placeholders. Windows of template tokens
-are joined by their hashes, and a match counts if it fills the question's slots consistently. All of
-it is DataFrame functions. The pass over the whole corpus handles nothing but window hashes; slot
-values are looked at only in the documents where that pass found something.
+are joined by their hashes, and a match counts if it fills the question's slots consistently. What
+is a name depends on the words around it, so windows of the literal tokens are joined in the same
+way. All of it is DataFrame functions. The pass over the whole corpus handles nothing but hashes;
+slot values are looked at only in the documents where that pass found something.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import lower_case, split_on
+from termloom.llm.benchmark_index import BenchmarkIndex, Matching, index_benchmark, window_hash
 from termloom.llm.documents import keyed, sliding
+from termloom.llm.line_dedup import origins_of
+from termloom.llm.templates import is_bound, is_slot, literal_of, spaced, template_of, values_of
 from termloom.plans.joins import LookupTable, lookup, measured_table
+from termloom.plans.scratch import stage
 
-# Words that are a unit when they follow a number or "per". Each may also end in "s" or "es".
-UNITS = """
-    mm cm m km ft yd mi millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch foot feet yard mile acre hectare mph kph
-    mg g kg oz lb milligram gram kilogram ounce pound ton tonne
-    ml l milliliter millilitre liter litre cup pint quart gallon
-    ms s sec min h hr second minute hour day week month year
-    cent dollar euro yen rupee usd eur gbp percent degree celsius fahrenheit kelvin
-    joule calorie watt kw kwh volt ampere newton hz byte kb mb gb tb
-""".split()
-
-# English numbers in words. One of the tens and one of the ones together make a single number.
-_ONES = "one|two|three|four|five|six|seven|eight|nine"
-_TEENS = "ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen"
-_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
-
-_COMPOUND = rf"({_TENS}) ++({_ONES})(?![^ ])"
-# Its first two letters rule out most words before the whole list is tried.
-_SPELLED = rf"(?=[zotfsen][enwhoil])(?:{_COMPOUND}|zero|{_ONES}|{_TEENS}|{_TENS})(?![^ ])"
-_UNIT_SIGN = r"[\p{Sc}%°]"
-_NUMBER = r"\d++(?:[.,]\d++)*+"
-_CAPITALISED = r"\p{Lu}\p{Ll}[^ ]*+"
-# The space before one to three capitalised words in a row. A longer run is a title, and no name.
-_BEFORE_NAME = (
-    r" (?=\p{Lu}\p{Ll})(?<! \p{Lu}\p{Ll}[^ ]{0,30} )"
-    rf"(?!{_CAPITALISED}(?: {_CAPITALISED}){{3}})"
-)
-_NAME = rf"{_BEFORE_NAME}({_CAPITALISED})(?: ({_CAPITALISED}))?+(?: ({_CAPITALISED}))?+"
-_FEWEST_PLAIN_WORDS = 4
-_NEARLY_WHOLE = 0.8
-_SEED_STRIDE = 3
+_SEED_WIDTH = 6
+_TOKENS = {True: "words", False: "template"}
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_consistency: float = 0.8,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """What every row of ``docs`` holds of the ``(item_id, text)`` rows of ``benchmark``.
 
-    Windows of ``window`` template tokens that match at the same shift form an alignment. It is
-    consistent if its slots pair the item's values with the document's one to one: the distinct
-    values on either side must be at least ``min_consistency`` of the distinct pairs. An item is
-    found if consistent alignments cover ``min_tokens`` of its tokens, or four fifths of them.
-
-    The columns are ``doc_id``, ``contaminated``, ``n_items`` found, and for the best covered of
-    those (the smallest on a tie) its ``item_id``, the ``coverage`` from 0 to 1, and whether it was
-    ``reparameterised``. Copies wholly in upper or lower case are found, and punctuation and spacing
-    matter only in that they end a name. Null and empty texts match nothing, nor do items of fewer
-    than four tokens, a name being one. A window with fewer than four plain words matches only with
-    its values. Repeated rows each get a result.
+    The columns are ``doc_id``, ``contaminated``, ``n_items`` found by ``matching``, and for the
+    best covered of those its ``item_id``, the ``coverage`` from 0 to 1, and whether it was
+    ``reparameterised``. On a tie an unchanged item goes first, and then the smallest id. A passage
+    that several items share counts for the shortest of them.
+
+    An item of any length and script is found wherever its tokens stand in a row, in any case and
+    with any punctuation and spacing. Null and empty texts match nothing, nor do items without a
+    letter, digit or unit sign. Texts of any length are read whole, repeated rows each get a result,
+    other columns are ignored, and an empty table of documents gives an empty result.
     """
-    found = _found_items(docs, benchmark, window, min_tokens, min_consistency)
-    return lookup(keyed(docs).select("key"), found, "key", "left", skewed=False).select(
+    rows = keyed(docs).select("key", "doc.text")
+    found = _found_items(rows, benchmark, matching)
+    return lookup(rows.select("key"), found, "key", "left", skewed=False).select(
         "key.doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -81,156 +53,131 @@ def find_contamination(
 def without_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_consistency: float = 0.8,
+    matching: Matching = Matching(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, in which :func:`find_contamination` finds nothing."""
-    found = _found_items(docs, benchmark, window, min_tokens, min_consistency)
-    return lookup(keyed(docs), found, "key", "left_anti", skewed=False).select("doc.*")
+    """The rows of ``docs``, all columns, in which :func:`find_contamination` finds nothing.
 
-
-def template_of(text: Column) -> Column:
-    """The lower-cased tokens of ``text``, with ``<number>``, ``<unit>`` and ``<name>`` put in.
-
-    One to three capitalised words in a row are taken for one name. The first word of a sentence is
-    therefore a slot too, which a true copy fills with the same value. In a longer run, as in a text
-    in Title Case, the words stay as they are. A number is in digits or, up to 99, in English words.
+    Cutting repeated lines can remove a question and leave its answer. So a row also goes if it was
+    cut from one of the ``originals`` that holds an item, see :func:`origins_of`.
     """
-    text = F.regexp_replace(_spaced(text), _NAME, " <name>")
-    text = F.regexp_replace(_folded(text), rf" (?:\d[^ ]*+|{_SPELLED})", " <number>")
-    word = rf"(?<=<number> | per )(?:{'|'.join(UNITS)})(?:e?s)?(?![^ ])"
-    return split_on(F.regexp_replace(text, f" (?:{_UNIT_SIGN}|{word})", " <unit>"), " ")
-
-
-def values_of(text: Column) -> Column:
-    """The lower-cased tokens of ``text``, one for each token of its template."""
-    # Names are marked for a moment, so that one like "Forty" does not join the number after it.
-    text = _folded(F.regexp_replace(_spaced(text), _NAME, " <$1$2$3"))
-    return split_on(F.regexp_replace(text, f" {_COMPOUND}", " $1$2"), " <")
-
-
-def _spaced(text: Column) -> Column:
-    """``text`` without punctuation, and with a space before every word, number and unit sign."""
-    apart = F.regexp_replace(text, rf"({_NUMBER}|{_UNIT_SIGN})[\s-]*+|[^\p{{L}}\p{{M}} ]", " $1 ")
-    return F.concat(F.lit(" "), apart)
-
-
-def _folded(text: Column) -> Column:
-    return F.replace(lower_case(text), F.lit("ß"), F.lit("ss"))
-
-
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")
-
+    rows = keyed(docs)
+    if originals is None:
+        found = _found_items(rows.select("key", "doc.text"), benchmark, matching)
+    else:
+        shortened = measured_table(origins_of(docs, originals).where("key != origin"))
+        wanted = shortened.renamed(key="cut").renamed(origin="key")
+        earlier = lookup(keyed(originals), wanted, "key", "left_semi", skewed=False)
+        texts = rows.select("key", "doc.text").union(earlier.select("key", "doc.text"))
+        leaks = _found_items(texts, benchmark, matching).rows.select("key")
+        found = leaks.union(lookup(leaks, wanted, "key", skewed=False).select("cut"))
+    return lookup(rows, found, "key", "left_anti", skewed=False).select("doc.*")
+
+
+def _tokenised(texts: DataFrame) -> DataFrame:
+    return texts.select("key", spaced("text").alias("text")).select(
+        "key",
+        literal_of("text").alias("words"),
+        template_of("text").alias("template"),
+        values_of("text").alias("values"),
+    )
 
-def _hashed(start: Column, width: Column) -> Column:
-    return F.xxhash64(F.slice("template", start, width))
 
+def _hashed(literal: bool, start: Column, width: Column) -> Column:
+    return window_hash(F.lit(literal), _TOKENS[literal], start, width)
 
-def _described(start: Column, width: Column) -> Column:
-    """A window that is mostly slots would match by chance, so it is known by its values instead."""
-    template, values = (F.slice(tokens, start, width) for tokens in ("template", "values"))
-    is_telling = width - F.size(F.filter(template, _is_slot)) >= _FEWEST_PLAIN_WORDS
-    return F.struct(
-        F.xxhash64(F.when(is_telling, template).otherwise(values)).alias("hash"),
-        start.alias("start"),
-        template.alias("template"),
-        values.alias("values"),
-    )
 
+def _suspects(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The ``(key, text)`` rows that may hold a cue of the ``index``.
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item in two readings, as names do not show in a text of one case."""
-    text, reading = F.col("text"), F.col("reading")
-    items = benchmark.select("item_id", "text").where(text.isNotNull()).distinct()
-    items = items.select(
-        F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"),
-        F.explode(F.array_distinct(F.array(text, lower_case(text)))).alias("reading"),
-    ).select("item", values_of(reading).alias("values"), template_of(reading).alias("template"))
-    width = F.least(F.size("template"), F.lit(window))
-    windows = F.inline(sliding("template", width, _described))
-    windows = items.select(
-        "item",
-        F.size("template").alias("item_tokens"),
-        windows.alias("hash", "item_start", "pattern", "asked"),
+    Wherever a cue of eight tokens lies, it covers one of the runs of six that start at every third
+    token. So only those seeds are hashed, and no match is lost. A short cue is its own seed.
+    """
+    # The shapes come in order of width, so the last to be entered sets the shortest stride.
+    strides = {
+        (literal, min(width, _SEED_WIDTH)): max(width - _SEED_WIDTH, 0) + 1
+        for literal, width in reversed(index.shapes)
+    }
+    runs = (
+        sliding(_TOKENS[literal], F.lit(width), partial(_hashed, literal), stride)
+        for (literal, width), stride in strides.items()
     )
-    return windows.where(F.col("item_tokens") >= _FEWEST_PLAIN_WORDS).distinct()
-
-
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Every window of a document beside each item window with the same template."""
-    items = measured_table(_item_windows(benchmark, window))
-    used = items.rows.select(F.size("pattern")).distinct().collect()
-    widths = sorted({window, *(width for (width,) in used)})
-    text = F.col("doc.text")
-    tokens = _suspects(keyed(docs), items.rows, widths[0]).select(
-        "key", "starts", template_of(text).alias("template"), values_of(text).alias("values")
+    probes = _tokenised(texts).select("key", F.explode(F.concat(*runs)).alias("hash"))
+    width = F.least(F.size("tokens"), F.lit(_SEED_WIDTH))
+    seeds = sliding("tokens", width, partial(window_hash, F.col("literal"), "tokens"))
+    seeds = index.cues.rows.select(F.explode(seeds).alias("hash")).distinct()
+    keys = lookup(probes, seeds, "hash", "left_semi").select("key").distinct()
+    return lookup(texts, keys, "key", "left_semi", skewed=False)
+
+
+def _matches(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """A document's windows, each beside the equal windows of the readings whose cues it has."""
+
+    def describe(literal: bool, start: Column, width: Column) -> Column:
+        return F.struct(
+            _hashed(literal, start, width).alias("hash"),
+            start.alias("start"),
+            F.when(F.lit(not literal), F.slice("values", start, width)).alias("given"),
+        )
+
+    windows = (
+        sliding(_TOKENS[literal], F.lit(width), partial(describe, literal))
+        for literal, width in index.shapes
     )
+    windows = _tokenised(_suspects(texts, index)).select("key", F.inline(F.concat(*windows)))
+    hits = stage(lookup(windows, index.windows, "hash", "left_semi").distinct())
+    cued = lookup(hits, index.cues, "hash").select("key", "reading").distinct()
+    expected = lookup(cued, index.windows, "reading")
+    return lookup(expected, LookupTable(hits, fits_broadcast=False), ["key", "hash"], skewed=False)
 
-    def windows_of(width: int) -> Column:
-        fitting = F.filter("starts", lambda start: start + width - 1 <= F.size("template"))
-        return F.transform(fitting, lambda start: _described(start, F.lit(width)))
-
-    windows = F.concat(*map(windows_of, widths))
-    matches = lookup(tokens.select("key", F.inline(windows)), items, "hash")
-    return matches.where("template = pattern")
 
+def _alignments(matches: DataFrame) -> DataFrame:
+    """Each alignment's ``consistency``, whether it ``changed`` a value, and what it ``covers``.
 
-def _suspects(rows: DataFrame, item_windows: DataFrame, shortest: int) -> DataFrame:
-    """The ``rows`` that may hold an item window of ``shortest`` tokens or more, and its ``starts``.
-
-    Wherever such a window lies, it covers one of the slightly shorter runs that start at every
-    third token. So only those are hashed, and no match is lost.
+    Those are places in the item, negated for slots.
     """
-    width = F.lit(shortest - _SEED_STRIDE + 1)
-    seeds = item_windows.select(F.col("pattern").alias("template"))
-    seeds = seeds.select(F.explode(sliding("template", width, _hashed)).alias("hash"))
-    runs = F.posexplode(sliding("template", width, _hashed, _SEED_STRIDE)).alias("run", "hash")
-    probes = rows.withColumn("template", template_of(F.col("doc.text"))).select("key", runs)
-    hits = lookup(probes, measured_table(seeds.distinct()), "hash", "left_semi")
-    places = hits.groupBy("key").agg(F.collect_set(F.col("run") * _SEED_STRIDE + 1).alias("places"))
-    starts = F.transform("places", lambda place: F.sequence(place - _SEED_STRIDE + 1, place))
-    suspects = lookup(rows, measured_table(places), "key", skewed=False)
-    return suspects.withColumn("starts", F.filter(F.flatten(starts), lambda start: start > 0))
-
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """The item tokens that each alignment ``covers``, its ``consistency``, and ``changed``."""
-    paired = F.zip_with("asked", "values", lambda asked, given: F.concat_ws(" ", asked, given))
-    bindings = F.filter(paired, lambda _, at: _is_slot(F.col("pattern")[at]))
-    places = F.sequence("item_start", F.col("item_start") + F.size("pattern") - 1)
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    alignments = matches.groupBy("key", "item", "item_tokens", shift).agg(
-        _union(places).alias("covers"), _union(bindings).alias("bindings")
-    )
+    def binding(token: Column, at: Column) -> Column:
+        plural = F.when(token == "<unit>", "(?<=..)e?s?$").otherwise("^")
+        sides = (F.regexp_replace(F.col(it)[at], plural, "").alias(it) for it in ("asked", "given"))
+        return F.when(is_bound(token), F.struct(*sides))
 
-    def side(number: int) -> Column:
-        return F.transform("bindings", lambda pair: F.split_part(pair, F.lit(" "), F.lit(number)))
+    def place(token: Column, at: Column) -> Column:
+        return (F.col("item_start") + at) * F.when(is_slot(token), -1).otherwise(1)
 
-    asked, given = side(1), side(2)
-    fewer_values = F.least(F.size(F.array_distinct(asked)), F.size(F.array_distinct(given)))
-    consistency = F.coalesce(F.try_divide(fewer_values, F.size("bindings")), F.lit(1.0))
-    return alignments.withColumns({"consistency": consistency, "changed": asked != given})
+    alignments = matches.groupBy("key", "reading", F.col("start") - F.col("item_start")).agg(
+        _union(F.transform("pattern", place)).alias("covers"),
+        _union(F.array_compact(F.transform("pattern", binding))).alias("bindings"),
+        F.max(F.isnotnull("given") & (F.col("asked") != F.col("given"))).alias("changed"),
+    )
+    values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("asked", "given"))
+    consistency = F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1.0))
+    return alignments.withColumn("consistency", consistency)
 
 
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _found_items(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_consistency: float
-) -> LookupTable:
-    """``(key, n_items, item_id, coverage, reparameterised)`` for the contaminated documents."""
-    alignments = _alignments(_matches(docs, benchmark, window))
-    consistent = alignments.where(F.col("consistency") >= min_consistency)
-    items = consistent.groupBy("key", "item", "item_tokens").agg(
-        F.size(_union("covers")).alias("covered"), F.max("changed").alias("reparameterised")
+def _found_items(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> LookupTable:
+    """``(key, n_items, item_id, coverage, reparameterised)`` for the contaminated ``texts``."""
+    index = index_benchmark(benchmark, matching)
+    alignments = _alignments(_matches(texts, index))
+    covered = (
+        alignments.where(F.col("consistency") >= matching.min_consistency)
+        .groupBy("key", "reading")
+        .agg(_union("covers").alias("covers"), F.max("changed").alias("reparameterised"))
     )
-    coverage = F.col("covered") / F.col("item_tokens")
-    found = items.where((F.col("covered") >= min_tokens) | (coverage >= _NEARLY_WHOLE))
-    ranked = F.struct(-coverage, "item.item_id", coverage.alias("coverage"), "reparameterised")
-    summary = found.groupBy("key").agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
+    is_telling = F.size(F.filter("covers", lambda place: place > 0)) >= matching.min_plain_words
+    found = lookup(covered, index.readings, "reading")
+    found = found.where((F.size("covers") >= F.col("needed")) & (F.col("literal") | is_telling))
+    found = found.withColumn("coverage", F.size("covers") / F.col("n_tokens"))
+
+    order = F.expr("struct(-coverage, reparameterised, item_id IS NULL, item_id, coverage)")
+    # A template stands for all of its family, and so includes those that were found literally.
+    n_items = F.expr("greatest(max(if(literal, 0, n_items)), sum(if(literal, n_items, 0)))")
+    families = found.groupBy("key", "family").agg(n_items.alias("n"), F.min(order).alias("best"))
+    summary = families.groupBy("key").agg(F.sum("n").alias("n_items"), F.min("best").alias("best"))
     return measured_table(
         summary.select("key", "n_items", "best.item_id", "best.coverage", "best.reparameterised")
     )

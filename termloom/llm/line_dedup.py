@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.documents import keyed, sliding
-from termloom.plans.joins import lookup, measured_table
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.scratch import stage
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -25,7 +25,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Null and empty texts, and those too short for a window, come back unchanged. A null id counts
     as the latest. Texts that share an id are ordered by their hashes, and rows equal in both id and
-    text are taken for one document and get the same result.
+    text are taken for one document and get the same result. Texts of any length are read whole,
+    other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     return _cut(docs, window).select("doc.doc_id", "text", "n_lines", "n_removed", "removed")
 
@@ -40,6 +41,23 @@ def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     return _cut(docs, window).where(survives).select(shortened).select("doc.*")
 
 
+def origins_of(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``(key, origin)``: the key of each of ``docs``, and that of the original it was cut from.
+
+    That is one with the same id and all of its lines; the very same text if there is a choice. A
+    document with a null id or text, or without such an original, has no row.
+    """
+
+    def line_sets(rows: DataFrame, key: str, lines: str) -> DataFrame:
+        hashes = F.array_distinct(F.transform(F.split("doc.text", "\n"), lambda it: F.xxhash64(it)))
+        return keyed(rows).select("doc.doc_id", F.col("key").alias(key), hashes.alias(lines))
+
+    earlier = LookupTable(line_sets(originals, "origin", "before").distinct(), fits_broadcast=False)
+    pairs = lookup(line_sets(docs, "key", "after").distinct(), earlier, "doc_id", skewed=False)
+    best = F.min(F.struct(F.col("key") != F.col("origin"), "origin")).origin.alias("origin")
+    return pairs.where(F.size(F.array_except("after", "before")) == 0).groupBy("key").agg(best)
+
+
 def _cut(docs: DataFrame, window: int) -> DataFrame:
     rows = keyed(docs)
     cuts = measured_table(_covered_ranges(stage(_windows(rows, window))))

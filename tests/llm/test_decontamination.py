@@ -1,16 +1,15 @@
 import re
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
-
-from termloom.llm import queries
-from termloom.llm.decontamination import (
-    find_contamination,
-    template_of,
-    values_of,
-    without_contamination,
-)
+
+from termloom.llm import decontamination, queries
+from termloom.llm.benchmark_index import Matching, index_benchmark
+from termloom.llm.decontamination import find_contamination, without_contamination
+from termloom.llm.documents import keyed
+from termloom.llm.templates import spaced, template_of, values_of
 from tests.llm.support import assert_no_python, by_id, documents, prose, sample_table, with_clashes
 from tests.support import bag, frame
 
@@ -34,7 +33,7 @@ def benchmark(spark, rows=ITEMS):
 def test_values_become_typed_placeholders(spark):
     texts = ["Zoë's 3.5-kg bag: $1,000 (20%) in 2 hours, 9 km per hour. A m NASA", "1." * 50_000]
     rows = frame(spark, [(text,) for text in texts], "text string")
-    sentence, digits = rows.select(template_of(F.col("text")), values_of(F.col("text"))).collect()
+    sentence, digits = rows.select(template_of(spaced("text")), values_of(spaced("text"))).collect()
     assert " ".join(sentence[0]) == (
         "<name> s <number> <unit> bag <unit> <number> <number> <unit> in <number> <unit> <number> "
         "<unit> per <unit> a m nasa"
@@ -56,8 +55,9 @@ def test_what_counts_as_a_leak(spark, request, plan):
         ORIGINAL.replace("the way", "the windy way"),
         f"I wonder: {SHORT}? {ORIGINAL}",
         SHORT,
+        "why not",
     ]
-    clean = [MIXED_UP, ORIGINAL[:48], "why not", prose(3, 200), "1 2 3 4 5 6 7 8 9", "", None]
+    clean = [MIXED_UP, ORIGINAL[:48], "why nothing", prose(3, 200), "1 2 3 4 5 6 7 8 9", "", None]
     found = by_id(find_contamination(documents(spark, enumerate(leaks + clean)), benchmark(spark)))
     assert [n for n in sorted(found) if found[n].contaminated] == list(range(len(leaks)))
     assert found[0][1:] == (True, 1, 1, 1.0, False)
@@ -82,7 +82,7 @@ def test_an_item_that_is_mostly_slots_is_found_only_with_its_own_values(spark):
 def test_a_name_of_several_words_is_one_slot_and_a_title_is_none(spark):
     texts = ["Mary Ann Lee met Bo, Li Wei and The Man Who Knew More", "Word " * 50_000]
     rows = frame(spark, [(text,) for text in texts], "text string")
-    sentence, title = rows.select(template_of(F.col("text")), values_of(F.col("text"))).collect()
+    sentence, title = rows.select(template_of(spaced("text")), values_of(spaced("text"))).collect()
     assert " ".join(sentence[0]) == "<name> met <name> <name> and the man who knew more"
     assert " ".join(sentence[1]) == "maryannlee met bo liwei and the man who knew more"
     assert title[0] == title[1] == ["word"] * 50_000
@@ -101,7 +101,7 @@ def test_leaks_with_longer_names_or_in_title_case(spark):
 
 def test_numbers_in_words_are_slots_like_those_in_digits(spark):
     rows = frame(spark, [("a tenant ran twenty-six miles, sixty sixteen times",)], "text string")
-    template, values = rows.select(template_of(F.col("text")), values_of(F.col("text"))).first()
+    template, values = rows.select(template_of(spaced("text")), values_of(spaced("text"))).first()
     assert " ".join(template) == "a tenant ran <number> <unit> <number> <number> times"
     assert " ".join(values) == "a tenant ran twentysix miles sixty sixteen times"
 
@@ -115,12 +115,118 @@ def test_every_template_token_has_its_own_value(spark):
     words = "twenty Twenty TWENTY five Five sixteen ten Ada Bo km per 7 3.5 $ % < - , . ß a".split()
     texts = [(" ".join(Random(seed).choices(words, k=30)),) for seed in range(500)]
     rows = frame(spark, texts, "text string")
-    both = rows.select(template_of(F.col("text")), values_of(F.col("text")))
+    both = rows.select(template_of(spaced("text")), values_of(spaced("text")))
     for template, values in both.collect():
         pairs = zip(template, values, strict=True)
         assert all(token == value or token.startswith("<") for token, value in pairs)
 
 
+def test_any_item_is_found_in_any_surroundings(spark):
+    random = Random(1)
+    pieces = "For All Quiz Time twenty five km per 7 3.5 $ , . ? 水 の NASA the \n".split(" ")
+
+    def jumble(n, *more):
+        parts = [*random.choices(pieces, k=n), *more]
+        return " ".join(random.sample(parts, len(parts)))
+
+    own_words = [random.choice([str.title, str.lower])(f"x{prose(n, 1)}") for n in range(200)]
+    texts = [jumble(n % 20, word) for n, word in enumerate(own_words)]
+    texts += ["Who wrote Hamlet?", "Name the capital of France", "中国的首都是哪里？", "น้ำคืออะไร"]
+    pasted = [f"{jumble(5)} Quiz Time For All {text} {jumble(5)}" for text in texts]
+    pasted += [f"{jumble(9)} {text} {jumble(n % 3)}" for n, text in enumerate(texts)]
+    pasted += ["请问中国的首都是哪里答案是北京", "ครูถามว่าน้ำคืออะไรกันแน่"]
+    rows = [*enumerate(pasted), (-1, jumble(3000)), (-2, "中国的人口是多少"), (-3, "who wrote it")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, enumerate(texts)))
+    assert dict(found.select("doc_id", "coverage").collect()) == {n: n >= 0 for n, _ in rows}
+
+
+def test_numbers_that_were_equal_by_chance_may_part_and_units_may_not(spark):
+    laid = "a hen lays {} eggs in {} {} and rests for {} {} so how many are there"
+    docs = documents(spark, [(1, laid.format(4, 7, "weeks", 1, "week"))])
+    docs = docs.union(documents(spark, [(2, laid.format(4, 7, "weeks", 2, "hours"))]))
+    found = find_contamination(docs, benchmark(spark, [(1, laid.format(3, 3, "days", 3, "days"))]))
+    assert dict(found.select("doc_id", "reparameterised").collect()) == {1: True, 2: False}
+
+
+def plain_coverage(text, item):
+    """The best share of ``item`` that counts, for texts in which no two names are neighbours."""
+
+    def typed(word):
+        return "<number>" if word.isdigit() else "<name>" if word.istitle() else word
+
+    def lower_typed(word):
+        return typed(word.lower())
+
+    shares = [0]
+    given, asked = text.split(), item.split()
+    width = min(len(asked), 8)
+    for read_text, read_item in [(str.lower, str.lower), (typed, typed), (typed, lower_typed)]:
+        ours, theirs = list(map(read_text, given)), list(map(read_item, asked))
+        by_shift, covered = defaultdict(set), set()
+        for start, at in product(range(len(ours)), range(len(theirs) - width + 1)):
+            if ours[start : start + width] == theirs[at : at + width]:
+                by_shift[start - at].update(range(at, at + width))
+        for shift, places in by_shift.items():
+            pairs = {(asked[at], given[at + shift]) for at in places if theirs[at] == "<name>"}
+            if all(len(set(side)) >= 0.8 * len(pairs) for side in zip(*pairs)):
+                covered |= places
+        telling = read_text is str.lower or sum(theirs[at][0] != "<" for at in covered) >= 4
+        if telling and (len(covered) >= 13 or 5 * len(covered) >= 4 * len(asked)):
+            shares.append(len(covered) / len(asked))
+    return max(shares)
+
+
+def test_coverage_against_a_plain_matcher(spark):
+    random, names = Random(2), ["Ada", "Bo", "Cy", "Di"]
+
+    def phrase():
+        slot = random.choice([random.choice(names), random.randrange(4), "", ""])
+        return f"{random.choice(['red', 'cat', 'ran', 'far', 'off', 'big'])} {slot}"
+
+    def altered(item):
+        renamed = dict(zip(names, random.choice([random.sample, random.choices])(names, k=4)))
+        words = [renamed.get(word, word) for word in item.split()]
+        words = [str(random.randrange(4)) if word.isdigit() else word for word in words]
+        words = random.choice([words, words, item.split()])[random.choice([0, 0, 1, 5]) :]
+        words.insert(random.randint(0, len(words)), random.choice(["", "new"]))
+        return " ".join([phrase(), "so", *words, phrase()])
+
+    items = [" ".join(phrase() for _ in range(random.randint(4, 18))) for _ in range(25)]
+    texts = [altered(item) for item in items for _ in range(8)]
+    expected = {n: max(plain_coverage(text, it) for it in items) for n, text in enumerate(texts)}
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    assert dict(found.select("doc_id", "coverage").collect()) == expected
+    assert 30 < sum(map(bool, expected.values())) < 170
+
+
+def test_a_short_item_makes_suspects_only_of_the_documents_that_have_it(spark):
+    rows = [(n, f"{prose(n, 9)} who pays for the fuel on the road") for n in range(50)]
+    texts = keyed(documents(spark, [*rows, (50, "well why not")])).select("key", "doc.text")
+    index = index_benchmark(benchmark(spark), Matching())
+    assert [row.key.doc_id for row in decontamination._suspects(texts, index).collect()] == [50]
+
+
+@pytest.mark.parametrize(("n_words", "is_leak"), [(11, False), (20, True)])
+def test_an_instruction_that_many_items_share_is_matched_once(spark, n_words, is_leak):
+    instruction = prose("instruction", n_words)
+    questions = [f"{instruction} x{prose(n, 9 if n == 7 else 10)}" for n in range(500)]
+    items = benchmark(spark, enumerate(questions))
+    docs = documents(spark, enumerate([*(f"{instruction} {n}" for n in range(100)), questions[99]]))
+    texts = keyed(docs).select("key", "doc.text")
+    assert decontamination._matches(texts, index_benchmark(items, Matching())).count() < 101 * 20
+    found = dict(find_contamination(docs, items).select("doc_id", "item_id").collect())
+    assert found == dict.fromkeys(range(100), 7 if is_leak else None) | {100: 99}
+
+
+def test_items_from_one_template_are_one_class_and_still_told_apart(spark):
+    baked = "a baker puts {} rolls on each of the trays and sells them so how many are left"
+    items = benchmark(spark, [(n, baked.format(n)) for n in range(300)])
+    docs = documents(spark, [(n, baked.format(n)) for n in (42, 999)])
+    expected = [(42, True, 300, 42, 1.0, False), (999, True, 300, 0, 1.0, True)]
+    assert bag(find_contamination(docs, items)) == bag(expected)
+
+
 def test_filtering_keeps_clean_rows_whatever_their_ids(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, REWORDED), (3, ORIGINAL), (3, ORIGINAL)])
