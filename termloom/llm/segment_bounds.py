@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from termloom.llm.vectors import pair_products
+
 _SHORTEST_SEGMENT = 2
 _PARTS_PER_SEGMENT = 4
-_CELLS_AT_ONCE = 1 << 17
 
 # Above this share of surviving pairs, one matrix product is cheaper than picking the pairs out.
 _DENSE_FROM = 1 / 32
@@ -72,21 +73,12 @@ def scores_within(
     """
     pairs = np.nonzero(wanted)
     for of_anchors, of_rows in zip(anchors.levels, rows.levels):
-        products = _picked_products if len(pairs[0]) > _DENSE_FROM * wanted.size else _pair_products
+        products = _picked_products if len(pairs[0]) > _DENSE_FROM * wanted.size else pair_products
         centre, radius = (products(*factors, pairs) for factors in zip(of_anchors, of_rows))
         possible = (centre + radius >= lows[pairs[0]]) & (centre - radius <= highs[pairs[0]])
         pairs = pairs[0][possible], pairs[1][possible]
-    return *pairs, _pair_products(anchors.points, rows.points, pairs)
+    return *pairs, pair_products(anchors.points, rows.points, pairs)
 
 
 def _picked_products(left: np.ndarray, right: np.ndarray, pairs: tuple) -> np.ndarray:
     return (left @ right.T)[pairs]
-
-
-def _pair_products(left: np.ndarray, right: np.ndarray, pairs: tuple) -> np.ndarray:
-    products = np.empty(len(pairs[0]), left.dtype)
-    step = _CELLS_AT_ONCE // max(left.shape[1], 1) + 1
-    for some in (slice(at, at + step) for at in range(0, len(products), step)):
-        ones, others = left.take(pairs[0][some], axis=0), right.take(pairs[1][some], axis=0)
-        products[some] = np.einsum("ij,ij->i", ones, others)
-    return products

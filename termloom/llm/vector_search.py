@@ -1,94 +1,135 @@
 """Approximate search for the largest inner products, in a sharded robust-pruned graph.
 
 Vectors are dealt to shards by the hash of their id, so a cluster or a flood of copies cannot crowd
-one. A task builds the graph of one shard, or searches one shard for one block of queries.
+one. A task builds the graph of a shard, and there the shard stays: blocks of queries stream past.
 
 Vectors that are null, empty or zero, that hold a null or non-finite component, or whose id is null
 take no part. Vectors are compared only with those of the same dimension. Repeated rows count once,
-and an id with several vectors is scored by the best of them.
+and an id with several vectors is scored by the best of them. Other columns are ignored, and an
+empty table of vectors or of queries gives an empty result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.pruned_graph import GraphShape, build_graph, search_graph
+from termloom.llm.query_blocks import BLOCK_BYTES, BestHits, search_in_blocks
 from termloom.llm.ragged import offsets_of, ranges
+from termloom.llm.vectors import by_dimension, is_finite, lists_of, matrix_of, pair_products
 from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import checkpoint
 from termloom.plans.sizes import shuffle_partitions
 
 _NODES = (
-    "dimension int, shard long, node long, ids array<long>, vector array<double>, "
-    "edges array<int>, entry boolean"
+    "shard long, node long, ids array<long>, vector array<double>, edges array<int>, entry boolean"
 )
-_SEARCH = ["dimension", "shard", "block"]
-_SCORED_AT_ONCE = 128
+_HITS = "query_id long, vec_id long, score double"
+_NODE_BYTES = 256
+_SMALLEST_SHARD = 4096
+_CANDIDATES_AT_ONCE = 1 << 20
+
+# A beam this many times narrower than its shard visits most of the nodes anyway.
+_NODES_PER_PLACE = 4
+_SINGLE_PRECISION = 1e-6
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """``nodes`` has a row for each distinct vector of a shard, with its ``ids`` and ``edges``.
 
-    It is a plain table: save it, and wrap what is read back in a new ``VectorIndex``.
+    It is a plain table: save it, and wrap what is read back in a new ``VectorIndex``. Unless it is
+    ``arranged``, with the rows of each shard together in one partition, a search shuffles it once.
     """
 
     nodes: DataFrame
+    arranged: bool = False
+
+
+@dataclass(frozen=True)
+class Beam:
+    """How thoroughly to search.
+
+    In every shard, up to ``audited`` queries of each block are also answered exactly. The beam
+    starts at ``width`` and is doubled until it finds ``min_recall`` of their true neighbours there.
+    """
+
+    width: int = 128
+    min_recall: float = 0.95
+    audited: int = 64
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = 8192, shape: GraphShape = GraphShape()
+    vectors: DataFrame, shard_bytes: int = 32 << 20, shape: GraphShape = GraphShape()
 ) -> VectorIndex:
-    """Index every usable ``(vec_id, embedding)`` row, in shards of about ``shard_size`` at most."""
+    """Index every usable ``(vec_id, embedding)`` row, in shards of about ``shard_bytes``.
 
-    def build(key: tuple[pa.Scalar, pa.Scalar], table: pa.Table) -> pa.Table:
+    Shards are smaller if there would otherwise be too few to keep the cluster's cores busy.
+    """
+
+    def build(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         distinct, node_of, copies = np.unique(
-            _matrix(table["vector"]), axis=0, return_inverse=True, return_counts=True
+            matrix_of(table["vector"]), axis=0, return_inverse=True, return_counts=True
         )
         edges, entries = build_graph(distinct, shape)
         ids = table["id"].to_numpy()[np.argsort(node_of, kind="stable")]
         nodes = np.arange(len(distinct))
         columns = {
-            "dimension": pa.repeat(key[0], len(nodes)),
-            "shard": pa.repeat(key[1], len(nodes)),
+            "shard": pa.repeat(key[0], len(nodes)),
             "node": nodes,
             "ids": pa.ListArray.from_arrays(offsets_of(copies), ids),
-            "vector": _lists(distinct),
-            "edges": _lists(edges),
+            "vector": lists_of(distinct),
+            "edges": lists_of(edges),
             "entry": np.isin(nodes, entries),
         }
         return pa.table(columns)
 
-    shards = _in_tasks(_dealt(vectors, "shard", shard_size), ["dimension", "shard"])
-    return VectorIndex(stage(shards.applyInArrow(build, _NODES)))
+    rows = _usable(vectors).withColumn("dimension", F.size("vector"))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    by_size = f"ceil(count(*) * (8 * dimension + {_NODE_BYTES}) / {shard_bytes})"
+    n_shards = F.expr(f"greatest({by_size}, least({cores}, count(*) DIV {_SMALLEST_SHARD})) AS n")
+    counts = measured_table(rows.groupBy("dimension").agg(n_shards))
+    dealt = lookup(rows.distinct(), counts, "dimension").selectExpr(
+        "id", "vector", "shiftleft(bigint(dimension), 32) + pmod(xxhash64(id), n) AS shard"
+    )
+    nodes = _by_shard(dealt).groupBy("shard").applyInArrow(build, _NODES)
+    return VectorIndex(checkpoint(nodes), arranged=True)
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, beam: int | None = 128, block_size: int = 8192
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    beam: Beam | None = Beam(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best found for each ``(vec_id, embedding)``.
 
     ``score`` is the inner product of the original vectors in double precision. Ranks count from 1,
-    ties go to the smaller id, and a query never finds its own id. A wider ``beam`` finds more of
-    the true neighbours. With ``None``, queries are compared with all vectors, to measure recall.
+    and a query never finds its own id. Ties go to the smaller id, and a query's beam is widened for
+    as long as a tie may reach beyond it. Without a ``beam``, queries are compared with all vectors.
     """
+    nodes = index.nodes
+    if not index.arranged:
+        nodes = checkpoint(_by_shard(nodes).sortWithinPartitions("shard"))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return _search_shard(shard.sort_by("node"), block, k, beam)
+    def best(hits: DataFrame) -> DataFrame:
+        distinct = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return top_per_group(distinct, "query_id", [F.desc("score"), "vec_id"], k)
 
-    blocks = stage(_dealt(queries, "block", block_size))
-    shards = _in_tasks(_for_each(index.nodes, blocks, "block"), _SEARCH)
-    blocks = _in_tasks(_for_each(blocks, index.nodes, "shard"), _SEARCH)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    search, asked = partial(_search, k, beam), _usable(queries).distinct()
+    # Once more over all blocks, since the vectors of one id may lie in two of them.
+    found = best(search_in_blocks(nodes, asked, search, _HITS, best, block_bytes))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -99,63 +140,97 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def _dealt(vectors: DataFrame, group: str, size: int) -> DataFrame:
-    """``(id, vector, dimension, group)`` for the distinct usable rows, in groups of even size."""
-    vector = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-    finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    rows = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
-    rows = rows.withColumn("dimension", F.size("vector"))
-    counts = rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("groups"))
-    counted = lookup(rows.distinct(), measured_table(counts), "dimension")
-    return counted.withColumn(group, F.pmod(F.xxhash64("id"), "groups")).drop("groups")
-
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
+    return rows.dropna().where(is_finite("vector") & F.exists("vector", lambda x: x != 0))
 
-def _for_each(rows: DataFrame, others: DataFrame, group: str) -> DataFrame:
-    """A copy of ``rows`` for each ``group`` that ``others`` have of the same dimension."""
-    lasts = measured_table(others.groupBy("dimension").agg(F.max(group).alias("last")))
-    copies = lookup(rows, lasts, "dimension")
-    return copies.withColumn(group, F.explode(F.expr("sequence(0L, last)"))).drop("last")
 
-
-def _in_tasks(rows: DataFrame, keys: list[str]) -> GroupedData:
+def _by_shard(rows: DataFrame) -> DataFrame:
     # A fixed number of partitions: merging them by input size would overlook the work to come.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int | None) -> pa.Table:
-    vectors, queries = _matrix(shard["vector"]), _matrix(block["vector"])
-    parts = [slice(at, at + _SCORED_AT_ONCE) for at in range(0, len(queries), _SCORED_AT_ONCE)]
-    # The search ranks in single precision, so more than the k best are scored exactly.
-    width = 2 * (k + 1)
-    if beam is None:
-        ranked = (np.argsort(-queries[part] @ vectors.T, axis=1) for part in parts)
-        nodes = np.vstack([order[:, :width].copy() for order in ranked])
-    else:
-        entries = np.flatnonzero(shard["entry"].to_numpy())
-        edges = _matrix(shard["edges"])
-        nodes = search_graph(vectors, edges, entries, queries, max(beam, width))[:, :width]
-    products = (vectors[nodes[part]] * queries[part, np.newaxis] for part in parts)
-    scores = np.vstack([each.sum(axis=2) for each in products])
-
-    members = shard["ids"].combine_chunks()
-    copies = members.value_lengths().to_numpy()
-    taken = np.where(nodes < 0, 0, np.minimum(copies[nodes], k + 1))
-    ids = members.flatten().to_numpy()[ranges(offsets_of(copies)[nodes].ravel(), taken.ravel())]
-    query_ids = np.repeat(block["id"].to_numpy(), taken.sum(axis=1))
-    found = _found(query_ids, ids, np.repeat(scores, taken.ravel())).to_pandas()
-    found = found[query_ids != ids].sort_values(["score", "vec_id"], ascending=[False, True])
-    best = found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
-    return pa.Table.from_pandas(best, preserve_index=False)
-
-
-def _found(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "shard")
+
+
+def _search(
+    k: int, beam: Beam | None, block: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    searches = {
+        length: (rows["id"].to_numpy(), matrix_of(rows["vector"]), BestHits(len(rows), k, -np.inf))
+        for length, rows in by_dimension(block.sort_by("id"))
+    }
+    for nodes in _whole_shards(batches):
+        if (dimension := len(nodes["vector"][0])) in searches:
+            query_ids, queries, best = searches[dimension]
+            for asked, ids, scores in _Shard(nodes, k).hits(queries, beam):
+                others = query_ids[asked] != ids
+                best.offer(asked[others], ids[others], scores[others])
+    for query_ids, _, best in searches.values():
+        asked, ids, scores = best.hits()
+        yield pa.record_batch({"query_id": query_ids[asked], "vec_id": ids, "score": scores})
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["shard"]).run_ends.to_pylist()])
+    )
+    for _, parts in groupby(runs, lambda run: run["shard"][0]):
+        yield pa.Table.from_batches(parts).sort_by("node")
+
+
+class _Shard:
+    def __init__(self, nodes: pa.Table, k: int):
+        self._k = k
+        self._vectors, self._edges = matrix_of(nodes["vector"]), matrix_of(nodes["edges"])
+        self._entries = np.flatnonzero(nodes["entry"].to_numpy())
+        self._ids = pc.list_flatten(nodes["ids"]).to_numpy()
+        self._offsets = offsets_of(pc.list_value_length(nodes["ids"]).to_numpy())
+        # So many nodes hold k ids besides that of the query, even if some ids are at several.
+        self._depth = min(k + 1 + len(self._ids) - len(np.unique(self._ids)), len(nodes))
+
+    def hits(self, queries: np.ndarray, beam: Beam | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """The query, id and score of each query's best hits, and of all that tie with those."""
+        width = self._audited_width(queries, beam) if beam else None
+        waiting = np.arange(len(queries))
+        while len(waiting):
+            step, undecided = _CANDIDATES_AT_ONCE // (width or len(self._vectors)) + 1, []
+            for asked in np.split(waiting, range(step, len(waiting), step)):
+                nodes, contending = self._contenders(queries[asked], width)
+                overflows = contending.all(axis=1) & (nodes.shape[1] < len(self._vectors))
+                undecided.append(asked[overflows])
+                rows, places = np.nonzero(contending & ~overflows[:, np.newaxis])
+                yield self._scored(queries, asked[rows], nodes[rows, places])
+            waiting, width = np.concatenate(undecided), self._wider(width)
+
+    def _audited_width(self, queries: np.ndarray, beam: Beam) -> int | None:
+        sample = queries[np.random.default_rng(0).permutation(len(queries))[: beam.audited]]
+        is_neighbour = np.pad(self._contenders(sample, None)[1], [(0, 0), (0, 1)])
+        width = max(beam.width, 2 * self._depth)
+        while width and len(sample):
+            found = search_graph(self._vectors, self._edges, self._entries, sample, width)
+            n_right = np.take_along_axis(is_neighbour, found, axis=1).sum(axis=1)
+            if np.minimum(n_right / self._depth, 1).mean() >= beam.min_recall:
+                break
+            width = self._wider(width)
+        return width
+
+    def _wider(self, width: int | None) -> int | None:
+        return 2 * width if width and 2 * width * _NODES_PER_PLACE <= len(self._vectors) else None
+
+    def _contenders(self, queries: np.ndarray, width: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's beam, or all nodes, and which of them are the best or within rounding."""
+        if width:
+            nodes = search_graph(self._vectors, self._edges, self._entries, queries, width)
+            scores, filled = np.full(nodes.shape, -np.inf), np.nonzero(nodes >= 0)
+            scores[filled] = pair_products(queries, self._vectors, (filled[0], nodes[filled]))
+        else:
+            scores = queries @ self._vectors.T
+            nodes = np.broadcast_to(np.arange(len(self._vectors)), scores.shape)
+        last = np.partition(scores, -self._depth, axis=1)[:, [-self._depth]]
+        return nodes, (nodes >= 0) & (scores >= last - _SINGLE_PRECISION * np.abs(last))
+
+    def _scored(self, queries: np.ndarray, asked: np.ndarray, nodes: np.ndarray) -> tuple:
+        copies = np.minimum(self._offsets[nodes + 1] - self._offsets[nodes], self._k + 1)
+        scores = pair_products(queries, self._vectors, (asked, nodes))
+        ids = self._ids[ranges(self._offsets[nodes], copies)]
+        return np.repeat(asked, copies), ids, np.repeat(scores, copies)

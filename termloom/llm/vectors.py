@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 Rows = pa.RecordBatch | pa.Table
 
+_CELLS_AT_ONCE = 1 << 17
+
 
 def is_finite(vector: Column | str) -> Column:
     """True only for a vector that is not null and has no null or non-finite component."""
@@ -41,3 +43,13 @@ def quantised(matrix: np.ndarray, scale: int) -> np.ndarray:
     if np.abs(values).max(initial=0) > largest:
         raise OverflowError(f"components beyond {largest / scale:.3g} need a scale below {scale}")
     return values.astype(np.int64)
+
+
+def pair_products(left: np.ndarray, right: np.ndarray, pairs: tuple) -> np.ndarray:
+    """The inner products of the rows ``pairs[0]`` of ``left`` and ``pairs[1]`` of ``right``."""
+    products = np.empty(len(pairs[0]), left.dtype)
+    step = _CELLS_AT_ONCE // max(left.shape[1], 1) + 1
+    for some in (slice(at, at + step) for at in range(0, len(products), step)):
+        ones, others = left.take(pairs[0][some], axis=0), right.take(pairs[1][some], axis=0)
+        products[some] = np.einsum("ij,ij->i", ones, others)
+    return products

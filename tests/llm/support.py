@@ -35,8 +35,8 @@ def by_id(rows):
     return {row[0]: row for row in rows.collect()}
 
 
-def assert_no_python(spark, run):
-    """Run a query, and check every plan that this executes for steps outside the JVM."""
+def executed_plans(spark, run):
+    """Run a query, and return every plan that this executes."""
     store = spark._jsparkSession.sharedState().statusStore()
     bus = spark.sparkContext._jsc.sc().listenerBus()
 
@@ -48,6 +48,11 @@ def assert_no_python(spark, run):
 
     earlier = plans()
     run().collect()
-    new = [plan for number, plan in plans().items() if number not in earlier]
+    return [plan for number, plan in plans().items() if number not in earlier]
+
+
+def assert_no_python(spark, run):
+    """Check all plans of a query for steps outside the JVM."""
+    new = executed_plans(spark, run)
     assert new and not any(step in plan for plan in new for step in ("Python", "InArrow", "Pandas"))
     assert not any(step in plan for plan in new for step in ("Cartesian", "NestedLoop"))

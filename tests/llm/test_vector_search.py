@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termloom.llm import queries
 from termloom.llm.pruned_graph import GraphShape, build_graph, robust_prune, search_graph
-from termloom.llm.vector_search import build_index, nearest_neighbours, recall
-from tests.llm.support import sample_table, with_clashes
+from termloom.llm.vector_search import Beam, VectorIndex, build_index, nearest_neighbours, recall
+from tests.llm.support import executed_plans, sample_table, with_clashes
 from tests.support import bag, frame
 
 
@@ -45,15 +46,50 @@ def test_recall_of_one_graph(kind):
 def test_every_shard_is_searched_for_every_block(spark):
     vectors = np.random.default_rng(2).normal(size=(1500, 24))
     table = vector_table(spark, enumerate(vectors.tolist()))
-    index, asked = build_index(table, shard_size=500), table.where("vec_id % 20 = 0")
+    index, asked = build_index(table, shard_bytes=225_000), table.where("vec_id % 20 = 0")
     assert index.nodes.count() == 1500
-    found = nearest_neighbours(index, asked, 10, beam=32, block_size=30)
-    exact = nearest_neighbours(index, asked, 10, beam=None, block_size=30)
+    found = nearest_neighbours(index, asked, 10, Beam(32, audited=0), block_bytes=8000)
+    scattered = VectorIndex(index.nodes.repartition(5))
+    exact = nearest_neighbours(scattered, asked, 10, beam=None, block_bytes=8000)
     expected = brute_force(vectors, range(0, 1500, 20), 10)
     assert bag(exact.select("query_id", "vec_id")) == bag(expected)
     assert recall(found, exact) > 0.95
 
 
+def test_the_index_is_not_shuffled_however_many_blocks_pass_it(spark):
+    table = vector_table(spark, enumerate(np.random.default_rng(3).normal(size=(90, 4)).tolist()))
+    index = build_index(table)
+    plans = executed_plans(spark, lambda: nearest_neighbours(index, table, 3, block_bytes=2000))
+    searches = [plan.partition("\n\n")[0] for plan in plans if "MapInArrow" in plan]
+    assert len(searches) == 4
+    assert not any("Exchange" in plan.rpartition("MapInArrow")[2] for plan in searches)
+
+
+@pytest.mark.parametrize("dimension", [64, 384, 768])
+def test_the_audit_widens_a_beam_that_is_too_narrow(spark, dimension):
+    vectors = np.random.default_rng(dimension).normal(size=(4000, dimension))
+    table = spark.createDataFrame(pa.table({"vec_id": range(4000), "embedding": list(vectors)}))
+    index, asked = build_index(table), table.where("vec_id % 20 = 0")
+    exact = brute_force(vectors, range(0, 4000, 20), 20)
+
+    def share_found(beam):
+        found = nearest_neighbours(index, asked, 20, beam).select("query_id", "vec_id")
+        return len(exact.intersection(bag(found))) / len(exact)
+
+    assert share_found(Beam(width=1, audited=0)) < 0.97 < share_found(Beam(1, min_recall=0.99))
+    assert 0.93 < share_found(Beam(width=1)) < 1
+
+
+@pytest.mark.parametrize("beam", [Beam(), None])
+@pytest.mark.parametrize("n_vectors", [200, 3000])
+def test_a_tie_of_many_distinct_vectors_goes_to_the_smallest_ids(spark, beam, n_vectors):
+    others = np.random.default_rng(4).integers(-9, 10, (n_vectors, 7)).tolist()
+    rows = [(n, [8 if n < 200 else n % 7, *rest]) for n, rest in enumerate(others) if n]
+    table = vector_table(spark, [(0, [1] + [0] * 7), *rows])
+    found = nearest_neighbours(build_index(table), table.where("vec_id = 0"), 20, beam)
+    assert bag(found) == bag((0, n, n, 8.0) for n in range(1, 21))
+
+
 def test_odd_vectors_ties_and_copies(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
     rows = [*enumerate(unusable, 900), (None, [9, 9]), *((n, [1, 0]) for n in range(100))]
