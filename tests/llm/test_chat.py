@@ -1,11 +1,13 @@
 """All dialogues here are made up for the tests."""
 
+from random import Random
+
 import pytest
 
 from termloom.llm import queries
 from termloom.llm.chat import rotate_perspectives
 from tests.llm.support import assert_no_python, sample_table, with_clashes
-from tests.support import frame
+from tests.support import bag, frame
 
 
 def turns(spark, rows):
@@ -47,18 +49,47 @@ def test_odd_rows(spark):
     assert rotate_perspectives(turns(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("plan", ["spark", "no_broadcasts"])
-def test_the_parts_of_a_long_conversation_make_up_its_whole_views(spark, request, plan):
+def plain_views(conv_id, said, per_part, n_context):
+    for part, start in enumerate(range(0, len(said), per_part)):
+        prompts = [at for at, (name, _) in enumerate(said) if name == "system"][:n_context]
+        context = [at for at in range(start) if at in prompts or at >= start - n_context]
+        new = range(len(said))[start : start + per_part]
+        for participant in {said[at][0] for at in new} - {"system"}:
+            text, mask = "", []
+            for at in [*context, *new]:
+                name, message = said[at]
+                headers = {participant: "assistant", "system": "system"}
+                text += f"<|im_start|>{headers.get(name, f'user name={name}')}\n"
+                if name == participant and at in new:
+                    mask.append((len(text), len(text + message + "<|im_end|>")))
+                text += f"{message}<|im_end|>\n"
+            counts, trained = (len(context) + len(new), len(context)), sum(b - a for a, b in mask)
+            yield conv_id, participant, part, *counts, text, tuple(mask), trained
+
+
+@pytest.mark.parametrize(("plan", "sizes"), [("spark", (4, 6)), ("no_broadcasts", (7, 2))])
+def test_views_and_parts_against_a_plain_renderer(spark, request, plan, sizes):
     request.getfixturevalue(plan)
-    rows = [(None, n // 7, f"p{n % 3}", f"m{n}") for n in range(90)]
-    table = turns(spark, [*rows, *rows[:9], (None, 99, "late", "!"), (1, 0, "ada", "short")])
-    whole = {view[:2]: view for view in rotate_perspectives(table).collect()}
-    parts = sorted(rotate_perspectives(table, turns_per_part=4).collect(), key=lambda row: row.part)
-    assert max(part.n_turns for part in parts) == 4 and {part[:2] for part in parts} == set(whole)
-    for name, view in whole.items():
-        own = [part for part in parts if part[:2] == name]
-        assert "".join(part.text for part in own) == view.text
-        assert [text for part in own for text in trained_texts(part)] == trained_texts(view)
+    random, rows, expected = Random(1), [], []
+    for conv_id, length in [(None, 90), *enumerate([1, 4, 5, 7, 8, 30])]:
+        names = random.choices(["system", "ada", "bo", "cy"], [2, 5, 5, 1], k=length)
+        said = [(name, f"m{n} {'😀' * random.randrange(3)}") for n, name in enumerate(names)]
+        rows += [(conv_id, 2 * turn, *message) for turn, message in enumerate(said)]
+        expected += plain_views(conv_id, said, *sizes)
+    table = turns(spark, rows + rows[::5])
+    views = rotate_perspectives(table, turns_per_part=sizes[0], context_turns=sizes[1]).collect()
+    assert bag((*view[:-2], tuple(view.loss_mask), view[-1]) for view in views) == bag(expected)
+
+
+def test_a_later_part_has_the_system_prompt_and_what_it_answers(spark):
+    said = [("system", "Be kind."), *((f"p{n % 2}", f"m{n}") for n in range(1, 300)), ("late", "!")]
+    rows = [(size, turn, *said[turn]) for size in (256, 301) for turn in range(size)]
+    views = {view[:3]: view for view in rotate_perspectives(turns(spark, rows)).collect()}
+    assert {key[1:] for key in views if key[0] == 256} == {("p0", 0), ("p1", 0)}
+    assert (301, "late", 0) not in views and trained_texts(views[301, "late", 1]) == ["!"]
+    later = views[301, "p0", 1]
+    assert later.text.startswith("<|im_start|>system\nBe kind.") and "\nm255<" in later.text
+    assert trained_texts(later) == [f"m{n}" for n in range(256, 300, 2)]
 
 
 def test_the_query_is_native_and_trains_on_every_message_once(spark, sample_dir):
