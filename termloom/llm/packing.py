@@ -66,7 +66,8 @@ def pack_documents(
 ) -> DataFrame:
     """:func:`pack_ids` of each ``text`` of ``docs``, with ``end_id`` after its own ids.
 
-    A null or empty text is just that id.
+    A null or empty text is just that id, and a text longer than a sequence is spread over several.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     encoder = shipped_encoder(docs.sparkSession, tokenizer_path)
     end = np.array(end_id, ID_TYPE).tobytes()

@@ -18,8 +18,9 @@ from termloom.plans.scratch import checkpoint_measured
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(length, documents)``: how many rows have a ``text`` of that many tokens.
 
-    Null and empty texts have length 0, and repeated rows each count. Histograms of several corpora
-    can simply be put together before :func:`length_profile`.
+    Null and empty texts have length 0, texts of any length are encoded whole, repeated rows each
+    count, and other columns are ignored. Histograms of several corpora can simply be put together
+    before :func:`length_profile`.
     """
     length = token_count(docs.sparkSession, "text", tokenizer_path).alias("length")
     return docs.select(length).groupBy("length").agg(F.count("*").alias("documents"))

@@ -1,7 +1,7 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-No special tokens are added, and their strings in a text are ordinary text. The file is read where
-the job is submitted and travels to the executors with it.
+No special tokens are added, but one that is spelled out in a text gets its id. The file is read
+where the job is submitted and travels to the executors with it.
 """
 
 import os
@@ -58,7 +58,6 @@ class Encoder:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]

@@ -24,12 +24,11 @@ from termloom.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.support import documents, prose, sample_table
 from tests.support import bag, frame
 
-ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ\xa0J̌ é ́", "a<|endoftext|>b\x1c字", prose(1, 9000)]
+ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ\xa0J̌ é ́", "a<|endoftext|>b\x1c字", prose(1, 300_000)]
 
 
 def encoder(path=None):
     tokenizer = Tokenizer.from_file(path or default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -59,6 +58,12 @@ def test_ids_are_those_of_the_whole_text(name):
         assert list(by_words.ids(pa.array(texts))) == [packed(encode(text)) for text in texts]
 
 
+def test_special_tokens_in_a_text_get_their_own_ids():
+    texts = ["a <|endoftext|> b", "<|startoftext|>x<|endoftext|><|ENDOFTEXT|> <|endoftext"]
+    ids = list(Encoder(Path(default_tokenizer()).read_text("utf-8")).ids(pa.array(texts)))
+    assert ids == [packed([320, 49407, 321]), packed(encoder()(texts[1]))]
+
+
 def test_suffix_sums_answer_totals_quantiles_and_truncation(spark):
     texts = [*ODD_TEXTS, *(prose(n % 40, n % 40) for n in range(94))]
     lengths = sorted(map(len, map(encoder(), texts)))
@@ -99,6 +104,47 @@ def test_best_fit_and_the_fullest_window_leaves_first(spark):
     assert list(sequences.values()) == [[1, 2], [3, 4], [0, 5]]
 
 
+def plain_packer(lengths, capacity, limit, max_padding):
+    """Sequences as lists of ``(doc_id, length)``, from lists that are searched from end to end."""
+    windows, done = [], []
+
+    def room(window):
+        return capacity - sum(length for _, length in window)
+
+    def place(doc_id, length, limit):
+        while length:
+            fitting = [window for window in windows if room(window) >= length]
+            if not fitting and (len(windows) < limit or length >= capacity):
+                window = []
+            else:
+                windows.remove(window := min(fitting or windows, key=room))
+                if not fitting and room(window) <= max_padding:
+                    done.append(window)
+                    continue
+            window.append((doc_id, min(length, room(window))))
+            length -= window[-1][1]
+            (windows if room(window) else done).append(window)
+
+    for document in enumerate(lengths):
+        place(*document, limit)
+    while len(windows) > 1:
+        windows.remove(emptiest := max(reversed(windows), key=room))
+        n_others = len(windows)
+        for piece in emptiest:
+            place(*piece, n_others)
+    return done + windows
+
+
+@pytest.mark.parametrize("settings", [(40, 1, 0), (40, 5, 3), (64, 12, 64)])
+def test_packing_against_a_plain_packer(spark, settings):
+    lengths = Random(settings[1]).choices(range(0, 90), k=300)
+    pieces = pack_ids(id_table(spark, lengths).coalesce(1), Packing(*settings))
+    sequences = defaultdict(list)
+    for piece in sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset)):
+        sequences[piece.sequence_id].append((piece.doc_id, piece.length))
+    assert list(sequences.values()) == plain_packer(lengths, *settings)
+
+
 def test_leftovers_of_many_tasks_are_merged_and_every_id_comes_back(spark):
     lengths = Random(3).choices(range(0, 90), k=150)
     encoded = id_table(spark, lengths)
