@@ -1,6 +1,6 @@
 """Running models over Arrow batches of texts, in bounded memory and once per distinct word.
 
-Most words of a corpus are repeats. The tokenizer and both classifiers therefore work out a word
+Most words of a corpus are repeats. The tokenizer and the language model therefore work out a word
 once, remember the answer, and put the result for a text together from those of its words.
 """
 
@@ -25,7 +25,6 @@ _ROW_BYTES = 64
 _MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 150
 _CHARACTERS_AT_ONCE = 1 << 14
-_LONGEST_LETTER_RUN = 48
 
 
 def per_worker(spark: SparkSession, load: Callable[[], Model]) -> Callable[[], Model]:
@@ -122,15 +121,10 @@ def word_runs(words: list[str]) -> Iterator[slice]:
 
 
 def letter_runs(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The lower-cased letters of each word, and the number of the word that each run is from.
-
-    A word without letters gives no run, and a very long word gives several.
-    """
+    """The lower-cased letters of each word that has any, and the numbers of those words."""
     lowered = pc.utf8_lower(pa.array(words, pa.large_string()))
     letters = as_list(pc.replace_substring_regex(lowered, r"[^\pL\pM]+", ""))
-    step = _LONGEST_LETTER_RUN
-    runs = [word[at : at + step] for word in letters for at in range(0, len(word), step)]
-    return runs, owners_of((lengths_of(letters) + step - 1) // step)
+    return list(filter(None, letters)), np.flatnonzero(lengths_of(letters))
 
 
 def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ Radeva, 2008), so that a few wrong bits do no harm.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,13 +30,14 @@ from termloom.llm.batches import (
 )
 from termloom.llm.ragged import reduce_lists
 from termloom.llm.sampling import labelled_sample
+from termloom.plans.scratch import checkpoint_measured
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
+_LABELS_AT_ONCE = 32
 _SMOOTHING = 0.01
 _PRIOR_GRAMS = 8
 _LARGEST_MARGIN = 3.0
@@ -48,7 +50,7 @@ class LanguageModel:
     """``codes`` and ``trust`` are languages x bits, and ``weights`` is bits x n-gram buckets.
 
     ``trust`` is how much each bit counts towards the distance from each codeword. The size of a
-    model depends on the number of languages alone: 7 MB for four, under 100 MB for the most.
+    model depends on the number of languages alone: 7 MB for four, 100 MB for a thousand.
     """
 
     languages: list[str]
@@ -57,18 +59,24 @@ class LanguageModel:
     trust: np.ndarray
 
 
-def fit_languages(examples: DataFrame, calibration_bytes: int = 2 << 20) -> LanguageModel:
+def fit_languages(
+    examples: DataFrame, calibration_bytes: int = 2 << 20, max_languages: int = 512
+) -> LanguageModel:
     """Learn from the rows of ``examples`` that have a ``lang``, and a ``text`` with letters.
 
     The classifiers come from the n-gram counts of all those texts. Their scale, and how often each
     is right about each language, are measured on a sample of at most ``calibration_bytes``.
+
+    Fitting takes up to 7 MB a language in the submitting process. More than ``max_languages``
+    labels, as from a column of free text, are therefore refused before anything is collected.
     """
     examples = examples.select(F.col("lang").cast("string").alias("label"), "text").dropna()
-    if examples.select("label").distinct().count() > MAX_LANGUAGES:
-        raise ModelTooLargeError(f"there are more than {MAX_LANGUAGES} language labels")
     grams = examples.mapInArrow(_count_grams, "label string, bucket int, n long")
     totals = grams.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
     profiles = totals.groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("grams"))
+    profiles, counted = checkpoint_measured(profiles, labels=F.count("*"))
+    if counted["labels"] > max_languages:
+        raise ModelTooLargeError(f"{counted['labels']} language labels exceed max_languages")
     profiles = profiles.select("label", "grams.bucket", "grams.n").toArrow().sort_by("label")
 
     counts = np.zeros((len(profiles), _BUCKETS), np.float32)
@@ -88,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     ``score`` is the confidence, from 0 to 1. A text is ``ambiguous`` if the second nearest codeword
     is farther than the nearest by less than the share ``min_lead``, as when it is half in each of
     two languages. A tie goes to the language that sorts first. A text that is null or has no
-    letter is ``und`` with score 0, and so is any text if the model knows no language.
+    letter is ``und`` with score 0, and so is any text if the model knows no language. Repeated rows
+    each get a result, other columns are ignored, and an empty table gives an empty result.
     """
     prediction = _prediction(docs, model, min_lead)
     return docs.select("doc_id", prediction.alias("it")).select("doc_id", "it.*")
@@ -97,7 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 def without_unidentified(
     docs: DataFrame, model: LanguageModel, min_lead: float = 0.05
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, that are neither ``und`` nor ambiguous."""
+    """The rows of ``docs``, all columns, that are neither ``und`` nor ambiguous.
+
+    A model that knows no language has no grounds to reject a text, and keeps all that have letters.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = _prediction(docs, model, min_lead)
     judged = docs.select(F.struct("*").alias("doc"), prediction.alias("it"))
     return judged.where("it.score > 0 AND NOT it.ambiguous").select("doc.*")
@@ -148,17 +162,26 @@ def _grams(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each label's counts once for the whole task, unless it meets too many labels to hold."""
+    held = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
+
+    def release() -> pa.RecordBatch:
+        label, counts = held.popitem()
+        seen = np.flatnonzero(counts).astype(np.int32)
+        columns = {"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]}
+        return pa.record_batch(columns)
+
     for batch in batches:
-        for label in batch["label"].unique():
-            counts = np.zeros(_BUCKETS, np.int64)
+        for label in batch["label"].unique().to_pylist():
             for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
                 words = split_words(texts)
                 repeats = np.bincount(words.codes)
                 for buckets, owners in _grams(words.distinct):
-                    np.add.at(counts, buckets, repeats[owners])
-            seen = np.flatnonzero(counts).astype(np.int32)
-            columns = {"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]}
-            yield pa.record_batch(columns)
+                    np.add.at(held[label], buckets, repeats[owners])
+            if len(held) > _LABELS_AT_ONCE:
+                yield release()
+    while held:
+        yield release()
 
 
 def _bit_weights(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:

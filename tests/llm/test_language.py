@@ -1,4 +1,6 @@
 import zlib
+from collections import Counter
+from functools import cache, reduce
 from itertools import combinations
 from random import Random
 
@@ -6,7 +8,7 @@ import numpy as np
 import pytest
 
 from termloom.errors import ModelTooLargeError
-from termloom.llm import language, queries
+from termloom.llm import queries
 from termloom.llm.language import (
     LanguageModel,
     codewords,
@@ -66,14 +68,59 @@ def test_odd_texts_and_ambiguity(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
-def test_models_of_one_language_of_none_and_of_too_many(spark, monkeypatch):
+def test_models_of_one_language_of_none_and_of_too_many(spark):
     docs = documents(spark, [(1, "abc", "aa")])
     assert bag(identify_languages(docs, fit_languages(docs))) == bag([(1, "aa", 1.0, None, False)])
     blank = fit_languages(documents(spark, []))
     assert bag(identify_languages(docs, blank)) == bag([(1, "und", 0.0, None, False)])
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 0)
+    unlabelled = documents(spark, [(1, "abc"), (2, "12"), (3, None)])
+    assert bag(without_unidentified(unlabelled, blank).select("doc_id")) == bag([(1,)])
+    assert fit_languages(docs, max_languages=1).languages == ["aa"]
     with pytest.raises(ModelTooLargeError):
-        fit_languages(docs)
+        fit_languages(docs, max_languages=0)
+
+
+def plain_grams(text):
+    """The hash buckets of all n-grams of up to four letters, a word's ends counting as letters."""
+    for word in filter(None, ("".join(filter(str.isalpha, it)) for it in text.lower().split())):
+        for start, end in combinations(range(len(word) + 3), 2):
+            if (gram := f" {word} "[start:end]) != " " and len(gram) <= 4:
+                yield reduce(lambda h, c: (h + ord(c)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0) >> 46
+
+
+def test_predictions_against_brute_force(spark):
+    letters = {"aa": "abcdeé", "bb": "abcdfg", "cc": "abefgh"}
+    rows = [(n, prose(n, 12, letters[name]), name) for name in letters for n in range(15)]
+    rows.append((99, prose(99, 40, letters["aa"]).replace(" ", "-"), "aa"))
+    counts = {name: Counter() for name in letters}
+    for _, text, name in rows:
+        counts[name].update(plain_grams(text))
+    codes, floor = codewords(3), 3 / sum(each.total() for each in counts.values())
+
+    @cache
+    def weights(gram):
+        shares = np.array([each[gram] / each.total() for each in counts.values()])
+        logs = np.log(shares + 0.01 * shares.mean() + floor)
+        return np.array([max(logs[signs > 0]) - max(logs[signs < 0]) for signs in codes.T])
+
+    def margins(text):
+        grams = list(plain_grams(text))
+        return sum(map(weights, grams)) / (len(grams) + 8)
+
+    scale = np.abs([margins(text) for _, text, _ in rows]).mean()
+    right = [
+        1 + sum(margins(text) * code > 0 for _, text, own in rows if own == name)
+        for name, code in zip(letters, codes)
+    ]
+    texts = [prose(n, n % 30 + 1, "abcdefgH").replace(" ", " " * (n % 2)) for n in range(100, 160)]
+    fitted = fit_languages(documents(spark, rows))
+    found = identify_languages(documents(spark, enumerate(texts)), fitted)
+    for doc_id, predicted, score, _, ambiguous in found.collect():
+        errors = np.exp(-codes * (margins(texts[doc_id]) / scale).clip(-3, 3))
+        losses = np.average(errors, axis=1, weights=right)
+        assert predicted == list(letters)[losses.argmin()]
+        assert score == pytest.approx(1 / sum((losses.min() / losses) ** 4), rel=1e-4)
+        assert ambiguous == (sorted(losses)[1] < 1.05 * losses.min())
 
 
 def test_many_related_languages_of_uneven_size(spark):
