@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import as_list, text_function
 from termloom.llm.bk_trees import build_tree, search_tree
 from termloom.llm.documents import keyed, only_leaders
+from termloom.llm.line_dedup import origins_of
 from termloom.llm.ragged import offsets_of, owners_of, ranges
 from termloom.plans.components import LINK_SCHEMA, as_stars, connected_components
 from termloom.plans.joins import LookupTable, lookup, measured_table
@@ -40,7 +41,8 @@ def near_duplicate_groups(
     Documents are linked if their :func:`fingerprints` differ in at most ``radius`` bits, and
     ``component_id`` is the smallest ``doc_id`` that a document reaches by links, its own included.
     Null, empty and blank texts have fingerprint zero and are linked like any others. Repeated rows
-    each get a result. A group's id is null only if all of its ids are.
+    each get a result. A group's id is null only if all of its ids are. Texts of any length are read
+    whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     prints = stage(fingerprints(docs, shingle_words))
     groups = stage(_groups(prints, radius, tree_size))
@@ -63,6 +65,29 @@ def without_near_duplicates(
     return only_leaders(docs, prints, leaders)
 
 
+def without_former_duplicates(
+    docs: DataFrame,
+    originals: DataFrame,
+    shingle_words: int = 3,
+    radius: int = 3,
+    tree_size: int = 4096,
+) -> DataFrame:
+    """``docs``, all columns, with only the first of those cut from one group of ``originals``.
+
+    Cutting repeated lines leaves of a near copy just the lines in which it differs, and then it no
+    longer looks like one. Rows without an original, see :func:`origins_of`, all stay.
+    """
+    prints = stage(fingerprints(originals, shingle_words))
+    groups = LookupTable(stage(_groups(prints, radius, tree_size)), fits_broadcast=False)
+    grouped = lookup(prints.distinct(), groups, "fingerprint").withColumnRenamed("key", "origin")
+    origins = LookupTable(origins_of(docs, originals), fits_broadcast=False)
+    members = stage(lookup(grouped, origins, "origin", skewed=False).select("key", "group"))
+    leaders = members.groupBy("group").agg(F.min("key").alias("leader"), F.count("*").alias("n"))
+    later = lookup(members, measured_table(leaders.where("n > 1"), "n"), "group")
+    later = later.where("key != leader").select("key")
+    return lookup(keyed(docs), later, "key", "left_anti", skewed=False).select("doc.*")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(key, fingerprint)`` for every row of ``docs``, the 64 bits as a signed integer.
 
