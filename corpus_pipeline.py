@@ -3,8 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables described in
 :mod:`termloom.llm.tables`. All but the last return the columns that they were given, whatever
 those are, and an empty table gives an empty result.
+
+Cutting repeated lines destroys evidence: it leaves of a near copy only what differs, and of a
+leaked question perhaps only the answer. So the two stages after it judge each row both as it is and
+as it was in the ``documents`` table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +19,16 @@ from termloom.llm.decontamination import without_contamination
 from termloom.llm.language import fit_languages, without_unidentified
 from termloom.llm.line_dedup import without_repeated_lines
 from termloom.llm.packing import pack_documents
-from termloom.llm.simhash import without_near_duplicates
+from termloom.llm.simhash import without_former_duplicates, without_near_duplicates
 from termloom.llm.tokenizing import default_tokenizer
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import stage_in_turn
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letters, or are not clearly in one language.
 
     The languages are learned from those of ``docs`` that have a ``lang``. A document is judged by
-    its text alone, so a missing label is no reason to drop it.
+    its text alone, so a missing label is no reason to drop it, not even if all labels are missing.
     """
     return without_unidentified(docs, fit_languages(docs))
 
@@ -37,12 +43,15 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    originals = tables.read(spark, sf_dir, "documents")
+    docs = without_former_duplicates(docs, originals, shingle_words=3, radius=3)
     return without_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null texts hold none."""
-    return without_contamination(docs, tables.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold or held an item of ``benchmark``. Null texts hold none."""
+    originals, benchmark = (tables.read(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return without_contamination(docs, benchmark, originals=originals)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +70,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
-    docs = tables.read(spark, sf_dir, "documents")
-    *earlier, last = (apply for _, apply in STAGES)
-    for apply in earlier:
-        docs = stage(apply(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *earlier, last = (partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES)
+    return last(stage_in_turn(tables.read(spark, sf_dir, "documents"), earlier))
