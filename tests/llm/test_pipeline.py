@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from termloom.llm import queries
 from termloom.plans.scratch import stage
 from tests.llm.support import DOCUMENTS, documents, prose, sample_table
 from tests.support import arrow_table, bag
@@ -37,6 +38,19 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(row[:1] for row in clean)
 
 
+def test_an_unlabelled_corpus_whose_leaks_and_near_copies_lose_their_lines(spark, folder):
+    words, lines = QUESTION.split(), [prose(n, 200) for n in range(10, 40)]
+    question = "\n".join(" ".join(words[at : at + 5]) for at in range(0, 20, 5))
+    texts = [f"{prose(1, 30)}\n{question}", f"{question}\nthe answer is blue"]
+    texts += ["\n".join(lines), "\n".join([*lines, "one more"]), "\n".join([*lines[:3], "mine"])]
+    pq.write_table(arrow_table(enumerate(texts), DOCUMENTS), f"{folder}/documents.parquet")
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {2, 4}
+
+    unrelated = documents(spark, [(n, prose(n + 50, 40)) for n in range(5)])
+    for _, apply in corpus_pipeline.STAGES[2:4]:
+        assert apply(spark, unrelated, folder).count() == 5
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
@@ -46,3 +60,6 @@ def test_most_sample_documents_are_packed(spark, sample_dir):
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
     packed = [piece.doc_id for piece in pieces if not piece.start]
     assert 0.75 * len(docs) < len(packed) == len({docs[doc_id] for doc_id in packed}) < len(docs)
+    copies = queries.simhash_groups(spark, sample_dir).where("doc_id != component_id")
+    leaks = queries.benchmark_contamination(spark, sample_dir).where("contaminated")
+    assert not {row.doc_id for rows in (copies, leaks) for row in rows.collect()} & set(packed)
