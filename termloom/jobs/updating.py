@@ -1,7 +1,7 @@
 """Stored corpora, matrices and dictionaries that later batches update.
 
 Every update is one commit of a stored table: it can be run again safely, and a stop leaves the
-old state or the new.
+old state or the new. Large tables lie in hash buckets, of which an update opens only its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ class StoredCorpus:
     _SCHEMA = "path string, line_no long, text string, change_id long, changed_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self._SCHEMA, ["path"])
+        self.table = KeyedTable(spark, path, self._SCHEMA, ["path"], bucket_by="path")
 
     def initialize(self, lines: DataFrame) -> None:
         """Store each of ``(path, line_no, text)`` once. Does nothing the second time."""
@@ -59,10 +59,9 @@ class StoredMatrix:
     _SCHEMA = "term_id long, doc_id long, old_freq long, freq long"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self._SCHEMA, CELL)
-        self.versions = KeyedTable(
-            spark, f"{path}/versions", "path string, change_id long, changed_at timestamp", ["path"]
-        )
+        self.table = KeyedTable(spark, path, self._SCHEMA, CELL, bucket_by="doc_id")
+        versions = "path string, change_id long, changed_at timestamp"
+        self.versions = KeyedTable(spark, f"{path}/versions", versions, ["path"], bucket_by="path")
         self.rejected = AppendTable(
             spark, f"{path}/rejected", "batch string, line string, reason string"
         )

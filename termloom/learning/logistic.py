@@ -21,8 +21,6 @@ from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import checkpoint
 from termloom.sources.tables import write_table
 
-MAX_CATEGORIES = 10_000
-
 # While a model is fitted, the intercepts are the coefficients of a term that no matrix has.
 _CONSTANT_TERM = -(2**63)
 
@@ -81,19 +79,23 @@ def fit_logistic(
     idf: DataFrame,
     penalty: float = 0.00005,
     tolerance: float = 0.02,
+    max_categories: int = 10_000,
 ) -> LogisticModel:
     """Minimise mean cross-entropy plus ``penalty`` times the sum of squared coefficients.
 
     The training documents are those of ``cells`` that ``categories`` lists. Their features are
     counts times the given ``(term_id, idf)``, scaled to length 1. The penalty makes the loss
     strongly convex, so a small gradient proves the coefficients within ``tolerance`` of the best.
+
+    Every term has a coefficient for every category. More than ``max_categories``, as from a column
+    of ids, are therefore refused before any work is spent on them.
     """
     weights = measured_table(idf)
     vectors = unit_vectors(lookup(cells, weights, "term_id"))
     training = checkpoint(lookup(vectors, categories, "doc_id", skewed=False))
-    classes = training.groupBy("category").count().limit(MAX_CATEGORIES + 1).toArrow()
-    if len(classes) > MAX_CATEGORIES:
-        raise ModelTooLargeError(f"there are more than {MAX_CATEGORIES} categories")
+    classes = training.groupBy("category").count().limit(max_categories + 1).toArrow()
+    if len(classes) > max_categories:
+        raise ModelTooLargeError(f"there are more than {max_categories} categories")
     names, sizes = classes.sort_by("category").columns
 
     label = F.array_position(F.lit(names.to_pylist()).cast("array<string>"), F.col("category")) - 1

@@ -146,7 +146,8 @@ class AppendTable:
         return (self.log.latest() if version is None else self.log.at(version - 1)).folders
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets))
+        stored_type = StructType.fromDDL(self.schema)[self.bucket_by].dataType
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast(stored_type)), F.lit(n_buckets))
 
     def _scan(self, folders: Sequence[Folder], buckets: set[int] | None = None) -> DataFrame:
         paths = []

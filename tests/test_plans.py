@@ -16,7 +16,7 @@ from termloom.plans import joins
 from termloom.plans.components import connected_components
 from termloom.plans.joins import bucket_mates, lookup, measured_table
 from termloom.plans.ordering import number_rows
-from termloom.plans.scratch import shared_folder, stage, stage, stage_in_turn
+from termloom.plans.scratch import shared_folder, stage, stage_in_turn
 from termloom.plans.sizes import BROADCAST_SETTING
 from termloom.queries import matrix, retrieval, text
 from termloom.sources import tables

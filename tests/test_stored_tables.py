@@ -103,6 +103,26 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatc
     assert bag(table.read_matching(wanted, ["key"])) == bag([(8, 1)])
 
 
+def test_a_small_update_of_a_large_matrix_or_corpus_opens_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
+    matrix, corpus = StoredMatrix(spark, f"{tmp_path}/m"), StoredCorpus(spark, f"{tmp_path}/c")
+    matrix.initialize(frame(spark, [(n % 3, n, 1) for n in range(800)]))
+    corpus.initialize(frame(spark, [(f"a/{n}", 1, "x") for n in range(800)], "article_lines"))
+    opened, scan = [], AppendTable._scan
+
+    def counted_scan(*arguments):
+        opened.append(len(scan(*arguments).inputFiles()))
+        return scan(*arguments)
+
+    monkeypatch.setattr(AppendTable, "_scan", counted_scan)
+    matrix.merge(frame(spark, [(1, "1 7\t4")], "count_lines"), "monday")
+    corpus.apply(frame(spark, [(1, "a/7", False, "new", day(9))], "file_changes"))
+    assert opened == [1, 1]
+    assert bag(matrix.read().where("freq > 1")) == bag([(1, 7, 5)])
+    assert bag(corpus.read().where("text != 'x'")) == bag([("a/7", 1, "new", 1)])
+    assert matrix.read().count() == corpus.read().count() == 800
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     slow, quick = (AppendTable(spark, str(tmp_path), PAIRS) for _ in range(2))
     slow._tidy = lambda rows: quick.append(frame(spark, [(1, 1)], PAIRS)) or rows
