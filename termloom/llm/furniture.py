@@ -32,11 +32,11 @@ _ROLES = set(
 # those that name a region of the page, and those that say nothing about a subject.
 _PLAIN_EXTRAS = set(
     """ad ads adsense advert advertisement adverts breadcrumb breadcrumbs comments disqus navbar
-    pagination popup""".split()
+    pagination popup replies""".split()
 )
 _EXTRAS = set(
     """advertising alert banner comment consent cookie cookies copyright gdpr modal newsletter
-    notice pager promo recommended related replies reply share sharing signup social sponsor
+    notice pager promo recommended related reply share sharing signup social sponsor
     sponsored subscribe""".split()
 )
 _REGIONS = set("footer header masthead menu nav navigation sidebar toolbar widget".split())
@@ -81,6 +81,11 @@ def names_article(names: str) -> bool:
     return any(words and words <= _ARTICLE_WORDS for words in _words_in(names))
 
 
+def is_plainly_furniture(names: str) -> bool:
+    """Whether a name leaves no doubt even in the middle of a sentence, as "ad" does."""
+    return any(words & _PLAIN_EXTRAS for words in _words_in(names))
+
+
 def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

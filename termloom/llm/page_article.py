@@ -84,11 +84,13 @@ class Article:
         titles = [each for each in earlier if each.tag == "h1" and not each.article][-1:]
         for headline in titles + [it for it in earlier if it.parent.block is around][:1]:
             frame = next(each for each in around.lineage() if each.holds(headline))
+            # A heading outside the wrappers of a page's layout names the site.
+            if frame.weight > root.weight:
+                continue
             if frame.parent:
                 goes_on = not is_whole and (frame is around or frame.tag == "main")
                 return [(headline.start, frame.end if goes_on else root.end)]
-            # At the top of a page, a heading before the wrappers of a layout names the site.
-            if frame is around and root.standing is Standing.CONTENT:
+            if frame is around:
                 return [(headline.start, root.end)]
         return []
 

@@ -10,7 +10,7 @@ from html.parser import HTMLParser
 
 import xxhash
 
-from termloom.llm.furniture import Standing, mentions_article, standing_of
+from termloom.llm.furniture import Standing, is_plainly_furniture, mentions_article, standing_of
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"dl", "ol", "ul"}
@@ -49,7 +49,7 @@ class Element:
     its own names and those around it leave of that. ``dropped`` marks what is surely furniture.
     """
 
-    score = characters = linked = loosely_linked = paragraphs = controls = own_prose = 0
+    score = characters = linked = loosely_linked = paragraphs = controls = replies = own_prose = 0
     exact_key = general_key = end = 0
     weight = 1
     article = None
@@ -70,9 +70,13 @@ class Element:
             self.in_article |= parent.in_article
             self.dropped = parent.dropped
             self.article = self if tag == "article" else parent.article
-        # A "comment" in highlighted code is no furniture.
-        names = "" if self.in_code else self.names
+        # A "comment" in highlighted code is no furniture, and nor is a "notice" in a sentence.
+        in_sentence = self.block is not self and self.block.tag in _PARAGRAPHS
+        is_text = self.in_code or in_sentence and not is_plainly_furniture(self.names)
+        names = "" if is_text else self.names
         self.standing = standing_of(tag, attributes, names, self.in_article)
+        if attributes.get("href") == "/" and self.block.tag == "h1" and not self.in_article:
+            self.standing = Standing.FURNITURE
         self.dropped |= self.standing >= (Standing.FURNITURE if tag in _BLOCKS else Standing.REGION)
 
     def step(self) -> str:
@@ -130,7 +134,13 @@ class PageOutline(HTMLParser):
         self.containers = [body, *(each for each in self.elements if each.tag in CONTAINERS)]
 
     def best_container(self) -> Element:
-        """The container with the highest score, or the article around it. Articles count double."""
+        """The container with the highest score, or the article around it. Articles count double.
+
+        An article with the page's first headline and text of its own beats all others.
+        """
+        headline = next((it for it in self.elements if it.tag == "h1" and it.characters), None)
+        if headline and headline.weight == 1 and headline.article and headline.article.own_prose:
+            return headline.article
         best = max(self.containers, key=lambda it: it.score * it.weight * (1 + (it is it.article)))
         return best.article or best
 
@@ -186,12 +196,13 @@ class PageOutline(HTMLParser):
         half_page = sum(element.characters for element in self._all) / 2
         for element in self._all[:0:-1]:
             parent = element.parent
-            if element.central and element.characters > half_page and element.tag != "header":
-                element.standing = Standing.CONTENT
+            if element.standing is not Standing.CONTENT:
+                self._reconsider(element, is_most_of_page=element.characters > half_page)
             element.dropped |= _is_furniture_by_content(element)
             parent.central |= element.central
             parent.characters += element.characters
             parent.controls += element.controls
+            parent.replies += element.replies + (element.dropped and element.tag == "article")
             if not element.dropped:
                 parent.paragraphs += element.paragraphs
             if not element.dropped and element.standing < Standing.REGION:
@@ -202,6 +213,17 @@ class PageOutline(HTMLParser):
                 passed = _WEIGHTS[element.standing] / (2 if element.tag in CONTAINERS else 1)
                 parent.score += element.score * passed
 
+    def _reconsider(self, element: Element, is_most_of_page: bool) -> None:
+        """A wrapper may have any name, and a section is often named after its subject."""
+        has_substance = element.central or element.tag == "form" and element.paragraphs > 1
+        if is_most_of_page and has_substance and element.tag != "header":
+            element.standing = Standing.CONTENT
+        elif element.tag == "section" and element.characters:
+            owner, text = self.blocks[element.start]
+            is_subject = owner.tag in HEADINGS and text.lower().replace(" ", "-") == element.names
+            if is_subject and not is_plainly_furniture(element.names):
+                element.standing = Standing.DOUBTFUL
+
     def _hand_down(self) -> Iterator[Element]:
         for element in self._all[1:]:
             element.dropped |= element.parent.dropped
@@ -219,8 +241,10 @@ def _is_furniture_by_content(element: Element) -> bool:
     # An article within one that has text of its own is a comment on it.
     if element.tag == "article" and (outer := element.parent.article) and outer.own_prose:
         return not (element.central and element.characters > outer.own_prose)
+    has_prose = element.paragraphs or element.score >= _SENTENCE_CHARACTERS
+    if element.replies and element.tag == "section" and not (has_prose or element.central):
+        return True
     if element.standing is Standing.DOUBTFUL:
-        has_prose = element.paragraphs or element.score >= _SENTENCE_CHARACTERS
         is_widget = element.controls or element.linked > element.characters / 2
         return not (has_prose or element.tag == "section") or is_widget and element.paragraphs < 2
     if element.standing is Standing.REGION:

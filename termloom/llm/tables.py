@@ -5,7 +5,7 @@ documents     doc_id, text, lang, source, n_chars
 labels        doc_id, toxic (0 or 1), for some documents
 benchmark     item_id, text
 conversations conv_id, turn, role, text
-embeddings    vec_id, embedding
+embeddings    vec_id, embedding, label
 pages         page_id, url, html
 ============= =============================================
 """

@@ -119,6 +119,14 @@ LAYOUTS = [
     '<div class="entry-content"><p>{1}<p>{2}</div><div id="comments"><p>{other}</div></div>',
     '<div class="widget Blog"><h3>{0}</h3><p>{1}<p>{2}</div>',
     '<div id="page"><h1 class="site-title">Site</h1><div class="text"><p>{1}<p>{2}</div></div>',
+    '<div><h1><a href="/">Site</a></h1><div class="text"><h2>{0}</h2><p>{2}</div></div>',
+    '<div><h1>Site</h1><div class="content-sidebar-wrap"><div class="t"><p>{2}</div></div></div>',
+    '<article><p>{2}<section id="advertising"><h2>{6}</h2><p>{1}</section>'
+    '<section id="comments"><h2>Comments</h2><p>{other}</section></article>',
+    '<article><p>{2}<p><a class="related-link" href="/x">{3}</a></article>',
+    "<article><h1>{0}</h1><p>{1}<section><h2>Re</h2><article>{other}</article></section></article>",
+    "<article><h1>{0}</h1><p>{1}</article><section><article><p>{other}</article></section>",
+    '<form><div class="text"><h2>{0}</h2><p>{1}<p>{2}</div></form>',
 ]
 AROUND = """<header><h1>Gazette</h1></header><ul><li><a href=/1>One</a><li><a href=/2>Two</a>
     <li><a href=/3>Three</a></ul><div class="cookie-notice"><p>We use cookies</div>{}
@@ -131,6 +139,7 @@ def test_common_layouts_give_the_whole_article(spark, pages_per_host):
     for host, layout in enumerate(LAYOUTS):
         for page_id in range(host * 100, host * 100 + pages_per_host):
             blocks = [prose(f"{page_id} {n}", size) for n, size in enumerate([4, 9, 60, 2, 2, 2])]
+            blocks.append("Advertising")
             markup = AROUND.format(layout.format(*blocks, other=prose(page_id, 200)))
             rows.append((page_id, f"//h{host}/{page_id}", markup))
             expected[page_id] = "\n".join(blocks[int(n)] for n in re.findall(r"{(\d)}", layout))
