@@ -2,7 +2,8 @@
 
 import re
 from enum import IntEnum
-from functools import lru_cache
+
+from termloom.llm.memo import Remembered
 
 
 class Standing(IntEnum):
@@ -95,7 +96,7 @@ def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
     )
 
 
-@lru_cache(maxsize=1 << 12)
+@Remembered
 def _words_in(names: str) -> list[set[str]]:
     telling = _DESCRIPTION.sub("", names).split()
     return [set(map(str.lower, _WORD.findall(name))) for name in telling]

@@ -2,13 +2,13 @@
 
 import sys
 import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from termloom.llm.batches import as_list, lengths_of
+from termloom.llm.memo import Remembered
 from termloom.llm.ragged import offsets_of
 
 _SENTENCE_ENDS = "\n.!?。！？"
@@ -49,7 +49,7 @@ def read_letters(texts: pa.Array) -> Letters:
     )
 
 
-@cache
+@Remembered
 def _folding() -> np.ndarray:
     """For each code point its lower case if it is a letter or mark, and else what it ends."""
     table = np.full(sys.maxunicode + 1, _SEPARATOR, "<u4")

@@ -3,7 +3,6 @@
 import heapq
 import zlib
 from collections.abc import Collection
-from functools import cached_property
 from itertools import accumulate
 
 import xxhash
@@ -23,7 +22,7 @@ class Article:
     """
 
     def __init__(self, page: PageOutline, core: Element, standing: Collection[int] = ()):
-        self._page = page
+        self._page, self._digests_before = page, []
         whole = next((each for each in core.lineage() if _is_article(each)), core)
         self._spine = set(core.lineage())
         self._inside = self._extent(core.article or whole)
@@ -38,7 +37,7 @@ class Article:
             ):
                 self._kept.add(element)
 
-    @cached_property
+    @property
     def text(self) -> str:
         """The blocks in page order, a line each."""
         blocks = zip(self._page.blocks, self._inside)
@@ -95,14 +94,12 @@ class Article:
         return []
 
     def _mark(self, element: Element) -> int:
+        if not self._digests_before:
+            digests = (xxhash.xxh3_64_intdigest(text.encode()) for _, text in self._page.blocks)
+            self._digests_before = list(accumulate(digests, initial=0))
         text = self._digests_before[element.end] - self._digests_before[element.start]
         return (element.general_key + text) % (1 << 63)
 
-    @cached_property
-    def _digests_before(self) -> list[int]:
-        digests = (xxhash.xxh3_64_intdigest(text.encode()) for _, text in self._page.blocks)
-        return list(accumulate(digests, initial=0))
-
 
 def _is_article(element: Element) -> bool:
     return element.tag == "article" or names_article(element.names)

@@ -240,7 +240,8 @@ def _is_furniture_by_content(element: Element) -> bool:
         return True
     # An article within one that has text of its own is a comment on it.
     if element.tag == "article" and (outer := element.parent.article) and outer.own_prose:
-        return not (element.central and element.characters > outer.own_prose)
+        if not (element.central and element.characters > outer.own_prose):
+            return True
     has_prose = element.paragraphs or element.score >= _SENTENCE_CHARACTERS
     if element.replies and element.tag == "section" and not (has_prose or element.central):
         return True

@@ -15,12 +15,12 @@ products of their weights over all subsequences that they share.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 
 from termloom.llm.letters import Letters
+from termloom.llm.memo import Remembered
 from termloom.llm.ragged import owners_of
 
 LIBERTIES = 2
@@ -31,7 +31,7 @@ SKIP_DECAY, GAP_DECAY, EDGE_DECAY = 0.8, 0.7, 0.7
 _STARTS_AT_ONCE = 1 << 16
 
 
-@lru_cache(maxsize=1 << 13)
+@Remembered
 def subsequences(window: str) -> Counter[str]:
     """The features of one window, whose words are joined by single spaces."""
     letters, gapped, found = window.replace(" ", ""), " " in window, Counter()

@@ -52,6 +52,9 @@ def test_headings_and_code_are_not_judged_by_their_names():
 
 
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <a href> <!-- <![x ]]> &# &#x110000; < a \0"
+TAGS = "article section main header h1 h2 form nav ul li span a div p td".split()
+NAMES = ["", "class=ad", "id=a", "class=sidebar", "class=post", "id=share-price", 'href="/"']
+ELEMENTS = [f"<{tag} {it}>" for tag in TAGS for it in NAMES] + [f"a</{tag}>" for tag in TAGS] * 7
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS.split(" "))))
@@ -59,6 +62,14 @@ def test_no_markup_is_too_broken(fragments):
     main_text("".join(fragments))
 
 
+def test_no_nesting_is_too_strange():
+    for seed in range(3000):
+        page = PageOutline("".join(Random(seed).choices([*ELEMENTS, *["a"] * 50], k=seed % 40)))
+        for container in page.containers:
+            whole = Article(page, container)
+            assert len(Article(page, container, set(whole.marks())).text) <= len(whole.text)
+
+
 @pytest.mark.parametrize("depth", [3, 250, 300, 30_000])
 def test_furniture_goes_at_any_depth(depth):
     inner = "<nav><ul><li>Home</li></ul>menu</nav><p>text</p>"
