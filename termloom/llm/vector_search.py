@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, in a sharded robust-pruned graph.
 
-Vectors are dealt to shards by the hash of their id, so a cluster or a flood of copies cannot crowd
-one. A task builds the graph of a shard, and there the shard stays: blocks of queries stream past.
+Vectors are dealt to shards by a hash of the whole row, so that no cluster, id or flood of copies
+crowds one. A task builds the graph of a shard, and the shard stays put: blocks of queries pass it.
 
 Vectors that are null, empty or zero, that hold a null or non-finite component, or whose id is null
 take no part. Vectors are compared only with those of the same dimension. Repeated rows count once,
@@ -98,9 +98,8 @@ def build_index(
     by_size = f"ceil(count(*) * (8 * dimension + {_NODE_BYTES}) / {shard_bytes})"
     n_shards = F.expr(f"greatest({by_size}, least({cores}, count(*) DIV {_SMALLEST_SHARD})) AS n")
     counts = measured_table(rows.groupBy("dimension").agg(n_shards))
-    dealt = lookup(rows.distinct(), counts, "dimension").selectExpr(
-        "id", "vector", "shiftleft(bigint(dimension), 32) + pmod(xxhash64(id), n) AS shard"
-    )
+    shard = "shiftleft(bigint(dimension), 32) + pmod(xxhash64(id, vector), n) AS shard"
+    dealt = lookup(rows.distinct(), counts, "dimension").selectExpr("id", "vector", shard)
     nodes = _by_shard(dealt).groupBy("shard").applyInArrow(build, _NODES)
     return VectorIndex(checkpoint(nodes), arranged=True)
 

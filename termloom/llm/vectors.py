@@ -1,6 +1,5 @@
 """Embedding vectors between Spark, Arrow and numpy."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +12,9 @@ Rows = pa.RecordBatch | pa.Table
 
 _CELLS_AT_ONCE = 1 << 17
 
+# Twice this length, squared, is just below 2 ** 63.
+_LONGEST_QUANTISED = 1.5e9
+
 
 def is_finite(vector: Column | str) -> Column:
     """True only for a vector that is not null and has no null or non-finite component."""
@@ -39,9 +41,9 @@ def by_dimension(rows: Rows) -> Iterator[tuple[int, Rows]]:
 def quantised(matrix: np.ndarray, scale: int) -> np.ndarray:
     """``floor(scale * x)`` as integers, whose inner products and squared distances fit 64 bits."""
     values = np.floor(matrix.astype(np.float64) * scale)
-    largest = math.isqrt(np.iinfo(np.int64).max // (4 * max(matrix.shape[1], 1)))
-    if np.abs(values).max(initial=0) > largest:
-        raise OverflowError(f"components beyond {largest / scale:.3g} need a scale below {scale}")
+    if not (np.linalg.norm(values, axis=1) <= _LONGEST_QUANTISED).all():
+        longest = _LONGEST_QUANTISED / scale
+        raise OverflowError(f"vectors longer than {longest:.3g} need a scale below {scale}")
     return values.astype(np.int64)
 
 
