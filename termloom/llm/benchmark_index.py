@@ -19,6 +19,7 @@ from termloom.llm.documents import sliding
 from termloom.llm.templates import (
     UNSPACED,
     is_bound,
+    is_slot,
     literal_of,
     plain_words,
     spaced,
@@ -54,9 +55,10 @@ class Matching:
 class BenchmarkIndex:
     """Three tables, and the ``(literal, width)`` of every kind of window in them.
 
-    ``readings`` are ``(reading, literal, family, n_items, item_id, n_tokens, needed)``, ``windows``
-    are ``(reading, hash, item_start, pattern, asked)``, and ``cues`` are ``(hash, reading, literal,
-    tokens)``.
+    ``readings`` are ``(reading, literal, family, n_items, item_id, n_tokens, needed)``, and
+    ``cues`` are ``(hash, reading, literal, tokens)``. ``windows`` have one row for each ``reading``
+    and ``hash``, however repetitive an item is: the ``item_start``, ``pattern`` and ``asked``
+    values of the first occurrence, and the ``places`` that all of them cover, negated for slots.
     """
 
     readings: LookupTable
@@ -78,12 +80,11 @@ def index_benchmark(benchmark: DataFrame, matching: Matching) -> BenchmarkIndex:
         )
 
     windows = readings.rows.select("reading", F.inline(sliding("tokens", F.col("width"), describe)))
-    windows = measured_table(windows)
     shapes = readings.rows.select("literal", "width").distinct().collect()
     return BenchmarkIndex(
         LookupTable(readings.rows.drop("tokens", "values", "width"), readings.fits_broadcast),
-        windows,
-        measured_table(_cues(readings, windows.rows, matching)),
+        measured_table(_distinct_windows(windows)),
+        measured_table(_cues(readings, windows, matching)),
         sorted(map(tuple, shapes)) or [(True, matching.window)],
     )
 
@@ -93,6 +94,22 @@ def window_hash(literal: Column, tokens: str, start: Column, width: Column) -> C
     return F.xxhash64(literal, F.slice(tokens, start, width))
 
 
+def union_of(arrays: Column | str) -> Column:
+    """An aggregate: the distinct elements of all ``arrays``."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _distinct_windows(windows: DataFrame) -> DataFrame:
+    def place(token: Column, at: Column) -> Column:
+        return (F.col("item_start") + at) * F.when(is_slot(token), -1).otherwise(1)
+
+    merged = windows.groupBy("reading", "hash").agg(
+        F.min(F.struct("item_start", "pattern", "asked")).alias("first"),
+        union_of(F.transform("pattern", place)).alias("places"),
+    )
+    return merged.select("reading", "hash", "first.*", "places")
+
+
 def _readings(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def reading(literal: bool, tokens: Column, values: Column) -> Column:
         fields = {"literal": F.lit(literal), "tokens": tokens, "values": values}

@@ -12,10 +12,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.benchmark_index import BenchmarkIndex, Matching, index_benchmark, window_hash
+from termloom.llm.benchmark_index import (
+    BenchmarkIndex,
+    Matching,
+    index_benchmark,
+    union_of,
+    window_hash,
+)
 from termloom.llm.documents import keyed, sliding
 from termloom.llm.line_dedup import origins_of
-from termloom.llm.templates import is_bound, is_slot, literal_of, spaced, template_of, values_of
+from termloom.llm.templates import is_bound, literal_of, spaced, template_of, values_of
 from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.scratch import stage
 
@@ -132,22 +138,16 @@ def _matches(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Each alignment's ``consistency``, whether it ``changed`` a value, and what it ``covers``.
-
-    Those are places in the item, negated for slots.
-    """
+    """Each alignment's ``consistency``, whether it ``changed`` a value, and its ``hashes``."""
 
     def binding(token: Column, at: Column) -> Column:
         plural = F.when(token == "<unit>", "(?<=..)e?s?$").otherwise("^")
         sides = (F.regexp_replace(F.col(it)[at], plural, "").alias(it) for it in ("asked", "given"))
         return F.when(is_bound(token), F.struct(*sides))
 
-    def place(token: Column, at: Column) -> Column:
-        return (F.col("item_start") + at) * F.when(is_slot(token), -1).otherwise(1)
-
     alignments = matches.groupBy("key", "reading", F.col("start") - F.col("item_start")).agg(
-        _union(F.transform("pattern", place)).alias("covers"),
-        _union(F.array_compact(F.transform("pattern", binding))).alias("bindings"),
+        F.collect_set("hash").alias("hashes"),
+        union_of(F.array_compact(F.transform("pattern", binding))).alias("bindings"),
         F.max(F.isnotnull("given") & (F.col("asked") != F.col("given"))).alias("changed"),
     )
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("asked", "given"))
@@ -155,18 +155,20 @@ def _alignments(matches: DataFrame) -> DataFrame:
     return alignments.withColumn("consistency", consistency)
 
 
-def _union(arrays: Column | str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-
 def _found_items(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> LookupTable:
     """``(key, n_items, item_id, coverage, reparameterised)`` for the contaminated ``texts``."""
     index = index_benchmark(benchmark, matching)
     alignments = _alignments(_matches(texts, index))
-    covered = (
+    windows = (
         alignments.where(F.col("consistency") >= matching.min_consistency)
+        .select("key", "reading", "changed", F.explode("hashes").alias("hash"))
+        .groupBy("key", "reading", "hash")
+        .agg(F.min("changed").alias("changed"))
+    )
+    covered = (
+        lookup(windows, index.windows, ["reading", "hash"])
         .groupBy("key", "reading")
-        .agg(_union("covers").alias("covers"), F.max("changed").alias("reparameterised"))
+        .agg(union_of("places").alias("covers"), F.max("changed").alias("reparameterised"))
     )
     is_telling = F.size(F.filter("covers", lambda place: place > 0)) >= matching.min_plain_words
     found = lookup(covered, index.readings, "reading")

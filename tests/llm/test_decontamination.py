@@ -219,6 +219,16 @@ def test_an_instruction_that_many_items_share_is_matched_once(spark, n_words, is
     assert found == dict.fromkeys(range(100), 7 if is_leak else None) | {100: 99}
 
 
+def test_a_repetitive_item_is_matched_once_at_each_place_of_a_repetitive_text(spark):
+    def chant(n_verses):
+        return " ".join(f"row {n} done" for n in range(n_verses))
+
+    docs, items = documents(spark, [(1, chant(2000))]), benchmark(spark, [(7, chant(100))])
+    texts = keyed(docs).select("key", "doc.text")
+    assert decontamination._matches(texts, index_benchmark(items, Matching())).count() < 6300
+    assert find_contamination(docs, items).first() == (1, True, 1, 7, 1.0, False)
+
+
 def test_items_from_one_template_are_one_class_and_still_told_apart(spark):
     baked = "a baker puts {} rolls on each of the trays and sells them so how many are left"
     items = benchmark(spark, [(n, baked.format(n)) for n in range(300)])
