@@ -72,16 +72,19 @@ def standing_of(tag: str, attributes: dict[str, str], names: str, in_article: bo
     return Standing.CONTENT if is_landmark and by_name is Standing.DOUBTFUL else by_name
 
 
+@Remembered
 def mentions_article(names: str) -> bool:
     """Whether a name is like "entry-header" or "post-body"."""
     return any(words & _ARTICLE_WORDS for words in _words_in(names))
 
 
+@Remembered
 def names_article(names: str) -> bool:
     """Whether a name is just "post", "story-12" or the like."""
     return any(words and words <= _ARTICLE_WORDS for words in _words_in(names))
 
 
+@Remembered
 def is_plainly_furniture(names: str) -> bool:
     """Whether a name leaves no doubt even in the middle of a sentence, as "ad" does."""
     return any(words & _PLAIN_EXTRAS for words in _words_in(names))
@@ -96,12 +99,12 @@ def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
     )
 
 
-@Remembered
 def _words_in(names: str) -> list[set[str]]:
     telling = _DESCRIPTION.sub("", names).split()
     return [set(map(str.lower, _WORD.findall(name))) for name in telling]
 
 
+@Remembered
 def _standing_by_name(names: str, in_article: bool) -> Standing:
     standing = Standing.CONTENT
     for words in _words_in(names):

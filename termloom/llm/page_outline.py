@@ -4,8 +4,9 @@ Time and memory grow in proportion to the page, however deeply its elements are
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
 
 import xxhash
@@ -49,26 +50,23 @@ class Element:
     its own names and those around it leave of that. ``dropped`` marks what is surely furniture.
     """
 
-    score = characters = linked = loosely_linked = paragraphs = controls = replies = own_prose = 0
-    exact_key = general_key = end = 0
-    weight = 1
-    article = None
-
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None", start: int):
-        self.tag, self.parent, self.start = tag, parent, start
+        self.tag, self.parent, self.start, self.end = tag, parent, start, start
+        self.article, self.weight, self.exact_key, self.general_key = None, 1, 0, 0
+        self.score = self.characters = self.linked = self.loosely_linked = 0
+        self.paragraphs = self.controls = self.replies = self.own_prose = 0
         self.names = f"{attributes.get('class', '')} {attributes.get('id', '')}".strip()
         self._spelling = attributes.get("class", "").split() or attributes.get("id", "").split()
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.in_link, self.in_code = "href" in attributes, tag in ("pre", "code")
         self.in_article = tag in ("article", "main", "section") or mentions_article(self.names)
-        self.central, self.dropped = tag in ("main", "h1"), False
+        self.central = tag in ("main", "h1")
         self.links = int(tag == "a")
         self.outward_links = int("//" in attributes.get("href", ""))
         if parent:
             self.in_link |= parent.in_link
             self.in_code |= parent.in_code
             self.in_article |= parent.in_article
-            self.dropped = parent.dropped
             self.article = self if tag == "article" else parent.article
         # A "comment" in highlighted code is no furniture, and nor is a "notice" in a sentence.
         in_sentence = self.block is not self and self.block.tag in _PARAGRAPHS
@@ -77,10 +75,12 @@ class Element:
         self.standing = standing_of(tag, attributes, names, self.in_article)
         if attributes.get("href") == "/" and self.block.tag == "h1" and not self.in_article:
             self.standing = Standing.FURNITURE
-        self.dropped |= self.standing >= (Standing.FURNITURE if tag in _BLOCKS else Standing.REGION)
+        self.dropped = self.standing >= (Standing.FURNITURE if tag in _BLOCKS else Standing.REGION)
 
     def step(self) -> str:
         """The tag and classes, like ``div.col-8``."""
+        if not self._spelling:
+            return self.tag
         return ".".join([self.tag, *sorted(self._spelling)]).replace("/", "-")
 
     def lineage(self) -> Iterator["Element"]:
@@ -104,11 +104,13 @@ def generalised(path: str) -> str:
     return _DIGITS.sub("#", path)
 
 
-def key_of(path: str, key: int = 0) -> int:
-    """A hash of ``path`` that can be carried on, step by step, from the ``key`` of its start."""
-    for step in path.split("/")[1:]:
-        key = xxhash.xxh3_64_intdigest(step.encode(), key)
-    return key
+def key_of(path: str) -> int:
+    """The hash that an element at ``path`` has as its ``exact_key`` or ``general_key``."""
+    return reduce(_extended, path.split("/")[1:], 0)
+
+
+def _extended(key: int, step: str) -> int:
+    return xxhash.xxh3_64_intdigest(step.encode(), key)
 
 
 class PageOutline(HTMLParser):
@@ -121,7 +123,8 @@ class PageOutline(HTMLParser):
         super().__init__()
         body = Element("body", {}, None, 0)
         self.blocks: list[tuple[Element, str]] = []
-        self._all, self._open, self._open_tags = [body], [body], Counter()
+        self._all, self._open = [body], [body]
+        self._open_tags, self._times_open = ["body"], defaultdict(int)
         self._pending: list[str] = []
         self._pending_linked = 0
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
@@ -147,26 +150,29 @@ class PageOutline(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        self._open[-1].controls += tag in _CONTROLS
+        if tag in _CONTROLS:
+            self._open[-1].controls += 1
         if tag in _WITHOUT_CONTENT or tag in _FRAME:
             return
         if tag in _BLOCKS:
             while (inner := self._open[-1].block.tag) == "p" or inner in _CLOSES.get(tag, ()):
                 self.handle_endtag(inner)
-        attributes = {name: value or "" for name, value in attrs}
-        element = Element(tag, attributes, self._open[-1], len(self.blocks))
-        self._all.append(element)
+        # Within furniture only the nesting matters, so its element stands in for those inside it.
+        if not (element := self._open[-1]).dropped:
+            attributes = {name: value or "" for name, value in attrs}
+            element = Element(tag, attributes, element, len(self.blocks))
+            self._all.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_tags.append(tag)
+        self._times_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        wanted = self._open_tags[tag] - 1
-        while self._open_tags[tag] > wanted >= 0:
-            closed = self._open.pop()
-            closed.end = len(self.blocks)
-            self._open_tags[closed.tag] -= 1
+        wanted = self._times_open[tag] - 1
+        while self._times_open[tag] > wanted >= 0:
+            self._open.pop().end = len(self.blocks)
+            self._times_open[self._open_tags.pop()] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].dropped:
@@ -177,7 +183,13 @@ class PageOutline(HTMLParser):
         """Browsers take ``<![...>`` for a comment, where some versions of the parser raise."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, and counting them takes a good part of the parser's time."""
+        return j
+
     def _end_block(self) -> None:
+        if not self._pending:
+            return
         if text := " ".join("".join(self._pending).split()):
             element = self._open[-1].block
             self.blocks.append((element, text))
@@ -228,10 +240,10 @@ class PageOutline(HTMLParser):
         for element in self._all[1:]:
             element.dropped |= element.parent.dropped
             if element is element.block and not element.dropped:
-                outer, step = element.parent.block, f"/{element.step()}"
+                outer, step = element.parent.block, element.step()
                 element.weight = min(outer.weight, _WEIGHTS[element.standing])
-                element.exact_key = key_of(step, outer.exact_key)
-                element.general_key = key_of(generalised(step), outer.general_key)
+                element.exact_key = _extended(outer.exact_key, step)
+                element.general_key = _extended(outer.general_key, generalised(step))
                 yield element
 
 
