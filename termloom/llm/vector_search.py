@@ -29,9 +29,7 @@ from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint
 from termloom.plans.sizes import shuffle_partitions
 
-_NODES = (
-    "shard long, node long, ids array<long>, vector array<double>, edges array<int>, entry boolean"
-)
+_NODES = "shard long, node long, ids array<long>, vector {}, edges array<int>, entry boolean"
 _HITS = "query_id long, vec_id long, score double"
 _NODE_BYTES = 256
 _SMALLEST_SHARD = 4096
@@ -80,7 +78,7 @@ def build_index(
         distinct, node_of, copies = np.unique(
             matrix_of(table["vector"]), axis=0, return_inverse=True, return_counts=True
         )
-        edges, entries = build_graph(distinct, shape)
+        edges, entries = build_graph(distinct.astype(float), shape)
         ids = table["id"].to_numpy()[np.argsort(node_of, kind="stable")]
         nodes = np.arange(len(distinct))
         columns = {
@@ -100,7 +98,8 @@ def build_index(
     counts = measured_table(rows.groupBy("dimension").agg(n_shards))
     shard = "shiftleft(bigint(dimension), 32) + pmod(xxhash64(id, vector), n) AS shard"
     dealt = lookup(rows.distinct(), counts, "dimension").selectExpr("id", "vector", shard)
-    nodes = _by_shard(dealt).groupBy("shard").applyInArrow(build, _NODES)
+    schema = _NODES.format(dict(rows.dtypes)["vector"])
+    nodes = _by_shard(dealt).groupBy("shard").applyInArrow(build, schema)
     return VectorIndex(checkpoint(nodes), arranged=True)
 
 
@@ -140,7 +139,10 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
+    """Single-precision vectors are stored and shuffled as they are, and widened by the tasks."""
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     return rows.dropna().where(is_finite("vector") & F.exists("vector", lambda x: x != 0))
 
 
@@ -153,7 +155,7 @@ def _search(
     k: int, beam: Beam | None, block: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     searches = {
-        length: (rows["id"].to_numpy(), matrix_of(rows["vector"]), BestHits(len(rows), k, -np.inf))
+        length: (rows["id"].to_numpy(), _vectors_of(rows), BestHits(len(rows), k, -np.inf))
         for length, rows in by_dimension(block.sort_by("id"))
     }
     for nodes in _whole_shards(batches):
@@ -167,6 +169,10 @@ def _search(
         yield pa.record_batch({"query_id": query_ids[asked], "vec_id": ids, "score": scores})
 
 
+def _vectors_of(rows: pa.Table) -> np.ndarray:
+    return matrix_of(rows["vector"]).astype(float, copy=False)
+
+
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     runs = (
         batch[start:end]
@@ -180,7 +186,7 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 class _Shard:
     def __init__(self, nodes: pa.Table, k: int):
         self._k = k
-        self._vectors, self._edges = matrix_of(nodes["vector"]), matrix_of(nodes["edges"])
+        self._vectors, self._edges = _vectors_of(nodes), matrix_of(nodes["edges"])
         self._entries = np.flatnonzero(nodes["entry"].to_numpy())
         self._ids = pc.list_flatten(nodes["ids"]).to_numpy()
         self._offsets = offsets_of(pc.list_value_length(nodes["ids"]).to_numpy())
