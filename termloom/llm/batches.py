@@ -7,6 +7,7 @@ once, remember the answer, and put the result for a text together from those of
 import gc
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -25,6 +26,10 @@ _ROW_BYTES = 64
 _MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 150
 _CHARACTERS_AT_ONCE = 1 << 14
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1024,
+}
 
 
 def per_worker(spark: SparkSession, load: Callable[[], Model]) -> Callable[[], Model]:
@@ -58,6 +63,23 @@ def text_function(
     return F.arrow_udf(apply, result_type)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand Python only a slice's worth of texts at a time.
+
+    A batch is held several times over, outside the JVM's heap and in Python, and by default it may
+    have tens of megabytes.
+    """
+    before = {setting: spark.conf.get(setting) for setting in _SMALL_BATCHES}
+    try:
+        for setting, value in _SMALL_BATCHES.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts, a few megabytes at a time, with nulls made empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES

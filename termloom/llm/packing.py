@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.batches import text_slices
+from termloom.llm.batches import small_batches, text_slices
 from termloom.llm.tokenizing import ID_TYPE, shipped_encoder
 from termloom.plans.scratch import stage
 
@@ -123,7 +123,8 @@ def _pack(
         pieces = (_Piece(doc_id, len(ids) // _ID_BYTES, 0, ids) for doc_id, ids in rows if ids)
         return _batches(_packed(pieces, packing), TaskContext.get().partitionId(), level=0)
 
-    latest = stage(documents.mapInArrow(pack_partition, from_arrow_schema(_PIECES)))
+    with small_batches(docs.sparkSession):
+        latest = stage(documents.mapInArrow(pack_partition, from_arrow_schema(_PIECES)))
     finished = latest.limit(0)
     for level in range(1, _MOST_LEVELS):
         leftovers = latest.where("leftover")
