@@ -41,7 +41,7 @@ def star_components(stars: DataFrame, rule: Resemblance, tile_size: int) -> Look
     """``(node, component)`` for the nodes that ``rule`` links to a pivot or a fellow member."""
     stars = stars.withColumn("shared", F.expr("size - size(extra)"))
     to_pivots = stars.where(rule.links(F.col("shared"), F.expr("size + shared + size(missing)")))
-    so_far = measured_table(connected_components(to_pivots, "node", "pivot"))
+    so_far = measured_table(_components(to_pivots.select("node", "pivot")))
 
     members = lookup(stars, so_far, "node", "left", skewed=False)
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -49,7 +49,16 @@ def star_components(stars: DataFrame, rule: Resemblance, tile_size: int) -> Look
     if contenders.isEmpty():
         return so_far
     further = _tile_links(_tiles(contenders, tile_size), rule)
-    return measured_table(connected_components(further.union(so_far.rows), "node", "parent"))
+    return measured_table(_components(further.union(so_far.rows)))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Links are thinned where they lie, so that those of one pivot never gather in one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_stars(np.stack(batch.columns) for batch in batches)
+
+    return connected_components(links.mapInArrow(thin, LINK_SCHEMA), "node", "parent")
 
 
 def _contested(rows: DataFrame, key: str) -> LookupTable:
@@ -92,7 +101,7 @@ def _tiles(contenders: DataFrame, tile_size: int) -> LookupTable:
     pairs of tiles can be dismissed by their heads.
     """
     holdings = contenders.select("seat", F.explode("prefix").alias("token"))
-    circles = connected_components(holdings, "seat", "token").toDF("seat", "circle")
+    circles = _components(holdings).toDF("seat", "circle")
     crowds = contenders.groupBy("pivot", "component").count()
     crowds = crowds.where(F.col("count") > tile_size * _OWN_TILES_FROM)
     crowds = measured_table(crowds.withColumn("crowd", F.col("component")), "count")
