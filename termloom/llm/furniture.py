@@ -28,17 +28,22 @@ _ROLES = set(
     """alert alertdialog banner comment complementary contentinfo dialog menu menubar navigation
     search""".split()
 )
+# The schema.org types and properties that say the same.
+_ITEMS = set(
+    """BreadcrumbList Comment SiteNavigationElement UserComments WPAdBlock WPFooter WPHeader
+    WPSideBar breadcrumb comment""".split()
+)
 
 # Words in a class or id: those that mean furniture in any company, those that mean it on their own,
 # those that name a region of the page, and those that say nothing about a subject.
 _PLAIN_EXTRAS = set(
-    """ad ads adsense advert advertisement adverts breadcrumb breadcrumbs comments disqus navbar
-    pagination popup replies""".split()
+    """ad ads adsbygoogle adsense advert advertisement adverts breadcrumb breadcrumbs commentlist
+    comments disqus navbar pagination popup replies""".split()
 )
 _EXTRAS = set(
     """advertising alert banner comment consent cookie cookies copyright gdpr modal newsletter
-    notice pager promo recommended related reply share sharing signup social sponsor
-    sponsored subscribe""".split()
+    notice pager promo recommended related reply respond share sharing signup social sponsor
+    sponsored subscribe tags""".split()
 )
 _REGIONS = set("footer header masthead menu nav navigation sidebar toolbar widget".split())
 _ARTICLE_WORDS = {"article", "entry", "hentry", "post", "story"}
@@ -49,15 +54,31 @@ _FILLERS = _ARTICLE_WORDS | set(
     stories text this thread title tools top unit user wrap wrapper""".split()
 )
 _SITE_WORDS = {"brand", "logo", "site"}
+_HEADER_WORDS = {"banner", "header", "masthead"}
 
 # A heading "related-work" or a row "header" is no furniture.
 _NAMED_FREELY = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "thead", "tr"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes like "tag-social" or "has-comments" say something about an element, and not what it is.
-_DESCRIPTION = re.compile(r"\b(?:tag|category|has|no|with|without)[-_]\S*")
+# "tag-social", "has-comments" and "ads-enabled" say something about an element, and not what it is.
+_DESCRIPTION = re.compile(
+    r"\b(?:tag|category|has|no|with|without)[-_]\S*|\bad[-_]hoc"
+    r"|(?<!\S)\S*[-_](?:allowed|closed|disabled|enabled|free|off|on|open)(?!\S)"
+)
+# Classes that move an element out of sight.
+_OFF_SCREEN = re.compile(r"(?<!\S)(?:screen-reader-text|skip-link|sr-only|visually-?hidden)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def declared_tag(tag: str, attributes: dict[str, str], in_article_element: bool) -> str:
+    """The tag that a plain container stands for, by its ARIA role or schema.org property."""
+    if tag not in ("div", "section"):
+        return tag
+    if (role := _role_of(attributes)) in ("article", "main"):
+        return role
+    is_body = "articleBody" in attributes.get("itemprop", "") and not in_article_element
+    return "article" if is_body else tag
+
+
 def standing_of(tag: str, attributes: dict[str, str], names: str, in_article: bool) -> Standing:
     """``names`` are the classes and id to go by. A header ``in_article`` is the article's own."""
     if tag in _TAGS or attributes and _is_hidden_or_landmark(attributes):
@@ -67,6 +88,8 @@ def standing_of(tag: str, attributes: dict[str, str], names: str, in_article: bo
         return Standing.FURNITURE if names_the_site else Standing.CONTENT
     if tag == "form" or tag == "header" and not in_article:
         return Standing.EXTRA
+    if tag in ("div", "section") and attributes.get("aria-label", "").lower() in _PLAIN_EXTRAS:
+        return Standing.EXTRA
     by_name = _standing_by_name(names, in_article)
     is_landmark = tag in ("article", "main")
     return Standing.CONTENT if is_landmark and by_name is Standing.DOUBTFUL else by_name
@@ -84,6 +107,14 @@ def names_article(names: str) -> bool:
     return any(words and words <= _ARTICLE_WORDS for words in _words_in(names))
 
 
+@Remembered
+def names_header(names: str) -> bool:
+    """Whether a name is like "page-header", and none is like "site-header" or "cookie-banner"."""
+    words = set().union(*_words_in(names))
+    others = words - _HEADER_WORDS
+    return others != words and not others & (_SITE_WORDS | _EXTRAS | _PLAIN_EXTRAS)
+
+
 @Remembered
 def is_plainly_furniture(names: str) -> bool:
     """Whether a name leaves no doubt even in the middle of a sentence, as "ad" does."""
@@ -91,14 +122,22 @@ def is_plainly_furniture(names: str) -> bool:
 
 
 def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
+    return bool(
+        attributes.get("hidden") not in (None, "until-found")
         or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _ROLES
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
+        or _role_of(attributes) in _ROLES
+        or attributes.get("itemprop") in _ITEMS
+        or attributes.get("itemtype", "").rpartition("/")[2] in _ITEMS
+        or _INVISIBLE.search(attributes.get("style", ""))
+        or _OFF_SCREEN.search(attributes.get("class", ""))
     )
 
 
+def _role_of(attributes: dict[str, str]) -> str:
+    """Of several roles the first counts, the others being fallbacks."""
+    return attributes.get("role", "").strip().lower().partition(" ")[0]
+
+
 def _words_in(names: str) -> list[set[str]]:
     telling = _DESCRIPTION.sub("", names).split()
     return [set(map(str.lower, _WORD.findall(name))) for name in telling]

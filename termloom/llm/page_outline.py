@@ -6,12 +6,19 @@ Time and memory grow in proportion to the page, however deeply its elements are
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from html.parser import HTMLParser
 
 import xxhash
 
-from termloom.llm.furniture import Standing, is_plainly_furniture, mentions_article, standing_of
+from termloom.llm.furniture import (
+    Standing,
+    declared_tag,
+    is_plainly_furniture,
+    mentions_article,
+    names_header,
+    standing_of,
+)
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"dl", "ol", "ul"}
@@ -40,6 +47,11 @@ _CLOSES = {
 _WEIGHTS = {Standing.CONTENT: 1, Standing.DOUBTFUL: 0.5, Standing.REGION: 0.05}
 _SENTENCE_CHARACTERS = 60
 _DIGITS = re.compile(r"\d+")
+# English headings of comment threads, reply forms and teasers for other articles.
+_EXTRA_HEADING = re.compile(
+    r"(?i)(?:\d+ |reader )?comments(?: \(\d+\))?|\d+ (?:comment|replies|responses?)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -51,6 +63,11 @@ class Element:
     """
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None", start: int):
+        if attributes:
+            tag = declared_tag(tag, attributes, bool(parent.article))
+        # The footer of a quotation names its source.
+        if tag == "footer" and parent.tag == "blockquote":
+            tag = "figcaption"
         self.tag, self.parent, self.start, self.end = tag, parent, start, start
         self.article, self.weight, self.exact_key, self.general_key = None, 1, 0, 0
         self.score = self.characters = self.linked = self.loosely_linked = 0
@@ -196,7 +213,8 @@ class PageOutline(HTMLParser):
             printed, is_paragraph = len(text) - text.count(" "), element.tag in _PARAGRAPHS
             element.characters += printed
             element.linked += self._pending_linked
-            element.loosely_linked += 0 if is_paragraph else self._pending_linked
+            if not (is_paragraph or element.article and element.tag in ("td", "th")):
+                element.loosely_linked += self._pending_linked
             element.paragraphs += is_paragraph and printed > self._pending_linked
             element.score += printed - self._pending_linked
             if element.article and element.tag not in HEADINGS:
@@ -210,6 +228,10 @@ class PageOutline(HTMLParser):
             parent = element.parent
             if element.standing is not Standing.CONTENT:
                 self._reconsider(element, is_most_of_page=element.characters > half_page)
+            elif element.tag in HEADINGS and self._announces_extra(element):
+                element.dropped = True
+                if parent.tag in ("div", "section") and parent.start == element.start:
+                    parent.standing = Standing.EXTRA
             element.dropped |= _is_furniture_by_content(element)
             parent.central |= element.central
             parent.characters += element.characters
@@ -228,7 +250,8 @@ class PageOutline(HTMLParser):
     def _reconsider(self, element: Element, is_most_of_page: bool) -> None:
         """A wrapper may have any name, and a section is often named after its subject."""
         has_substance = element.central or element.tag == "form" and element.paragraphs > 1
-        if is_most_of_page and has_substance and element.tag != "header":
+        is_wrapper = is_most_of_page and has_substance and element.tag != "header"
+        if is_wrapper or element.central and self._is_title_block(element):
             element.standing = Standing.CONTENT
         elif element.tag == "section" and element.characters:
             owner, text = self.blocks[element.start]
@@ -236,6 +259,34 @@ class PageOutline(HTMLParser):
             if is_subject and not is_plainly_furniture(element.names):
                 element.standing = Standing.DOUBTFUL
 
+    def _is_title_block(self, element: Element) -> bool:
+        """Whether this is a header that bears the headline, and not the site's name.
+
+        It leads straight into the text, and stands within the article or after the site's header.
+        """
+        if not _is_header(element) or element.links or element.controls:
+            return False
+        if not (paragraph := self._paragraph_after(element)):
+            return False
+        is_beside_text = paragraph.parent is element.parent and element.parent.tag != "body"
+        return element.in_article or is_beside_text or self._first_header.end <= element.start
+
+    def _announces_extra(self, heading: Element) -> bool:
+        """A heading "Comments" with paragraphs of its own is just a part of the article."""
+        if heading.tag == "h1" or heading.end != heading.start + 1:
+            return False
+        paragraph = self._paragraph_after(heading)
+        has_own_text = paragraph and paragraph.parent is heading.parent
+        return not has_own_text and bool(_EXTRA_HEADING.fullmatch(self.blocks[heading.start][1]))
+
+    def _paragraph_after(self, element: Element) -> Element | None:
+        following = self.blocks[element.end : element.end + 1]
+        return next((owner for owner, _ in following if owner.tag == "p"), None)
+
+    @cached_property
+    def _first_header(self) -> Element:
+        return next(filter(_is_header, self._all))
+
     def _hand_down(self) -> Iterator[Element]:
         for element in self._all[1:]:
             element.dropped |= element.parent.dropped
@@ -247,6 +298,10 @@ class PageOutline(HTMLParser):
                 yield element
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or names_header(element.names)
+
+
 def _is_furniture_by_content(element: Element) -> bool:
     if element.links > 2 and element.loosely_linked > 0.8 * element.characters:
         return True

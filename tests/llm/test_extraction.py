@@ -51,9 +51,28 @@ def test_headings_and_code_are_not_judged_by_their_names():
     assert main_text(markup) == "Related work\nx # one"
 
 
+def test_a_section_about_comments_is_no_comment_thread():
+    markup = "<main><h1>Syntax</h1><section><h2>Comments</h2><p>They start with #.</section></main>"
+    assert main_text(markup) == "Syntax\nComments\nThey start with #."
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<header><h1>Gazette</h1></header><p>The story itself",
+        '<div id="page"><header><h1>Gazette</h1></header><div class="a"><p>The story itself',
+        '<div id="header"><div class="header"><h1>Gazette</h1></div></div><p>The story itself',
+        '<header>Top</header><div class="cookie-banner"><h1>Cookies</h1></div><p>The story itself',
+    ],
+)
+def test_the_headers_of_sites_and_notices_bear_no_headline(markup):
+    assert main_text(markup) == "The story itself"
+
+
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <a href> <!-- <![x ]]> &# &#x110000; < a \0"
 TAGS = "article section main header h1 h2 form nav ul li span a div p td".split()
 NAMES = ["", "class=ad", "id=a", "class=sidebar", "class=post", "id=share-price", 'href="/"']
+NAMES += ["class=page-header", "role=main", "role=article", "itemprop=articleBody"]
 ELEMENTS = [f"<{tag} {it}>" for tag in TAGS for it in NAMES] + [f"a</{tag}>" for tag in TAGS] * 7
 
 
@@ -138,6 +157,33 @@ LAYOUTS = [
     "<article><h1>{0}</h1><p>{1}<section><h2>Re</h2><article>{other}</article></section></article>",
     "<article><h1>{0}</h1><p>{1}</article><section><article><p>{other}</article></section>",
     '<form><div class="text"><h2>{0}</h2><p>{1}<p>{2}</div></form>',
+    # Roles, labels and schema.org items in place of tags and classes.
+    '<div role="main"><div class="lead">{1}</div><div class="a"><p>{2}</div></div>',
+    '<div role="article"><h2>{0}</h2><p>{1}</div><div class="talk"><p>Nice one</div>',
+    '<div><h1>{0}</h1><div itemprop="articleBody"><p>{1}</div></div>'
+    '<div><div itemprop="comment"><p>{other}</div></div>',
+    '<article><p>{1}<div itemprop="articleBody"><p>{2}</div>'
+    '<div itemtype="https://schema.org/Comment"><p>{other}</div></article>',
+    '<main><h1>{0}</h1><p>{2}<div aria-label="Advertisement"><p>{other}</div><p>{1}</main>',
+    '<article><p>{2}<div role="Navigation menu">Next</div><div hidden="until-found"><p>{1}</div>'
+    '<a class="sr-only" href="#top">Back to the top</a></article>',
+    # Classes that tell of a state.
+    '<article class="post ad-free"><h2>{0}</h2><p>{1}<p>{2}</article>',
+    '<div class="post comments-open"><h2>{0}</h2><p>{1}<p>{2}</div>',
+    '<div class="wrap ads-enabled"><div class="text"><h2>{0}</h2><p>{1}<p>{2}</div></div>',
+    '<article><h1>{0}</h1><section id="ad-hoc-networks"><p>{2}</section><p>{1}</article>',
+    # Headers that bear the headline.
+    '<div class="page-header"><h1>{0}</h1></div><div class="content"><p>{1}<p>{2}</div>',
+    '<div class="container"><div class="page-header"><h1>{0}</h1></div><p>{1}<p>{2}</div>',
+    '<div class="content"><header><h1>{0}</h1><p>{1}</header><p>{2}</div>',
+    '<main><div class="hero banner"><h1>{0}</h1></div><div class="body"><p>{2}</div></main>',
+    # Furniture that only its heading gives away, and content that looks like furniture.
+    "<main><h1>{0}</h1><p>{2}<section><h2>3 Comments</h2><div><p>{other}</div></section></main>",
+    '<main><h1>{0}</h1><p>{2}<h3>Comments</h3><ol class="commentlist"><li><p>{other}</ol>'
+    '<div id="respond"><h3>Leave a Reply</h3><form><textarea></textarea></form></div></main>',
+    "<article><h1>{0}</h1><blockquote><p>{1}<footer>{3}</footer></blockquote><p>{2}</article>",
+    "<article><p>{2}<table><tr><td><a href=/a>{3}</a><td><a href=/b>{4}</a><td><a href=/c>{5}</a>"
+    "</table></article>",
 ]
 AROUND = """<header><h1>Gazette</h1></header><ul><li><a href=/1>One</a><li><a href=/2>Two</a>
     <li><a href=/3>Three</a></ul><div class="cookie-notice"><p>We use cookies</div>{}
