@@ -19,7 +19,7 @@ from termloom.plans.scratch import checkpoint
 from termloom.sources import storage
 from termloom.sources.stored_tables import AppendTable, CountTable
 from termloom.sources.tables import SCHEMAS
-from termloom.streaming.base import StreamJob, TableStreamJob, append_stateful
+from termloom.streaming.base import StreamJob, TableStreamJob, append_stateful, batch_number
 
 
 class CorpusIngest(StreamJob):
@@ -80,12 +80,14 @@ class DocumentFrequencyStream(TableStreamJob):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregate combines a long document's repeats before the shuffle.
-        # All rows of a batch get the same time, so a pair is new if it has only ever had one.
-        sightings = explode_terms(articles(stream), self.lexicon).selectExpr(
-            "doc_key", "stack(2, term_id, NULL) AS term_id", "current_timestamp() AS batch_time"
+        # A pair is new if it has only ever been in one batch. The number is typed as a timestamp,
+        # so that checkpoints whose state holds the times of batches can still be resumed.
+        lines = articles(stream).withColumn("batch", F.timestamp_micros(batch_number()))
+        sightings = explode_terms(lines, self.lexicon).selectExpr(
+            "doc_key", "stack(2, term_id, NULL) AS term_id", "batch"
         )
         pairs = sightings.groupBy("doc_key", "term_id")
-        return pairs.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        return pairs.agg(F.expr("min(batch) = max(batch) AS is_new"))
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         added = batch.where("is_new").groupBy("term_id").agg(F.count("*").alias("doc_freq"))

@@ -4,7 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termloom.sources.stored_tables import AppendTable
@@ -67,6 +70,16 @@ class TableStreamJob(StreamJob):
         return writer.foreachBatch(lambda batch, number: self._apply(batch, f"batch-{number}"))
 
 
+def batch_number() -> Column:
+    """The number of the micro-batch that a row is in. A batch that is repeated keeps its number."""
+
+    def of_task(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(of_task, "long")(F.lit(True))
+
+
 def append_stateful(table: AppendTable, rows: DataFrame, label: str) -> None:
     """Append rows that come from a stateful step. A repeated batch must still move the state on."""
     if table.has(label):

@@ -1,6 +1,7 @@
 """Each streaming job, fed one file per batch and stopped in the middle of one."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -140,6 +141,31 @@ def test_a_line_delivered_again_after_a_restart_is_stored_once(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_batches_that_start_in_the_same_millisecond_are_told_apart(spark, tmp_path):
+    def job():
+        lexicon = lexicon_of(spark, terms=["x", "y"])
+        return articles.DocumentFrequencyStream(spark, f"{tmp_path}/job", lexicon)
+
+    def stop(batch, label):
+        raise RuntimeError("stopped by the test")
+
+    batches = [[("a/1.txt", 1, "x")], [("a/1.txt", 2, "x y")]]
+    feed = arrivals(spark, f"{tmp_path}/in", "article_lines", batches)
+    job().catch_up(next(feed))
+    stream, stopped = next(feed), job()
+    stopped._apply = stop
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stopped.catch_up(stream)
+
+    # Made up for the test: the second batch is repeated with the clock reading of the first.
+    first, second = (f"{tmp_path}/job/checkpoint/offsets/{number}" for number in range(2))
+    clock = re.compile(r'"batchTimestampMs":\d+')
+    planned = clock.sub(clock.search(Path(first).read_text())[0], Path(second).read_text())
+    Path(second).write_text(planned)
+    Path(second).with_name(".1.crc").unlink()
+    assert bag(job().catch_up(stream)) == bag([(1, 1, 0.0), (2, 1, 0.0)])
+
+
 def test_cells_are_held_until_their_term_is_frequent(spark, tmp_path):
     batches = [[(1, None, 1), (2, 1, 3)], [(1, None, 1), (2, 2, 1)], [(1, 3, 1), (9, 9, 2)]]
     expected = [[(2, 1, 3)], [(2, 2, 1)], [(1, None, 1), (1, None, 1), (1, 3, 1)]]
