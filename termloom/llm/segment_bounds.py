@@ -71,14 +71,22 @@ def scores_within(
 
     Among them is every pair that scores from its anchor's ``lows`` to its ``highs``.
     """
-    pairs = np.nonzero(wanted)
-    for of_anchors, of_rows in zip(anchors.levels, rows.levels):
-        products = _picked_products if len(pairs[0]) > _DENSE_FROM * wanted.size else pair_products
-        centre, radius = (products(*factors, pairs) for factors in zip(of_anchors, of_rows))
-        possible = (centre + radius >= lows[pairs[0]]) & (centre - radius <= highs[pairs[0]])
+    # Rounding keeps order, so a single-precision bound that reaches a limit still does after it.
+    lows, highs = lows.astype(np.float32), highs.astype(np.float32)
+    levels = list(zip(anchors.levels, rows.levels))
+    while levels and np.count_nonzero(wanted) > _DENSE_FROM * wanted.size:
+        centre, radius = (ours @ theirs.T for ours, theirs in zip(*levels.pop(0)))
+        wanted = wanted & _may_reach(centre, radius, lows[:, np.newaxis], highs[:, np.newaxis])
+
+    pairs = np.divmod(np.flatnonzero(wanted), wanted.shape[1])
+    for level in levels:
+        centre, radius = (pair_products(*factors, pairs) for factors in zip(*level))
+        possible = _may_reach(centre, radius, lows[pairs[0]], highs[pairs[0]])
         pairs = pairs[0][possible], pairs[1][possible]
     return *pairs, pair_products(anchors.points, rows.points, pairs)
 
 
-def _picked_products(left: np.ndarray, right: np.ndarray, pairs: tuple) -> np.ndarray:
-    return (left @ right.T)[pairs]
+def _may_reach(
+    centre: np.ndarray, radius: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    return (centre + radius >= lows) & (centre - radius <= highs)
