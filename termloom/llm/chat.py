@@ -1,7 +1,7 @@
 """Turns multi-party conversations into chat training examples, one view for each participant.
 
-Built from DataFrame functions alone. No row or group ever holds more than a bounded number of
-turns: a longer conversation is numbered by a distributed sort and comes out in several parts.
+Built from DataFrame functions alone. A view holds its whole conversation, however long. A caller
+who needs rows of bounded size can ask for parts, which are numbered by a distributed sort.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 256,
+    turns_per_part: int | None = None,
     context_turns: int = 64,
 ) -> DataFrame:
     """Render the ``(conv_id, turn, text)`` rows once for each ``speaker`` of their conversation.
@@ -40,10 +40,11 @@ def rotate_perspectives(
     mask lists the spans ``(start, end)`` to train on, in code points from 0 without the end: each
     own text with its closing marker.
 
-    A conversation of more than ``turns_per_part`` turns comes in parts, numbered from 0, each for
-    those who speak in it. A part opens with the ``context_turns`` turns before it, and ahead of
-    them with the earlier ones of the conversation's first ``context_turns`` system messages. That
-    context is masked out, so every message is trained on exactly once and no mask is empty.
+    Every view holds all turns of its conversation, as part 0 without context turns. Only if
+    ``turns_per_part`` is given do conversations come in parts, numbered from 0, each for those who
+    speak in it. A part opens with the ``context_turns`` turns before it, and ahead of them with the
+    earlier ones of the conversation's first ``context_turns`` system messages. That context is
+    masked out, so every message is trained on exactly once and no mask is empty.
 
     Messages are ordered by turn, a null turn last, and then by speaker and text. Repeated rows
     count once. A null text is empty, a null or blank speaker is ``unknown``, and the rows without a
@@ -59,13 +60,10 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     messages = turns.select("conv_id", message.alias("message"))
-    sizes = messages.groupBy("conv_id").count()
-    long_ids = measured_table(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    short, long = (
-        lookup(messages, long_ids, "conv_id", how, match_nulls=True)
-        for how in ("left_anti", "left_semi")
-    )
-    views = _whole_views(short).unionByName(_views_in_parts(long, turns_per_part, context_turns))
+    if turns_per_part is None:
+        views = _whole_views(messages)
+    else:
+        views = _views_in_parts(messages, turns_per_part, context_turns)
     return _rendered(views.where(F.col("participant") != SYSTEM), template)
 
 
@@ -74,14 +72,14 @@ def _in_order() -> Column:
 
 
 def _whole_views(messages: DataFrame) -> DataFrame:
-    """``(conv_id, part, messages, n_context, participant)`` for conversations that fit one part."""
+    """``(conv_id, part, messages, n_context, participant)`` for whole conversations."""
     parts = messages.groupBy("conv_id", F.lit(0).cast("long").alias("part")).agg(_in_order())
     speakers = F.explode(F.array_distinct("messages.speaker"))
     return parts.withColumns({"n_context": F.lit(0), "participant": speakers})
 
 
 def _views_in_parts(messages: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
-    """The same for conversations of any length."""
+    """The same for conversations in parts."""
     numbered = number_rows(messages.distinct(), ["conv_id", "message"], "number")
     firsts = measured_table(numbered.groupBy("conv_id").agg(F.min("number").alias("first")))
     home = F.expr(f"(number - first) DIV {turns_per_part}")

@@ -86,10 +86,22 @@ def test_a_later_part_has_the_system_prompt_and_what_it_answers(spark):
     rows = [(size, turn, *said[turn]) for size in (256, 301) for turn in range(size)]
     views = {view[:3]: view for view in rotate_perspectives(turns(spark, rows)).collect()}
     assert {key[1:] for key in views if key[0] == 256} == {("p0", 0), ("p1", 0)}
-    assert (301, "late", 0) not in views and trained_texts(views[301, "late", 1]) == ["!"]
-    later = views[301, "p0", 1]
-    assert later.text.startswith("<|im_start|>system\nBe kind.") and "\nm255<" in later.text
-    assert trained_texts(later) == [f"m{n}" for n in range(256, 300, 2)]
+    assert {key[1:] for key in views if key[0] == 301} == {("p0", 0), ("p1", 0), ("late", 0)}
+    assert trained_texts(views[301, "late", 0]) == ["!"]
+    later = views[301, "p0", 0]
+    assert later.text.startswith("<|im_start|>system\nBe kind.")
+    assert all(f"\nm{n}<" in later.text for n in range(1, 300))
+    assert trained_texts(later) == [f"m{n}" for n in range(2, 300, 2)]
+
+
+def test_conversations_of_any_length_are_rendered_whole(spark):
+    rows, expected = [], []
+    for length in (256, 257, 1500):
+        said = [(["system", "ada", "bo"][n % 3], f"m{n}") for n in range(length)]
+        rows += [(length, turn, *message) for turn, message in enumerate(said)]
+        expected += plain_views(length, said, length, 0)
+    views = rotate_perspectives(turns(spark, rows)).collect()
+    assert bag((*view[:-2], tuple(view.loss_mask), view[-1]) for view in views) == bag(expected)
 
 
 def test_the_query_is_native_and_trains_on_every_message_once(spark, sample_dir):
