@@ -23,6 +23,7 @@ from termloom.llm.batches import (
     code_points,
     extend_hashes,
     letter_runs,
+    small_batches,
     split_words,
     text_function,
     text_slices,
@@ -30,6 +31,7 @@ from termloom.llm.batches import (
 )
 from termloom.llm.ragged import reduce_lists
 from termloom.llm.sampling import labelled_sample
+from termloom.plans.joins import lookup, measured_table
 from termloom.plans.scratch import checkpoint_measured
 
 UNDETERMINED = "und"
@@ -74,7 +76,8 @@ def fit_languages(
     grams = examples.mapInArrow(_count_grams, "label string, bucket int, n long")
     totals = grams.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
     profiles = totals.groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("grams"))
-    profiles, counted = checkpoint_measured(profiles, labels=F.count("*"))
+    with small_batches(examples.sparkSession):
+        profiles, counted = checkpoint_measured(profiles, labels=F.count("*"))
     if counted["labels"] > max_languages:
         raise ModelTooLargeError(f"{counted['labels']} language labels exceed max_languages")
     profiles = profiles.select("label", "grams.bucket", "grams.n").toArrow().sort_by("label")
@@ -113,8 +116,14 @@ def without_unidentified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = _prediction(docs, model, min_lead)
-    judged = docs.select(F.struct("*").alias("doc"), prediction.alias("it"))
-    return judged.where("it.score > 0 AND NOT it.ambiguous").select("doc.*")
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    judged = docs.select(digest, prediction.alias("it"))
+    unclear = judged.where("NOT (it.score > 0 AND NOT it.ambiguous)").select("digest").distinct()
+    # Judged here and now: a job that the caller starts later would run with large batches.
+    with small_batches(docs.sparkSession):
+        rejected = measured_table(unclear)
+    rows = docs.select(digest, F.struct("*").alias("doc"))
+    return lookup(rows, rejected, "digest", "left_anti").select("doc.*")
 
 
 def codewords(n_languages: int) -> np.ndarray:

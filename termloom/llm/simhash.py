@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import as_list, text_function
+from termloom.llm.batches import as_list, small_batches, text_function
 from termloom.llm.bk_trees import build_tree, search_tree
 from termloom.llm.documents import keyed, only_leaders
 from termloom.llm.line_dedup import origins_of
@@ -44,7 +44,7 @@ def near_duplicate_groups(
     each get a result. A group's id is null only if all of its ids are. Texts of any length are read
     whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
-    prints = stage(fingerprints(docs, shingle_words))
+    prints = _staged_fingerprints(docs, shingle_words)
     groups = stage(_groups(prints, radius, tree_size))
     leaders = groups.groupBy("group").agg(F.min("first").doc_id.alias("component_id"))
     named = lookup(groups, LookupTable(leaders, fits_broadcast=False), "group")
@@ -60,7 +60,7 @@ def without_near_duplicates(
     The row with the smallest id stays. Between texts that share it their hashes decide, and of
     rows equal in both id and text any one stays.
     """
-    prints = stage(fingerprints(docs, shingle_words))
+    prints = _staged_fingerprints(docs, shingle_words)
     leaders = _groups(prints, radius, tree_size).groupBy("group").agg(F.min("first").alias("key"))
     return only_leaders(docs, prints, leaders)
 
@@ -77,7 +77,7 @@ def without_former_duplicates(
     Cutting repeated lines leaves of a near copy just the lines in which it differs, and then it no
     longer looks like one. Rows without an original, see :func:`origins_of`, all stay.
     """
-    prints = stage(fingerprints(originals, shingle_words))
+    prints = _staged_fingerprints(originals, shingle_words)
     groups = LookupTable(stage(_groups(prints, radius, tree_size)), fits_broadcast=False)
     grouped = lookup(prints.distinct(), groups, "fingerprint").withColumnRenamed("key", "origin")
     origins = LookupTable(origins_of(docs, originals), fits_broadcast=False)
@@ -139,6 +139,11 @@ def shard_masks(radius: int, n_fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _staged_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    with small_batches(docs.sparkSession):
+        return stage(fingerprints(docs, shingle_words))
+
+
 def _groups(prints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """``(fingerprint, first, group)``: each distinct fingerprint's smallest key and its group."""
     distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))

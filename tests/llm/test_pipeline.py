@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from termloom.llm import queries
+from termloom.llm import batches, language, queries
 from termloom.plans.scratch import stage
 from tests.llm.support import DOCUMENTS, documents, prose, sample_table
 from tests.support import arrow_table, bag
@@ -51,6 +51,21 @@ def test_an_unlabelled_corpus_whose_leaks_and_near_copies_lose_their_lines(spark
         assert apply(spark, unrelated, folder).count() == 5
 
 
+@pytest.mark.parametrize("name", ["language_id", "simhash_near_dedup"])
+def test_python_is_handed_few_texts_at_a_time(spark, folder, monkeypatch, name):
+    text_slices = batches.text_slices
+
+    def checked_slices(texts):
+        if len(texts) > 1024:
+            raise MemoryError(f"{len(texts)} texts in one batch")
+        return text_slices(texts)
+
+    for module in (batches, language):
+        monkeypatch.setattr(module, "text_slices", checked_slices)
+    docs = documents(spark, [(n, prose(n, 12), "aa") for n in range(3000)]).coalesce(1)
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, folder).count() == 3000
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
