@@ -1,21 +1,27 @@
 """Exactly the pairs of documents with very close vectors, found without comparing all with all."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import array_sum, computed_once
+from termloom.functions.arrays import computed_once
 from termloom.functions.scores import comparable
-from termloom.operators.vectors import with_cosine
+from termloom.operators.prefix_filter import Tile, needed_mass
 from termloom.operators.weighting import with_idf
 from termloom.plans.joins import LookupTable, bucket_mates, lookup, measured_table
-from termloom.plans.scratch import checkpoint
-from termloom.plans.sizes import shuffle_partitions
+from termloom.plans.scratch import checkpoint, stage
+from termloom.plans.sizes import shuffle_partitions, tasks_for
 
-# A document with more leading terms than this is filed under single terms, not pairs of them.
+# A document with more leading terms than this is matched by single terms, not pairs of them.
 MAX_LEADING_TERMS = 32
 
-# Keeps the bounds below safe against floating-point error.
-_BOUND_SLACK = 1e-6
+_ENTRIES_PER_GROUP = 250_000
+
+# A group is cut into tiles if it has more entries than this, or more vectors that begin alike.
+_ENTRIES_PER_TILE = 1_000_000
+_ALIKE_PER_TILE = 2048
 
 
 def similar_document_pairs(cells: DataFrame, min_cosine: float = 0.9) -> DataFrame:
@@ -49,34 +55,26 @@ def similar_originals(cells: DataFrame, min_cosine: float = 0.9) -> tuple[DataFr
 
     The terms that can be p are a vector's leading terms. A wide vector, one with many of them,
     would have too many pairs, and is matched with all others by p alone.
+
+    Matches outgrow the corpus, so none is ever shuffled. Terms are dealt into groups, a vector goes
+    to the groups of its leading terms, and each match is checked by the task that finds it.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
-    needed = max(min_cosine**2 - _BOUND_SLACK, 0.0)
     vectors = measured_table(_rarest_first(cells))
     copies = measured_table(_copies(vectors.rows))
     originals = lookup(vectors.rows, copies, "doc_id", "left", skewed=False)
-    originals = originals.where("original IS NULL OR original = doc_id")
+    originals = originals.where("coalesce(original, doc_id) = doc_id")
 
-    n_leading = F.size(F.filter("rests", lambda rest: rest >= needed))
-    sized = originals.withColumn("n_leading", computed_once(n_leading))
-    is_wide = F.col("n_leading") > MAX_LEADING_TERMS
-    narrow_matches = bucket_mates(_signatures(sized.where(~is_wide), needed), ["p", "q"], "doc_id")
-    wide_terms = _leading_terms(sized.where(is_wide), "b")
-    wide_matches = lookup(_leading_terms(sized, "a"), wide_terms, "p").where(
-        # No cosine exceeds one vector's largest weight times the sum of the other's weights. That
-        # rules out most matches of a long document with a short one.
-        F.expr("least(a.peak * b.total, b.peak * a.total)") >= min_cosine - _BOUND_SLACK
-    )
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from Tile(pa.concat_batches(list(batches)), min_cosine).close_pairs()
 
-    candidates = (
-        narrow_matches.unionByName(wide_matches, allowMissingColumns=True)
-        .where(f"a.doc_id != b.doc_id AND a.reach * b.reach >= {needed}D")
-        .selectExpr(*_in_order("a.doc_id", "b.doc_id"))
-        .distinct()
-    )
-    compared = with_cosine(candidates, vectors, "doc_id_a", "doc_id_b")
-    return compared.where(comparable("cosine") >= min_cosine), copies
+    id_type = cells.schema["doc_id"].dataType.simpleString()
+    tiles = _dealt_out(originals, needed_mass(min_cosine)).groupBy("group", "low", "high")
+    found = tiles.applyInArrow(search, f"a {id_type}, b {id_type}, cosine double, n_shared long")
+    close = found.where(comparable("cosine") >= min_cosine)
+    pairs = close.selectExpr(*_in_order("a", "b"), "cosine", "n_shared")
+    return stage(pairs.dropDuplicates(["doc_id_a", "doc_id_b"])), copies
 
 
 def _in_order(one: str, other: str) -> tuple[str, str]:
@@ -119,21 +117,33 @@ def _rarest_first(cells: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(vectors: DataFrame, needed: float) -> DataFrame:
-    """``(p, q, doc_id, reach)`` for the terms that could be a close pair's first two shared ones.
+def _dealt_out(vectors: DataFrame, needed: float) -> DataFrame:
+    """The rows of :class:`Tile`, for each ``group`` and each two tiles ``low`` and ``high``."""
+    spark = vectors.sparkSession
+    n_leading = F.size(F.filter("rests", lambda rest: rest >= needed))
+    sized = vectors.select("doc_id", "term_ids", "weights", computed_once(n_leading).alias("n"))
+    (n_entries,) = sized.selectExpr(f"sum(least(n, {MAX_LEADING_TERMS}) * size(weights))").first()
+    n_groups = tasks_for(spark, n_entries, _ENTRIES_PER_GROUP)
 
-    ``reach`` is the mass of p and of all terms from q on. q = p stands for sharing p alone.
-    """
-    reach = "weights[i] * weights[i] + if(j = i, 0, rests[j])"
-    seconds = f"filter(sequence(i, size(rests) - 1), j -> {reach} >= {needed}D)"
-    signature = f"(term_ids[i] AS p, term_ids[j] AS q, doc_id, {reach} AS reach)"
-    firsts = vectors.selectExpr("*", "explode(sequence(0, n_leading - 1)) AS i")
-    return firsts.selectExpr(f"inline(transform({seconds}, j -> {signature}))")
-
-
-def _leading_terms(vectors: DataFrame, side: str) -> DataFrame:
-    """``p``, and a struct ``side`` on its vector, for each term that could be shared first."""
-    leading = "slice(arrays_zip(term_ids, rests), 1, n_leading)"
-    bounded = vectors.withColumns({"peak": F.array_max("weights"), "total": array_sum("weights")})
-    terms = bounded.selectExpr("doc_id", "peak", "total", f"inline({leading}) AS (p, reach)")
-    return terms.select("p", F.struct("doc_id", "reach", "peak", "total").alias(side))
+    groups = F.expr(f"transform(slice(term_ids, 1, n), term -> pmod(xxhash64(term), {n_groups}))")
+    firsts = "filter(sequence(0, n - 1), at -> groups[at] = it)"
+    filed = sized.withColumn("groups", computed_once(groups)).selectExpr(
+        "doc_id",
+        "term_ids",
+        "weights",
+        f"n > {MAX_LEADING_TERMS} AS wide",
+        f"inline(transform(array_distinct(groups), it -> (it, {firsts}))) AS (group, firsts)",
+    )
+
+    alike = filed.groupBy("group", F.expr("hash(slice(term_ids, firsts[0] + 1, 2))")).agg(
+        F.count("*").alias("n"), F.sum(F.size("term_ids")).alias("entries")
+    )
+    n_tiles = f"ceil(greatest(sum(entries) / {_ENTRIES_PER_TILE}, max(n) / {_ALIKE_PER_TILE}))"
+    tiled = (
+        lookup(filed, alike.groupBy("group").agg(F.expr(n_tiles).alias("tiles")), "group")
+        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    )
+    n_tasks = max(n_groups, shuffle_partitions(spark))
+    return tiled.drop("tiles", "other").repartition(n_tasks, "group", "low", "high")

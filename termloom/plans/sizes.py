@@ -1,5 +1,6 @@
 """Size checks that stand before every broadcast."""
 
+import math
 from functools import cache
 
 from pyspark import SparkContext
@@ -37,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, amount: int | None, per_task: int) -> int:
+    """Enough tasks for every core, and for none to get more than ``per_task`` of ``amount``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil((amount or 0) / per_task))
+
+
 def bytes_per_task(spark: SparkSession) -> int:
     """How many bytes of files one task should read."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -70,6 +71,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def stages_of(spark, action):
+    """Spark's figures on each stage that ran during ``action``."""
+    context = spark.sparkContext
+
+    def stages():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        known = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(known.apply, range(known.size()))
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    action()
+    return list(takewhile(lambda stage: stage.stageId() > last, stages()))
+
+
 def run_sql(data_dir, statement, tables=SCHEMAS):
     with duckdb.connect() as database:
         for name in tables:

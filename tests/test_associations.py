@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.operators import cooccurrence, fixed_point, neighbours, similarity
+from termloom.operators import cooccurrence, fixed_point, neighbours, prefix_filter, similarity
 from termloom.operators.related import related_documents
 from termloom.queries import matrix, retrieval, sql
-from tests.support import bag, dense_vectors, frame, lexicon_of, settings, sql_rows
+from tests.support import bag, dense_vectors, frame, lexicon_of, settings, sql_rows, stages_of
 
 
 def retold_stories(seed=3):
@@ -49,6 +49,20 @@ def test_vectors_with_colliding_digests_are_not_taken_for_copies(spark, monkeypa
     assert_exact_pairs(spark, 0.9)
 
 
+def test_no_pair_is_lost_or_repeated_between_tiles_and_runs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_LEADING_TERMS", 3)
+    monkeypatch.setattr(similarity, "_ENTRIES_PER_TILE", 300)
+    monkeypatch.setattr(prefix_filter, "_PLACES_AT_ONCE", 50)
+    assert_exact_pairs(spark, 0.6)
+
+
+def test_candidates_for_similar_pairs_are_not_shuffled(spark):
+    random = Random(2)
+    cells = [(term, doc, 1) for doc in range(2000) for term in random.sample(range(30), 6)]
+    stages = stages_of(spark, lambda: similarity.similar_originals(frame(spark, cells))[0].count())
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= len(cells)
+
+
 def assert_good_suggestions(cells, related, min_quality=0.9):
     doc_ids, _, vectors = dense_vectors(cells)
     cosines, row_of = vectors @ vectors.T, {doc_id: row for row, doc_id in enumerate(doc_ids)}
