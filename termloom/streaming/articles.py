@@ -58,6 +58,10 @@ class MatrixStream(TableStreamJob):
         return self.matrix.read()
 
     def _apply(self, batch: DataFrame, label: str) -> None:
+        # A task holds the cells of all its lines, so it must not get a whole split of a file. The
+        # join to a large document dictionary deals the lines out by itself.
+        if self.lexicon.documents.fits_broadcast:
+            batch = batch.hint("rebalance", "path")
         self.matrix.append(term_document_matrix(batch, self.lexicon), label)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termloom.plans.settings import overridden
+from termloom.plans.sizes import shuffle_partitions
 from termloom.sources.stored_tables import AppendTable
 
 # State here grows with the corpus and never expires, so it belongs on disk and not on the heap.
@@ -21,6 +23,11 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Shuffled counts take some forty times their size while they are added up, so tasks get few of
+# them. A batch is bounded for each core, and that many partitions keep even the largest so small.
+_SHUFFLED_BYTES_PER_TASK = 8 << 20
+_PARTITIONS_PER_CORE = 64
+
 
 class StreamJob(ABC):
     """A streaming job whose progress and results lie in ``folder``, on storage all nodes share.
@@ -67,7 +74,18 @@ class TableStreamJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self._prepare(stream).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda batch, number: self._apply(batch, f"batch-{number}"))
+        return writer.foreachBatch(self._apply_in_small_tasks)
+
+    def _apply_in_small_tasks(self, batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        enough = spark.sparkContext.defaultParallelism * _PARTITIONS_PER_CORE
+        partitions = max(shuffle_partitions(spark), enough)
+        small_tasks = {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_TASK,
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        }
+        with overridden(spark, small_tasks):
+            self._apply(batch, f"batch-{number}")
 
 
 def batch_number() -> Column:

@@ -191,3 +191,17 @@ def test_top_terms_follow_arriving_text_files(spark, tmp_path):
         folder = write_files(tmp_path / "in", {name: line})
         assert main(["stream-top", folder, f"{tmp_path}/job", "--text"]) == 0
         assert min(bag(matrices.TopTermsStream(spark, f"{tmp_path}/job").current())) == best
+
+
+def test_a_larger_batch_is_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.streaming.base._SHUFFLED_BYTES_PER_TASK", 8000)
+    terms, keys = [f"t{n}" for n in range(50)], [f"a.{n}" for n in range(2000)]
+    lines = arrow_table([(f"a/{n}", 1, " ".join(terms)) for n in range(2000)], "article_lines")
+    pq.write_table(lines, tmp_path / "lines.parquet")
+    stream = stream_table(spark, f"{tmp_path}/lines.parquet", "article_lines")
+    job = articles.MatrixStream(spark, f"{tmp_path}/job", lexicon_of(spark, [], terms, keys))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        stages = stages_of(spark, lambda: job.catch_up(stream))
+    [writing] = [stage for stage in stages if stage.outputRecords() == 100_000]
+    assert writing.numTasks() > 30
+    assert bag(job.current().groupBy("freq").count()) == bag([(1, 100_000)])
