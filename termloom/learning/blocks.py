@@ -25,16 +25,22 @@ from termloom.learning.term_arrays import (
     term_rows,
 )
 from termloom.plans.scratch import checkpoint, checkpoint_measured
+from termloom.plans.settings import overridden
+from termloom.plans.sizes import tasks_for
 
 MODEL_SETTING = "spark.termloom.modelBytes"
 DEFAULT_MODEL_BYTES = 32 * 1024 * 1024
 
 _PACKED = "term_ids array<long>, row_ids binary, lengths binary, places binary, weights binary"
 _PARTIAL = "part int, start long, numbers binary"
-_ENTRIES_PER_BLOCK = 2_000_000
+_ENTRIES_PER_BLOCK = 250_000
+_ENTRIES_PER_TASK = 2_000_000
 _MIN_ENTRIES_PER_TASK = 200_000
 _MIN_TERMS_PER_SHARD = 2048
 
+# By default a Python worker is handed all blocks of its task at once, up to tens of megabytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 # Partial sums travel in slices, and are merged on the executors until they are few enough to fetch.
 _NUMBERS_PER_SLICE = 1 << 18
 _MERGE_FAN_IN = 32
@@ -92,14 +98,16 @@ class BlockMatrix:
     def __init__(self, vectors: DataFrame, width: int, id_column: str = "doc_id"):
         self.spark = vectors.sparkSession
         blocks = vectors.select(id_column, "term_ids", "weights").mapInArrow(_pack, _PACKED)
-        packed, size = checkpoint_measured(
-            blocks.withColumn("block", F.monotonically_increasing_id()),
-            rows=F.expr("coalesce(sum(length(row_ids) DIV 8), 0)"),
-            entries=F.expr("coalesce(sum(length(weights) DIV 8), 0)"),
-            partitions=F.expr("count(*)"),
-        )
+        with overridden(self.spark, _SMALL_BATCHES):
+            packed, size = checkpoint_measured(
+                blocks.withColumn("block", F.monotonically_increasing_id()),
+                rows=F.expr("coalesce(sum(length(row_ids) DIV 8), 0)"),
+                entries=F.expr("coalesce(sum(length(weights) DIV 8), 0)"),
+                partitions=F.expr("count(*)"),
+            )
         self.n_rows, self.n_entries = size["rows"], size["entries"]
-        self._n_tasks = max(1, min(size["partitions"], size["entries"] // _MIN_ENTRIES_PER_TASK))
+        most = min(size["partitions"], size["entries"] // _MIN_ENTRIES_PER_TASK)
+        self._n_tasks = max(1, min(most, tasks_for(self.spark, size["entries"], _ENTRIES_PER_TASK)))
         self._packed = packed.coalesce(self._n_tasks)
 
         self._needs = packed.selectExpr("block AS needed_by", "explode(term_ids) AS term_id")
@@ -174,7 +182,8 @@ class BlockMatrix:
             partials = merging.applyInArrow(_merge_slices, _PARTIAL)
 
         total = np.zeros(size)
-        fetched = partials.toArrow()
+        with overridden(self.spark, _SMALL_BATCHES):
+            fetched = partials.toArrow()
         for start, numbers in zip(fetched["start"].to_pylist(), fetched["numbers"]):
             total[start : start + _NUMBERS_PER_SLICE] += np.frombuffer(numbers.as_buffer())
         shared.destroy()

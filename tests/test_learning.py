@@ -53,6 +53,19 @@ def test_block_products_equal_dense_ones_through_a_merge_tree(spark, monkeypatch
         np.testing.assert_allclose(matrix.terms.whole.sums, directions @ dense.T @ dense)
 
 
+def block_sizes(rows):
+    sizes = BlockMatrix(rows, 2).map(lambda block, _: {"n": [len(block.weights)]}, None, "n long")
+    return [row.n for row in sizes.collect()]
+
+
+def test_many_links_in_one_partition_come_in_small_blocks(spark):
+    links = spark.range(600_000, numPartitions=1).selectExpr(
+        "id AS doc_id", "array(id % 7, 7 + id % 9) AS term_ids", "array(1D, 1D) AS weights"
+    )
+    sizes = block_sizes(links)
+    assert sum(sizes) == 1_200_000 and max(sizes) < 300_000
+
+
 def test_a_model_beyond_its_memory_limit_is_kept_in_shards(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_MIN_TERMS_PER_SHARD", 1)
     monkeypatch.setattr(term_arrays, "_MERGE_FAN_IN", 2)
