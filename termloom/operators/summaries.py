@@ -1,6 +1,6 @@
 """Extractive summaries: the lines of an article that come closest to the whole of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.paths import doc_key_of
@@ -9,13 +9,19 @@ from termloom.operators.corpus import distinct_lines, visible
 from termloom.operators.lexicon import Lexicon
 from termloom.operators.weighting import with_idf
 from termloom.operators.words import explode_terms
-from termloom.plans.joins import LookupTable, lookup, measured_table
+from termloom.plans.joins import lookup, measured_table
 from termloom.plans.ordering import top_per_group
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import checkpoint_measured, stage
+from termloom.plans.sizes import tasks_for
 
 SUMMARY_LINES = 3
 
 _LINE = ["path", "line_no"]
+_LINE_BYTES = 64
+_BYTES_PER_TASK = 32 << 20
+
+# A larger document is counted by many tasks. That has no effect on the result.
+_MAX_GATHERED_BYTES = 1 << 20
 
 
 def summarise(lines: DataFrame, lexicon: Lexicon, k: int = SUMMARY_LINES) -> DataFrame:
@@ -25,33 +31,57 @@ def summarise(lines: DataFrame, lexicon: Lexicon, k: int = SUMMARY_LINES) -> Dat
     their IDF. Every key is a document here, listed or not. Lines without any weight do not qualify,
     and a line delivered twice counts once. Ties go to the first path and then the first line.
 
-    Scores are sums over cells, so no task ever holds a whole document.
+    Scores are sums over cells, so no task ever holds the whole of a large document.
     """
     texts = visible(lines).select(*_LINE, "text")
-    occurrences = explode_terms(distinct_lines(texts), lexicon)
-    cells = stage(occurrences.groupBy(*_LINE, "term_id").agg(F.count("*").alias("freq")))
-    cells = cells.withColumn("doc_key", doc_key_of("path"))
+    cells = _line_cells(texts.withColumn("doc_key", doc_key_of("path")), lexicon)
+    matrix = cells.where("leads").selectExpr("term_id", "doc_key AS doc_id", "total AS freq")
+    weighted = with_idf(cells, matrix).where("idf > 0")
+    products = stage(
+        weighted.groupBy("doc_key", *_LINE).agg(
+            F.expr("sum(freq * idf * total * idf) AS product"),
+            F.expr("sqrt(sum(pow(freq * idf, 2))) AS line_norm"),
+        )
+    )
 
-    weighted = lookup(cells, _document_directions(cells), ["doc_key", "term_id"])
-    cosine = F.expr("sum(freq * idf * unit_weight) / sqrt(sum(pow(freq * idf, 2)))")
-    scores = weighted.groupBy("doc_key", *_LINE).agg(cosine.alias("score"))
+    # A document is the sum of its lines, so their products with it add up to its squared length.
+    norms = products.groupBy("doc_key").agg(
+        F.expr("sqrt(sum(product)) AS norm"), F.count("*").alias("n_lines")
+    )
+    scores = lookup(products, measured_table(norms, "n_lines"), "doc_key").selectExpr(
+        "doc_key", *_LINE, "product / line_norm / norm AS score"
+    )
     best = top_per_group(scores, "doc_key", [comparable("score").desc(), *_LINE], k)
     quoted = distinct_lines(lookup(texts, best, _LINE))
     return quoted.select("doc_key", "rank", *_LINE, "text", "score")
 
 
-def _document_directions(line_cells: DataFrame) -> LookupTable:
-    """``(doc_key, term_id, n_lines, idf, unit_weight)`` for the terms that have a weight."""
-    cells = stage(
-        line_cells.groupBy("doc_key", "term_id").agg(
-            F.sum("freq").alias("freq"), F.count("*").alias("n_lines")
-        )
-    )
-    weights = with_idf(cells, cells.withColumnRenamed("doc_key", "doc_id")).where("idf > 0")
-    norms = weights.groupBy("doc_key").agg(
-        F.expr("sqrt(sum(pow(freq * idf, 2))) AS norm"), F.count("*").alias("n_terms")
-    )
-    directions = lookup(weights, measured_table(norms, "n_terms"), "doc_key").selectExpr(
-        "doc_key", "term_id", "n_lines", "idf", "freq * idf / norm AS unit_weight"
+def _line_cells(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(doc_key, path, line_no, term_id, freq, total, leads)`` for each term of each line.
+
+    ``total`` is the term's count in the whole document, and one of its cells there ``leads``. Lines
+    are far fewer than cells, so those of an ordinary document are brought together before they are
+    split, and its cells are never shuffled.
+    """
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _LINE_BYTES).alias("size")
+    sizes, corpus = checkpoint_measured(texts.groupBy("doc_key").agg(size), size=F.sum("size"))
+    large = measured_table(sizes.where(F.col("size") > _MAX_GATHERED_BYTES).select("doc_key"))
+    n_tasks = tasks_for(texts.sparkSession, corpus["size"], _BYTES_PER_TASK)
+
+    def counted(how: str, *dealt_by: str) -> DataFrame:
+        dealt = lookup(texts, large, "doc_key", how).repartition(n_tasks, *dealt_by)
+        occurrences = explode_terms(dealt.dropDuplicates(["doc_key", *_LINE]), lexicon)
+        return occurrences.groupBy("doc_key", *_LINE, "term_id").agg(F.count("*").alias("freq"))
+
+    same_term = Window.partitionBy("doc_key", "term_id").orderBy("term_id")
+    cells = counted("left_anti", "doc_key").withColumns(
+        {"total": F.sum("freq").over(same_term), "leads": F.row_number().over(same_term) == 1}
     )
-    return measured_table(directions, fact_counts="n_lines")
+    if not large.rows.isEmpty():
+        scattered, line = stage(counted("left_semi", *_LINE)), F.struct(*_LINE)
+        totals = scattered.groupBy("doc_key", "term_id").agg(
+            F.sum("freq").alias("total"), F.min(line).alias("first"), F.count("*").alias("n")
+        )
+        scattered = lookup(scattered, measured_table(totals, "n"), ["doc_key", "term_id"])
+        cells = cells.union(scattered.withColumn("leads", line == F.col("first"))[cells.columns])
+    return stage(cells)

@@ -7,7 +7,7 @@ import pytest
 
 from termloom.operators.concordance import concordance
 from termloom.operators.summaries import summarise
-from tests.support import bag, frame, lexicon_of, plan_of
+from tests.support import bag, frame, lexicon_of, plan_of, stages_of
 
 
 def find(spark, lines, searches, **settings):
@@ -30,6 +30,20 @@ def test_a_summary_worked_out_by_hand(spark):
     ]
 
 
+def test_cells_are_not_shuffled_and_large_documents_score_the_same(spark, monkeypatch):
+    random, terms = Random(0), [f"t{n}" for n in range(900)]
+    lines = [(f"a/{n % 40 % 30}", n, " ".join(random.choices(terms, k=40))) for n in range(400)]
+    table = frame(spark, lines + lines[::7], "article_lines")
+    lexicon, gathered = lexicon_of(spark, terms=terms), []
+    stages = stages_of(spark, lambda: gathered.extend(summarise(table, lexicon).collect()))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 40 * len(lines)
+
+    monkeypatch.setattr("termloom.operators.summaries._MAX_GATHERED_BYTES", 4500)
+    expected = [(*row[:-1], pytest.approx(row.score, rel=1e-12)) for row in sorted(gathered)]
+    assert sorted(map(tuple, summarise(table, lexicon).collect())) == expected
+    assert len(expected) == 90
+
+
 def test_phrases_match_as_words_and_show_as_written(spark):
     line = ("a/1", 4, "Go\tgo  GO, go/q/ig /-/ig end")
     searches = ["go go", "GO  Go", "go, go", "go /./ig end", "end go", " ", None]
