@@ -12,6 +12,7 @@ from termloom.operators.weighting import with_idf
 from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.ordering import top_per_group
 from termloom.plans.scratch import checkpoint, checkpoint_measured
+from termloom.plans.sizes import tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,9 @@ _PAIRED_TERMS_STEP = 8
 # Partial cosines can misorder close candidates, so a few more than needed are compared in full.
 _SPARE_CANDIDATES = 2
 
+# Few enough for a task to add them up in memory.
+_MATCHES_PER_TASK = 3_000_000
+
 
 def related_documents(
     cells: DataFrame,
@@ -65,12 +69,12 @@ def related_documents(
 
 
 def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> DataFrame:
-    keys = vector_entries(vectors.rows).selectExpr("doc_id", "term_id AS key", "weight")
-    if paired_terms:
-        keys = keys.unionByName(_pair_keys(vectors.rows, paired_terms))
-    keys = keys.where("weight > 0")
+    keys = _keys(vectors.rows, paired_terms)
     heaviest = top_per_group(keys, "key", [F.desc("weight"), "doc_id"], depth).drop("rank")
     champions = measured_table(heaviest).renamed(doc_id="related_doc_id", weight="related_weight")
+    # Whole vectors are cheaper to deal out than their keys, and all later steps go by document.
+    n_tasks = tasks_for(keys.sparkSession, keys.count() * depth, _MATCHES_PER_TASK)
+    keys = _keys(vectors.rows.repartition(n_tasks, "doc_id"), paired_terms)
     matches = lookup(_promising(keys, champions.rows, depth), champions, "key")
     shortlist = _partial_cosines(matches, depth + _SPARE_CANDIDATES).drop("score", "rank")
     compared = with_cosine(shortlist, vectors, "doc_id", "related_doc_id")
@@ -78,6 +82,13 @@ def _suggest(vectors: LookupTable, k: int, depth: int, paired_terms: int) -> Dat
     return best.select("doc_id", "rank", "related_doc_id", "cosine")
 
 
+def _keys(vectors: DataFrame, paired_terms: int) -> DataFrame:
+    keys = vector_entries(vectors).selectExpr("doc_id", "term_id AS key", "weight")
+    if paired_terms:
+        keys = keys.unionByName(_pair_keys(vectors, paired_terms))
+    return keys.where("weight > 0")
+
+
 def _promising(keys: DataFrame, champions: DataFrame, depth: int) -> DataFrame:
     """Drop a document's keys whose best champion scores below the whole list of another key."""
     ranges = champions.groupBy("key").agg(
@@ -122,7 +133,7 @@ def _mean_shortfall(
     )
     audited = checkpoint(vectors.rows.where(is_audited).join(sums, "doc_id", "left").fillna(0))
     rivals = _rivals(audited, vectors.rows).union(suggested.select("doc_id", "related_doc_id"))
-    compared = with_cosine(rivals.distinct(), vectors, "doc_id", "related_doc_id")
+    compared = with_cosine(rivals.distinct(), vectors, "related_doc_id", "doc_id")
     best = top_per_group(compared, "doc_id", [F.desc("cosine")], k).groupBy("doc_id")
     both = audited.join(best.agg(F.sum("cosine").alias("best")), "doc_id", "left")
     shortfall = F.coalesce("best", F.lit(0.0)) - F.col("found")

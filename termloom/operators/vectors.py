@@ -1,12 +1,14 @@
 """Documents as sparse TF-IDF vectors of unit length."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum, computed_once
 from termloom.functions.scores import shared_products
 from termloom.operators.weighting import with_idf
-from termloom.plans.joins import LookupTable, lookup
+from termloom.plans.joins import LookupTable, lookup, measured_table
 from termloom.plans.scratch import stage
 
 
@@ -47,13 +49,20 @@ def with_cosine(pairs: DataFrame, vectors: LookupTable, left: str, right: str) -
     """Add the ``cosine`` and ``n_shared`` terms of the documents in ``left`` and ``right``.
 
     One document may be the ``right`` of a large share of the pairs, but not their ``left``.
+
+    If the vectors are too many to broadcast, those named in ``right`` are picked out and measured
+    on their own. Where they are few, no pair is shuffled with a vector attached.
     """
     packed = vectors.rows.select("doc_id", F.struct("term_ids", "weights").alias("vector"))
-    table = LookupTable(packed, vectors.fits_broadcast)
-    both = pairs if table.fits_broadcast else stage(pairs)
-    for side in (right, left):
-        named = table.renamed(doc_id=side, vector=f"{side}_vector")
-        both = lookup(both, named, side, "left", skewed=side == right)
+    tables = dict.fromkeys((left, right), LookupTable(packed, vectors.fits_broadcast))
+    both = pairs.select(left, right)
+    if not vectors.fits_broadcast:
+        both = stage(both)
+        uses = both.groupBy(F.col(right).alias("doc_id")).agg(F.count("*").alias("n_pairs"))
+        tables[right] = measured_table(lookup(packed, uses, "doc_id", skewed=False), "n_pairs")
+    for side, table in tables.items():
+        named = table.rows.withColumnsRenamed({"doc_id": side, "vector": f"{side}_vector"})
+        both = lookup(both, replace(table, rows=named), side, "left", skewed=False)
 
     products = shared_products(F.col(f"{left}_vector"), F.col(f"{right}_vector"))
     return both.select(left, right, computed_once(products).alias("products")).select(
