@@ -196,13 +196,17 @@ def _merge_slices(slices: pa.Table) -> pa.Table:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole rows, each passing its size by less than its last row."""
     pending, n_entries = [], 0
     for batch in batches:
-        pending.append(batch)
-        n_entries += len(batch["term_ids"].flatten())
-        if n_entries >= _ENTRIES_PER_BLOCK:
-            yield _packed_block(pa.concat_batches(pending))
-            pending, n_entries = [], 0
+        while len(batch):
+            filled = n_entries + np.cumsum(batch["term_ids"].value_lengths().to_numpy())
+            n_rows = min(int(np.searchsorted(filled, _ENTRIES_PER_BLOCK)) + 1, len(batch))
+            pending.append(batch[:n_rows])
+            batch, n_entries = batch[n_rows:], filled[n_rows - 1]
+            if n_entries >= _ENTRIES_PER_BLOCK:
+                yield _packed_block(pa.concat_batches(pending))
+                pending, n_entries = [], 0
     if n_entries:
         yield _packed_block(pa.concat_batches(pending))
 

@@ -66,6 +66,14 @@ def test_many_links_in_one_partition_come_in_small_blocks(spark):
     assert sum(sizes) == 1_200_000 and max(sizes) < 300_000
 
 
+def test_long_rows_overfill_a_block_by_less_than_one_of_them(spark):
+    contexts = spark.range(300, numPartitions=1).selectExpr(
+        "id AS doc_id", "sequence(id, id + 2999) AS term_ids", "array_repeat(1D, 3000) AS weights"
+    )
+    sizes = block_sizes(contexts)
+    assert sum(sizes) == 900_000 and max(sizes) < 253_000
+
+
 def test_a_model_beyond_its_memory_limit_is_kept_in_shards(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_MIN_TERMS_PER_SHARD", 1)
     monkeypatch.setattr(term_arrays, "_MERGE_FAN_IN", 2)
