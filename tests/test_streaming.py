@@ -24,6 +24,7 @@ from tests.support import (
     run_sql,
     settings,
     sql_rows,
+    stages_of,
     write_files,
 )
 
